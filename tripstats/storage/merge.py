@@ -1,0 +1,31 @@
+"""Merges into a stored table that give the same table however often, and in whatever order, batches are applied."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tripstats.operators.keys import last_per_key
+from tripstats.storage.table import StoredTable
+
+
+def not_yet_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose never-null key the table lacks.
+
+    Only the partitions in which the rows fall are read, so the key must determine the partition.
+    """
+    if not table.exists():
+        return rows
+    stored = table.read(table.partitions_of(rows)).select(*keys)
+    return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+
+
+def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows, one per key, that the table doesn't have yet."""
+    table.append(not_yet_stored(table, rows, keys))
+
+
+def upsert_latest(table: StoredTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Keep for each key the stored or new row that is last by ``order``, so a late batch never undoes a newer one."""
+    if table.exists():
+        rows = rows.unionByName(table.read())
+    table.replace(last_per_key(rows, keys, order))
