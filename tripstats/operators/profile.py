@@ -1,13 +1,13 @@
 """Profiles of a table's columns: what is missing, what goes missing together, and summaries by column type."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstats.functions.dates import epoch_seconds, from_epoch_seconds
 from tripstats.operators.columns import is_missing
-from tripstats.operators.quantiles import exact_quantiles, value_extent
+from tripstats.operators.quantiles import approximate_quantiles, exact_quantiles, value_extent
 from tripstats.storage.workspace import materialize
 
 _MICROS = 1_000_000
@@ -55,23 +55,16 @@ def count_patterns(patterns: DataFrame, columns: Sequence[str], by: Sequence[str
     return counts.withColumn("columns_with_missing", affected)
 
 
-def stack_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """One row per input row and named expression: ``column_name`` and ``value``."""
-    wide = df.select(*(expression.alias(name) for name, expression in columns.items()))
-    return wide.unpivot([], list(columns), "column_name", "value")
-
-
 def summarise_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each numeric column: ``n``, ``missing``, and the exact range, quartiles and mean."""
-    values = stack_columns(df, {name: F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in columns})
-    summary = _summarise(values, mean=F.avg("value"))
+    summary = _summarise(_as_doubles(df, columns), mean=F.avg)
     return summary.withColumnsRenamed({"min": "min_value", "max": "max_value"})
 
 
 def summarise_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each date or time column: ``n``, ``missing``, and the exact range, quartiles and mean, down to the second."""
-    values = stack_columns(df, {name: (epoch_seconds(name) * _MICROS).cast("long") for name in columns})
-    summary = _summarise(values, mean=_floor_divide(F.sum(F.col("value").cast("decimal(28,0)")), F.count("value")))
+    micros = df.select(*((epoch_seconds(name) * _MICROS).cast("long").alias(name) for name in columns))
+    summary = _summarise(micros, lambda name: _floor_divide(F.sum(F.col(name).cast("decimal(28,0)")), F.count(name)))
     times = [
         from_epoch_seconds(_floor_divide(F.floor(name), F.lit(_MICROS))).alias(f"{name}_ts")
         for name in ("min", "q1", "median", "mean", "q3", "max")
@@ -79,33 +72,32 @@ def summarise_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summary.select("column_name", "n", "missing", *times)
 
 
-def _floor_divide(whole: Column, divisor: Column) -> Column:
-    whole = whole.cast("decimal(31,0)")
-    return ((whole - F.pmod(whole, divisor)) / divisor).cast("long")
-
-
-def _summarise(values: DataFrame, mean: Column) -> DataFrame:
-    missing = F.count_if(F.col("value").isNull())
-    extents = values.groupBy("column_name").agg(*value_extent("value"), missing.alias("missing"), mean.alias("mean"))
-    extents = materialize(extents)
-    quartiles = exact_quantiles(values, "value", by=["column_name"], extents=extents)
-    q1, median, q3 = (F.col("quantiles")[index].alias(name) for index, name in enumerate(("q1", "median", "q3")))
-    return extents.join(quartiles, "column_name", "left").select(
-        "column_name", "n", "missing", F.col("low").alias("min"), q1, median, "mean", q3, F.col("high").alias("max")
+def sketch_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
+    """For each numeric column and ``quartile`` 1 to 3: the exact ``n`` and an ``estimate``, all from one scan."""
+    sketches = _per_column(
+        _as_doubles(df, columns),
+        lambda name: [F.count(name).alias("n"), approximate_quantiles(name, rank_error).alias("quantiles")],
+    )
+    return sketches.withColumn("quartile", F.explode(F.lit([1, 2, 3]))).select(
+        "column_name", "quartile", "n", F.get("quantiles", F.col("quartile") - 1).alias("estimate")
     )
 
 
 def summarise_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column: ``n``, ``missing``, the ``empty`` and space-``padded`` values, and the range of lengths."""
-    value = F.col("value")
-    return stack_columns(df, {name: F.col(name) for name in columns}).groupBy("column_name").agg(
-        F.count(value).alias("n"),
-        F.count_if(value.isNull()).alias("missing"),
-        F.count_if(value == "").alias("empty"),
-        F.count_if(value.startswith(" ") | value.endswith(" ")).alias("padded"),
-        F.min(F.length(value)).alias("min_length"),
-        F.max(F.length(value)).alias("max_length"),
-    )
+
+    def describe(name: str) -> list[Column]:
+        value = F.col(name)
+        return [
+            F.count(value).alias("n"),
+            F.count_if(value.isNull()).alias("missing"),
+            F.count_if(value == "").alias("empty"),
+            F.count_if(value.startswith(" ") | value.endswith(" ")).alias("padded"),
+            F.min(F.length(value)).alias("min_length"),
+            F.max(F.length(value)).alias("max_length"),
+        ]
+
+    return _per_column(df.select(*columns), describe)
 
 
 def summarise_levels(
@@ -115,10 +107,41 @@ def summarise_levels(
 
     Levels are numbered from 1 in code point order, or by their place in the column's list in ``orders``. Null is 0.
     """
-    counts = stack_columns(df, {name: F.col(name).cast("string") for name in columns})
-    counts = counts.groupBy("column_name", F.col("value").alias("level_name")).count()
+    values = _stack(df.select(*(F.col(name).cast("string") for name in columns)))
+    counts = values.groupBy("column_name", F.col("value").alias("level_name")).count()
     number = F.count("level_name").over(Window.partitionBy("column_name").orderBy("level_name"))
     for name, order in (orders or {}).items():
         listed = F.zeroifnull(F.array_position(F.lit(list(order)), F.col("level_name")))
         number = F.when(F.col("column_name") == name, listed).otherwise(number)
     return counts.select("column_name", number.cast("int").alias("level_no"), "level_name", "count")
+
+
+def _per_column(df: DataFrame, aggregates: Callable[[str], Sequence[Column]]) -> DataFrame:
+    """One row of aggregates for each column, under its ``column_name``, even if the table is empty."""
+    entries = [F.struct(F.lit(name).alias("column_name"), *aggregates(name)) for name in df.columns]
+    return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
+def _stack(df: DataFrame) -> DataFrame:
+    return df.unpivot([], df.columns, "column_name", "value")
+
+
+def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in columns))
+
+
+def _floor_divide(whole: Column, divisor: Column) -> Column:
+    whole = whole.cast("decimal(31,0)")
+    return ((whole - F.pmod(whole, divisor)) / divisor).cast("long")
+
+
+def _summarise(df: DataFrame, mean: Callable[[str], Column]) -> DataFrame:
+    def describe(name: str) -> list[Column]:
+        return [*value_extent(name), (F.count("*") - F.count(name)).alias("missing"), mean(name).alias("mean")]
+
+    extents = materialize(_per_column(df, describe))
+    quartiles = exact_quantiles(_stack(df), "value", by=["column_name"], extents=extents)
+    q1, median, q3 = (F.col("quantiles")[index].alias(name) for index, name in enumerate(("q1", "median", "q3")))
+    return extents.join(quartiles, "column_name", "left").select(
+        "column_name", "n", "missing", F.col("low").alias("min"), q1, median, "mean", q3, F.col("high").alias("max")
+    )

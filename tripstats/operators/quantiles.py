@@ -116,14 +116,6 @@ def _interpolate(found: Column, position: Column) -> Column:
     return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * fraction)
 
 
-def approximate_quantiles(
-    df: DataFrame,
-    value: str,
-    probabilities: Sequence[float] = QUARTILES,
-    by: Sequence[str] = (),
-    rank_error: float = 0.0005,
-) -> DataFrame:
-    """Each group's exact ``n`` and array of ``quantiles`` in one scan, off by at most ``rank_error * n`` ranks."""
-    present = F.when(~is_missing(df, value), F.col(value))
-    estimates = F.percentile_approx(present, list(probabilities), round(1 / rank_error))
-    return df.groupBy(*by).agg(F.count(present).alias("n"), estimates.alias("quantiles"))
+def approximate_quantiles(value: str, rank_error: float, probabilities: Sequence[float] = QUARTILES) -> Column:
+    """The aggregate that sketches an array of quantiles in one scan, each off by at most ``rank_error * n`` ranks."""
+    return F.percentile_approx(value, list(probabilities), round(1 / rank_error))

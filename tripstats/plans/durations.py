@@ -116,8 +116,9 @@ def iterated_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_station_fences(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Count each origin station's trips above a fence that is set from approximate quartiles."""
     trips = origin_trips(spark, data_dir).select("trip_id", "origin_id", "seconds")
+    sketch = approximate_quantiles("seconds", rank_error)
     # A sketch's answer depends on the order of its merges, so it is stored: a retried task must see the same fences.
-    quartiles = materialize(approximate_quantiles(trips, "seconds", by=["origin_id"], rank_error=rank_error).drop("n"))
+    quartiles = materialize(trips.groupBy("origin_id").agg(sketch.alias("quantiles")))
     estimates = F.col("quantiles")
     return attach_summary(trips, quartiles, ["origin_id"], spread_by=["trip_id"]).groupBy("origin_id").agg(
         F.count("*").alias("n"),

@@ -8,7 +8,6 @@ from tripstats.functions.durations import in_minutes
 from tripstats.operators import profile
 from tripstats.operators.columns import row_fingerprint
 from tripstats.operators.keys import slice_rows
-from tripstats.operators.quantiles import approximate_quantiles
 from tripstats.operators.trips import ENDS, repair_stations, with_derived_columns, with_seconds
 from tripstats.plans.inputs import logged_trips, repaired_trips
 from tripstats.sources.tables import LOGGED_COLUMNS, read_table
@@ -78,17 +77,9 @@ def trip_summary_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trip_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
     """Give approximate quartiles of the columns with most distinct values in one scan; times are epoch seconds."""
-    columns = {
-        "user_id": F.col("user_id").cast("double"),
-        "start_ts": epoch_seconds("start_ts").cast("double"),
-        "end_ts": epoch_seconds("end_ts").cast("double"),
-        "minutes": in_minutes("seconds"),
-    }
-    values = profile.stack_columns(with_seconds(logged_trips(spark, data_dir)), columns)
-    sketched = approximate_quantiles(values, "value", by=["column_name"], rank_error=rank_error)
-    return sketched.withColumn("quartile", F.explode(F.lit([1, 2, 3]))).select(
-        "column_name", "quartile", "n", F.get("quantiles", F.col("quartile") - 1).alias("estimate")
-    )
+    numbers = {"start_ts": epoch_seconds("start_ts"), "end_ts": epoch_seconds("end_ts"), "minutes": in_minutes("seconds")}
+    trips = with_seconds(logged_trips(spark, data_dir)).withColumns(numbers)
+    return profile.sketch_quartiles(trips, ["user_id", *numbers], rank_error)
 
 
 def trip_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,12 @@ def change_stamp(spark: SparkSession, location: str) -> tuple[int, int, int]:
     return content.getFileCount(), content.getLength(), system.getFileStatus(path).getModificationTime()
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The location as Spark reports the paths of files: absolute, with its scheme, and percent-encoded."""
+    system, path = _locate(spark, location)
+    return _locate(spark, system.makeQualified(path).toString())[1].toUri().toString().replace(":///", ":/", 1)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

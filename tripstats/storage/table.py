@@ -23,6 +23,11 @@ from pyspark.sql.types import StructType
 from tripstats.storage.files import create_marker, list_names
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows of this schema, in a form that the optimiser knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 class StoredTable:
     """A table under ``path``, optionally split into folders by the never-null string ``partition_by``.
 
@@ -76,7 +81,7 @@ class StoredTable:
             return reader.parquet(*folders)
         if self.schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+        return empty_table(self.spark, self.schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The names of the partitions in which these rows fall; None if the table isn't partitioned."""
