@@ -17,7 +17,9 @@ def awkward_tables():
         "trips": trips,
         "registrations": _registrations(),
         "route_responses": _responses(),
-        "station_fixes": [correction(station(4, name="Café, \"Sur\"")), correction(station(5)), correction(station(99))],
+        "station_fixes": [
+            correction(station(4, name="Café, \"Sur\"")), correction(station(5)), correction(station(99))
+        ],
         "holiday_feeds": _feeds(),
         "trip_csv_lines": _trip_lines(trips),
         "signup_csv_lines": _signup_lines(),
@@ -73,7 +75,9 @@ def _registrations():
         "2016-3-4", "2016-03-04T10:00:00", "2016-03-04 25:00:00", "2016-03-04\n", "spring 2016", "", None,
     ]
     rows = [
-        registration(1000 - user, user, 14 + user * 7 % 45, 2016, ["M", "F", "M", "F", "f", None][user % 6], dates[user % 14])
+        registration(
+            1000 - user, user, 14 + user * 7 % 45, 2016, ["M", "F", "M", "F", "f", None][user % 6], dates[user % 14]
+        )
         for user in (*range(1, 34), 70, 71)
     ]
     renewals = [(2, None, 2018), (3, 101, 2015), (4, 100, 2017), (11, 101, 2017), (12, 0, 2018), (13, 15, 2018)]
@@ -83,10 +87,17 @@ def _registrations():
 
 def _responses():
     pairs = [(a, b) for a in range(1, 6) for b in range(1, 6) if a != b and (a, b) != (3, 1)]
-    rows = [response(i, station(a), station(b), answer(500 + 400 * abs(a - b) + 50 * a)) for i, (a, b) in enumerate(pairs)]
+    rows = [
+        response(i, station(a), station(b), answer(500 + 400 * abs(a - b) + 50 * a)) for i, (a, b) in enumerate(pairs)
+    ]
     failures = [
         None, "", "<html>busy</html>", '{"rows": []}', '{"rows": [{"elements": [{"status": "NONE"}]}]}',
-        answer(7)[:-8], answer(7) + " and more", answer('"7"'), answer(7.5), f"[{answer(7)}]", answer(7).replace('"', "'"),
+        answer(7)[:-8],
+        answer(7) + " and more",
+        answer('"7"'),
+        answer(7.5),
+        f"[{answer(7)}]",
+        answer(7).replace('"', "'"),
     ]
     for index, body in enumerate(failures):
         rows.append(response(100 + index, station(1), station(2), body, day=9))
@@ -104,9 +115,15 @@ def _responses():
 
 def _feeds():
     bodies = [
-        '[{"mes": 5, "dia": 1}, {"mes": 2, "dia": 30}, {"mes": 5}, 7, null, {"mes": "5", "dia": 2}, {"dia": 25, "mes": 5}]',
+        '[{"mes": 5, "dia": 1}, {"mes": 2, "dia": 30}, {"mes": 5}, 7, null, '
+        '{"mes": "5", "dia": 2}, {"dia": 25, "mes": 5}]',
         '[\n {"mes": 4, "dia": 30, "moved_from": {"mes": 5, "dia": 3}},\n {"mes": 5, "dia": 1}, {"mes": 13, "dia": 1}]',
-        '[{"mes": 5, "dia": 8}, {"mes": 5', '{"mes": 5, "dia": 9}', '[{"mes": 5, "dia": 10}] and more', "<html>", "[]", None,
+        '[{"mes": 5, "dia": 8}, {"mes": 5',
+        '{"mes": 5, "dia": 9}',
+        '[{"mes": 5, "dia": 10}] and more',
+        "<html>",
+        "[]",
+        None,
     ]
     feeds = [{"feed_year": 2018, "body": body} for body in (*bodies, bodies[0])]
     return feeds + [{"feed_year": 2016, "body": '[{"mes": 2, "dia": 29}, {"mes": 5, "dia": 11}]'}]
@@ -124,7 +141,10 @@ def _trip_lines(trips):
     first = [
         header, *(csv_line(row) for row in trips[:30]), csv_line(new), csv_line(new), None, "", "   ",
         *(csv_line(new | change) for change in changes),
-        line + ",extra", line.rsplit(",", 1)[0], line.replace("Street 2", '"Street 2'), line.replace("Street 2", 'St"reet'),
+        line + ",extra",
+        line.rsplit(",", 1)[0],
+        line.replace("Street 2", '"Street 2'),
+        line.replace("Street 2", 'St"reet'),
         ",".join(f'"{field}"' for field in line.split(",")), "," * 14,
     ]
     lines = file_lines("trips_2018-05.csv", first) + file_lines("trips_2018-11.csv", [header, csv_line(new), line])
@@ -133,13 +153,19 @@ def _trip_lines(trips):
 
 def _signup_lines():
     lines = [
-        *file_lines("signups_2015_o1.csv", ["user_id,age,signup", "1,30,2015-02-03", "2,NA,2015-02-28", "3,4", '4,"5', " "]),
+        *file_lines(
+            "signups_2015_o1.csv", ["user_id,age,signup", "1,30,2015-02-03", "2,NA,2015-02-28", "3,4", '4,"5', " "]
+        ),
         *file_lines("signups_2016_o1.csv", [
-            '﻿"signup","user_id","age","sex","remarks, long",deposit,unused',
-            '03/04/2016,"5"," 41 ",m,"said ""hi"", left",1,', "04/27/2016,6.5,30.5,F ,,2.50,NA", ",7,99999999999,,x,-3,",
+            '\ufeff"signup","user_id","age","sex","remarks, long",deposit,unused',
+            '03/04/2016,"5"," 41 ",m,"said ""hi"", left",1,',
+            "04/27/2016,6.5,30.5,F ,,2.50,NA",
+            ",7,99999999999,,x,-3,",
             '03/04/2016,"5"," 41 ",m,"said ""hi"", left",1,', None,
         ]),
-        *file_lines("signups_2018_o1.csv", ["sex,signup,user_id", "F,2018-11-04 00:30:00,8", "M,2018-11-05," + "1" * 19]),
+        *file_lines(
+            "signups_2018_o1.csv", ["sex,signup,user_id", "F,2018-11-04 00:30:00,8", "M,2018-11-05," + "1" * 19]
+        ),
         *file_lines("signups_2017_o1.csv", ["user_id,age"]),
         *file_lines("signups_2017_o2.csv", [None, "9,33"]),
         *file_lines("undated.csv", ["user_id,Age", "10,33"]),

@@ -32,7 +32,9 @@ def station(number, **changes):
 
 def correction(place):
     """The row of ``station_fixes`` that gives a station these attributes."""
-    return {"station_name": place["name"], "station_id": place["id"], **{k: place[k] for k in ("lat", "lon", "address")}}
+    return {
+        "station_name": place["name"], "station_id": place["id"], **{k: place[k] for k in ("lat", "lon", "address")}
+    }
 
 
 def trip(trip_id, start=datetime(2018, 3, 5, 8), seconds=600, origin=None, dest=None, **changes):

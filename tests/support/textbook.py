@@ -44,7 +44,8 @@ def beta_cdf(x, a, b):
 
 @cache
 def beta_quantile(probability, a, b):
-    return _commons("distribution.BetaDistribution")(float(a), float(b), 1e-14).inverseCumulativeProbability(probability)
+    distribution = _commons("distribution.BetaDistribution")(float(a), float(b), 1e-14)
+    return distribution.inverseCumulativeProbability(probability)
 
 
 @cache
@@ -93,7 +94,8 @@ def range_tail(q, k, dof):
     if high <= low:
         return 0.0
     s, z = low + (high - low) * (nodes + 1) / 2, 9 * nodes
-    log_density = dof / 2 * math.log(dof / 2) + math.log(2) - math.lgamma(dof / 2) + (dof - 1) * np.log(s) - dof * s * s / 2
+    log_constant = dof / 2 * math.log(dof / 2) + math.log(2) - math.lgamma(dof / 2)
+    log_density = log_constant + (dof - 1) * np.log(s) - dof * s * s / 2
     erf = np.frompyfunc(math.erf, 1, 1)
     inside = (erf(z / math.sqrt(2)) - erf((z - q * s[:, None]) / math.sqrt(2))).astype(float) / 2
     beyond = 1 - k * inside ** (k - 1) @ (9 * weights * np.exp(-z * z / 2) / math.sqrt(math.tau))
@@ -107,11 +109,13 @@ def _legendre():
 
 @cache
 def range_quantile(k, dof):
-    low, high = 1.0, 100.0
-    while high - low > 1e-9:
-        middle = (low + high) / 2
-        low, high = (middle, high) if range_tail(middle, k, dof) > 0.05 else (low, middle)
-    return low
+    """The upper 5% point, by the secant method on the log of the tail."""
+    points = [(q, math.log(range_tail(q, k, dof) / 0.05)) for q in (3.5, 4.5)]
+    while abs(points[-1][1]) > 1e-10:
+        (q0, miss0), (q1, miss1) = points[-2:]
+        q = q1 - miss1 * (q1 - q0) / (miss1 - miss0)
+        points.append((q, math.log(range_tail(q, k, dof) / 0.05)))
+    return points[-1][0]
 
 
 def tukey(samples):

@@ -24,6 +24,10 @@ STATION_DAYS = f"""
     SELECT station_id, trip_date, dayofweek(trip_date) + 1 AS weekday, {IS_HOLIDAY} AS holiday,
         trip_date >= DATE '2018-05-17' AS opened, count(*) AS trips
     FROM station_visits GROUP BY station_id, trip_date"""
+SLOW_COUNTS = """
+    SELECT origin_id, dest_id, count(*) AS n, count(*) FILTER (minutes > 15) AS slow_trips
+    FROM route_trips GROUP BY ALL"""
+BANDED = "SELECT origin_id, band_no, age_band, minutes FROM banded_trips WHERE band_no + minutes IS NOT NULL"
 
 EXPECTED = {}
 
@@ -95,7 +99,10 @@ def holiday_effect_by_weekday(sql):
     for weekday, counts in weekday_counts(sql(DAYS)).items():
         left = remaining.get(weekday, [])
         yield dict(
-            weekday=weekday, holidays_removed=len(counts) - len(left), mean_all=mean(counts), mean_no_holidays=mean(left),
+            weekday=weekday,
+            holidays_removed=len(counts) - len(left),
+            mean_all=mean(counts),
+            mean_no_holidays=mean(left),
             mean_change=mean(left) - mean(counts) if left else None, intervals_overlap=overlap(counts, left),
         )
 
@@ -134,19 +141,19 @@ def station_before_after_test(sql):
 
 @expected
 def station_share_before_after(sql):
-    totals = sql("SELECT trip_date, trip_date >= DATE '2018-05-17' AS opened, count(*) AS n FROM parsed_trips GROUP BY 1")
+    totals = sql(
+        "SELECT trip_date, trip_date >= DATE '2018-05-17' AS opened, count(*) AS n FROM parsed_trips GROUP BY 1"
+    )
     for (station,), days in grouped(sql(STATION_DAYS), ["station_id"], itemgetter("trip_date", "trips")).items():
         counts = dict(days)
         before, after = (
-            [counts.get(day["trip_date"], 0) / day["n"] for day in totals if day["opened"] == side] for side in (False, True)
+            [counts.get(day["trip_date"], 0) / day["n"] for day in totals if day["opened"] == side]
+            for side in (False, True)
         )
         test = pick(welch(after, before), "t_stat", "dof", "p_value")
         yield dict(station_id=station, share_before=mean(before), share_after=mean(after), **test)
 
 
-SLOW_COUNTS = "SELECT origin_id, dest_id, count(*) AS n, count(*) FILTER (minutes > 15) AS slow_trips FROM route_trips GROUP BY ALL"
-
-
 @expected
 def route_slow_share_test(sql):
     for route in sql(SLOW_COUNTS):
@@ -163,10 +170,9 @@ def route_power_curve(sql):
         for permille in range(50, 201):
             effect = 2 * math.asin(math.sqrt(permille / 1000)) - 2 * math.asin(math.sqrt(0.2))
             power = normal.cdf(normal.inv_cdf(0.05) - effect * math.sqrt(route["n"]))
-            yield dict(**pick(route, *ROUTE), share_permille=permille, n=route["n"], effect_size=effect, test_power=power)
-
-
-BANDED = "SELECT origin_id, band_no, age_band, minutes FROM banded_trips WHERE band_no IS NOT NULL AND minutes IS NOT NULL"
+            yield dict(
+                **pick(route, *ROUTE), share_permille=permille, n=route["n"], effect_size=effect, test_power=power
+            )
 
 
 @expected
@@ -236,7 +242,9 @@ def duration_linear_model(sql):
 def station_usage_model(sql):
     names = ("intercept", "weekend_effect", "holiday_effect", "opening_effect", "rmse")
     for (station,), days in grouped(sql(STATION_DAYS), ["station_id"]).items():
-        x, y = design_and_response([{"weekend": d["weekday"] in (1, 7)} | pick(d, "holiday", "opened", "trips") for d in days], 4)
+        x, y = design_and_response(
+            [{"weekend": d["weekday"] in (1, 7)} | pick(d, "holiday", "opened", "trips") for d in days], 4
+        )
         figures = [None] * 5
         if is_determined(x):
             fit = np.linalg.lstsq(x, y)[0]
@@ -246,7 +254,9 @@ def station_usage_model(sql):
 
 @expected
 def slow_trip_model(sql):
-    x, y = design_and_response(sql("SELECT metres / 1000, weekday IN (1, 7), minutes > 15 FROM measured_trips WHERE kmh > 0"), 3)
+    x, y = design_and_response(
+        sql("SELECT metres / 1000, weekday IN (1, 7), minutes > 15 FROM measured_trips WHERE kmh > 0"), 3
+    )
     coefficients, log_loss = [None] * 3, None
     if is_determined(x):
         fit = np.zeros(3)

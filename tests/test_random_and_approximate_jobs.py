@@ -20,7 +20,9 @@ def checks(job):
 @pytest.fixture
 def varying_routes(sql):
     """The (age, seconds) pairs of each route on which both vary."""
-    trips = sql("SELECT origin_id, dest_id, age, seconds FROM aged_trips WHERE origin_id + dest_id + seconds IS NOT NULL")
+    trips = sql(
+        "SELECT origin_id, dest_id, age, seconds FROM aged_trips WHERE origin_id + dest_id + seconds IS NOT NULL"
+    )
     routes = grouped(trips, ROUTE, itemgetter("age", "seconds"))
     return {route: sorted(pairs) for route, pairs in routes.items() if (np.ptp(pairs, axis=0) > 0).all()}
 
@@ -103,7 +105,8 @@ def test_route_densities_are_near_the_exact_curves(result, replicates):
         if bandwidth < 1e-9:
             assert np.isnan(densities).all()
         else:
-            exact = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
+            exact = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1)
+            exact /= bandwidth * np.sqrt(2 * np.pi)
             assert (densities >= 0).all() and np.abs(densities - exact).max() <= 0.004 * exact.max()
 
 
@@ -129,26 +132,31 @@ def test_station_median_intervals(result, sql):
     for row in sorted(result, key=itemgetter("origin_id")):
         minutes = stations[row["origin_id"],]
         assert (row["n"], row["estimate"]) == (len(minutes), approx(np.median(minutes)))
-        plausible.append(plausible_interval(row, np.median(rng.choice(minutes, (IDEAL_RESAMPLES, len(minutes))), axis=1)))
+        ideal = np.median(rng.choice(minutes, (IDEAL_RESAMPLES, len(minutes))), axis=1)
+        plausible.append(plausible_interval(row, ideal))
     assert_mostly(plausible, 0.95)
 
 
-@checks("weekday_speed_bootstrap")
-def test_weekday_speed_intervals(result, sql):
-    trips = sql("SELECT weekday, metres / 1000 AS km, minutes / 60 AS hours FROM measured_trips WHERE kmh > 0 ORDER BY trip_id")
-    weekdays, rng = grouped(trips, ["weekday"], itemgetter("km", "hours")), np.random.default_rng(1)
-    assert sorted((row["weekday"],) for row in result) == sorted(weekdays)
-    for row in sorted(result, key=itemgetter("weekday")):
-        rides = np.array(weekdays[row["weekday"],])
-        ideal = np.divide(*(rng.multinomial(len(rides), np.full(len(rides), 1 / len(rides)), IDEAL_RESAMPLES) @ rides).T)
-        assert (row["n"], row["weighted_kmh"]) == (len(rides), approx(np.divide(*rides.sum(axis=0))))
+@checks("gender_speed_bootstrap")
+def test_gender_speed_intervals(result, sql):
+    totals = sql("""
+        SELECT gender, sum(metres) / 1000 AS km, sum(minutes) / 60 AS hours
+        FROM measured_trips WHERE kmh > 0 AND gender IN ('M', 'F') GROUP BY gender, user_id ORDER BY user_id""")
+    genders, rng = grouped(totals, ["gender"], itemgetter("km", "hours")), np.random.default_rng(1)
+    assert sorted((row["gender"],) for row in result) == sorted(genders)
+    for row in sorted(result, key=itemgetter("gender")):
+        riders = np.array(genders[row["gender"],])
+        ideal = np.divide(*(rng.poisson(1, (IDEAL_RESAMPLES, len(riders))) @ riders).T)
+        assert (row["riders"], row["weighted_kmh"]) == (len(riders), approx(np.divide(*riders.sum(axis=0))))
         assert row["std_error"] == approx(ideal.std(), rel=0.1)
         assert plausible_interval(row, ideal)
 
 
 @checks("trip_sample")
 def test_sample_is_whole_rows_of_an_exact_number(result, sql):
-    trips = {row["trip_id"]: row for row in sql("SELECT trip_id, user_id, start_ts, weekday, minutes FROM parsed_trips")}
+    trips = {
+        row["trip_id"]: row for row in sql("SELECT trip_id, user_id, start_ts, weekday, minutes FROM parsed_trips")
+    }
     assert len({row["trip_id"] for row in result}) == len(result) == min(20_000, len(trips))
     assert all(row == trips[row["trip_id"]] for row in result)
     drawn = Counter(row["weekday"] for row in result)
@@ -158,7 +166,9 @@ def test_sample_is_whole_rows_of_an_exact_number(result, sql):
 
 @checks("approx_trip_quartiles")
 def test_approximate_quartiles(result, sql):
-    trips = sql("SELECT user_id, epoch_us(start_ts) / 1e6 AS start_ts, epoch_us(end_ts) / 1e6 AS end_ts, minutes FROM parsed_trips")
+    trips = sql("""
+        SELECT user_id, epoch_us(start_ts) / 1e6 AS start_ts, epoch_us(end_ts) / 1e6 AS end_ts, minutes
+        FROM parsed_trips""")
     assert len({(row["column_name"], row["quartile"]) for row in result}) == len(result) == 12
     for row in result:
         values = [trip[row["column_name"]] for trip in trips if trip[row["column_name"]] is not None]
@@ -185,7 +195,8 @@ def test_approximate_fences(result, sql):
 @checks("approx_station_riders")
 def test_approximate_rider_counts(result, sql):
     exact = sql("""
-        SELECT station_id, coalesce(month, 'all') AS trip_period, count(*) AS trip_count, count(DISTINCT user_id) AS riders
+        SELECT station_id, coalesce(month, 'all') AS trip_period,
+            count(*) AS trip_count, count(DISTINCT user_id) AS riders
         FROM (SELECT *, strftime(trip_date, '%Y-%m') AS month FROM station_visits)
         GROUP BY station_id, ROLLUP (month)""")
     key = itemgetter("station_id", "trip_period", "trip_count")

@@ -43,7 +43,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument(
-        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, as JSON or an ISO date"
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, as JSON or an ISO date",
     )
     return parser
 

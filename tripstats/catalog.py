@@ -57,6 +57,7 @@ _ALL = (
     durations.duration_outliers,
     durations.outlier_histogram,
     durations.duration_density_by_gender,
+    durations.duration_histogram_by_gender,
     durations.route_duration_deciles,
     durations.route_outlier_rates,
     durations.iterated_outlier_fences,
@@ -99,7 +100,7 @@ _ALL = (
     bootstraps.route_bootstrap_density,
     bootstraps.network_bootstrap_interval,
     bootstraps.bootstrap_custom_statistic,
-    bootstraps.weekday_speed_bootstrap,
+    bootstraps.gender_speed_bootstrap,
     streams.stream_clean_trips,
     streams.stream_daily_trip_counts,
     streams.stream_missing_monitor,

@@ -31,7 +31,7 @@ def duration_seconds(text: ColumnOrName, include_days: bool = False) -> Column:
     A day count usually marks a bicycle that was never docked properly, so it is added only on request.
     """
     clock = duration_clock(text)
-    hours, minutes, seconds = (clock.substr(start, 2).cast("int") for start in (1, 4, 7))
+    hours, minutes, seconds = (F.substring(clock, start, 2).cast("int") for start in (1, 4, 7))
     total = hours * 3600 + minutes * 60 + seconds
     if not include_days:
         return total

@@ -7,7 +7,7 @@ import numpy as np
 # Resamples are drawn in slices of about this many counts, which stay in the processor's cache.
 _COUNTS_PER_SLICE = 1 << 16
 # Up to this many rows per entry it is faster to draw rows one by one than to draw each entry's count.
-_ROWS_PER_ENTRY = 8
+_ROWS_PER_ENTRY = 10
 
 
 def random_stream(*keys):

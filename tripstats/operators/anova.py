@@ -53,30 +53,30 @@ def tukey_hsd(levels: DataFrame, level: str, by: Sequence[str] = (), confidence:
     """
     dof = F.sum("moments.n") - F.count("*")
     groups = levels.groupBy(*by).agg(
-        _level_list(level, ["moments"]).alias("levels"),
-        F.count("*").alias("k"),
-        F.when(F.sum("moments.squares") > 0, dof).alias("dof"),
-        F.sum("moments.squares").alias("squares"),
+        _level_list(level, ["moments"]).alias("_levels"),
+        F.count("*").alias("_k"),
+        F.when(F.sum("moments.squares") > 0, dof).alias("_dof"),
+        F.sum("moments.squares").alias("_squares"),
     )
-    pairs = _pairs(groups.withColumn("critical", range_quantile(confidence, "k", "dof")))
+    pairs = _pairs(groups.withColumn("_critical", range_quantile(confidence, "_k", "_dof")))
     a, b = F.col("a.moments"), F.col("b.moments")
     difference = mean_of(b) - mean_of(a)
-    error = F.sqrt(F.col("squares") / F.col("dof") / 2 * (1 / a["n"] + 1 / b["n"]))
+    error = F.sqrt(F.col("_squares") / F.col("_dof") / 2 * (1 / a["n"] + 1 / b["n"]))
     return pairs.select(
         *by,
         F.col("a")[level].alias("level_a"),
         F.col("b")[level].alias("level_b"),
         difference.alias("mean_diff"),
-        (difference - F.col("critical") * error).alias("ci_low"),
-        (difference + F.col("critical") * error).alias("ci_high"),
-        floored(range_tail(F.abs(difference) / error, "k", "dof"), ADJUSTED_P_FLOOR).alias("p_adj"),
+        (difference - F.col("_critical") * error).alias("ci_low"),
+        (difference + F.col("_critical") * error).alias("ci_high"),
+        floored(range_tail(F.abs(difference) / error, "_k", "_dof"), ADJUSTED_P_FLOOR).alias("p_adj"),
     )
 
 
 def level_pairs(levels: DataFrame, level: str, by: Sequence[str] = ()) -> DataFrame:
     """From one row per group and level, one row per pair of levels: the structs ``a`` and, for the later one, ``b``."""
     others = [name for name in levels.columns if name not in (*by, level)]
-    return _pairs(levels.groupBy(*by).agg(_level_list(level, others).alias("levels")))
+    return _pairs(levels.groupBy(*by).agg(_level_list(level, others).alias("_levels")))
 
 
 def _level_list(level: str, others: Sequence[str]) -> Column:
@@ -86,7 +86,7 @@ def _level_list(level: str, others: Sequence[str]) -> Column:
 
 
 def _pairs(groups: DataFrame) -> DataFrame:
-    later = groups.select("*", F.posexplode("levels").alias("earlier_levels", "b"))
-    return later.withColumn("a", F.explode(F.slice("levels", 1, F.col("earlier_levels")))).drop(
-        "levels", "earlier_levels"
+    later = groups.select("*", F.posexplode("_levels").alias("_earlier_levels", "b"))
+    return later.withColumn("a", F.explode(F.slice("_levels", 1, F.col("_earlier_levels")))).drop(
+        "_levels", "_earlier_levels"
     )

@@ -53,29 +53,29 @@ def histogram_of_bins(
     """Like ``histogram_of_width``, with each group's width set to its range over ``bins - 1``."""
     if bins < 2:
         raise ValueError("a histogram needs at least two bins")
-    spread = F.col("greatest").cast("double") - F.col("least")
+    spread = F.col("_greatest").cast("double") - F.col("_least")
     span, steps = F.when(spread > 0, spread).otherwise(width_if_constant), F.when(spread > 0, bins - 1).otherwise(1)
     return _histogram(frequencies, value, by, span, steps)
 
 
 def _histogram(frequencies: DataFrame, value: str, by: Sequence[str], span: Column, steps: Column) -> DataFrame:
-    """Bins of width ``span / steps``. The width stays a ratio so that whole numbers are placed by one exact division."""
-    extent = with_group_stats(frequencies, by, least=F.min(value), greatest=F.max(value))
-    rows = extent.withColumns({"span": span, "steps": steps})
+    """Bins of width ``span / steps``. The width stays a ratio so that one exact division places a whole number."""
+    extent = with_group_stats(frequencies, by, _least=F.min(value), _greatest=F.max(value))
+    rows = extent.withColumns({"_span": span, "_steps": steps})
 
     def edges_passed(name: str) -> Column:
-        return (2.0 * F.col(name) * F.col("steps") - F.col("span")) / (2 * F.col("span"))
+        return (2.0 * F.col(name) * F.col("_steps") - F.col("_span")) / (2 * F.col("_span"))
 
-    first = F.floor(edges_passed("least")) + 1
-    own, last = (F.greatest(first, F.ceil(edges_passed(name))) for name in (value, "greatest"))
+    first = F.floor(edges_passed("_least")) + 1
+    own, last = (F.greatest(first, F.ceil(edges_passed(name))) for name in (value, "_greatest"))
     # The row of the least value also opens every bin of its group, so that empty bins appear.
-    touched = F.when(F.col(value) == F.col("least"), F.sequence(first, last)).otherwise(F.array(own))
+    touched = F.when(F.col(value) == F.col("_least"), F.sequence(first, last)).otherwise(F.array(own))
     counts = (
         rows.withColumn("bin_no", F.explode(touched))
-        .groupBy(*by, "span", "steps", "bin_no")
+        .groupBy(*by, "_span", "_steps", "bin_no")
         .agg(F.sum(F.when(F.col("bin_no") == own, F.col("weight")).otherwise(0)).alias("count"))
     )
-    low, high = ((F.col("bin_no") + side) * F.col("span") / F.col("steps") for side in (-0.5, 0.5))
+    low, high = ((F.col("bin_no") + side) * F.col("_span") / F.col("_steps") for side in (-0.5, 0.5))
     return counts.select(*by, "bin_no", low.alias("bin_low"), high.alias("bin_high"), "count")
 
 

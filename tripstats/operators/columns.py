@@ -6,11 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MICROSECOND_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
 def with_costly_column(df: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -24,18 +20,16 @@ def with_costly_column(df: DataFrame, name: str, expression: Column) -> DataFram
 
 def is_missing(df: DataFrame, name: str) -> Column:
     """Whether the column's value is null or NaN. An empty string is present."""
-    return F.col(name).isNull() | F.isnan(name) if _is_floating(df, name) else F.col(name).isNull()
+    floating = isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
+    return F.isnull(name) | F.isnan(name) if floating else F.isnull(name)
 
 
-def row_fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A SHA-256 digest that rows share when they are equal in these columns, with null equal to null.
+def with_fingerprint(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the 128-bit hash ``FINGERPRINT``, which rows share when they are equal in these columns, nulls included.
 
-    It lets a job shuffle or store 32 bytes in place of a wide row.
+    It lets a job shuffle or store 16 bytes in place of a wide row. Among a trillion different rows, the chance that
+    any two share one is about 1e-15.
     """
-    # Adding zero turns -0.0 into 0.0, which compares equal to it but is written differently.
-    values = [(F.col(name) + 0.0).alias(name) if _is_floating(df, name) else F.col(name) for name in columns]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), _MICROSECOND_TIMES), 256))
-
-
-def _is_floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
+    # The hash function skips nulls, so it is also told where they are.
+    parts = [*columns, *map(F.isnull, columns)]
+    return df.withColumns({name: F.xxhash64(F.lit(name), *parts) for name in FINGERPRINT})

@@ -21,29 +21,39 @@ def kernel_density(frequencies: DataFrame, value: str, by: Sequence[str] = (), p
     points near it, so the work depends on the distinct values and not on the number of rows behind them. Groups with
     a single value have no curve.
     """
-    value_, weight, least, n = F.col(value).cast("double"), F.col("weight"), F.col("least"), F.col("n")
-    rows = with_group_stats(
-        frequencies, by,
-        n=F.sum(weight), total=F.sum(value_ * weight), least=F.min(value_), greatest=F.max(value_),
-        quartiles=weighted_quantiles(value),
-    )
-    rows = with_group_stats(rows, by, squares=F.sum(weight * (value_ - F.col("total") / n) ** 2))
-    deviation = F.sqrt(F.try_divide(F.col("squares"), n - 1))
-    iqr = F.col("quartiles")[2] - F.col("quartiles")[0]
-    rows = rows.filter(least < F.col("greatest")).withColumns({
-        "bandwidth": BANDWIDTH_FACTOR * F.least(deviation, F.when(iqr > 0, iqr / NORMAL_IQR)) * n**-0.2,
-        "step": (F.col("greatest") - least) / (points - 1),
-    })
-
-    bandwidth, step = F.col("bandwidth"), F.col("step")
-    first = F.greatest(F.floor(F.try_divide(value_ - least - KERNEL_REACH * bandwidth, step)), F.lit(0))
-    last = F.least(F.ceil(F.try_divide(value_ - least + KERNEL_REACH * bandwidth, step)), F.lit(points - 1))
+    rows = _with_bandwidth(frequencies.select(*by, F.col(value).cast("double").alias("_value"), "weight"), by)
+    centre, least, bandwidth, step = map(F.col, ("_value", "_least", "bandwidth", "_step"))
+    rows = rows.withColumn("_step", (F.col("_greatest") - least) / (points - 1)).filter(step > 0)
+
+    first = F.greatest(F.floor(F.try_divide(centre - least - KERNEL_REACH * bandwidth, step)), F.lit(0))
+    last = F.least(F.ceil(F.try_divide(centre - least + KERNEL_REACH * bandwidth, step)), F.lit(points - 1))
     # The least value reaches every point of its group, so that points far from all values appear too.
-    near = F.sequence(first, F.when(value_ == least, points - 1).otherwise(last))
-    kernel = F.exp(-(((F.col("x") - value_) / bandwidth) ** 2) / 2) / (bandwidth * math.sqrt(math.tau))
+    near = F.sequence(first, F.when(centre == least, points - 1).otherwise(last))
+    x = least + F.col("_index") * step
+    kernel = F.exp(-(((x - centre) / bandwidth) ** 2) / 2) / (bandwidth * math.sqrt(math.tau))
     return (
-        rows.withColumn("index", F.explode(near))
-        .withColumns({"point_no": (F.col("index") + 1).cast("int"), "x": least + F.col("index") * step})
-        .groupBy(*by, "point_no")
-        .agg(F.first("x").alias("x"), F.first(bandwidth).alias("bandwidth"), F.sum(weight / n * kernel).alias("density"))
+        rows.withColumn("_index", F.explode(near))
+        .groupBy(*by, (F.col("_index") + 1).cast("int").alias("point_no"))
+        .agg(
+            F.first(x).alias("x"),
+            F.first(bandwidth).alias("bandwidth"),
+            F.sum(F.col("weight") / F.col("_n") * kernel).alias("density"),
+        )
+    )
+
+
+def _with_bandwidth(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    value, weight, n, quartiles = map(F.col, ("_value", "weight", "_n", "_quartiles"))
+    rows = with_group_stats(
+        rows,
+        by,
+        _n=F.sum(weight),
+        _total=F.sum(value * weight),
+        _least=F.min(value),
+        _greatest=F.max(value),
+        _quartiles=weighted_quantiles("_value"),
     )
+    rows = with_group_stats(rows, by, _squares=F.sum(weight * (value - F.col("_total") / n) ** 2))
+    deviation, iqr = F.sqrt(F.try_divide("_squares", n - 1)), quartiles[2] - quartiles[0]
+    spread = F.least(deviation, F.when(iqr > 0, iqr / NORMAL_IQR))
+    return rows.withColumn("bandwidth", BANDWIDTH_FACTOR * spread * n**-0.2)

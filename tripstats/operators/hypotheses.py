@@ -69,9 +69,10 @@ def adjust_false_discoveries(
 def _across_blocks(blocks: DataFrame) -> DataFrame:
     """Give each block the arrays of the ``earlier``, the ``later`` and ``all`` blocks' summaries."""
     packed = blocks.agg(F.sort_array(F.collect_list(F.struct("block", "summary"))).alias("blocks"))
-    index, summaries = F.col("index"), F.col("all")
-    return packed.select(F.posexplode("blocks.block").alias("index", "block"), F.col("blocks.summary").alias("all")).select(
-        "block", "all",
+    index, summaries = F.col("index"), F.col("blocks.summary")
+    return packed.select("blocks", F.posexplode("blocks.block").alias("index", "block")).select(
+        "block",
+        summaries.alias("all"),
         F.slice(summaries, 1, index).alias("earlier"),
         F.slice(summaries, index + 2, F.size(summaries)).alias("later"),
     )

@@ -38,16 +38,17 @@ def join_lookup(
         raise ValueError("a lookup join needs at least one key column")
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     lookup = lookup.withColumnsRenamed({theirs: f"_lookup_{ours}" for ours, theirs in keys.items()})
-    pairs = [(F.col(name), F.col(f"_lookup_{name}")) for name in keys]
-    match = [ours.eqNullSafe(theirs) if null_safe else ours == theirs for ours, theirs in pairs]
+    match = " AND ".join(f"`{name}` {'<=>' if null_safe else '='} `_lookup_{name}`" for name in keys)
 
-    if not fits_broadcast(lookup):
+    small = fits_broadcast(lookup)
+    if not small:
         lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        joined = facts.join(F.broadcast(lookup), match, how)
+        small = fits_broadcast(lookup)
+    if small:
+        joined = facts.join(F.broadcast(lookup), F.expr(match), how)
     else:
         facts, lookup = _salt(facts, lookup, list(keys), spread_by or facts.columns)
-        joined = facts.join(lookup, [*match, F.col("_salt") == F.col("_lookup_salt")], how)
+        joined = facts.join(lookup, F.expr(f"{match} AND _salt = _lookup_salt"), how)
     return joined.drop("_salt", "_lookup_salt", *(f"_lookup_{name}" for name in keys))
 
 
@@ -106,14 +107,12 @@ def patch_from_lookup(
     Both mappings go from a column of ``rows`` to a column of ``patches``. Patches that repeat a key would multiply
     rows, so they fail the job before it yields any.
     """
-    keys = list(on.values())
-    complaint = F.concat_ws(" ", F.lit("more than one correction for"), *(F.col(key).cast("string") for key in keys))
+    keys, values = (", ".join(f"`{name}`" for name in mapping.values()) for mapping in (on, columns))
     unique = (
-        patches.groupBy(*keys)
-        .agg(F.first(F.struct(*columns.values())).alias("_patch"), F.count("*").alias("_copies"))
-        .filter(F.assert_true(F.col("_copies") == 1, complaint).isNull())
+        patches.groupBy(*on.values())
+        .agg(F.expr(f"first(struct({values})) AS _patch"), F.expr("count(*) AS _copies"))
+        .filter(f"assert_true(_copies = 1, concat_ws(' ', 'more than one correction for', {keys})) IS NULL")
         .drop("_copies")
     )
-    patch = F.col("_patch")
-    patched = {ours: F.when(patch.isNull(), F.col(ours)).otherwise(patch[theirs]) for ours, theirs in columns.items()}
+    patched = {ours: F.expr(f"if(_patch IS NULL, `{ours}`, _patch.`{theirs}`)") for ours, theirs in columns.items()}
     return join_lookup(rows, unique, on, spread_by=spread_by).withColumns(patched).drop("_patch")

@@ -43,22 +43,26 @@ def welch_test(
 
     Rows where it is null belong to neither side. See ``welch_from_moments`` for the result.
     """
-    value = as_column(value)
-    sides = df.groupBy(*by).agg(moments(F.when(is_x, value)).alias("x"), moments(F.when(~is_x, value)).alias("y"))
-    return welch_from_moments(sides, alternative, level)
+    return welch_from_moments(side_moments(df, value, is_x, by), alternative, level)
+
+
+def side_moments(df: DataFrame, value: ColumnOrName, is_x: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's ``x_moments``, of the values where ``is_x`` is true, and ``y_moments``, where it is false."""
+    sides = {"x_moments": is_x, "y_moments": ~is_x}
+    return df.groupBy(*by).agg(*(moments(F.when(side, as_column(value))).alias(name) for name, side in sides.items()))
 
 
 def welch_from_moments(
     sides: DataFrame, alternative: Alternative | str = Alternative.TWO_SIDED, level: float = 0.95
 ) -> DataFrame:
-    """Replace the moments ``x`` and ``y`` by Welch's test of x minus y.
+    """Replace ``x_moments`` and ``y_moments`` by Welch's test of x minus y.
 
     Gives ``n_x``, ``n_y``, ``mean_x``, ``mean_y``, ``t_stat``, the Welch-Satterthwaite ``dof``, the alternative's
     ``p_value`` and interval ``ci_low``, ``ci_high``, and both one-sided p-values, ``p_less`` and ``p_greater``. The
     test is null if a side has under two values or both sides are constant.
     """
     alternative = Alternative(alternative)
-    x, y = F.col("x"), F.col("y")
+    x, y = F.col("x_moments"), F.col("y_moments")
     var_x, var_y = variance_of_mean(x), variance_of_mean(y)
     defined = var_x + var_y > 0
     difference, error, t = F.col("mean_x") - F.col("mean_y"), F.col("_error"), F.col("t_stat")
@@ -86,4 +90,4 @@ def welch_from_moments(
         "ci_high": difference + (unbounded if alternative is Alternative.GREATER else margin),
         "p_less": p_values[Alternative.LESS],
         "p_greater": p_values[Alternative.GREATER],
-    }).drop("x", "y", "_error")
+    }).drop("x_moments", "y_moments", "_error")

@@ -35,7 +35,8 @@ def padded_with_zeros(sample: Column, n: Column) -> Column:
     zeros = n - sample["n"]
     zero = F.when(zeros > 0, 0.0)
     squares = sample["squares"] + mean_of(sample) ** 2 * sample["n"] * F.try_divide(zeros, n)
-    return _pack(n, F.coalesce(sample["total"], zero), F.least(sample["low"], zero), F.greatest(sample["high"], zero), squares)
+    low, high = F.least(sample["low"], zero), F.greatest(sample["high"], zero)
+    return _pack(n, F.coalesce(sample["total"], zero), low, high, squares)
 
 
 def pool_moments(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

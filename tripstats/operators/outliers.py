@@ -42,10 +42,10 @@ def weight_where(condition: Column) -> Column:
 
 def box_plot(frequencies: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ``n``, quartiles, whiskers (its furthest values within the fences) and ``beyond_whiskers``."""
-    quartiles = F.col("quartiles")
+    quartiles = F.col("_quartiles")
     within = F.col(value).between(lower_fence(quartiles), upper_fence(quartiles))
     return (
-        with_group_stats(frequencies, by, quartiles=weighted_quantiles(value))
+        with_group_stats(frequencies, by, _quartiles=weighted_quantiles(value))
         .groupBy(*by)
         .agg(
             F.sum("weight").alias("n"),
@@ -70,6 +70,8 @@ def trim_outliers(frequencies: DataFrame, value: str, by: Sequence[str] = ()) ->
         return pd.DataFrame(results, columns=["kept", "passes", "fence", "mean"])
 
     entry = F.struct(F.col(value).cast("double").alias("value"), "weight")
-    tables = frequencies.groupBy(*by).agg(F.sum("weight").alias("n"), F.sort_array(F.collect_list(entry)).alias("rows"))
-    trimmed = tables.filter(F.col("n") > 0).withColumn("trimmed", trim("rows.value", "rows.weight"))
-    return trimmed.select(*by, "n", "trimmed.*")
+    tables = frequencies.groupBy(*by).agg(
+        F.sum("weight").alias("n"), F.sort_array(F.collect_list(entry)).alias("_rows")
+    )
+    trimmed = tables.filter(F.col("n") > 0).withColumn("_trimmed", trim("_rows.value", "_rows.weight"))
+    return trimmed.select(*by, "n", "_trimmed.*")

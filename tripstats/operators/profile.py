@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstats.functions.dates import epoch_seconds, from_epoch_seconds
 from tripstats.operators.columns import is_missing
-from tripstats.operators.quantiles import approximate_quantiles, exact_quantiles, value_extent
+from tripstats.operators.quantiles import approximate_quantiles, exact_quantiles
 from tripstats.storage.workspace import materialize
 
 _MICROS = 1_000_000
@@ -56,20 +56,22 @@ def count_patterns(patterns: DataFrame, columns: Sequence[str], by: Sequence[str
 
 
 def summarise_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each numeric column: ``n``, ``missing``, and the exact range, quartiles and mean."""
-    summary = _summarise(_as_doubles(df, columns), mean=F.avg)
+    """For each numeric column: ``n``, ``missing``, and the exact range, quartiles and mean, from one scan."""
+    mean = F.try_divide(F.sum(F.col("value") * F.col("weight")), F.sum("present"))
+    summary = _summarise(_column_frequencies(_as_doubles(df, columns)), columns, mean)
     return summary.withColumnsRenamed({"min": "min_value", "max": "max_value"})
 
 
 def summarise_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each date or time column: ``n``, ``missing``, and the exact range, quartiles and mean, down to the second."""
-    micros = df.select(*((epoch_seconds(name) * _MICROS).cast("long").alias(name) for name in columns))
-    summary = _summarise(micros, lambda name: _floor_divide(F.sum(F.col(name).cast("decimal(28,0)")), F.count(name)))
+    """Like ``summarise_numbers`` for date and time columns. The exact figures are rounded down to the second."""
+    frequencies = _column_frequencies(df.select(*(F.col(name).cast("timestamp_ntz") for name in columns)))
+    micros = frequencies.withColumn("value", (epoch_seconds("value") * _MICROS).cast("long"))
+    mean = _floor_divide(F.sum(F.col("value").cast("decimal(18,0)") * F.col("weight")), F.sum("present"))
     times = [
         from_epoch_seconds(_floor_divide(F.floor(name), F.lit(_MICROS))).alias(f"{name}_ts")
         for name in ("min", "q1", "median", "mean", "q3", "max")
     ]
-    return summary.select("column_name", "n", "missing", *times)
+    return _summarise(micros, columns, mean).select("column_name", "n", "missing", *times)
 
 
 def sketch_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
@@ -107,8 +109,8 @@ def summarise_levels(
 
     Levels are numbered from 1 in code point order, or by their place in the column's list in ``orders``. Null is 0.
     """
-    values = _stack(df.select(*(F.col(name).cast("string") for name in columns)))
-    counts = values.groupBy("column_name", F.col("value").alias("level_name")).count()
+    levels = df.select(*(F.col(name).cast("string") for name in columns))
+    counts = levels.unpivot([], list(columns), "column_name", "level_name").groupBy("column_name", "level_name").count()
     number = F.count("level_name").over(Window.partitionBy("column_name").orderBy("level_name"))
     for name, order in (orders or {}).items():
         listed = F.zeroifnull(F.array_position(F.lit(list(order)), F.col("level_name")))
@@ -122,10 +124,6 @@ def _per_column(df: DataFrame, aggregates: Callable[[str], Sequence[Column]]) ->
     return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def _stack(df: DataFrame) -> DataFrame:
-    return df.unpivot([], df.columns, "column_name", "value")
-
-
 def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in columns))
 
@@ -135,13 +133,23 @@ def _floor_divide(whole: Column, divisor: Column) -> Column:
     return ((whole - F.pmod(whole, divisor)) / divisor).cast("long")
 
 
-def _summarise(df: DataFrame, mean: Callable[[str], Column]) -> DataFrame:
-    def describe(name: str) -> list[Column]:
-        return [*value_extent(name), (F.count("*") - F.count(name)).alias("missing"), mean(name).alias("mean")]
+def _column_frequencies(df: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``value``, null included, for the column at each ``place``."""
+    values = df.select(F.posexplode(F.array(*df.columns)).alias("place", "value"))
+    return values.groupBy("place", "value").agg(F.count("*").alias("weight"))
 
-    extents = materialize(_per_column(df, describe))
-    quartiles = exact_quantiles(_stack(df), "value", by=["column_name"], extents=extents)
-    q1, median, q3 = (F.col("quantiles")[index].alias(name) for index, name in enumerate(("q1", "median", "q3")))
-    return extents.join(quartiles, "column_name", "left").select(
-        "column_name", "n", "missing", F.col("low").alias("min"), q1, median, "mean", q3, F.col("high").alias("max")
+
+def _summarise(frequencies: DataFrame, columns: Sequence[str], mean: Column) -> DataFrame:
+    frequencies = materialize(frequencies)
+    quartiles = exact_quantiles(frequencies.dropna(), "value", by=["place"])
+    totals = frequencies.withColumn("present", F.nvl2("value", "weight", F.lit(0))).groupBy("place").agg(
+        F.sum("present").alias("n"),
+        F.sum(F.col("weight") - F.col("present")).alias("missing"),
+        F.min("value").alias("min"),
+        mean.alias("mean"),
+        F.max("value").alias("max"),
     )
+    names = frequencies.sparkSession.range(1).select(F.posexplode(F.lit(list(columns))).alias("place", "column_name"))
+    summary = names.join(totals, "place", "left").join(quartiles, "place", "left").fillna(0, ["n", "missing"])
+    q1, median, q3 = (F.col("quantiles")[index].alias(name) for index, name in enumerate(("q1", "median", "q3")))
+    return summary.select("column_name", "n", "missing", "min", q1, median, "mean", q3, "max")

@@ -1,8 +1,9 @@
-"""Quantiles, interpolated linearly at rank ``1 + (n - 1) * p``.
+"""Exact quantiles, interpolated linearly at rank ``1 + (n - 1) * p``, and sketched ones.
 
-There are two exact routes. A column with a bounded set of values, such as an age or the seconds on a clock, is reduced
-to a *frequency table* in one scan, and most distribution operators work from that. Any other numeric column goes
-through ``exact_quantiles``, which takes a few more scans and makes no assumption about its values.
+Exact work starts by reducing a column to a *frequency table* in one scan. For a column with a bounded set of values,
+such as an age or the seconds on a clock, a group's part of that table is small however many rows the group has, and
+``with_group_stats``, ``weighted_quantiles`` and the operators built on them hold it in one task. ``exact_quantiles``
+makes no such assumption, and is the one to use for ids, times and measurements.
 """
 
 from collections.abc import Sequence
@@ -19,8 +20,8 @@ from tripstats.operators.joins import attach_summary
 from tripstats.storage.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Each scan of the exact search narrows the range that holds a wanted rank by this factor.
-SEARCH_BUCKETS = 65_536
+# The most distinct values that ``exact_quantiles`` sorts in one task, and the factor by which a pass narrows a range.
+VALUES_PER_TASK = 262_144
 
 
 def frequency_table(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -49,69 +50,70 @@ def equal_share_points(frequencies: DataFrame, value: str, parts: int, by: Seque
     return frequencies.groupBy(*by).agg(F.sum("weight").alias("n"), points.alias("points"))
 
 
-def value_extent(value: str) -> list[Column]:
-    """The aggregates ``n``, ``low`` and ``high`` from which ``exact_quantiles`` starts its search."""
-    return [F.count(value).alias("n"), F.min(value).alias("low"), F.max(value).alias("high")]
-
-
 def exact_quantiles(
-    df: DataFrame,
+    frequencies: DataFrame,
     value: str,
     probabilities: Sequence[float] = QUARTILES,
     by: Sequence[str] = (),
-    extents: DataFrame | None = None,
-    buckets: int = SEARCH_BUCKETS,
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
-    """Each group's array of ``quantiles``, for a numeric column with any number of distinct values.
-
-    The rows are never sorted or shuffled. A scan cuts each range that holds a wanted rank into buckets and counts
-    them; the buckets holding those ranks are the next scan's ranges, until each is a single value. Two scans resolve
-    four billion evenly spread values. Quantiles of whole numbers are returned as decimals, free of rounding.
+    """Each group's array of ``quantiles``, from a numeric frequency table with any number of distinct values.
 
-    Pass ``extents`` if the groups' ``value_extent`` is at hand, to save the first scan.
+    A range of values that is too large to sort in one task is cut into buckets, which are only counted, and the few
+    buckets that hold a wanted rank become the next ranges. One such pass is enough for some sixty billion evenly
+    spread values. Each pass reads the table, so give a stored one. Whole numbers give decimals, free of rounding.
     """
-    values = df.filter(~is_missing(df, value)).select(*by, F.col(value).alias("value"))
-    if extents is None:
-        extents = values.groupBy(*by).agg(*value_extent("value"))
-    positions = [(F.col("n") - 1) * F.lit(round(Decimal(probability), 12)) for probability in probabilities]
-    wanted = reduce(or_, (_holds(rank(position)) for position in positions for rank in (F.floor, F.ceil)))
+    values = frequencies.select(*by, F.col(value).alias("_value"), "weight")
+    positions = [(F.col("_n") - 1) * F.lit(round(Decimal(probability), 12)) for probability in probabilities]
+    neighbours = [(_holds(F.floor(position)), _holds(F.ceil(position))) for position in positions]
+    wanted = reduce(or_, (lower | upper for lower, upper in neighbours))
+
+    ranges = values.groupBy(*by).agg(*_extent(), F.sum("weight").alias("_n"), F.lit(0).cast("long").alias("_below"))
+    while not ranges.filter(F.col("_entries") > values_per_task).isEmpty():
+        ranges = materialize(_split_ranges(values, ranges, by, _bucket(values_per_task)).filter(wanted))
+    found = _split_ranges(values, ranges, by, F.col("_value")).filter(wanted)
+
+    whole = isinstance(frequencies.schema[value].dataType, T.IntegralType)
+    exact = F.col("_low").cast("decimal(20,0)" if whole else "double")
+    quantiles = [_interpolate(exact, position, *pair) for position, pair in zip(positions, neighbours)]
+    return found.groupBy(*by).agg(F.array(*quantiles).alias("quantiles"))
 
-    ranges = extents.select(*by, "n", "low", "high", F.lit(0).cast("long").alias("below"))
-    while True:
-        ranges = materialize(_split_ranges(values, ranges, by, buckets).filter(wanted))
-        if ranges.filter(F.col("low") < F.col("high")).isEmpty():
-            break
 
-    whole = isinstance(df.schema[value].dataType, T.IntegralType)
-    found = F.col("low").cast("decimal(20,0)" if whole else "double")
-    return ranges.groupBy(*by).agg(F.array(*(_interpolate(found, at) for at in positions)).alias("quantiles"))
+def _extent() -> list[Column]:
+    return [
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+        F.count("*").alias("_entries"),
+        F.sum("weight").alias("weight"),
+    ]
 
 
 def _holds(rank: Column) -> Column:
     """Whether a range holds the value that has ``rank`` values before it."""
-    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("weight"))
+    return (rank - F.col("_below")).between(0, F.col("weight") - 1)
 
 
-def _split_ranges(values: DataFrame, ranges: DataFrame, by: Sequence[str], buckets: int) -> DataFrame:
-    """The non-empty buckets of each range: their least and greatest value, their rows and the rows below them."""
-    packed = ranges.groupBy(*by).agg(F.collect_list(F.struct("n", "low", "high", "below")).alias("ranges"))
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = attach_summary(values, packed, by).select(*by, value, F.inline("ranges")).filter(value.between(low, high))
-    # Halves serve where the width overflows. The ends get buckets of their own, so even an infinite range shrinks.
+def _split_ranges(values: DataFrame, ranges: DataFrame, by: Sequence[str], bucket: Column) -> DataFrame:
+    """The extent of each range's non-empty buckets, with the weight of all values ``below`` them."""
+    packed = ranges.groupBy(*by).agg(F.collect_list(F.struct("_n", "_low", "_high", "_below")).alias("_ranges"))
+    candidates = attach_summary(values, packed, by).select("*", F.inline("_ranges"))
+    inside = candidates.filter("_value BETWEEN _low AND _high")
+    buckets = inside.groupBy(*by, "_n", "_below", bucket.alias("_bucket")).agg(*_extent())
+    so_far = F.sum("weight").over(Window.partitionBy(*by, "_below").orderBy("_bucket"))
+    return buckets.withColumn("_below", F.col("_below") + so_far - F.col("weight")).drop("_bucket")
+
+
+def _bucket(buckets: int) -> Column:
+    """Equal steps across a range. Its ends get buckets of their own, so that even an infinite range shrinks."""
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     width = F.try_subtract(high, low)
-    fraction = F.when(width < float("inf"), F.try_divide(F.try_subtract(value, low), width)).otherwise(
-        F.try_divide(value / 2 - low / 2, high / 2 - low / 2)
-    )
-    bucket = F.when(value == low, -1).when(value == high, buckets + 1).otherwise(F.floor(fraction * buckets))
-    counted = inside.groupBy(*by, "n", "below", bucket.alias("bucket")).agg(
-        F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("weight")
-    )
-    so_far = F.sum("weight").over(Window.partitionBy(*by, "below").orderBy("bucket"))
-    return counted.withColumn("below", F.col("below") + so_far - F.col("weight")).drop("bucket")
-
-
-def _interpolate(found: Column, position: Column) -> Column:
-    lower, upper = (F.max(F.when(_holds(rank(position)), found)) for rank in (F.floor, F.ceil))
+    from_halves = F.try_divide(value / 2 - low / 2, high / 2 - low / 2)
+    fraction = F.when(width < float("inf"), F.try_divide(F.try_subtract(value, low), width)).otherwise(from_halves)
+    return F.when(value == low, -1).when(value == high, buckets + 1).otherwise(F.floor(fraction * buckets))
+
+
+def _interpolate(value: Column, position: Column, is_lower: Column, is_upper: Column) -> Column:
+    lower, upper = F.max(F.when(is_lower, value)), F.max(F.when(is_upper, value))
     fraction = F.max((position % 1).cast("decimal(12,12)"))
     return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * fraction)
 

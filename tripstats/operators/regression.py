@@ -37,8 +37,8 @@ def linear_model(
     products = combinations_with_replacement(variables, 2)
     reduced = df.withColumns(variables).dropna(subset=list(variables)).groupBy(*by).agg(
         F.count("*").alias("n"),
-        F.array(*(F.avg(name) for name in variables)).alias("means"),
-        F.array(*(F.covar_pop(a, b) for a, b in products)).alias("covariances"),
+        F.array(*(F.avg(name) for name in variables)).alias("_means"),
+        F.array(*(F.covar_pop(a, b) for a, b in products)).alias("_covariances"),
     )
 
     @F.pandas_udf("coefficients array<double>, std_errors array<double>, r_squared double, rmse double")
@@ -46,8 +46,8 @@ def linear_model(
         fits = [least_squares(*group) for group in zip(n, means, covariances)]
         return pd.DataFrame(fits, columns=["coefficients", "std_errors", "r_squared", "rmse"])
 
-    fitted = reduced.withColumn("fit", solve("n", "means", "covariances"))
-    return fitted.select(*by, "n", F.lit([INTERCEPT, *terms]).alias("terms"), "fit.*")
+    fitted = reduced.withColumn("_fit", solve("n", "_means", "_covariances"))
+    return fitted.select(*by, "n", F.lit([INTERCEPT, *terms]).alias("terms"), "_fit.*")
 
 
 def logistic_model(df: DataFrame, outcome: Column, terms: Mapping[str, Column]) -> DataFrame:

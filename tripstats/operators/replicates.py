@@ -46,16 +46,20 @@ def replicate_histogram(bootstraps: DataFrame, width: float, low: float, high: f
     first, last = (int(np.ceil(end / width - 0.5)) for end in (low, high))
     edges = (np.arange(first, last + 2) - 0.5) * width
 
-    @F.pandas_udf("total int, counts array<int>")
+    @F.pandas_udf("_total int, _counts array<int>")
     def count_bins(replicates: pd.Series) -> pd.DataFrame:
         ordered = [np.sort(defined(values)) for values in replicates]
         counts = [np.diff(values.searchsorted(edges, "right")).astype(np.int32) for values in ordered]
-        return pd.DataFrame({"total": [values.size for values in ordered], "counts": counts})
+        return pd.DataFrame({"_total": [values.size for values in ordered], "_counts": counts})
 
-    binned = bootstraps.withColumn("_bins", count_bins("replicates")).drop("replicates")
-    bars = binned.withColumn("_area", F.col("_bins.total") * width)
-    bars = bars.select(*bars.drop("_bins").columns, F.posexplode("_bins.counts").alias("bin_no", "count"))
-    return bars.withColumns({"bin_no": F.col("bin_no") + first, "density": F.try_divide("count", "_area")}).drop("_area")
+    kept = bootstraps.drop("replicates").columns
+    binned = bootstraps.withColumn("_bins", count_bins("replicates")).select(*kept, "_bins.*")
+    return binned.select("*", F.posexplode("_counts").alias("_index", "count")).select(
+        *kept,
+        (F.col("_index") + first).alias("bin_no"),
+        "count",
+        F.try_divide("count", F.col("_total") * width).alias("density"),
+    )
 
 
 def replicate_density(bootstraps: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
@@ -64,14 +68,14 @@ def replicate_density(bootstraps: DataFrame, points: int = CURVE_POINTS) -> Data
     The curve is within 0.4% of its peak of the exact one. It is null if the replicates don't vary.
     """
 
-    @F.pandas_udf("least double, greatest double, bandwidth double, densities array<double>")
+    @F.pandas_udf("_least double, _greatest double, bandwidth double, _densities array<double>")
     def smooth(replicates: pd.Series) -> pd.DataFrame:
         curves = [density_curve(defined(values), points) for values in replicates]
-        return pd.DataFrame(curves, columns=["least", "greatest", "bandwidth", "densities"])
+        return pd.DataFrame(curves, columns=["_least", "_greatest", "bandwidth", "_densities"])
 
     kept = bootstraps.drop("replicates").columns
     curves = bootstraps.withColumn("_curve", smooth("replicates")).select(*kept, "_curve.*")
-    x = F.col("least") + (F.col("greatest") - F.col("least")) * (F.col("index") / (points - 1))
-    return curves.select("*", F.posexplode("densities").alias("index", "density")).select(
-        *kept, (F.col("index") + 1).alias("point_no"), x.alias("x"), "bandwidth", "density"
+    x = F.col("_least") + (F.col("_greatest") - F.col("_least")) * (F.col("_index") / (points - 1))
+    return curves.select("*", F.posexplode("_densities").alias("_index", "density")).select(
+        *kept, (F.col("_index") + 1).alias("point_no"), x.alias("x"), "bandwidth", "density"
     )

@@ -7,15 +7,16 @@ vary.
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.functions.aggregates import correlation, weighted_harmonic_mean
+from tripstats.functions.aggregates import correlation
 from tripstats.functions.durations import in_minutes
+from tripstats.functions.routing import speed_kmh
 from tripstats.numerics.resampling import weighted_median
 from tripstats.operators.bootstrap import RESAMPLES, bootstrap_aggregate, bootstrap_correlation, bootstrap_statistic
 from tripstats.operators.replicates import percentile_interval, replicate_density, replicate_histogram, replicate_rows
-from tripstats.operators.trips import ROUTE, timed
+from tripstats.operators.trips import COMPARED_GENDERS, ROUTE, timed
 from tripstats.plans.inputs import logged_trips, measured_trips, repaired_trips, route_trips, with_age
 from tripstats.storage.table import StoredTable
 from tripstats.storage.workspace import store_path
@@ -27,7 +28,9 @@ def route_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.groupBy(*ROUTE).agg(F.count("*").alias("n"), correlation("age", "seconds").alias("correlation"))
 
 
-def route_bootstrap_interval(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+def route_bootstrap_interval(
+    spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0
+) -> DataFrame:
     """Give every route's correlation of rider age and trip duration with a 95% percentile interval."""
     intervals = percentile_interval(_route_bootstraps(spark, data_dir, resamples, seed))
     return intervals.select(*ROUTE, "n", F.col("estimate").alias("correlation"), "replicates", "ci_low", "ci_high")
@@ -88,15 +91,20 @@ def bootstrap_custom_statistic(
     return percentile_interval(bootstraps).select(*by, "n", "estimate", "ci_low", "ci_high")
 
 
-def weekday_speed_bootstrap(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
-    """Give each weekday's distance-weighted mean speed with a 95% percentile interval, as a ratio has no t interval."""
-    trips = measured_trips(spark, data_dir).filter(F.col("kmh") > 0)
-    trips = trips.select("trip_id", F.dayofweek("start_ts").alias("weekday"), "metres", "kmh")
-    bootstraps = bootstrap_aggregate(
-        trips, lambda weight: weighted_harmonic_mean("kmh", weight * F.col("metres")), ["trip_id"], ["weekday"], resamples, seed
-    )
+def gender_speed_bootstrap(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+    """Give the distance-weighted mean speed of the genders M and F with a 95% percentile interval.
+
+    One rider's trips are alike, so whole riders are resampled; resampling trips would make the interval too narrow.
+    """
+    trips = measured_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
+    riders = trips.groupBy("gender", "user_id").agg(F.sum("metres").alias("metres"), F.sum("seconds").alias("seconds"))
+
+    def mean_speed(weight: Column) -> Column:
+        return speed_kmh(F.sum(weight * F.col("metres")), F.sum(weight * F.col("seconds")))
+
+    bootstraps = bootstrap_aggregate(riders, mean_speed, ["user_id"], ["gender"], resamples, seed)
     return percentile_interval(bootstraps).select(
-        "weekday", "n", F.col("estimate").alias("weighted_kmh"), "std_error", "ci_low", "ci_high"
+        "gender", F.col("n").alias("riders"), F.col("estimate").alias("weighted_kmh"), "std_error", "ci_low", "ci_high"
     )
 
 

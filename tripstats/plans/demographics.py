@@ -62,7 +62,9 @@ def age_band_tukey(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -
 def station_age_anova(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -> DataFrame:
     """Test at every origin station whether trip duration differs between the whole network's age bands."""
     levels = _band_moments(repaired_trips(spark, data_dir), data_dir, bands, ["origin_id"]).dropna(subset="origin_id")
-    return one_way_anova(levels, ["origin_id"]).select("origin_id", "n", F.col("levels").alias("bands"), "f_stat", "p_value")
+    return one_way_anova(levels, ["origin_id"]).select(
+        "origin_id", "n", F.col("levels").alias("bands"), "f_stat", "p_value"
+    )
 
 
 def station_weekday_duration_tukey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.functions.durations import duration_seconds, in_minutes
-from tripstats.operators.binning import histogram_of_bins, histogram_of_width
+from tripstats.operators.binning import histogram_of_bins, histogram_of_width, with_bar_density
 from tripstats.operators.density import kernel_density
 from tripstats.operators.joins import attach_summary
 from tripstats.operators.outliers import above_fence, box_plot, trim_outliers, upper_fence, upper_fences, weight_where
@@ -54,7 +54,9 @@ def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that last longer than the upper interquartile fence of the whole log."""
     trips = timed(logged_trips(spark, data_dir)).select("trip_id", "user_id", "start_ts", "seconds")
     outliers = above_fence(trips, "seconds", upper_fences(frequency_table(trips, "seconds"), "seconds"))
-    return outliers.select("trip_id", "user_id", "start_ts", in_minutes("seconds").alias("minutes"), in_minutes("fence"))
+    return outliers.select(
+        "trip_id", "user_id", "start_ts", in_minutes("seconds").alias("minutes"), in_minutes("fence")
+    )
 
 
 def outlier_histogram(spark: SparkSession, data_dir: str, bin_minutes: float = 3) -> DataFrame:
@@ -66,13 +68,19 @@ def outlier_histogram(spark: SparkSession, data_dir: str, bin_minutes: float = 3
 
 def duration_density_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a smooth density curve of trip duration for the genders M and F, from all their trips."""
-    trips = timed(logged_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS)))
-    curves = kernel_density(frequency_table(trips, "seconds", ["gender"]), "seconds", ["gender"])
+    curves = kernel_density(_gender_frequencies(spark, data_dir), "seconds", ["gender"])
     per_minute = F.col("density") * 60
     density = F.when(per_minute >= NEGLIGIBLE_DENSITY, per_minute).otherwise(0.0)
     return curves.select("gender", "point_no", in_minutes("x"), in_minutes("bandwidth"), density.alias("density"))
 
 
+def duration_histogram_by_gender(spark: SparkSession, data_dir: str, bin_minutes: float = 3) -> DataFrame:
+    """Give the genders M and F duration histograms of area 1, to compare groups of unequal size or underlay curves."""
+    bins = histogram_of_width(_gender_frequencies(spark, data_dir), "seconds", bin_minutes * 60, ["gender"])
+    bins = bins.withColumns({edge: in_minutes(edge) for edge in ("bin_low", "bin_high")})
+    return with_bar_density(bins, ["gender"]).withColumnRenamed("count", "trip_count")
+
+
 def route_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every route's exact deciles of trip duration, from 0 for the minimum to 10 for the maximum."""
     durations = frequency_table(route_trips(spark, data_dir), "seconds", ROUTE)
@@ -133,5 +141,10 @@ def _duration_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency_table(timed(logged_trips(spark, data_dir)), "seconds")
 
 
+def _gender_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = logged_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS))
+    return frequency_table(timed(trips), "seconds", ["gender"])
+
+
 def _bins_in_minutes(histogram: DataFrame) -> DataFrame:
     return histogram.select("bin_no", in_minutes("bin_low"), in_minutes("bin_high"), F.col("count").alias("trip_count"))

@@ -14,7 +14,7 @@ from tripstats.functions.dates import year_month
 from tripstats.operators.joins import join_lookup
 from tripstats.operators.keys import last_per_key
 from tripstats.operators.trips import CORRECTED_ATTRIBUTES, ENDS, clean, repair_stations, trip_date
-from tripstats.plans.inputs import logged_trips
+from tripstats.plans.inputs import delivered_lines, logged_trips
 from tripstats.sources.csv_lines import PLACE, read_by_position
 from tripstats.sources.tables import LOGGED_COLUMNS, LOGGED_TRIP, read_table
 from tripstats.storage.merge import insert_new
@@ -52,14 +52,17 @@ def open_history(spark: SparkSession, data_dir: str, store_dir: str | None) -> S
     return history
 
 
-def trip_delivery_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def trip_delivery_merge(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Insert the delivered trips that the history lacks, and count each day's logged and inserted trips.
 
-    Broken lines and trips without a required value go to ``trip_history_quarantine``. The insertion is all or nothing,
-    so a run that stopped, or a replayed delivery, can simply be run again.
+    The delivery is the input folder's trip lines, or the files below ``csv_dir``. Broken lines and trips without a
+    required value go to ``trip_history_quarantine``. The insertion is all or nothing, so a run that stopped, or a
+    replayed delivery, can simply be run again.
     """
     history = open_history(spark, data_dir, store_dir)
-    merge_delivery(history, read_table(spark, data_dir, "trip_csv_lines"))
+    merge_delivery(history, delivered_lines(spark, data_dir, "trip_csv_lines", csv_dir))
     return history.read().groupBy(trip_date()).agg(
         F.count_if(F.col("delivered_in").isNull()).alias("logged_trips"),
         F.count("delivered_in").alias("inserted_trips"),
@@ -72,9 +75,10 @@ def merge_delivery(history: StoredTable, lines: DataFrame) -> None:
     accepted, broken = read_by_position(lines, LOGGED_TRIP, REQUIRED_COLUMNS)
     insert_new(StoredTable(history.spark, f"{history.path}_quarantine"), broken, PLACE)
 
-    delivered = materialize(last_per_key(accepted, TRIP_IDENTITY, PLACE))
+    delivered = materialize(accepted)
     nearby = history.read(history.partitions_of(delivered)).withColumn("origin_name", F.trim("origin_name"))
-    new = delivered.join(nearby.select(*TRIP_IDENTITY).distinct(), list(TRIP_IDENTITY), "left_anti")
+    known = nearby.select(*TRIP_IDENTITY).distinct()
+    new = last_per_key(delivered, TRIP_IDENTITY, PLACE).join(known, list(TRIP_IDENTITY), "left_anti")
 
     last_id = history.read().agg(F.zeroifnull(F.max("trip_id"))).scalar()
     turn = F.row_number().over(Window.partitionBy("lane").orderBy(*PLACE)).cast("long")

@@ -1,12 +1,14 @@
 """Jobs that load delivered CSV and JSON into stored tables.
 
-What can't be loaded goes to a table named ``<table>_quarantine``. Running a job again adds nothing to either.
+What can't be loaded goes to a table named ``<table>_quarantine``. Running a job again adds nothing to either. The CSV
+jobs read the input folder's tables of delivered lines, or the files below ``csv_dir`` if that is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.operators.trips import COORDINATES
+from tripstats.plans.inputs import delivered_lines
 from tripstats.sources.csv_lines import PLACE, SortedLines, find_problems, infer_column_types, read_by_position
 from tripstats.sources.holidays import holiday_dates, rejected_holidays
 from tripstats.sources.routes import RESPONSE_ORDER, read_answers, usable_answers
@@ -17,27 +19,31 @@ from tripstats.storage.table import StoredTable
 from tripstats.storage.workspace import materialize, store_path
 
 
-def trip_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def trip_csv_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Load the depots' trip files into the typed table ``delivered_trips``, setting broken lines aside."""
-    lines = read_by_position(read_table(spark, data_dir, "trip_csv_lines"), LOGGED_TRIP)
+    lines = read_by_position(delivered_lines(spark, data_dir, "trip_csv_lines", csv_dir), LOGGED_TRIP)
     return _store_lines(spark, lines, store_path(spark, store_dir, "delivered_trips")).drop("line_no")
 
 
-def trip_csv_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_csv_problems(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """List every broken line and unreadable value in the trip files with its place, for the depots to correct."""
-    return find_problems(read_table(spark, data_dir, "trip_csv_lines"), LOGGED_TRIP)
+    return find_problems(delivered_lines(spark, data_dir, "trip_csv_lines", csv_dir), LOGGED_TRIP)
 
 
-def signup_files_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def signup_files_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Stack the yearly rider files, each read by its own header, into the table ``signups`` with uniform dates."""
-    accepted, broken = read_signups(read_table(spark, data_dir, "signup_csv_lines"))
+    accepted, broken = read_signups(delivered_lines(spark, data_dir, "signup_csv_lines", csv_dir))
     dated = accepted.withColumn("signup_ts", signup_time("signup_text")).drop("signup_text")
     return _store_lines(spark, SortedLines(dated, broken), store_path(spark, store_dir, "signups"))
 
 
-def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_column_types(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Infer each rider file's column types from all its values, to reveal schema drift before stacking."""
-    return infer_column_types(read_table(spark, data_dir, "signup_csv_lines"))
+    return infer_column_types(delivered_lines(spark, data_dir, "signup_csv_lines", csv_dir))
 
 
 def holiday_calendar_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

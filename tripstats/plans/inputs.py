@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstats.operators.trips import on_known_routes, one_way, repair_stations, timed, with_rider_age, with_speed
 from tripstats.sources.holidays import holiday_dates
+from tripstats.sources.raw_files import read_lines
 from tripstats.sources.routes import latest_distances
 from tripstats.sources.tables import read_table
 
@@ -41,6 +42,11 @@ def measured_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_speed(one_way(repaired_trips(spark, data_dir)), distances)
 
 
+def delivered_lines(spark: SparkSession, data_dir: str, table: str, csv_dir: str | None) -> DataFrame:
+    """The lines of the CSV files below ``csv_dir`` or, without one, the input table of lines that has this name."""
+    return read_lines(spark, csv_dir) if csv_dir else read_table(spark, data_dir, table)
+
+
 def holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar of distinct ``holiday_date``."""
     return holiday_dates(read_table(spark, data_dir, "holiday_feeds"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripstats.functions.dates import WEEKDAY_NAMES, epoch_seconds, weekday_name, year_month
 from tripstats.functions.durations import in_minutes
 from tripstats.operators import profile
-from tripstats.operators.columns import row_fingerprint
+from tripstats.operators.columns import FINGERPRINT, with_fingerprint
 from tripstats.operators.keys import slice_rows
 from tripstats.operators.trips import ENDS, repair_stations, with_derived_columns, with_seconds
 from tripstats.plans.inputs import logged_trips, repaired_trips
@@ -40,7 +40,9 @@ def missing_patterns_around_repair(spark: SparkSession, data_dir: str) -> DataFr
 def unidentified_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the station names that are logged without an id, and whether a correction covers them."""
     ends = [
-        F.struct(F.lit(end).alias("trip_end"), F.col(f"{end}_name").alias("station_name"), F.col(f"{end}_id").alias("id"))
+        F.struct(
+            F.lit(end).alias("trip_end"), F.col(f"{end}_name").alias("station_name"), F.col(f"{end}_id").alias("id")
+        )
         for end in ENDS
     ]
     incomplete = logged_trips(spark, data_dir).filter(F.col("origin_id").isNull() | F.col("dest_id").isNull())
@@ -77,14 +79,16 @@ def trip_summary_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trip_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
     """Give approximate quartiles of the columns with most distinct values in one scan; times are epoch seconds."""
-    numbers = {"start_ts": epoch_seconds("start_ts"), "end_ts": epoch_seconds("end_ts"), "minutes": in_minutes("seconds")}
+    numbers = {
+        "start_ts": epoch_seconds("start_ts"), "end_ts": epoch_seconds("end_ts"), "minutes": in_minutes("seconds")
+    }
     trips = with_seconds(logged_trips(spark, data_dir)).withColumns(numbers)
     return profile.sketch_quartiles(trips, ["user_id", *numbers], rank_error)
 
 
 def trip_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the log month by month: repeated rows, lost durations, and times that contradict the duration."""
-    trips = with_seconds(logged_trips(spark, data_dir))
+    trips = with_fingerprint(with_seconds(logged_trips(spark, data_dir)), LOGGED_COLUMNS)
     text, start, end = F.col("duration_text"), F.col("start_ts"), F.col("end_ts")
     second = F.expr("INTERVAL '1' SECOND")
     checks = {
@@ -96,9 +100,8 @@ def trip_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Copies fail the same checks, so a bit for each check can travel with the row's fingerprint through one shuffle.
     failed = sum(F.when(check, 1 << bit).otherwise(0) for bit, check in enumerate(checks.values()))
-    distinct = trips.groupBy(
-        F.trunc(start.cast("date"), "month").alias("month"), failed.alias("failed"), row_fingerprint(trips, LOGGED_COLUMNS)
-    ).count()
+    month = F.trunc(start.cast("date"), "month")
+    distinct = trips.groupBy(month.alias("month"), failed.alias("failed"), *FINGERPRINT).count()
     copies = F.col("count")
     months = distinct.groupBy("month").agg(
         F.sum(copies).alias("trip_count"),

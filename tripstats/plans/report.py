@@ -8,7 +8,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.plans import bootstraps, demographics, durations, history, quality, riders, slow_trips, speeds, stations, usage
+from tripstats.plans import (
+    bootstraps,
+    demographics,
+    durations,
+    history,
+    quality,
+    riders,
+    slow_trips,
+    speeds,
+    stations,
+    usage,
+)
 from tripstats.sources.tables import check_tables, table_path
 from tripstats.storage.files import change_stamp
 from tripstats.storage.table import StoredTable
@@ -38,11 +49,14 @@ RESULTS = {
 }
 
 
-def full_report_run(spark: SparkSession, data_dir: str, store_dir: str | None = None, jobs_at_once: int = 6) -> DataFrame:
+def full_report_run(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, jobs_at_once: int = 6
+) -> DataFrame:
     """Store every result of the analysis under ``store_dir``, and count each one's rows as read back.
 
     The input is checked before anything is written. Each finished table is labelled with the state of the input it
-    came from, so a restart computes only the results that are unfinished or out of date.
+    came from, so a restart computes only the results that are unfinished or out of date. A result that fails
+    doesn't stop the others.
     """
     check_tables(spark, data_dir, INPUT_TABLES)
     store_dir = store_dir or new_folder(spark, "report")
@@ -56,4 +70,5 @@ def full_report_run(spark: SparkSession, data_dir: str, store_dir: str | None =
         return table.read().agg(F.lit(name).alias("result_name"), F.count("*").alias("row_count"))
 
     with ThreadPoolExecutor(jobs_at_once) as pool:
-        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(finish), RESULTS))
+        counts = [pool.submit(inheritable_thread_target(spark)(finish), name) for name in RESULTS]
+    return reduce(DataFrame.unionByName, (count.result() for count in counts))

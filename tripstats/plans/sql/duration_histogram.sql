@@ -7,7 +7,9 @@ WITH width AS (
     FROM parsed_trips
 ),
 placed AS (
-    SELECT (2 * seconds * steps - span) / (2 * span) AS edges, if(seconds = least_value, floor(edges) + 1, ceil(edges)) AS k
+    SELECT
+        (2 * seconds * steps - span) / (2 * span) AS edges,
+        if(seconds = least_value, floor(edges) + 1, ceil(edges)) AS k
     FROM parsed_trips, width
 ),
 bins AS (SELECT unnest(range(min(k)::BIGINT, max(k)::BIGINT + 1)) AS bin_no FROM placed)

@@ -10,4 +10,7 @@ affected AS (
     WHERE is_missing
     GROUP BY ALL
 )
-SELECT stage, pattern, count(*) AS trip_count, columns_with_missing FROM patterns JOIN affected USING (stage) GROUP BY ALL
+SELECT stage, pattern, count(*) AS trip_count, columns_with_missing
+FROM patterns
+JOIN affected USING (stage)
+GROUP BY ALL

@@ -1,5 +1,5 @@
-WITH ends AS (
-    SELECT origin_name AS name, origin_id AS id, origin_lat AS lat, origin_lon AS lon, origin_address AS address FROM trips
+WITH ends(name, id, lat, lon, address) AS (
+    SELECT origin_name, origin_id, origin_lat, origin_lon, origin_address FROM trips
     UNION ALL
     SELECT dest_name, dest_id, dest_lat, dest_lon, dest_address FROM trips
 ),

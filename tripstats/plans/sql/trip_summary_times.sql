@@ -12,7 +12,8 @@ sorted AS (
 ),
 ratios AS (
     SELECT *, [
-        [vs[p // 4 + 1] * (4 - p % 4) + vs[(p + 3) // 4 + 1] * (p % 4), 4000000] FOR p IN [(n - 1) * k FOR k IN range(5)]
+        [vs[p // 4 + 1] * (4 - p % 4) + vs[(p + 3) // 4 + 1] * (p % 4), 4000000]
+        FOR p IN [(n - 1) * k FOR k IN range(5)]
     ] || [[total, n * 1000000]] AS parts
     FROM sorted
 ),

@@ -1,6 +1,8 @@
 -- The typed values of each well-formed trip line.
 WITH lines AS (
-    SELECT file_name, line_no, map(list(column_name), list(if(readable, raw_value, NULL))) AS v FROM trip_cells GROUP BY ALL
+    SELECT file_name, line_no, map(list(column_name), list(if(readable, raw_value, NULL))) AS v
+    FROM trip_cells
+    GROUP BY ALL
 )
 SELECT
     file_name, v['user_id']::BIGINT AS user_id, v['gender'] AS gender, v['start_ts']::TIMESTAMP AS start_ts,

@@ -12,8 +12,8 @@ from tripstats.functions.dates import is_weekend, year_month
 from tripstats.operators.columns import is_missing
 from tripstats.operators.joins import attach_summary, join_lookup
 from tripstats.operators.keys import top_values
-from tripstats.operators.means import mean_interval, welch_from_moments, welch_test
-from tripstats.operators.moments import moments, padded_with_zeros
+from tripstats.operators.means import mean_interval, side_moments, welch_from_moments, welch_test
+from tripstats.operators.moments import padded_with_zeros
 from tripstats.operators.regression import linear_model
 from tripstats.operators.trips import ENDS, station_visits, trip_date, with_holiday_flag, without_holidays
 from tripstats.plans.inputs import holidays, logged_trips, repaired_trips
@@ -98,12 +98,12 @@ def station_share_before_after(spark: SparkSession, data_dir: str, opening: date
     is_after = F.col("trip_date") >= opening
     totals = logged_trips(spark, data_dir).groupBy(trip_date()).agg(F.count("*").alias("all_trips"))
     shares = join_lookup(station_daily_usage(spark, data_dir, opening), totals, ["trip_date"])
-    share = F.col("trip_count") / F.col("all_trips")
-    sides = shares.groupBy("station_id").agg(
-        moments(F.when(is_after, share)).alias("x"), moments(F.when(~is_after, share)).alias("y")
-    )
-    days = totals.agg(F.count_if(is_after).alias("x_days"), F.count_if(~is_after).alias("y_days"))
-    padded = {side: padded_with_zeros(F.col(side), F.col(f"{side}_days")) for side in ("x", "y")}
+    sides = side_moments(shares, F.col("trip_count") / F.col("all_trips"), is_after, ["station_id"])
+    days = totals.agg(F.count_if(is_after).alias("days_after"), F.count_if(~is_after).alias("days_before"))
+    padded = {
+        "x_moments": padded_with_zeros(F.col("x_moments"), F.col("days_after")),
+        "y_moments": padded_with_zeros(F.col("y_moments"), F.col("days_before")),
+    }
     return welch_from_moments(attach_summary(sides, days).withColumns(padded)).select(
         "station_id",
         F.col("mean_y").alias("share_before"),

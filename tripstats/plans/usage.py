@@ -69,7 +69,9 @@ def weekday_interval_overlap(spark: SparkSession, data_dir: str, level: float =
 def holiday_effect_by_weekday(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
     """Measure how much removing the holidays changes each weekday's mean usage, and whether the intervals part."""
     interval = F.struct("n", "mean", "ci_low", "ci_high")
-    sides = [F.any_value(F.when(F.col("day_set") == name, interval), True).alias(name) for name in (ALL_DAYS, NO_HOLIDAYS)]
+    sides = [
+        F.any_value(F.when(F.col("day_set") == name, interval), True).alias(name) for name in (ALL_DAYS, NO_HOLIDAYS)
+    ]
     before, after = F.col(ALL_DAYS), F.col(NO_HOLIDAYS)
     return _intervals_by_day_set(spark, data_dir, level).groupBy("weekday").agg(*sides).select(
         "weekday",

@@ -146,9 +146,10 @@ def _name_fields(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's column ``names``, without any byte-order mark; null if its header is malformed."""
-    names = F.transform(csv_fields(F.regexp_replace("line_text", "^﻿", "")), lambda name: F.trim(name))
-    return _distinct(lines.filter(F.col("line_no") == 1)).select("file_name", names.alias("names")).dropna()
+    """The column ``names`` of each file that has a well-formed header, without any byte-order mark."""
+    names = F.transform(csv_fields(F.regexp_replace("line_text", r"\A\uFEFF", "")), lambda name: F.trim(name))
+    headers = _distinct(lines.filter((F.col("line_no") == 1) & ~is_blank("line_text")))
+    return headers.select("file_name", names.alias("names")).dropna()
 
 
 def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_yearly_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file below a folder as one ``body``, with the ``feed_year`` in its name. Files without a year are skipped."""
+    """Each file below a folder that has a year in its name: that ``feed_year``, and its whole text as ``body``."""
     documents = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     year = year_in_name(_file_name(spark, folder))
     return documents.select(year.alias("feed_year"), F.col("value").alias("body")).dropna(subset="feed_year")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripstats.functions.dates import year_month
 from tripstats.functions.durations import has_clock
-from tripstats.operators.columns import row_fingerprint
+from tripstats.operators.columns import FINGERPRINT, with_fingerprint
 from tripstats.operators.profile import completeness
 from tripstats.operators.trips import (
     ROUTE,
@@ -42,22 +42,21 @@ def stream_clean_trips(
     Copies can arrive any time apart, so streaming state would grow with the log. Instead each stored trip carries a
     fingerprint of its logged values, and a batch is checked against the stored months that it touches.
     """
-    trips = stream_table(spark, data_dir, "trips", files_per_batch)
-    trips = trips.withColumn("fingerprint", row_fingerprint(trips, LOGGED_COLUMNS))
+    trips = with_fingerprint(stream_table(spark, data_dir, "trips", files_per_batch), LOGGED_COLUMNS)
     cleaned = clean(trips, read_table(spark, data_dir, "station_fixes")).select(
-        "user_id", "start_ts", "trip_date", *ROUTE, "minutes", "fingerprint"
+        "user_id", "start_ts", "trip_date", *ROUTE, "minutes", *FINGERPRINT
     )
     table = StoredTable(spark, store_path(spark, store_dir, "distinct_trips"), cleaned.schema, year_month("trip_date"))
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
         distinct = batch.distinct().persist()
         try:
-            insert_new(table, distinct, ["fingerprint"])
+            insert_new(table, distinct, FINGERPRINT)
         finally:
             distinct.unpersist()
 
     process_available(cleaned, append_new, f"{table.path}/_checkpoint", "append")
-    return table.read().drop("fingerprint")
+    return table.read().drop(*FINGERPRINT)
 
 
 def stream_daily_trip_counts(

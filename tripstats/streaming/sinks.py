@@ -64,7 +64,9 @@ def keep_current(
     ``finish`` derives the stored rows from a batch of changed aggregates.
     """
     table = LiveTable(aggregation.sparkSession, path, keys, finish(aggregation).schema)
-    process_available(
-        aggregation, lambda rows, batch_id: table.update(finish(rows), batch_id, removed), f"{path}/_checkpoint", "update"
-    )
+
+    def store_changes(rows: DataFrame, batch_id: int) -> None:
+        table.update(finish(rows), batch_id, removed)
+
+    process_available(aggregation, store_changes, f"{path}/_checkpoint", "update")
     return table.read()
