@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tripstats.operators.joins import join_lookup, patch_from_lookup
+from tripstats.operators.joins import join_lookup
 from tripstats.operators.keys import conflicting_keys, last_per_key, slice_rows, unmatched_key_audit
+from tripstats.operators.patches import MAX_INLINE_PATCHES, Patches
 
 
 @pytest.fixture
@@ -45,13 +46,14 @@ def test_natural_join_uses_all_shared_columns(frame):
         join_lookup(facts, lookup.select("c"))
 
 
-def test_a_patch_overwrites_filled_values_and_a_repeated_patch_is_refused(frame):
-    rows = frame([("a", 1), ("b", 2), ("c", None), ("A", 4)], "name string, v int")
-    patches = frame([("a", 9), ("b", None), ("c", 7)], "key string, new int")
-    patched = patch_from_lookup(rows, patches, {"name": "key"}, {"v": "new"})
-    assert dict(patched.collect()) == {"a": 9, "b": None, "c": 7, "A": 4}
-    with pytest.raises(Exception, match="more than one correction for a"):
-        patch_from_lookup(rows, patches.union(patches.filter("key = 'a'")), {"name": "key"}, {"v": "new"}).collect()
+@pytest.mark.parametrize("unused", [0, MAX_INLINE_PATCHES], ids=["as constants", "by a join"])
+def test_a_correction_overwrites_filled_values_and_a_repeated_one_is_refused(frame, unused):
+    rows = frame([("a", 1), ("b", 2), ("c", None), ("A", 4), (None, 5)], "name string, v int")
+    corrections = [(f"other {n}", n) for n in range(unused)] + [("a", 9), ("b", None), ("c", 7)]
+    patched = Patches(frame(corrections, "key string, new int"), "key").apply(rows, "name", {"v": "new"})
+    assert dict(patched.collect()) == {"a": 9, "b": None, "c": 7, "A": 4, None: 5}
+    with pytest.raises(ValueError, match="more than one correction for a"):
+        Patches(frame([*corrections, ("a", 9)], "key string, new int"), "key")
 
 
 def test_key_checks_treat_null_as_a_value(frame):

@@ -93,7 +93,7 @@ def test_cleaning_again_replaces_the_table_and_ambiguous_corrections_leave_it(sp
     history.clean_trips(spark, write_tables(tmp_path / "unfixed", trips=trips), store)
     history.clean_trips(spark, write_tables(tmp_path / "fixed", trips=trips, station_fixes=[fix]), store)
     ambiguous = write_tables(tmp_path / "ambiguous", trips=trips, station_fixes=[fix, fix | {"station_id": 8}])
-    with pytest.raises(Exception, match="more than one correction for Station 1"):
+    with pytest.raises(ValueError, match="more than one correction for Station 1"):
         history.clean_trips(spark, ambiguous, store)
     assert stored("clean_trips", "trip_id", "origin_id") == [(1, 1)]
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripstats.numerics.resampling import correlations, draw_counts, random_stream, resampled_sums
 from tripstats.operators.joins import join_lookup
+from tripstats.session import task_count
 from tripstats.storage.workspace import materialize
 
 RESAMPLES = 1000
@@ -198,9 +199,7 @@ def _merge_equal_rows(df: DataFrame, columns: Mapping[str, str], by: Sequence[st
 
 def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle into a fixed number of tasks. Left to size alone, Spark would merge these small but costly partitions."""
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def _pack(entries: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstats.session import task_count
 from tripstats.storage.workspace import materialize
 
 # Keys are hashed into this many slots to measure their load, which bounds the size of the measurement.
@@ -80,7 +81,7 @@ def _salt(
 
 def _busy_slots(facts: DataFrame, slot: Column) -> DataFrame:
     """The slots, at most ``LOAD_SLOTS``, that exceed one task's share of the facts, with the tasks each one needs."""
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(facts.sparkSession)
     loads = materialize(facts.groupBy(slot.alias("_slot")).count())
     share = F.col("count") / loads.agg(F.sum("count")).scalar()
     return loads.select("_slot", F.ceil(share * tasks).cast("int").alias("_splits")).filter(F.col("_splits") > 1)
@@ -93,26 +94,3 @@ def attach_summary(
     if by:
         return join_lookup(rows, summary, by, null_safe=True, spread_by=spread_by)
     return rows.withColumn("_summary", summary.select(F.struct("*")).scalar()).select(*rows.columns, "_summary.*")
-
-
-def patch_from_lookup(
-    rows: DataFrame,
-    patches: DataFrame,
-    on: Mapping[str, str],
-    columns: Mapping[str, str],
-    spread_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """Overwrite ``columns``, even filled ones, in the rows that match a patch.
-
-    Both mappings go from a column of ``rows`` to a column of ``patches``. Patches that repeat a key would multiply
-    rows, so they fail the job before it yields any.
-    """
-    keys, values = (", ".join(f"`{name}`" for name in mapping.values()) for mapping in (on, columns))
-    unique = (
-        patches.groupBy(*on.values())
-        .agg(F.expr(f"first(struct({values})) AS _patch"), F.expr("count(*) AS _copies"))
-        .filter(f"assert_true(_copies = 1, concat_ws(' ', 'more than one correction for', {keys})) IS NULL")
-        .drop("_copies")
-    )
-    patched = {ours: F.expr(f"if(_patch IS NULL, `{ours}`, _patch.`{theirs}`)") for ours, theirs in columns.items()}
-    return join_lookup(rows, unique, on, spread_by=spread_by).withColumns(patched).drop("_patch")

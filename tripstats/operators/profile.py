@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripstats.functions.dates import epoch_seconds, from_epoch_seconds
 from tripstats.operators.columns import is_missing
 from tripstats.operators.quantiles import approximate_quantiles, exact_quantiles
+from tripstats.session import task_count
 from tripstats.storage.workspace import materialize
 
 _MICROS = 1_000_000
@@ -76,8 +77,9 @@ def summarise_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sketch_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
     """For each numeric column and ``quartile`` 1 to 3: the exact ``n`` and an ``estimate``, all from one scan."""
+    # One task merges all partial sketches, so there should be one per core rather than one per input split.
     sketches = _per_column(
-        _as_doubles(df, columns),
+        _as_doubles(df, columns).coalesce(task_count(df.sparkSession)),
         lambda name: [F.count(name).alias("n"), approximate_quantiles(name, rank_error).alias("quantiles")],
     )
     return sketches.withColumn("quartile", F.explode(F.lit([1, 2, 3]))).select(

@@ -67,11 +67,7 @@ def exact_quantiles(
     positions = [(F.col("_n") - 1) * F.lit(round(Decimal(probability), 12)) for probability in probabilities]
     neighbours = [(_holds(F.floor(position)), _holds(F.ceil(position))) for position in positions]
     wanted = reduce(or_, (lower | upper for lower, upper in neighbours))
-
-    ranges = values.groupBy(*by).agg(*_extent(), F.sum("weight").alias("_n"), F.lit(0).cast("long").alias("_below"))
-    while not ranges.filter(F.col("_entries") > values_per_task).isEmpty():
-        ranges = materialize(_split_ranges(values, ranges, by, _bucket(values_per_task)).filter(wanted))
-    found = _split_ranges(values, ranges, by, F.col("_value")).filter(wanted)
+    found = _ranked_candidates(values, by, wanted, values_per_task).filter(wanted)
 
     whole = isinstance(frequencies.schema[value].dataType, T.IntegralType)
     exact = F.col("_low").cast("decimal(20,0)" if whole else "double")
@@ -79,6 +75,19 @@ def exact_quantiles(
     return found.groupBy(*by).agg(F.array(*quantiles).alias("quantiles"))
 
 
+def _ranked_candidates(values: DataFrame, by: Sequence[str], wanted: Column, values_per_task: int) -> DataFrame:
+    """Single values as ranges, with their place in their group. All that hold a wanted rank are among them."""
+    too_large = F.col("_entries") > values_per_task
+    ranges = values.groupBy(*by).agg(*_extent(), F.sum("weight").alias("_n"), F.lit(0).cast("long").alias("_below"))
+    if by and ranges.filter(too_large).isEmpty():
+        group = Window.partitionBy(*by)
+        below = F.sum("weight").over(group.orderBy("_value")) - F.col("weight")
+        return values.withColumns({"_low": F.col("_value"), "_n": F.sum("weight").over(group), "_below": below})
+    while not ranges.filter(too_large).isEmpty():
+        ranges = materialize(_split_ranges(values, ranges, by, _bucket(values_per_task)).filter(wanted))
+    return _split_ranges(values, ranges, by, F.col("_value"))
+
+
 def _extent() -> list[Column]:
     return [
         F.min("_value").alias("_low"),

@@ -9,8 +9,9 @@ from tripstats.functions.aggregates import harmonic_mean, weighted_harmonic_mean
 from tripstats.functions.durations import duration_clock, duration_seconds, in_minutes
 from tripstats.functions.routing import speed_kmh
 from tripstats.operators.columns import with_costly_column
-from tripstats.operators.joins import join_lookup, patch_from_lookup
+from tripstats.operators.joins import join_lookup
 from tripstats.operators.keys import last_per_key
+from tripstats.operators.patches import Patches
 
 ENDS = ("origin", "dest")
 ROUTE = ("origin_id", "dest_id")
@@ -27,11 +28,12 @@ AGE_BREAKS = range(15, 101, 5)
 COMPARED_GENDERS = ("M", "F")
 
 
-def repair_stations(trips: DataFrame, fixes: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
+def repair_stations(trips: DataFrame, fixes: DataFrame) -> DataFrame:
     """Give every trip end whose name is exactly a correction's name that correction's id, position and address."""
-    for end in ends:
+    patches = Patches(fixes, "station_name")
+    for end in ENDS:
         columns = {f"{end}_{attribute}": source for attribute, source in CORRECTED_ATTRIBUTES.items()}
-        trips = patch_from_lookup(trips, fixes, {f"{end}_name": "station_name"}, columns, spread_by=["trip_id"])
+        trips = patches.apply(trips, f"{end}_name", columns, spread_by=["trip_id"])
     return trips
 
 

@@ -23,7 +23,11 @@ from tripstats.storage.workspace import store_path
 
 
 def route_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every route's correlation of rider age and trip duration, as a quick screen before any resampling."""
+    """Screen the routes for a link between rider age and trip duration, without the cost of resampling.
+
+    One row per route: its ``n`` timed trips with a plausible age, and their Pearson ``correlation``, null unless both
+    vary.
+    """
     trips = with_age(route_trips(spark, data_dir), data_dir)
     return trips.groupBy(*ROUTE).agg(F.count("*").alias("n"), correlation("age", "seconds").alias("correlation"))
 
@@ -31,7 +35,11 @@ def route_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_bootstrap_interval(
     spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0
 ) -> DataFrame:
-    """Give every route's correlation of rider age and trip duration with a 95% percentile interval."""
+    """Ask of every route whether older riders take longer: an interval that excludes 0 says that age matters.
+
+    One row per route: its ``n`` trips, their exact ``correlation``, the number of ``replicates`` in which it is
+    defined, and their 95% percentile interval.
+    """
     intervals = percentile_interval(_route_bootstraps(spark, data_dir, resamples, seed))
     return intervals.select(*ROUTE, "n", F.col("estimate").alias("correlation"), "replicates", "ci_low", "ci_high")
 
@@ -39,7 +47,11 @@ def route_bootstrap_interval(
 def route_bootstrap_replicates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, resamples: int = RESAMPLES, seed: int = 0
 ) -> DataFrame:
-    """Store every route's bootstrap replicates of the age-duration correlation as the table ``route_replicates``."""
+    """Store the raw draws behind the route intervals as the table ``route_replicates``, for summaries of one's own.
+
+    One row per route and ``replicate``: the route's ``n``, and the correlation in that resample as ``statistic``, null
+    if age or duration is constant there.
+    """
     replicates = replicate_rows(_route_bootstraps(spark, data_dir, resamples, seed))
     table = StoredTable(spark, store_path(spark, store_dir, "route_replicates"))
     table.replace(replicates.select(*ROUTE, "replicate", "n", "statistic"))
@@ -49,20 +61,32 @@ def route_bootstrap_replicates(
 def route_bootstrap_histogram(
     spark: SparkSession, data_dir: str, bin_width: float = 0.008, resamples: int = RESAMPLES, seed: int = 0
 ) -> DataFrame:
-    """Show each route's bootstrap distribution of the age-duration correlation as bars from -1 to 1 of area 1."""
+    """Show how skewed or lumpy each route's replicates are, which an interval alone hides.
+
+    Every route gets the same bins from -1 to 1, centred on ``bin_no * bin_width``, with their ``replicates`` and a
+    ``density`` at which the route's bars have area 1.
+    """
     bars = replicate_histogram(_route_bootstraps(spark, data_dir, resamples, seed), bin_width, -1, 1)
     return bars.select(*ROUTE, "bin_no", F.col("count").alias("replicates"), "density")
 
 
 def route_bootstrap_density(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
-    """Smooth each route's bootstrap replicates of the age-duration correlation into a density curve."""
+    """Give the smooth curve to lay over each route's ``route_bootstrap_histogram``.
+
+    Each route gets 512 points ``x`` across its replicates, with their Gaussian kernel ``density`` and the ``bandwidth``
+    used. The density is null if the replicates don't vary.
+    """
     return replicate_density(_route_bootstraps(spark, data_dir, resamples, seed).select(*ROUTE, "replicates"))
 
 
 def network_bootstrap_interval(
     spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0
 ) -> DataFrame:
-    """Bootstrap the correlation of rider age and trip duration over the whole log, as one very large group."""
+    """Ask whether older riders take longer across all trips, whatever their route.
+
+    One row: ``n``, the exact ``correlation``, and the ``std_error`` and 95% percentile interval of its replicates. The
+    log is resampled in shards, so no task holds it whole. All but ``n`` are null unless both variables vary.
+    """
     trips = with_age(timed(logged_trips(spark, data_dir)), data_dir)
     interval = percentile_interval(bootstrap_correlation(trips, "age", "seconds", (), resamples, seed))
     # A log without usable trips has no group, and still gets its one row from this aggregate.
@@ -81,10 +105,10 @@ def bootstrap_custom_statistic(
     resamples: int = RESAMPLES,
     seed: int = 0,
 ) -> DataFrame:
-    """Give a 95% percentile interval for any statistic of trip minutes: by default, each origin station's median.
+    """Put an interval around any statistic of trip minutes: by default, each origin station's median.
 
-    ``statistic(minutes, counts)`` is called as ``bootstrap_statistic`` describes. Trips with a null in a ``by`` column
-    are left out.
+    ``statistic(minutes, counts)`` is called as ``bootstrap_statistic`` describes. One row per ``by`` group without a
+    null: its ``n`` timed trips, the statistic's exact ``estimate``, and its 95% percentile interval.
     """
     trips = timed(repaired_trips(spark, data_dir)).withColumn("minutes", in_minutes("seconds"))
     bootstraps = bootstrap_statistic(trips.dropna(subset=list(by)), "minutes", statistic, by, resamples, seed)
@@ -92,9 +116,10 @@ def bootstrap_custom_statistic(
 
 
 def gender_speed_bootstrap(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
-    """Give the distance-weighted mean speed of the genders M and F with a 95% percentile interval.
+    """Put an interval around the mean speed of the genders M and F, a ratio for which no t interval exists.
 
-    One rider's trips are alike, so whole riders are resampled; resampling trips would make the interval too narrow.
+    One rider's trips are alike, so whole riders are resampled; resampling trips would make the interval too narrow. One
+    row per gender: its ``riders``, ``weighted_kmh``, and that figure's ``std_error`` and 95% percentile interval.
     """
     trips = measured_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
     riders = trips.groupBy("gender", "user_id").agg(F.sum("metres").alias("metres"), F.sum("seconds").alias("seconds"))

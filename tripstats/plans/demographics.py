@@ -25,31 +25,50 @@ AGE_BANDS = 10
 
 
 def gender_duration_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether mean trip duration differs by gender: Welch's test of M minus F."""
+    """Ask whether the genders M and F ride for equally long, by Welch's test of M minus F.
+
+    One row: each side's trips and mean minutes, ``t_stat``, ``dof``, the two-sided ``p_value`` and the 95% interval of
+    the difference. The test is null if a side has under two trips or neither varies.
+    """
     return _compare_genders(timed(logged_trips(spark, data_dir)))
 
 
 def route_gender_duration_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the genders within each route that has two trips of each, so choice of route can't explain a gap."""
+    """Repeat ``gender_duration_test`` on each route, where a gap can't come from riding to different places.
+
+    One row per route that has at least two trips of each gender.
+    """
     return _compare_genders(route_trips(spark, data_dir), ROUTE).filter((F.col("n_m") >= 2) & (F.col("n_f") >= 2))
 
 
 def trips_with_age_band(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -> DataFrame:
-    """Give each trip its rider's age and age band."""
+    """Label the trips with their rider's age and age band, as the comparisons by age see them.
+
+    One row per trip of a rider with a plausible age, timed or not: ``age``, ``band_no`` from 1 for the youngest band,
+    and the label ``age_band``. There are fewer than ``bands`` if one age spans several cut points.
+    """
     trips = with_age(logged_trips(spark, data_dir).select("trip_id", "user_id"), data_dir)
     breaks = equal_share_breaks(frequency_table(trips, "age"), "age", bands)
     return with_bands(trips, "age", breaks).withColumnRenamed("band", "age_band")
 
 
 def age_band_anova(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -> DataFrame:
-    """Test whether mean trip duration differs between the age bands, by one-way analysis of variance."""
+    """Ask whether age matters for trip duration at all: a one-way analysis of variance over the age bands.
+
+    One row: the number of ``bands`` and their ``n`` timed trips, the sums of squared minutes and degrees of freedom
+    between and within bands, ``f_stat`` and its ``p_value``.
+    """
     table = one_way_anova(_band_moments(logged_trips(spark, data_dir), data_dir, bands))
     square_minutes = {name: F.col(name) / 60**2 for name in ("ss_between", "ss_within")}
     return table.withColumns(square_minutes).withColumnRenamed("levels", "bands")
 
 
 def age_band_tukey(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -> DataFrame:
-    """Find which age bands differ in mean trip duration, older minus younger, with family-wise intervals."""
+    """Follow up ``age_band_anova`` by saying between which bands the differences lie.
+
+    One row per pair of bands: ``mean_diff``, the older band's mean minutes minus the younger one's, with Tukey's
+    interval and ``p_adj``, which hold at 95% for all pairs together.
+    """
     levels = _band_moments(logged_trips(spark, data_dir), data_dir, bands)
     return tukey_hsd(levels.withColumn("level", F.struct("band_no", "band")), "level").select(
         F.col("level_b.band").alias("older_band"),
@@ -60,7 +79,11 @@ def age_band_tukey(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -
 
 
 def station_age_anova(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -> DataFrame:
-    """Test at every origin station whether trip duration differs between the whole network's age bands."""
+    """Repeat ``age_band_anova`` at each origin station, where neighbourhood can't pass for an effect of age.
+
+    All stations share the whole log's bands. One row per station: its ``n`` trips, the ``bands`` present, ``f_stat``
+    and ``p_value``, which are null with one band or no variation within bands.
+    """
     levels = _band_moments(repaired_trips(spark, data_dir), data_dir, bands, ["origin_id"]).dropna(subset="origin_id")
     return one_way_anova(levels, ["origin_id"]).select(
         "origin_id", "n", F.col("levels").alias("bands"), "f_stat", "p_value"
@@ -68,7 +91,11 @@ def station_age_anova(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS
 
 
 def station_weekday_duration_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for every origin station, which weekdays differ in mean trip duration, with family-wise intervals."""
+    """Say on which days of the week trips from each station take longer than on others.
+
+    One row per origin station and pair of weekdays: ``mean_diff``, the later weekday's mean minutes minus the earlier
+    one's, with Tukey's interval and ``p_adj``, which hold at 95% for all pairs of that station together.
+    """
     trips = origin_trips(spark, data_dir).withColumn("weekday", F.dayofweek("start_ts"))
     return tukey_hsd(level_moments(trips, "seconds", "weekday", ["origin_id"]), "weekday", ["origin_id"]).select(
         "origin_id",
@@ -80,9 +107,11 @@ def station_weekday_duration_tukey(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def duration_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit trip minutes to age, gender, weekend and round trip at once, to separate effects that overlap.
+    """Weigh age, gender, weekend and round trip against each other in one regression of trip minutes.
 
-    All figures are null if the fit isn't unique, the durations are constant, or no degree of freedom is left.
+    It covers the ``n`` timed trips of the genders M and F with a plausible age. One row per ``term``, with its
+    ``coefficient``, ``std_error`` and the model's ``r_squared``. These are null if the fit isn't unique, the durations
+    are constant, or no degree of freedom is left.
     """
     trips = timed(with_age(logged_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS)), data_dir))
     terms = {

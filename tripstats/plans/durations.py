@@ -25,13 +25,22 @@ NEGLIGIBLE_DENSITY = 1e-12
 
 
 def duration_histogram(spark: SparkSession, data_dir: str, bins: int = 80) -> DataFrame:
-    """Show the distribution of trip durations in equal bins; these are six seconds wide if all trips are equal."""
+    """Give the shape of trip durations as a histogram over their whole range.
+
+    One row per bin, empty ones included, with its edges in minutes and its ``trip_count``. Bins are right-closed and
+    centred on multiples of their width, which is the range over ``bins - 1``, or a tenth of a minute if all trips are
+    equal.
+    """
     durations = materialize(_duration_frequencies(spark, data_dir))
     return _bins_in_minutes(histogram_of_bins(durations, "seconds", bins, width_if_constant=6))
 
 
 def weekday_duration_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each weekday's box-plot figures of trip duration, from all trips rather than a sample."""
+    """Compare trip durations across the week with a box plot of each weekday, from all its trips.
+
+    One row per weekday: ``n``, the exact quartiles in minutes, the whiskers at the furthest durations within 1.5
+    interquartile ranges of the box, and the number of trips ``beyond_whiskers``.
+    """
     trips = timed(logged_trips(spark, data_dir)).withColumn("weekday", F.dayofweek("start_ts"))
     boxes = box_plot(frequency_table(trips, "seconds", ["weekday"]), "seconds", ["weekday"])
     figures = map(in_minutes, ("whisker_low", "q1", "median", "q3", "whisker_high"))
@@ -39,7 +48,11 @@ def weekday_duration_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_sample(spark: SparkSession, data_dir: str, size: int = 20_000, seed: int = 0) -> DataFrame:
-    """Draw a uniform sample of an exact size from all trips, timed or not, to scatter over the box plots."""
+    """Pick few enough trips to plot one by one: exactly ``size``, or all if the log has fewer.
+
+    Every trip has the same chance, with or without a duration, and the ``seed`` fixes the choice. One row per drawn
+    trip, with its ``weekday`` and ``minutes``.
+    """
     trips = logged_trips(spark, data_dir).select("trip_id", "user_id", "start_ts", "duration_text")
     return sample_exact(trips, size, ["trip_id"], seed).select(
         "trip_id",
@@ -51,7 +64,10 @@ def trip_sample(spark: SparkSession, data_dir: str, size: int = 20_000, seed: in
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trips that last longer than the upper interquartile fence of the whole log."""
+    """Single out the suspiciously long trips, those more than 1.5 interquartile ranges above the third quartile.
+
+    One row per such trip, with its ``minutes`` and that ``fence``. Short trips are never outliers.
+    """
     trips = timed(logged_trips(spark, data_dir)).select("trip_id", "user_id", "start_ts", "seconds")
     outliers = above_fence(trips, "seconds", upper_fences(frequency_table(trips, "seconds"), "seconds"))
     return outliers.select(
@@ -60,14 +76,22 @@ def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_histogram(spark: SparkSession, data_dir: str, bin_minutes: float = 3) -> DataFrame:
-    """Show how the unusually long trips are distributed."""
+    """Zoom in on the long tail: a histogram of only the trips that ``duration_outliers`` lists.
+
+    One row per bin from the shortest outlier's to the longest's, empty ones included, with its edges in minutes and its
+    ``trip_count``.
+    """
     durations = materialize(_duration_frequencies(spark, data_dir))
     outliers = above_fence(durations, "seconds", upper_fences(durations, "seconds")).drop("fence")
     return _bins_in_minutes(histogram_of_width(outliers, "seconds", bin_minutes * 60))
 
 
 def duration_density_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a smooth density curve of trip duration for the genders M and F, from all their trips."""
+    """Compare the shapes of the durations of the genders M and F, free of any choice of bins.
+
+    Each gender gets 512 points ``x`` from its shortest to its longest trip, with the Gaussian kernel ``density`` per
+    minute of all its trips and the ``bandwidth`` used. A gender whose trips are all equal has no curve.
+    """
     curves = kernel_density(_gender_frequencies(spark, data_dir), "seconds", ["gender"])
     per_minute = F.col("density") * 60
     density = F.when(per_minute >= NEGLIGIBLE_DENSITY, per_minute).otherwise(0.0)
@@ -75,14 +99,22 @@ def duration_density_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_histogram_by_gender(spark: SparkSession, data_dir: str, bin_minutes: float = 3) -> DataFrame:
-    """Give the genders M and F duration histograms of area 1, to compare groups of unequal size or underlay curves."""
+    """Give the genders M and F duration histograms of area 1, which compare although their sizes differ.
+
+    One row per gender and bin, empty ones included: edges in minutes, ``trip_count``, and the bar's ``density``, on the
+    scale of ``duration_density_by_gender``.
+    """
     bins = histogram_of_width(_gender_frequencies(spark, data_dir), "seconds", bin_minutes * 60, ["gender"])
     bins = bins.withColumns({edge: in_minutes(edge) for edge in ("bin_low", "bin_high")})
     return with_bar_density(bins, ["gender"]).withColumnRenamed("count", "trip_count")
 
 
 def route_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every route's exact deciles of trip duration, from 0 for the minimum to 10 for the maximum."""
+    """Tell riders and planners what to expect on each route: its whole spread of durations.
+
+    Eleven rows per route, from ``decile`` 0, the fastest trip, to 10, the slowest, each with the route's ``n`` trips
+    and the exact quantile in ``minutes``.
+    """
     durations = frequency_table(route_trips(spark, data_dir), "seconds", ROUTE)
     deciles = equal_share_points(durations, "seconds", 10, ROUTE)
     rows = deciles.select(*ROUTE, "n", F.posexplode("points").alias("decile", "seconds"))
@@ -90,9 +122,11 @@ def route_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each route's unusually long trips by its own fence, beside the count by the fence of the whole log.
+    """Find the routes on which trips often run long for that route.
 
-    The network's fence flags most trips of a long route and hardly any of a short one; the route's own doesn't.
+    The fence of the whole log flags most trips of a long route and hardly any of a short one. So each route gets its
+    own ``route_fence`` in minutes, the number and rate of its ``n`` trips above it, and for comparison its
+    ``network_outliers``.
     """
     durations = frequency_table(route_trips(spark, data_dir), "seconds", ROUTE)
     durations = with_group_stats(durations, ROUTE, quartiles=weighted_quantiles("seconds"))
@@ -109,7 +143,12 @@ def route_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterated_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each route's typical riding time, by removing its unusually long trips until none is left."""
+    """Estimate how long each route takes without stops, by peeling off its long trips.
+
+    Removing outliers lowers the fence and can expose more, so it is repeated until nothing changes. One row per route:
+    its ``n`` trips, those ``kept``, how many times something was removed, the ``final_fence`` and the kept trips'
+    ``mean_minutes``.
+    """
     trimmed = trim_outliers(frequency_table(route_trips(spark, data_dir), "seconds", ROUTE), "seconds", ROUTE)
     return trimmed.select(
         *ROUTE,
@@ -122,7 +161,11 @@ def iterated_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_station_fences(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Count each origin station's trips above a fence that is set from approximate quartiles."""
+    """Screen the origin stations for long trips, using sketched quartiles in place of exact ones.
+
+    One row per station: its ``n`` trips, ``q1`` and ``q3`` in minutes, each off by at most ``rank_error * n`` ranks,
+    the upper ``fence`` that follows from them, and the exact number of ``outliers`` above it.
+    """
     trips = origin_trips(spark, data_dir).select("trip_id", "origin_id", "seconds")
     sketch = approximate_quantiles("seconds", rank_error)
     # A sketch's answer depends on the order of its merges, so it is stored: a retried task must see the same fences.

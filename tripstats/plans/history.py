@@ -29,9 +29,11 @@ ID_LANES = 16_384
 
 
 def clean_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the table ``clean_trips``: parsed durations, date and weekday, and both stations repaired.
+    """Rebuild the table ``clean_trips``, the log in the form that analysts work with.
 
-    Corrections that name a station twice fail the job and leave the table as it was.
+    Every trip stays. Its stations take the values of any correction with exactly their name, ``duration_text`` is cut
+    down to ``duration_clock``, and ``trip_date``, ``minutes`` and ``weekday`` are added. A lost duration is not guessed
+    from the end time. Corrections that name a station twice raise a ``ValueError`` before anything is written.
     """
     table = StoredTable(spark, store_path(spark, store_dir, "clean_trips"))
     table.replace(cleaned_log(spark, data_dir))
@@ -55,11 +57,12 @@ def open_history(spark: SparkSession, data_dir: str, store_dir: str | None) -> S
 def trip_delivery_merge(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Insert the delivered trips that the history lacks, and count each day's logged and inserted trips.
+    """Add a delivery's new trips to the history, and count each day's logged and inserted trips.
 
-    The delivery is the input folder's trip lines, or the files below ``csv_dir``. Broken lines and trips without a
-    required value go to ``trip_history_quarantine``. The insertion is all or nothing, so a run that stopped, or a
-    replayed delivery, can simply be run again.
+    The delivery is the input folder's trip lines, or the files below ``csv_dir``. A trip is new if the history has none
+    with its rider, start time and origin name; it gets an unused ``trip_id``. Broken lines and trips without a required
+    value go to ``trip_history_quarantine``. The insertion is all or nothing, so a run that stopped, or a replayed
+    delivery, can simply be run again.
     """
     history = open_history(spark, data_dir, store_dir)
     merge_delivery(history, delivered_lines(spark, data_dir, "trip_csv_lines", csv_dir))
@@ -88,9 +91,10 @@ def merge_delivery(history: StoredTable, lines: DataFrame) -> None:
 
 
 def station_fix_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Apply the station corrections to the stored history, and report what each changes in the original log.
+    """Bring the stored history in line with the station corrections, and account for each correction.
 
-    A matched trip end is *filled* if it had no id, *corrected* if any of its values differed, else *unchanged*.
+    One row per correction, measured against the original log so that a rerun reports the same. Of its ``matched_ends``,
+    an end is *filled* if it had no id, *corrected* if its id, position or address differed, and else *unchanged*.
     """
     fixes = read_table(spark, data_dir, "station_fixes")
     backfill(open_history(spark, data_dir, store_dir), fixes)

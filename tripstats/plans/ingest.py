@@ -22,32 +22,53 @@ from tripstats.storage.workspace import materialize, store_path
 def trip_csv_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Load the depots' trip files into the typed table ``delivered_trips``, setting broken lines aside."""
+    """Turn the depots' trip files into the typed table ``delivered_trips``.
+
+    A line with the 15 well-formed fields of a trip becomes a row, in which an unreadable id, coordinate or time is
+    null. Any other non-blank line is quarantined with its place and text, so one bad line never holds up a delivery.
+    Returns each stored trip with its ``file_name``.
+    """
     lines = read_by_position(delivered_lines(spark, data_dir, "trip_csv_lines", csv_dir), LOGGED_TRIP)
     return _store_lines(spark, lines, store_path(spark, store_dir, "delivered_trips")).drop("line_no")
 
 
 def trip_csv_problems(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """List every broken line and unreadable value in the trip files with its place, for the depots to correct."""
+    """Report what is wrong in the trip files, precisely enough for a depot to correct it.
+
+    One row per problem: ``file_name``, ``line_no``, and the ``column_name`` and trimmed ``raw_value`` that can't be
+    read as its type. A line that can't be split into a trip's fields is reported once, whole, under the column ``*``.
+    """
     return find_problems(delivered_lines(spark, data_dir, "trip_csv_lines", csv_dir), LOGGED_TRIP)
 
 
 def signup_files_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Stack the yearly rider files, each read by its own header, into the table ``signups`` with uniform dates."""
+    """Combine the yearly rider files into the table ``signups``, although their columns differ.
+
+    Each file is read by its own header, and a column that it lacks is null. One row per well-formed line, with its
+    place, the ``file_year`` from the file's name, and ``signup_ts`` in place of the mixed date formats.
+    """
     accepted, broken = read_signups(delivered_lines(spark, data_dir, "signup_csv_lines", csv_dir))
     dated = accepted.withColumn("signup_ts", signup_time("signup_text")).drop("signup_text")
     return _store_lines(spark, SortedLines(dated, broken), store_path(spark, store_dir, "signups"))
 
 
 def csv_column_types(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Infer each rider file's column types from all its values, to reveal schema drift before stacking."""
+    """Show how the rider files' layouts have drifted, before anyone stacks them.
+
+    One row per file and column: its name, the number of ``filled`` values, and the narrowest type that fits every one
+    of them. All lines are read, since it is the rare value that breaks a load.
+    """
     return infer_column_types(delivered_lines(spark, data_dir, "signup_csv_lines", csv_dir))
 
 
 def holiday_calendar_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the table ``holidays`` from all the yearly JSON feeds."""
+    """Rebuild the calendar table ``holidays`` from the stored answers of the holiday service.
+
+    One row per distinct real ``holiday_date``, with its ``weekday``. All feeds of a year count together. Unreadable
+    feeds and undatable records are quarantined and don't affect the others.
+    """
     feeds = read_table(spark, data_dir, "holiday_feeds")
     calendar = StoredTable(spark, store_path(spark, store_dir, "holidays"))
     StoredTable(spark, f"{calendar.path}_quarantine").replace(rejected_holidays(feeds))
@@ -56,9 +77,11 @@ def holiday_calendar_ingest(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def route_distance_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert the routing service's answers into the table ``route_distances``, so no route is asked for twice.
+    """Fold a batch of routing answers into the lookup table ``route_distances``.
 
-    The input is one batch. Batches may come in any order and more than once; each route keeps its latest usable answer.
+    One row per directed pair of exact coordinates, with the ``metres``, ``response_id`` and ``fetched_at`` of its
+    latest usable answer. Refusals and broken bodies are quarantined and never erase a distance. Batches may come in any
+    order and more than once.
     """
     answers = read_answers(read_table(spark, data_dir, "route_responses"))
     unusable = F.col("problem").isNotNull()

@@ -27,8 +27,7 @@ def route_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that have a repaired ``origin_id`` and a duration in ``seconds``."""
-    trips = repair_stations(logged_trips(spark, data_dir), read_table(spark, data_dir, "station_fixes"), ["origin"])
-    return timed(trips.filter(F.col("origin_id").isNotNull()))
+    return timed(repaired_trips(spark, data_dir).filter(F.col("origin_id").isNotNull()))
 
 
 def with_age(trips: DataFrame, data_dir: str) -> DataFrame:

@@ -18,18 +18,32 @@ TEXT_COLUMNS = ("gender", "origin_name", "origin_address", "duration_text", "des
 
 
 def trip_log_preview(spark: SparkSession, data_dir: str, rows: int = 5, skip: int = 0) -> DataFrame:
-    """Show the first rows of the log in file order, to inspect raw values."""
+    """Look at a few raw values from the start of the log.
+
+    Gives ``start_ts`` and ``duration_text`` as logged for the ``rows`` trips that follow the first ``skip`` in
+    ``trip_id`` order, each with its ``row_position`` from 1.
+    """
     trips = logged_trips(spark, data_dir).select("trip_id", "start_ts", "duration_text")
     return slice_rows(trips, [F.col("trip_id")], rows, skip).withColumnRenamed("position", "row_position")
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every column's missing values before repair, worst first. A duration without a clock is missing."""
+    """Rank the columns of the unrepaired log by how many values they lack.
+
+    One row per logged or derived column: ``missing`` (null, NaN, or a duration without a clock), ``completeness``,
+    which is one minus missing over *present* values, the more usual ``present_fraction``, and the rank as
+    ``sort_position``.
+    """
     return profile.missing_profile(with_derived_columns(logged_trips(spark, data_dir)).drop("trip_id"))
 
 
 def missing_patterns_around_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which columns go missing together before and after the station repair, from one scan."""
+    """Reveal which values are lost together, and how much of that the station repair cures.
+
+    One row per ``stage`` (``before`` or ``after`` the repair) and ``pattern`` of missing columns, with its
+    ``trip_count``; complete trips are left out. ``columns_with_missing`` counts the columns that have any gap at that
+    stage. Both stages come from one scan.
+    """
     trips = with_derived_columns(logged_trips(spark, data_dir))
     pattern = profile.missing_pattern(trips, LOGGED_COLUMNS)
     repaired = repair_stations(trips.withColumn("before", pattern), read_table(spark, data_dir, "station_fixes"))
@@ -38,7 +52,11 @@ def missing_patterns_around_repair(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def unidentified_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the station names that are logged without an id, and whether a correction covers them."""
+    """Draw up the work list for station corrections: the names that are logged without an id.
+
+    One row per ``trip_end`` (``origin`` or ``dest``) and exact ``station_name``, with its ``trip_count`` and whether a
+    correction already exists, ``has_fix``.
+    """
     ends = [
         F.struct(
             F.lit(end).alias("trip_end"), F.col(f"{end}_name").alias("station_name"), F.col(f"{end}_id").alias("id")
@@ -55,30 +73,50 @@ def unidentified_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_summary_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every numeric column of the repaired trips: missing values and exact range, quartiles and mean."""
+    """Describe the ids, coordinates and minutes of the repaired log, to spot impossible values.
+
+    One row per column: its ``n`` values, the ``missing`` ones (null or NaN), and the exact minimum, quartiles, mean and
+    maximum.
+    """
     trips = with_seconds(repaired_trips(spark, data_dir)).withColumn("minutes", in_minutes("seconds"))
     return profile.summarise_numbers(trips, NUMBER_COLUMNS)
 
 
 def trip_summary_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the time columns of the trips: missing values and exact range, quartiles and mean."""
+    """Describe the start times, end times and dates of the log, to see which period it really covers.
+
+    One row per column: its ``n`` values, the ``missing`` ones, and the exact minimum, quartiles, mean and maximum,
+    rounded down to the second.
+    """
     return profile.summarise_times(with_derived_columns(logged_trips(spark, data_dir)), TIME_COLUMNS)
 
 
 def trip_summary_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the text columns of the trips as logged, to reveal empty, padded and overlong values."""
+    """Describe the text columns as logged, to spot values that would fail an exact match.
+
+    One row per column: its ``n`` values, the ``missing``, ``empty`` and space-``padded`` ones, and the least and
+    greatest length.
+    """
     return profile.summarise_texts(logged_trips(spark, data_dir), TEXT_COLUMNS)
 
 
 def trip_summary_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode gender and weekday as ordered levels, and count the trips at each."""
+    """List the genders and weekdays that occur, numbered for use as categories, with their trips.
+
+    Genders are taken exactly as logged and numbered in code point order, with 0 for null, so stray spellings show up as
+    levels of their own. Weekdays keep their usual numbers.
+    """
     trips = logged_trips(spark, data_dir).withColumn("weekday", weekday_name(F.dayofweek("start_ts")))
     levels = profile.summarise_levels(trips, ["gender", "weekday"], {"weekday": WEEKDAY_NAMES})
     return levels.withColumnRenamed("count", "trip_count")
 
 
-def approx_trip_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
-    """Give approximate quartiles of the columns with most distinct values in one scan; times are epoch seconds."""
+def approx_trip_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0002) -> DataFrame:
+    """Sketch the quartiles of rider id, start, end and minutes, when the exact summaries would take too long.
+
+    One row per column and ``quartile``, with the exact ``n`` and an ``estimate`` that is off by at most
+    ``rank_error * n`` ranks. Times are given in wall-clock seconds since 1970.
+    """
     numbers = {
         "start_ts": epoch_seconds("start_ts"), "end_ts": epoch_seconds("end_ts"), "minutes": in_minutes("seconds")
     }
@@ -87,7 +125,12 @@ def approx_trip_quartiles(spark: SparkSession, data_dir: str, rank_error: float
 
 
 def trip_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the log month by month: repeated rows, lost durations, and times that contradict the duration."""
+    """Count, for each month, the trips that are copies or whose times don't add up.
+
+    ``repeated`` counts the rows that equal another in all but ``trip_id``, less one of each set. The other checks count
+    every row: a null or unreadable duration, no end, an end before the start, and a ``duration_mismatch`` of over a
+    second between the clock and end minus start.
+    """
     trips = with_fingerprint(with_seconds(logged_trips(spark, data_dir)), LOGGED_COLUMNS)
     text, start, end = F.col("duration_text"), F.col("start_ts"), F.col("end_ts")
     second = F.expr("INTERVAL '1' SECOND")

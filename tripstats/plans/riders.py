@@ -18,14 +18,21 @@ from tripstats.storage.workspace import store_path
 
 
 def rider_age_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the registrations by sex and five-year age band, with M negated so that it plots to the left."""
+    """Picture who signs up: registrations by sex (M and F) and five-year age band from 15 to 100.
+
+    A rider who registered twice counts twice. The ``total`` of M is negated, so that its bars point to the left.
+    """
     by_age = read_table(spark, data_dir, "registrations").groupBy("sex", "age").count()
     side = F.when(F.col("sex") == "M", -1).otherwise(1)
     return _in_pyramid(by_age).groupBy("sex", "age_band").agg((side * F.sum("count")).alias("total"))
 
 
 def monthly_signups(spark: SparkSession, data_dir: str, layouts: Sequence[str] = SIGNUP_LAYOUTS) -> DataFrame:
-    """Count registrations and distinct riders by month of sign-up, or under ``unknown`` if the date is unreadable."""
+    """Follow recruitment over time: registrations and distinct riders for each month of sign-up.
+
+    Dates are read by the first of the ``layouts`` that fits. Those that none fits count under the month ``unknown``, so
+    every registration appears once.
+    """
     month = F.coalesce(year_month(signup_time("signup_text", layouts)), F.lit("unknown"))
     return read_table(spark, data_dir, "registrations").groupBy(month.alias("signup_month")).agg(
         F.count("*").alias("registration_count"), F.count_distinct("user_id").alias("riders")
@@ -33,19 +40,30 @@ def monthly_signups(spark: SparkSession, data_dir: str, layouts: Sequence[str] =
 
 
 def unregistered_rider_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the riders and trips that a join to the registrations would lose."""
+    """Measure how much of the log is lost to any analysis that needs a registration.
+
+    One row: the log's distinct ``riders`` and its ``trip_count``, and the part of each that belongs to riders who were
+    never registered.
+    """
     audit = unmatched_key_audit(logged_trips(spark, data_dir), read_table(spark, data_dir, "registrations"), "user_id")
     return audit.toDF("riders", "unregistered_riders", "trip_count", "unregistered_trips")
 
 
 def conflicting_rider_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the riders who are registered with more than one age; a missing age counts as one."""
+    """List the riders whose registrations disagree about their age, and would multiply trips in a plain join.
+
+    One row per such rider with their ``distinct_ages``, among which a missing age counts as one.
+    """
     conflicts = conflicting_keys(read_table(spark, data_dir, "registrations"), ["user_id"], "age")
     return conflicts.withColumnRenamed("variants", "distinct_ages")
 
 
 def usage_per_registered_rider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare trips per registered rider by sex and age band, so that larger groups don't look keener."""
+    """Tell keen groups of riders from merely large ones.
+
+    One row per sex (M and F) and five-year age band, both from each rider's last registration: its ``riders``, the
+    ``active_riders`` who ever rode, their ``trip_count``, and ``trips_per_rider`` over all of them.
+    """
     riders = latest_registrations(read_table(spark, data_dir, "registrations"), ["sex", "age"])
     trip_counts = logged_trips(spark, data_dir).groupBy("user_id").count()
     by_age = riders.join(trip_counts, "user_id", "left").groupBy("sex", "age").agg(
@@ -59,9 +77,10 @@ def usage_per_registered_rider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rider_table_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge each year's registrations into the stored table ``riders``, which keeps every rider's last record.
+    """Maintain the table ``riders``, which holds each rider's last registration as it stands, nulls included.
 
-    A late or replayed year does no harm, and a run that stops leaves the table as it was after the last whole year.
+    Each year of the input is merged as one batch. A late or replayed year does no harm, and a run that stops leaves the
+    table as it was after the last whole year.
     """
     records = read_table(spark, data_dir, "registrations").select("user_id", "age", "sex", *REGISTRATION_ORDER)
     riders = StoredTable(spark, store_path(spark, store_dir, "riders"), records.schema)

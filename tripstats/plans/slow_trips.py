@@ -18,12 +18,20 @@ SLOW_SHARE = 0.2
 def route_slow_share_test(
     spark: SparkSession, data_dir: str, slow_minutes: float = SLOW_MINUTES, slow_share: float = SLOW_SHARE
 ) -> DataFrame:
-    """Test exactly, for every route, whether its share of slow trips is under ``slow_share``."""
+    """Ask of every route whether the evidence shows that less than ``slow_share`` of its trips are slow.
+
+    One row per route, however few trips it has: ``n``, the ``slow_trips`` over ``slow_minutes`` and their share, the
+    exact one-sided binomial ``p_value``, and the 95% Clopper-Pearson interval from 0 to ``ci_high``.
+    """
     return slow_share_tests(count_slow_trips(route_trips(spark, data_dir), slow_minutes), slow_share)
 
 
 def route_slow_share_discoveries(spark: SparkSession, data_dir: str, false_discovery_rate: float = 0.05) -> DataFrame:
-    """Pick the routes with few slow trips, holding false discoveries to a given rate across all routes tested."""
+    """Name the direct routes without being fooled by chance, as thousands of separate tests would be.
+
+    Adds to each route's ``p_value`` from ``route_slow_share_test`` its Benjamini-Hochberg ``q_value``. Among the routes
+    marked ``discovered``, the expected share of mistakes is at most ``false_discovery_rate``.
+    """
     tests = route_slow_share_test(spark, data_dir).select(*ROUTE, "n", "slow_trips", "p_value")
     return adjust_false_discoveries(tests, rate=false_discovery_rate, spread_by=ROUTE)
 
@@ -31,7 +39,12 @@ def route_slow_share_discoveries(spark: SparkSession, data_dir: str, false_disco
 def route_power_curve(
     spark: SparkSession, data_dir: str, slow_share: float = SLOW_SHARE, least_permille: int = 50
 ) -> DataFrame:
-    """Give the chance that each route's test succeeds, for every true share of slow trips up to ``slow_share``."""
+    """Show whether a route has enough trips for ``route_slow_share_test`` to notice that it is direct.
+
+    One row per route and supposed true share of slow trips, in thousandths from ``least_permille`` up to
+    ``slow_share``: the route's ``n``, Cohen's ``effect_size``, and ``test_power``, the chance of a result that is
+    significant at 5%.
+    """
     shares = F.sequence(F.lit(least_permille), F.lit(round(slow_share * 1000)))
     routes = route_trips(spark, data_dir).groupBy(*ROUTE).agg(F.count("*").alias("n"))
     designs = routes.select(*ROUTE, F.explode(shares).alias("share_permille"), "n")
@@ -40,7 +53,12 @@ def route_power_curve(
 
 
 def slow_trip_model(spark: SparkSession, data_dir: str, slow_minutes: float = SLOW_MINUTES) -> DataFrame:
-    """Model the log odds that a trip is slow from its distance and day, so that long routes are assessed fairly."""
+    """Explain slow trips by distance and weekend, since a long route is slow without any detour.
+
+    A logistic regression over the ``n`` one-way trips with a positive speed. One row per ``term`` (``intercept``,
+    ``km``, ``weekend``) with its ``coefficient`` in log odds and the model's mean ``log_loss``; both are null without a
+    unique finite fit.
+    """
     trips = measured_trips(spark, data_dir).filter(F.col("kmh") > 0)
     terms = {"km": F.col("metres") / 1000, "weekend": is_weekend("start_ts")}
     return logistic_model(trips, F.col("seconds") > slow_minutes * 60, terms)

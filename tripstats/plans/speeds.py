@@ -19,18 +19,30 @@ STATION_PAIR = ("origin_id", "origin_lat", "origin_lon", "dest_id", "dest_lat",
 
 
 def trip_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the latest known road distance to every one-way trip, and derive its speed."""
+    """Work out how fast each one-way trip was, taking it to have followed the routing service's road.
+
+    One row per trip between differently named stations: the latest known ``metres`` for its exact coordinates, its
+    ``minutes`` and its ``kmh``. What is unknown is null, as is the speed of a trip that took no time.
+    """
     minutes = in_minutes("seconds").alias("minutes")
     return measured_trips(spark, data_dir).select("trip_id", "user_id", "metres", minutes, "kmh")
 
 
 def rider_mean_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every rider's mean speed on one-way trips, as plain and distance-weighted harmonic means."""
+    """Work out how fast each rider rides, in the two ways that ``mean_speeds`` explains.
+
+    One row per rider with one-way trips: their ``trip_count``, the ``usable_trips`` with a positive distance and
+    duration, and over those ``harmonic_kmh`` and ``weighted_kmh``, or nulls if there are none.
+    """
     return measured_trips(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("trip_count"), *mean_speeds())
 
 
 def speed_by_gender_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare mean speeds across genders and five-year age bands, with the arithmetic mean to show its bias."""
+    """See how riding speed falls or rises with age for the genders M and F.
+
+    One row per gender and five-year age band, over its ``n`` trips with a positive speed: the harmonic and the
+    distance-weighted mean, and ``arithmetic_kmh`` to show how much a plain mean overstates.
+    """
     trips = measured_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
     trips = with_bands(with_age(trips, data_dir).filter(F.col("age") > AGE_BREAKS[0]), "age", AGE_BREAKS)
     speeds = trips.groupBy("gender", "band").agg(*mean_speeds(), F.avg("kmh").alias("arithmetic_kmh"))
@@ -40,7 +52,11 @@ def speed_by_gender_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_route_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store as ``route_requests`` one request for each ridden route that has no usable answer, with its trips."""
+    """Spend the routing service's quota well: store as ``route_requests`` only what is still unknown.
+
+    One row per ridden one-way route that has all its coordinates but no usable answer: the ``request_text`` to send,
+    and the ``trip_count`` that waits for it, by which a client can set priorities.
+    """
     routes = one_way(repaired_trips(spark, data_dir)).groupBy(*COORDINATES).count().dropna()
     answered = usable_answers(read_answers(read_table(spark, data_dir, "route_responses")))
     waiting = routes.join(answered.select(*COORDINATES).distinct(), list(COORDINATES), "left_anti")
@@ -53,9 +69,11 @@ def pending_route_requests(spark: SparkSession, data_dir: str, store_dir: str |
 def resolve_route_distances(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, distance: Resolver = great_circle_metres
 ) -> DataFrame:
-    """Ask a costly ``distance`` function about each ridden pair of stations once, rather than about each trip.
+    """Get distances from a costly function of the caller's, with one call per station pair instead of one per trip.
 
-    Answers are kept in the table ``resolved_distances``, so a later run asks only about new pairs.
+    One row per ridden one-way pair of fully known stations, with its ``trip_count`` and ``metres``. ``distance`` is
+    called as ``resolve_once`` describes, and is the great circle by default. Its answers are kept in the table
+    ``resolved_distances``, so a later run asks only about new pairs.
     """
     pairs = one_way(repaired_trips(spark, data_dir)).groupBy(*STATION_PAIR).agg(F.count("*").alias("trip_count"))
     pairs = materialize(pairs.dropna())

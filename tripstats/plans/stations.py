@@ -25,7 +25,12 @@ SKETCH_PRECISION = 14
 
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every station as it was last seen, and reveal ids that are seen with several names or positions."""
+    """Reconstruct the list of stations from the repaired log, as no master list exists.
+
+    One row per ``station_id``, with the name, position and address of its last sighting as a trip end, and its number
+    of ``sightings``. More than one of ``distinct_names`` or ``distinct_positions`` means that it was renamed, moved or
+    mislabelled.
+    """
 
     def sighting(order: int, end: str) -> Column:
         attributes = (F.col(f"{end}_{name}").alias(name) for name in ("id", "name", "lat", "lon", "address"))
@@ -50,21 +55,33 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_top_destinations(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """Find every station's most common destinations other than itself, to choose routes worth studying."""
+    """Show where riders go from each station, which points to the routes that deserve a closer look.
+
+    Up to ``places`` rows per origin, by ``dest_rank``; ties go to the lesser id. ``origin_share`` is the destination's
+    part of all trips from that origin to other known stations.
+    """
     trips = repaired_trips(spark, data_dir).filter(F.col("origin_id") != F.col("dest_id"))
     leaders = top_values(trips, "dest_id", ["origin_id"], places)
     return leaders.withColumnsRenamed({"rank": "dest_rank", "count": "trip_count", "share": "origin_share"})
 
 
 def station_daily_usage(spark: SparkSession, data_dir: str, opening: date = OPENING_DATE) -> DataFrame:
-    """Build each station's series of daily trips, marked before or after the opening. Empty days have no row."""
+    """Give each station's day-by-day traffic, to plot or test around the opening.
+
+    One row per station and day with trips: its ``trip_count``, and ``after_opening``, which is 1 from the ``opening``
+    on and else 0.
+    """
     visits = station_visits(repaired_trips(spark, data_dir))
     days = visits.groupBy("station_id", trip_date()).agg(F.count("*").alias("trip_count"))
     return days.withColumn("after_opening", (F.col("trip_date") >= opening).cast("int"))
 
 
 def station_weekday_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
-    """Show every station's weekly pattern outside holidays, as mean daily trips with confidence intervals."""
+    """Tell commuter stations from leisure stations by their traffic on ordinary days of the week.
+
+    One row per station and weekday, over the ``n_days`` with trips that aren't holidays: ``mean_trips`` and its Student
+    t interval, which is null for a single day or constant counts.
+    """
     days = without_holidays(station_daily_usage(spark, data_dir), holidays(spark, data_dir))
     days = days.withColumn("weekday", F.dayofweek("trip_date"))
     intervals = mean_interval(days, "trip_count", ["station_id", "weekday"], level)
@@ -72,7 +89,12 @@ def station_weekday_intervals(spark: SparkSession, data_dir: str, level: float =
 
 
 def station_before_after_test(spark: SparkSession, data_dir: str, opening: date = OPENING_DATE) -> DataFrame:
-    """Test, for every station, whether its mean daily trips changed with the opening: after minus before."""
+    """Find the stations whose daily traffic differs since the opening, by Welch's test of after minus before.
+
+    One row per station: the number and mean count of its days with trips on each side, ``t_stat``, ``dof``, the
+    p-values for an increase and for any change, and the 95% interval of the difference. The test is null if a side has
+    under two days or neither varies.
+    """
     days = station_daily_usage(spark, data_dir, opening)
     return welch_test(days, "trip_count", F.col("after_opening") == 1, ["station_id"]).select(
         "station_id",
@@ -90,10 +112,11 @@ def station_before_after_test(spark: SparkSession, data_dir: str, opening: date
 
 
 def station_share_before_after(spark: SparkSession, data_dir: str, opening: date = OPENING_DATE) -> DataFrame:
-    """Test whether each station's share of all trips changed, so that network growth isn't mistaken for an effect.
+    """Find the stations that gained or lost against the rest of the network since the opening.
 
-    Every day with any trip counts, with a share of 0 at unused stations. Those zeros enter through the moments, so
-    no row is made for each pair of station and day.
+    Traffic can rise everywhere at once, so this compares a station's daily *share* of all trips: its mean before and
+    after, and Welch's two-sided test. Every day with any trip counts, with a share of 0 at unused stations. Those zeros
+    enter through the moments, so no row is made for each pair of station and day.
     """
     is_after = F.col("trip_date") >= opening
     totals = logged_trips(spark, data_dir).groupBy(trip_date()).agg(F.count("*").alias("all_trips"))
@@ -115,9 +138,11 @@ def station_share_before_after(spark: SparkSession, data_dir: str, opening: date
 
 
 def station_usage_model(spark: SparkSession, data_dir: str, opening: date = OPENING_DATE) -> DataFrame:
-    """Fit every station's daily trips to weekend, holiday and opening terms, to tell the opening from the calendar.
+    """Estimate the opening's effect on each station, net of weekends and holidays.
 
-    A station that lacks days of some kind, such as one that opened later, has no unique fit and gets nulls.
+    One row per station: the least-squares coefficients of its daily trips over its ``n_days`` with trips, and the
+    ``rmse``. Sizes under 1e-6 are given as 0. A station that lacks days of some kind, such as one that opened later,
+    has no unique fit and gets nulls.
     """
     days = with_holiday_flag(station_daily_usage(spark, data_dir, opening), holidays(spark, data_dir))
     terms = {"weekend": is_weekend("trip_date"), "holiday": F.col("is_holiday"), "opening": F.col("after_opening")}
@@ -131,7 +156,11 @@ def station_usage_model(spark: SparkSession, data_dir: str, opening: date = OPEN
 
 
 def approx_station_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different riders use each station, per month and, by merging the months' sketches, in all."""
+    """Gauge each station's reach in people, without shuffling every pair of station and rider.
+
+    One row per station and ``trip_period``, which is a month or ``all``: the exact ``trip_count`` and the distinct
+    ``riders``, estimated to about 1% by sketches. The figure for ``all`` merges the months' sketches.
+    """
     visits = station_visits(repaired_trips(spark, data_dir))
     months = visits.groupBy("station_id", F.trunc(trip_date(), "month").alias("month")).agg(
         F.count("*").alias("trip_count"), F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch")

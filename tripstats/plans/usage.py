@@ -14,28 +14,39 @@ ALL_DAYS, NO_HOLIDAYS = "all_days", "no_holidays"
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips that start on each day, to show how usage develops."""
+    """Follow the growth of the network: the number of trips that start on each day.
+
+    One row per ``trip_date`` with its weekday's number and name. Incomplete trips count too.
+    """
     days = logged_trips(spark, data_dir).groupBy(trip_date()).agg(F.count("*").alias("trip_count"))
     weekday = F.dayofweek("trip_date")
     return days.select("trip_date", weekday.alias("weekday"), weekday_name(weekday).alias("weekday_name"), "trip_count")
 
 
 def monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips in each month of the year, pooling the years, to show the seasons."""
+    """Compare the seasons: the number of trips that start in each month of the year.
+
+    One row per ``month_no`` that has trips, with its name. The same month of different years is pooled.
+    """
     months = logged_trips(spark, data_dir).groupBy(F.month("start_ts").alias("month_no")).count()
     return months.select("month_no", month_name("month_no").alias("month_name"), F.col("count").alias("trip_count"))
 
 
 def non_holiday_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trips that don't start on a holiday."""
+    """Keep only the trips that start on an ordinary day, for analyses that holidays would distort.
+
+    One row per trip with its rider, start and ``trip_date``. Weekends stay, and a holiday applies to its own year only.
+    """
     trips = logged_trips(spark, data_dir).select("trip_id", "user_id", "start_ts", trip_date())
     return without_holidays(trips, holidays(spark, data_dir))
 
 
 def weekday_usage_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
-    """Estimate each weekday's mean daily trips with a confidence interval, to show weekly seasonality.
+    """Show the weekly rhythm: how many trips to expect on each weekday, and how sure that figure is.
 
-    ``sort_position`` runs from Saturday back to Sunday, the order in which a horizontal chart stacks them.
+    One row per weekday: its ``n_days``, ``mean_trips``, and the Student t interval of that mean, which is null for a
+    single day or constant counts. ``sort_position`` runs from Saturday back to Sunday, the order in which a horizontal
+    chart stacks its rows.
     """
     intervals = _trips_per_weekday(daily_trip_counts(spark, data_dir), level)
     return slice_rows(intervals, [-F.col("weekday")], 7).select(
@@ -44,19 +55,31 @@ def weekday_usage_intervals(spark: SparkSession, data_dir: str, level: float = 0
 
 
 def weekday_usage_intervals_no_holidays(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
-    """Estimate each weekday's mean daily trips with a confidence interval, leaving out the holidays."""
+    """Show the weekly rhythm of ordinary days, since holidays pull their weekday's mean down.
+
+    The rows are those of ``weekday_usage_intervals`` after the holidays are dropped, without ``sort_position``.
+    """
     return _trips_per_weekday(without_holidays(daily_trip_counts(spark, data_dir), holidays(spark, data_dir)), level)
 
 
 def weekday_rider_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
-    """Estimate each weekday's mean number of distinct riders per day, with a confidence interval."""
+    """Show the weekly rhythm in people rather than trips, so that a few heavy users can't set it.
+
+    One row per weekday: its ``n_days``, the mean of its exact daily numbers of distinct riders, ``mean_riders``, and
+    the Student t interval of that mean.
+    """
     days = logged_trips(spark, data_dir).groupBy(trip_date()).agg(F.count_distinct("user_id").alias("riders"))
     intervals = mean_interval(days.withColumn("weekday", F.dayofweek("trip_date")), "riders", ["weekday"], level)
     return intervals.withColumnsRenamed({"n": "n_days", "mean": "mean_riders"})
 
 
 def weekday_interval_overlap(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
-    """Tell which weekdays differ in usage, by whether their intervals overlap, with and without the holidays."""
+    """Compare the usage of every two weekdays, once over ``all_days`` and once with ``no_holidays``.
+
+    One row per ``day_set`` and pair of weekdays: ``mean_diff``, the later one's mean daily trips minus the earlier
+    one's, and whether their confidence intervals overlap. Intervals that don't overlap mark a clear difference; an
+    undefined one gives null.
+    """
     return level_pairs(_intervals_by_day_set(spark, data_dir, level), "weekday", ["day_set"]).select(
         "day_set",
         F.col("a.weekday").alias("weekday_a"),
@@ -67,7 +90,11 @@ def weekday_interval_overlap(spark: SparkSession, data_dir: str, level: float =
 
 
 def holiday_effect_by_weekday(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
-    """Measure how much removing the holidays changes each weekday's mean usage, and whether the intervals part."""
+    """See whether holidays matter for the weekly rhythm: each weekday's mean with and without them.
+
+    One row per weekday: its ``holidays_removed``, both means of daily trips, the ``mean_change`` from dropping the
+    holidays, and whether the two confidence intervals overlap.
+    """
     interval = F.struct("n", "mean", "ci_low", "ci_high")
     sides = [
         F.any_value(F.when(F.col("day_set") == name, interval), True).alias(name) for name in (ALL_DAYS, NO_HOLIDAYS)

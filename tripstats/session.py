@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that keeps this session's cluster busy, even while its executors are still starting."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tripstats").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

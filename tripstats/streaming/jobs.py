@@ -37,10 +37,11 @@ FILES_PER_BATCH = 1000
 def stream_clean_trips(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Clean trips as they arrive, and append each distinct trip once to the table ``distinct_trips``.
+    """Grow the table ``distinct_trips``, in which a trip appears once however often it is logged.
 
-    Copies can arrive any time apart, so streaming state would grow with the log. Instead each stored trip carries a
-    fingerprint of its logged values, and a batch is checked against the stored months that it touches.
+    Rows that are equal in all but ``trip_id`` are one trip. It is stored with its rider, start, date, repaired station
+    ids and ``minutes``. Copies can arrive any time apart, so streaming state would grow with the log. Instead each
+    stored trip carries a fingerprint, and a batch is checked against the stored months that it touches.
     """
     trips = with_fingerprint(stream_table(spark, data_dir, "trips", files_per_batch), LOGGED_COLUMNS)
     cleaned = clean(trips, read_table(spark, data_dir, "station_fixes")).select(
@@ -62,7 +63,10 @@ def stream_clean_trips(
 def stream_daily_trip_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the table ``live_daily_counts`` current; a late trip raises the count of the day on which it started."""
+    """Feed a usage dashboard through the table ``live_daily_counts``.
+
+    One row per ``trip_date`` with its ``trip_count``. A late trip raises the count of the day on which it started.
+    """
     trips = stream_table(spark, data_dir, "trips", files_per_batch)
     days = trips.groupBy(trip_date()).agg(F.count("*").alias("trip_count"))
     return keep_current(days, ["trip_date"], store_path(spark, store_dir, "live_daily_counts"))
@@ -71,7 +75,11 @@ def stream_daily_trip_counts(
 def stream_missing_monitor(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Watch, month by month in the table ``live_missing_values``, for origin stations that lose ids or durations."""
+    """Notice a faulty dock early, through the table ``live_missing_values``.
+
+    One row per month and origin name as logged: its ``trip_count``, those with a ``missing_id`` or
+    ``missing_duration``, and ``duration_completeness``, which is one minus missing over present durations.
+    """
     trips = stream_table(spark, data_dir, "trips", files_per_batch)
     no_duration = F.count_if(~has_clock("duration_text"))
     months = trips.groupBy(year_month("start_ts").alias("trip_month"), "origin_name").agg(
@@ -86,9 +94,9 @@ def stream_missing_monitor(
 def stream_route_slow_share(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep every route's share of slow trips, and its test, current in the table ``live_slow_shares``.
+    """Maintain the counts and p-values of ``route_slow_share_test`` in the table ``live_slow_shares``.
 
-    Only the routes that a batch changes are tested again.
+    One row per route. Only the routes that a batch changes are tested again.
     """
     trips = timed(on_known_routes(_repaired_stream(spark, data_dir, files_per_batch)))
     return keep_current(
@@ -102,7 +110,11 @@ def stream_route_slow_share(
 def stream_rider_speed(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep each rider's distance and mean speeds current in the table ``live_rider_speeds``."""
+    """Maintain every rider's personal totals in the table ``live_rider_speeds``.
+
+    One row per rider who has trips with a positive speed: their number, ``total_km``, and both means of
+    ``rider_mean_speed``. A trip is measured by the distances that are known when it arrives.
+    """
     distances = latest_distances(read_table(spark, data_dir, "route_responses"))
     trips = with_speed(one_way(_repaired_stream(spark, data_dir, files_per_batch)), distances).filter(F.col("kmh") > 0)
     usable_trips, *speeds = mean_speeds()
@@ -113,10 +125,11 @@ def stream_rider_speed(
 def stream_unregistered_riders(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the table ``live_unregistered_riders`` of those who ride unregistered, removing each when they register.
+    """Maintain the table ``live_unregistered_riders``, of riders to follow up because they never registered.
 
-    Both streams feed one aggregation per rider, so it doesn't matter which side arrives first, and unlike a
-    stream-stream join nothing is buffered per trip.
+    One row per such rider, with their ``trip_count`` and first and last start; a registration removes the row. Both
+    streams feed one aggregation per rider, so it doesn't matter which side arrives first, and unlike in a stream-stream
+    join nothing is buffered per trip.
     """
     trips = stream_table(spark, data_dir, "trips", files_per_batch).select("user_id", "start_ts")
     signups = stream_table(spark, data_dir, "registrations", files_per_batch).select("user_id", "reg_id")
