@@ -1,4 +1,5 @@
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
@@ -16,6 +17,11 @@ from tripstats.sources.tables import SCHEMAS
 
 BUILT_DATASETS = {"awkward": awkward_tables, "empty": dict}
 DEFAULT_DATASETS = ("sf0.001", "awkward")
+UNSCALABLE_STEPS = {
+    "cross join": "CartesianProduct|BroadcastNestedLoopJoin",
+    "row-at-a-time Python": "BatchEvalPython",
+    "window without a partition": r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )",
+}
 
 
 def pytest_addoption(parser):
@@ -46,7 +52,8 @@ def spark(request, tmp_path_factory):
         "spark.sql.crossJoin.enabled": "false",
     }
     settings |= dict(setting.split("=", 1) for setting in request.config.getoption("conf", None) or ())
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -123,6 +130,5 @@ def outcomes(request, spark, folder_of):
 def result(outcomes, job, dataset):
     """The rows that the test's job returns for its dataset, from a plan without steps that can't scale."""
     table, plan = outcomes(job, dataset)
-    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert step not in plan
+    assert [name for name, step in UNSCALABLE_STEPS.items() if re.search(step, plan)] == []
     return table.to_pylist()

@@ -61,7 +61,8 @@ def test_welch_intervals_of_worked_examples(spark, difference, t, dof, interval)
 def test_welch_alternatives_mirror_each_other(frame):
     x, y = [4.0, 6.5, 7.0, 9.0], [1.0, 2.0, 6.0]
     rows = frame(
-        [(True, v) for v in x] + [(False, v) for v in y] + [(None, 99.0), (True, None)], "side boolean, v double"
+        [(True, v) for v in x] + [(False, v) for v in y] + [(None, 99.0), (True, None), (False, math.nan)],
+        "side boolean, v double",
     )
     expected = textbook.welch(x, y)
     greater = welch_test(rows, "v", F.col("side"), alternative="greater", level=0.975).first()

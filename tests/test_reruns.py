@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support.awkward import UNKNOWN
 from tests.support.compare import assert_same_rows, rows_of
@@ -18,6 +19,7 @@ from tests.support.tables import (
     trip,
     write_tables,
 )
+from tripstats.operators.resolver import resolve_once
 from tripstats.plans import history, ingest, riders, speeds
 from tripstats.storage.table import StoredTable
 
@@ -153,3 +155,16 @@ def test_distances_are_asked_for_once_per_pair_across_runs(spark, tmp_path, stor
     assert run("first", [2, 2, 2, 4]) == [(2, 3, 200), (4, 1, None)]
     assert run("second", [2, 3, 3, 4]) == [(2, 1, 200), (3, 2, 300), (4, 1, None)]
     assert sorted(log.read_text().split()) == ["2", "3", "4", "4"]
+
+
+def test_resolving_survives_failed_tasks_and_keeps_finished_instalments(spark, store):
+    def flaky(keys):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+        return keys.id * 1.0
+
+    with stop_while_writing("answers", after=1):
+        resolve_once(spark.range(40), flaky, "answer", f"{store}/answers", keys_per_write=20)
+    answers = dict(resolve_once(spark.range(40), lambda keys: -keys.id - 1, "answer", f"{store}/answers").collect())
+    kept = [key for key, value in answers.items() if value == key]
+    assert 0 < len(kept) < 40 == len(answers) == StoredTable(spark, f"{store}/answers").read().count()

@@ -34,7 +34,7 @@ def test_partitions_are_read_and_replaced_on_their_own(spark, tmp_path):
     table.replace(spark.range(4))
     table.append(spark.range(4, 6))
     table.replace_partitions(spark.range(9, 10))
-    assert ids(table.read()) == [0, 2, 4, 9]
+    assert ids(StoredTable(spark, table.path).read()) == [0, 2, 4, 9]
     assert ids(table.read(table.partitions_of(spark.range(1)))) == [0, 2, 4]
 
 

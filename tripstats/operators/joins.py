@@ -21,6 +21,7 @@ def join_lookup(
     how: str = "left",
     null_safe: bool = False,
     spread_by: Sequence[str] | None = None,
+    measure_on: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``facts`` to ``lookup``, and drop the lookup's key columns.
 
@@ -29,7 +30,8 @@ def join_lookup(
 
     The lookup is broadcast only if it is within the session's broadcast threshold. One that looks larger is first
     written out, which tells its real size. Beyond the threshold both sides are shuffled, and the facts of each busy
-    key are dealt over several tasks by their ``spread_by`` columns, ideally a row id (by default, all columns).
+    key are dealt over several tasks by their ``spread_by`` columns, ideally a row id (by default, all columns). Busy
+    keys are found by one count over the facts, or over ``measure_on``, a cheaper table with about the same keys.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join is left, inner, left_semi or left_anti, not {how!r}")
@@ -48,7 +50,7 @@ def join_lookup(
     if small:
         joined = facts.join(F.broadcast(lookup), F.expr(match), how)
     else:
-        facts, lookup = _salt(facts, lookup, list(keys), spread_by or facts.columns)
+        facts, lookup = _salt(facts, lookup, list(keys), spread_by or facts.columns, measure_on or facts)
         joined = facts.join(lookup, F.expr(f"{match} AND _salt = _lookup_salt"), how)
     return joined.drop("_salt", "_lookup_salt", *(f"_lookup_{name}" for name in keys))
 
@@ -60,16 +62,16 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def _salt(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], measure_on: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact one of its key's salts, and repeat each lookup row for all of them."""
     fact_slot = F.pmod(F.xxhash64(*keys), F.lit(LOAD_SLOTS))
     lookup_keys = [F.col(f"_lookup_{name}").try_cast(facts.schema[name].dataType) for name in keys]
     lookup_slot = F.pmod(F.xxhash64(*lookup_keys), F.lit(LOAD_SLOTS))
-    if facts.isStreaming:
+    if measure_on.isStreaming:
         splits = F.lit(STREAM_SPLITS)
     else:
-        busy = F.broadcast(_busy_slots(facts, fact_slot))
+        busy = F.broadcast(_busy_slots(measure_on, fact_slot))
         facts = facts.join(busy, fact_slot == F.col("_slot"), "left")
         lookup = lookup.join(busy, lookup_slot == F.col("_slot"), "left")
         splits = F.coalesce("_splits", F.lit(1))
@@ -94,3 +96,16 @@ def attach_summary(
     if by:
         return join_lookup(rows, summary, by, null_safe=True, spread_by=spread_by)
     return rows.withColumn("_summary", summary.select(F.struct("*")).scalar()).select(*rows.columns, "_summary.*")
+
+
+def not_among(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch, one per never-null key, whose key a much larger history doesn't hold.
+
+    A plain anti-join would shuffle the whole history. If the batch's keys can be broadcast, the history is first cut
+    down to them where it lies.
+    """
+    keys = list(keys)
+    known, asked = history.select(*keys), batch.select(*keys)
+    if not fits_broadcast(known) and fits_broadcast(asked):
+        known = known.join(F.broadcast(asked), keys, "left_semi")
+    return batch.join(known.distinct(), keys, "left_anti").select(*batch.columns)

@@ -14,8 +14,8 @@ from tripstats.functions import ColumnOrName, as_column
 
 
 def moments(value: ColumnOrName) -> Column:
-    """The aggregate that gives the moments of a group's non-null values."""
-    value = as_column(value).cast("double")
+    """The aggregate that gives the moments of a group's values, leaving out null and NaN."""
+    value = F.nanvl(as_column(value).cast("double"), F.lit(None))
     n = F.count(value)
     return _pack(n, F.sum(value), F.min(value), F.max(value), F.var_pop(value) * n)
 

@@ -27,14 +27,18 @@ def binomial_test(
     alternative = Alternative(alternative)
     successes, n = F.when(F.col("n") > 0, F.col("successes")), F.col("n")
     failures, tail = n - successes, alternative.tail_mass(level)
-    low = F.when(successes == 0, 0.0).otherwise(beta_quantile(tail, successes, failures + 1))
-    high = F.when(failures == 0, 1.0).otherwise(beta_quantile(1 - tail, successes + 1, failures))
     if alternative is Alternative.LESS:
-        p_value, low = binomial_cdf(successes, n, chance), F.lit(0.0)
+        p_value = binomial_cdf(successes, n, chance)
     elif alternative is Alternative.GREATER:
-        p_value, high = binomial_cdf(failures, n, 1 - chance), F.lit(1.0)
+        p_value = binomial_cdf(failures, n, 1 - chance)
     else:
         p_value = binomial_two_sided(successes, n, chance)
+
+    low, high = F.lit(0.0), F.lit(1.0)
+    if alternative is not Alternative.LESS:
+        low = F.when(successes > 0, beta_quantile(tail, successes, failures + 1)).otherwise(low)
+    if alternative is not Alternative.GREATER:
+        high = F.when(failures > 0, beta_quantile(1 - tail, successes + 1, failures)).otherwise(high)
     return counts.withColumns(
         {"share": F.try_divide(successes, n), "p_value": floored(p_value), "ci_low": low, "ci_high": high}
     )

@@ -89,10 +89,13 @@ def latest_registrations(registrations: DataFrame, attributes: Sequence[str]) ->
     return last_per_key(narrow, ["user_id"], REGISTRATION_ORDER).drop(*REGISTRATION_ORDER)
 
 
-def with_rider_age(trips: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The trips of riders whose last registration states a plausible ``age``, with that age."""
+def with_rider_age(trips: DataFrame, registrations: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """The trips of riders whose last registration states a plausible ``age``, with that age.
+
+    If the trips are costly to compute, pass the plain ``log`` that they come from to find the busy riders in.
+    """
     ages = latest_registrations(registrations, ["age"]).filter(F.col("age") <= MAX_PLAUSIBLE_AGE)
-    return join_lookup(trips, ages, ["user_id"], "inner", spread_by=["trip_id"])
+    return join_lookup(trips, ages, ["user_id"], "inner", spread_by=["trip_id"], measure_on=log)
 
 
 def with_speed(trips: DataFrame, distances: DataFrame) -> DataFrame:

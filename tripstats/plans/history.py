@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstats.functions.dates import year_month
-from tripstats.operators.joins import join_lookup
+from tripstats.operators.joins import join_lookup, not_among
 from tripstats.operators.keys import last_per_key
 from tripstats.operators.trips import CORRECTED_ATTRIBUTES, ENDS, clean, repair_stations, trip_date
 from tripstats.plans.inputs import delivered_lines, logged_trips
@@ -80,8 +80,7 @@ def merge_delivery(history: StoredTable, lines: DataFrame) -> None:
 
     delivered = materialize(accepted)
     nearby = history.read(history.partitions_of(delivered)).withColumn("origin_name", F.trim("origin_name"))
-    known = nearby.select(*TRIP_IDENTITY).distinct()
-    new = last_per_key(delivered, TRIP_IDENTITY, PLACE).join(known, list(TRIP_IDENTITY), "left_anti")
+    new = not_among(last_per_key(delivered, TRIP_IDENTITY, PLACE), nearby, TRIP_IDENTITY)
 
     last_id = history.read().agg(F.zeroifnull(F.max("trip_id"))).scalar()
     turn = F.row_number().over(Window.partitionBy("lane").orderBy(*PLACE)).cast("long")

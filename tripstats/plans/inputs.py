@@ -32,7 +32,8 @@ def origin_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_age(trips: DataFrame, data_dir: str) -> DataFrame:
     """Those of the trips whose rider has a plausible ``age``, with that age."""
-    return with_rider_age(trips, read_table(trips.sparkSession, data_dir, "registrations"))
+    spark = trips.sparkSession
+    return with_rider_age(trips, read_table(spark, data_dir, "registrations"), logged_trips(spark, data_dir))
 
 
 def measured_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import SparkSession
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
-    system, path = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with the prefix; none if the folder doesn't exist."""
+    system, pattern = _locate(spark, f"{folder}/{prefix}*")
+    return sorted(entry.getPath().getName() for entry in system.globStatus(pattern))
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

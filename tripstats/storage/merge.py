@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tripstats.operators.joins import not_among
 from tripstats.operators.keys import last_per_key
 from tripstats.storage.table import StoredTable
 
@@ -13,10 +14,7 @@ def not_yet_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str]) ->
 
     Only the partitions in which the rows fall are read, so the key must determine the partition.
     """
-    if not table.exists():
-        return rows
-    stored = table.read(table.partitions_of(rows)).select(*keys)
-    return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+    return not_among(rows, table.read(table.partitions_of(rows)), keys) if table.exists() else rows
 
 
 def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:

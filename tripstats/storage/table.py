@@ -31,7 +31,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 class StoredTable:
     """A table under ``path``, optionally split into folders by the never-null string ``partition_by``.
 
-    With a ``schema`` the table reads as empty before its first write.
+    Readers need only the path. With a ``schema`` the table reads as empty before its first write.
     """
 
     def __init__(
@@ -96,11 +96,7 @@ class StoredTable:
         folders: dict[str, list[str]] = {}
         for write in self.live_writes():
             root = f"{self.path}/{write}"
-            if self.partition_by is None:
-                parts = [""]
-            else:
-                parts = [name for name in list_names(self.spark, root) if name.startswith("part=")]
-            for part in parts:
+            for part in list_names(self.spark, root, "part=") or [""]:
                 partition = unquote(part.removeprefix("part="))
                 kept = folders.get(partition, []) if ".append." in write else []
                 folders[partition] = [*kept, f"{root}/{part}"]
