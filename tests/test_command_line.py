@@ -1,6 +1,7 @@
 """The command line runs a job with its parameters, and explains what it can't."""
 
 import csv
+import re
 from datetime import datetime
 
 import pytest
@@ -18,6 +19,13 @@ def test_a_result_is_written_with_the_given_parameters(tmp_path):
     assert {(row["trip_date"], row["after_opening"]) for row in rows} == {("2018-03-05", "0"), ("2018-03-06", "1")}
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_result_is_filtered_sorted_and_printed(tmp_path, capsys):
+    data = write_tables(tmp_path, trips=[trip(month, datetime(2018, month, 1)) for month in (9, 2, 4)])
+    main(["monthly_trip_counts", data, "--where", "month_no > 2", "--order-by", "month_no"])
+    assert re.findall("February|April|September", capsys.readouterr().out) == ["April", "September"]
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"),
     [(["--store", "x"], "no parameter store_dir"), (["--set", "bins=many"], "can't read 'many'")],

@@ -45,6 +45,11 @@ def test_a_stop_neither_loses_nor_doubles_trips(spark, tmp_path, sql_on, job, ta
     assert_same_rows(rows_of(job(spark, data, store)), sql_on(data, job_sql(job.__name__)))
 
 
+def test_a_wrong_input_folder_is_not_mistaken_for_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="trips.parquet"):
+        stream_daily_trip_counts(spark, str(tmp_path / "nowhere"))
+
+
 def test_compaction_keeps_the_latest_rows_and_forgets_removed_keys(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "WRITES_BEFORE_COMPACTION", 3)
     table = sinks.LiveTable(spark, str(tmp_path), ["k"])

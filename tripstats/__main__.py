@@ -8,6 +8,7 @@ from datetime import date
 
 from tripstats.catalog import JOBS
 from tripstats.session import build_session
+from tripstats.sources.tables import check_tables, present_tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -20,7 +21,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
-    result = job(build_session(options.master), options.input, **parameters)
+    spark = build_session(options.master)
+    check_tables(spark, options.input, present_tables(spark, options.input))
+    result = job(spark, options.input, **parameters)
+    if options.where:
+        result = result.filter(options.where)
+    if options.order_by:
+        result = result.orderBy(*options.order_by)
     if options.output:
         result.write.format(options.format).option("header", True).save(options.output)
     else:
@@ -32,12 +39,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tripstats",
         description="Profile, repair and analyse a trip log with Spark.",
-        epilog=f"jobs:\n{purposes}",
+        epilog=f"jobs:\n{purposes}".replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
     parser.add_argument("input", help="the folder that holds the input tables")
     parser.add_argument("--store", help="the folder in which the job keeps its tables between runs")
+    parser.add_argument("--where", metavar="CONDITION", help="keep only the result rows that meet this SQL condition")
+    parser.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result by these columns")
     parser.add_argument("--output", help="a new folder for the result; without it, the first rows are printed")
     parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="the output's format")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to print")

@@ -50,7 +50,8 @@ def join_lookup(
     if small:
         joined = facts.join(F.broadcast(lookup), F.expr(match), how)
     else:
-        facts, lookup = _salt(facts, lookup, list(keys), spread_by or facts.columns, measure_on or facts)
+        measured = facts if measure_on is None else measure_on
+        facts, lookup = _salt(facts, lookup, list(keys), spread_by or facts.columns, measured)
         joined = facts.join(lookup, F.expr(f"{match} AND _salt = _lookup_salt"), how)
     return joined.drop("_salt", "_lookup_salt", *(f"_lookup_{name}" for name in keys))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstats.storage.merge import not_yet_stored
+from tripstats.operators.merge import not_yet_stored
 from tripstats.storage.table import StoredTable
 from tripstats.storage.workspace import materialize
 

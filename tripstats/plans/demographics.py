@@ -13,6 +13,7 @@ from tripstats.functions.dates import is_weekend
 from tripstats.functions.durations import in_minutes
 from tripstats.operators.anova import level_moments, one_way_anova, tukey_hsd
 from tripstats.operators.binning import equal_share_breaks, with_bands
+from tripstats.operators.joins import join_lookup
 from tripstats.operators.means import welch_test
 from tripstats.operators.moments import moments, pool_moments
 from tripstats.operators.quantiles import frequency_table
@@ -48,8 +49,9 @@ def trips_with_age_band(spark: SparkSession, data_dir: str, bands: int = AGE_BAN
     and the label ``age_band``. There are fewer than ``bands`` if one age spans several cut points.
     """
     trips = with_age(logged_trips(spark, data_dir).select("trip_id", "user_id"), data_dir)
-    breaks = equal_share_breaks(frequency_table(trips, "age"), "age", bands)
-    return with_bands(trips, "age", breaks).withColumnRenamed("band", "age_band")
+    ages = materialize(frequency_table(trips, "age"))
+    banded = with_bands(ages.select("age"), "age", equal_share_breaks(ages, "age", bands))
+    return join_lookup(trips, banded.withColumnRenamed("band", "age_band"), ["age"], spread_by=["trip_id"])
 
 
 def age_band_anova(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tripstats.functions.dates import year_month
 from tripstats.operators.joins import join_lookup, not_among
 from tripstats.operators.keys import last_per_key
+from tripstats.operators.merge import insert_new
 from tripstats.operators.trips import CORRECTED_ATTRIBUTES, ENDS, clean, repair_stations, trip_date
 from tripstats.plans.inputs import delivered_lines, logged_trips
 from tripstats.sources.csv_lines import PLACE, read_by_position
 from tripstats.sources.tables import LOGGED_COLUMNS, LOGGED_TRIP, read_table
-from tripstats.storage.merge import insert_new
 from tripstats.storage.table import StoredTable
 from tripstats.storage.workspace import materialize, store_path
 

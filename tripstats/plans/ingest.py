@@ -7,6 +7,7 @@ jobs read the input folder's tables of delivered lines, or the files below ``csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstats.operators.merge import insert_new, upsert_latest
 from tripstats.operators.trips import COORDINATES
 from tripstats.plans.inputs import delivered_lines
 from tripstats.sources.csv_lines import PLACE, SortedLines, find_problems, infer_column_types, read_by_position
@@ -14,7 +15,6 @@ from tripstats.sources.holidays import holiday_dates, rejected_holidays
 from tripstats.sources.routes import RESPONSE_ORDER, read_answers, usable_answers
 from tripstats.sources.signups import read_signups, signup_time
 from tripstats.sources.tables import LOGGED_TRIP, read_table
-from tripstats.storage.merge import insert_new, upsert_latest
 from tripstats.storage.table import StoredTable
 from tripstats.storage.workspace import materialize, store_path
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tripstats.functions.dates import year_month
 from tripstats.operators.binning import with_bands
 from tripstats.operators.keys import conflicting_keys, unmatched_key_audit
+from tripstats.operators.merge import upsert_latest
 from tripstats.operators.trips import AGE_BREAKS, COMPARED_GENDERS, REGISTRATION_ORDER, latest_registrations
 from tripstats.plans.inputs import logged_trips
 from tripstats.sources.signups import SIGNUP_LAYOUTS, signup_time
 from tripstats.sources.tables import read_table
-from tripstats.storage.merge import upsert_latest
 from tripstats.storage.table import StoredTable
 from tripstats.storage.workspace import store_path
 

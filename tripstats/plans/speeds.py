@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstats.functions.aggregates import weighted_harmonic_mean
 from tripstats.functions.durations import in_minutes
 from tripstats.functions.routing import request_text
 from tripstats.numerics.geography import great_circle_metres
@@ -44,11 +45,17 @@ def speed_by_gender_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     distance-weighted mean, and ``arithmetic_kmh`` to show how much a plain mean overstates.
     """
     trips = measured_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
-    trips = with_bands(with_age(trips, data_dir).filter(F.col("age") > AGE_BREAKS[0]), "age", AGE_BREAKS)
-    speeds = trips.groupBy("gender", "band").agg(*mean_speeds(), F.avg("kmh").alias("arithmetic_kmh"))
-    # For equal speeds the two means are equal too, and rounding must not put the arithmetic one below.
-    speeds = speeds.withColumn("arithmetic_kmh", F.greatest("arithmetic_kmh", "harmonic_kmh"))
-    return speeds.withColumnsRenamed({"band": "age_band", "usable_trips": "n"})
+    by_age = with_age(trips, data_dir).filter(F.col("age") > AGE_BREAKS[0]).groupBy("gender", "age").agg(
+        *mean_speeds(), F.sum("metres").alias("metres"), F.sum("kmh").alias("kmh")
+    )
+    n, harmonic = F.sum("usable_trips"), weighted_harmonic_mean("harmonic_kmh", "usable_trips")
+    return with_bands(by_age, "age", AGE_BREAKS).groupBy("gender", F.col("band").alias("age_band")).agg(
+        n.alias("n"),
+        harmonic.alias("harmonic_kmh"),
+        weighted_harmonic_mean("weighted_kmh", "metres").alias("weighted_kmh"),
+        # For equal speeds the two means are equal too, and rounding must not put the arithmetic one below.
+        F.greatest(F.sum("kmh") / n, harmonic).alias("arithmetic_kmh"),
+    )
 
 
 def pending_route_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tripstats.storage.files import list_names
+
 _INT, _LONG, _DOUBLE, _TEXT, _TIME = T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
 
 
@@ -43,13 +45,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the input tables that a folder holds."""
+    entries = list_names(spark, data_dir)
+    return [name for name in SCHEMAS if f"{name}.parquet" in entries]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema, so no file is opened before a job runs."""
+    """An input table with its declared schema, so no file is opened before a job runs.
+
+    A column that the files lack reads as null. Use ``check_tables`` to rule that out.
+    """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its present and future files, with its declared schema."""
+    if name not in present_tables(spark, data_dir):
+        raise FileNotFoundError(f"no table at {table_path(data_dir, name)}")
     # A stream can't be pointed at a single file, but it can at a pattern that matches a file or a folder alike.
     pattern = f"{data_dir}/{{{name}}}.parquet"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -2,7 +2,8 @@
 
 A call processes the files that have arrived since the last call with the same ``store_dir`` and returns the table as
 it then stands, so a scheduler can run it at any interval. Trips arrive up to months late and must still count, so no
-job has a watermark. Their state is one row per day, station, route or rider, never per trip.
+job has a watermark. Their state is one row per day, station, route or rider, never per trip, and the
+session of ``tripstats.session`` keeps it in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tripstats.functions.dates import year_month
 from tripstats.functions.durations import has_clock
 from tripstats.operators.columns import FINGERPRINT, with_fingerprint
+from tripstats.operators.merge import insert_new
 from tripstats.operators.profile import completeness
 from tripstats.operators.trips import (
     ROUTE,
@@ -26,7 +28,6 @@ from tripstats.operators.trips import (
 from tripstats.plans.slow_trips import count_slow_trips, slow_share_tests
 from tripstats.sources.routes import latest_distances
 from tripstats.sources.tables import LOGGED_COLUMNS, read_table, stream_table
-from tripstats.storage.merge import insert_new
 from tripstats.storage.table import StoredTable
 from tripstats.storage.workspace import store_path
 from tripstats.streaming.sinks import keep_current, process_available
