@@ -8,14 +8,20 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import awkward_tables, with_equal_durations, with_one_trip, with_only_nulls
 from tests.support.tables import write_tables
 from tripstats.catalog import JOBS
 from tripstats.definitions import with_views
 from tripstats.session import build_session
 from tripstats.sources.tables import SCHEMAS
 
-BUILT_DATASETS = {"awkward": awkward_tables, "empty": dict}
+BUILT_DATASETS = {
+    "awkward": awkward_tables,
+    "empty": dict,
+    "single": with_one_trip,
+    "constant": with_equal_durations,
+    "nulls": with_only_nulls,
+}
 DEFAULT_DATASETS = ("sf0.001", "awkward")
 UNSCALABLE_STEPS = {
     "cross join": "CartesianProduct|BroadcastNestedLoopJoin",

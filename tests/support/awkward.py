@@ -8,6 +8,10 @@ from tripstats.sources.tables import LOGGED_COLUMNS
 
 NAN = float("nan")
 UNKNOWN = {"id": None, "lon": None, "lat": None, "address": None}
+NEVER_NULL = {
+    "trip_id", "user_id", "start_ts", "origin_name", "dest_name", "reg_id", "file_year",
+    "response_id", "fetched_at", "file_name", "line_no", "feed_year",
+}
 
 
 def awkward_tables():
@@ -26,6 +30,27 @@ def awkward_tables():
     }
 
 
+def with_one_trip():
+    """The same input with a single trip, which starts on a holiday."""
+    return awkward_tables() | {"trips": [trip(1, datetime(2018, 5, 1, 3))]}
+
+
+def with_equal_durations():
+    """The same input with one duration for all trips, which lies on a histogram edge."""
+    tables = awkward_tables()
+    return tables | {"trips": [row | {"duration_text": "00:10:03"} for row in tables["trips"]]}
+
+
+def with_only_nulls():
+    """The same input with null wherever one is allowed."""
+    tables = awkward_tables()
+    emptied = {
+        name: [{column: value for column, value in row.items() if column in NEVER_NULL} for row in rows]
+        for name, rows in tables.items()
+    }
+    return emptied | {"station_fixes": tables["station_fixes"]}
+
+
 def _trips():
     rng = random.Random(7)
     places = [

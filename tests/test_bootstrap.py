@@ -17,6 +17,7 @@ def groups():
     return {
         "large": list(zip(x, (x * 5 + rng.exponential(300, 300)).round())) + [(30.0, 400.0)] * 150,
         "pair": [(0.1, 0.3), (0.7, 0.2)],
+        "far outlier": [(-2e9, 7.0), (30.0, 5.0), (31.0, 9.0), (33.0, 6.0)],
         "constant": [(30.0, float(y)) for y in range(100)],
         None: [(1.0, 1.0), (2.0, 5.0), (4.0, 2.0), (4.0, 2.0)],
     }

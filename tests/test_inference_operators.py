@@ -65,8 +65,8 @@ def test_welch_alternatives_mirror_each_other(frame):
         "side boolean, v double",
     )
     expected = textbook.welch(x, y)
-    greater = welch_test(rows, "v", F.col("side"), alternative="greater", level=0.975).first()
-    less = welch_test(rows, "v", ~F.col("side"), alternative="less", level=0.975).first()
+    greater = welch_test(rows, "v", F.col("side"), alternative="greater", confidence=0.975).first()
+    less = welch_test(rows, "v", ~F.col("side"), alternative="less", confidence=0.975).first()
     assert (greater.t_stat, greater.p_value, greater.ci_low) == approx(
         [expected[k] for k in ("t_stat", "p_greater", "ci_low")]
     )

@@ -258,7 +258,7 @@ def slow_trip_model(sql):
         sql("SELECT metres / 1000, weekday IN (1, 7), minutes > 15 FROM measured_trips WHERE kmh > 0"), 3
     )
     coefficients, log_loss = [None] * 3, None
-    if is_determined(x):
+    if is_determined(x) and np.ptp(y) > 0:
         fit = np.zeros(3)
         for _ in range(25):
             chance = 1 / (1 + np.exp(-x @ fit))

@@ -114,8 +114,8 @@ def test_route_densities_are_near_the_exact_curves(result, replicates):
 def test_network_interval(result, sql):
     pairs = sorted(tuple(row.values()) for row in sql("SELECT age, seconds FROM aged_trips WHERE seconds IS NOT NULL"))
     (row,) = result
-    if not pairs:
-        assert row == dict(n=0, correlation=None, std_error=None, ci_low=None, ci_high=None)
+    if not pairs or not np.ptp(pairs, axis=0).all():
+        assert row == dict(n=len(pairs), correlation=None, std_error=None, ci_low=None, ci_high=None)
         return
     ideal = np.concatenate([resampled_correlations(pairs, 50, seed) for seed in range(IDEAL_RESAMPLES // 50)])
     assert row["n"] == len(pairs)
@@ -148,7 +148,7 @@ def test_gender_speed_intervals(result, sql):
         riders = np.array(genders[row["gender"],])
         ideal = np.divide(*(rng.poisson(1, (IDEAL_RESAMPLES, len(riders))) @ riders).T)
         assert (row["riders"], row["weighted_kmh"]) == (len(riders), approx(np.divide(*riders.sum(axis=0))))
-        assert row["std_error"] == approx(ideal.std(), rel=0.1)
+        assert row["std_error"] == approx(np.nanstd(ideal), rel=0.1)
         assert plausible_interval(row, ideal)
 
 

@@ -1,5 +1,6 @@
 """Stored tables show only finished writes, and working files go to the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -26,6 +27,7 @@ def test_only_finished_writes_count_and_readers_keep_their_view(spark, tmp_path)
     assert ids(StoredTable(spark, table.path).read()) == [0, 1, 5]
     table.replace(spark.range(7, 8))
     assert (ids(table.read()), ids(earlier)) == ([7], [0, 1, 5])
+    assert [Path(path).name[:6] for path in table.superseded()] == ["000001", "000001", "000002", "000002"]
 
 
 def test_partitions_are_read_and_replaced_on_their_own(spark, tmp_path):

@@ -26,6 +26,7 @@ _ALL = (
     imports.import_files,
     ingest.trip_csv_ingest,
     ingest.trip_csv_problems,
+    ingest.trip_csv_line_counts,
     ingest.signup_files_ingest,
     ingest.csv_column_types,
     ingest.holiday_calendar_ingest,

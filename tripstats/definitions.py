@@ -2,7 +2,7 @@
 
 They are an executable specification: short enough to read, and written without regard for scale. The tests hold each
 job to its statement. A statement lies in the ``sql`` folder beside its job, and may use the shared views in
-``plans/sql/views``. Jobs that need a distribution function, random draws or a sketch have none.
+``plans/sql/views``. Most jobs that test, fit, resample or sketch have none.
 """
 
 import re

@@ -10,7 +10,7 @@ from statistics import NormalDist
 import numpy as np
 
 
-def cdf(odds, a, b):
+def cdf(odds: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The regularised incomplete beta function; NaN unless both parameters are positive."""
     x, y = 1 / (1 + 1 / odds), 1 / (1 + odds)
     upper = odds > a / b
@@ -20,7 +20,7 @@ def cdf(odds, a, b):
     return np.where(upper, 1 - tail, tail)
 
 
-def quantile_log_odds(probability, a, b):
+def quantile_log_odds(probability: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The log odds of a quantile. The log of the tail is concave in them, so Newton's method always converges."""
     upper = probability > 0.5
     tail, a, b = np.where(upper, (1 - probability, b, a), (probability, a, b))
@@ -36,13 +36,13 @@ def quantile_log_odds(probability, a, b):
     return np.where(upper, -log_odds, log_odds)
 
 
-def binomial_cdf(successes, trials, chance):
+def binomial_cdf(successes: np.ndarray, trials: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """P(X <= successes)."""
     inside = cdf((1 - chance) / chance, trials - successes, successes + 1)
     return np.select([successes < 0, successes >= trials], [0.0, 1.0], inside)
 
 
-def binomial_two_sided(successes, trials, chance):
+def binomial_two_sided(successes: np.ndarray, trials: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """The near tail plus the far tail, whose start is the first outcome past the mean that is no likelier."""
     above = successes > trials * chance
     successes, chance = np.where(above, (trials - successes, 1 - chance), (successes, chance))

@@ -3,7 +3,7 @@
 import numpy as np
 
 
-def trim_until_stable(values, weights, reach):
+def trim_until_stable(values: np.ndarray, weights: np.ndarray, reach: float) -> tuple[int, int, float, float]:
     """Return ``(kept, passes, fence, mean)`` for ascending ``values``.
 
     Trimming only ever shortens the table from above, so a pass is a few binary searches in its running weights.

@@ -1,11 +1,12 @@
 """A distance function that needs no routing service."""
 
 import numpy as np
+import pandas as pd
 
 EARTH_RADIUS_METRES = 6_371_000
 
 
-def great_circle_metres(pairs):
+def great_circle_metres(pairs: pd.DataFrame) -> pd.Series:
     """The haversine distance for each row of a frame that holds the latitude and longitude of both ends."""
     lat1, lon1, lat2, lon2 = (np.radians(pairs[name]) for name in ("origin_lat", "origin_lon", "dest_lat", "dest_lon"))
     haversine = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2

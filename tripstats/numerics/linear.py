@@ -8,7 +8,7 @@ _NO_EIGENVALUE = 1e-11
 _NO_RESIDUAL = 1e-13
 
 
-def unique_inverse(matrix):
+def unique_inverse(matrix: np.ndarray) -> np.ndarray | None:
     """The inverse of a symmetric matrix of products, or None if it is singular whatever the scale of its terms."""
     diagonal = np.diag(matrix)
     if not (np.isfinite(matrix).all() and (diagonal > 0).all()):
@@ -19,14 +19,14 @@ def unique_inverse(matrix):
     return np.linalg.inv(matrix / scale) / scale
 
 
-def symmetric(upper_triangle, size):
+def symmetric(upper_triangle: np.ndarray, size: int) -> np.ndarray:
     """The symmetric matrix with this upper triangle, given row by row."""
     matrix = np.zeros((size, size))
     matrix[np.triu_indices(size)] = upper_triangle
     return matrix + np.triu(matrix, 1).T
 
 
-def least_squares(n, means, covariances):
+def least_squares(n: int, means: np.ndarray, covariances: np.ndarray) -> tuple:
     """Return ``(coefficients, std_errors, r_squared, rmse)`` from moments whose last variable is the response."""
     covariance = symmetric(covariances, len(means))
     varies = np.diag(covariance) > _NO_VARIANCE * means**2

@@ -1,5 +1,6 @@
 """Resampling of one frequency table. A resample is a row of counts: how often each entry was drawn."""
 
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -10,12 +11,12 @@ _COUNTS_PER_SLICE = 1 << 16
 _ROWS_PER_ENTRY = 10
 
 
-def random_stream(*keys):
+def random_stream(*keys: int) -> np.random.Generator:
     """A generator that depends on these integers and nothing else."""
     return np.random.default_rng([int(key) % 2**64 for key in keys])
 
 
-def draw_counts(rng, weights, sizes):
+def draw_counts(rng: np.random.Generator, weights: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """Yield matrices that hold, in turn, one resample with replacement for each of ``sizes``."""
     entries, rows = len(weights), int(weights.sum())
     entry_of_row = np.repeat(np.arange(entries), weights) if rows <= _ROWS_PER_ENTRY * entries else None
@@ -30,7 +31,15 @@ def draw_counts(rng, weights, sizes):
             yield np.bincount(drawn, minlength=len(part) * entries).reshape(-1, entries)
 
 
-def resampled_sums(key, resamples, x, y, weights, shard=0, shard_sizes=None):
+def resampled_sums(
+    key: int,
+    resamples: int,
+    x: np.ndarray,
+    y: np.ndarray,
+    weights: np.ndarray,
+    shard: int = 0,
+    shard_sizes: np.ndarray | None = None,
+) -> np.ndarray:
     """The sums of 1, x, y, xx, xy and yy over one shard of a group: as it is, then in each resample.
 
     All shards of a group repeat the same multinomial split of a resample's draws, so without any exchange they
@@ -45,7 +54,7 @@ def resampled_sums(key, resamples, x, y, weights, shard=0, shard_sizes=None):
     return np.vstack([weights @ terms, *(counts.astype(float) @ terms for counts in drawn)]).ravel()
 
 
-def correlations(sums):
+def correlations(sums: np.ndarray) -> np.ndarray:
     """Pearson's coefficient for each six of ``resampled_sums``; NaN where a variable is constant."""
     n, x, y, xx, xy, yy = sums.reshape(-1, 6).T
     spread_x, spread_y = n * xx - x * x, n * yy - y * y
@@ -53,14 +62,14 @@ def correlations(sums):
     return np.clip((n * xy - x * y) / np.sqrt(np.where(both_vary, spread_x * spread_y, np.nan)), -1, 1)
 
 
-def weighted_median(values, counts):
+def weighted_median(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The median of each resample of ascending ``values``, averaging the middle two."""
     running = counts.cumsum(axis=1)
     size = running[:, -1:]
     return (values[(running > (size - 1) // 2).argmax(axis=1)] + values[(running > size // 2).argmax(axis=1)]) / 2
 
 
-def percentile_point(ordered, probability):
+def percentile_point(ordered: np.ndarray, probability: float) -> float:
     """The point at rank ``(m + 1) * probability``, interpolated on the normal scale (Davison and Hinkley 1997)."""
     m = len(ordered)
     rank = int((m + 1) * probability)
@@ -70,6 +79,6 @@ def percentile_point(ordered, probability):
     return ordered[rank - 1] + (ordered[rank] - ordered[rank - 1]) * (wanted - below) / (above - below)
 
 
-def defined(replicates):
+def defined(replicates: np.ndarray) -> np.ndarray:
     """The finite values of an array of replicates."""
     return replicates[np.isfinite(replicates)]

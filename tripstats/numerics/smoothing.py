@@ -15,7 +15,7 @@ _NO_SPREAD = 1e-9
 _STEPS_TO_BIN = 6
 
 
-def density_curve(values, points):
+def density_curve(values: np.ndarray, points: int) -> tuple[float, float, float, np.ndarray]:
     """Return ``(least, greatest, bandwidth, densities)`` for equally spaced points; densities need some spread."""
     if not values.size:
         return np.nan, np.nan, np.nan, np.full(points, np.nan)

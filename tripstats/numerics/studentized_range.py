@@ -12,7 +12,7 @@ import numpy as np
 _WIDEST_RANGE = 13.5
 
 
-def tail(q, means, dof):
+def tail(q: np.ndarray, means: np.ndarray, dof: np.ndarray) -> np.ndarray:
     """P(Q > q); NaN with under two means or under one degree of freedom."""
     result = np.full(q.size, np.nan)
     for rows, tail_at in _tail_functions(means, dof):
@@ -20,7 +20,7 @@ def tail(q, means, dof):
     return result
 
 
-def quantile(probability, means, dof):
+def quantile(probability: np.ndarray, means: np.ndarray, dof: np.ndarray) -> np.ndarray:
     """The q with P(Q <= q) = probability: bisection on log q, finished by linear interpolation."""
     result = np.full(probability.size, np.nan)
     for rows, tail_at in _tail_functions(means, dof):

@@ -49,8 +49,7 @@ def bootstrap_correlation(
     shards = F.least(F.ceil(F.count("*") / entries_per_task), F.ceil(F.sqrt(F.count("*"))))
     groups = entries.groupBy("group").agg(
         shards.alias("shards"),
-        F.min("x").alias("x0"),
-        F.min("y").alias("y0"),
+        *(F.greatest(F.min(name), F.least(F.max(name), F.lit(0.0))).alias(f"{name}0") for name in ("x", "y")),
         ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
     )
     large = groups.filter(F.col("shards") > 1)
@@ -65,11 +64,14 @@ def bootstrap_correlation(
 
 
 def _correlate_whole_groups(entries: DataFrame, resamples: int, varying_only: bool) -> DataFrame:
-    # Values are taken relative to their group's least, which keeps the sums of squares well conditioned.
+    # Here and in shards, values are taken relative to the point of their group's range that is nearest to zero, which
+    # keeps the sums of squares well conditioned.
     @F.pandas_udf("array<double>")
     def resample_group(key: pd.Series, xs: pd.Series, ys: pd.Series, weights: pd.Series) -> pd.Series:
         return pd.Series([
-            correlations(resampled_sums(k, resamples, x - x.min(), y - y.min(), w))
+            correlations(
+                resampled_sums(k, resamples, x - np.clip(0, x.min(), x.max()), y - np.clip(0, y.min(), y.max()), w)
+            )
             for k, x, y, w in zip(key, xs, ys, weights)
         ])
 

@@ -23,11 +23,11 @@ class Alternative(str, Enum):
     LESS = "less"
     GREATER = "greater"
 
-    def tail_mass(self, level: float) -> float:
-        """The probability beyond each finite end of a confidence interval of this level."""
-        if not 0 < level < 1:
-            raise ValueError(f"a confidence level lies between 0 and 1, not at {level}")
-        return (1 - level) / 2 if self is Alternative.TWO_SIDED else 1 - level
+    def tail_mass(self, confidence: float) -> float:
+        """The probability beyond each finite end of an interval with this confidence level."""
+        if not 0 < confidence < 1:
+            raise ValueError(f"a confidence level lies between 0 and 1, not at {confidence}")
+        return (1 - confidence) / 2 if self is Alternative.TWO_SIDED else 1 - confidence
 
 
 def floored(p_value: Column, floor: float = P_VALUE_FLOOR) -> Column:

@@ -11,11 +11,11 @@ from tripstats.operators.hypotheses import Alternative, floored
 from tripstats.operators.moments import mean_of, moments, variance_of_mean
 
 
-def mean_interval(df: DataFrame, value: ColumnOrName, by: Sequence[str] = (), level: float = 0.95) -> DataFrame:
+def mean_interval(df: DataFrame, value: ColumnOrName, by: Sequence[str] = (), confidence: float = 0.95) -> DataFrame:
     """Each group's ``n``, ``mean`` and Student t interval ``ci_low``, ``ci_high``, which is null if it is constant."""
     sample = F.col("moments")
     dof = F.when(sample["squares"] > 0, sample["n"] - 1)
-    margin = t_quantile(1 - Alternative.TWO_SIDED.tail_mass(level), dof) * F.sqrt(variance_of_mean(sample))
+    margin = t_quantile(1 - Alternative.TWO_SIDED.tail_mass(confidence), dof) * F.sqrt(variance_of_mean(sample))
     mean = mean_of(sample)
     return df.groupBy(*by).agg(moments(value).alias("moments")).select(
         *by,
@@ -37,13 +37,13 @@ def welch_test(
     is_x: Column,
     by: Sequence[str] = (),
     alternative: Alternative | str = Alternative.TWO_SIDED,
-    level: float = 0.95,
+    confidence: float = 0.95,
 ) -> DataFrame:
     """Compare in each group the mean where ``is_x`` is true (x) with the mean where it is false (y).
 
     Rows where it is null belong to neither side. See ``welch_from_moments`` for the result.
     """
-    return welch_from_moments(side_moments(df, value, is_x, by), alternative, level)
+    return welch_from_moments(side_moments(df, value, is_x, by), alternative, confidence)
 
 
 def side_moments(df: DataFrame, value: ColumnOrName, is_x: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +53,7 @@ def side_moments(df: DataFrame, value: ColumnOrName, is_x: Column, by: Sequence[
 
 
 def welch_from_moments(
-    sides: DataFrame, alternative: Alternative | str = Alternative.TWO_SIDED, level: float = 0.95
+    sides: DataFrame, alternative: Alternative | str = Alternative.TWO_SIDED, confidence: float = 0.95
 ) -> DataFrame:
     """Replace ``x_moments`` and ``y_moments`` by Welch's test of x minus y.
 
@@ -83,7 +83,7 @@ def welch_from_moments(
         Alternative.LESS: floored(F.when(t < 0, tail).otherwise(1 - tail)),
         Alternative.GREATER: floored(F.when(t > 0, tail).otherwise(1 - tail)),
     }
-    margin, unbounded = t_quantile(1 - alternative.tail_mass(level), "dof") * error, float("inf") * error
+    margin, unbounded = t_quantile(1 - alternative.tail_mass(confidence), "dof") * error, float("inf") * error
     return tests.withColumns({
         "p_value": p_values[alternative],
         "ci_low": difference - (unbounded if alternative is Alternative.LESS else margin),

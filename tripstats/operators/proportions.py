@@ -17,7 +17,7 @@ def count_successes(df: DataFrame, success: Column, by: Sequence[str] = ()) -> D
 
 
 def binomial_test(
-    counts: DataFrame, chance: float, alternative: Alternative | str = Alternative.TWO_SIDED, level: float = 0.95
+    counts: DataFrame, chance: float, alternative: Alternative | str = Alternative.TWO_SIDED, confidence: float = 0.95
 ) -> DataFrame:
     """Test each row's ``successes`` in ``n`` trials against this chance of success.
 
@@ -26,7 +26,7 @@ def binomial_test(
     _check_chance(chance)
     alternative = Alternative(alternative)
     successes, n = F.when(F.col("n") > 0, F.col("successes")), F.col("n")
-    failures, tail = n - successes, alternative.tail_mass(level)
+    failures, tail = n - successes, alternative.tail_mass(confidence)
     if alternative is Alternative.LESS:
         p_value = binomial_cdf(successes, n, chance)
     elif alternative is Alternative.GREATER:

@@ -7,7 +7,7 @@ makes no such assumption, and is the one to use for ids, times and measurements.
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 from functools import reduce
 from operator import or_
 
@@ -64,15 +64,13 @@ def exact_quantiles(
     spread values. Each pass reads the table, so give a stored one. Whole numbers give decimals, free of rounding.
     """
     values = frequencies.select(*by, F.col(value).alias("_value"), "weight")
-    positions = [(F.col("_n") - 1) * F.lit(round(Decimal(probability), 12)) for probability in probabilities]
-    neighbours = [(_holds(F.floor(position)), _holds(F.ceil(position))) for position in positions]
-    wanted = reduce(or_, (lower | upper for lower, upper in neighbours))
+    shares = [Fraction(probability).limit_denominator(1_000_000) for probability in probabilities]
+    wanted = reduce(or_, (lower | upper for lower, upper in map(_holds_neighbours, shares)))
     found = _ranked_candidates(values, by, wanted, values_per_task).filter(wanted)
 
     whole = isinstance(frequencies.schema[value].dataType, T.IntegralType)
     exact = F.col("_low").cast("decimal(20,0)" if whole else "double")
-    quantiles = [_interpolate(exact, position, *pair) for position, pair in zip(positions, neighbours)]
-    return found.groupBy(*by).agg(F.array(*quantiles).alias("quantiles"))
+    return found.groupBy(*by).agg(F.array(*(_interpolate(exact, share) for share in shares)).alias("quantiles"))
 
 
 def _ranked_candidates(values: DataFrame, by: Sequence[str], wanted: Column, values_per_task: int) -> DataFrame:
@@ -97,9 +95,10 @@ def _extent() -> list[Column]:
     ]
 
 
-def _holds(rank: Column) -> Column:
-    """Whether a range holds the value that has ``rank`` values before it."""
-    return (rank - F.col("_below")).between(0, F.col("weight") - 1)
+def _holds_neighbours(share: Fraction) -> list[Column]:
+    """Whether a range holds the value at or just below a quantile's position, and the one at or just above it."""
+    ranks = (f"((_n - 1) * {share.numerator} + {up}) div {share.denominator}" for up in (0, share.denominator - 1))
+    return [F.expr(f"_below <= {rank} AND {rank} < _below + weight") for rank in ranks]
 
 
 def _split_ranges(values: DataFrame, ranges: DataFrame, by: Sequence[str], bucket: Column) -> DataFrame:
@@ -121,10 +120,10 @@ def _bucket(buckets: int) -> Column:
     return F.when(value == low, -1).when(value == high, buckets + 1).otherwise(F.floor(fraction * buckets))
 
 
-def _interpolate(value: Column, position: Column, is_lower: Column, is_upper: Column) -> Column:
-    lower, upper = F.max(F.when(is_lower, value)), F.max(F.when(is_upper, value))
-    fraction = F.max((position % 1).cast("decimal(12,12)"))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * fraction)
+def _interpolate(value: Column, share: Fraction) -> Column:
+    lower, upper = (F.max(F.when(holds, value)) for holds in _holds_neighbours(share))
+    remainder = F.expr(f"CAST(max((_n - 1) * {share.numerator} % {share.denominator}) AS INT)")
+    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * remainder / share.denominator)
 
 
 def approximate_quantiles(value: str, rank_error: float, probabilities: Sequence[float] = QUARTILES) -> Column:

@@ -21,9 +21,9 @@ def replicate_rows(bootstraps: DataFrame) -> DataFrame:
     return rows.withColumn("replicate", F.col("replicate") + 1).drop("replicates")
 
 
-def percentile_interval(bootstraps: DataFrame, level: float = 0.95) -> DataFrame:
+def percentile_interval(bootstraps: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Replace the array by its number of defined ``replicates``, their ``std_error``, ``ci_low`` and ``ci_high``."""
-    tail = Alternative.TWO_SIDED.tail_mass(level)
+    tail = Alternative.TWO_SIDED.tail_mass(confidence)
 
     def summarise(ordered: np.ndarray) -> tuple:
         error = ordered.std(ddof=1) if ordered.size > 1 else np.nan

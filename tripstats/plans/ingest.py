@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tripstats.operators.merge import insert_new, upsert_latest
 from tripstats.operators.trips import COORDINATES
 from tripstats.plans.inputs import delivered_lines
-from tripstats.sources.csv_lines import PLACE, SortedLines, find_problems, infer_column_types, read_by_position
+from tripstats.sources.csv_lines import (
+    PLACE,
+    SortedLines,
+    count_lines,
+    find_problems,
+    infer_column_types,
+    read_by_position,
+)
 from tripstats.sources.holidays import holiday_dates, rejected_holidays
 from tripstats.sources.routes import RESPONSE_ORDER, read_answers, usable_answers
 from tripstats.sources.signups import read_signups, signup_time
@@ -41,6 +48,15 @@ def trip_csv_problems(spark: SparkSession, data_dir: str, csv_dir: str | None =
     return find_problems(delivered_lines(spark, data_dir, "trip_csv_lines", csv_dir), LOGGED_TRIP)
 
 
+def trip_csv_line_counts(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Account for every line of the trip files, to reconcile a load with what the depots sent.
+
+    One row per file. Its ``delivered`` lines are the sum of the ``repeated`` ones, the ``skipped`` header and blank
+    lines, and those that ``trip_csv_ingest`` has ``quarantined`` and ``accepted``.
+    """
+    return count_lines(delivered_lines(spark, data_dir, "trip_csv_lines", csv_dir), LOGGED_TRIP)
+
+
 def signup_files_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:

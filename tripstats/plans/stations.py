@@ -76,7 +76,7 @@ def station_daily_usage(spark: SparkSession, data_dir: str, opening: date = OPEN
     return days.withColumn("after_opening", (F.col("trip_date") >= opening).cast("int"))
 
 
-def station_weekday_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+def station_weekday_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """Tell commuter stations from leisure stations by their traffic on ordinary days of the week.
 
     One row per station and weekday, over the ``n_days`` with trips that aren't holidays: ``mean_trips`` and its Student
@@ -84,7 +84,7 @@ def station_weekday_intervals(spark: SparkSession, data_dir: str, level: float =
     """
     days = without_holidays(station_daily_usage(spark, data_dir), holidays(spark, data_dir))
     days = days.withColumn("weekday", F.dayofweek("trip_date"))
-    intervals = mean_interval(days, "trip_count", ["station_id", "weekday"], level)
+    intervals = mean_interval(days, "trip_count", ["station_id", "weekday"], confidence)
     return intervals.withColumnsRenamed({"n": "n_days", "mean": "mean_trips"})
 
 

@@ -41,46 +41,48 @@ def non_holiday_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_holidays(trips, holidays(spark, data_dir))
 
 
-def weekday_usage_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+def weekday_usage_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """Show the weekly rhythm: how many trips to expect on each weekday, and how sure that figure is.
 
     One row per weekday: its ``n_days``, ``mean_trips``, and the Student t interval of that mean, which is null for a
     single day or constant counts. ``sort_position`` runs from Saturday back to Sunday, the order in which a horizontal
     chart stacks its rows.
     """
-    intervals = _trips_per_weekday(daily_trip_counts(spark, data_dir), level)
+    intervals = _trips_per_weekday(daily_trip_counts(spark, data_dir), confidence)
     return slice_rows(intervals, [-F.col("weekday")], 7).select(
         *intervals.columns, F.col("position").alias("sort_position")
     )
 
 
-def weekday_usage_intervals_no_holidays(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+def weekday_usage_intervals_no_holidays(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """Show the weekly rhythm of ordinary days, since holidays pull their weekday's mean down.
 
     The rows are those of ``weekday_usage_intervals`` after the holidays are dropped, without ``sort_position``.
     """
-    return _trips_per_weekday(without_holidays(daily_trip_counts(spark, data_dir), holidays(spark, data_dir)), level)
+    return _trips_per_weekday(
+        without_holidays(daily_trip_counts(spark, data_dir), holidays(spark, data_dir)), confidence
+    )
 
 
-def weekday_rider_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+def weekday_rider_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """Show the weekly rhythm in people rather than trips, so that a few heavy users can't set it.
 
     One row per weekday: its ``n_days``, the mean of its exact daily numbers of distinct riders, ``mean_riders``, and
     the Student t interval of that mean.
     """
     days = logged_trips(spark, data_dir).groupBy(trip_date()).agg(F.count_distinct("user_id").alias("riders"))
-    intervals = mean_interval(days.withColumn("weekday", F.dayofweek("trip_date")), "riders", ["weekday"], level)
+    intervals = mean_interval(days.withColumn("weekday", F.dayofweek("trip_date")), "riders", ["weekday"], confidence)
     return intervals.withColumnsRenamed({"n": "n_days", "mean": "mean_riders"})
 
 
-def weekday_interval_overlap(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+def weekday_interval_overlap(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """Compare the usage of every two weekdays, once over ``all_days`` and once with ``no_holidays``.
 
     One row per ``day_set`` and pair of weekdays: ``mean_diff``, the later one's mean daily trips minus the earlier
     one's, and whether their confidence intervals overlap. Intervals that don't overlap mark a clear difference; an
     undefined one gives null.
     """
-    return level_pairs(_intervals_by_day_set(spark, data_dir, level), "weekday", ["day_set"]).select(
+    return level_pairs(_intervals_by_day_set(spark, data_dir, confidence), "weekday", ["day_set"]).select(
         "day_set",
         F.col("a.weekday").alias("weekday_a"),
         F.col("b.weekday").alias("weekday_b"),
@@ -89,7 +91,7 @@ def weekday_interval_overlap(spark: SparkSession, data_dir: str, level: float =
     )
 
 
-def holiday_effect_by_weekday(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+def holiday_effect_by_weekday(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """See whether holidays matter for the weekly rhythm: each weekday's mean with and without them.
 
     One row per weekday: its ``holidays_removed``, both means of daily trips, the ``mean_change`` from dropping the
@@ -100,7 +102,7 @@ def holiday_effect_by_weekday(spark: SparkSession, data_dir: str, level: float =
         F.any_value(F.when(F.col("day_set") == name, interval), True).alias(name) for name in (ALL_DAYS, NO_HOLIDAYS)
     ]
     before, after = F.col(ALL_DAYS), F.col(NO_HOLIDAYS)
-    return _intervals_by_day_set(spark, data_dir, level).groupBy("weekday").agg(*sides).select(
+    return _intervals_by_day_set(spark, data_dir, confidence).groupBy("weekday").agg(*sides).select(
         "weekday",
         (before["n"] - F.zeroifnull(after["n"])).alias("holidays_removed"),
         before["mean"].alias("mean_all"),
@@ -110,13 +112,15 @@ def holiday_effect_by_weekday(spark: SparkSession, data_dir: str, level: float =
     )
 
 
-def _trips_per_weekday(days: DataFrame, level: float) -> DataFrame:
-    intervals = mean_interval(days, "trip_count", ["weekday", "weekday_name"], level)
+def _trips_per_weekday(days: DataFrame, confidence: float) -> DataFrame:
+    intervals = mean_interval(days, "trip_count", ["weekday", "weekday_name"], confidence)
     return intervals.withColumnsRenamed({"n": "n_days", "mean": "mean_trips"})
 
 
-def _intervals_by_day_set(spark: SparkSession, data_dir: str, level: float) -> DataFrame:
+def _intervals_by_day_set(spark: SparkSession, data_dir: str, confidence: float) -> DataFrame:
     """Both sets of weekday intervals from one scan of the log."""
     days = with_holiday_flag(daily_trip_counts(spark, data_dir), holidays(spark, data_dir))
     day_sets = F.when(F.col("is_holiday"), F.lit([ALL_DAYS])).otherwise(F.lit([ALL_DAYS, NO_HOLIDAYS]))
-    return mean_interval(days.withColumn("day_set", F.explode(day_sets)), "trip_count", ["day_set", "weekday"], level)
+    return mean_interval(
+        days.withColumn("day_set", F.explode(day_sets)), "trip_count", ["day_set", "weekday"], confidence
+    )

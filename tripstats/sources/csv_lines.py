@@ -42,10 +42,13 @@ def read_by_position(lines: DataFrame, schema: T.StructType, required: Sequence[
 
     An unreadable value becomes null and its row stays, unless its column is ``required``.
     """
+    values = {field.name: typed_value(field.name, field.dataType) for field in schema}
 
     def parse(data_lines: DataFrame) -> DataFrame:
-        values = {field.name: typed_value(field.name, field.dataType) for field in schema}
-        return _name_fields(_split(data_lines), schema).withColumns(values)
+        rows = _name_fields(_split(data_lines), schema)
+        for name in required:
+            rows = with_costly_column(rows, name, values[name])
+        return rows.withColumns({name: value for name, value in values.items() if name not in required})
 
     fits = reduce(and_, (F.col(name).isNotNull() for name in required), _has_fields(F.lit(len(schema))))
     accepted = parse(_distinct(_data_lines(lines))).filter(fits).select(*PLACE, *schema.names)
@@ -85,6 +88,19 @@ def find_problems(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return problems.filter(F.col("column_name").isNotNull()).distinct()
 
 
+def count_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each file's ``delivered`` rows, split into ``repeated`` ones and what ``read_by_position`` does with the rest."""
+    distinct = _split(lines.groupBy(*PLACE, "line_text").count())
+    is_data, fits = _is_data(), _has_fields(F.lit(len(schema)))
+    return distinct.groupBy("file_name").agg(
+        F.sum("count").alias("delivered"),
+        F.sum(F.col("count") - 1).alias("repeated"),
+        F.count_if(~is_data).alias("skipped"),
+        F.count_if(is_data & ~fits).alias("quarantined"),
+        F.count_if(is_data & fits).alias("accepted"),
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file and ``column_no``: the ``column_name``, its ``filled`` values and their ``inferred_type``.
 
@@ -124,8 +140,12 @@ def _kind_of(value: Column) -> Column:
     )
 
 
+def _is_data() -> Column:
+    return (F.col("line_no") != 1) & ~is_blank("line_text")
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.filter((F.col("line_no") != 1) & ~is_blank("line_text"))
+    return lines.filter(_is_data())
 
 
 def _distinct(lines: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ exists in ``_finished``::
     riders/000002.append.b41d77c3/part-*.parquet
     riders/_finished/000001.replace.5f0c9a1e
 
-Nothing is ever deleted; expire superseded folders with the storage's own retention rules. A table has one writer at a
-time.
+Nothing is ever deleted, so a running reader keeps its files; ``superseded`` tells a clean-up job what may go. A table
+has one writer at a time.
 """
 
 import uuid
@@ -60,6 +60,11 @@ class StoredTable:
         last_replace = max((i for i, name in enumerate(writes) if ".replace." in name), default=0)
         return writes[last_replace:]
 
+    def superseded(self) -> list[str]:
+        """The folders and markers that a replacement has made obsolete. Only readers from before it still use them."""
+        obsolete = sorted(set(self._finished_writes()) - set(self.live_writes()))
+        return [f"{self.path}/{folder}{name}" for name in obsolete for folder in ("", "_finished/")]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._finished_writes())
@@ -90,7 +95,7 @@ class StoredTable:
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
     def _finished_writes(self) -> list[str]:
-        return sorted(list_names(self.spark, f"{self.path}/_finished"), key=lambda name: int(name.split(".")[0]))
+        return sorted(list_names(self.spark, f"{self.path}/_finished"), key=_write_number)
 
     def _folders_by_partition(self) -> dict[str, list[str]]:
         folders: dict[str, list[str]] = {}
@@ -104,7 +109,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
         earlier = self._finished_writes()
-        name = f"{len(earlier) + 1:06d}.{kind}.{uuid.uuid4().hex[:8]}.{label}".rstrip(".")
+        number = max(map(_write_number, earlier), default=0) + 1
+        name = f"{number:06d}.{kind}.{uuid.uuid4().hex[:8]}.{label}".rstrip(".")
         if self.partition_by is None:
             rows.write.parquet(f"{self.path}/{name}")
         else:
@@ -113,3 +119,7 @@ class StoredTable:
             raise RuntimeError(f"another job wrote to {self.path} in the meantime; run this one again")
         create_marker(self.spark, f"{self.path}/_finished/{name}")
         self.schema = rows.schema
+
+
+def _write_number(name: str) -> int:
+    return int(name.partition(".")[0])
