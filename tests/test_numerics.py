@@ -125,7 +125,7 @@ def test_percentile_points_are_order_statistics_at_whole_ranks_and_clamp_at_the_
 @property_test
 @given(whole_numbers.filter(lambda values: len(set(values)) > 1))
 def test_density_curve_is_near_the_exact_sum_of_kernels(values):
-    values = np.array(values, dtype=float)
+    values = np.array(sorted(values), dtype=float)
     least, greatest, bandwidth, densities = smoothing.density_curve(values, 512)
     exact = np.exp(-(((np.linspace(least, greatest, 512)[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1)
     exact /= bandwidth * math.sqrt(math.tau)

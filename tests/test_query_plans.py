@@ -28,6 +28,11 @@ def test_the_log_is_scanned_once_for_the_needed_columns(spark, folder_of, capsys
     assert set(re.findall(r"(\w+):", scan.partition("ReadSchema:")[2])) == columns
 
 
+def test_a_filter_on_a_curve_does_not_repeat_the_resampling(spark, folder_of, capsys):
+    JOBS["route_bootstrap_density"](spark, folder_of("awkward")).filter("density > 1").explain()
+    assert capsys.readouterr().out.count("resample_group") == 1
+
+
 def test_a_filter_on_one_rider_reaches_the_scan(spark, folder_of, capsys):
     (scan,) = trip_scans(JOBS["rider_mean_speed"](spark, folder_of("awkward")).filter("user_id = 7"), capsys)
     assert "EqualTo(user_id,7)" in scan

@@ -4,15 +4,13 @@ Spark has none of them built in. Apart from ``normal_cdf`` they run as vectorise
 them to rows of group statistics and never to raw rows. Null or invalid arguments give null.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
+from tripstats.functions.numpy_calls import call_vectorised
 from tripstats.numerics import beta, studentized_range
 
 # Coefficients of Hart's (1968) rational approximation to the normal tail, highest power first.
@@ -45,7 +43,7 @@ def t_tail(t: ColumnOrName, dof: ColumnOrName) -> Column:
 
 def t_quantile(probability: float, dof: ColumnOrName) -> Column:
     """The value that Student's t stays below with this probability."""
-    log_odds = _vectorised(beta.quantile_log_odds, F.lit(probability), as_column(dof) / 2, as_column(dof) / 2)
+    log_odds = call_vectorised(beta.quantile_log_odds, F.lit(probability), as_column(dof) / 2, as_column(dof) / 2)
     return F.sqrt(dof) * F.sinh(log_odds / 2)
 
 
@@ -53,44 +51,29 @@ def f_tail(f: ColumnOrName, dof_between: ColumnOrName, dof_within: ColumnOrName)
     """The probability that the F statistic exceeds ``f``."""
     between, within = as_column(dof_between), as_column(dof_within)
     odds = within * F.pow(between * as_column(f), -1)
-    return _vectorised(beta.cdf, odds, within / 2, between / 2)
+    return call_vectorised(beta.cdf, odds, within / 2, between / 2)
 
 
 def beta_quantile(probability: float, a: ColumnOrName, b: ColumnOrName) -> Column:
     """The value that a beta variable stays below with this probability."""
-    return 1 / (1 + F.exp(-_vectorised(beta.quantile_log_odds, F.lit(probability), a, b)))
+    return 1 / (1 + F.exp(-call_vectorised(beta.quantile_log_odds, F.lit(probability), a, b)))
 
 
 def binomial_cdf(successes: ColumnOrName, trials: ColumnOrName, chance: float) -> Column:
     """The exact probability of at most this many successes."""
-    return _vectorised(beta.binomial_cdf, successes, trials, F.lit(chance))
+    return call_vectorised(beta.binomial_cdf, successes, trials, F.lit(chance))
 
 
 def binomial_two_sided(successes: ColumnOrName, trials: ColumnOrName, chance: float) -> Column:
     """The exact probability of an outcome that is no likelier than the observed one."""
-    return _vectorised(beta.binomial_two_sided, successes, trials, F.lit(chance))
+    return call_vectorised(beta.binomial_two_sided, successes, trials, F.lit(chance))
 
 
 def range_tail(q: ColumnOrName, means: ColumnOrName, dof: ColumnOrName) -> Column:
     """The probability that the studentized range of this many means exceeds ``q``."""
-    return _vectorised(studentized_range.tail, q, means, dof)
+    return call_vectorised(studentized_range.tail, q, means, dof)
 
 
 def range_quantile(probability: float, means: ColumnOrName, dof: ColumnOrName) -> Column:
     """The value that the studentized range of this many means stays below with this probability."""
-    return _vectorised(studentized_range.quantile, F.lit(probability), means, dof)
-
-
-def _vectorised(function: Callable[..., np.ndarray], *arguments: ColumnOrName) -> Column:
-    """Apply a NumPy function to the rows that have all its arguments."""
-
-    def evaluate(*columns: pd.Series) -> pd.Series:
-        values = np.array([column.to_numpy(dtype=float, na_value=np.nan) for column in columns])
-        complete = ~np.isnan(values).any(axis=0)
-        result = np.full(complete.size, np.nan)
-        with np.errstate(all="ignore"):
-            result[complete] = function(*values[:, complete])
-        return pd.Series(result)
-
-    evaluate.__name__ = function.__name__
-    return F.pandas_udf(evaluate, "double")(*(as_column(argument).cast("double") for argument in arguments))
+    return call_vectorised(studentized_range.quantile, F.lit(probability), means, dof)

@@ -79,6 +79,6 @@ def percentile_point(ordered: np.ndarray, probability: float) -> float:
     return ordered[rank - 1] + (ordered[rank] - ordered[rank - 1]) * (wanted - below) / (above - below)
 
 
-def defined(replicates: np.ndarray) -> np.ndarray:
-    """The finite values of an array of replicates."""
-    return replicates[np.isfinite(replicates)]
+def sorted_defined(replicates: np.ndarray) -> np.ndarray:
+    """The finite values of an array of replicates, in ascending order."""
+    return np.sort(replicates[np.isfinite(replicates)])

@@ -16,10 +16,10 @@ _STEPS_TO_BIN = 6
 
 
 def density_curve(values: np.ndarray, points: int) -> tuple[float, float, float, np.ndarray]:
-    """Return ``(least, greatest, bandwidth, densities)`` for equally spaced points; densities need some spread."""
+    """Return ``(least, greatest, bandwidth, densities)`` of ascending values; densities need some spread."""
     if not values.size:
         return np.nan, np.nan, np.nan, np.full(points, np.nan)
-    least, q1, q3, greatest = np.interp([0, 0.25, 0.75, 1], np.linspace(0, 1, values.size), np.sort(values))
+    least, q1, q3, greatest = np.interp([0, 0.25, 0.75, 1], np.linspace(0, 1, values.size), values)
     deviation = values.std(ddof=1) if values.size > 1 else np.nan
     spread = deviation if q3 - q1 < _NO_SPREAD else min(deviation, (q3 - q1) / NORMAL_IQR)
     bandwidth = BANDWIDTH_FACTOR * spread * values.size**-0.2

@@ -12,11 +12,12 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstats.functions.numpy_calls import call_per_group
 from tripstats.numerics.resampling import correlations, draw_counts, random_stream, resampled_sums
+from tripstats.operators.columns import with_costly_column
 from tripstats.operators.joins import join_lookup
 from tripstats.session import task_count
 from tripstats.storage.workspace import materialize
@@ -27,6 +28,8 @@ ENTRIES_PER_TASK = 4096
 # The most distinct values per group for a NumPy statistic, which has to see them all at once.
 MAX_ENTRIES_IN_MEMORY = 1_000_000
 
+_DOUBLES = "array<double>"
+
 
 def bootstrap_correlation(
     df: DataFrame,
@@ -66,32 +69,19 @@ def bootstrap_correlation(
 def _correlate_whole_groups(entries: DataFrame, resamples: int, varying_only: bool) -> DataFrame:
     # Here and in shards, values are taken relative to the point of their group's range that is nearest to zero, which
     # keeps the sums of squares well conditioned.
-    @F.pandas_udf("array<double>")
-    def resample_group(key: pd.Series, xs: pd.Series, ys: pd.Series, weights: pd.Series) -> pd.Series:
-        return pd.Series([
-            correlations(
-                resampled_sums(k, resamples, x - np.clip(0, x.min(), x.max()), y - np.clip(0, y.min(), y.max()), w)
-            )
-            for k, x, y, w in zip(key, xs, ys, weights)
-        ])
+    def resample_group(key: int, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        x, y = (values - np.clip(0, values.min(), values.max()) for values in (x, y))
+        return correlations(resampled_sums(key, resamples, x, y, weights))
 
     groups = _pack(entries, ["group"])
     if varying_only:
         for values in ("entries.x", "entries.y"):
             groups = groups.filter(F.array_min(values) < F.array_max(values))
-    statistics = resample_group("group._key", "entries.x", "entries.y", "entries.weight")
+    statistics = call_per_group(resample_group, _DOUBLES, "group._key", "entries.x", "entries.y", "entries.weight")
     return groups.select("group", "n", statistics.alias("statistics"))
 
 
 def _correlate_in_shards(entries: DataFrame, resamples: int) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def resample_shard(key: pd.Series, *shard: pd.Series) -> pd.Series:
-        return pd.Series([resampled_sums(k, resamples, *rest) for k, *rest in zip(key, *shard)])
-
-    @F.pandas_udf("array<double>")
-    def finish_group(sums: pd.Series) -> pd.Series:
-        return sums.map(correlations)
-
     entries = entries.select(
         "group",
         F.pmod(F.xxhash64("x", "y"), F.col("shards")).alias("shard"),
@@ -103,14 +93,16 @@ def _correlate_in_shards(entries: DataFrame, resamples: int) -> DataFrame:
     layouts = sizes.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("layout"))
     shards = join_lookup(_pack(entries, ["group", "shard"]), layouts, ["group"], "inner", spread_by=["shard"])
     place = F.array_position("layout.shard", F.col("shard")) - 1
-    sums = resample_shard("group._key", "entries.x", "entries.y", "entries.weight", place, "layout.n")
+    shard = ("entries.x", "entries.y", "entries.weight", place, "layout.n")
+    sums = call_per_group(resampled_sums, _DOUBLES, "group._key", F.lit(resamples), *shard)
+    statistics = call_per_group(correlations, _DOUBLES, "sums")
     return (
         shards.select("group", F.posexplode(sums).alias("index", "value"))
         .groupBy("group", "index")
         .agg(F.sum("value").alias("value"))
         .groupBy("group")
         .agg(_in_order("index", "value").alias("sums"))
-        .select("group", F.col("sums")[0].cast("long").alias("n"), finish_group("sums").alias("statistics"))
+        .select("group", F.col("sums")[0].cast("long").alias("n"), statistics.alias("statistics"))
     )
 
 
@@ -133,20 +125,17 @@ def bootstrap_statistic(
     if not entries.groupBy("group").count().filter(F.col("count") > MAX_ENTRIES_IN_MEMORY).isEmpty():
         raise ValueError(f"a group has over {MAX_ENTRIES_IN_MEMORY:,} distinct values; use bootstrap_aggregate")
 
-    def evaluate(key: int, values: np.ndarray, weights: np.ndarray, share: int, shares: int) -> np.ndarray:
+    def resample_share(key: int, values: np.ndarray, weights: np.ndarray, share: int, shares: int) -> np.ndarray:
         sizes = np.full(len(range(share, resamples, shares)), weights.sum())
         original = [statistic(values, weights[None, :])] if share == 0 else []
         drawn = [statistic(values, counts) for counts in draw_counts(random_stream(key, share), weights, sizes)]
         return np.concatenate(original + drawn, dtype=float)
 
-    @F.pandas_udf("array<double>")
-    def resample_share(*arguments: pd.Series) -> pd.Series:
-        return pd.Series([evaluate(*row) for row in zip(*arguments)])
-
     shares = F.least(F.ceil(F.size("entries") / entries_per_task), F.lit(resamples))
     work = _pack(entries, ["group"]).withColumn("shares", shares)
     work = _spread(work.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))), ["group", "share"])
-    parts = work.withColumn("part", resample_share("group._key", "entries.value", "entries.weight", "share", "shares"))
+    arguments = ("group._key", "entries.value", "entries.weight", "share", "shares")
+    parts = work.withColumn("part", call_per_group(resample_share, _DOUBLES, *arguments))
     results = parts.groupBy("group", "n").agg(F.flatten(_in_order("share", "part")).alias("statistics"))
     return _publish(results, by, resamples)
 
@@ -217,7 +206,7 @@ def _in_order(position: str, value: str) -> Column:
 
 def _publish(results: DataFrame, by: Sequence[str], resamples: int) -> DataFrame:
     """Unpack ``group``, and split ``statistics`` into the estimate and the replicates that follow it."""
-    return results.select(
+    return with_costly_column(results, "statistics", F.col("statistics")).select(
         *(F.col("group")[name].alias(name) for name in by),
         "n",
         F.col("statistics")[0].alias("estimate"),

@@ -12,8 +12,9 @@ FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 def with_costly_column(df: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later steps use or filter on it.
 
-    Spark copies a projected expression into every filter that it pushes down, which makes a filter on a parsed
-    duration five times as slow as the parsing itself. It pushes no filter on a generator's output.
+    Spark copies a projected expression into every filter that it pushes down, even those that it adds itself before an
+    ``explode``. That makes a filter on a parsed duration five times as slow as the parsing, and runs a Python function
+    twice. It pushes no filter on a generator's output.
     """
     return df.withColumn(name, F.explode(F.array(expression)))
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstats.functions.numpy_calls import call_per_group
 from tripstats.numerics.fences import trim_until_stable
-from tripstats.operators.columns import is_missing
+from tripstats.operators.columns import is_missing, with_costly_column
 from tripstats.operators.joins import attach_summary
 from tripstats.operators.quantiles import weighted_quantiles, with_group_stats
 
@@ -63,15 +63,8 @@ def trim_outliers(frequencies: DataFrame, value: str, by: Sequence[str] = ()) ->
     Returns ``n``, ``kept``, the ``passes`` that removed something, the last ``fence`` and the ``mean`` of what is
     kept. A group's frequency table is bounded, so all its passes run in one task instead of one shuffle each.
     """
-
-    @F.pandas_udf("kept bigint, passes int, fence double, mean double")
-    def trim(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        results = [trim_until_stable(*table, FENCE_REACH) for table in zip(values, weights)]
-        return pd.DataFrame(results, columns=["kept", "passes", "fence", "mean"])
-
-    entry = F.struct(F.col(value).cast("double").alias("value"), "weight")
-    tables = frequencies.groupBy(*by).agg(
-        F.sum("weight").alias("n"), F.sort_array(F.collect_list(entry)).alias("_rows")
-    )
-    trimmed = tables.filter(F.col("n") > 0).withColumn("_trimmed", trim("_rows.value", "_rows.weight"))
-    return trimmed.select(*by, "n", "_trimmed.*")
+    entries = F.sort_array(F.collect_list(F.struct(F.col(value).cast("double").alias("value"), "weight")))
+    tables = frequencies.groupBy(*by).agg(F.sum("weight").alias("n"), entries.alias("_rows")).filter(F.col("n") > 0)
+    returns = "kept bigint, passes int, fence double, mean double"
+    trimmed = call_per_group(trim_until_stable, returns, "_rows.value", "_rows.weight", F.lit(FENCE_REACH))
+    return with_costly_column(tables, "_trimmed", trimmed).select(*by, "n", "_trimmed.*")

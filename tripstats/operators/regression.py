@@ -8,11 +8,11 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
+from tripstats.functions.numpy_calls import call_per_group
 from tripstats.numerics.linear import least_squares, symmetric, unique_inverse
 from tripstats.storage.workspace import materialize
 
@@ -40,13 +40,8 @@ def linear_model(
         F.array(*(F.avg(name) for name in variables)).alias("_means"),
         F.array(*(F.covar_pop(a, b) for a, b in products)).alias("_covariances"),
     )
-
-    @F.pandas_udf("coefficients array<double>, std_errors array<double>, r_squared double, rmse double")
-    def solve(n: pd.Series, means: pd.Series, covariances: pd.Series) -> pd.DataFrame:
-        fits = [least_squares(*group) for group in zip(n, means, covariances)]
-        return pd.DataFrame(fits, columns=["coefficients", "std_errors", "r_squared", "rmse"])
-
-    fitted = reduced.withColumn("_fit", solve("n", "_means", "_covariances"))
+    returns = "coefficients array<double>, std_errors array<double>, r_squared double, rmse double"
+    fitted = reduced.withColumn("_fit", call_per_group(least_squares, returns, "n", "_means", "_covariances"))
     return fitted.select(*by, "n", F.lit([INTERCEPT, *terms]).alias("terms"), "_fit.*")
 
 

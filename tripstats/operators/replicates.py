@@ -4,13 +4,16 @@ An array is as long as the number of resamples, whatever the size of its group,
 array lies, without a shuffle. Undefined replicates are left out of all summaries.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstats.numerics.resampling import defined, percentile_point
+from tripstats.functions.numpy_calls import call_per_group
+from tripstats.numerics.resampling import percentile_point, sorted_defined
 from tripstats.numerics.smoothing import density_curve
+from tripstats.operators.columns import with_costly_column
 from tripstats.operators.density import CURVE_POINTS
 from tripstats.operators.hypotheses import Alternative
 
@@ -25,17 +28,13 @@ def percentile_interval(bootstraps: DataFrame, confidence: float = 0.95) -> Data
     """Replace the array by its number of defined ``replicates``, their ``std_error``, ``ci_low`` and ``ci_high``."""
     tail = Alternative.TWO_SIDED.tail_mass(confidence)
 
-    def summarise(ordered: np.ndarray) -> tuple:
+    def summarise(replicates: np.ndarray) -> tuple[int, float, float, float]:
+        ordered = sorted_defined(replicates)
         error = ordered.std(ddof=1) if ordered.size > 1 else np.nan
         return ordered.size, error, percentile_point(ordered, tail), percentile_point(ordered, 1 - tail)
 
-    @F.pandas_udf("replicates int, std_error double, ci_low double, ci_high double")
-    def interval(replicates: pd.Series) -> pd.DataFrame:
-        summaries = [summarise(np.sort(defined(values))) for values in replicates]
-        return pd.DataFrame(summaries, columns=["replicates", "std_error", "ci_low", "ci_high"])
-
-    summarised = bootstraps.withColumn("_interval", interval("replicates")).drop("replicates")
-    return summarised.select("*", "_interval.*").drop("_interval")
+    returns = "replicates int, std_error double, ci_low double, ci_high double"
+    return _replace_replicates(bootstraps, summarise, returns)
 
 
 def replicate_histogram(bootstraps: DataFrame, width: float, low: float, high: float) -> DataFrame:
@@ -46,14 +45,12 @@ def replicate_histogram(bootstraps: DataFrame, width: float, low: float, high: f
     first, last = (int(np.ceil(end / width - 0.5)) for end in (low, high))
     edges = (np.arange(first, last + 2) - 0.5) * width
 
-    @F.pandas_udf("_total int, _counts array<int>")
-    def count_bins(replicates: pd.Series) -> pd.DataFrame:
-        ordered = [np.sort(defined(values)) for values in replicates]
-        counts = [np.diff(values.searchsorted(edges, "right")).astype(np.int32) for values in ordered]
-        return pd.DataFrame({"_total": [values.size for values in ordered], "_counts": counts})
+    def count_bins(replicates: np.ndarray) -> tuple[int, np.ndarray]:
+        ordered = sorted_defined(replicates)
+        return ordered.size, np.diff(ordered.searchsorted(edges, "right")).astype(np.int32)
 
     kept = bootstraps.drop("replicates").columns
-    binned = bootstraps.withColumn("_bins", count_bins("replicates")).select(*kept, "_bins.*")
+    binned = _replace_replicates(bootstraps, count_bins, "_total int, _counts array<int>")
     return binned.select("*", F.posexplode("_counts").alias("_index", "count")).select(
         *kept,
         (F.col("_index") + first).alias("bin_no"),
@@ -68,14 +65,18 @@ def replicate_density(bootstraps: DataFrame, points: int = CURVE_POINTS) -> Data
     The curve is within 0.4% of its peak of the exact one. It is null if the replicates don't vary.
     """
 
-    @F.pandas_udf("_least double, _greatest double, bandwidth double, _densities array<double>")
-    def smooth(replicates: pd.Series) -> pd.DataFrame:
-        curves = [density_curve(defined(values), points) for values in replicates]
-        return pd.DataFrame(curves, columns=["_least", "_greatest", "bandwidth", "_densities"])
+    def smooth(replicates: np.ndarray) -> tuple[float, float, float, np.ndarray]:
+        return density_curve(sorted_defined(replicates), points)
 
     kept = bootstraps.drop("replicates").columns
-    curves = bootstraps.withColumn("_curve", smooth("replicates")).select(*kept, "_curve.*")
+    returns = "_least double, _greatest double, bandwidth double, _densities array<double>"
+    curves = _replace_replicates(bootstraps, smooth, returns)
     x = F.col("_least") + (F.col("_greatest") - F.col("_least")) * (F.col("_index") / (points - 1))
     return curves.select("*", F.posexplode("_densities").alias("_index", "density")).select(
         *kept, (F.col("_index") + 1).alias("point_no"), x.alias("x"), "bandwidth", "density"
     )
+
+
+def _replace_replicates(bootstraps: DataFrame, summarise: Callable[[np.ndarray], tuple], returns: str) -> DataFrame:
+    summarised = with_costly_column(bootstraps, "_summary", call_per_group(summarise, returns, "replicates"))
+    return summarised.select(*bootstraps.drop("replicates").columns, "_summary.*")

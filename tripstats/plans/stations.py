@@ -17,6 +17,7 @@ from tripstats.operators.moments import padded_with_zeros
 from tripstats.operators.regression import linear_model
 from tripstats.operators.trips import ENDS, station_visits, trip_date, with_holiday_flag, without_holidays
 from tripstats.plans.inputs import holidays, logged_trips, repaired_trips
+from tripstats.storage.workspace import materialize
 
 # The day on which the transit line opened. It counts as after the opening.
 OPENING_DATE = date(2018, 5, 17)
@@ -119,7 +120,7 @@ def station_share_before_after(spark: SparkSession, data_dir: str, opening: date
     enter through the moments, so no row is made for each pair of station and day.
     """
     is_after = F.col("trip_date") >= opening
-    totals = logged_trips(spark, data_dir).groupBy(trip_date()).agg(F.count("*").alias("all_trips"))
+    totals = materialize(logged_trips(spark, data_dir).groupBy(trip_date()).agg(F.count("*").alias("all_trips")))
     shares = join_lookup(station_daily_usage(spark, data_dir, opening), totals, ["trip_date"])
     sides = side_moments(shares, F.col("trip_count") / F.col("all_trips"), is_after, ["station_id"])
     days = totals.agg(F.count_if(is_after).alias("days_after"), F.count_if(~is_after).alias("days_before"))

@@ -16,6 +16,7 @@ from tripstats.functions.dates import ISO_DATE, parse_timestamp
 from tripstats.functions.text import csv_fields, field_value, is_blank, typed_value
 from tripstats.operators.columns import with_costly_column
 from tripstats.operators.joins import join_lookup
+from tripstats.storage.workspace import materialize
 
 PLACE = ("file_name", "line_no")
 # The column name under which a problem with a whole line is reported.
@@ -169,7 +170,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` of each file that has a well-formed header, without any byte-order mark."""
     names = F.transform(csv_fields(F.regexp_replace("line_text", r"\A\uFEFF", "")), lambda name: F.trim(name))
     headers = _distinct(lines.filter((F.col("line_no") == 1) & ~is_blank("line_text")))
-    return headers.select("file_name", names.alias("names")).dropna()
+    return materialize(headers.select("file_name", names.alias("names"))).dropna()
 
 
 def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
