@@ -87,6 +87,5 @@ def _level_list(level: str, others: Sequence[str]) -> Column:
 
 def _pairs(groups: DataFrame) -> DataFrame:
     later = groups.select("*", F.posexplode("_levels").alias("_earlier_levels", "b"))
-    return later.withColumn("a", F.explode(F.slice("_levels", 1, F.col("_earlier_levels")))).drop(
-        "_levels", "_earlier_levels"
-    )
+    earlier = F.slice("_levels", 1, F.col("_earlier_levels"))
+    return later.withColumn("a", F.explode(earlier)).drop("_levels", "_earlier_levels")

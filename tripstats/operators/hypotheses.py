@@ -61,9 +61,8 @@ def adjust_false_discoveries(
     ceilings = minima.select("block", F.array_min("later").alias("ceiling"))
     q_value = F.least(F.min("scaled").over(in_block.orderBy(p.desc())), "ceiling")
     adjusted = scaled.join(F.broadcast(ceilings), "block").select(p, q_value.alias("q_value"))
-    return join_lookup(tests, adjusted, [p_value], spread_by=spread_by).withColumn(
-        "discovered", F.col("q_value") <= rate
-    )
+    decided = adjusted.withColumn("discovered", F.col("q_value") <= rate)
+    return join_lookup(tests, decided, [p_value], spread_by=spread_by)
 
 
 def _across_blocks(blocks: DataFrame) -> DataFrame:

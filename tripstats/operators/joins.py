@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tripstats.session import task_count
 from tripstats.storage.workspace import materialize
 
+MAX_BROADCAST_ROWS = 1_000_000
+# Spark estimates sizes from compressed files, so an estimate is multiplied by this before it is trusted.
+COMPRESSION_ALLOWANCE = 16
 # Keys are hashed into this many slots to measure their load, which bounds the size of the measurement.
 LOAD_SLOTS = 65_536
 # A stream's load can't be measured in advance, so each of its keys is split this many ways.
@@ -28,10 +31,9 @@ def join_lookup(
     ``on`` lists shared column names or maps fact columns to lookup columns; by default it is all shared names. With
     ``null_safe``, a null key matches a null key.
 
-    The lookup is broadcast only if it is within the session's broadcast threshold. One that looks larger is first
-    written out, which tells its real size. Beyond the threshold both sides are shuffled, and the facts of each busy
-    key are dealt over several tasks by their ``spread_by`` columns, ideally a row id (by default, all columns). Busy
-    keys are found by one count over the facts, or over ``measure_on``, a cheaper table with about the same keys.
+    The lookup is broadcast only if ``check_size`` allows it. Otherwise both sides are shuffled, and the facts of each
+    busy key are dealt over several tasks by their ``spread_by`` columns, ideally a row id (by default, all columns).
+    Busy keys are found by one count over the facts, or over ``measure_on``, a cheaper table with about the same keys.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join is left, inner, left_semi or left_anti, not {how!r}")
@@ -43,23 +45,31 @@ def join_lookup(
     lookup = lookup.withColumnsRenamed({theirs: f"_lookup_{ours}" for ours, theirs in keys.items()})
     match = " AND ".join(f"`{name}` {'<=>' if null_safe else '='} `_lookup_{name}`" for name in keys)
 
-    small = fits_broadcast(lookup)
-    if not small:
-        lookup = materialize(lookup)
-        small = fits_broadcast(lookup)
+    lookup, small = check_size(lookup)
     if small:
         joined = facts.join(F.broadcast(lookup), F.expr(match), how)
     else:
         measured = facts if measure_on is None else measure_on
         facts, lookup = _salt(facts, lookup, list(keys), spread_by or facts.columns, measured)
-        joined = facts.join(lookup, F.expr(f"{match} AND _salt = _lookup_salt"), how)
+        joined = facts.join(lookup.hint("merge"), F.expr(f"{match} AND _salt = _lookup_salt"), how)
     return joined.drop("_salt", "_lookup_salt", *(f"_lookup_{name}" for name in keys))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size figure for these rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def check_size(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows to use from here on, and whether they may be broadcast.
+
+    Unless they come from tiny files, they are written out and measured, in bytes against the session's
+    ``spark.sql.autoBroadcastJoinThreshold`` and in number against ``MAX_BROADCAST_ROWS``.
+    """
+    if _within_threshold(df, COMPRESSION_ALLOWANCE):
+        return df, True
+    stored = materialize(df)
+    return stored, _within_threshold(stored) and stored.count() <= MAX_BROADCAST_ROWS
+
+
+def _within_threshold(df: DataFrame, margin: int = 1) -> bool:
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * margin <= threshold
 
 
 def _salt(
@@ -106,7 +116,9 @@ def not_among(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Data
     down to them where it lies.
     """
     keys = list(keys)
-    known, asked = history.select(*keys), batch.select(*keys)
-    if not fits_broadcast(known) and fits_broadcast(asked):
-        known = known.join(F.broadcast(asked), keys, "left_semi")
+    known = history.select(*keys)
+    if not _within_threshold(known):
+        asked, small = check_size(batch.select(*keys))
+        if small:
+            known = known.join(F.broadcast(asked), keys, "left_semi")
     return batch.join(known.distinct(), keys, "left_anti").select(*batch.columns)

@@ -77,6 +77,15 @@ def one_way(trips: DataFrame) -> DataFrame:
     return trips.filter(F.col("origin_name") != F.col("dest_name"))
 
 
+def trip_ends(trips: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Two rows per trip, which add its ``trip_end`` and that end's attributes under their bare names, like ``lat``."""
+    ends = [
+        F.struct(F.lit(end).alias("trip_end"), *(F.col(f"{end}_{name}").alias(name) for name in attributes))
+        for end in ENDS
+    ]
+    return trips.select("*", F.inline(F.array(*ends)))
+
+
 def station_visits(trips: DataFrame) -> DataFrame:
     """One row per trip and distinct known ``station_id`` of its two ends, so a round trip counts once."""
     ends = F.array("origin_id", F.nullif("dest_id", "origin_id"))

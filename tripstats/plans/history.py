@@ -7,14 +7,14 @@ from which a trip was merged later. It is partitioned by month, so a job reads a
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstats.functions.dates import year_month
 from tripstats.operators.joins import join_lookup, not_among
 from tripstats.operators.keys import last_per_key
 from tripstats.operators.merge import insert_new
-from tripstats.operators.trips import CORRECTED_ATTRIBUTES, ENDS, clean, repair_stations, trip_date
+from tripstats.operators.trips import CORRECTED_ATTRIBUTES, clean, repair_stations, trip_date, trip_ends
 from tripstats.plans.inputs import delivered_lines, logged_trips
 from tripstats.sources.csv_lines import PLACE, read_by_position
 from tripstats.sources.tables import LOGGED_COLUMNS, LOGGED_TRIP, read_table
@@ -115,13 +115,9 @@ def backfill(history: StoredTable, fixes: DataFrame) -> None:
 
 def _matched_ends(trips: DataFrame, fixes: DataFrame) -> DataFrame:
     """The ``start_ts``, ``station_name`` and ``effect`` of every trip end that a correction names."""
-
-    def logged_end(end: str) -> Column:
-        attributes = (F.col(f"{end}_{name}").alias(f"logged_{name}") for name in CORRECTED_ATTRIBUTES)
-        return F.struct(F.col(f"{end}_name").alias("station_name"), *attributes)
-
-    ends = trips.select("trip_id", "start_ts", F.inline(F.array(*map(logged_end, ENDS))))
-    same = reduce(and_, (F.col(f"logged_{name}").eqNullSafe(F.col(fix)) for name, fix in CORRECTED_ATTRIBUTES.items()))
-    effect = F.when(F.col("logged_id").isNull(), "filled").when(same, "unchanged").otherwise("corrected")
-    matched = join_lookup(ends, fixes, ["station_name"], "inner", spread_by=["trip_id"])
-    return matched.select("start_ts", "station_name", effect.alias("effect"))
+    wanted = fixes.select(F.col("station_name").alias("name"), F.struct(*CORRECTED_ATTRIBUTES.values()).alias("fix"))
+    ends = trip_ends(trips, ["name", *CORRECTED_ATTRIBUTES])
+    matched = join_lookup(ends, wanted, ["name"], "inner", spread_by=["trip_id"])
+    same = reduce(and_, (F.col(ours).eqNullSafe(F.col("fix")[theirs]) for ours, theirs in CORRECTED_ATTRIBUTES.items()))
+    effect = F.when(F.col("id").isNull(), "filled").when(same, "unchanged").otherwise("corrected")
+    return matched.select("start_ts", F.col("name").alias("station_name"), effect.alias("effect"))

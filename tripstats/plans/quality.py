@@ -8,7 +8,7 @@ from tripstats.functions.durations import in_minutes
 from tripstats.operators import profile
 from tripstats.operators.columns import FINGERPRINT, with_fingerprint
 from tripstats.operators.keys import slice_rows
-from tripstats.operators.trips import ENDS, repair_stations, with_derived_columns, with_seconds
+from tripstats.operators.trips import repair_stations, trip_ends, with_derived_columns, with_seconds
 from tripstats.plans.inputs import logged_trips, repaired_trips
 from tripstats.sources.tables import LOGGED_COLUMNS, read_table
 
@@ -57,15 +57,9 @@ def unidentified_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per ``trip_end`` (``origin`` or ``dest``) and exact ``station_name``, with its ``trip_count`` and whether a
     correction already exists, ``has_fix``.
     """
-    ends = [
-        F.struct(
-            F.lit(end).alias("trip_end"), F.col(f"{end}_name").alias("station_name"), F.col(f"{end}_id").alias("id")
-        )
-        for end in ENDS
-    ]
     incomplete = logged_trips(spark, data_dir).filter(F.col("origin_id").isNull() | F.col("dest_id").isNull())
-    unidentified = incomplete.select(F.inline(F.array(*ends))).filter(F.col("id").isNull())
-    counts = unidentified.groupBy("trip_end", "station_name").agg(F.count("*").alias("trip_count"))
+    unidentified = trip_ends(incomplete, ["id", "name"]).filter(F.col("id").isNull())
+    counts = unidentified.groupBy("trip_end", F.col("name").alias("station_name")).agg(F.count("*").alias("trip_count"))
     covered = read_table(spark, data_dir, "station_fixes").select("station_name", F.lit(True).alias("fixed")).distinct()
     return counts.join(covered, "station_name", "left").select(
         "trip_end", "station_name", "trip_count", F.col("fixed").isNotNull().alias("has_fix")
@@ -118,7 +112,9 @@ def approx_trip_quartiles(spark: SparkSession, data_dir: str, rank_error: float
     ``rank_error * n`` ranks. Times are given in wall-clock seconds since 1970.
     """
     numbers = {
-        "start_ts": epoch_seconds("start_ts"), "end_ts": epoch_seconds("end_ts"), "minutes": in_minutes("seconds")
+        "start_ts": epoch_seconds("start_ts"),
+        "end_ts": epoch_seconds("end_ts"),
+        "minutes": in_minutes("seconds"),
     }
     trips = with_seconds(logged_trips(spark, data_dir)).withColumns(numbers)
     return profile.sketch_quartiles(trips, ["user_id", *numbers], rank_error)

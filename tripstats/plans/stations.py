@@ -5,7 +5,7 @@ A trip counts once at each distinct station among its two ends, on the day it st
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.functions.dates import is_weekend, year_month
@@ -15,7 +15,7 @@ from tripstats.operators.keys import top_values
 from tripstats.operators.means import mean_interval, side_moments, welch_from_moments, welch_test
 from tripstats.operators.moments import padded_with_zeros
 from tripstats.operators.regression import linear_model
-from tripstats.operators.trips import ENDS, station_visits, trip_date, with_holiday_flag, without_holidays
+from tripstats.operators.trips import station_visits, trip_date, trip_ends, with_holiday_flag, without_holidays
 from tripstats.plans.inputs import holidays, logged_trips, repaired_trips
 from tripstats.storage.workspace import materialize
 
@@ -32,15 +32,10 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     of ``sightings``. More than one of ``distinct_names`` or ``distinct_positions`` means that it was renamed, moved or
     mislabelled.
     """
-
-    def sighting(order: int, end: str) -> Column:
-        attributes = (F.col(f"{end}_{name}").alias(name) for name in ("id", "name", "lat", "lon", "address"))
-        return F.struct(*attributes, F.lit(order).alias("end_order"))
-
-    ends = F.array(*(sighting(order, end) for order, end in enumerate(ENDS)))
-    sightings = repaired_trips(spark, data_dir).select("start_ts", "trip_id", F.inline(ends)).dropna(subset="id")
+    sightings = trip_ends(repaired_trips(spark, data_dir), ["id", "name", "lat", "lon", "address"]).dropna(subset="id")
+    recency = F.struct("start_ts", "trip_id", F.col("trip_end") == "dest", "address")
     variants = sightings.groupBy("id", "name", "lat", "lon").agg(
-        F.count("*").alias("sightings"), F.max(F.struct("start_ts", "trip_id", "end_order", "address")).alias("seen")
+        F.count("*").alias("sightings"), F.max(recency).alias("seen")
     )
     position = F.when(~is_missing(variants, "lat") & ~is_missing(variants, "lon"), F.struct("lat", "lon"))
     stations = variants.groupBy(F.col("id").alias("station_id")).agg(

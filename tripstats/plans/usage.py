@@ -59,9 +59,8 @@ def weekday_usage_intervals_no_holidays(spark: SparkSession, data_dir: str, conf
 
     The rows are those of ``weekday_usage_intervals`` after the holidays are dropped, without ``sort_position``.
     """
-    return _trips_per_weekday(
-        without_holidays(daily_trip_counts(spark, data_dir), holidays(spark, data_dir)), confidence
-    )
+    days = without_holidays(daily_trip_counts(spark, data_dir), holidays(spark, data_dir))
+    return _trips_per_weekday(days, confidence)
 
 
 def weekday_rider_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
@@ -121,6 +120,5 @@ def _intervals_by_day_set(spark: SparkSession, data_dir: str, confidence: float)
     """Both sets of weekday intervals from one scan of the log."""
     days = with_holiday_flag(daily_trip_counts(spark, data_dir), holidays(spark, data_dir))
     day_sets = F.when(F.col("is_holiday"), F.lit([ALL_DAYS])).otherwise(F.lit([ALL_DAYS, NO_HOLIDAYS]))
-    return mean_interval(
-        days.withColumn("day_set", F.explode(day_sets)), "trip_count", ["day_set", "weekday"], confidence
-    )
+    days = days.withColumn("day_set", F.explode(day_sets))
+    return mean_interval(days, "trip_count", ["day_set", "weekday"], confidence)
