@@ -105,14 +105,27 @@ def sql(sql_on, folder_of, dataset):
     return lambda query: sql_on(folder_of(dataset), query)
 
 
+def wanted_outcomes(session):
+    """The job and dataset of each selected test that checks a job's result."""
+    checks = (item.callspec.params for item in session.items if "result" in item.fixturenames)
+    return [(parameters["job"], parameters["dataset"]) for parameters in checks]
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_jobs_early(request):
+    """Let the jobs run in the background while the tests before theirs do."""
+    if wanted_outcomes(request.session):
+        request.getfixturevalue("outcomes")
+
+
 class Outcome(NamedTuple):
     table: pa.Table
     plan: str
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def outcomes(request, spark, folder_of):
-    """The outcomes of the jobs that a module's tests ask for. They run side by side, as each leaves most cores idle."""
+    """The outcomes of the jobs that the tests ask for. They run side by side, as each leaves most cores idle."""
 
     def run(job, dataset):
         result = JOBS[job](spark, folder_of(dataset))
@@ -124,10 +137,8 @@ def outcomes(request, spark, folder_of):
         return started[job, dataset]
 
     started, pool = {}, ThreadPoolExecutor(6)
-    for item in request.session.items:
-        parameters = item.callspec.params if hasattr(item, "callspec") else {}
-        if item.module is request.module and {"job", "dataset"} <= set(parameters):
-            outcome(parameters["job"], parameters["dataset"])
+    for job, dataset in wanted_outcomes(request.session):
+        outcome(job, dataset)
     yield lambda job, dataset: outcome(job, dataset).result()
     pool.shutdown(cancel_futures=True)
 

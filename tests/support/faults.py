@@ -9,7 +9,7 @@ from tripstats.storage.files import create_marker
 
 
 @contextmanager
-def stop_while_writing(table, after=0, finished=False):
+def stop_while_writing(table_path, after=0, finished=False):
     """Fail the write to this table that follows ``after`` good ones, when all its data files are in place.
 
     With ``finished``, the failure comes just after the write has been marked as finished instead of just before.
@@ -17,7 +17,7 @@ def stop_while_writing(table, after=0, finished=False):
     seen = []
 
     def mark(spark, location):
-        if f"/{table}/_finished/" in location:
+        if location.startswith(f"{table_path}/_finished/"):
             seen.append(location)
         stopping = location in seen[after:]
         if finished or not stopping:

@@ -19,7 +19,7 @@ def markers(store):
 
 def test_a_stopped_run_resumes_to_the_same_tables(spark, tmp_path, folder_of, sql_on):
     data, store = folder_of("awkward"), str(tmp_path)
-    with stop_while_writing("duration_histogram"):
+    with stop_while_writing(f"{store}/duration_histogram"):
         report.full_report_run(spark, data, store)
     finished = markers(store)
     assert finished and not StoredTable(spark, f"{store}/duration_histogram").exists()

@@ -81,7 +81,7 @@ def test_a_late_or_replayed_batch_of_answers_never_undoes_a_newer_one(spark, tmp
 
 def test_rider_table_survives_a_stop_and_a_late_year(spark, tmp_path, store, stored):
     years = [registration(9, 1, 30, 2017), registration(1, 1, None, 2018)]
-    with stop_while_writing("riders", after=1):
+    with stop_while_writing(f"{store}/riders", after=1):
         riders.rider_table_upsert(spark, write_tables(tmp_path / "years", registrations=years), store)
     assert stored("riders", "user_id", "age") == [(1, 30)]
     riders.rider_table_upsert(spark, str(tmp_path / "years"), store)
@@ -105,7 +105,7 @@ def test_a_delivery_is_merged_once_across_a_stop_and_a_replay(spark, tmp_path, s
     new = [trip(0, user_id=2), trip(0, user_id=2, gender="M"), trip(0, datetime(2019, 1, 1))]
     lines = ["header", *map(csv_line, [logged[0], *new, trip(0, user_id=None)]), "too,few"]
     data = write_tables(tmp_path / "in", trips=logged, trip_csv_lines=file_lines("d.csv", lines))
-    with stop_while_writing("trip_history", after=1):
+    with stop_while_writing(f"{store}/trip_history", after=1):
         history.trip_delivery_merge(spark, data, store)
     assert history.open_history(spark, data, store).read().count() == 2
     for _ in range(2):
@@ -123,7 +123,7 @@ def test_backfill_rewrites_only_affected_months_and_finishes_after_a_stop(spark,
     untouched = [trip(2, origin=station(3)), trip(3, datetime(2018, 7, 1))]
     trips = [trip(1, origin=station(1, id=44)), *untouched]
     data = write_tables(tmp_path / "in", trips=trips, station_fixes=[correction(station(1))])
-    with stop_while_writing("trip_history", after=1):
+    with stop_while_writing(f"{store}/trip_history", after=1):
         history.station_fix_backfill(spark, data, store)
     table = history.open_history(spark, data, store)
     assert_same_rows(rows_of(table.read().drop("delivered_in")), trips)
@@ -163,7 +163,7 @@ def test_resolving_survives_failed_tasks_and_keeps_finished_instalments(spark, s
             raise ConnectionError("lost")
         return keys.id * 1.0
 
-    with stop_while_writing("answers", after=1):
+    with stop_while_writing(f"{store}/answers", after=1):
         resolve_once(spark.range(40), flaky, "answer", f"{store}/answers", keys_per_write=20)
     answers = dict(resolve_once(spark.range(40), lambda keys: -keys.id - 1, "answer", f"{store}/answers").collect())
     kept = [key for key, value in answers.items() if value == key]

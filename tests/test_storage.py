@@ -22,7 +22,7 @@ def test_only_finished_writes_count_and_readers_keep_their_view(spark, tmp_path)
     table.replace(spark.range(2))
     table.append(spark.range(5, 6))
     earlier = table.read()
-    with stop_while_writing("numbers"):
+    with stop_while_writing(table.path):
         table.replace(spark.range(100))
     assert ids(StoredTable(spark, table.path).read()) == [0, 1, 5]
     table.replace(spark.range(7, 8))

@@ -40,7 +40,7 @@ def test_every_job_catches_up_with_files_that_arrive_late(spark, tmp_path, sql_o
 def test_a_stop_neither_loses_nor_doubles_trips(spark, tmp_path, sql_on, job, table, finished):
     data, store = write_tables(tmp_path / "in", trips=[trip(1), trip(2, user_id=2)]), str(tmp_path / "store")
     add_file(data, "trips", [trip(3), trip(4, user_id=3)], "part-1")
-    with stop_while_writing(table, after=1, finished=finished):
+    with stop_while_writing(f"{store}/{table}", after=1, finished=finished):
         job(spark, data, store, files_per_batch=1)
     assert_same_rows(rows_of(job(spark, data, store)), sql_on(data, job_sql(job.__name__)))
 

@@ -1,7 +1,7 @@
 """Jobs that load delivered CSV and JSON into stored tables.
 
-What can't be loaded goes to a table named ``<table>_quarantine``. Running a job again adds nothing to either. The CSV
-jobs read the input folder's tables of delivered lines, or the files below ``csv_dir`` if that is given.
+What can't be loaded goes to a table named ``<table>_quarantine``. Running a job again adds nothing to either. A job
+reads its table in the input folder, or the raw files below ``csv_dir`` or ``json_dir`` if one is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from tripstats.sources.csv_lines import (
     read_by_position,
 )
 from tripstats.sources.holidays import holiday_dates, rejected_holidays
+from tripstats.sources.raw_files import read_yearly_documents
 from tripstats.sources.routes import RESPONSE_ORDER, read_answers, usable_answers
 from tripstats.sources.signups import read_signups, signup_time
 from tripstats.sources.tables import LOGGED_TRIP, read_table
@@ -79,13 +80,15 @@ def csv_column_types(spark: SparkSession, data_dir: str, csv_dir: str | None = N
     return infer_column_types(delivered_lines(spark, data_dir, "signup_csv_lines", csv_dir))
 
 
-def holiday_calendar_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def holiday_calendar_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, json_dir: str | None = None
+) -> DataFrame:
     """Rebuild the calendar table ``holidays`` from the stored answers of the holiday service.
 
     One row per distinct real ``holiday_date``, with its ``weekday``. All feeds of a year count together. Unreadable
     feeds and undatable records are quarantined and don't affect the others.
     """
-    feeds = read_table(spark, data_dir, "holiday_feeds")
+    feeds = read_yearly_documents(spark, json_dir) if json_dir else read_table(spark, data_dir, "holiday_feeds")
     calendar = StoredTable(spark, store_path(spark, store_dir, "holidays"))
     StoredTable(spark, f"{calendar.path}_quarantine").replace(rejected_holidays(feeds))
     calendar.replace(holiday_dates(feeds).withColumn("weekday", F.dayofweek("holiday_date")))
