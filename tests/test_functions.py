@@ -72,8 +72,8 @@ def test_json_must_be_whole(evaluate):
 
 
 def test_speed_is_null_for_no_time_and_zero_for_no_distance(frame):
-    rides = frame([(1500, 540), (1500, 0), (0, 60), (None, 60)], "metres long, seconds int")
-    assert [row[0] for row in rides.select(routing.speed_kmh("metres", "seconds")).collect()] == [
+    rides = frame([(1500, 9), (1500, 0), (0, 1), (None, 1)], "metres long, minutes int")
+    assert [row[0] for row in rides.select(routing.speed_kmh("metres", "minutes")).collect()] == [
         approx(10), None, 0, None
     ]
 

@@ -26,6 +26,6 @@ def answered_metres(body: ColumnOrName) -> Column:
     return F.from_json(F.get(first_row["elements"], 0), ELEMENT_SCHEMA)["distance"]["value"]
 
 
-def speed_kmh(metres: ColumnOrName, seconds: ColumnOrName) -> Column:
+def speed_kmh(metres: ColumnOrName, minutes: ColumnOrName) -> Column:
     """Kilometres per hour; null for a zero duration."""
-    return F.try_divide(as_column(metres) / 1000, as_column(seconds) / 3600)
+    return F.try_divide(as_column(metres) / 1000, as_column(minutes) / 60)

@@ -110,7 +110,7 @@ def with_rider_age(trips: DataFrame, registrations: DataFrame, log: DataFrame |
 def with_speed(trips: DataFrame, distances: DataFrame) -> DataFrame:
     """Add the road ``metres`` between a trip's exact coordinates, its ``seconds`` and its ``kmh``; null if unknown."""
     measured = join_lookup(trips, distances.select(*COORDINATES, "metres"), COORDINATES, spread_by=["trip_id"])
-    return with_seconds(measured).withColumn("kmh", speed_kmh("metres", "seconds"))
+    return with_seconds(measured).withColumn("kmh", speed_kmh("metres", in_minutes("seconds")))
 
 
 def mean_speeds() -> list[Column]:

@@ -125,7 +125,7 @@ def gender_speed_bootstrap(spark: SparkSession, data_dir: str, resamples: int =
     riders = trips.groupBy("gender", "user_id").agg(F.sum("metres").alias("metres"), F.sum("seconds").alias("seconds"))
 
     def mean_speed(weight: Column) -> Column:
-        return speed_kmh(F.sum(weight * F.col("metres")), F.sum(weight * F.col("seconds")))
+        return speed_kmh(F.sum(weight * F.col("metres")), in_minutes(F.sum(weight * F.col("seconds"))))
 
     bootstraps = bootstrap_aggregate(riders, mean_speed, ["user_id"], ["gender"], resamples, seed)
     return percentile_interval(bootstraps).select(
