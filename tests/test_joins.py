@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tripstats.operators.joins import MAX_BROADCAST_ROWS, check_size, join_lookup, not_among
+from tripstats.operators.joins import check_size, join_lookup, not_among
 from tripstats.operators.keys import conflicting_keys, last_per_key, slice_rows, unmatched_key_audit
 from tripstats.operators.patches import MAX_INLINE_PATCHES, Patches
 
@@ -40,8 +40,8 @@ def test_a_busy_key_is_joined_by_several_tasks(never_broadcasts):
 
 
 def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark):
-    assert not check_size(spark.range(MAX_BROADCAST_ROWS + 1).select(F.lit(0)))[1]
-    assert check_size(spark.range(MAX_BROADCAST_ROWS + 1).filter("id < 10"))[1]
+    assert not check_size(spark.range(2_000_000).select(F.lit(0)))[1]
+    assert check_size(spark.range(2_000_000).filter("id < 10"))[1]
 
 
 def test_a_small_batch_is_checked_against_a_large_history_where_it_lies(spark):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tripstats.session import task_count
 from tripstats.storage.workspace import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
 # Spark estimates sizes from compressed files, so an estimate is multiplied by this before it is trusted.
 COMPRESSION_ALLOWANCE = 16
+# However well it compresses, a row counts as this many bytes: the default threshold admits about a million rows.
+MIN_BYTES_PER_ROW = 10
 # Keys are hashed into this many slots to measure their load, which bounds the size of the measurement.
 LOAD_SLOTS = 65_536
 # A stream's load can't be measured in advance, so each of its keys is split this many ways.
@@ -58,18 +59,22 @@ def join_lookup(
 def check_size(df: DataFrame) -> tuple[DataFrame, bool]:
     """The rows to use from here on, and whether they may be broadcast.
 
-    Unless they come from tiny files, they are written out and measured, in bytes against the session's
-    ``spark.sql.autoBroadcastJoinThreshold`` and in number against ``MAX_BROADCAST_ROWS``.
+    Unless they come from tiny files, they are written out, and both their bytes and their number are held against the
+    session's ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    if _within_threshold(df, COMPRESSION_ALLOWANCE):
+    threshold = _broadcast_threshold(df)
+    if _estimated_bytes(df) * COMPRESSION_ALLOWANCE <= threshold:
         return df, True
     stored = materialize(df)
-    return stored, _within_threshold(stored) and stored.count() <= MAX_BROADCAST_ROWS
+    return stored, _estimated_bytes(stored) <= threshold and stored.count() * MIN_BYTES_PER_ROW <= threshold
 
 
-def _within_threshold(df: DataFrame, margin: int = 1) -> bool:
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * margin <= threshold
+def _broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _salt(
@@ -117,7 +122,7 @@ def not_among(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Data
     """
     keys = list(keys)
     known = history.select(*keys)
-    if not _within_threshold(known):
+    if _estimated_bytes(known) > _broadcast_threshold(known):
         asked, small = check_size(batch.select(*keys))
         if small:
             known = known.join(F.broadcast(asked), keys, "left_semi")
