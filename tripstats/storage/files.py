@@ -15,6 +15,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run made, with its content."""
+    system, path = _locate(spark, location)
+    system.delete(path, True)
+
+
 def change_stamp(spark: SparkSession, location: str) -> tuple[int, int, int]:
     """File count, bytes and modification time of a file or folder, to notice that it has changed."""
     system, path = _locate(spark, location)

@@ -2,19 +2,26 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstats.storage.files import remove_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stages: WeakSet[DataFrame] = WeakSet()
+_open_scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return _local_folder().name
 
@@ -36,10 +43,46 @@ def store_path(spark: SparkSession, store_dir: str | None, table: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+    """Write the rows to the shared folder and read them back, as a stage. A stage is returned as it is.
 
     Later steps then share one evaluation, lose nothing with an executor, and are planned from the rows' real size.
     """
+    if df in _stages:
+        return df
     path = new_folder(df.sparkSession, "stage")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stage = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stages.add(stage)
+    if scratch := _open_scratch.get():
+        scratch._paths[stage] = path
+    return stage
+
+
+class Scratch:
+    """A ``with`` block whose stages are removed when it ends, but for those that it keeps.
+
+    It only knows the folders that ``materialize`` made inside the block, so it can remove nothing else.
+    """
+
+    def __enter__(self) -> "Scratch":
+        self._paths: dict[DataFrame, str] = {}
+        self._outer = _open_scratch.get()
+        _open_scratch.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _open_scratch.set(self._outer)
+        self.release(*self._paths)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """The rows as a stage that outlives this block, and belongs to the enclosing one if there is any."""
+        stage = materialize(df)
+        if (path := self._paths.pop(stage, None)) and self._outer:
+            self._outer._paths[stage] = path
+        return stage
+
+    def release(self, *stages: DataFrame) -> None:
+        """Remove stages of this block that nothing reads any more. Other DataFrames are left alone."""
+        for stage in stages:
+            if path := self._paths.pop(stage, None):
+                remove_folder(stage.sparkSession, path)
