@@ -178,9 +178,10 @@ def _bits_found(ours: np.ndarray, our_bits: np.ndarray, theirs: np.ndarray, thei
     found, fill, step = 0.0, their_bits / FILTER_BITS, max(_FILTER_PAIRS_AT_ONCE // len(theirs), 1)
     for start in range(0, len(ours), step):
         bits = our_bits[start : start + step, None]
-        excess = np.bitwise_count(ours[start : start + step, None] & theirs).sum(axis=2) - bits * fill
+        overlap = np.bitwise_count(ours[start : start + step, None] & theirs).sum(axis=2)
+        excess, unset = overlap - bits * fill, 1 - (bits + their_bits - overlap) / FILTER_BITS
         noise = _NOISE * np.sqrt(bits * fill * (1 - fill) * (1 - bits / FILTER_BITS))
-        shared = np.where(excess > np.maximum(noise, BITS_PER_FEATURE / 2), excess / (1 - fill), 0.0)
+        shared = np.where(excess > np.maximum(noise, BITS_PER_FEATURE / 2), excess / unset, 0.0)
         shared[:, 1:] += shared[:, :-1].copy()
         found += np.minimum(shared.max(axis=1), bits[:, 0]).sum()
     return found
