@@ -4,12 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
-from tripstats.functions.text import parse_json
+from tripstats.functions.text import json_part, parse_json_parts
 
-# The query string of a distance request, and the shape of an answer. Elements are read one at a time, so that an odd
-# second element doesn't spoil the first.
+# The query string of a distance request, and the shape of an answer. Rows and elements are read one at a time, so that
+# an odd second one doesn't spoil the first.
 REQUEST_FORMAT = "origins=%.6f,%.6f&destinations=%.6f,%.6f"
-ANSWER_SCHEMA = "struct<rows: array<struct<elements: array<string>>>>"
+ANSWER_SCHEMA = "struct<rows: array<string>>"
+ROW_SCHEMA = "struct<elements: array<string>>"
 ELEMENT_SCHEMA = "struct<distance: struct<value: bigint>>"
 
 
@@ -22,8 +23,8 @@ def request_text(
 
 def answered_metres(body: ColumnOrName) -> Column:
     """The integer at ``rows[0].elements[0].distance.value`` of a well-formed answer, or null."""
-    first_row = F.get(parse_json(body, ANSWER_SCHEMA)["rows"], 0)
-    return F.from_json(F.get(first_row["elements"], 0), ELEMENT_SCHEMA)["distance"]["value"]
+    first_row = json_part(F.get(parse_json_parts(body, ANSWER_SCHEMA)["rows"], 0), ROW_SCHEMA)
+    return json_part(F.get(first_row["elements"], 0), ELEMENT_SCHEMA)["distance"]["value"]
 
 
 def speed_kmh(metres: ColumnOrName, minutes: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstats.functions import ColumnOrName, as_column
-from tripstats.functions.dates import parse_timestamp
+from tripstats.functions.dates import ISO_DATE, parse_timestamp
 
 # Field values that stand for a missing value.
 NULL_MARKERS = ("", "NA")
@@ -19,6 +19,7 @@ NULL_MARKERS = ("", "NA")
 _CSV_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+_EXPONENT_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -46,10 +47,11 @@ def field_value(field: ColumnOrName) -> Column:
     return F.when(~trimmed.isin(*NULL_MARKERS), trimmed)
 
 
-def typed_value(text: ColumnOrName, data_type: T.DataType) -> Column:
+def typed_value(text: ColumnOrName, data_type: T.DataType, exponents: bool = False) -> Column:
     """The text as a value of this type, or null unless all of it is written as one.
 
-    A plain cast would also take ``NaN`` or ``1d`` for a number, and a bare year for a time.
+    A plain cast would also take ``NaN`` or ``1d`` for a number, and a bare year for a time. A fraction may be
+    written like ``5.0E-4`` only with ``exponents``.
     """
     text = as_column(text)
     if isinstance(data_type, T.StringType):
@@ -57,22 +59,41 @@ def typed_value(text: ColumnOrName, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.IntegralType):
         return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(data_type))
     if isinstance(data_type, T.FractionalType):
-        return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(data_type))
+        return F.when(text.rlike(_EXPONENT_NUMBER if exponents else _DECIMAL_NUMBER), text.try_cast(data_type))
     if isinstance(data_type, T.TimestampNTZType):
         return parse_timestamp(text)
+    if isinstance(data_type, T.DateType):
+        return parse_timestamp(text, [ISO_DATE]).cast(data_type)
     raise TypeError(f"no text form is defined for {data_type.simpleString()}")
 
 
 def parse_json(text: ColumnOrName, schema: str) -> Column:
     """The JSON text as a value of the declared type, or null unless the whole text is well formed and fits.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore put in an envelope whose last field
-    is reached only if the document ends where the text does.
+    ``from_json`` ignores whatever follows the first value. The text is therefore read as a field of an object and as
+    the content of an array: nothing that could follow a value is valid in both places.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"document {schema}, complete boolean, broken string", _STRICT_JSON)
-    accepted = F.filter(F.array(parsed), lambda result: result["complete"] & result["broken"].isNull())
-    return F.get(accepted, 0)["document"]
+
+    def enclosed(opening: str, closing: str, fields: str) -> Column:
+        envelope = F.concat(F.lit(f'{{"document":{opening}'), text, F.lit(f'{closing},"complete":true}}'))
+        parsed = F.from_json(envelope, f"{fields}complete boolean, broken string", _STRICT_JSON)
+        return F.get(F.filter(F.array(parsed), lambda result: result["complete"] & result["broken"].isNull()), 0)
+
+    return F.when(enclosed("[", "]", "").isNotNull(), enclosed("", "", f"document {schema}, ")["document"])
+
+
+def parse_json_parts(text: ColumnOrName, schema: str) -> Column:
+    """Like ``parse_json``, for a schema whose strings stand for parts that ``json_part`` will read one at a time.
+
+    Spark gives an object's text and a string's content alike. So quotes are removed from the content of strings,
+    which then can't pass for objects with fields.
+    """
+    return parse_json(F.regexp_replace(text, r'\\"|\\u0022|(\\\\)', "$1?"), schema)
+
+
+def json_part(part: Column, schema: str) -> Column:
+    """A part from ``parse_json_parts`` as a struct, in which whatever is absent or of another type is null."""
+    return F.from_json(part, schema, _STRICT_JSON)
 
 
 def year_in_name(file_name: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from tripstats.functions.dates import epoch_seconds, from_epoch_seconds
 from tripstats.operators.columns import is_missing
 from tripstats.operators.quantiles import approximate_quantiles, exact_quantiles
 from tripstats.session import task_count
+from tripstats.operators.ranking import numbered
 from tripstats.storage.workspace import materialize
 
 _MICROS = 1_000_000
@@ -113,7 +114,8 @@ def summarise_levels(
     """
     levels = df.select(*(F.col(name).cast("string") for name in columns))
     counts = levels.unpivot([], list(columns), "column_name", "level_name").groupBy("column_name", "level_name").count()
-    number = F.count("level_name").over(Window.partitionBy("column_name").orderBy("level_name"))
+    counts = numbered(materialize(counts), ["column_name"], [F.asc_nulls_last("level_name")], "rank")
+    number = F.nvl2("level_name", F.col("rank") + 1, F.lit(0))
     for name, order in (orders or {}).items():
         listed = F.zeroifnull(F.array_position(F.lit(list(order)), F.col("level_name")))
         number = F.when(F.col("column_name") == name, listed).otherwise(number)

@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.operators.joins import join_lookup
+from tripstats.operators.ranking import numbered
 from tripstats.plans.history import REQUIRED_COLUMNS
-from tripstats.sources.csv_lines import read_by_position
+from tripstats.sources.csv_lines import PLACE, read_by_position
+from tripstats.sources.holidays import NO_YEAR
 from tripstats.sources.raw_files import read_csv, read_lines, read_yearly_documents
 from tripstats.sources.signups import SIGNUP_HEADERS, read_signups
 from tripstats.sources.tables import LOGGED_TRIP, SCHEMAS, read_table, table_path
@@ -28,7 +30,8 @@ def import_files(
     ``raw_dir`` may hold ``trips`` and ``station_fixes`` (CSV, columns in table order), ``signups`` (CSV, read by
     header) and ``holidays`` (JSON arrays), both with a year in each file name, and ``route_responses`` (JSON lines).
     An absent folder gives an empty table. All lines are kept in ``trip_csv_lines`` and ``signup_csv_lines``, also
-    those that are too broken to become a trip or a registration.
+    those that are too broken to become a trip or a registration. Those lines, and the files without a year, are listed
+    with the reason in ``quarantine.parquet``.
     """
     data_dir = store_dir or new_folder(spark, "input")
     present = list_names(spark, raw_dir)
@@ -36,7 +39,9 @@ def import_files(
         "trip_csv_lines": ("trips", read_lines),
         "signup_csv_lines": ("signups", read_lines),
         "holiday_feeds": ("holidays", read_yearly_documents),
-        "station_fixes": ("station_fixes", lambda _, path: read_csv(spark, path, SCHEMAS["station_fixes"])),
+        "station_fixes": (
+            "station_fixes", lambda _, path: read_csv(spark, path, SCHEMAS["station_fixes"], by_position=True)
+        ),
         "route_responses": (
             "route_responses", lambda _, path: spark.read.json(path, SCHEMAS["route_responses"], mode="FAILFAST")
         ),
@@ -47,13 +52,32 @@ def import_files(
     def store(name: str, rows: DataFrame) -> None:
         rows.select(*SCHEMAS[name].names).write.parquet(table_path(data_dir, name))
 
+    def set_aside(rows: DataFrame, folder: str, reason: Column, text: Column) -> DataFrame:
+        place = [name for name in PLACE if name in rows.columns]
+        return rows.select(F.lit(folder).alias("folder"), *place, reason.alias("reason"), text.alias("text"))
+
+    rejects = []
     for name, (folder, read) in readers.items():
-        store(name, read(spark, f"{raw_dir}/{folder}") if folder in present else empty_table(spark, SCHEMAS[name]))
-    trips = read_by_position(read_table(spark, data_dir, "trip_csv_lines"), LOGGED_TRIP, REQUIRED_COLUMNS).accepted
-    store("trips", _with_row_id(trips, "trip_id", read_table(spark, data_dir, "trip_csv_lines")))
-    signups = read_signups(read_table(spark, data_dir, "signup_csv_lines"), signup_headers).accepted
-    signups = signups.dropna(subset=["file_year", "user_id"])
-    store("registrations", _with_row_id(signups, "reg_id", read_table(spark, data_dir, "signup_csv_lines")))
+        rows = read(spark, f"{raw_dir}/{folder}") if folder in present else empty_table(spark, SCHEMAS[name])
+        if name == "holiday_feeds" and folder in present:
+            rejects.append(set_aside(rows.filter("feed_year IS NULL"), folder, F.lit(NO_YEAR), F.col("body")))
+            rows = rows.dropna(subset="feed_year")
+        store(name, rows)
+
+    trip_lines, signup_lines = (read_table(spark, data_dir, name) for name in ("trip_csv_lines", "signup_csv_lines"))
+    trips = read_by_position(trip_lines, LOGGED_TRIP, REQUIRED_COLUMNS)
+    signups = read_signups(signup_lines, signup_headers)
+    fault = F.when(F.col("file_year").isNull(), NO_YEAR).when(F.col("user_id").isNull(), "no rider id")
+    store("trips", _with_row_id(trips.accepted, "trip_id", trip_lines))
+    store("registrations", _with_row_id(signups.accepted.filter(fault.isNull()), "reg_id", signup_lines))
+    unusable = signups.accepted.filter(fault.isNotNull()).join(signup_lines, list(PLACE))
+    rejects[:0] = [
+        set_aside(trips.broken, "trips", F.lit("broken line"), F.col("line_text")),
+        set_aside(signups.broken, "signups", F.lit("broken line"), F.col("line_text")),
+        set_aside(unusable, "signups", fault, F.col("line_text")),
+    ]
+    quarantine = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), rejects)
+    quarantine.write.parquet(table_path(data_dir, "quarantine"))
 
     counts = (
         read_table(spark, data_dir, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
@@ -64,7 +88,6 @@ def import_files(
 
 def _with_row_id(rows: DataFrame, name: str, lines: DataFrame) -> DataFrame:
     """Add an id that follows file order and then line order."""
-    names = lines.filter(F.col("line_no") == 1).agg(F.sort_array(F.collect_list("file_name")).alias("names"))
-    files = names.select(F.posexplode("names").alias("file_no", "file_name"))
-    numbered = join_lookup(rows, files, ["file_name"], "inner", spread_by=["line_no"])
-    return numbered.withColumn(name, F.col("file_no") * IDS_PER_FILE + F.col("line_no"))
+    files = numbered(lines.filter(F.col("line_no") == 1).select("file_name"), [], ["file_name"], "file_no")
+    placed = join_lookup(rows, files, ["file_name"], "inner", spread_by=["line_no"])
+    return placed.withColumn(name, F.col("file_no") * IDS_PER_FILE + F.col("line_no"))

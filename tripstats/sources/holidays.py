@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.functions.dates import date_from_parts
-from tripstats.functions.text import parse_json
+from tripstats.functions.text import json_part, parse_json, parse_json_parts
 from tripstats.operators.columns import with_costly_column
 
 # The month and day fields of a record. Records are read one at a time, so that a bad one doesn't spoil the others.
+FEED_SCHEMA = "array<string>"
 RECORD_SCHEMA = "struct<mes: int, dia: int>"
+NO_YEAR = "no year in the file name"
 
 
 def holiday_dates(feeds: DataFrame) -> DataFrame:
@@ -18,16 +20,19 @@ def holiday_dates(feeds: DataFrame) -> DataFrame:
 
 def rejected_holidays(feeds: DataFrame) -> DataFrame:
     """What gives no date: ``feed_year``, the ``reason``, and the ``text`` of the feed or record."""
-    unreadable = feeds.filter(parse_json("body", "array<string>").isNull())
-    undatable = _records(feeds).filter(F.col("holiday_date").isNull())
+    unreadable = parse_json("body", FEED_SCHEMA).isNull()
+    fault = F.when(F.col("feed_year").isNull(), NO_YEAR).when(unreadable, "unreadable feed")
+    undatable = _records(feeds.dropna(subset="feed_year")).filter(F.col("holiday_date").isNull())
     return (
-        unreadable.select("feed_year", F.lit("unreadable feed").alias("reason"), F.col("body").alias("text"))
+        feeds.select("feed_year", fault.alias("reason"), F.col("body").alias("text"))
+        .dropna(subset="reason")
         .unionByName(undatable.select("feed_year", F.lit("undatable record").alias("reason"), "text"))
         .distinct()
     )
 
 
 def _records(feeds: DataFrame) -> DataFrame:
-    records = feeds.select("feed_year", F.explode(parse_json("body", "array<string>")).alias("text"))
-    day = F.from_json("text", RECORD_SCHEMA)
+    both = F.arrays_zip(parse_json("body", FEED_SCHEMA), parse_json_parts("body", FEED_SCHEMA))
+    records = feeds.select("feed_year", F.inline(both).alias("text", "part"))
+    day = json_part(F.col("part"), RECORD_SCHEMA)
     return with_costly_column(records, "holiday_date", date_from_parts("feed_year", day["mes"], day["dia"]))

@@ -6,19 +6,36 @@ from pyspark.sql import types as T
 
 from tripstats.functions.text import field_value, typed_value, year_in_name
 from tripstats.operators.joins import join_lookup
+from tripstats.sources.inferred_types import as_inferred_type, choose_type, fit_counts
 from tripstats.storage.files import qualified_uri
 from tripstats.storage.workspace import materialize
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed UTF-8 CSV files whose fields are the schema's columns in order, in one scan without a shuffle.
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, by_position: bool = False
+) -> DataFrame:
+    """Read headed UTF-8 CSV files of one layout into typed columns, without a shuffle.
+
+    The schema's columns are found by their names in the header, or with ``by_position`` are the fields in order.
+    Without a schema, a first scan gives every column the narrowest type that fits all its values.
 
     Values are trimmed; empty, ``NA`` and unreadable ones become null. This is for files that are known to be whole:
-    a line with the wrong number of fields fails the job. Deliveries that may be broken go through ``read_lines``.
+    a missing column, a file with another header, or a line with the wrong number of fields fails the job. Deliveries
+    that may be broken or differ in layout go through ``read_lines``.
     """
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-    fields = spark.read.csv(path, as_text, header=True, escape='"', mode="FAILFAST")
-    return fields.select(*(typed_value(field_value(field.name), field.dataType).alias(field.name) for field in schema))
+    options = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": by_position}
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names]) if by_position else None
+    fields = spark.read.csv(path, as_text, **options)
+    texts = {name.strip(" "): field_value(f"_{index}") for index, name in enumerate(fields.columns)}
+    fields = fields.toDF(*(f"_{index}" for index in range(len(fields.columns))))
+    if schema is None:
+        types = map(choose_type, fields.agg(*map(fit_counts, texts.values())).first())
+        return fields.select(*(as_inferred_type(texts[name], kind).alias(name) for name, kind in zip(texts, types)))
+    if missing := [name for name in schema.names if name not in texts]:
+        raise ValueError(f"the header in {path} lacks {', '.join(missing)}")
+    return fields.select(
+        *(typed_value(texts[field.name], field.dataType, exponents=True).alias(field.name) for field in schema)
+    )
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,10 +60,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_yearly_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file below a folder that has a year in its name: that ``feed_year``, and its whole text as ``body``."""
+    """Each file below a folder: its ``file_name``, the ``feed_year`` in that or null, and its text as ``body``."""
     documents = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    year = year_in_name(_file_name(spark, folder))
-    return documents.select(year.alias("feed_year"), F.col("value").alias("body")).dropna(subset="feed_year")
+    name = _file_name(spark, folder)
+    return documents.select(name, year_in_name(name).alias("feed_year"), F.col("value").alias("body"))
 
 
 def _file_name(spark: SparkSession, folder: str) -> Column:
