@@ -60,8 +60,8 @@ def t_interval(values):
     return {"ci_low": mean(values) - margin, "ci_high": mean(values) + margin}
 
 
-def welch(x, y):
-    """Welch's test of x minus y."""
+def welch(x, y, tail=0.025):
+    """Welch's test of x minus y, with this probability beyond each end of the interval."""
     names = ("t_stat", "dof", "p_value", "p_greater", "ci_low", "ci_high")
     if min(len(x), len(y)) < 2 or len(set(x)) == len(set(y)) == 1:
         return dict.fromkeys(names)
@@ -69,7 +69,7 @@ def welch(x, y):
     difference, error = mean(x) - mean(y), math.sqrt(vx + vy)
     t, dof = difference / error, (vx + vy) ** 2 / (vx**2 / (len(x) - 1) + vy**2 / (len(y) - 1))
     p = beta_cdf(dof / (dof + t * t), dof / 2, 0.5)
-    margin = t_quantile(0.975, dof) * error
+    margin = t_quantile(1 - tail, dof) * error
     p_values = (max(p, 2.2e-16), max(p / 2 if t > 0 else 1 - p / 2, 2.2e-16))
     return dict(zip(names, (t, dof, *p_values, difference - margin, difference + margin)))
 
@@ -104,13 +104,13 @@ def range_tail(q, k, dof):
 
 @cache
 def _legendre():
-    return np.polynomial.legendre.leggauss(110)
+    return np.polynomial.legendre.leggauss(160)
 
 
 @cache
 def range_quantile(k, dof):
     """The upper 5% point, by the secant method on the log of the tail."""
-    points = [(q, math.log(range_tail(q, k, dof) / 0.05)) for q in (3.5, 4.5)]
+    points = [(q, math.log(range_tail(q, k, dof) / 0.05)) for q in (3 + math.log(k) / 2, 4 + math.log(k) / 2)]
     while abs(points[-1][1]) > 1e-10:
         (q0, miss0), (q1, miss1) = points[-2:]
         q = q1 - miss1 * (q1 - q0) / (miss1 - miss0)

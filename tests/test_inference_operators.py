@@ -2,16 +2,19 @@
 
 import math
 import random
+from itertools import islice
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import textbook
 from tripstats.functions.distributions import range_quantile, range_tail, t_quantile
-from tripstats.operators.anova import MAX_COMPARED_LEVELS, level_moments, one_way_anova, tukey_hsd
+from tripstats.operators.anova import level_moments, one_way_anova, tukey_hsd
 from tripstats.operators.hypotheses import adjust_false_discoveries
 from tripstats.operators.means import mean_interval, welch_test
+from tripstats.operators.moments import moments, pooled_moments
 from tripstats.operators.proportions import binomial_test, proportion_power
 from tripstats.operators.regression import linear_model, logistic_model
 
@@ -105,10 +108,21 @@ def test_anova_is_undefined_without_two_levels_or_variation_within(frame):
     assert tukey_hsd(levels, "level", ["k"]).collect() == [("flat", 1, 2, 2.0, None, None, None)]
 
 
-def test_pairwise_comparison_refuses_a_column_that_is_no_category(spark):
-    levels = level_moments(spark.range(MAX_COMPARED_LEVELS + 1), F.lit(1), "id")
-    with pytest.raises(Exception, match="can't compare more than"):
-        tukey_hsd(levels, "id").collect()
+def test_tukey_over_many_levels_matches_the_textbook(frame):
+    rng = random.Random(3)
+    samples = {level: [rng.gauss(level / 40, 1) for _ in range(4)] for level in range(150)}
+    rows = frame([(level, value) for level, values in samples.items() for value in values], "level int, v double")
+    found = {tuple(row[:2]): row for row in tukey_hsd(level_moments(rows, "v", "level"), "level").collect()}
+    assert len(found) == 150 * 149 // 2
+    for a, b, expected in islice(textbook.tukey(samples), 149):
+        assert {name: found[a, b][name] for name in expected} == approx(expected, rel=1e-5)
+
+
+def test_moments_of_many_samples_pool_exactly_far_from_zero(spark):
+    rows = spark.range(50_000).selectExpr("floor(sqrt(id * 97)) AS sample", "1e7 + id % 13 + id % 1000 / 100 AS v")
+    samples = rows.groupBy("sample").agg(moments("v").alias("moments"))
+    pooled = samples.agg(pooled_moments(F.col("moments"))).first()[0]
+    assert pooled.squares == approx(rows.toArrow()["v"].to_numpy().var() * 50_000, rel=1e-8)
 
 
 def test_false_discovery_adjustment_equals_its_definition(frame):
@@ -142,11 +156,23 @@ def test_logistic_model_of_one_flag_gives_the_log_odds(frame):
     assert (intercept.coefficient, slope.coefficient, slope.n) == approx((math.log(1 / 3), math.log(12), 9), rel=1e-10)
 
 
+def test_a_nearly_separated_logistic_model_converges(frame):
+    rows = [(-1.0, False, 10**12), (-1e-4, True, 1), (1e-4, False, 1), (1.0, True, 10**12)]
+    model = logistic_model(frame(rows, "x double, y boolean, count long"), F.col("y"), {"x": F.col("x")}, "count")
+    intercept, slope = (row.coefficient for row in model.collect())
+    x, y, count = np.array(rows, dtype=float).T
+    sign = 2 * y - 1
+    assert intercept == approx(0, abs=1e-6)
+    assert (count * sign * x / (1 + np.exp(sign * slope * x))).sum() == approx(0, abs=1e-12)
+
+
 @pytest.mark.parametrize(
     "rows",
     [
         pytest.param([(1, False), (2, False), (3, True), (4, True)], id="separated"),
         pytest.param([(0, False), (0, True), (1, True), (1, True)], id="separated but for ties"),
+        pytest.param([(4, False), (5, False), (5, True), (5, True), (9, True)], id="ties away from zero"),
+        pytest.param([(1, True), (2, True)], id="one outcome"),
         pytest.param([(2, False), (2, True)], id="constant term"),
     ],
 )

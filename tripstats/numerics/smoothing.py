@@ -10,9 +10,9 @@ NORMAL_IQR = 1.34
 
 # A spread under this is rounding error.
 _NO_SPREAD = 1e-9
-# When a bandwidth spans this many grid steps, sharing each value between its two nearest points changes the curve by
-# under 0.4% of its peak.
-_STEPS_TO_BIN = 6
+# Each value is shared between the two nearest of this many knots per bandwidth, which changes the curve by under 0.4%
+# of its peak.
+_KNOTS_PER_BANDWIDTH = 6
 
 
 def density_curve(values: np.ndarray, points: int) -> tuple[float, float, float, np.ndarray]:
@@ -27,20 +27,15 @@ def density_curve(values: np.ndarray, points: int) -> tuple[float, float, float,
         return least, greatest, bandwidth, np.full(points, np.nan)
 
     step = (greatest - least) / (points - 1)
-    add_kernels = _binned_kernels if bandwidth >= _STEPS_TO_BIN * step else _nearby_kernels
-    heights = add_kernels((values - least) / step, bandwidth / step, points)
+    heights = _summed_kernels((values - least) / bandwidth, bandwidth / step, points)
     return least, greatest, bandwidth, heights / (values.size * bandwidth * math.sqrt(math.tau))
 
 
-def _binned_kernels(positions, width, points):
-    left = np.minimum(positions.astype(int), points - 2)
-    share = np.minimum(positions - left, 1)
-    mass = np.bincount(left, 1 - share, points) + np.bincount(left + 1, share, points)
-    return np.convolve(np.exp(-np.minimum((np.arange(1 - points, points) / width) ** 2 / 2, 200)), mass, "valid")
-
-
-def _nearby_kernels(positions, width, points):
-    reach = math.ceil(7 * width)
-    near = np.rint(positions).astype(int)[:, None] + np.arange(-reach, reach + 1)
-    heights = np.exp(-(((near - positions[:, None]) / width) ** 2) / 2)
-    return np.bincount(near.ravel() + reach, heights.ravel())[reach : reach + points]
+def _summed_kernels(offsets, width, points):
+    """The sum of kernels at each grid point, for values at these offsets in bandwidths of ``width`` grid steps."""
+    left, share = np.divmod(offsets * _KNOTS_PER_BANDWIDTH, 1)
+    knots, knot_of = np.unique(np.concatenate([left, left + 1]), return_inverse=True)
+    mass = np.bincount(knot_of, np.concatenate([1 - share, share]))[:, None]
+    positions, span = knots[:, None] * width / _KNOTS_PER_BANDWIDTH, min(2 * math.ceil(7 * width) + 1, points)
+    near = np.clip(np.rint(positions).astype(int) - span // 2, 0, points - span) + np.arange(span)
+    return np.bincount(near.ravel(), (mass * np.exp(-(((near - positions) / width) ** 2) / 2)).ravel(), points)

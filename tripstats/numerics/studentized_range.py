@@ -8,9 +8,6 @@ import math
 
 import numpy as np
 
-# A hundred standard normal values span more than this with a probability under 1e-16.
-_WIDEST_RANGE = 13.5
-
 
 def tail(q: np.ndarray, means: np.ndarray, dof: np.ndarray) -> np.ndarray:
     """P(Q > q); NaN with under two means or under one degree of freedom."""
@@ -37,7 +34,10 @@ def quantile(probability: np.ndarray, means: np.ndarray, dof: np.ndarray) -> np.
 def _tail_functions(means, dof):
     """Yield rows that share a quadrature rule, with the function that gives their tails."""
     for count in np.unique(means[means >= 2]):
-        known_scale = np.polynomial.Chebyshev.interpolate(_normal_range_tail, 90, (0, _WIDEST_RANGE), (count,))
+        # The range exceeds w with a probability under count^2 * exp(-w^2 / 4), which is 1e-16 at this width. With more
+        # values the tail also falls more steeply, and needs a higher degree.
+        widest, degree = 2 * math.sqrt(2 * math.log(count) + 37), 80 + math.ceil(15 * math.log(count))
+        known_scale = np.polynomial.Chebyshev.interpolate(_normal_range_tail, degree, (0, widest), (count,))
         for nodes, chosen in ((640, (dof >= 1) & (dof < 50)), (64, dof >= 50)):
             rows = np.flatnonzero(chosen & (means == count))
             if rows.size:
@@ -58,7 +58,7 @@ def _average_over_scale(known_scale, dof, nodes):
     weights = np.exp(dof * (log_scale - np.expm1(2 * log_scale) / 2))
 
     def tail_at(q):
-        widths = np.minimum(q[:, None] * np.exp(log_scale), _WIDEST_RANGE)
+        widths = np.minimum(q[:, None] * np.exp(log_scale), known_scale.domain[1])
         return np.clip(np.average(known_scale(widths), axis=1, weights=weights), 0, 1)
 
     return tail_at

@@ -13,8 +13,6 @@ from tripstats.functions.distributions import f_tail, range_quantile, range_tail
 from tripstats.operators.hypotheses import floored
 from tripstats.operators.moments import mean_of, moments, pool_moments
 
-# Comparing levels pairwise is for categories. More levels than this fail the job instead of flooding it with pairs.
-MAX_COMPARED_LEVELS = 100
 # Smaller adjusted p-values are reported as this one.
 ADJUSTED_P_FLOOR = 1e-7
 
@@ -80,9 +78,7 @@ def level_pairs(levels: DataFrame, level: str, by: Sequence[str] = ()) -> DataFr
 
 
 def _level_list(level: str, others: Sequence[str]) -> Column:
-    too_many = F.raise_error(f"can't compare more than {MAX_COMPARED_LEVELS} levels of {level} pairwise")
-    ordered = F.sort_array(F.collect_list(F.struct(level, *others)))
-    return F.when(F.count("*") <= MAX_COMPARED_LEVELS, ordered).otherwise(too_many)
+    return F.sort_array(F.collect_list(F.struct(level, *others)))
 
 
 def _pairs(groups: DataFrame) -> DataFrame:

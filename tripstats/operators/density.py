@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstats.numerics.smoothing import BANDWIDTH_FACTOR, NORMAL_IQR
 from tripstats.operators.quantiles import weighted_quantiles, with_group_stats
+from tripstats.session import task_count
 
 CURVE_POINTS = 512
 # Beyond this many bandwidths a kernel is under 1e-31 of its peak, and is not evaluated.
@@ -24,6 +25,8 @@ def kernel_density(frequencies: DataFrame, value: str, by: Sequence[str] = (), p
     rows = _with_bandwidth(frequencies.select(*by, F.col(value).cast("double").alias("_value"), "weight"), by)
     centre, least, bandwidth, step = map(F.col, ("_value", "_least", "bandwidth", "_step"))
     rows = rows.withColumn("_step", (F.col("_greatest") - least) / (points - 1)).filter(step > 0)
+    # The windows leave each group in one task, and the kernels are most of the work.
+    rows = rows.repartition(task_count(rows.sparkSession), "_value")
 
     first = F.greatest(F.floor(F.try_divide(centre - least - KERNEL_REACH * bandwidth, step)), F.lit(0))
     last = F.least(F.ceil(F.try_divide(centre - least + KERNEL_REACH * bandwidth, step)), F.lit(points - 1))

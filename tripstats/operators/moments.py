@@ -39,25 +39,36 @@ def padded_with_zeros(sample: Column, n: Column) -> Column:
     return _pack(n, F.coalesce(sample["total"], zero), low, high, squares)
 
 
+def pooled_moments(part: Column) -> Column:
+    """The aggregate that merges the moments of any number of samples, without reading their rows again."""
+    n, squares = F.zeroifnull(F.sum(part["n"])), F.sum(part["squares"]) + _squares_between(part)
+    return _pack(n, F.sum(part["total"]), F.min(part["low"]), F.max(part["high"]), squares)
+
+
 def pool_moments(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge the ``moments`` of each group's categories, such as the ages of a band, without reading their rows again.
+    """Merge the ``moments`` of each group's categories, such as the ages of a band.
 
     Also gives the number of non-empty ``parts`` and the split of the squares into ``within`` and ``between`` them.
     """
     part = F.col("_part")
-    n, total, within = F.zeroifnull(F.sum(part["n"])), F.sum(part["total"]), F.sum(part["squares"])
-    mean = F.try_divide(total, n)
-    between = F.aggregate(
-        F.collect_list(part), F.lit(0.0), lambda squares, one: squares + one["n"] * (mean_of(one) - mean) ** 2
-    )
     return parts.withColumnRenamed("moments", "_part").filter(part["n"] > 0).groupBy(*by).agg(
-        _pack(n, total, F.min(part["low"]), F.max(part["high"]), within + between).alias("moments"),
+        pooled_moments(part).alias("moments"),
         F.count("*").cast("int").alias("parts"),
-        within.alias("within"),
-        F.when(n > 0, between).alias("between"),
+        F.sum(part["squares"]).alias("within"),
+        _squares_between(part).alias("between"),
     )
 
 
+def _squares_between(part: Column) -> Column:
+    """The sum of ``n * (mean - overall mean)^2`` over the samples.
+
+    It equals their number times the covariance of ``total - n * overall mean`` with ``mean``. Covariances merge
+    map-side, and don't lose the digits that a difference of raw sums of squares would.
+    """
+    mean, overall = mean_of(part), F.try_divide(F.sum(part["total"]), F.sum(part["n"]))
+    return F.abs(F.count(mean) * (F.covar_pop(part["total"], mean) - overall * F.covar_pop(part["n"], mean)))
+
+
 def _pack(n: Column, total: Column, low: Column, high: Column, squares: Column) -> Column:
     squares = F.when(low == high, 0.0).otherwise(squares)
     return F.struct(n.alias("n"), total.alias("total"), low.alias("low"), high.alias("high"), squares.alias("squares"))

@@ -6,6 +6,7 @@ groups' linear models in one scan, and give nulls for a model that the data does
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
+from operator import mul
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -17,9 +18,8 @@ from tripstats.numerics.linear import least_squares, symmetric, unique_inverse
 from tripstats.storage.workspace import materialize
 
 INTERCEPT = "intercept"
-# Newton's method reaches a finite optimum in about ten steps. Coefficients that still move after this many are
-# running off to infinity, because the terms separate the outcomes.
-MAX_NEWTON_STEPS = 50
+# A direction separates the outcomes if the most that it costs any row is under this share of the most that one gains.
+SEPARATION_TOLERANCE = 1e-9
 # Convergence is quadratic, so the coefficients after a step this small are right to about its square.
 STEP_TOLERANCE = 1e-6
 
@@ -45,17 +45,18 @@ def linear_model(
     return fitted.select(*by, "n", F.lit([INTERCEPT, *terms]).alias("terms"), "_fit.*")
 
 
-def logistic_model(df: DataFrame, outcome: Column, terms: Mapping[str, Column]) -> DataFrame:
+def logistic_model(df: DataFrame, outcome: Column, terms: Mapping[str, Column], weight: str | None = None) -> DataFrame:
     """The maximum-likelihood fit over the complete rows: ``term``, ``coefficient``, ``n`` and the mean ``log_loss``.
 
     Rows with equal terms are merged once. Each Newton step is then one aggregate over the merged table, which returns
-    a single row. ``coefficient`` and ``log_loss`` are null without a unique finite fit.
+    a single row. Each row stands for ``weight`` observations, or for one. ``coefficient`` and ``log_loss`` are null
+    without a unique finite fit, that is, if the terms are collinear or separate the outcomes.
     """
     variables = _as_doubles(list(terms.values()))
     complete = df.filter(outcome.isNotNull()).withColumns(variables).dropna(subset=list(variables))
-    cells = materialize(
-        complete.groupBy(*variables).agg(F.count_if(outcome).alias("yes"), F.count_if(~outcome).alias("no"))
-    )
+    count = F.col(weight) if weight else F.lit(1)
+    sides = (F.sum(F.when(side, count).otherwise(0)) for side in (outcome, ~outcome))
+    cells = materialize(complete.groupBy(*variables).agg(*sides).toDF(*variables, "yes", "no"))
     coefficients, totals = _maximise_likelihood(cells, [F.lit(1.0), *map(F.col, variables)])
     names = [INTERCEPT, *terms]
     log_loss = None if coefficients is None else totals.loss / totals.n
@@ -72,35 +73,42 @@ def _as_doubles(expressions: Sequence[Column]) -> dict[str, Column]:
 
 
 def _maximise_likelihood(cells: DataFrame, design: Sequence[Column]) -> tuple[list[float] | None, Row]:
-    """Newton's method, halving any step that makes the fit worse."""
+    """Newton's method, halving any step that makes the fit worse, until it converges or proves that it never will.
+
+    The proof is a step that moves no row's logit away from its outcome: along it, the fit improves for ever.
+    """
     logit, yes, no = F.col("logit"), F.col("yes"), F.col("no")
     chance, rest = 1 / (1 + F.exp(-logit)), 1 / (1 + F.exp(logit))
     loss = (yes + no) * F.log1p(F.exp(-F.abs(logit))) + F.abs(logit) * F.when(logit > 0, no).otherwise(yes)
     residual, curvature = yes * rest - no * chance, (yes + no) * chance * rest
+    gains = F.when(yes > 0, F.col("change")), F.when(no > 0, -F.col("change"))
     sums = [
         F.zeroifnull(F.sum(yes + no)).alias("n"),
         F.sum(loss).alias("loss"),
         F.array(*(F.sum(residual * a) for a in design)).alias("gradient"),
         F.array(*(F.sum(curvature * a * b) for a, b in combinations_with_replacement(design, 2))).alias("hessian"),
+        F.min(F.least(*gains)).alias("least_gain"),
+        F.max(F.greatest(*gains)).alias("most_gain"),
     ]
 
-    def evaluate(coefficients: np.ndarray) -> Row:
-        predictor = sum(term * coefficient for term, coefficient in zip(design, coefficients.tolist()))
-        return cells.withColumn("logit", predictor).agg(*sums).first()
+    def evaluate(coefficients: np.ndarray, step: np.ndarray) -> Row:
+        logits, changes = (sum(map(mul, design, vector.tolist())) for vector in (coefficients + step, step))
+        return cells.withColumns({"logit": logits, "change": changes}).agg(*sums).first()
 
     coefficients = np.zeros(len(design))
-    totals, damping = evaluate(coefficients), 1.0
-    for _ in range(MAX_NEWTON_STEPS):
-        inverse = unique_inverse(symmetric(totals.hessian, len(design)))
-        if inverse is None:
-            break
+    totals, least_loss, least_promise = evaluate(coefficients, coefficients), np.inf, np.inf
+    # The curvature vanishes in some direction if the terms are collinear, or once all rows off one plane are certain.
+    while (inverse := unique_inverse(symmetric(totals.hessian, len(design)))) is not None:
         step = inverse @ totals.gradient
         if (np.abs(step) <= STEP_TOLERANCE * (1 + np.abs(coefficients))).all():
             return (coefficients + step).tolist(), totals
-        candidate = coefficients + damping * step
-        trial = evaluate(candidate)
-        if trial.loss <= totals.loss * (1 + 1e-9):
-            coefficients, totals, damping = candidate, trial, 1.0
-        else:
-            damping /= 2
+        promise = step @ totals.gradient
+        if totals.loss >= least_loss and promise >= least_promise:
+            raise ArithmeticError("rounding error stops the logistic fit from converging; centre and scale its terms")
+        least_loss, least_promise = min(least_loss, totals.loss), min(least_promise, promise)
+        while (trial := evaluate(coefficients, step)).loss > totals.loss * (1 + 1e-9):
+            step /= 2
+        if trial.least_gain >= -SEPARATION_TOLERANCE * trial.most_gain:
+            break
+        coefficients, totals = coefficients + step, trial
     return None, totals
