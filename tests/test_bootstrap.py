@@ -1,13 +1,17 @@
 """Bootstraps are repeatable, and splitting a large group over tasks doesn't change its distribution."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support.textbook import distribution_gap, resampled_correlations
+from tripstats.numerics.resampling import weighted_median
+from tripstats.operators import bootstrap
 from tripstats.operators.bootstrap import bootstrap_aggregate, bootstrap_correlation, bootstrap_statistic
-from tripstats.operators.replicates import percentile_interval, replicate_density
+from tripstats.operators.replicates import percentile_interval, replicate_density, replicate_histogram
 
 
 @pytest.fixture(scope="module")
@@ -33,9 +37,11 @@ def by_group(bootstraps):
     return {row.k: row for row in bootstraps.collect()}
 
 
-def test_sharded_correlations_follow_the_plain_bootstrap_under_any_partitioning(table, groups):
+def test_sharded_correlations_follow_the_plain_bootstrap_under_any_partitioning(table, groups, monkeypatch):
+    monkeypatch.setattr(bootstrap, "ENTRIES_PER_SHARD", 40)
+
     def run(rows, **options):
-        return by_group(bootstrap_correlation(rows, "x", "y", ["k"], entries_per_task=40, **options))
+        return by_group(bootstrap_correlation(rows, "x", "y", ["k"], **options))
 
     results = run(table)
     assert results.keys() == groups.keys()
@@ -47,6 +53,25 @@ def test_sharded_correlations_follow_the_plain_bootstrap_under_any_partitioning(
     assert run(table.repartition(5, "y"), varying_only=True) == results
 
 
+def test_task_sizes_do_not_change_the_replicates(table):
+    whole, split = (
+        by_group(bootstrap_correlation(table, "x", "y", ["k"], 50, rows_per_task=size)) for size in (4096, 1)
+    )
+    assert whole == split
+    whole, split = (
+        by_group(
+            bootstrap_statistic(table, "y", weighted_median, ["k"], 95, entries_per_task=size)
+        ) for size in (4096, 7)
+    )
+    assert whole == split
+
+
+def test_a_group_with_over_a_million_distinct_values(spark):
+    result = bootstrap_statistic(spark.range(1_000_001), "id", weighted_median, resamples=12).first()
+    assert (result.n, result.estimate) == (1_000_001, 500_000)
+    assert result.replicates == approx([500_000] * 12, abs=2500)
+
+
 def test_another_seed_draws_other_resamples(table):
     first, second = (bootstrap_correlation(table, "x", "y", resamples=20, seed=seed).first() for seed in (0, 1))
     assert first.estimate == second.estimate and first.replicates != second.replicates
@@ -82,3 +107,13 @@ def test_summaries_of_undefined_or_equal_replicates(frame):
     bootstraps = frame([("undefined", [None, None]), ("equal", [1.0, None, 1.0])], "k string, replicates array<double>")
     assert percentile_interval(bootstraps).collect() == [("undefined", 0, None, None, None), ("equal", 2, 0, 1, 1)]
     assert [row.density for row in replicate_density(bootstraps, points=3).collect()] == [None] * 6
+
+
+def test_intervals_on_one_or_two_sides_and_bins_closed_on_the_right(frame):
+    bootstraps = frame([([None, math.nan, math.inf, *map(float, range(999, 0, -1))],)], "replicates array<double>")
+    expected = {"two-sided": (50, 950), "less": (-math.inf, 900), "greater": (100, math.inf)}
+    for alternative, ends in expected.items():
+        interval = percentile_interval(bootstraps, 0.9, alternative).first()
+        assert tuple(interval) == approx((999, np.arange(999).std(ddof=1), *ends))
+    bars = replicate_histogram(bootstraps, 400, -400, 1200).collect()
+    assert [tuple(bar[:2]) for bar in bars] == [(-1, 0), (0, 200), (1, 400), (2, 399), (3, 0)]

@@ -115,11 +115,10 @@ def test_shards_together_draw_exactly_the_size_of_their_group():
     assert (drawn == 50).all()
 
 
-def test_percentile_points_are_order_statistics_at_whole_ranks_and_clamp_at_the_ends():
-    ordered = np.arange(1.0, 1000)
-    assert [resampling.percentile_point(ordered, p) for p in (0.025, 0.975)] == approx([25, 975])
-    assert [resampling.percentile_point(ordered[:9], p) for p in (0.025, 0.975)] == [1, 9]
-    assert math.isnan(resampling.percentile_point(ordered[:0], 0.5))
+def test_percentile_ranks_are_whole_where_they_can_be_and_clamp_at_the_ends():
+    assert [resampling.percentile_rank(999, p) for p in (0.025, 0.975)] == approx([25, 975])
+    assert [resampling.percentile_rank(9, p) for p in (0.025, 0.975)] == [1, 9]
+    assert resampling.percentile_rank(0, 0.5) == 0
 
 
 @property_test

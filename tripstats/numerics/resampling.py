@@ -16,6 +16,14 @@ def random_stream(*keys: int) -> np.random.Generator:
     return np.random.default_rng([int(key) % 2**64 for key in keys])
 
 
+def merge_equal_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in ascending order, and how often each occurs."""
+    order = np.lexsort((y, x))
+    x, y = x[order], y[order]
+    firsts = np.flatnonzero(np.concatenate([[True], (x[1:] != x[:-1]) | (y[1:] != y[:-1])]))
+    return x[firsts], y[firsts], np.diff(firsts, append=x.size)
+
+
 def draw_counts(rng: np.random.Generator, weights: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """Yield matrices that hold, in turn, one resample with replacement for each of ``sizes``."""
     entries, rows = len(weights), int(weights.sum())
@@ -69,14 +77,16 @@ def weighted_median(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (values[(running > (size - 1) // 2).argmax(axis=1)] + values[(running > size // 2).argmax(axis=1)]) / 2
 
 
-def percentile_point(ordered: np.ndarray, probability: float) -> float:
-    """The point at rank ``(m + 1) * probability``, interpolated on the normal scale (Davison and Hinkley 1997)."""
-    m = len(ordered)
+def percentile_rank(m: int, probability: float) -> float:
+    """The fractional rank, from 1 to m, of a percentile among m replicates.
+
+    It lies between the two ranks around ``(m + 1) * probability``, on the normal scale (Davison and Hinkley 1997).
+    """
     rank = int((m + 1) * probability)
     if not 0 < rank < m:
-        return ordered[min(rank, m - 1)] if m else np.nan
+        return float(min(rank + 1, m))
     below, wanted, above = map(NormalDist().inv_cdf, (rank / (m + 1), probability, (rank + 1) / (m + 1)))
-    return ordered[rank - 1] + (ordered[rank] - ordered[rank - 1]) * (wanted - below) / (above - below)
+    return rank + max((wanted - below) / (above - below), 0.0)
 
 
 def sorted_defined(replicates: np.ndarray) -> np.ndarray:

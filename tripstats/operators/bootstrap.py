@@ -4,7 +4,8 @@ Every operator here returns one row per group: its size ``n``, the statistic's `
 and the array ``replicates``, with null where the statistic is undefined. ``tripstats.operators.replicates`` turns that
 into intervals, histograms and curves.
 
-Draws depend only on the seed and a group's contents: not on partitioning, other groups, or which tasks were retried.
+Draws depend only on the seed and a group's contents: not on partitioning, task sizes, other groups, or which tasks were
+retried. Each random stream belongs to a fixed block of a group's values or resamples, wherever that block is computed.
 """
 
 import math
@@ -16,17 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.functions.numpy_calls import call_per_group
-from tripstats.numerics.resampling import correlations, draw_counts, random_stream, resampled_sums
+from tripstats.numerics.resampling import correlations, draw_counts, merge_equal_pairs, random_stream, resampled_sums
 from tripstats.operators.columns import with_costly_column
 from tripstats.operators.joins import join_lookup
 from tripstats.session import task_count
 from tripstats.storage.workspace import materialize
 
 RESAMPLES = 1000
-# A group with more distinct values than this is resampled by several tasks.
-ENTRIES_PER_TASK = 4096
-# The most distinct values per group for a NumPy statistic, which has to see them all at once.
-MAX_ENTRIES_IN_MEMORY = 1_000_000
+# A correlation has a random stream for about this many distinct pairs, and a NumPy statistic for this many resamples.
+ENTRIES_PER_SHARD = 4096
+RESAMPLES_PER_STREAM = 10
 
 _DOUBLES = "array<double>"
 
@@ -39,45 +39,53 @@ def bootstrap_correlation(
     resamples: int = RESAMPLES,
     seed: int = 0,
     varying_only: bool = False,
-    entries_per_task: int = ENTRIES_PER_TASK,
+    rows_per_task: int = ENTRIES_PER_SHARD,
 ) -> DataFrame:
     """Bootstrap Pearson's correlation over each group's complete rows, for groups of any size.
 
     Equal rows are merged before anything is drawn, so the work follows the distinct pairs rather than the rows. A
-    small group is finished by one task. A large one is cut into shards, whose resampled sums Spark adds up. With
+    group of up to ``rows_per_task`` rows, and at most one shard, is merged and finished by one task after one shuffle.
+    The shards of the others are resampled apart, and Spark adds up their sums; the draws are the same either way. With
     ``varying_only``, groups in which a variable is constant are left out instead of getting nulls.
     """
-    entries = _merge_equal_rows(df, {"x": x, "y": y}, by, seed)
+    rows = materialize(_complete_rows(df, {"x": x, "y": y}, by))
+    large = rows.groupBy(*by).count().filter(F.col("count") > min(rows_per_task, ENTRIES_PER_SHARD))
+    if large.isEmpty():
+        return _publish(_correlate_whole_groups(rows, by, seed, resamples, varying_only), by, resamples)
+
+    keyed = rows.withColumn("_group", _group(by, seed))
+    large = materialize(large.select(_group(by, seed)).toDF("_group"))
+    small_rows, large_rows = (join_lookup(keyed, large, ["_group"], how) for how in ("left_anti", "left_semi"))
+    entries = materialize(_merge_equal_rows(large_rows, ["x", "y"], by, seed))
     # Every shard is told the sizes of all shards, so their number is kept at or below the size of one.
-    shards = F.least(F.ceil(F.count("*") / entries_per_task), F.ceil(F.sqrt(F.count("*"))))
+    shards = F.least(F.ceil(F.count("*") / ENTRIES_PER_SHARD), F.ceil(F.sqrt(F.count("*"))))
     groups = entries.groupBy("group").agg(
         shards.alias("shards"),
         *(F.greatest(F.min(name), F.least(F.max(name), F.lit(0.0))).alias(f"{name}0") for name in ("x", "y")),
         ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
     )
-    large = groups.filter(F.col("shards") > 1)
-    if large.isEmpty():
-        return _publish(_correlate_whole_groups(entries, resamples, varying_only), by, resamples)
-
-    large = materialize(large)
-    whole = _correlate_whole_groups(join_lookup(entries, large, ["group"], "left_anti"), resamples, varying_only)
-    wanted = large.filter("varies") if varying_only else large
+    wanted = materialize(groups.filter("varies") if varying_only else groups)
     sharded = _correlate_in_shards(join_lookup(entries, wanted, ["group"], "inner"), resamples)
+    whole = _correlate_whole_groups(small_rows, by, seed, resamples, varying_only)
     return _publish(whole.unionByName(sharded), by, resamples)
 
 
-def _correlate_whole_groups(entries: DataFrame, resamples: int, varying_only: bool) -> DataFrame:
+def _correlate_whole_groups(
+    rows: DataFrame, by: Sequence[str], seed: int, resamples: int, varying_only: bool
+) -> DataFrame:
     # Here and in shards, values are taken relative to the point of their group's range that is nearest to zero, which
     # keeps the sums of squares well conditioned.
-    def resample_group(key: int, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def resample_group(key: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        x, y, weights = merge_equal_pairs(x, y)
         x, y = (values - np.clip(0, values.min(), values.max()) for values in (x, y))
         return correlations(resampled_sums(key, resamples, x, y, weights))
 
-    groups = _pack(entries, ["group"])
+    groups = _spread(rows.select(_group(by, seed), "_x", "_y"), ["group"]).groupBy("group")
+    groups = groups.agg(F.count("*").alias("n"), F.collect_list(F.struct("_x", "_y")).alias("rows"))
     if varying_only:
-        for values in ("entries.x", "entries.y"):
+        for values in ("rows._x", "rows._y"):
             groups = groups.filter(F.array_min(values) < F.array_max(values))
-    statistics = call_per_group(resample_group, _DOUBLES, "group._key", "entries.x", "entries.y", "entries.weight")
+    statistics = call_per_group(resample_group, _DOUBLES, "group._key", "rows._x", "rows._y")
     return groups.select("group", "n", statistics.alias("statistics"))
 
 
@@ -113,25 +121,26 @@ def bootstrap_statistic(
     by: Sequence[str] = (),
     resamples: int = RESAMPLES,
     seed: int = 0,
-    entries_per_task: int = ENTRIES_PER_TASK,
+    entries_per_task: int = ENTRIES_PER_SHARD,
 ) -> DataFrame:
     """Bootstrap a NumPy statistic of a column with a bounded set of values, such as an age or a duration.
 
     ``statistic(values, counts)`` gets a group's distinct values in ascending order and a matrix with one row of
     counts per resample, and returns one number per row. A group may have any number of rows; if it has many distinct
-    values, several tasks share its resamples. For continuous columns use ``bootstrap_aggregate``.
+    values, several tasks share its resamples. Each of them holds all those values, so for a column without a bound on
+    them use ``bootstrap_aggregate``.
     """
-    entries = _merge_equal_rows(df, {"value": value}, by, seed)
-    if not entries.groupBy("group").count().filter(F.col("count") > MAX_ENTRIES_IN_MEMORY).isEmpty():
-        raise ValueError(f"a group has over {MAX_ENTRIES_IN_MEMORY:,} distinct values; use bootstrap_aggregate")
+    entries = _merge_equal_rows(_complete_rows(df, {"value": value}, by), ["value"], by, seed)
+    streams = math.ceil(resamples / RESAMPLES_PER_STREAM)
 
     def resample_share(key: int, values: np.ndarray, weights: np.ndarray, share: int, shares: int) -> np.ndarray:
-        sizes = np.full(len(range(share, resamples, shares)), weights.sum())
-        original = [statistic(values, weights[None, :])] if share == 0 else []
-        drawn = [statistic(values, counts) for counts in draw_counts(random_stream(key, share), weights, sizes)]
-        return np.concatenate(original + drawn, dtype=float)
+        results = [statistic(values, weights[None, :])] if share == 0 else []
+        for stream in range(share * streams // shares, (share + 1) * streams // shares):
+            sizes = np.full(min(RESAMPLES_PER_STREAM, resamples - stream * RESAMPLES_PER_STREAM), weights.sum())
+            results += [statistic(values, counts) for counts in draw_counts(random_stream(key, stream), weights, sizes)]
+        return np.concatenate(results, dtype=float)
 
-    shares = F.least(F.ceil(F.size("entries") / entries_per_task), F.lit(resamples))
+    shares = F.least(F.ceil(F.size("entries") / entries_per_task), F.lit(streams))
     work = _pack(entries, ["group"]).withColumn("shares", shares)
     work = _spread(work.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))), ["group", "share"])
     arguments = ("group._key", "entries.value", "entries.weight", "share", "shares")
@@ -181,11 +190,14 @@ def _group(by: Sequence[str], seed: int) -> Column:
     return F.struct(*by, F.xxhash64(F.lit(seed), *by).alias("_key")).alias("group")
 
 
-def _merge_equal_rows(df: DataFrame, columns: Mapping[str, str], by: Sequence[str], seed: int) -> DataFrame:
+def _complete_rows(df: DataFrame, columns: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     values = [F.col(source).cast("double").alias(f"_{name}") for name, source in columns.items()]
+    return df.select(*by, *values).dropna(subset=[f"_{name}" for name in columns])
+
+
+def _merge_equal_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str], seed: int) -> DataFrame:
     names = [f"_{name}" for name in columns]
-    merged = df.select(*by, *values).dropna(subset=names).groupBy(*by, *names).count()
-    return materialize(merged.select(_group(by, seed), *names, "count").toDF("group", *columns, "weight"))
+    return rows.groupBy(*by, *names).count().select(_group(by, seed), *names, "count").toDF("group", *columns, "weight")
 
 
 def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:

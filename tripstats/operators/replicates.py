@@ -4,15 +4,17 @@ An array is as long as the number of resamples, whatever the size of its group,
 array lies, without a shuffle. Undefined replicates are left out of all summaries.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.functions.numpy_calls import call_per_group
-from tripstats.numerics.resampling import percentile_point, sorted_defined
+from tripstats.numerics.resampling import percentile_rank, sorted_defined
 from tripstats.numerics.smoothing import density_curve
+from tripstats.operators.bootstrap import RESAMPLES
 from tripstats.operators.columns import with_costly_column
 from tripstats.operators.density import CURVE_POINTS
 from tripstats.operators.hypotheses import Alternative
@@ -24,17 +26,44 @@ def replicate_rows(bootstraps: DataFrame) -> DataFrame:
     return rows.withColumn("replicate", F.col("replicate") + 1).drop("replicates")
 
 
-def percentile_interval(bootstraps: DataFrame, confidence: float = 0.95) -> DataFrame:
-    """Replace the array by its number of defined ``replicates``, their ``std_error``, ``ci_low`` and ``ci_high``."""
-    tail = Alternative.TWO_SIDED.tail_mass(confidence)
+def replicate_arrays(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Gather stored ``replicate_rows`` into one array of defined ``replicates`` per group again."""
+    return rows.groupBy(*by).agg(F.collect_list("statistic").alias("replicates"))
 
-    def summarise(replicates: np.ndarray) -> tuple[int, float, float, float]:
-        ordered = sorted_defined(replicates)
-        error = ordered.std(ddof=1) if ordered.size > 1 else np.nan
-        return ordered.size, error, percentile_point(ordered, tail), percentile_point(ordered, 1 - tail)
 
-    returns = "replicates int, std_error double, ci_low double, ci_high double"
-    return _replace_replicates(bootstraps, summarise, returns)
+def percentile_interval(
+    bootstraps: DataFrame,
+    confidence: float = 0.95,
+    alternative: Alternative | str = Alternative.TWO_SIDED,
+    resamples: int = RESAMPLES,
+) -> DataFrame:
+    """Replace the array by its number of defined ``replicates``, their ``std_error``, ``ci_low`` and ``ci_high``.
+
+    A one-sided interval is infinite at its other end. No array may be longer than ``resamples``.
+    """
+    alternative = Alternative(alternative)
+    ordered, m, tail = F.col("_ordered"), F.size("_ordered"), alternative.tail_mass(confidence)
+
+    def point(probability: float) -> Column:
+        ranks = ",".join(str(percentile_rank(size, probability)) for size in range(resamples + 1))
+        rank = F.split(F.lit(ranks), ",").cast("array<double>")[m]
+        below, above = (F.element_at(ordered, whole(rank).cast("int")) for whole in (F.floor, F.ceil))
+        too_long = F.raise_error(f"a group has more than {resamples} replicates")
+        return F.when(m > resamples, too_long).otherwise(below + (above - below) * (rank % 1))
+
+    def squares_around(mean: Column) -> Column:
+        return F.aggregate(ordered, F.lit(0.0), lambda squares, value: squares + (value - mean) * (value - mean))
+
+    squares = F.aggregate(
+        ordered, F.lit(0.0), lambda total, value: total + value, lambda total: squares_around(total / m)
+    )
+    return _with_ordered(bootstraps).select(
+        *bootstraps.drop("replicates").columns,
+        m.alias("replicates"),
+        F.when(m > 1, F.sqrt(squares / (m - 1))).alias("std_error"),
+        F.when(m > 0, -math.inf if alternative is Alternative.LESS else point(tail)).alias("ci_low"),
+        F.when(m > 0, math.inf if alternative is Alternative.GREATER else point(1 - tail)).alias("ci_high"),
+    )
 
 
 def replicate_histogram(bootstraps: DataFrame, width: float, low: float, high: float) -> DataFrame:
@@ -42,20 +71,26 @@ def replicate_histogram(bootstraps: DataFrame, width: float, low: float, high: f
 
     Bin ``bin_no`` is right-closed and centred on ``bin_no * width``. ``low`` and ``high`` bound the statistic.
     """
-    first, last = (int(np.ceil(end / width - 0.5)) for end in (low, high))
-    edges = (np.arange(first, last + 2) - 0.5) * width
-
-    def count_bins(replicates: np.ndarray) -> tuple[int, np.ndarray]:
-        ordered = sorted_defined(replicates)
-        return ordered.size, np.diff(ordered.searchsorted(edges, "right")).astype(np.int32)
-
-    kept = bootstraps.drop("replicates").columns
-    binned = _replace_replicates(bootstraps, count_bins, "_total int, _counts array<int>")
-    return binned.select("*", F.posexplode("_counts").alias("_index", "count")).select(
-        *kept,
-        (F.col("_index") + first).alias("bin_no"),
-        "count",
-        F.try_divide("count", F.col("_total") * width).alias("density"),
+    first, last = (math.ceil(end / width - 0.5) for end in (low, high))
+    strides = F.transform(F.sequence(F.floor(F.log2(F.size("_ordered") + 1)), F.lit(0)), lambda bit: F.pow(2, bit))
+
+    def count_up_to(edge: Column) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            return F.when(F.get("_ordered", count + stride - 1) <= edge, count + stride).otherwise(count)
+
+        return F.aggregate("_strides", F.lit(0), advance)
+
+    # A binary search counts the replicates up to each edge.
+    running = F.transform(F.sequence(F.lit(first), F.lit(last + 1)), lambda number: count_up_to((number - 0.5) * width))
+    searched = with_costly_column(_with_ordered(bootstraps), "_strides", strides.cast("array<int>"))
+    searched = with_costly_column(searched, "_running", running).withColumn("_total", F.size("_ordered"))
+    index = F.col("bin_no") - first
+    count = F.col("_running")[index + 1] - F.col("_running")[index]
+    return searched.withColumn("bin_no", F.explode(F.sequence(F.lit(first), F.lit(last)))).select(
+        *bootstraps.drop("replicates").columns,
+        "bin_no",
+        count.alias("count"),
+        F.try_divide(count, F.col("_total") * width).alias("density"),
     )
 
 
@@ -70,13 +105,16 @@ def replicate_density(bootstraps: DataFrame, points: int = CURVE_POINTS) -> Data
 
     kept = bootstraps.drop("replicates").columns
     returns = "_least double, _greatest double, bandwidth double, _densities array<double>"
-    curves = _replace_replicates(bootstraps, smooth, returns)
+    curves = with_costly_column(bootstraps, "_curve", call_per_group(smooth, returns, "replicates"))
+    curves = curves.select(*kept, "_curve.*")
     x = F.col("_least") + (F.col("_greatest") - F.col("_least")) * (F.col("_index") / (points - 1))
     return curves.select("*", F.posexplode("_densities").alias("_index", "density")).select(
         *kept, (F.col("_index") + 1).alias("point_no"), x.alias("x"), "bandwidth", "density"
     )
 
 
-def _replace_replicates(bootstraps: DataFrame, summarise: Callable[[np.ndarray], tuple], returns: str) -> DataFrame:
-    summarised = with_costly_column(bootstraps, "_summary", call_per_group(summarise, returns, "replicates"))
-    return summarised.select(*bootstraps.drop("replicates").columns, "_summary.*")
+def _with_ordered(bootstraps: DataFrame) -> DataFrame:
+    finite = F.col("replicates")
+    for undefined in (math.nan, math.inf, -math.inf):
+        finite = F.array_remove(finite, undefined)
+    return with_costly_column(bootstraps, "_ordered", F.sort_array(F.array_compact(finite)))
