@@ -1,5 +1,6 @@
 """Stopping a job at its worst moment."""
 
+from collections import Counter
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -9,21 +10,28 @@ from tripstats.storage.files import create_marker
 
 
 @contextmanager
-def stop_while_writing(table_path, after=0, finished=False):
-    """Fail the write to this table that follows ``after`` good ones, when all its data files are in place.
+def failing_writes(prefix, after=0, finished=False):
+    """In each table below this prefix, fail the writes that follow ``after`` good ones, once their data is in place.
 
     With ``finished``, the failure comes just after the write has been marked as finished instead of just before.
     """
-    seen = []
+    seen = Counter()
 
     def mark(spark, location):
-        if location.startswith(f"{table_path}/_finished/"):
-            seen.append(location)
-        stopping = location in seen[after:]
+        table = location.rpartition("/")[0]
+        seen[table] += 1
+        stopping = location.startswith(prefix) and seen[table] > after
         if finished or not stopping:
             create_marker(spark, location)
         if stopping:
             raise OSError("simulated stop")
 
-    with patch("tripstats.storage.table.create_marker", mark), pytest.raises(Exception, match="simulated stop"):
+    with patch("tripstats.storage.table.create_marker", mark):
+        yield
+
+
+@contextmanager
+def stop_while_writing(table_path, after=0, finished=False):
+    """Expect the block to be stopped by ``failing_writes`` to this table."""
+    with failing_writes(f"{table_path}/_finished/", after, finished), pytest.raises(Exception, match="simulated stop"):
         yield

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tripstats.operators.joins import check_size, join_lookup, not_among
+from tripstats.operators.joins import check_size, join_lookup, near_keys, not_among
 from tripstats.operators.keys import conflicting_keys, last_per_key, slice_rows, unmatched_key_audit
 from tripstats.operators.patches import MAX_INLINE_PATCHES, Patches
 
@@ -51,6 +51,13 @@ def test_a_small_batch_is_checked_against_a_large_history_where_it_lies(spark):
     assert sorted(new.collect()) == [(1_000_000,), (1_000_001,)]
 
 
+def test_the_bloom_filter_keeps_every_wanted_key_and_few_others(never_broadcasts):
+    batch = never_broadcasts.range(0, 2_000_000, 10).selectExpr("int(id) AS id")
+    kept = near_keys(never_broadcasts.range(2_000_000), batch, ["id"]).groupBy(F.col("id") % 10 == 0).count()
+    counts = dict(kept.collect())
+    assert counts[True] == 200_000 and counts.get(False, 0) < 500
+
+
 def test_natural_join_uses_all_shared_columns(frame):
     facts, lookup = frame([(1, 1), (1, 2)], "a int, b int"), frame([(1, 2, "x")], "a int, b int, c string")
     assert sorted(join_lookup(facts, lookup).collect()) == [(1, 1, None), (1, 2, "x")]

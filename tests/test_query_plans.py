@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tripstats.catalog import JOBS
+from tripstats.plans.inputs import route_trips
 
 
 def trip_scans(df, capsys):
@@ -36,3 +37,20 @@ def test_a_filter_on_a_curve_does_not_repeat_the_resampling(spark, folder_of, ca
 def test_a_filter_on_one_rider_reaches_the_scan(spark, folder_of, capsys):
     (scan,) = trip_scans(JOBS["rider_mean_speed"](spark, folder_of("awkward")).filter("user_id = 7"), capsys)
     assert "EqualTo(user_id,7)" in scan
+
+
+@pytest.mark.parametrize("name", ["route_bootstrap_interval", "route_bootstrap_histogram"])
+def test_replicates_pass_through_python_and_a_shuffle_once(spark, folder_of, capsys, name):
+    JOBS[name](spark, folder_of("awkward")).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1)
+
+
+def test_asking_for_one_route_reads_and_stages_only_that_route(spark, folder_of, outcomes, capsys):
+    wanted = max(outcomes("route_bootstrap_interval", "awkward").table.to_pylist(), key=lambda row: row["n"])
+    routes = [(wanted["origin_id"], wanted["dest_id"])]
+    (scan,) = trip_scans(route_trips(spark, folder_of("awkward"), routes), capsys)
+    assert f"EqualTo(origin_id,{wanted['origin_id']})" in scan
+    result = JOBS["route_bootstrap_interval"](spark, folder_of("awkward"), routes=routes)
+    assert result.toArrow().to_pylist() == [wanted]
+    assert spark.read.parquet(*result.inputFiles()).count() == wanted["n"]

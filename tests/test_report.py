@@ -8,7 +8,6 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import stop_while_writing
 from tests.support.tables import add_file, trip, write_tables
-from tripstats.definitions import DEFINED_JOBS, job_sql
 from tripstats.plans import report
 from tripstats.storage.table import StoredTable
 
@@ -17,7 +16,7 @@ def markers(store):
     return set(Path(store).glob("*/_finished/0*"))
 
 
-def test_a_stopped_run_resumes_to_the_same_tables(spark, tmp_path, folder_of, sql_on):
+def test_a_stopped_run_resumes_to_the_same_tables(spark, tmp_path, folder_of, outcomes):
     data, store = folder_of("awkward"), str(tmp_path)
     with stop_while_writing(f"{store}/duration_histogram"):
         report.full_report_run(spark, data, store)
@@ -26,8 +25,8 @@ def test_a_stopped_run_resumes_to_the_same_tables(spark, tmp_path, folder_of, sq
 
     counts = dict(report.full_report_run(spark, data, store).collect())
     assert len(counts) == len(markers(store)) == 18 and finished < markers(store)
-    for name in counts.keys() & DEFINED_JOBS:
-        expected = sql_on(data, job_sql(name))
+    for name in counts:
+        expected = outcomes(name, "awkward").table.to_pylist()
         assert counts[name] == len(expected)
         assert_same_rows(rows_of(StoredTable(spark, f"{store}/{name}").read()), expected)
 

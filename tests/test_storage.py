@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.faults import stop_while_writing
+from tripstats.operators.merge import insert_new, upsert_latest
 from tripstats.storage.table import StoredTable
-from tripstats.storage.workspace import materialize, shared_folder
+from tripstats.storage.workspace import Scratch, materialize, shared_folder
 
 
 def ids(df):
@@ -25,9 +26,10 @@ def test_only_finished_writes_count_and_readers_keep_their_view(spark, tmp_path)
     with stop_while_writing(table.path):
         table.replace(spark.range(100))
     assert ids(StoredTable(spark, table.path).read()) == [0, 1, 5]
+    assert (table.superseded(), [Path(path).name[:6] for path in table.superseded(idle=True)]) == ([], ["000003"])
     table.replace(spark.range(7, 8))
     assert (ids(table.read()), ids(earlier)) == ([7], [0, 1, 5])
-    assert [Path(path).name[:6] for path in table.superseded()] == ["000001", "000001", "000002", "000002"]
+    assert [Path(path).name[:6] for path in table.superseded()] == ["000001", "000001", "000002", "000002", "000003"]
 
 
 def test_partitions_are_read_and_replaced_on_their_own(spark, tmp_path):
@@ -38,6 +40,46 @@ def test_partitions_are_read_and_replaced_on_their_own(spark, tmp_path):
     table.replace_partitions(spark.range(9, 10))
     assert ids(StoredTable(spark, table.path).read()) == [0, 2, 4, 9]
     assert ids(table.read(table.partitions_of(spark.range(1)))) == [0, 2, 4]
+    dead = {file for folder in table.superseded() for file in Path(folder).rglob("*.parquet")}
+    assert len(dead) + len(table.read().inputFiles()) == len(list(tmp_path.rglob("*.parquet")))
+    assert dead and all(file.parent.name.endswith("1") for file in dead)
+
+
+def test_an_upsert_writes_only_its_winners_and_compacts_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripstats.storage.table.WRITES_BEFORE_COMPACTION", 3)
+    table = StoredTable(spark, str(tmp_path))
+
+    def upsert(first, stop, turn):
+        upsert_latest(table, spark.range(first, stop).withColumn("turn", F.lit(turn)), ["id"], ["turn"])
+        return [spark.read.parquet(f"{tmp_path}/{write}").count() for write in table.live_writes()]
+
+    assert upsert(0, 1000, 5) == [1000]
+    assert upsert(998, 1001, 6) == upsert(998, 1001, 6) == upsert(0, 1001, 4) == [1000, 3]
+    assert dict(StoredTable(spark, table.path).read().groupBy("turn").count().collect()) == {5: 998, 6: 3}
+    assert upsert(0, 1, 7) == [1001]
+
+
+def test_inserts_compact_only_the_fragmented_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripstats.storage.table.WRITES_BEFORE_COMPACTION", 3)
+    table = StoredTable(spark, str(tmp_path), partition_by=F.expr("string(id % 2)"))
+    for batch in (spark.range(2), spark.range(0, 4, 2), spark.range(0, 6, 2)):
+        insert_new(table, batch, ["id"])
+    assert ids(table.read()) == [0, 1, 2, 4]
+    assert all(".patch." in file for file in table.read({"0"}).inputFiles())
+    assert all("000001.append" in file for file in table.read({"1"}).inputFiles())
+
+
+def test_a_scratch_block_removes_its_own_stages_and_no_others(spark):
+    def folder(stage):
+        return Path(stage.inputFiles()[0].removeprefix("file://")).parent
+
+    outside = materialize(spark.range(1))
+    with Scratch():
+        with Scratch() as inner:
+            dropped, kept = folder(materialize(spark.range(2))), folder(inner.keep(spark.range(3)))
+            inner.release(materialize(outside))
+        assert kept.exists() and not dropped.exists()
+    assert folder(outside).exists() and not kept.exists()
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

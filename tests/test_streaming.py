@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.faults import stop_while_writing
-from tests.support.tables import add_file, trip, write_tables
+from tests.support.faults import failing_writes
+from tests.support.tables import add_file, answer, registration, response, station, trip, write_tables
 from tripstats.catalog import JOBS
 from tripstats.definitions import job_sql
 from tripstats.streaming import sinks
-from tripstats.streaming.jobs import stream_clean_trips, stream_daily_trip_counts
+from tripstats.streaming.jobs import stream_daily_trip_counts
 
 STREAMING_JOBS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -34,15 +34,27 @@ def test_every_job_catches_up_with_files_that_arrive_late(spark, tmp_path, sql_o
 
 
 @pytest.mark.parametrize("finished", [False, True], ids=["before the write counts", "before the batch is confirmed"])
-@pytest.mark.parametrize(
-    ("job", "table"), [(stream_clean_trips, "distinct_trips"), (stream_daily_trip_counts, "live_daily_counts")]
-)
-def test_a_stop_neither_loses_nor_doubles_trips(spark, tmp_path, sql_on, job, table, finished):
-    data, store = write_tables(tmp_path / "in", trips=[trip(1), trip(2, user_id=2)]), str(tmp_path / "store")
-    add_file(data, "trips", [trip(3), trip(4, user_id=3)], "part-1")
-    with stop_while_writing(f"{store}/{table}", after=1, finished=finished):
-        job(spark, data, store, files_per_batch=1)
-    assert_same_rows(rows_of(job(spark, data, store)), sql_on(data, job_sql(job.__name__)))
+def test_a_stop_neither_loses_nor_doubles_trips(spark, tmp_path, sql_on, finished):
+    data, store = str(tmp_path / "in"), str(tmp_path / "store")
+    write_tables(
+        data,
+        trips=[trip(1), trip(2, user_id=2)],
+        registrations=[registration(1, 2, 30)],
+        route_responses=[response(1, station(1), station(2), answer(900))],
+    )
+    add_file(data, "trips", [trip(3), trip(4, user_id=3), trip(5, seconds=1200)], "part-1")
+
+    def stop(job):
+        with pytest.raises(Exception, match="simulated stop"):
+            JOBS[job](spark, data, f"{store}/{job}", files_per_batch=1)
+
+    def resume(job):
+        assert_same_rows(rows_of(JOBS[job](spark, data, f"{store}/{job}")), sql_on(data, job_sql(job)))
+
+    with ThreadPoolExecutor(len(STREAMING_JOBS)) as pool:
+        with failing_writes(store, after=1, finished=finished):
+            list(pool.map(stop, STREAMING_JOBS))
+        list(pool.map(resume, STREAMING_JOBS))
 
 
 def test_a_wrong_input_folder_is_not_mistaken_for_a_quiet_stream(spark, tmp_path):

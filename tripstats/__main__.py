@@ -9,6 +9,7 @@ from datetime import date
 from tripstats.catalog import JOBS
 from tripstats.session import build_session
 from tripstats.sources.tables import check_tables, present_tables
+from tripstats.storage.workspace import Scratch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,15 +24,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(options.master)
     check_tables(spark, options.input, present_tables(spark, options.input))
-    result = job(spark, options.input, **parameters)
-    if options.where:
-        result = result.filter(options.where)
-    if options.order_by:
-        result = result.orderBy(*options.order_by)
-    if options.output:
-        result.write.format(options.format).option("header", True).save(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    with Scratch():
+        result = job(spark, options.input, **parameters)
+        if options.where:
+            result = result.filter(options.where)
+        if options.order_by:
+            result = result.orderBy(*options.order_by)
+        if options.output:
+            result.write.format(options.format).option("header", True).save(options.output)
+        else:
+            result.show(options.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

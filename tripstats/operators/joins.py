@@ -16,6 +16,8 @@ MIN_BYTES_PER_ROW = 10
 LOAD_SLOTS = 65_536
 # A stream's load can't be measured in advance, so each of its keys is split this many ways.
 STREAM_SPLITS = 16
+# A batch's Bloom filter has at most this many 64-bit words. Ten million keys let 1 in 18 other rows through.
+BLOOM_WORDS = 2**20
 
 
 def join_lookup(
@@ -34,7 +36,8 @@ def join_lookup(
 
     The lookup is broadcast only if ``check_size`` allows it. Otherwise both sides are shuffled, and the facts of each
     busy key are dealt over several tasks by their ``spread_by`` columns, ideally a row id (by default, all columns).
-    Busy keys are found by one count over the facts, or over ``measure_on``, a cheaper table with about the same keys.
+    Busy keys are found by one count over the facts, or over ``measure_on``, a cheaper table with about the same keys,
+    whose rows may each stand for ``weight`` facts.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join is left, inner, left_semi or left_anti, not {how!r}")
@@ -49,7 +52,7 @@ def join_lookup(
     if small:
         joined = facts.join(F.broadcast(lookup), F.expr(match), how)
     else:
-        measured = facts if measure_on is None else measure_on
+        measured = facts.select(*keys) if measure_on is None else measure_on
         facts, lookup = _salt(facts, lookup, list(keys), spread_by or facts.columns, measured)
         joined = facts.join(lookup.hint("merge"), F.expr(f"{match} AND _salt = _lookup_salt"), how)
     return joined.drop("_salt", "_lookup_salt", *(f"_lookup_{name}" for name in keys))
@@ -86,7 +89,8 @@ def _salt(
     if measure_on.isStreaming:
         splits = F.lit(STREAM_SPLITS)
     else:
-        busy = F.broadcast(_busy_slots(measure_on, fact_slot))
+        weighted = "weight" in measure_on.columns and "weight" not in keys
+        busy = F.broadcast(_busy_slots(measure_on, fact_slot, F.sum("weight") if weighted else F.count("*")))
         facts = facts.join(busy, fact_slot == F.col("_slot"), "left")
         lookup = lookup.join(busy, lookup_slot == F.col("_slot"), "left")
         splits = F.coalesce("_splits", F.lit(1))
@@ -96,10 +100,10 @@ def _salt(
     )
 
 
-def _busy_slots(facts: DataFrame, slot: Column) -> DataFrame:
+def _busy_slots(facts: DataFrame, slot: Column, load: Column) -> DataFrame:
     """The slots, at most ``LOAD_SLOTS``, that exceed one task's share of the facts, with the tasks each one needs."""
     tasks = task_count(facts.sparkSession)
-    loads = materialize(facts.groupBy(slot.alias("_slot")).count())
+    loads = materialize(facts.groupBy(slot.alias("_slot")).agg(load.alias("count")))
     share = F.col("count") / loads.agg(F.sum("count")).scalar()
     return loads.select("_slot", F.ceil(share * tasks).cast("int").alias("_splits")).filter(F.col("_splits") > 1)
 
@@ -113,16 +117,26 @@ def attach_summary(
     return rows.withColumn("_summary", summary.select(F.struct("*")).scalar()).select(*rows.columns, "_summary.*")
 
 
+def near_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key the batch holds, and a few others, found where the table lies.
+
+    The batch's keys are broadcast as a Bloom filter of bounded size, in which a key sets three bits of one word.
+    """
+    digest = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in keys))
+    word = F.pmod(digest, F.lit(BLOOM_WORDS))
+    places = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return table.join(
+        F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi"
+    )
+
+
 def not_among(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch, one per never-null key, whose key a much larger history doesn't hold.
 
-    A plain anti-join would shuffle the whole history. If the batch's keys can be broadcast, the history is first cut
-    down to them where it lies.
+    A plain anti-join would shuffle the whole history, so that is first cut down to about the batch's keys.
     """
-    keys = list(keys)
-    known = history.select(*keys)
-    if _estimated_bytes(known) > _broadcast_threshold(known):
-        asked, small = check_size(batch.select(*keys))
-        if small:
-            known = known.join(F.broadcast(asked), keys, "left_semi")
-    return batch.join(known.distinct(), keys, "left_anti").select(*batch.columns)
+    known = near_keys(history.select(*keys), batch, keys)
+    return batch.join(known.distinct(), list(keys), "left_anti").select(*batch.columns)

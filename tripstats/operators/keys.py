@@ -1,6 +1,6 @@
 """Checks and reductions on key columns, as needed before and after a join."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +11,20 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
     This is an aggregate rather than a window, so a busy key shrinks to one row per task before the shuffle.
     """
+    return _extreme_per_key(df, keys, order, F.max)
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like ``last_per_key``, for each key's first row."""
+    return _extreme_per_key(df, keys, order, F.min)
+
+
+def _extreme_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+) -> DataFrame:
     others = [name for name in df.columns if name not in (*keys, *order)]
-    last = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
-    return last.select(*keys, "_last.*").select(*df.columns)
+    chosen = df.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_chosen"))
+    return chosen.select(*keys, "_chosen.*").select(*df.columns)
 
 
 def conflicting_keys(df: DataFrame, keys: Sequence[str], attribute: str) -> DataFrame:
@@ -55,6 +66,6 @@ def top_values(df: DataFrame, value: str, by: Sequence[str], places: int) -> Dat
 def slice_rows(df: DataFrame, order: Sequence[Column], rows: int, skip: int = 0) -> DataFrame:
     """A few consecutive rows in ascending ``order``, numbered by ``position`` from 1 at the table's first row."""
     keyed = df.select(F.struct(*order).alias("key"), F.struct("*").alias("row"))
-    page = keyed.orderBy("key").limit(skip + rows).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("page"))
-    numbered = page.select(F.posexplode("page.row").alias("index", "row")).filter(F.col("index") >= skip)
-    return numbered.select((F.col("index") + 1).alias("position"), "row.*")
+    page = keyed.orderBy("key").offset(skip).limit(rows).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("page"))
+    numbered = page.select(F.posexplode("page.row").alias("index", "row"))
+    return numbered.select((F.col("index") + skip + 1).alias("position"), "row.*")

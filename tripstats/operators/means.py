@@ -58,8 +58,8 @@ def welch_from_moments(
     """Replace ``x_moments`` and ``y_moments`` by Welch's test of x minus y.
 
     Gives ``n_x``, ``n_y``, ``mean_x``, ``mean_y``, ``t_stat``, the Welch-Satterthwaite ``dof``, the alternative's
-    ``p_value`` and interval ``ci_low``, ``ci_high``, and both one-sided p-values, ``p_less`` and ``p_greater``. The
-    test is null if a side has under two values or both sides are constant.
+    ``p_value`` and interval ``ci_low``, ``ci_high``, and every alternative's p-value as ``p_less``, ``p_greater`` and
+    ``p_two_sided``. The test is null if a side has under two values or both sides are constant.
     """
     alternative = Alternative(alternative)
     x, y = F.col("x_moments"), F.col("y_moments")
@@ -90,4 +90,5 @@ def welch_from_moments(
         "ci_high": difference + (unbounded if alternative is Alternative.GREATER else margin),
         "p_less": p_values[Alternative.LESS],
         "p_greater": p_values[Alternative.GREATER],
+        "p_two_sided": p_values[Alternative.TWO_SIDED],
     }).drop("x_moments", "y_moments", "_error")

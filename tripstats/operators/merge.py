@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripstats.operators.joins import not_among
+from tripstats.operators.joins import near_keys, not_among
 from tripstats.operators.keys import last_per_key
 from tripstats.storage.table import StoredTable
+from tripstats.storage.workspace import Scratch, materialize
 
 
 def not_yet_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,11 +21,23 @@ def not_yet_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str]) ->
 
 def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows, one per key, that the table doesn't have yet."""
-    table.append(not_yet_stored(table, rows, keys))
+    with Scratch():
+        table.append(not_yet_stored(table, materialize(rows), keys) if table.exists() else rows)
+    table.compact()
 
 
 def upsert_latest(table: StoredTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Keep for each key the stored or new row that is last by ``order``, so a late batch never undoes a newer one."""
-    if table.exists():
-        rows = rows.unionByName(table.read())
-    table.replace(last_per_key(rows, keys, order))
+    """Keep for each key the stored or new row that is last by ``order``, so a late batch never undoes a newer one.
+
+    Only the rows that win are written, so a replay writes nothing, and only about the batch's keys are shuffled.
+    """
+    if not table.exists():
+        table.replace(last_per_key(rows, keys, order))
+        return
+    with Scratch():
+        stored = near_keys(table.read(), rows, keys).withColumn("_stored", F.lit(True))
+        last = last_per_key(rows.withColumn("_stored", F.lit(False)).unionByName(stored), keys, order)
+        winners = materialize(last.filter(~F.col("_stored")).drop("_stored"))
+        if not winners.isEmpty():
+            table.upsert(winners, keys, order)
+    table.compact()

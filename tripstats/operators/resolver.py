@@ -11,13 +11,14 @@ from pyspark.sql import types as T
 
 from tripstats.operators.merge import not_yet_stored
 from tripstats.storage.table import StoredTable
-from tripstats.storage.workspace import materialize
+from tripstats.storage.workspace import Scratch, materialize
 
 Resolver = Callable[[pd.DataFrame], Sequence[float]]
+KEYS_PER_WRITE = 100_000
 
 
 def resolve_once(
-    keys: DataFrame, resolver: Resolver, answer: str, answers_dir: str, keys_per_write: int = 1_000_000
+    keys: DataFrame, resolver: Resolver, answer: str, answers_dir: str, keys_per_write: int = KEYS_PER_WRITE
 ) -> DataFrame:
     """Ask ``resolver`` about the distinct rows of ``keys`` that have no stored answer, and return all stored answers.
 
@@ -29,15 +30,20 @@ def resolve_once(
     names = keys.columns
     schema = T.StructType([*keys.schema, T.StructField(answer, T.DoubleType())])
     table = StoredTable(keys.sparkSession, answers_dir, schema)
-    pending = materialize(not_yet_stored(table, keys.dropna().distinct(), names))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(**{answer: np.asarray(resolver(batch), dtype=float)}).dropna(subset=[answer])
 
-    instalments = math.ceil(pending.count() / keys_per_write)
     tasks = keys.sparkSession.sparkContext.defaultParallelism
-    for instalment in range(instalments):
-        due = pending.filter(F.pmod(F.xxhash64(*names), F.lit(instalments)) == instalment)
-        table.append(due.repartition(tasks, *names).mapInPandas(ask, schema))
+    with Scratch():
+        pending = materialize(not_yet_stored(table, keys.dropna().distinct(), names))
+        instalments = math.ceil(pending.count() / keys_per_write)
+        pending = pending.withColumn("instalment_no", F.pmod(F.xxhash64(*names), F.lit(instalments)))
+        if instalments > 1:
+            pending = materialize(pending.repartition("instalment_no"), partition_by="instalment_no")
+        for instalment in range(instalments):
+            due = pending.filter(F.col("instalment_no") == instalment).select(*names)
+            table.append(due.repartition(tasks, *names).mapInPandas(ask, schema))
+    table.compact()
     return table.read()

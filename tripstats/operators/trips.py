@@ -58,7 +58,9 @@ def trip_date() -> Column:
 
 
 def with_seconds(trips: DataFrame) -> DataFrame:
-    """Add the duration in whole ``seconds``; null where the log has no readable one."""
+    """Add the duration in whole ``seconds``, unless the trips have it; null where the log has no readable one."""
+    if "seconds" in trips.columns:
+        return trips
     return with_costly_column(trips, "seconds", duration_seconds("duration_text"))
 
 
@@ -98,13 +100,17 @@ def latest_registrations(registrations: DataFrame, attributes: Sequence[str]) ->
     return last_per_key(narrow, ["user_id"], REGISTRATION_ORDER).drop(*REGISTRATION_ORDER)
 
 
-def with_rider_age(trips: DataFrame, registrations: DataFrame, log: DataFrame | None = None) -> DataFrame:
-    """The trips of riders whose last registration states a plausible ``age``, with that age.
+def plausible_ages(registrations: DataFrame) -> DataFrame:
+    """The ``user_id`` and ``age`` of the riders whose last registration states a plausible one."""
+    return latest_registrations(registrations, ["age"]).filter(F.col("age") <= MAX_PLAUSIBLE_AGE)
 
-    If the trips are costly to compute, pass the plain ``log`` that they come from to find the busy riders in.
+
+def with_rider_age(trips: DataFrame, ages: DataFrame, measure_on: DataFrame | None = None) -> DataFrame:
+    """The trips of the riders in ``ages``, with its columns.
+
+    If the trips are costly to compute, pass a cheaper table with about the same riders to find the busy ones in.
     """
-    ages = latest_registrations(registrations, ["age"]).filter(F.col("age") <= MAX_PLAUSIBLE_AGE)
-    return join_lookup(trips, ages, ["user_id"], "inner", spread_by=["trip_id"], measure_on=log)
+    return join_lookup(trips, ages, ["user_id"], "inner", spread_by=["trip_id"], measure_on=measure_on)
 
 
 def with_speed(trips: DataFrame, distances: DataFrame) -> DataFrame:

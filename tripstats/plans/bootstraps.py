@@ -1,7 +1,7 @@
 """Bootstrap inference for statistics without a usable formula, chiefly the correlation of rider age and duration.
 
 With the same seed, all route jobs describe the same replicates. They cover the routes on which both age and duration
-vary.
+vary, or only those among the given ``routes``. Intervals follow the ``alternative`` and ``confidence``.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,11 +15,12 @@ from tripstats.functions.durations import in_minutes
 from tripstats.functions.routing import speed_kmh
 from tripstats.numerics.resampling import weighted_median
 from tripstats.operators.bootstrap import RESAMPLES, bootstrap_aggregate, bootstrap_correlation, bootstrap_statistic
+from tripstats.operators.hypotheses import Alternative
 from tripstats.operators.replicates import percentile_interval, replicate_density, replicate_histogram, replicate_rows
 from tripstats.operators.trips import COMPARED_GENDERS, ROUTE, timed
-from tripstats.plans.inputs import logged_trips, measured_trips, repaired_trips, route_trips, with_age
+from tripstats.plans.inputs import Routes, logged_trips, measured_trips, repaired_trips, route_trips, with_age
 from tripstats.storage.table import StoredTable
-from tripstats.storage.workspace import store_path
+from tripstats.storage.workspace import Scratch, store_path
 
 
 def route_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,62 +34,86 @@ def route_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_bootstrap_interval(
-    spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+    alternative: Alternative | str = Alternative.TWO_SIDED,
+    confidence: float = 0.95,
+    routes: Routes | None = None,
 ) -> DataFrame:
     """Ask of every route whether older riders take longer: an interval that excludes 0 says that age matters.
 
     One row per route: its ``n`` trips, their exact ``correlation``, the number of ``replicates`` in which it is
-    defined, and their 95% percentile interval.
+    defined, and their percentile interval.
     """
-    intervals = percentile_interval(_route_bootstraps(spark, data_dir, resamples, seed))
-    return intervals.select(*ROUTE, "n", F.col("estimate").alias("correlation"), "replicates", "ci_low", "ci_high")
+    bootstraps = _route_bootstraps(spark, data_dir, routes, resamples, seed)
+    return correlation_intervals(bootstraps, resamples, confidence, alternative)
 
 
 def route_bootstrap_replicates(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, resamples: int = RESAMPLES, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+    routes: Routes | None = None,
 ) -> DataFrame:
     """Store the raw draws behind the route intervals as the table ``route_replicates``, for summaries of one's own.
 
     One row per route and ``replicate``: the route's ``n``, and the correlation in that resample as ``statistic``, null
     if age or duration is constant there.
     """
-    replicates = replicate_rows(_route_bootstraps(spark, data_dir, resamples, seed))
     table = StoredTable(spark, store_path(spark, store_dir, "route_replicates"))
-    table.replace(replicates.select(*ROUTE, "replicate", "n", "statistic"))
+    with Scratch():
+        table.replace(route_replicates(_route_bootstraps(spark, data_dir, routes, resamples, seed)))
     return table.read()
 
 
 def route_bootstrap_histogram(
-    spark: SparkSession, data_dir: str, bin_width: float = 0.008, resamples: int = RESAMPLES, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    bin_width: float = 0.008,
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+    routes: Routes | None = None,
 ) -> DataFrame:
     """Show how skewed or lumpy each route's replicates are, which an interval alone hides.
 
     Every route gets the same bins from -1 to 1, centred on ``bin_no * bin_width``, with their ``replicates`` and a
     ``density`` at which the route's bars have area 1.
     """
-    bars = replicate_histogram(_route_bootstraps(spark, data_dir, resamples, seed), bin_width, -1, 1)
+    bars = replicate_histogram(_route_bootstraps(spark, data_dir, routes, resamples, seed), bin_width, -1, 1)
     return bars.select(*ROUTE, "bin_no", F.col("count").alias("replicates"), "density")
 
 
-def route_bootstrap_density(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+def route_bootstrap_density(
+    spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0, routes: Routes | None = None
+) -> DataFrame:
     """Give the smooth curve to lay over each route's ``route_bootstrap_histogram``.
 
     Each route gets 512 points ``x`` across its replicates, with their Gaussian kernel ``density`` and the ``bandwidth``
     used. The density is null if the replicates don't vary.
     """
-    return replicate_density(_route_bootstraps(spark, data_dir, resamples, seed).select(*ROUTE, "replicates"))
+    return replicate_density(_route_bootstraps(spark, data_dir, routes, resamples, seed).select(*ROUTE, "replicates"))
 
 
 def network_bootstrap_interval(
-    spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+    alternative: Alternative | str = Alternative.TWO_SIDED,
+    confidence: float = 0.95,
 ) -> DataFrame:
     """Ask whether older riders take longer across all trips, whatever their route.
 
-    One row: ``n``, the exact ``correlation``, and the ``std_error`` and 95% percentile interval of its replicates. The
+    One row: ``n``, the exact ``correlation``, and the ``std_error`` and percentile interval of its replicates. The
     log is resampled in shards, so no task holds it whole. All but ``n`` are null unless both variables vary.
     """
     trips = with_age(timed(logged_trips(spark, data_dir)), data_dir)
-    interval = percentile_interval(bootstrap_correlation(trips, "age", "seconds", (), resamples, seed))
+    bootstrap = bootstrap_correlation(trips, "age", "seconds", (), resamples, seed)
+    interval = percentile_interval(bootstrap, confidence, alternative, resamples)
     # A log without usable trips has no group, and still gets its one row from this aggregate.
     return interval.agg(
         F.zeroifnull(F.first("n")).alias("n"),
@@ -104,22 +129,37 @@ def bootstrap_custom_statistic(
     by: Sequence[str] = ("origin_id",),
     resamples: int = RESAMPLES,
     seed: int = 0,
+    alternative: Alternative | str = Alternative.TWO_SIDED,
+    confidence: float = 0.95,
+    aggregate: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Put an interval around any statistic of trip minutes: by default, each origin station's median.
 
-    ``statistic(minutes, counts)`` is called as ``bootstrap_statistic`` describes. One row per ``by`` group without a
-    null: its ``n`` timed trips, the statistic's exact ``estimate``, and its 95% percentile interval.
+    ``statistic(minutes, counts)`` is called as ``bootstrap_statistic`` describes. A Spark ``aggregate(weight)`` of any
+    trip columns, as for ``bootstrap_aggregate``, takes its place if given, and never gathers a group in a task. One row
+    per ``by`` group without a null: its ``n`` timed trips, the exact ``estimate``, and its percentile interval.
     """
-    trips = timed(repaired_trips(spark, data_dir)).withColumn("minutes", in_minutes("seconds"))
-    bootstraps = bootstrap_statistic(trips.dropna(subset=list(by)), "minutes", statistic, by, resamples, seed)
-    return percentile_interval(bootstraps).select(*by, "n", "estimate", "ci_low", "ci_high")
+    trips = timed(repaired_trips(spark, data_dir)).withColumn("minutes", in_minutes("seconds")).dropna(subset=list(by))
+    if aggregate is None:
+        bootstraps = bootstrap_statistic(trips, "minutes", statistic, by, resamples, seed)
+    else:
+        bootstraps = bootstrap_aggregate(trips, aggregate, ["trip_id"], by, resamples, seed)
+    intervals = percentile_interval(bootstraps, confidence, alternative, resamples)
+    return intervals.select(*by, "n", "estimate", "ci_low", "ci_high")
 
 
-def gender_speed_bootstrap(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+def gender_speed_bootstrap(
+    spark: SparkSession,
+    data_dir: str,
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+    alternative: Alternative | str = Alternative.TWO_SIDED,
+    confidence: float = 0.95,
+) -> DataFrame:
     """Put an interval around the mean speed of the genders M and F, a ratio for which no t interval exists.
 
     One rider's trips are alike, so whole riders are resampled; resampling trips would make the interval too narrow. One
-    row per gender: its ``riders``, ``weighted_kmh``, and that figure's ``std_error`` and 95% percentile interval.
+    row per gender: its ``riders``, ``weighted_kmh``, and that figure's ``std_error`` and percentile interval.
     """
     trips = measured_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
     riders = trips.groupBy("gender", "user_id").agg(F.sum("metres").alias("metres"), F.sum("seconds").alias("seconds"))
@@ -128,11 +168,34 @@ def gender_speed_bootstrap(spark: SparkSession, data_dir: str, resamples: int =
         return speed_kmh(F.sum(weight * F.col("metres")), in_minutes(F.sum(weight * F.col("seconds"))))
 
     bootstraps = bootstrap_aggregate(riders, mean_speed, ["user_id"], ["gender"], resamples, seed)
-    return percentile_interval(bootstraps).select(
+    return percentile_interval(bootstraps, confidence, alternative, resamples).select(
         "gender", F.col("n").alias("riders"), F.col("estimate").alias("weighted_kmh"), "std_error", "ci_low", "ci_high"
     )
 
 
-def _route_bootstraps(spark: SparkSession, data_dir: str, resamples: int, seed: int) -> DataFrame:
-    trips = with_age(route_trips(spark, data_dir), data_dir)
-    return bootstrap_correlation(trips, "age", "seconds", ROUTE, resamples, seed, varying_only=True)
+def route_bootstraps(aged_trips: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
+    """The bootstrap of the correlation of ``age`` and ``seconds`` on each route where both vary."""
+    return bootstrap_correlation(aged_trips, "age", "seconds", ROUTE, resamples, seed, varying_only=True)
+
+
+def route_replicates(bootstraps: DataFrame) -> DataFrame:
+    """The rows of ``route_bootstrap_replicates`` from those of ``route_bootstraps``."""
+    return replicate_rows(bootstraps).select(*ROUTE, "replicate", "n", "statistic")
+
+
+def correlation_intervals(
+    bootstraps: DataFrame,
+    resamples: int = RESAMPLES,
+    confidence: float = 0.95,
+    alternative: Alternative | str = Alternative.TWO_SIDED,
+) -> DataFrame:
+    """The rows of ``route_bootstrap_interval`` from those of ``route_bootstraps``."""
+    intervals = percentile_interval(bootstraps, confidence, alternative, resamples)
+    return intervals.select(*ROUTE, "n", F.col("estimate").alias("correlation"), "replicates", "ci_low", "ci_high")
+
+
+def _route_bootstraps(
+    spark: SparkSession, data_dir: str, routes: Routes | None, resamples: int, seed: int
+) -> DataFrame:
+    trips = route_trips(spark, data_dir, routes)
+    return route_bootstraps(with_age(trips, data_dir, None if routes is None else trips), resamples, seed)

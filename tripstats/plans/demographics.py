@@ -13,33 +13,38 @@ from tripstats.functions.dates import is_weekend
 from tripstats.functions.durations import in_minutes
 from tripstats.operators.anova import level_moments, one_way_anova, tukey_hsd
 from tripstats.operators.binning import equal_share_breaks, with_bands
-from tripstats.operators.joins import join_lookup
-from tripstats.operators.means import welch_test
-from tripstats.operators.moments import moments, pool_moments
+from tripstats.operators.hypotheses import Alternative
+from tripstats.operators.means import side_moments, welch_from_moments
+from tripstats.operators.moments import moments, pool_moments, pooled_moments
 from tripstats.operators.quantiles import frequency_table
 from tripstats.operators.regression import linear_model
-from tripstats.operators.trips import COMPARED_GENDERS, ROUTE, timed, with_seconds
-from tripstats.plans.inputs import logged_trips, origin_trips, repaired_trips, route_trips, with_age
+from tripstats.operators.trips import COMPARED_GENDERS, ROUTE, timed, with_rider_age, with_seconds
+from tripstats.plans.inputs import logged_trips, origin_trips, repaired_trips, rider_ages, route_trips, with_age
 from tripstats.storage.workspace import materialize
 
 AGE_BANDS = 10
 
 
-def gender_duration_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_duration_test(
+    spark: SparkSession, data_dir: str, alternative: Alternative | str = Alternative.TWO_SIDED, confidence: float = 0.95
+) -> DataFrame:
     """Ask whether the genders M and F ride for equally long, by Welch's test of M minus F.
 
-    One row: each side's trips and mean minutes, ``t_stat``, ``dof``, the two-sided ``p_value`` and the 95% interval of
-    the difference. The test is null if a side has under two trips or neither varies.
+    One row: each side's trips and mean minutes, ``t_stat``, ``dof``, and the ``alternative``'s ``p_value`` and interval
+    of the difference. The test is null if a side has under two trips or neither varies.
     """
-    return _compare_genders(timed(logged_trips(spark, data_dir)))
+    return compare_genders(timed(logged_trips(spark, data_dir)), (), alternative, confidence)
 
 
-def route_gender_duration_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_gender_duration_tests(
+    spark: SparkSession, data_dir: str, alternative: Alternative | str = Alternative.TWO_SIDED, confidence: float = 0.95
+) -> DataFrame:
     """Repeat ``gender_duration_test`` on each route, where a gap can't come from riding to different places.
 
     One row per route that has at least two trips of each gender.
     """
-    return _compare_genders(route_trips(spark, data_dir), ROUTE).filter((F.col("n_m") >= 2) & (F.col("n_f") >= 2))
+    tests = compare_genders(route_trips(spark, data_dir), ROUTE, alternative, confidence)
+    return tests.filter((F.col("n_m") >= 2) & (F.col("n_f") >= 2))
 
 
 def trips_with_age_band(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -> DataFrame:
@@ -48,10 +53,11 @@ def trips_with_age_band(spark: SparkSession, data_dir: str, bands: int = AGE_BAN
     One row per trip of a rider with a plausible age, timed or not: ``age``, ``band_no`` from 1 for the youngest band,
     and the label ``age_band``. There are fewer than ``bands`` if one age spans several cut points.
     """
-    trips = with_age(logged_trips(spark, data_dir).select("trip_id", "user_id"), data_dir)
-    ages = materialize(frequency_table(trips, "age"))
-    banded = with_bands(ages.select("age"), "age", equal_share_breaks(ages, "age", bands))
-    return join_lookup(trips, banded.withColumnRenamed("band", "age_band"), ["age"], spread_by=["trip_id"])
+    trips = logged_trips(spark, data_dir).select("trip_id", "user_id")
+    counts = materialize(frequency_table(trips, "user_id").join(rider_ages(spark, data_dir), "user_id", "left"))
+    riders = counts.dropna(subset="age")
+    banded = with_bands(riders.drop("weight"), "age", equal_share_breaks(riders, "age", bands))
+    return with_rider_age(trips, banded.withColumnRenamed("band", "age_band"), measure_on=counts)
 
 
 def age_band_anova(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -> DataFrame:
@@ -60,19 +66,23 @@ def age_band_anova(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -
     One row: the number of ``bands`` and their ``n`` timed trips, the sums of squared minutes and degrees of freedom
     between and within bands, ``f_stat`` and its ``p_value``.
     """
-    table = one_way_anova(_band_moments(logged_trips(spark, data_dir), data_dir, bands))
+    table = one_way_anova(band_moments(logged_trips(spark, data_dir), rider_ages(spark, data_dir), bands))
     square_minutes = {name: F.col(name) / 60**2 for name in ("ss_between", "ss_within")}
     return table.withColumns(square_minutes).withColumnRenamed("levels", "bands")
 
 
-def age_band_tukey(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -> DataFrame:
+def age_band_tukey(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS, confidence: float = 0.95) -> DataFrame:
     """Follow up ``age_band_anova`` by saying between which bands the differences lie.
 
     One row per pair of bands: ``mean_diff``, the older band's mean minutes minus the younger one's, with Tukey's
-    interval and ``p_adj``, which hold at 95% for all pairs together.
+    interval and ``p_adj``, which hold for all pairs together.
     """
-    levels = _band_moments(logged_trips(spark, data_dir), data_dir, bands)
-    return tukey_hsd(levels.withColumn("level", F.struct("band_no", "band")), "level").select(
+    return band_comparisons(band_moments(logged_trips(spark, data_dir), rider_ages(spark, data_dir), bands), confidence)
+
+
+def band_comparisons(levels: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """The rows of ``age_band_tukey`` from those of ``band_moments``."""
+    return tukey_hsd(levels.withColumn("level", F.struct("band_no", "band")), "level", (), confidence).select(
         F.col("level_b.band").alias("older_band"),
         F.col("level_a.band").alias("younger_band"),
         *map(in_minutes, ("mean_diff", "ci_low", "ci_high")),
@@ -86,8 +96,8 @@ def station_age_anova(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS
     All stations share the whole log's bands. One row per station: its ``n`` trips, the ``bands`` present, ``f_stat``
     and ``p_value``, which are null with one band or no variation within bands.
     """
-    levels = _band_moments(repaired_trips(spark, data_dir), data_dir, bands, ["origin_id"]).dropna(subset="origin_id")
-    return one_way_anova(levels, ["origin_id"]).select(
+    levels = band_moments(repaired_trips(spark, data_dir), rider_ages(spark, data_dir), bands, ["origin_id"])
+    return one_way_anova(levels.dropna(subset="origin_id"), ["origin_id"]).select(
         "origin_id", "n", F.col("levels").alias("bands"), "f_stat", "p_value"
     )
 
@@ -133,10 +143,23 @@ def duration_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _compare_genders(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def compare_genders(
+    trips: DataFrame,
+    by: Sequence[str] = (),
+    alternative: Alternative | str = Alternative.TWO_SIDED,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """The row of ``gender_duration_test`` for each group of trips with ``seconds``."""
     compared = trips.filter(F.col("gender").isin(*COMPARED_GENDERS))
-    return welch_test(compared, "seconds", F.col("gender") == "M", by).select(
-        *by,
+    return gender_test_of_sides(side_moments(compared, "seconds", F.col("gender") == "M", by), alternative, confidence)
+
+
+def gender_test_of_sides(
+    sides: DataFrame, alternative: Alternative | str = Alternative.TWO_SIDED, confidence: float = 0.95
+) -> DataFrame:
+    """Replace the moments of the seconds of M (``x_moments``) and F (``y_moments``) by their comparison in minutes."""
+    return welch_from_moments(sides, alternative, confidence).select(
+        *sides.drop("x_moments", "y_moments").columns,
         F.col("n_x").alias("n_m"),
         F.col("n_y").alias("n_f"),
         in_minutes("mean_x").alias("mean_m"),
@@ -149,13 +172,15 @@ def _compare_genders(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _band_moments(trips: DataFrame, data_dir: str, bands: int, by: Sequence[str] = ()) -> DataFrame:
+def band_moments(trips: DataFrame, ages: DataFrame, bands: int = AGE_BANDS, by: Sequence[str] = ()) -> DataFrame:
     """The moments of the seconds for each group and age band, from one scan of the log.
 
-    The log is reduced to one row per group and age. That table gives both the breaks, which count trips without a
-    duration too, and the moments, which are pooled into the bands.
+    The log is reduced to one row per group and rider before it meets the ``ages``, and then to one per group and age.
+    That table gives both the breaks, which count trips without a duration too, and the moments of the bands.
     """
-    ages = with_age(with_seconds(trips), data_dir).groupBy(*by, "age")
-    ages = materialize(ages.agg(F.count("*").alias("weight"), moments("seconds").alias("moments")))
-    banded = with_bands(ages, "age", equal_share_breaks(ages, "age", bands)).dropna(subset="band_no")
+    riders = with_seconds(trips).groupBy(*by, "user_id")
+    riders = riders.agg(F.count("*").alias("weight"), moments("seconds").alias("moments")).join(ages, "user_id")
+    pooled = F.sum("weight").alias("weight"), pooled_moments(F.col("moments")).alias("moments")
+    by_age = materialize(riders.groupBy(*by, "age").agg(*pooled))
+    banded = with_bands(by_age, "age", equal_share_breaks(by_age, "age", bands)).dropna(subset="band_no")
     return pool_moments(banded, [*by, "band_no", "band"])

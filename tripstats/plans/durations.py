@@ -20,18 +20,24 @@ from tripstats.operators.trips import COMPARED_GENDERS, ROUTE, timed
 from tripstats.plans.inputs import logged_trips, origin_trips, route_trips
 from tripstats.storage.workspace import materialize
 
+HISTOGRAM_BINS = 80
+BIN_MINUTES = 3
 # Smaller densities are reported as 0.
 NEGLIGIBLE_DENSITY = 1e-12
 
 
-def duration_histogram(spark: SparkSession, data_dir: str, bins: int = 80) -> DataFrame:
+def duration_histogram(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Give the shape of trip durations as a histogram over their whole range.
 
     One row per bin, empty ones included, with its edges in minutes and its ``trip_count``. Bins are right-closed and
     centred on multiples of their width, which is the range over ``bins - 1``, or a tenth of a minute if all trips are
     equal.
     """
-    durations = materialize(_duration_frequencies(spark, data_dir))
+    return whole_range_bins(materialize(_duration_frequencies(spark, data_dir)), bins)
+
+
+def whole_range_bins(durations: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """The rows of ``duration_histogram`` from a frequency table of ``seconds``."""
     return _bins_in_minutes(histogram_of_bins(durations, "seconds", bins, width_if_constant=6))
 
 
@@ -42,7 +48,12 @@ def weekday_duration_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     interquartile ranges of the box, and the number of trips ``beyond_whiskers``.
     """
     trips = timed(logged_trips(spark, data_dir)).withColumn("weekday", F.dayofweek("start_ts"))
-    boxes = box_plot(frequency_table(trips, "seconds", ["weekday"]), "seconds", ["weekday"])
+    return weekday_boxes(frequency_table(trips, "seconds", ["weekday"]))
+
+
+def weekday_boxes(durations: DataFrame) -> DataFrame:
+    """The rows of ``weekday_duration_boxplot`` from a frequency table of ``seconds`` by ``weekday``."""
+    boxes = box_plot(durations, "seconds", ["weekday"])
     figures = map(in_minutes, ("whisker_low", "q1", "median", "q3", "whisker_high"))
     return boxes.select("weekday", "n", *figures, "beyond_whiskers")
 
@@ -75,13 +86,17 @@ def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def outlier_histogram(spark: SparkSession, data_dir: str, bin_minutes: float = 3) -> DataFrame:
+def outlier_histogram(spark: SparkSession, data_dir: str, bin_minutes: float = BIN_MINUTES) -> DataFrame:
     """Zoom in on the long tail: a histogram of only the trips that ``duration_outliers`` lists.
 
     One row per bin from the shortest outlier's to the longest's, empty ones included, with its edges in minutes and its
     ``trip_count``.
     """
-    durations = materialize(_duration_frequencies(spark, data_dir))
+    return outlier_bins(materialize(_duration_frequencies(spark, data_dir)), bin_minutes)
+
+
+def outlier_bins(durations: DataFrame, bin_minutes: float = BIN_MINUTES) -> DataFrame:
+    """The rows of ``outlier_histogram`` from a frequency table of ``seconds``."""
     outliers = above_fence(durations, "seconds", upper_fences(durations, "seconds")).drop("fence")
     return _bins_in_minutes(histogram_of_width(outliers, "seconds", bin_minutes * 60))
 
@@ -98,7 +113,7 @@ def duration_density_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.select("gender", "point_no", in_minutes("x"), in_minutes("bandwidth"), density.alias("density"))
 
 
-def duration_histogram_by_gender(spark: SparkSession, data_dir: str, bin_minutes: float = 3) -> DataFrame:
+def duration_histogram_by_gender(spark: SparkSession, data_dir: str, bin_minutes: float = BIN_MINUTES) -> DataFrame:
     """Give the genders M and F duration histograms of area 1, which compare although their sizes differ.
 
     One row per gender and bin, empty ones included: edges in minutes, ``trip_count``, and the bar's ``density``, on the

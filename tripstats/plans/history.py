@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tripstats.functions.dates import year_month
 from tripstats.operators.joins import join_lookup, not_among
-from tripstats.operators.keys import last_per_key
+from tripstats.operators.keys import first_per_key
 from tripstats.operators.merge import insert_new
 from tripstats.operators.trips import CORRECTED_ATTRIBUTES, clean, repair_stations, trip_date, trip_ends
 from tripstats.plans.inputs import delivered_lines, logged_trips
 from tripstats.sources.csv_lines import PLACE, read_by_position
 from tripstats.sources.tables import LOGGED_COLUMNS, LOGGED_TRIP, read_table
 from tripstats.storage.table import StoredTable
-from tripstats.storage.workspace import materialize, store_path
+from tripstats.storage.workspace import Scratch, materialize, store_path
 
 # The values without which a delivered trip can't enter the log, and those that tell one trip from another.
 REQUIRED_COLUMNS = ("user_id", "start_ts", "origin_name", "dest_name")
@@ -74,13 +74,18 @@ def trip_delivery_merge(
 
 
 def merge_delivery(history: StoredTable, lines: DataFrame) -> None:
-    """Insert one copy of each trip in these CSV lines whose identity the history doesn't have."""
+    """Insert the first copy of each trip in these CSV lines whose identity the history doesn't have."""
     accepted, broken = read_by_position(lines, LOGGED_TRIP, REQUIRED_COLUMNS)
     insert_new(StoredTable(history.spark, f"{history.path}_quarantine"), broken, PLACE)
+    with Scratch():
+        _append_new_trips(history, materialize(accepted))
 
-    delivered = materialize(accepted)
+
+def _append_new_trips(history: StoredTable, delivered: DataFrame) -> None:
     nearby = history.read(history.partitions_of(delivered)).withColumn("origin_name", F.trim("origin_name"))
-    new = not_among(last_per_key(delivered, TRIP_IDENTITY, PLACE), nearby, TRIP_IDENTITY)
+    new = materialize(not_among(first_per_key(delivered, TRIP_IDENTITY, PLACE), nearby, TRIP_IDENTITY))
+    if new.isEmpty():
+        return
 
     last_id = history.read().agg(F.zeroifnull(F.max("trip_id"))).scalar()
     turn = F.row_number().over(Window.partitionBy("lane").orderBy(*PLACE)).cast("long")

@@ -1,14 +1,31 @@
 """The views of an input folder from which several jobs start."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.operators.trips import on_known_routes, one_way, repair_stations, timed, with_rider_age, with_speed
+from tripstats.operators.joins import join_lookup
+from tripstats.operators.trips import (
+    ENDS,
+    ROUTE,
+    on_known_routes,
+    one_way,
+    plausible_ages,
+    repair_stations,
+    timed,
+    with_rider_age,
+    with_speed,
+)
 from tripstats.sources.holidays import holiday_dates
 from tripstats.sources.raw_files import read_lines
 from tripstats.sources.routes import latest_distances
 from tripstats.sources.tables import read_table
 
+# Directed routes, as pairs of station ids or as a table of ``origin_id`` and ``dest_id``.
+Routes = Sequence[Sequence[int]] | DataFrame
+
 
 def logged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips as they were logged."""
@@ -20,9 +37,25 @@ def repaired_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_stations(logged_trips(spark, data_dir), read_table(spark, data_dir, "station_fixes"))
 
 
-def route_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired trips that have both station ids and a duration in ``seconds``."""
-    return timed(on_known_routes(repaired_trips(spark, data_dir)))
+def route_table(spark: SparkSession, routes: Routes) -> DataFrame:
+    """The distinct routes as a table."""
+    if not isinstance(routes, DataFrame):
+        ends = {name: pa.array([route[end] for route in routes], pa.int64()) for end, name in enumerate(ROUTE)}
+        routes = spark.createDataFrame(pa.table(ends))
+    return routes.select(*ROUTE).distinct()
+
+
+def route_trips(spark: SparkSession, data_dir: str, routes: Routes | None = None) -> DataFrame:
+    """The repaired trips that have both station ids and a duration in ``seconds``, on all routes or the given ones."""
+    if routes is None:
+        return timed(on_known_routes(repaired_trips(spark, data_dir)))
+    trips, fixes = logged_trips(spark, data_dir), read_table(spark, data_dir, "station_fixes")
+    if not isinstance(routes, DataFrame):
+        # A filter on repaired ids can't reach the scan, but one on the ids and names that lead to them can.
+        for end, ids in zip(ENDS, zip(*routes)):
+            names = [row.station_name for row in fixes.filter(F.col("station_id").isin(*set(ids))).collect()]
+            trips = trips.filter(F.col(f"{end}_id").isin(*set(ids)) | F.col(f"{end}_name").isin(names))
+    return timed(join_lookup(repair_stations(trips, fixes), route_table(spark, routes), ROUTE, "left_semi"))
 
 
 def origin_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,16 +63,25 @@ def origin_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed(repaired_trips(spark, data_dir).filter(F.col("origin_id").isNotNull()))
 
 
-def with_age(trips: DataFrame, data_dir: str) -> DataFrame:
-    """Those of the trips whose rider has a plausible ``age``, with that age."""
+def rider_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per rider with a plausible ``age``."""
+    return plausible_ages(read_table(spark, data_dir, "registrations"))
+
+
+def with_age(trips: DataFrame, data_dir: str, measure_on: DataFrame | None = None) -> DataFrame:
+    """Those of the trips whose rider has a plausible ``age``, with that age. Busy riders are by default the log's."""
     spark = trips.sparkSession
-    return with_rider_age(trips, read_table(spark, data_dir, "registrations"), logged_trips(spark, data_dir))
+    return with_rider_age(trips, rider_ages(spark, data_dir), measure_on or logged_trips(spark, data_dir))
+
+
+def road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest known ``metres`` for each directed pair of exact coordinates."""
+    return latest_distances(read_table(spark, data_dir, "route_responses"))
 
 
 def measured_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired one-way trips with ``metres``, ``seconds`` and ``kmh``, each null if unknown."""
-    distances = latest_distances(read_table(spark, data_dir, "route_responses"))
-    return with_speed(one_way(repaired_trips(spark, data_dir)), distances)
+    return with_speed(one_way(repaired_trips(spark, data_dir)), road_distances(spark, data_dir))
 
 
 def delivered_lines(spark: SparkSession, data_dir: str, table: str, csv_dir: str | None) -> DataFrame:

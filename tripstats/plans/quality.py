@@ -72,8 +72,14 @@ def trip_summary_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per column: its ``n`` values, the ``missing`` ones (null or NaN), and the exact minimum, quartiles, mean and
     maximum.
     """
-    trips = with_seconds(repaired_trips(spark, data_dir)).withColumn("minutes", in_minutes("seconds"))
-    return profile.summarise_numbers(trips, NUMBER_COLUMNS)
+    return number_summary(repaired_trips(spark, data_dir))
+
+
+def number_summary(repaired: DataFrame) -> DataFrame:
+    """The rows of ``trip_summary_numbers`` for these repaired trips."""
+    return profile.summarise_numbers(
+        with_seconds(repaired).withColumn("minutes", in_minutes("seconds")), NUMBER_COLUMNS
+    )
 
 
 def trip_summary_times(spark: SparkSession, data_dir: str) -> DataFrame:

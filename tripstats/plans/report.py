@@ -1,18 +1,29 @@
-"""The whole analysis as one resumable run, from the input tables to a stored table for each result."""
+"""The whole analysis as one resumable run, from the input tables to a stored table for each result.
+
+The raw log is read twice: to clean it, and to profile what it lacks. Every other result starts from the stored clean
+trips, or from an aggregate of them that several results share.
+"""
 
 import hashlib
+from collections import defaultdict
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstats.operators.quantiles import frequency_table
+from tripstats.operators.trips import on_known_routes, one_way, timed, with_rider_age, with_speed, without_holidays
 from tripstats.plans import (
     bootstraps,
     demographics,
     durations,
     history,
+    inputs,
     quality,
     riders,
     slow_trips,
@@ -23,29 +34,44 @@ from tripstats.plans import (
 from tripstats.sources.tables import check_tables, table_path
 from tripstats.storage.files import change_stamp
 from tripstats.storage.table import StoredTable
-from tripstats.storage.workspace import new_folder
+from tripstats.storage.workspace import Scratch, materialize, new_folder
 
 INPUT_TABLES = ("trips", "registrations", "station_fixes", "holiday_feeds", "route_responses")
+
+# What several results need. Each is computed when the first unfinished result asks for it.
+SHARED: dict[str, Callable[["_Run"], DataFrame]] = {
+    "trips": lambda run: run["clean_trips"].withColumn("seconds", F.round(F.col("minutes") * 60).cast("int")),
+    "ages": lambda run: materialize(inputs.rider_ages(*run.source)),
+    "weekday_durations": lambda run: materialize(frequency_table(run["trips"], "seconds", ["weekday"])),
+    "durations": lambda run: run["weekday_durations"].groupBy("seconds").agg(F.sum("weight").alias("weight")),
+    "route_trips": lambda run: timed(on_known_routes(run["trips"])),
+}
 # The results by table name. Those with the most steps come first, so that they don't finish alone.
-RESULTS = {
-    "route_bootstrap_interval": bootstraps.route_bootstrap_interval,
-    "trip_summary_numbers": quality.trip_summary_numbers,
-    "clean_trips": history.cleaned_log,
-    "age_band_tukey": demographics.age_band_tukey,
-    "rider_mean_speed": speeds.rider_mean_speed,
-    "route_slow_share_test": slow_trips.route_slow_share_test,
-    "route_power_curve": slow_trips.route_power_curve,
-    "station_before_after_test": stations.station_before_after_test,
-    "duration_histogram": durations.duration_histogram,
-    "outlier_histogram": durations.outlier_histogram,
-    "weekday_duration_boxplot": durations.weekday_duration_boxplot,
-    "gender_duration_test": demographics.gender_duration_test,
-    "missing_value_profile": quality.missing_value_profile,
-    "weekday_usage_intervals": usage.weekday_usage_intervals,
-    "weekday_usage_intervals_no_holidays": usage.weekday_usage_intervals_no_holidays,
-    "rider_age_pyramid": riders.rider_age_pyramid,
-    "daily_trip_counts": usage.daily_trip_counts,
-    "monthly_trip_counts": usage.monthly_trip_counts,
+RESULTS: dict[str, Callable[["_Run"], DataFrame]] = {
+    "clean_trips": lambda run: history.cleaned_log(*run.source),
+    "missing_value_profile": lambda run: quality.missing_value_profile(*run.source),
+    "rider_age_pyramid": lambda run: riders.rider_age_pyramid(*run.source),
+    "route_bootstrap_interval": lambda run: bootstraps.correlation_intervals(
+        bootstraps.route_bootstraps(with_rider_age(run["route_trips"], run["ages"]))
+    ),
+    "trip_summary_numbers": lambda run: quality.number_summary(run["trips"]),
+    "age_band_tukey": lambda run: demographics.band_comparisons(demographics.band_moments(run["trips"], run["ages"])),
+    "rider_mean_speed": lambda run: speeds.rider_speeds(
+        with_speed(one_way(run["trips"]), inputs.road_distances(*run.source))
+    ),
+    "route_slow_share_test": lambda run: slow_trips.slow_share_tests(slow_trips.count_slow_trips(run["route_trips"])),
+    "daily_trip_counts": lambda run: usage.count_by_day(run["trips"]),
+    "station_before_after_test": lambda run: stations.before_after_tests(stations.count_station_days(run["trips"])),
+    "duration_histogram": lambda run: durations.whole_range_bins(run["durations"]),
+    "gender_duration_test": lambda run: demographics.compare_genders(run["trips"]),
+    "route_power_curve": lambda run: slow_trips.power_curves(run["route_slow_share_test"]),
+    "outlier_histogram": lambda run: durations.outlier_bins(run["durations"]),
+    "weekday_duration_boxplot": lambda run: durations.weekday_boxes(run["weekday_durations"]),
+    "weekday_usage_intervals": lambda run: usage.in_chart_order(usage.trips_per_weekday(run["daily_trip_counts"])),
+    "weekday_usage_intervals_no_holidays": lambda run: usage.trips_per_weekday(
+        without_holidays(run["daily_trip_counts"], inputs.holidays(*run.source))
+    ),
+    "monthly_trip_counts": lambda run: usage.sum_by_month(run["daily_trip_counts"]),
 }
 
 
@@ -55,20 +81,42 @@ def full_report_run(
     """Store every result of the analysis under ``store_dir``, and count each one's rows as read back.
 
     The input is checked before anything is written. Each finished table is labelled with the state of the input it
-    came from, so a restart computes only the results that are unfinished or out of date. A result that fails
-    doesn't stop the others.
+    came from, so a restart computes only the results that are unfinished or out of date. A result that fails stops
+    only those that are built on it.
     """
     check_tables(spark, data_dir, INPUT_TABLES)
-    store_dir = store_dir or new_folder(spark, "report")
-    stamps = [change_stamp(spark, table_path(data_dir, name)) for name in INPUT_TABLES]
-    label = hashlib.sha256(repr(stamps).encode()).hexdigest()[:12]
+    with Scratch(), ThreadPoolExecutor(jobs_at_once) as pool:
+        run = _Run(spark, data_dir, store_dir or new_folder(spark, "report"))
+        results = {name: pool.submit(inheritable_thread_target(spark)(run.__getitem__), name) for name in RESULTS}
+    return reduce(DataFrame.unionByName, (
+        result.result().agg(F.lit(name).alias("result_name"), F.count("*").alias("row_count"))
+        for name, result in results.items()
+    ))
+
+
+class _Run:
+    """The results and shared steps of one run, by name. Each is computed once, by the first thread that needs it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str):
+        self.source = (spark, data_dir)
+        stamps = [change_stamp(spark, table_path(data_dir, name)) for name in INPUT_TABLES]
+        self._label = hashlib.sha256(repr(stamps).encode()).hexdigest()[:12]
+        self._tables = {name: StoredTable(spark, f"{store_dir}/{name}") for name in RESULTS}
+        self._locks: dict[str, Lock] = defaultdict(Lock)
+        self._ready: dict[str, DataFrame] = {}
+        self._context = copy_context()
 
-    def finish(name: str) -> DataFrame:
-        table = StoredTable(spark, f"{store_dir}/{name}")
-        if not table.has_label(label):
-            table.replace(RESULTS[name](spark, data_dir), label)
-        return table.read().agg(F.lit(name).alias("result_name"), F.count("*").alias("row_count"))
+    def __getitem__(self, name: str) -> DataFrame:
+        with self._locks[name]:
+            if name not in self._ready:
+                # In the run's own context, whatever a thread stages is removed when the whole run ends.
+                self._ready[name] = self._context.copy().run(self._compute, name)
+        return self._ready[name]
 
-    with ThreadPoolExecutor(jobs_at_once) as pool:
-        counts = [pool.submit(inheritable_thread_target(spark)(finish), name) for name in RESULTS]
-    return reduce(DataFrame.unionByName, (count.result() for count in counts))
+    def _compute(self, name: str) -> DataFrame:
+        if name in SHARED:
+            return SHARED[name](self)
+        table = self._tables[name]
+        if table.label() != self._label:
+            table.replace(RESULTS[name](self), self._label)
+        return table.read()

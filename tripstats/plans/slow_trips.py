@@ -7,23 +7,53 @@ from tripstats.functions.dates import is_weekend
 from tripstats.operators.hypotheses import Alternative, adjust_false_discoveries
 from tripstats.operators.proportions import binomial_test, count_successes, proportion_power
 from tripstats.operators.regression import logistic_model
-from tripstats.operators.trips import ROUTE
-from tripstats.plans.inputs import measured_trips, route_trips
+from tripstats.operators.trips import COORDINATES, ROUTE, one_way, with_seconds
+from tripstats.plans.inputs import Routes, repaired_trips, road_distances, route_trips
+from tripstats.storage.workspace import materialize
 
 # A trip is slow if it takes more than these minutes, and a route is direct if under this share of its trips are slow.
 SLOW_MINUTES = 15
 SLOW_SHARE = 0.2
+# Power curves start at a true share of this many slow trips in a thousand.
+LEAST_PERMILLE = 50
 
 
 def route_slow_share_test(
-    spark: SparkSession, data_dir: str, slow_minutes: float = SLOW_MINUTES, slow_share: float = SLOW_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    slow_minutes: float = SLOW_MINUTES,
+    slow_share: float = SLOW_SHARE,
+    alternative: Alternative | str = Alternative.LESS,
+    confidence: float = 0.95,
+    routes: Routes | None = None,
 ) -> DataFrame:
     """Ask of every route whether the evidence shows that less than ``slow_share`` of its trips are slow.
 
     One row per route, however few trips it has: ``n``, the ``slow_trips`` over ``slow_minutes`` and their share, the
-    exact one-sided binomial ``p_value``, and the 95% Clopper-Pearson interval from 0 to ``ci_high``.
+    exact binomial ``p_value``, and the Clopper-Pearson interval, which by default runs from 0 to ``ci_high``.
     """
-    return slow_share_tests(count_slow_trips(route_trips(spark, data_dir), slow_minutes), slow_share)
+    counts = count_slow_trips(route_trips(spark, data_dir, routes), slow_minutes)
+    return slow_share_tests(counts, slow_share, alternative, confidence)
+
+
+def route_slow_share_two_sided(
+    spark: SparkSession,
+    data_dir: str,
+    slow_minutes: float = SLOW_MINUTES,
+    slow_share: float = SLOW_SHARE,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Ask of every route whether its share of slow trips differs from ``slow_share``, and whether it exceeds it.
+
+    The rows of ``route_slow_share_test``, once for each ``alternative``: ``two-sided`` and ``greater``.
+    """
+    counts = materialize(count_slow_trips(route_trips(spark, data_dir), slow_minutes))
+
+    def tests(alternative: Alternative) -> DataFrame:
+        labelled = counts.select(*ROUTE, F.lit(alternative.value).alias("alternative"), "n", "successes")
+        return slow_share_tests(labelled, slow_share, alternative, confidence)
+
+    return tests(Alternative.TWO_SIDED).union(tests(Alternative.GREATER))
 
 
 def route_slow_share_discoveries(spark: SparkSession, data_dir: str, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -37,19 +67,22 @@ def route_slow_share_discoveries(spark: SparkSession, data_dir: str, false_disco
 
 
 def route_power_curve(
-    spark: SparkSession, data_dir: str, slow_share: float = SLOW_SHARE, least_permille: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    slow_share: float = SLOW_SHARE,
+    least_permille: int = LEAST_PERMILLE,
+    alternative: Alternative | str = Alternative.LESS,
+    confidence: float = 0.95,
+    routes: Routes | None = None,
 ) -> DataFrame:
     """Show whether a route has enough trips for ``route_slow_share_test`` to notice that it is direct.
 
     One row per route and supposed true share of slow trips, in thousandths from ``least_permille`` up to
     ``slow_share``: the route's ``n``, Cohen's ``effect_size``, and ``test_power``, the chance of a result that is
-    significant at 5%.
+    significant at ``1 - confidence``.
     """
-    shares = F.sequence(F.lit(least_permille), F.lit(round(slow_share * 1000)))
-    routes = route_trips(spark, data_dir).groupBy(*ROUTE).agg(F.count("*").alias("n"))
-    designs = routes.select(*ROUTE, F.explode(shares).alias("share_permille"), "n")
-    curves = proportion_power(designs, F.col("share_permille") / 1000, slow_share, Alternative.LESS)
-    return curves.withColumnRenamed("power", "test_power")
+    counts = route_trips(spark, data_dir, routes).groupBy(*ROUTE).agg(F.count("*").alias("n"))
+    return power_curves(counts, slow_share, least_permille, alternative, confidence)
 
 
 def slow_trip_model(spark: SparkSession, data_dir: str, slow_minutes: float = SLOW_MINUTES) -> DataFrame:
@@ -59,9 +92,11 @@ def slow_trip_model(spark: SparkSession, data_dir: str, slow_minutes: float = SL
     ``km``, ``weekend``) with its ``coefficient`` in log odds and the model's mean ``log_loss``; both are null without a
     unique finite fit.
     """
-    trips = measured_trips(spark, data_dir).filter(F.col("kmh") > 0)
-    terms = {"km": F.col("metres") / 1000, "weekend": is_weekend("start_ts")}
-    return logistic_model(trips, F.col("seconds") > slow_minutes * 60, terms)
+    trips = with_seconds(one_way(repaired_trips(spark, data_dir))).filter(F.col("seconds") > 0)
+    slow = F.col("seconds") > slow_minutes * 60
+    counts = trips.groupBy(*COORDINATES, is_weekend("start_ts").alias("weekend"), slow.alias("slow")).count()
+    measured = counts.join(road_distances(spark, data_dir).filter(F.col("metres") > 0), list(COORDINATES))
+    return logistic_model(measured, F.col("slow"), {"km": F.col("metres") / 1000, "weekend": F.col("weekend")}, "count")
 
 
 def count_slow_trips(trips: DataFrame, slow_minutes: float = SLOW_MINUTES) -> DataFrame:
@@ -69,7 +104,26 @@ def count_slow_trips(trips: DataFrame, slow_minutes: float = SLOW_MINUTES) -> Da
     return count_successes(trips, F.col("seconds") > slow_minutes * 60, ROUTE)
 
 
-def slow_share_tests(counts: DataFrame, slow_share: float = SLOW_SHARE) -> DataFrame:
-    """The one-sided binomial test for each row of ``count_slow_trips``."""
-    tests = binomial_test(counts, slow_share, Alternative.LESS)
+def slow_share_tests(
+    counts: DataFrame,
+    slow_share: float = SLOW_SHARE,
+    alternative: Alternative | str = Alternative.LESS,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """The binomial test for each row of ``count_slow_trips``."""
+    tests = binomial_test(counts, slow_share, alternative, confidence)
     return tests.withColumnsRenamed({"successes": "slow_trips", "share": "slow_share"})
+
+
+def power_curves(
+    counts: DataFrame,
+    slow_share: float = SLOW_SHARE,
+    least_permille: int = LEAST_PERMILLE,
+    alternative: Alternative | str = Alternative.LESS,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """The rows of ``route_power_curve`` for routes with their number of trips ``n``."""
+    shares = F.sequence(F.lit(least_permille), F.lit(round(slow_share * 1000)))
+    designs = counts.select(*ROUTE, F.explode(shares).alias("share_permille"), "n")
+    curves = proportion_power(designs, F.col("share_permille") / 1000, slow_share, alternative, 1 - confidence)
+    return curves.withColumnRenamed("power", "test_power")

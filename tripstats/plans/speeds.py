@@ -8,9 +8,9 @@ from tripstats.functions.durations import in_minutes
 from tripstats.functions.routing import request_text
 from tripstats.numerics.geography import great_circle_metres
 from tripstats.operators.binning import with_bands
-from tripstats.operators.resolver import Resolver, resolve_once
+from tripstats.operators.resolver import KEYS_PER_WRITE, Resolver, resolve_once
 from tripstats.operators.trips import AGE_BREAKS, COMPARED_GENDERS, COORDINATES, mean_speeds, one_way
-from tripstats.plans.inputs import measured_trips, repaired_trips, with_age
+from tripstats.plans.inputs import measured_trips, repaired_trips, rider_ages
 from tripstats.sources.routes import read_answers, usable_answers
 from tripstats.sources.tables import read_table
 from tripstats.storage.table import StoredTable
@@ -35,7 +35,12 @@ def rider_mean_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per rider with one-way trips: their ``trip_count``, the ``usable_trips`` with a positive distance and
     duration, and over those ``harmonic_kmh`` and ``weighted_kmh``, or nulls if there are none.
     """
-    return measured_trips(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("trip_count"), *mean_speeds())
+    return rider_speeds(measured_trips(spark, data_dir))
+
+
+def rider_speeds(measured: DataFrame) -> DataFrame:
+    """The rows of ``rider_mean_speed`` for these one-way trips with their speeds."""
+    return measured.groupBy("user_id").agg(F.count("*").alias("trip_count"), *mean_speeds())
 
 
 def speed_by_gender_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +50,10 @@ def speed_by_gender_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     distance-weighted mean, and ``arithmetic_kmh`` to show how much a plain mean overstates.
     """
     trips = measured_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
-    by_age = with_age(trips, data_dir).filter(F.col("age") > AGE_BREAKS[0]).groupBy("gender", "age").agg(
+    riders = trips.groupBy("user_id", "gender").agg(
         *mean_speeds(), F.sum("metres").alias("metres"), F.sum("kmh").alias("kmh")
     )
+    by_age = riders.join(rider_ages(spark, data_dir).filter(F.col("age") > AGE_BREAKS[0]), "user_id")
     n, harmonic = F.sum("usable_trips"), weighted_harmonic_mean("harmonic_kmh", "usable_trips")
     return with_bands(by_age, "age", AGE_BREAKS).groupBy("gender", F.col("band").alias("age_band")).agg(
         n.alias("n"),
@@ -74,16 +80,20 @@ def pending_route_requests(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def resolve_route_distances(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, distance: Resolver = great_circle_metres
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    distance: Resolver = great_circle_metres,
+    keys_per_write: int = KEYS_PER_WRITE,
 ) -> DataFrame:
     """Get distances from a costly function of the caller's, with one call per station pair instead of one per trip.
 
     One row per ridden one-way pair of fully known stations, with its ``trip_count`` and ``metres``. ``distance`` is
     called as ``resolve_once`` describes, and is the great circle by default. Its answers are kept in the table
-    ``resolved_distances``, so a later run asks only about new pairs.
+    ``resolved_distances``, so a later run asks only about new pairs, and a stop loses at most about ``keys_per_write``.
     """
     pairs = one_way(repaired_trips(spark, data_dir)).groupBy(*STATION_PAIR).agg(F.count("*").alias("trip_count"))
     pairs = materialize(pairs.dropna())
     answers_dir = store_path(spark, store_dir, "resolved_distances")
-    answers = resolve_once(pairs.select(*STATION_PAIR), distance, "metres", answers_dir)
+    answers = resolve_once(pairs.select(*STATION_PAIR), distance, "metres", answers_dir, keys_per_write)
     return pairs.join(answers, list(STATION_PAIR), "left")

@@ -5,17 +5,27 @@ A trip counts once at each distinct station among its two ends, on the day it st
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstats.functions.dates import is_weekend, year_month
 from tripstats.operators.columns import is_missing
+from tripstats.operators.hypotheses import Alternative
 from tripstats.operators.joins import attach_summary, join_lookup
 from tripstats.operators.keys import top_values
 from tripstats.operators.means import mean_interval, side_moments, welch_from_moments, welch_test
 from tripstats.operators.moments import padded_with_zeros
+from tripstats.operators.proximity import places_within
 from tripstats.operators.regression import linear_model
-from tripstats.operators.trips import station_visits, trip_date, trip_ends, with_holiday_flag, without_holidays
+from tripstats.operators.trips import (
+    ENDS,
+    ROUTE,
+    station_visits,
+    trip_date,
+    trip_ends,
+    with_holiday_flag,
+    without_holidays,
+)
 from tripstats.plans.inputs import holidays, logged_trips, repaired_trips
 from tripstats.storage.workspace import materialize
 
@@ -24,6 +34,8 @@ OPENING_DATE = date(2018, 5, 17)
 # Rider sketches have 2^14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+_SIDES = {"n_y": "days_before", "n_x": "days_after", "mean_y": "mean_before", "mean_x": "mean_after"}
+
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the list of stations from the repaired log, as no master list exists.
@@ -67,11 +79,15 @@ def station_daily_usage(spark: SparkSession, data_dir: str, opening: date = OPEN
     One row per station and day with trips: its ``trip_count``, and ``after_opening``, which is 1 from the ``opening``
     on and else 0.
     """
-    visits = station_visits(repaired_trips(spark, data_dir))
-    days = visits.groupBy("station_id", trip_date()).agg(F.count("*").alias("trip_count"))
+    days = count_station_days(repaired_trips(spark, data_dir))
     return days.withColumn("after_opening", (F.col("trip_date") >= opening).cast("int"))
 
 
+def count_station_days(repaired: DataFrame) -> DataFrame:
+    """The ``trip_count`` of each ``station_id`` and ``trip_date`` among these repaired trips."""
+    return station_visits(repaired).groupBy("station_id", trip_date()).agg(F.count("*").alias("trip_count"))
+
+
 def station_weekday_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """Tell commuter stations from leisure stations by their traffic on ordinary days of the week.
 
@@ -84,29 +100,69 @@ def station_weekday_intervals(spark: SparkSession, data_dir: str, confidence: fl
     return intervals.withColumnsRenamed({"n": "n_days", "mean": "mean_trips"})
 
 
-def station_before_after_test(spark: SparkSession, data_dir: str, opening: date = OPENING_DATE) -> DataFrame:
+def station_before_after_test(
+    spark: SparkSession,
+    data_dir: str,
+    opening: date = OPENING_DATE,
+    alternative: Alternative | str = Alternative.TWO_SIDED,
+    confidence: float = 0.95,
+) -> DataFrame:
     """Find the stations whose daily traffic differs since the opening, by Welch's test of after minus before.
 
     One row per station: the number and mean count of its days with trips on each side, ``t_stat``, ``dof``, the
-    p-values for an increase and for any change, and the 95% interval of the difference. The test is null if a side has
-    under two days or neither varies.
+    p-values for an increase and for any change, and the interval of the difference, which ``alternative`` can make
+    one-sided. The test is null if a side has under two days or neither varies.
     """
-    days = station_daily_usage(spark, data_dir, opening)
-    return welch_test(days, "trip_count", F.col("after_opening") == 1, ["station_id"]).select(
-        "station_id",
-        F.col("n_y").alias("days_before"),
-        F.col("n_x").alias("days_after"),
-        F.col("mean_y").alias("mean_before"),
-        F.col("mean_x").alias("mean_after"),
-        "t_stat",
-        "dof",
-        "p_greater",
-        F.col("p_value").alias("p_two_sided"),
-        "ci_low",
-        "ci_high",
+    return before_after_tests(count_station_days(repaired_trips(spark, data_dir)), opening, alternative, confidence)
+
+
+def before_after_tests(
+    days: DataFrame,
+    opening: date = OPENING_DATE,
+    alternative: Alternative | str = Alternative.TWO_SIDED,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """The rows of ``station_before_after_test`` from those of ``count_station_days``."""
+    return _after_minus_before(days, ["station_id"], opening, alternative, confidence).select(
+        "station_id", *_SIDES.values(), "t_stat", "dof", "p_greater", "p_two_sided", "ci_low", "ci_high"
     )
 
 
+def area_opening_effect(
+    spark: SparkSession,
+    data_dir: str,
+    opening: date = OPENING_DATE,
+    radius_metres: float = 500,
+    alternative: Alternative | str = Alternative.GREATER,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Tell by at least how much daily usage rose since the opening, at each station and in the area around it.
+
+    A station may only have drawn riders from its neighbours, which its area's figure would reveal. One row per station
+    and ``scope`` (``station`` or ``area``): the ``stations`` covered, the days with trips and their mean count on each
+    side, and Welch's ``p_value`` and lower bound ``ci_low``. Other alternatives add ``ci_high``. A trip counts once in
+    an area, even if both its ends are in it.
+    """
+    places = materialize(station_directory(spark, data_dir).select("station_id", "lat", "lon"))
+    own = places.select("station_id", F.col("station_id").alias("neighbour"))
+    covered = own.withColumn("scope", F.lit("station")).union(
+        own.union(places_within(places, "station_id", radius_metres)).withColumn("scope", F.lit("area"))
+    )
+    covered = covered.withColumn("stations", F.count("*").over(Window.partitionBy("station_id", "scope")))
+    area = ["station_id", "scope", "stations"]
+    areas_of = materialize(covered.groupBy("neighbour").agg(F.collect_list(F.struct(*area))))
+
+    # The log shrinks to a row per route and day before each row is counted for all the areas that cover either end.
+    routes = materialize(repaired_trips(spark, data_dir).groupBy(*ROUTE, trip_date()).count())
+    for end in ENDS:
+        routes = join_lookup(routes, areas_of.toDF(f"{end}_id", f"{end}_areas"), [f"{end}_id"], spread_by=ROUTE)
+    areas = F.array_union(*(F.coalesce(f"{end}_areas", F.array()) for end in ENDS))
+    days = routes.select("trip_date", "count", F.inline(areas)).groupBy(*area, "trip_date")
+    tests = _after_minus_before(days.agg(F.sum("count").alias("trip_count")), area, opening, alternative, confidence)
+    bounds = ["ci_low"] if Alternative(alternative) is Alternative.GREATER else ["ci_low", "ci_high"]
+    return tests.select(*area, *_SIDES.values(), "p_value", *bounds)
+
+
 def station_share_before_after(spark: SparkSession, data_dir: str, opening: date = OPENING_DATE) -> DataFrame:
     """Find the stations that gained or lost against the rest of the network since the opening.
 
@@ -165,3 +221,10 @@ def approx_station_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     trip_count = F.sum("trip_count")
     riders = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), trip_count)
     return periods.groupBy("station_id", "trip_period").agg(trip_count.alias("trip_count"), riders.alias("riders"))
+
+
+def _after_minus_before(
+    days: DataFrame, by: list[str], opening: date, alternative: Alternative | str, confidence: float
+) -> DataFrame:
+    tests = welch_test(days, "trip_count", F.col("trip_date") >= opening, by, alternative, confidence)
+    return tests.withColumnsRenamed(_SIDES)

@@ -18,7 +18,12 @@ def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per ``trip_date`` with its weekday's number and name. Incomplete trips count too.
     """
-    days = logged_trips(spark, data_dir).groupBy(trip_date()).agg(F.count("*").alias("trip_count"))
+    return count_by_day(logged_trips(spark, data_dir))
+
+
+def count_by_day(trips: DataFrame) -> DataFrame:
+    """The rows of ``daily_trip_counts`` for these trips."""
+    days = trips.groupBy(trip_date()).agg(F.count("*").alias("trip_count"))
     weekday = F.dayofweek("trip_date")
     return days.select("trip_date", weekday.alias("weekday"), weekday_name(weekday).alias("weekday_name"), "trip_count")
 
@@ -28,8 +33,13 @@ def monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per ``month_no`` that has trips, with its name. The same month of different years is pooled.
     """
-    months = logged_trips(spark, data_dir).groupBy(F.month("start_ts").alias("month_no")).count()
-    return months.select("month_no", month_name("month_no").alias("month_name"), F.col("count").alias("trip_count"))
+    return sum_by_month(logged_trips(spark, data_dir).select(trip_date(), F.lit(1).alias("trip_count")))
+
+
+def sum_by_month(counts: DataFrame) -> DataFrame:
+    """The rows of ``monthly_trip_counts`` from rows that each have a ``trip_date`` and a ``trip_count``."""
+    months = counts.groupBy(F.month("trip_date").alias("month_no")).agg(F.sum("trip_count").alias("trip_count"))
+    return months.select("month_no", month_name("month_no").alias("month_name"), "trip_count")
 
 
 def non_holiday_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +58,7 @@ def weekday_usage_intervals(spark: SparkSession, data_dir: str, confidence: floa
     single day or constant counts. ``sort_position`` runs from Saturday back to Sunday, the order in which a horizontal
     chart stacks its rows.
     """
-    intervals = _trips_per_weekday(daily_trip_counts(spark, data_dir), confidence)
-    return slice_rows(intervals, [-F.col("weekday")], 7).select(
-        *intervals.columns, F.col("position").alias("sort_position")
-    )
+    return in_chart_order(trips_per_weekday(daily_trip_counts(spark, data_dir), confidence))
 
 
 def weekday_usage_intervals_no_holidays(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
@@ -60,7 +67,7 @@ def weekday_usage_intervals_no_holidays(spark: SparkSession, data_dir: str, conf
     The rows are those of ``weekday_usage_intervals`` after the holidays are dropped, without ``sort_position``.
     """
     days = without_holidays(daily_trip_counts(spark, data_dir), holidays(spark, data_dir))
-    return _trips_per_weekday(days, confidence)
+    return trips_per_weekday(days, confidence)
 
 
 def weekday_rider_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
@@ -111,7 +118,14 @@ def holiday_effect_by_weekday(spark: SparkSession, data_dir: str, confidence: fl
     )
 
 
-def _trips_per_weekday(days: DataFrame, confidence: float) -> DataFrame:
+def in_chart_order(weekdays: DataFrame) -> DataFrame:
+    """Add to one row per weekday its ``sort_position``, from Saturday back to Sunday."""
+    ordered = slice_rows(weekdays, [-F.col("weekday")], 7)
+    return ordered.select(*weekdays.columns, F.col("position").alias("sort_position"))
+
+
+def trips_per_weekday(days: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Each weekday's ``n_days``, ``mean_trips`` and interval, from rows of ``daily_trip_counts``."""
     intervals = mean_interval(days, "trip_count", ["weekday", "weekday_name"], confidence)
     return intervals.withColumnsRenamed({"n": "n_days", "mean": "mean_trips"})
 

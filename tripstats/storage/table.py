@@ -13,15 +13,19 @@ has one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripstats.operators.keys import last_per_key
 from tripstats.storage.files import create_marker, list_names
 
+# A partition is rewritten in one piece when it consists of this many writes.
+WRITES_BEFORE_COMPACTION = 20
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of this schema, in a form that the optimiser knows to be empty."""
@@ -50,6 +54,19 @@ class StoredTable:
         """Add these rows."""
         self._write(rows, "append")
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        """Add these rows, and from now on let readers see only each key's last row by ``order``."""
+        self._write(rows, "upsert", f"{'+'.join(keys)}.{'+'.join(order)}")
+
+    def compact(self) -> None:
+        """Rewrite the partitions that many writes have fragmented. The rows stay the same."""
+        parts = self._folders_by_partition(self.live_writes())
+        fragmented = {name for name, folders in parts.items() if len(folders) >= WRITES_BEFORE_COMPACTION}
+        if fragmented and self.partition_by is None:
+            self.replace(self.read())
+        elif fragmented:
+            self.replace_partitions(self.read(fragmented))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which these rows fall, and leave the others untouched."""
         self._write(rows, "patch")
@@ -60,33 +77,49 @@ class StoredTable:
         last_replace = max((i for i, name in enumerate(writes) if ".replace." in name), default=0)
         return writes[last_replace:]
 
-    def superseded(self) -> list[str]:
-        """The folders and markers that a replacement has made obsolete. Only readers from before it still use them."""
-        obsolete = sorted(set(self._finished_writes()) - set(self.live_writes()))
-        return [f"{self.path}/{folder}{name}" for name in obsolete for folder in ("", "_finished/")]
+    def superseded(self, idle: bool = False) -> list[str]:
+        """The folders and markers that the table no longer needs; only readers from earlier may still use them.
+
+        They are replaced writes and partitions, and writes that never finished. The newest of those could still be
+        running, so they are listed only if the caller knows that the table is ``idle``.
+        """
+        finished, obsolete = self._finished_writes(), []
+        needed = {folder for folders in self._folders_by_partition(self.live_writes()).values() for folder in folders}
+        for write in list_names(self.spark, self.path, "[0-9]"):
+            folders = self._folders_of(write).values()
+            if write not in finished:
+                overtaken = finished and _write_number(write) <= _write_number(finished[-1])
+                obsolete += [f"{self.path}/{write}"] if idle or overtaken else []
+            elif needed.isdisjoint(folders):
+                obsolete += [f"{self.path}/{write}", f"{self.path}/_finished/{write}"]
+            else:
+                obsolete += [folder for folder in folders if folder not in needed]
+        return obsolete
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._finished_writes())
 
-    def has_label(self, label: str) -> bool:
-        """Whether the last finished write was a replacement with this label."""
-        return any(name.endswith(f".{label}") for name in self._finished_writes()[-1:])
+    def version(self) -> int:
+        """The number of the last finished write; 0 before the first."""
+        return max(map(_write_number, self._finished_writes()), default=0)
+
+    def label(self) -> str:
+        """The label of the last finished write, or the empty string."""
+        return "".join(map(_write_label, self._finished_writes()[-1:]))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, from all partitions or the named ones. Later writes don't change the result."""
-        folders = [
-            folder
-            for partition, found in self._folders_by_partition().items()
-            if partitions is None or partition in partitions
-            for folder in found
-        ]
-        if folders:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*folders)
-        if self.schema is None:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return empty_table(self.spark, self.schema)
+        writes = self.live_writes()
+        rows = self._read(writes, partitions)
+        if upserts := [name for name in writes if ".upsert." in name]:
+            return last_per_key(rows, *(columns.split("+") for columns in _write_label(upserts[-1]).split(".")))
+        return rows
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows that were added after this version; None if the table has also changed in another way."""
+        writes = [name for name in self._finished_writes() if _write_number(name) > version]
+        return self._read(writes) if all(".append." in name for name in writes) else None
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The names of the partitions in which these rows fall; None if the table isn't partitioned."""
@@ -97,14 +130,26 @@ class StoredTable:
     def _finished_writes(self) -> list[str]:
         return sorted(list_names(self.spark, f"{self.path}/_finished"), key=_write_number)
 
-    def _folders_by_partition(self) -> dict[str, list[str]]:
+    def _read(self, writes: Sequence[str], partitions: Collection[str] | None = None) -> DataFrame:
+        parts = self._folders_by_partition(writes)
+        folders = [folder for name in parts if partitions is None or name in partitions for folder in parts[name]]
+        if folders:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*folders)
+        if self.schema is None:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        return empty_table(self.spark, self.schema)
+
+    def _folders_of(self, write: str) -> dict[str, str]:
+        root = f"{self.path}/{write}"
+        parts = list_names(self.spark, root, "part=") or [""]
+        return {unquote(part.removeprefix("part=")): f"{root}/{part}" for part in parts}
+
+    def _folders_by_partition(self, writes: Sequence[str]) -> dict[str, list[str]]:
         folders: dict[str, list[str]] = {}
-        for write in self.live_writes():
-            root = f"{self.path}/{write}"
-            for part in list_names(self.spark, root, "part=") or [""]:
-                partition = unquote(part.removeprefix("part="))
-                kept = folders.get(partition, []) if ".append." in write else []
-                folders[partition] = [*kept, f"{root}/{part}"]
+        for write in writes:
+            for partition, folder in self._folders_of(write).items():
+                folders[partition] = [folder] if ".patch." in write else [*folders.get(partition, []), folder]
         return folders
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
@@ -123,3 +168,7 @@ class StoredTable:
 
 def _write_number(name: str) -> int:
     return int(name.partition(".")[0])
+
+
+def _write_label(name: str) -> str:
+    return "".join(name.split(".", 3)[3:])

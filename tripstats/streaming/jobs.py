@@ -8,13 +8,17 @@ session of ``tripstats.session`` keeps it in RocksDB.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tripstats.functions.aggregates import weighted_harmonic_mean
 from tripstats.functions.dates import year_month
 from tripstats.functions.durations import has_clock
 from tripstats.operators.columns import FINGERPRINT, with_fingerprint
+from tripstats.operators.joins import near_keys
 from tripstats.operators.merge import insert_new
 from tripstats.operators.profile import completeness
 from tripstats.operators.trips import (
+    COORDINATES,
     ROUTE,
     clean,
     mean_speeds,
@@ -25,14 +29,15 @@ from tripstats.operators.trips import (
     trip_date,
     with_speed,
 )
+from tripstats.plans.inputs import road_distances
 from tripstats.plans.slow_trips import count_slow_trips, slow_share_tests
-from tripstats.sources.routes import latest_distances
 from tripstats.sources.tables import LOGGED_COLUMNS, read_table, stream_table
 from tripstats.storage.table import StoredTable
-from tripstats.storage.workspace import store_path
-from tripstats.streaming.sinks import keep_current, process_available
+from tripstats.storage.workspace import Scratch, materialize, store_path
+from tripstats.streaming.sinks import LiveTable, keep_current, process_available
 
 FILES_PER_BATCH = 1000
+RIDER_SPEEDS = "user_id bigint, usable_trips bigint, total_km double, harmonic_kmh double, weighted_kmh double"
 
 
 def stream_clean_trips(
@@ -42,7 +47,8 @@ def stream_clean_trips(
 
     Rows that are equal in all but ``trip_id`` are one trip. It is stored with its rider, start, date, repaired station
     ids and ``minutes``. Copies can arrive any time apart, so streaming state would grow with the log. Instead each
-    stored trip carries a fingerprint, and a batch is checked against the stored months that it touches.
+    stored trip carries a fingerprint, and a batch is checked against those of the stored months that it touches. Only
+    the few that pass its Bloom filter are shuffled.
     """
     trips = with_fingerprint(stream_table(spark, data_dir, "trips", files_per_batch), LOGGED_COLUMNS)
     cleaned = clean(trips, read_table(spark, data_dir, "station_fixes")).select(
@@ -51,11 +57,7 @@ def stream_clean_trips(
     table = StoredTable(spark, store_path(spark, store_dir, "distinct_trips"), cleaned.schema, year_month("trip_date"))
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        distinct = batch.distinct().persist()
-        try:
-            insert_new(table, distinct, FINGERPRINT)
-        finally:
-            distinct.unpersist()
+        insert_new(table, batch.distinct(), FINGERPRINT)
 
     process_available(cleaned, append_new, f"{table.path}/_checkpoint", "append")
     return table.read().drop(*FINGERPRINT)
@@ -116,11 +118,30 @@ def stream_rider_speed(
     One row per rider who has trips with a positive speed: their number, ``total_km``, and both means of
     ``rider_mean_speed``. A trip is measured by the distances that are known when it arrives.
     """
-    distances = latest_distances(read_table(spark, data_dir, "route_responses"))
-    trips = with_speed(one_way(_repaired_stream(spark, data_dir, files_per_batch)), distances).filter(F.col("kmh") > 0)
+    trips = one_way(_repaired_stream(spark, data_dir, files_per_batch))
+    trips = trips.select("trip_id", "user_id", *COORDINATES, "duration_text")
+    path = store_path(spark, store_dir, "live_rider_speeds")
+    table = LiveTable(spark, path, ["user_id"], T.StructType.fromDDL(RIDER_SPEEDS))
     usable_trips, *speeds = mean_speeds()
-    riders = trips.groupBy("user_id").agg(usable_trips, (F.sum("metres") / 1000).alias("total_km"), *speeds)
-    return keep_current(riders, ["user_id"], store_path(spark, store_dir, "live_rider_speeds"))
+    combined = [
+        F.sum("usable_trips").alias("usable_trips"),
+        F.sum("total_km").alias("total_km"),
+        weighted_harmonic_mean("harmonic_kmh", "usable_trips").alias("harmonic_kmh"),
+        weighted_harmonic_mean("weighted_kmh", "total_km").alias("weighted_kmh"),
+    ]
+
+    # Inside a batch, the distances can be cut down to its routes and its busy routes can be measured.
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch():
+            batch = materialize(batch)
+            usable = with_speed(batch, near_keys(distances, batch, COORDINATES)).filter(F.col("kmh") > 0)
+            riders = usable.groupBy("user_id").agg(usable_trips, (F.sum("metres") / 1000).alias("total_km"), *speeds)
+            table.accumulate(materialize(riders), batch_id, combined)
+
+    with Scratch():
+        distances = materialize(road_distances(spark, data_dir))
+        process_available(trips, add_batch, f"{path}/_checkpoint", "append")
+    return table.read()
 
 
 def stream_unregistered_riders(

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripstats.operators.joins import near_keys
 from tripstats.operators.keys import last_per_key
-from tripstats.storage.table import StoredTable
-
-# A live table is rewritten in one piece when it consists of this many writes.
-WRITES_BEFORE_COMPACTION = 20
+from tripstats.storage.table import WRITES_BEFORE_COMPACTION, StoredTable
 
 
 class LiveTable:
@@ -32,6 +30,15 @@ class LiveTable:
         if len(self.changes.live_writes()) >= WRITES_BEFORE_COMPACTION:
             self.changes.replace(self._latest())
 
+    def accumulate(self, rows: DataFrame, batch_id: int, combine: Sequence[Column]) -> None:
+        """Fold a batch's one row per key into the stored rows with these aggregates, unless that was done before."""
+        if self.changes.exists():
+            columns, earlier = rows.columns, near_keys(self._latest(), rows, self.keys)
+            due = F.bool_or(F.col("_batch").isNull()) & (F.count_if(F.col("_batch") >= batch_id) == 0)
+            both = rows.unionByName(earlier, allowMissingColumns=True).groupBy(*self.keys)
+            rows = both.agg(due.alias("_due"), *combine).filter("_due").select(*columns)
+        self.update(rows, batch_id)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._latest().drop("_batch", "_removed")
