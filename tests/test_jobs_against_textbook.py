@@ -12,6 +12,7 @@ import pytest
 from tests.support import textbook
 from tests.support.compare import assert_same_rows
 from tests.support.textbook import anova, grouped, mean, quantile, t_interval, tukey, welch
+from tripstats.definitions import job_sql
 
 ROUTE = ("origin_id", "dest_id")
 MINUTES = itemgetter("minutes")
@@ -139,6 +140,34 @@ def station_before_after_test(sql):
         )
 
 
+@expected
+def area_opening_effect(sql):
+    places = {row["station_id"]: (row["lat"], row["lon"]) for row in sql(job_sql("station_directory"))}
+    trips = sql("SELECT origin_id, dest_id, trip_date, trip_date >= DATE '2018-05-17' AS opened FROM repaired_trips")
+
+    def near(a, b):
+        if None in (*a, *b) or not all(abs(lat) <= 90 and abs(lon) <= 180 for lat, lon in (a, b)):
+            return False
+        lat1, lon1, lat2, lon2 = map(math.radians, (*a, *b))
+        cosine = math.sin(lat1) * math.sin(lat2) + math.cos(lat1) * math.cos(lat2) * math.cos(lon1 - lon2)
+        return 6_371_000 * math.acos(min(cosine, 1)) <= 500
+
+    for station, place in places.items():
+        area = {station} | {other for other in places if near(place, places[other])}
+        for scope, covered in (("station", {station}), ("area", area)):
+            days = grouped(
+                [trip for trip in trips if covered & {trip["origin_id"], trip["dest_id"]}], ["opened", "trip_date"]
+            )
+            before, after = (
+                [len(rows) for (opened, _), rows in days.items() if opened == side] for side in (False, True)
+            )
+            test = welch(after, before, tail=0.05)
+            yield dict(
+                station_id=station, scope=scope, stations=len(covered), days_before=len(before), days_after=len(after),
+                mean_before=mean(before), mean_after=mean(after), p_value=test["p_greater"], ci_low=test["ci_low"],
+            )
+
+
 @expected
 def station_share_before_after(sql):
     totals = sql(
@@ -163,6 +192,23 @@ def route_slow_share_test(sql):
         yield route | dict(slow_share=slow / n, p_value=max(p_value, 2.2e-16), ci_low=0.0, ci_high=bound)
 
 
+@expected
+def route_slow_share_two_sided(sql):
+    for route in sql(SLOW_COUNTS):
+        n, slow = route["n"], route["slow_trips"]
+        ways = [math.comb(n, k) * 4 ** (n - k) for k in range(n + 1)]
+        extreme = {
+            "two-sided": [count for count in ways if count * 10**7 <= ways[slow] * (10**7 + 1)], "greater": ways[slow:]
+        }
+        for (alternative, counts), tail in zip(extreme.items(), (0.025, 0.05)):
+            low = textbook.beta_quantile(tail, slow, n - slow + 1) if slow else 0.0
+            high = textbook.beta_quantile(0.975, slow + 1, n - slow) if slow < n and alternative == "two-sided" else 1.0
+            yield dict(
+                **pick(route, *ROUTE), alternative=alternative, n=n, slow_trips=slow, slow_share=slow / n,
+                p_value=max(sum(counts) / 5**n, 2.2e-16), ci_low=low, ci_high=high,
+            )
+
+
 @expected
 def route_power_curve(sql):
     normal = NormalDist()

@@ -10,12 +10,16 @@ from tripstats.plans import (
     durations,
     history,
     imports,
+    inferred_ingest,
     ingest,
     quality,
+    refresh,
     report,
     riders,
+    route_study,
     slow_trips,
     speeds,
+    station_names,
     stations,
     usage,
 )
@@ -23,12 +27,15 @@ from tripstats.streaming import jobs as streams
 
 _ALL = (
     report.full_report_run,
+    refresh.report_refresh_run,
+    route_study.route_study_run,
     imports.import_files,
     ingest.trip_csv_ingest,
     ingest.trip_csv_problems,
     ingest.trip_csv_line_counts,
     ingest.signup_files_ingest,
     ingest.csv_column_types,
+    inferred_ingest.csv_inferred_ingest,
     ingest.holiday_calendar_ingest,
     ingest.route_distance_ingest,
     history.clean_trips,
@@ -75,14 +82,17 @@ _ALL = (
     speeds.pending_route_requests,
     speeds.resolve_route_distances,
     slow_trips.route_slow_share_test,
+    slow_trips.route_slow_share_two_sided,
     slow_trips.route_slow_share_discoveries,
     slow_trips.route_power_curve,
     slow_trips.slow_trip_model,
     stations.station_directory,
+    station_names.station_name_reconciliation,
     stations.station_top_destinations,
     stations.station_daily_usage,
     stations.station_weekday_intervals,
     stations.station_before_after_test,
+    stations.area_opening_effect,
     stations.station_share_before_after,
     stations.station_usage_model,
     stations.approx_station_riders,

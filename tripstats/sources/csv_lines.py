@@ -72,6 +72,28 @@ def read_by_header(lines: DataFrame, columns: Mapping[str, str]) -> SortedLines:
     return SortedLines(accepted, _distinct(_split(_with_header(_data_lines(lines), headers)).filter(~fits)))
 
 
+def read_by_layout(lines: DataFrame) -> tuple[DataFrame, SortedLines]:
+    """Read files whose columns aren't known in advance. A layout is a set of column names, in code point order.
+
+    Returns each ``layout_id`` with its ``names``, and the lines with that id and their ``values`` in the names' order.
+    If a header is absent, malformed, or has an empty or repeated name, its whole file is broken, header included.
+    """
+    names = F.col("names")
+    sound = ~F.array_contains(names, "") & (F.size(F.array_distinct(names)) == F.size(names))
+    by_name = F.sort_array(F.transform(names, lambda name, index: F.struct(name.alias("name"), index.alias("index"))))
+    headers = _headers(lines).filter(sound).select("file_name", by_name["name"], by_name["index"])
+    headers = headers.toDF("file_name", "names", "order").withColumn("layout_id", F.md5(F.to_json(names)))
+
+    def split(some_lines: DataFrame) -> DataFrame:
+        return _split(_with_header(some_lines, headers.drop("names")))
+
+    fits = _has_fields(F.array_size("order"))
+    values = F.transform("order", lambda index: field_value(F.col("fields")[index])).alias("values")
+    accepted = split(_distinct(_data_lines(lines))).filter(fits).select(*PLACE, values, "layout_id")
+    broken = split(lines.filter(~is_blank("line_text"))).filter(F.col("order").isNull() | (_is_data() & ~fits))
+    return headers.select("layout_id", "names").distinct(), SortedLines(accepted, _distinct(broken))
+
+
 def find_problems(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """The place, ``column_name`` and ``raw_value`` of all that ``read_by_position`` would set aside or turn to null."""
 
