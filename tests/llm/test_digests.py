@@ -14,7 +14,9 @@ TEXT, OTHER, LONG = prose(1, 3000), prose(2, 3000), prose(3, 100_000)
 
 @pytest.fixture(scope="module")
 def precedence(documents):
-    return digests.fit_precedence(with_clashing_columns(documents([(1, TEXT), (1, TEXT), (None, LONG), (2, None), (3, "")])))
+    return digests.fit_precedence(
+        with_clashing_columns(documents([(1, TEXT), (1, TEXT), (None, LONG), (2, None), (3, "")]))
+    )
 
 
 def test_entropy_classes_equal_the_definition():

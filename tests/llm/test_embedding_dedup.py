@@ -20,7 +20,9 @@ def test_traversal_gives_the_cells_within_the_margin_in_order():
     rows, cells = nearest_cells(index, points)
     for row, point in enumerate(points):
         distances = ((centres - point) ** 2).sum(axis=1)
-        assert list(cells[rows == row]) == [cell for cell in distances.argsort() if distances[cell] <= distances.min() + 0.6]
+        assert list(cells[rows == row]) == [
+            cell for cell in distances.argsort() if distances[cell] <= distances.min() + 0.6
+        ]
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(frame):
@@ -29,7 +31,9 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(frame):
     turn = unit(turn - (turn * points).sum(axis=1, keepdims=True) * points)
     cosine = np.where(np.arange(3000) < 2000, 0.930001, 0.929999)[:, None]
     vectors = np.vstack([points, cosine * points + np.sqrt(1 - cosine**2) * turn])
-    found = embedding_groups(frame([(n, list(vector), 0) for n, vector in enumerate(vectors)], VECTORS), sample_size=1000)
+    found = embedding_groups(
+        frame([(n, list(vector), 0) for n, vector in enumerate(vectors)], VECTORS), sample_size=1000
+    )
     pairs = {(row.component_id, row.vec_id) for row in found.collect() if not row.kept}
     assert pairs <= {(n, n + 3000) for n in range(2000)}
     assert len(pairs) >= 0.95 * 2000
@@ -65,8 +69,12 @@ def test_odd_vectors_get_defined_results(frame):
     unusable = [None, [], [0.0, 0.0], [1.0, None, 0.0], [math.nan, 0.0], [math.inf, 0.0]]
     cases += [((key, vector, 0), (0, key, True)) for key, vector in enumerate(unusable * 2, start=20)]
     found = embedding_groups(with_clashing_columns(frame([row for row, _ in cases], VECTORS)))
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
-    assert sorted(map(tuple, found.collect()), key=repr) == sorted(((row[0], *result) for row, result in cases), key=repr)
+    assert found.dtypes == [
+        ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(
+        ((row[0], *result) for row, result in cases), key=repr
+    )
 
 
 def test_no_vectors_give_no_rows(frame):

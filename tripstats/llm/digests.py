@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
-from tripstats.llm.arrays import SLICE_BYTES, eight_byte_view, mix, text_slices
+from tripstats.llm.arrays import SLICE_BYTES, eight_byte_view, mix, ranges, text_slices
 from tripstats.llm.frames import limit_arrow_batches
 
 WINDOW = 64
@@ -33,8 +33,8 @@ _FILTER_PAIRS_AT_ONCE = 2**15
 def fit_precedence(docs: DataFrame) -> np.ndarray:
     """The rank of each entropy class, rarest first, by its number of windows in every ``text`` of the corpus.
 
-    Digests can be compared only if they were made with the same ranks, so keep them with the digests. Windows of next to
-    no entropy, such as rules and padding, come last however rare they are.
+    Digests can be compared only if they were made with the same ranks, so keep them with the digests. Windows of next
+    to no entropy, such as rules and padding, come last however rare they are.
     """
     limit_arrow_batches(docs.sparkSession)
 
@@ -153,7 +153,7 @@ def _filter_chains(texts: list[bytes], precedence: np.ndarray) -> list[bytes]:
 
     features = np.bincount(owners, minlength=len(texts))
     bounds = np.concatenate([[0], np.cumsum(-(-features // FEATURES_PER_FILTER))])
-    filters = bounds[owners] + (np.arange(owners.size) - (np.cumsum(features) - features)[owners]) // FEATURES_PER_FILTER
+    filters = bounds[owners] + ranges(np.zeros_like(features), features) // FEATURES_PER_FILTER
     bits = np.zeros((bounds[-1], FILTER_BITS), bool)
     for _ in range(BITS_PER_FEATURE):
         hashes, bit = np.divmod(hashes, np.uint64(FILTER_BITS))

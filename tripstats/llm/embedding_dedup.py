@@ -29,6 +29,7 @@ _CALIBRATION_PAIRS = 4096
 _ROWS_AT_ONCE = 1024
 # A tile holds this many times more visitors than residents.
 _VISITORS_PER_RESIDENT = 8
+_FOUND = "node long, root long, links long"
 
 
 class MultiIndex(NamedTuple):
@@ -71,8 +72,8 @@ def embedding_groups(
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         tiles = _tiles(_visits(nodes, _fit_index(nodes, threshold, target_recall, sample_size)), tile_size)
-        found = tiles.groupBy("label", "length", "cell", "tile")
-        found = materialize(found.applyInArrow(lambda tile: _verify(tile, threshold), "node long, root long, links long"))
+        by_tile = tiles.groupBy("label", "length", "cell", "tile")
+        found = materialize(by_tile.applyInArrow(lambda tile: _verify(tile, threshold), _FOUND))
 
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.select("node", "copies", "first_id", *FINGERPRINT).join(degrees, "node", "left")
@@ -205,7 +206,7 @@ def _visits(nodes: DataFrame, index: MultiIndex) -> DataFrame:
 
 
 def _tiles(visits: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each cell into a grid of tiles. A resident is ``held`` along a row, and every vector ``asks`` down a column."""
+    """Cut each cell into a grid of tiles. A resident is ``held`` along a row; each vector ``asks`` down a column."""
     cell = ["label", "length", "cell"]
     grids = visits.groupBy(*cell).agg(
         F.greatest(F.ceil(F.count_if("resident") / tile_size), F.lit(1)).alias("height"),

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
+from tripstats.operators.ranking import numbered_in_blocks
 from tripstats.session import task_count
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -33,18 +34,6 @@ def restore(rows: DataFrame, original: DataFrame, /, **results: ColumnOrName) ->
     return rows.select(*kept, *pending.values())
 
 
-def numbered_in_blocks(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number each group's rows from 0 without gaps, by the column ``block`` and then by ``order``.
-
-    A task sorts single blocks, never a whole group; only the blocks' sizes meet. Keys must not be null.
-    """
-    keys = [*by, "block"]
-    up_to_block = F.sum("count").over(Window.partitionBy(*by).orderBy("block"))
-    offsets = df.groupBy(*keys).count().select(*keys, (up_to_block - F.col("count")).alias("_offset"))
-    in_block = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    return df.join(offsets.hint("merge"), keys).withColumn(name, F.col("_offset") + in_block).drop("_offset", "block")
-
-
 def numbered_by_hash(df: DataFrame, by: Sequence[str], identity: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in a fixed shuffled order of their ``identity`` columns."""
     draw = F.xxhash64(F.lit(name), *identity)

@@ -80,7 +80,8 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     """Each document's shard and slot. Shards hold nearly equal bytes, and equal texts together where they fit."""
     docs = with_fingerprint(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), ["text"])
     size = (F.zeroifnull(F.octet_length("text")) + 1).cast("long").alias("size")
-    sized = materialize(docs.select("doc_id", size, F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), *FINGERPRINT))
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    sized = materialize(docs.select("doc_id", size, checksum, *FINGERPRINT))
     placed = assign_shards(sized.drop(*FINGERPRINT), links_within_groups(sized, list(FINGERPRINT)), shards)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
@@ -89,7 +90,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by that of a page that it is an alias of."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
+    rules = spark.range(1, numPartitions=1).select(
+        F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))
+    )
     judged = judge_urls(pages, rules.toDF("host", "path", "verdict"), alias_links(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_by")
 
@@ -120,7 +123,9 @@ def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """The documents' pieces with the CRC-32 of their ids. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_LENGTH)
-    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "token_ids")
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "token_ids"
+    )
 
 
 def _held_out() -> Column:

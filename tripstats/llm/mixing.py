@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
-from tripstats.llm.frames import numbered_in_blocks, restore, set_aside
+from tripstats.llm.frames import restore, set_aside
 from tripstats.operators.joins import join_lookup
+from tripstats.operators.ranking import numbered
 from tripstats.storage.workspace import Scratch, materialize
 
 _HASH_BITS = 60
@@ -28,9 +29,7 @@ def word_count(text: ColumnOrName) -> Column:
 
 def cyclic_weights(docs: DataFrame, weights: Sequence[float], source: str = "source") -> DataFrame:
     """A ``weight`` for each ``source``: the given ones, repeating, over the sources by code point, with null last."""
-    order = F.asc_nulls_last("source")
-    sources = docs.select(F.col(source).alias("source")).distinct().repartitionByRange(order)
-    ranked = numbered_in_blocks(materialize(sources.withColumn("block", F.spark_partition_id())), [], [order], "rank")
+    ranked = numbered(docs.select(F.col(source).alias("source")).distinct(), [], [F.asc_nulls_last("source")], "rank")
     weight = F.lit([float(value) for value in weights])[(F.col("rank") % len(weights)).cast("int")]
     return ranked.select("source", weight.alias("weight"))
 

@@ -20,9 +20,9 @@ _PLAN_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequ
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there, from 0 without gaps.
 
-    ``pieces`` has ``doc_id``, ``start`` and ``length``, as from ``token_pieces``. Pieces are not cut again, and repeated
-    ones each get a place. A piece with a null or non-positive length gets nulls; one beyond ``capacity`` is an error.
-    The pieces are staged and shuffled once, so drop the columns that you don't need first.
+    ``pieces`` has ``doc_id``, ``start`` and ``length``, as from ``token_pieces``. Pieces are not cut again, and
+    repeated ones each get a place. A piece with a null or non-positive length gets nulls; one beyond ``capacity`` is an
+    error. The pieces are staged and shuffled once, so drop the columns that you don't need first.
     """
     length = F.greatest(F.col("length").cast("long"), F.lit(0))
     rows = materialize(set_aside(pieces, doc_id="doc_id", start="start", length=length))
@@ -32,7 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{histogram[capacity + 1]} pieces are longer than {capacity}")
     plan = rows.sparkSession.createDataFrame(_plan(histogram, capacity)).withColumnRenamed("length", "planned")
     ranked = numbered_by_hash(rows, ["length"], ["doc_id", "start"], "rank")
-    placed = ranked.join(F.broadcast(plan), F.expr("length = planned AND first_rank <= rank AND rank < end_rank"), "left")
+    in_pattern = F.expr("length = planned AND first_rank <= rank AND rank < end_rank")
+    placed = ranked.join(F.broadcast(plan), in_pattern, "left")
     return restore(
         placed,
         pieces,

@@ -264,7 +264,8 @@ def _similar_runs(
     words: Words, starts: np.ndarray, pairs: list[dict], settings: _Settings
 ) -> Iterator[tuple[int, int, int, float]]:
     """The runs of the first text's words, within each candidate, that resemble a run in that candidate's original."""
-    shingles, width, overhang = run_hashes(words.hashes, settings.shingle_words), settings.width, settings.shingle_words - 1
+    shingles = run_hashes(words.hashes, settings.shingle_words)
+    width, overhang = settings.width, settings.shingle_words - 1
     bounds = np.searchsorted(words.starts, words.text_starts)
     # Two passages of equal length reach the similarity if they share this many shingles.
     enough = math.ceil(2 * width * settings.similarity / (1 + settings.similarity) - 1e-9)
@@ -320,5 +321,7 @@ def _exact_repeats(findings: DataFrame) -> DataFrame:
 def _merged(passages: DataFrame) -> DataFrame:
     longest = F.min(F.struct(F.expr("start - end"), "source_id", "similarity")).alias("longest")
     islands = _with_islands(passages, Window.partitionBy(*_DOCUMENT).orderBy("start"), "start")
-    merged = islands.groupBy(*_DOCUMENT, "island").agg(F.min("start").alias("start"), F.max("end").alias("end"), longest)
+    merged = islands.groupBy(*_DOCUMENT, "island").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), longest
+    )
     return merged.select(*_DOCUMENT, "start", "end", "longest.source_id", "longest.similarity")

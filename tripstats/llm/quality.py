@@ -98,7 +98,9 @@ def _term_frequencies(texts: list[bytes]) -> np.ndarray:
     """One row per text: the square root of each term's count per word."""
     words = split_words(texts)
     classes, lengths = _byte_classes(), words.ends - words.starts
-    first, middle, last = (classes[words.data[at]] for at in (words.starts, words.starts + lengths // 2, words.ends - 1))
+    first, middle, last = (
+        classes[words.data[at]] for at in (words.starts, words.starts + lengths // 2, words.ends - 1)
+    )
     outline = first << np.uint64(8) | last
     shape = outline << np.uint64(16) | middle << np.uint64(8) | np.minimum(lengths // 4, 5).astype(np.uint64)
 
@@ -107,12 +109,14 @@ def _term_frequencies(texts: list[bytes]) -> np.ndarray:
     again = np.flatnonzero(np.diff(phrases[order]) == 0)
     distance = np.minimum(np.log2(order[again + 1] - order[again]) // 2, _REPEAT_TERMS - 1).astype(np.uint64)
     adjacent = words.owners[1:] == words.owners[:-1]
+    # A word that merely repeats the one before it is one term, whatever its shape.
+    pairs = np.where(words.hashes[1:] == words.hashes[:-1], np.uint64(0), run_hashes(outline, 2))
 
     counts = []
     for owners, terms, size in (
         (words.owners, words.hashes, _WORD_TERMS),
         (words.owners, mix(shape), _SHAPE_TERMS),
-        (words.owners[1:][adjacent], run_hashes(outline, 2)[adjacent], _PAIR_TERMS),
+        (words.owners[1:][adjacent], pairs[adjacent], _PAIR_TERMS),
         (words.owners[order[again + 1]], distance, _REPEAT_TERMS),
     ):
         cells = owners * size + (terms.astype(np.uint32) % np.uint32(size))

@@ -52,7 +52,8 @@ def assign_shards(
     with Scratch() as scratch:
         capacity = (1 + slack) * (rows.agg(F.sum("size")).first()[0] or 0) / shards
         links = links.toDF("node", "neighbour").filter("node != neighbour")
-        edges = materialize(links.select(F.expr("stack(2, node, neighbour, neighbour, node)")).toDF(*links.columns).distinct())
+        both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+        edges = materialize(both_ways.distinct())
         linked = rows.groupBy("node").agg(F.sum("size").alias("size")).join(edges.select("node").distinct(), "node")
         loads = np.zeros(shards, np.int64)
         placed = _levelled(materialize(linked).withColumn("shard", F.lit(None).cast("int")), loads)
@@ -79,7 +80,8 @@ def _levelled(rows: DataFrame, loads: np.ndarray) -> DataFrame:
         loads[shard] += size
         heapq.heapreplace(lightest, (loads[shard], count + 1, shard))
     plan = rows.sparkSession.createDataFrame(pa.table({"bucket": np.arange(buckets), "home": homes}))
-    return rows.join(F.broadcast(plan), "bucket").withColumn("shard", F.coalesce("shard", "home")).drop("bucket", "home")
+    rows = rows.join(F.broadcast(plan), "bucket")
+    return rows.withColumn("shard", F.coalesce("shard", "home")).drop("bucket", "home")
 
 
 def _propagate(
@@ -103,7 +105,7 @@ def _propagate(
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
-    """Each node with the ``target`` that holds more of its neighbours than its own shard, if any, and a ``priority``."""
+    """Each node with any ``target`` that holds more of its neighbours than its own shard, and a ``priority``."""
     homes = placed.select("node", F.col("shard").alias("target"))
     votes = join_lookup(edges, homes, {"neighbour": "node"}, "inner", spread_by=["node"]).groupBy("node", "target")
     votes = votes.agg(F.count("*").alias("votes"), F.min("neighbour").alias("leader"))

@@ -53,7 +53,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row, with the personal data in its ``text`` replaced, their number as ``n_replaced``, and their ``kinds``.
 
     * E-mail addresses keep their punctuation, scripts and top-level domain; IP addresses the width of each part.
-    * Phone, card and national id numbers keep their layout. Phones keep their country, and cards get a valid check digit.
+    * Phone, card and national id numbers keep their layout. Phones keep their country, and cards get a valid check
+      digit.
     * Access keys keep their issuer's prefix. Passwords and tokens keep their length and kinds of character.
     * A known given name becomes another of its script and gender. Other parts of a name keep their script, their
       pattern of vowels and a gendered ending, and are replaced wherever the document repeats them.
@@ -204,9 +205,10 @@ def _written_like_mention(key: str) -> Column:
     unwritten = F.length("entity") - F.regexp_count(mention, F.lit(r"\d"))
     digits = F.split(F.substr(surrogate, unwritten + 1), "")
     laid_out = F.zip_with(F.split(mention, r"\d"), digits, lambda marks, digit: F.concat_ws("", marks, digit))
+    recased = F.zip_with(F.split(mention, ""), F.split(surrogate, ""), _in_case_of)
     return (
         F.when(kind == "given_name", _given_name_cycle(key)[mention])
         .when(kind.isin(*_NUMBERS), F.array_join(laid_out, ""))
-        .when(kind.isin(*_CASELESS), F.array_join(F.zip_with(F.split(mention, ""), F.split(surrogate, ""), _in_case_of), ""))
+        .when(kind.isin(*_CASELESS), F.array_join(recased, ""))
         .otherwise(surrogate)
     )

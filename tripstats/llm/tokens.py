@@ -24,9 +24,10 @@ _PROBE = " The cat's  hat,\tit is\n\n42 ... (été) \r\n of\x0bthe\x0cNew York.
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Each document's ids, followed by ``end_id``, cut into full windows of ``capacity`` and one remainder.
 
-    One row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and ``token_ids``
-    as little-endian unsigned 32-bit integers. A null text counts as empty and gives the end id alone. Repeated rows are
-    each cut. The file, of the ``tokenizers`` library, is read where the job is submitted and sent to the executors.
+    One row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
+    ``token_ids`` as little-endian unsigned 32-bit integers. A null text counts as empty and gives the end id alone.
+    Repeated rows are each cut. The file, of the ``tokenizers`` library, is read where the job is submitted and sent to
+    the executors.
     """
     if capacity < 1:
         raise ValueError("capacity must be 1 or more")

@@ -44,11 +44,12 @@ def alias_links(pages: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each row the ``host`` and ``path`` of its ``url``, the deciding ``rule``, a ``verdict`` and ``blocked_by``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule``, a ``verdict`` and ``blocked_by``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's path starts
-    with its own; the longest wins, and of two equally long ones an allow. A null path fits all paths, and a rule without
-    a host or a known verdict is ignored. ``links`` has two columns of URLs, from ``alias_links`` or a crawler's log.
+    with its own; the longest wins, and of two equally long ones an allow. A null path fits all paths, and a rule
+    without a host or a known verdict is ignored. ``links`` has two columns of URLs, from ``alias_links`` or a crawler's
+    log.
 
     A URL's own rule always holds, so an explicit allow is never overridden. A URL without one is blocked if a rule
     blocks any of its aliases, even one that is not among the pages; ``blocked_by`` names the least such URL. URLs that
@@ -94,8 +95,8 @@ def _page_key(url: str) -> Column:
 def _absolute(base: Column, target: Column) -> Column:
     scheme, origin = F.regexp_extract(base, r"^([^/]*:)//", 1), F.regexp_extract(base, r"^[^/]*://[^/?#]*", 0)
     path, rest = (F.regexp_extract(target, r"(?s)^([^?#]*)(.*)", group) for group in (1, 2))
-    folder = F.regexp_extract(url_path(base), r"(?s)^(.*)/", 1)
-    path = F.when(path == "", url_path(base)).when(path.startswith("/"), path).otherwise(F.concat(folder, F.lit("/"), path))
+    in_folder = F.concat(F.regexp_extract(url_path(base), r"(?s)^(.*)/", 1), F.lit("/"), path)
+    path = F.when(path == "", url_path(base)).when(path.startswith("/"), path).otherwise(in_folder)
 
     def step(kept: Column, segment: Column) -> Column:
         up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
