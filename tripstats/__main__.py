@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from tripstats.catalog import JOBS
@@ -12,11 +12,11 @@ from tripstats.sources.tables import check_tables, present_tables
 from tripstats.storage.workspace import Scratch
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and print or write its result."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         parameters = _parameters(job, options.set, options.store)
     except ValueError as error:
@@ -36,15 +36,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(options.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    purposes = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    purposes = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="tripstats",
-        description="Profile, repair and analyse a trip log with Spark.",
+        description="Run one Spark job on a folder of input tables.",
         epilog=f"jobs:\n{purposes}".replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("input", help="the folder that holds the input tables")
     parser.add_argument("--store", help="the folder in which the job keeps its tables between runs")
     parser.add_argument("--where", metavar="CONDITION", help="keep only the result rows that meet this SQL condition")
