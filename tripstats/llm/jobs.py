@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstats.llm.digests import digests, fit_precedence
 from tripstats.llm.embedding_dedup import embedding_groups
 from tripstats.llm.mixing import cyclic_weights, plan_mix, word_count
 from tripstats.llm.packing import pack_pieces
@@ -103,6 +104,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_pieces(pieces.drop("token_ids"), SEQUENCE_LENGTH)
 
 
+def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's similarity digest, by which ``digests.likeness`` compares two of them without their texts."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return docs.select("doc_id", digests(["text"], fit_precedence(docs))[0].alias("fingerprint"))
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among the near duplicates that it reaches."""
     groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"), **SIMHASH)

@@ -135,7 +135,8 @@ def _with_draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     start, body, end = (F.regexp_extract_all(entity, layout, group)[0] for group in (1, 2, 3))
     inner = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), kind, entity), 256)
     seeded = with_costly_column(entities, "seed", F.sha2(F.concat(F.lit(key), inner), 256))
-    seeded = with_costly_column(seeded, "hex", (kind == "ipv6") | entity.rlike(r"^(?=.*[a-f])[0-9a-f]+$"))
+    hex_secret = (kind == "secret") & entity.rlike(r"^(?=.*[a-f])[0-9a-f]+$")
+    seeded = with_costly_column(seeded, "hex", (kind == "ipv6") | hex_secret)
     body = _scrambled(F.concat(body, F.repeat(F.right(body, F.lit(1)), growth)), seed, F.col("hex"))
     drawn = with_costly_column(seeded, "drawn", F.concat(start, body, end))
     surrogate = (

@@ -46,10 +46,10 @@ def alias_links(pages: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule``, a ``verdict`` and ``blocked_by``.
 
-    ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's path starts
-    with its own; the longest wins, and of two equally long ones an allow. A null path fits all paths, and a rule
-    without a host or a known verdict is ignored. ``links`` has two columns of URLs, from ``alias_links`` or a crawler's
-    log.
+    ``pages`` has ``page_id`` and ``url``, and ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host
+    and all subdomains if the URL's path starts with its own; the longest wins, and of two equally long ones an allow. A
+    null path fits all paths, and a rule without a host or a known verdict is ignored. ``links`` has two columns of
+    URLs, from ``alias_links`` or a crawler's log.
 
     A URL's own rule always holds, so an explicit allow is never overridden. A URL without one is blocked if a rule
     blocks any of its aliases, even one that is not among the pages; ``blocked_by`` names the least such URL. URLs that
