@@ -1,6 +1,7 @@
 """The inference jobs return what textbook formulas give on the collected rows."""
 
 import math
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from operator import itemgetter
@@ -29,6 +30,22 @@ SLOW_COUNTS = """
     SELECT origin_id, dest_id, count(*) AS n, count(*) FILTER (minutes > 15) AS slow_trips
     FROM route_trips GROUP BY ALL"""
 BANDED = "SELECT origin_id, band_no, age_band, minutes FROM banded_trips WHERE band_no + minutes IS NOT NULL"
+INSERTED = """
+    WITH lines AS (
+        SELECT file_name, line_no, map(list(column_name), list(if(readable, raw_value, NULL))) AS v
+        FROM trip_cells GROUP BY ALL
+    ), firsts AS (
+        SELECT v, v['user_id']::BIGINT AS rider, v['start_ts']::TIMESTAMP AS start, v['origin_name'] AS name,
+            string_split(nullif(regexp_extract(v['duration_text'], '[0-9]{2}(:[0-9]{2}){2}'), ''), ':')::INT[] AS clock
+        FROM lines WHERE rider IS NOT NULL AND start IS NOT NULL AND name IS NOT NULL AND v['dest_name'] IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY rider, start, name ORDER BY file_name, line_no) = 1
+    )
+    SELECT coalesce(o.station_id, v['origin_id']::BIGINT) AS origin_id,
+        coalesce(d.station_id, v['dest_id']::BIGINT) AS dest_id,
+        v['gender'] AS gender, start::DATE AS trip_date, (3600 * clock[1] + 60 * clock[2] + clock[3]) / 60 AS minutes
+    FROM firsts
+    ANTI JOIN trips ON rider = user_id AND start = start_ts AND name = trim(origin_name, ' ')
+    LEFT JOIN station_fixes o ON o.station_name = name LEFT JOIN station_fixes d ON d.station_name = v['dest_name']"""
 
 EXPECTED = {}
 
@@ -314,6 +331,53 @@ def slow_trip_model(sql):
         yield dict(term=term, coefficient=coefficient, n=len(y), log_loss=log_loss)
 
 
+@expected
+def station_name_reconciliation(sql):
+    group = "nfc_normalize(lower(trim(name, ' '))) AS spelling"
+    ends = "SELECT origin_name AS name, origin_id AS id FROM trips UNION ALL SELECT dest_name, dest_id FROM trips"
+    fixes = sql(f"SELECT {group}, station_id FROM (SELECT *, station_name AS name FROM station_fixes)")
+    fixes = grouped(fixes, ["spelling"], itemgetter("station_id"))
+    for key, sightings in grouped(sql(f"SELECT *, {group} FROM ({ends})"), ["spelling"]).items():
+        candidates = set(fixes.get(key) or (end["id"] for end in sightings)) - {None}
+        resolution = {0: "unknown", 1: "fix" if key in fixes else "log"}.get(len(candidates), "ambiguous")
+        station = min(candidates) if len(candidates) == 1 else None
+        names = grouped(sightings, ["name"], itemgetter("id"))
+        for (name,), ids in names.items():
+            changed = [logged for logged in ids if station is not None and logged != station]
+            yield dict(
+                station_name=name, usual_name=max(sorted(names), key=lambda name: len(names[name]))[0],
+                resolution=resolution, station_id=station, sightings=len(ids),
+                filled_ends=changed.count(None), corrected_ends=len(changed) - changed.count(None),
+            )
+
+
+@expected
+def report_refresh_run(sql):
+    def tests(trips):
+        """The number of trips and the p-value of each test."""
+        timed = [trip for trip in trips if trip["minutes"] is not None]
+        for route, minutes in grouped(timed, ROUTE, MINUTES).items():
+            n, slow = len(minutes), sum(value > 15 for value in minutes)
+            if None not in route:
+                p_value = sum(math.comb(n, k) * 4 ** (n - k) for k in range(slow + 1)) / 5**n
+                yield ("route", "%d>%d" % route), (n, max(p_value, 2.2e-16))
+        visits = [trip | {"id": end} for trip in trips for end in {trip["origin_id"], trip["dest_id"]} - {None}]
+        for (station,), days in grouped(visits, ["id"], itemgetter("trip_date")).items():
+            sides = ([n for day, n in Counter(days).items() if (str(day) >= "2018-05-17") == side] for side in (1, 0))
+            yield ("station", str(station)), (len(days), welch(*sides)["p_greater"])
+        sides = [[trip["minutes"] for trip in timed if trip["gender"] == gender] for gender in "MF"]
+        yield ("gender", "all"), (sum(map(len, sides)), welch(*sides)["p_value"])
+
+    logged = sql("SELECT origin_id, dest_id, gender, trip_date, minutes FROM repaired_trips")
+    before = dict(tests(logged))
+    for key, (n, p_after) in tests(logged + sql(INSERTED)):
+        n_before, p_before = before.get(key, (0, None))
+        yield dict(
+            test_name=key[0], subject=key[1], added_trips=n - n_before, p_before=p_before, p_after=p_after,
+            verdict_changed=((p_before or 1) < 0.05) != ((p_after or 1) < 0.05),
+        )
+
+
 @pytest.mark.parametrize("job", EXPECTED)
 def test_job_matches_the_textbook(job, result, sql):
     # The quadrature that gives the expected Tukey figures is itself only good to about six digits in the far tail.

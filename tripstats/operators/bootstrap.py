@@ -51,12 +51,22 @@ def bootstrap_correlation(
     rows = materialize(_complete_rows(df, {"x": x, "y": y}, by))
     large = rows.groupBy(*by).count().filter(F.col("count") > min(rows_per_task, ENTRIES_PER_SHARD))
     if large.isEmpty():
-        return _publish(_correlate_whole_groups(rows, by, seed, resamples, varying_only), by, resamples)
+        results = _correlate_whole_groups(rows, by, seed, resamples, varying_only)
+    elif not by:
+        results = _correlate_large_groups(rows, by, seed, resamples, varying_only)
+    else:
+        keyed = rows.withColumn("_group", _group(by, seed))
+        large = materialize(large.select(_group(by, seed)).toDF("_group"))
+        small_rows, large_rows = (join_lookup(keyed, large, ["_group"], how) for how in ("left_anti", "left_semi"))
+        results = _correlate_whole_groups(small_rows, by, seed, resamples, varying_only)
+        results = results.unionByName(_correlate_large_groups(large_rows, by, seed, resamples, varying_only))
+    return _publish(results, by, resamples)
+
 
-    keyed = rows.withColumn("_group", _group(by, seed))
-    large = materialize(large.select(_group(by, seed)).toDF("_group"))
-    small_rows, large_rows = (join_lookup(keyed, large, ["_group"], how) for how in ("left_anti", "left_semi"))
-    entries = materialize(_merge_equal_rows(large_rows, ["x", "y"], by, seed))
+def _correlate_large_groups(
+    rows: DataFrame, by: Sequence[str], seed: int, resamples: int, varying_only: bool
+) -> DataFrame:
+    entries = materialize(_merge_equal_rows(rows, ["x", "y"], by, seed))
     # Every shard is told the sizes of all shards, so their number is kept at or below the size of one.
     shards = F.least(F.ceil(F.count("*") / ENTRIES_PER_SHARD), F.ceil(F.sqrt(F.count("*"))))
     groups = entries.groupBy("group").agg(
@@ -65,9 +75,7 @@ def bootstrap_correlation(
         ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
     )
     wanted = materialize(groups.filter("varies") if varying_only else groups)
-    sharded = _correlate_in_shards(join_lookup(entries, wanted, ["group"], "inner"), resamples)
-    whole = _correlate_whole_groups(small_rows, by, seed, resamples, varying_only)
-    return _publish(whole.unionByName(sharded), by, resamples)
+    return _correlate_in_shards(join_lookup(entries, wanted, ["group"], "inner"), resamples)
 
 
 def _correlate_whole_groups(
