@@ -4,4 +4,4 @@
 general ``DataFrame -> DataFrame`` steps in ``operators`` and the column expressions in ``functions``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,5 +1,6 @@
 """Joins of a large table to a lookup table, safe for any size of lookup and any skew in the large table's keys."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,6 @@ COMPRESSION_ALLOWANCE = 16
 MIN_BYTES_PER_ROW = 10
 # Keys are hashed into this many slots to measure their load, which bounds the size of the measurement.
 LOAD_SLOTS = 65_536
-# A stream's load can't be measured in advance, so each of its keys is split this many ways.
-STREAM_SPLITS = 16
 # A batch's Bloom filter has at most this many 64-bit words. Ten million keys let 1 in 18 other rows through.
 BLOOM_WORDS = 2**20
 
@@ -87,7 +86,8 @@ def _salt(
     lookup_keys = [F.col(f"_lookup_{name}").try_cast(facts.schema[name].dataType) for name in keys]
     lookup_slot = F.pmod(F.xxhash64(*lookup_keys), F.lit(LOAD_SLOTS))
     if measure_on.isStreaming:
-        splits = F.lit(STREAM_SPLITS)
+        # A stream's load can't be measured in advance, so every key is split, and the lookup repeated that often.
+        splits = F.lit(math.isqrt(task_count(facts.sparkSession)) + 1)
     else:
         weighted = "weight" in measure_on.columns and "weight" not in keys
         busy = F.broadcast(_busy_slots(measure_on, fact_slot, F.sum("weight") if weighted else F.count("*")))

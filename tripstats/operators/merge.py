@@ -20,10 +20,14 @@ def not_yet_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str]) ->
 
 
 def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows, one per key, that the table doesn't have yet."""
+    """Append the rows, one per key, that the table doesn't have yet.
+
+    Fragmented partitions are compacted. A table without partitions is not, as that would rewrite its whole history.
+    """
     with Scratch():
         table.append(not_yet_stored(table, materialize(rows), keys) if table.exists() else rows)
-    table.compact()
+    if table.partition_by is not None:
+        table.compact()
 
 
 def upsert_latest(table: StoredTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:

@@ -78,7 +78,7 @@ class StoredTable:
         return writes[last_replace:]
 
     def superseded(self, idle: bool = False) -> list[str]:
-        """The folders and markers that the table no longer needs; only readers from earlier may still use them.
+        """The markers and folders that only earlier readers may still use, in the order in which to remove them.
 
         They are replaced writes and partitions, and writes that never finished. The newest of those could still be
         running, so they are listed only if the caller knows that the table is ``idle``.
@@ -91,7 +91,7 @@ class StoredTable:
                 overtaken = finished and _write_number(write) <= _write_number(finished[-1])
                 obsolete += [f"{self.path}/{write}"] if idle or overtaken else []
             elif needed.isdisjoint(folders):
-                obsolete += [f"{self.path}/{write}", f"{self.path}/_finished/{write}"]
+                obsolete += [f"{self.path}/_finished/{write}", f"{self.path}/{write}"]
             else:
                 obsolete += [folder for folder in folders if folder not in needed]
         return obsolete
