@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,11 +12,11 @@ from tripstats.llm.passages import compact_windows, remove_repeated_passages
 
 def runs(text, length):
     words = text.encode().split()
-    return {b" ".join(words[start : start + length]) for start in range(len(words) - length + 1)}
+    return [b" ".join(words[start : start + length]) for start in range(len(words) - length + 1)]
 
 
 def assert_cut_exactly_where_due(originals, rows):
-    """No passage of 50 words stays in two documents, and each cut is mostly made of its source's shingles."""
+    """No passage of 50 words stays in two documents, and each cut has 50 words that are close to its source."""
     holder = {}
     for row in rows:
         data = originals[row["doc_id"]].encode()
@@ -25,7 +27,8 @@ def assert_cut_exactly_where_due(originals, rows):
         for span in row["spans"]:
             cut = data[span["start"] : span["end"]].decode()
             assert span["source_id"] < row["doc_id"] and span["similarity"] >= 0.8 and len(cut.split()) >= 50
-            assert len(runs(cut, 5) & runs(originals[span["source_id"]], 5)) >= min(41, len(runs(cut, 5)) / 2)
+            source = set(runs(originals[span["source_id"]], 5))
+            assert np.convolve([run in source for run in runs(cut, 5)], np.ones(46), "valid").max() >= 41
 
 
 @settings(deadline=None)
@@ -79,5 +82,19 @@ def test_a_repeat_is_found_although_earlier_documents_hold_scraps_of_all_of_it(d
     assert [row.text for row in rows] == [*texts[:-2], "1  1", "2  2"]
 
 
+def test_a_passage_all_over_two_long_documents_is_cut_at_every_place(documents):
+    passage = prose(7, 60)
+    texts = [" ".join(f"{key} {prose(f'{key} {n}', 120)} {key} {passage}" for n in range(3000)) for key in "ab"]
+    first, second = sorted(remove_repeated_passages(documents(list(enumerate(texts)))).collect())
+    assert (first.text, second.text, len(second.spans)) == (texts[0], texts[1].replace(passage, ""), 3000)
+
+
+def test_texts_shuffled_from_a_few_shared_sentences(documents):
+    rng = random.Random(8)
+    sentences = [prose(300 + n, rng.randint(6, 30)) for n in range(8)]
+    texts = dict(enumerate(" ".join(rng.choices(sentences, k=rng.randint(1, 12))) for _ in range(300)))
+    assert_cut_exactly_where_due(texts, rows_of(remove_repeated_passages(documents(list(texts.items())))))
+
+
 def test_no_documents_give_no_rows(documents):
     assert remove_repeated_passages(documents([])).collect() == []

@@ -2,8 +2,8 @@
 
 1. For each of a few hash functions, a document's shingle hashes form a Cartesian tree. A node that is wide enough is a
    compact window: it stands for all the passages whose min-hash is that node's hash.
-2. Every window is matched with the first document that has the same min-hash, and with no other, so a passage in a
-   million documents costs a million matches.
+2. Every window is matched with the first window in the corpus that has the same min-hash, and with no other, so a
+   passage in a million documents costs a million matches.
 3. The matched windows of a pair of documents are joined as intervals. Where those of enough hash functions overlap,
    the two passages are fetched and their Jaccard similarity is verified.
 4. The first holders of a passage's min-hashes can be documents that share only scraps of it. What is left of such
@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripstats.llm.arrays import Words, mix, run_hashes, split_words, text_slices
@@ -59,7 +59,7 @@ def repeated_passages(
     One row per passage: ``doc_id``, ``variant`` (a hash of its text), ``start`` and ``end`` in UTF-8 bytes, and the
     ``source_id`` and shingle ``similarity`` of its match. Overlapping passages are merged and keep the longest's match.
 
-    An exact repeat is reported in all the documents that hold it but one. A near repeat is compared if ``min_shared``
+    An exact repeat is left in at most one of the documents that hold it. A near repeat is compared if ``min_shared``
     of ``hashes`` min-hashes agree with its first holder: by default 97 times in 100 at the least length and similarity.
     Repeats within a document, or among rows that share an id, don't count. Rows with a null id or text take no part.
     """
@@ -155,7 +155,7 @@ def _windows_of(batch: pa.RecordBatch, settings: _Settings) -> Iterator[pa.Recor
 
 
 def _matched_windows(texts: DataFrame, settings: _Settings) -> DataFrame:
-    """The windows whose min-hash an earlier document has, with the first such document and where it has it."""
+    """The windows of the min-hashes that several documents have, but for the first of each, which is their source."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,18 +164,16 @@ def _matched_windows(texts: DataFrame, settings: _Settings) -> DataFrame:
     with Scratch() as scratch:
         windows = materialize(texts.mapInArrow(cut, _WINDOWS))
         holders = windows.groupBy("signature").agg(
-            F.min(F.struct(*_DOCUMENT, "start")).alias("first"),
-            F.min(F.struct(*_DOCUMENT, (-F.col("end")).alias("minus_end"))).alias("furthest"),
-            F.max("doc_id").alias("last_id"),
+            F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first"), F.max("doc_id").alias("last_id")
         )
-        holders = holders.filter(F.col("last_id") > F.col("first.doc_id"))
-        holders = holders.select("signature", "first.*", -F.col("furthest.minus_end"))
+        holders = holders.filter(F.col("last_id") > F.col("first.doc_id")).select("signature", "first.*")
         holders = holders.toDF("signature", *_SOURCE, "source_start", "source_end")
         matches = join_lookup(windows, materialize(holders), ["signature"], "inner", spread_by=["doc_id", "start"])
-        return scratch.keep(matches.filter("doc_id > source_id").drop("signature"))
+        later = matches.filter("doc_id > source_id OR variant > source_variant OR start > source_start")
+        return scratch.keep(later.drop("signature"))
 
 
-def _swept(windows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Window]:
+def _swept(windows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
     """Both ends of each window in order, with the ``depth``: how many hash functions' windows overlap from there on."""
     ends = F.expr("array(named_struct('at', start, 'step', 1), named_struct('at', last_start + 1, 'step', -1))")
     along = Window.partitionBy(*by).orderBy("at", "step")
@@ -184,9 +182,15 @@ def _swept(windows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Window]:
 
 
 def _candidates(matches: DataFrame, settings: _Settings) -> DataFrame:
-    """The stretches of two documents' matched windows in which enough hash functions agree on some passage."""
-    swept, along = _swept(matches, [*_DOCUMENT, *_SOURCE])
-    stretches = _with_islands(swept, along, "at").groupBy(*_DOCUMENT, *_SOURCE, "island").agg(
+    """The stretches of two documents' matched windows in which enough hash functions agree on some passage.
+
+    A stretch is unbroken in both documents, so a short passage never fetches a long source.
+    """
+    pair = [*_DOCUMENT, *_SOURCE]
+    in_source = Window.partitionBy(*pair).orderBy("source_start")
+    parts = _with_islands(matches.filter("doc_id > source_id"), in_source, "source_start", "source_end")
+    swept, along = _swept(parts.withColumnRenamed("island", "part"), [*pair, "part"])
+    stretches = _with_islands(swept, along, "at", "end").groupBy(*pair, "part", "island").agg(
         F.max("depth").alias("depth"),
         *(F.min(name).alias(name) for name in ("start", "source_start")),
         *(F.max(name).alias(name) for name in ("end", "source_end")),
@@ -205,9 +209,9 @@ def _unsure(matches: DataFrame, settings: _Settings) -> DataFrame:
     return crossings.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("at")).alias("edges"))
 
 
-def _with_islands(intervals: DataFrame, along: Window, start: str) -> DataFrame:
+def _with_islands(intervals: DataFrame, along: WindowSpec, start: str, end: str) -> DataFrame:
     """Give intervals that overlap, directly or through others, the same ``island``."""
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
     marked = intervals.withColumn("apart", F.coalesce(F.col(start) > reached, F.lit(True)))
     return marked.withColumn("island", F.count_if("apart").over(along)).drop("apart")
 
@@ -320,7 +324,7 @@ def _exact_repeats(findings: DataFrame) -> DataFrame:
 
 def _merged(passages: DataFrame) -> DataFrame:
     longest = F.min(F.struct(F.expr("start - end"), "source_id", "similarity")).alias("longest")
-    islands = _with_islands(passages, Window.partitionBy(*_DOCUMENT).orderBy("start"), "start")
+    islands = _with_islands(passages, Window.partitionBy(*_DOCUMENT).orderBy("start"), "start", "end")
     merged = islands.groupBy(*_DOCUMENT, "island").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), longest
     )
