@@ -27,6 +27,7 @@ def join_lookup(
     null_safe: bool = False,
     spread_by: Sequence[str] | None = None,
     measure_on: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Equi-join ``facts`` to ``lookup``, and drop the lookup's key columns.
 
@@ -36,7 +37,8 @@ def join_lookup(
     The lookup is broadcast only if ``check_size`` allows it. Otherwise both sides are shuffled, and the facts of each
     busy key are dealt over several tasks by their ``spread_by`` columns, ideally a row id (by default, all columns).
     Busy keys are found by one count over the facts, or over ``measure_on``, a cheaper table with about the same keys,
-    whose rows may each stand for ``weight`` facts.
+    whose rows may each stand for ``weight`` facts. For a lookup that grows in step with the facts, turn off
+    ``may_broadcast`` to save the check.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join is left, inner, left_semi or left_anti, not {how!r}")
@@ -45,7 +47,7 @@ def join_lookup(
     if not on:
         raise ValueError("a lookup join needs at least one key column")
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    lookup, small = check_size(lookup)
+    lookup, small = check_size(lookup) if may_broadcast else (lookup, False)
     lookup = lookup.withColumnsRenamed({theirs: f"_lookup_{ours}" for ours, theirs in keys.items()})
     match = " AND ".join(f"`{name}` {'<=>' if null_safe else '='} `_lookup_{name}`" for name in keys)
     if small:
