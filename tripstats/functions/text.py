@@ -88,7 +88,9 @@ def parse_json_parts(text: ColumnOrName, schema: str) -> Column:
     Spark gives an object's text and a string's content alike. So quotes are removed from the content of strings,
     which then can't pass for objects with fields.
     """
-    return parse_json(F.regexp_replace(text, r'\\"|\\u0022|(\\\\)', "$1?"), schema)
+    text = as_column(text)
+    unquoted = F.regexp_replace(text, r'\\"|\\u0022|(\\\\)', "$1?")
+    return parse_json(F.when(text.contains("\\"), unquoted).otherwise(text), schema)
 
 
 def json_part(part: Column, schema: str) -> Column:
