@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tripstats.llm.embedding_dedup import MultiIndex, embedding_groups, nearest_cells
@@ -39,9 +41,10 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(frame):
     assert len(pairs) >= 0.95 * 2000
 
 
-def test_a_crowded_cell_is_counted_exactly_across_tiles(frame):
+@pytest.mark.parametrize("spread", [0.16, 0.22], ids=["mostly core", "mostly rim"])
+def test_a_crowded_cell_is_counted_exactly_across_tiles(frame, spread):
     rng = np.random.default_rng(2)
-    crowd = rng.standard_normal(16) + 0.22 * rng.standard_normal((300, 16))
+    crowd = rng.standard_normal(16) + spread * rng.standard_normal((300, 16))
     vectors = np.vstack([crowd, crowd[:40], rng.standard_normal((200, 16))])
     labels = rng.integers(2, size=len(vectors))
     close = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
@@ -51,6 +54,13 @@ def test_a_crowded_cell_is_counted_exactly_across_tiles(frame):
     assert found == [(n, close[n].sum(), group, n == group) for n, group in groups.items()]
 
 
+def test_a_crowd_with_billions_of_pairs_is_one_group(spark):
+    vector = F.expr("transform(sequence(1, 8), place -> place + hash(id, place) / 1e11)").alias("embedding")
+    crowd = spark.range(100_000).select(F.col("id").alias("vec_id"), vector)
+    groups = embedding_groups(crowd, within=None, sample_size=64).groupBy("n_links", "component_id").count()
+    assert groups.collect() == [(99_999, 0, 100_000)]
+
+
 def test_odd_vectors_get_defined_results(frame):
     cases = [
         ((1, [1.0, 0.0], 0), (4, 1, True)),

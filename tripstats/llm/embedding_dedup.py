@@ -3,9 +3,13 @@
 Each half of a unit vector has its own codebook, and a pair of codewords is a cell. A vector lives in its nearest cell.
 It visits further cells in order of distance, up to a margin that is calibrated for the target recall, and is compared
 exactly with the vectors that live there. Of two cells only the lower visits the higher, so a pair is counted once.
+
+A crowd of near copies would fill one cell with a quadratic number of pairs. Vectors within half the linking angle of
+the crowd's centre are all linked to each other, so those links are counted without being computed.
 """
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +33,10 @@ _CALIBRATION_PAIRS = 4096
 _ROWS_AT_ONCE = 1024
 # A tile holds this many times more visitors than residents.
 _VISITORS_PER_RESIDENT = 8
-_FOUND = "node long, root long, links long"
+_CROWD_SAMPLE = 128
+# Bounds on angles keep this distance, in radians, from what rounding could change.
+_ANGLE_SAFETY = 1e-6
+_CELL = ["label", "length", "cell"]
 
 
 class MultiIndex(NamedTuple):
@@ -58,8 +65,8 @@ def embedding_groups(
     ``within``. Vectors of different lengths don't link; those of another than the commonest length share one cell.
     Repeated rows link with each other. A row with a null id links others, but names no group and is never ``kept``.
 
-    Equal vectors are merged before the search. A crowded cell is cut into tiles of about ``tile_size`` residents,
-    which return counts and a spanning forest instead of pairs.
+    Equal vectors are merged before the search. What has to be compared in a cell is cut into tiles of about
+    ``tile_size`` residents, which return counts and a spanning forest instead of pairs.
     """
     if not (0 < threshold <= 1 and 0 < target_recall <= 1):
         raise ValueError("threshold and target_recall must be above 0 and at most 1")
@@ -71,9 +78,8 @@ def embedding_groups(
         distinct = with_fingerprint(distinct, ["label", "embedding"]).withColumn("length", F.size("embedding"))
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        tiles = _tiles(_visits(nodes, _fit_index(nodes, threshold, target_recall, sample_size)), tile_size)
-        by_tile = tiles.groupBy("label", "length", "cell", "tile")
-        found = materialize(by_tile.applyInArrow(lambda tile: _verify(tile, threshold), _FOUND))
+        visits = _visits(nodes, _fit_index(nodes, threshold, target_recall, sample_size))
+        found = materialize(_search(visits, threshold, tile_size))
 
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.select("node", "copies", "first_id", *FINGERPRINT).join(degrees, "node", "left")
@@ -158,13 +164,22 @@ def _fit_index(nodes: DataFrame, threshold: float, target_recall: float, sample_
     if common is None:
         return MultiIndex(np.zeros((1, 0)), np.zeros((1, 0)), 0.0)
     sample = nodes.filter(F.col("length") == common.length).orderBy(*FINGERPRINT).limit(sample_size)
-    points = _unit_rows(sample.select("embedding").toArrow()["embedding"])
+    points = _without_near_copies(_unit_rows(sample.select("embedding").toArrow()["embedding"]), threshold)
     size = min(math.ceil(math.sqrt(common.largest_label / _CELL_SIZE)), len(points) // _SAMPLE_PER_CODEWORD)
     halves = (_codebook(half, max(size, _FEWEST_CODEWORDS)) for half in np.hsplit(points, [common.length // 2]))
     index = MultiIndex(*halves, 0.0)
     return index._replace(margin=_margin(index, points, threshold, target_recall))
 
 
+def _without_near_copies(points: np.ndarray, threshold: float) -> np.ndarray:
+    """The points that link to no earlier one. A crowd would draw many codewords, and then visit all their cells."""
+    rough, first = points.astype(np.float32), []
+    for start in range(0, len(points), _ROWS_AT_ONCE):
+        close = rough[start : start + _ROWS_AT_ONCE] @ rough[: start + _ROWS_AT_ONCE].T >= threshold
+        first.append(~(close[:, :start].any(axis=1) | np.tril(close[:, start:], -1).any(axis=1)))
+    return points[np.concatenate(first)]
+
+
 def _margin(index: MultiIndex, sample: np.ndarray, threshold: float, target_recall: float) -> float:
     """The margin that finds the wanted share of pairs whose cosine is just the threshold.
 
@@ -201,30 +216,94 @@ def _visits(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     nodes = nodes.select("node", "copies", "label", "length", "embedding")
     listed = nodes.filter(indexed).withColumn("cells", cells_to_visit("embedding"))
     listed = listed.union(nodes.filter(~indexed).withColumn("cells", F.array(F.lit(0).cast("long"))))
-    visits = listed.select(*nodes.columns, F.posexplode_outer("cells").alias("order", "cell"))
+    visits = materialize(listed).select(*nodes.columns, F.posexplode("cells").alias("order", "cell"))
     return visits.withColumn("resident", F.col("order") == 0).drop("order")
 
 
-def _tiles(visits: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each cell into a grid of tiles. A resident is ``held`` along a row; each vector ``asks`` down a column."""
-    cell = ["label", "length", "cell"]
-    grids = visits.groupBy(*cell).agg(
-        F.greatest(F.ceil(F.count_if("resident") / tile_size), F.lit(1)).alias("height"),
-        F.ceil(F.count("*") / (tile_size * _VISITORS_PER_RESIDENT)).alias("width"),
+def _search(visits: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Rows of a linked ``node``, a ``root`` that it reaches, and a share of its ``links``."""
+
+    def zone(rows: DataFrame, name: str, holds: Column, seeks: Column) -> DataFrame:
+        roles = F.lit(name).alias("zone"), holds.alias("holds"), seeks.alias("seeks")
+        return rows.select(*_CELL, "node", "copies", "embedding", *roles)
+
+    resident, everyone = F.col("resident"), F.lit(True)
+    crowded = materialize(visits.filter(resident).groupBy(*_CELL).count().filter(F.col("count") > tile_size))
+    if crowded.isEmpty():
+        return _compare(zone(visits, "open", resident, everyone), threshold, tile_size)
+
+    # A crowd's core is a clique, and can only link to the rim around it.
+    crowds = _with_angle_to_crowd(join_lookup(visits, crowded, _CELL, "inner", spread_by=["node"]), threshold)
+    core = F.col("angle") < math.acos(threshold) / 2 - _ANGLE_SAFETY
+    near = crowds.filter(F.col("angle") <= 1.5 * math.acos(threshold))
+    zones = [
+        zone(join_lookup(visits, crowded, _CELL, "left_anti", spread_by=["node"]), "open", resident, everyone),
+        zone(crowds.filter(~core), "open", resident, everyone),
+        zone(near.filter(resident | ~core), "rim to core", core, ~core),
+        zone(near.filter(resident != core), "core to rim", ~core, core),
+    ]
+    return _compare(reduce(DataFrame.union, zones), threshold, tile_size).union(_clique_links(crowds.filter(core)))
+
+
+def _with_angle_to_crowd(visits: DataFrame, threshold: float) -> DataFrame:
+    """Add the ``angle`` to the centre of the cell's largest crowd, which a sample of its ``count`` residents shows."""
+
+    def find_centre(sample: pa.Table) -> pa.Table:
+        points = _unit_rows(sample["embedding"])
+        close = points @ points.T >= threshold - _ANGLE_SAFETY
+        centre = points[close[close.sum(axis=1).argmax()]].sum(axis=0)
+        return sample.select(_CELL)[:1].append_column("centre", pa.array([centre]))
+
+    @F.arrow_udf("double")
+    def angle(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array(np.arccos(np.clip((_unit_rows(vectors) * _unit_rows(centres)).sum(axis=1), -1, 1)))
+
+    visits = materialize(visits)
+    sample = visits.filter(F.col("resident") & (F.pmod(F.hash("embedding"), F.col("count")) < _CROWD_SAMPLE))
+    centre_schema = visits.select(*_CELL, F.lit(None).cast("array<double>").alias("centre")).schema
+    centres = sample.groupBy(*_CELL).applyInArrow(find_centre, centre_schema)
+    placed = join_lookup(visits, materialize(centres), _CELL, spread_by=["node"])
+    return materialize(placed.withColumn("angle", angle("embedding", "centre")).drop("centre", "count"))
+
+
+def _clique_links(cores: DataFrame) -> DataFrame:
+    """What comparing the vectors of each core would find: its residents link to all of it, its visitors to those."""
+    resident = F.col("resident")
+    totals = cores.groupBy(*_CELL).agg(
+        F.min(F.when(resident, F.col("node"))).alias("root"),
+        F.sum(F.when(resident, F.col("copies"))).alias("residents"),
+        F.sum("copies").alias("everyone"),
+    )
+    members = cores.select(*_CELL, "node", "copies", "resident")
+    links = F.when(resident, F.col("everyone") - F.col("copies")).otherwise(F.col("residents"))
+    return join_lookup(members, totals.dropna(subset="root"), _CELL, "inner").select("node", "root", links)
+
+
+def _compare(rows: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Compare each vector that ``seeks`` with each that ``holds`` in its zone of a cell.
+
+    A large zone is a grid of tiles, in which a vector is ``held`` along one row and ``asks`` down one column.
+    """
+    zone, holds, seeks = [*_CELL, "zone"], F.col("holds"), F.col("seeks")
+    grids = rows.groupBy(*zone).agg(
+        F.ceil(F.count_if(holds) / tile_size).alias("height"),
+        F.ceil(F.count_if(seeks) / (tile_size * _VISITORS_PER_RESIDENT)).alias("width"),
     )
-    visits = join_lookup(visits, materialize(grids.filter("height * width > 1")), cell, spread_by=["node"])
+    rows = join_lookup(rows, materialize(grids.filter("height > 1 OR width > 1")), zone, spread_by=["node"])
     height, width = F.coalesce("height", F.lit(1)), F.coalesce("width", F.lit(1))
     row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.hash("node"), width)
-    down = F.sequence(column, column + (height - 1) * width, width)
-    along = F.sequence(row * width, row * width + width - 1)
-    tiles = visits.withColumn("tile", F.explode(F.when(F.col("resident"), F.array_union(down, along)).otherwise(down)))
-    held = F.col("resident") & F.col("tile").between(row * width, row * width + width - 1)
-    return tiles.withColumns({"held": held, "asks": F.col("tile") % width == column}).drop("height", "width")
+    down = F.when(seeks, F.sequence(column, column + (height - 1) * width, width)).otherwise(F.array())
+    along = F.when(holds, F.sequence(row * width, row * width + width - 1)).otherwise(F.array())
+    tiles = rows.filter(height * width > 0).withColumn("tile", F.explode_outer(F.array_union(down, along)))
+    held = holds & F.col("tile").between(row * width, row * width + width - 1)
+    tiles = tiles.withColumns({"held": held, "asks": seeks & (F.col("tile") % width == column)})
+    by_tile = tiles.drop("height", "width", "seeks").groupBy(*zone, "tile")
+    return by_tile.applyInArrow(lambda tile: _verify(tile, threshold), "node long, root long, links long")
 
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     """The tile's linked vectors, each with the rows that it links to there, and one vector of its group."""
-    nodes, copies, resident = (tile[name].to_numpy() for name in ("node", "copies", "resident"))
+    nodes, copies, holds = (tile[name].to_numpy() for name in ("node", "copies", "holds"))
     held, asking = (np.flatnonzero(tile[name].to_numpy()) for name in ("held", "asks"))
     points = _unit_rows(tile["embedding"])
     roots, links = np.arange(nodes.size), np.zeros(nodes.size, np.int64)
@@ -232,7 +311,7 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
         block = asking[start : start + _ROWS_AT_ONCE]
         first, second = np.nonzero(points[block] @ points[held].T >= threshold)
         first, second = block[first], held[second]
-        once = ~resident[first] | (nodes[first] < nodes[second])
+        once = ~holds[first] | (nodes[first] < nodes[second])
         first, second = first[once], second[once]
         np.add.at(links, first, copies[second])
         np.add.at(links, second, copies[first])
