@@ -64,13 +64,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
         judged = materialize(_with_rule(urls, rules).withColumn("page", _page_key("url")))
         aliases = connected_components(links.select(_page_key("url"), _page_key("target")))
         judged = join_lookup(judged, aliases, {"page": "node"}, spread_by=["url"])
-        judged = judged.withColumn("root", F.coalesce("root", "page"))
+        judged = materialize(judged.withColumn("root", F.coalesce("root", "page")).drop("page"))
         blocked = judged.filter(F.col("verdict") == BLOCK).groupBy("root").agg(F.min("url").alias("blocked_by"))
-        inherited = join_lookup(judged.filter("rule IS NULL"), blocked, ["root"], "inner", spread_by=["url"])
+        unruled = judged.filter("rule IS NULL")
+        inherited = join_lookup(unruled, blocked, ["root"], "inner", spread_by=["url"], may_broadcast=False)
         decided = judged.filter("rule IS NOT NULL").unionByName(inherited.fillna({"verdict": BLOCK}), True)
         decided = scratch.keep(decided.select("url", "rule", "verdict", "blocked_by"))
     rows = set_aside(pages, url="url", page_id="page_id")
-    rows = join_lookup(rows, decided, ["url"], spread_by=["page_id"])
+    rows = join_lookup(rows, decided, ["url"], spread_by=["page_id"], may_broadcast=False)
     verdict = F.coalesce("verdict", F.lit(ALLOW))
     return restore(
         rows, pages, host=url_host("url"), path=url_path("url"), rule="rule", verdict=verdict, blocked_by="blocked_by"
