@@ -10,7 +10,7 @@ from tripstats.operators.ranking import numbered_in_blocks
 from tripstats.session import task_count
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 8 * 2**20
+ARROW_BATCH_BYTES = 4 * 2**20
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:

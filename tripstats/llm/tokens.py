@@ -40,6 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         for batch in batches:
             yield _pieces(batch["doc_id"], *shared.value["encoder"].encode(batch["text"]), end_id, capacity)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
