@@ -57,9 +57,10 @@ def fit_quality_model(
         chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(*order).limit(max_examples)), "doc_id")
         chosen = materialize(chosen.select("doc_id", "label", frequencies(F.col("text").cast("binary")).alias("terms")))
         sample = chosen.orderBy(*order, "terms").limit(max_examples).toArrow()
-    terms = np.frombuffer(b"".join(sample["terms"].to_pylist()), np.float32).reshape(-1, _TERMS)
-    worded = terms.any(axis=1)
-    return _fit(terms[worded], sample["label"].to_numpy()[worded], dimensions)
+    rows = [np.frombuffer(terms.as_buffer(), np.float32) for terms in sample["terms"]]
+    worded = np.flatnonzero([row.any() for row in rows])
+    terms = np.array([rows[place] for place in worded], np.float32).reshape(-1, _TERMS)
+    return _fit(terms, sample["label"].to_numpy()[worded], dimensions)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, threshold: float = 0.3) -> DataFrame:
@@ -129,14 +130,12 @@ def _fit(terms: np.ndarray, labels: np.ndarray, dimensions: int) -> QualityModel
     count = max(len(terms), 1)
     idf = 1 + np.log((1 + count) / (1 + np.count_nonzero(terms, axis=0)))
     mean = terms.sum(axis=0, dtype=np.float64) / count
-    scatter = np.zeros((_TERMS, _TERMS))
-    for start in range(0, len(terms), _TERMS):
-        block = (terms[start : start + _TERMS] - mean) * idf
-        scatter += block.T @ block
+    blocks = np.array_split(terms, count // _TERMS + 1)
+    scatter = sum(weighted.T @ weighted for weighted in ((block - mean) * idf for block in blocks))
     variances, axes = np.linalg.eigh(scatter)
     projection = idf[:, None] * axes[:, variances > 1e-9][:, -dimensions:]
     centre = mean @ projection
-    return QualityModel(projection, centre, _latent(terms, projection, centre), labels)
+    return QualityModel(projection, centre, np.vstack([_latent(block, projection, centre) for block in blocks]), labels)
 
 
 def _latent(terms: np.ndarray, projection: np.ndarray, centre: np.ndarray) -> np.ndarray:
