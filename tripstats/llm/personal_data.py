@@ -28,6 +28,16 @@ GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ová s
 KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)"
 _SECRET_SETTING = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)"
 
+# The length of an international bank account number in each country, and the words that end a street's name.
+_ACCOUNT_LENGTHS = {
+    "AT": 20, "BE": 16, "CH": 21, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27,
+    "GB": 22, "IE": 22, "IT": 27, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24,
+}
+_STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St"
+
+_ACCOUNT = "|".join(rf"{country}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for country, length in _ACCOUNT_LENGTHS.items())
+# A shortened IPv6 address has to start as a global, private or link-local one does, since code has "::" too.
+_SHORT_IPV6 = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)(?::\p{XDigit}{1,4}+){0,5}:(?::\p{XDigit}{1,4}+){1,6}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}[\p{L}\p{M}]++)?"
@@ -37,10 +47,13 @@ _TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
 FORMS = {
     "email": r"(?<![.%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "ipv6": r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}",
+    "ipv6": r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}|" + _SHORT_IPV6,
+    "mac_address": r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
+    "bank_account": rf"(?=[A-Z]{{2}}\d)(?:{_ACCOUNT})",
     "card": r"(?=\d)(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:\)?[ -]?\(?\d){7,13}(?!\.\d)",
+    "street_address": rf"\d{{1,5}}+[A-Za-z]? (?:{_NAME} ){{1,3}}(?:{'|'.join(_STREET_TYPES.split())})",
     "key": rf"{KEY_PREFIX}\p{{Alnum}}{{16,}}+",
 }
 _SECRET_VALUE = (

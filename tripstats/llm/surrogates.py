@@ -20,8 +20,9 @@ from tripstats.storage.workspace import Scratch, materialize
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _ENTITY = ["kind", "entity"]
-_NUMBERS = ("phone", "card", "national_id")
-_CASELESS = ("email", "ipv6", "family_name")
+_NUMBERS = ("phone", "card", "national_id", "bank_account")
+_HEXADECIMAL = ("ipv6", "mac_address")
+_CASELESS = ("email", "family_name", *_HEXADECIMAL)
 # After this many failed draws a format counts as crowded, and the surrogate grows by a character.
 _DRAWS_PER_LENGTH = 6
 
@@ -52,9 +53,10 @@ _ALPHABETS = {
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row, with the personal data in its ``text`` replaced, their number as ``n_replaced``, and their ``kinds``.
 
-    * E-mail addresses keep their punctuation, scripts and top-level domain; IP addresses the width of each part.
-    * Phone, card and national id numbers keep their layout. Phones keep their country, and cards get a valid check
-      digit.
+    * E-mail addresses keep their punctuation, scripts and top-level domain; IP and MAC addresses the width of each part.
+    * Phone, card, bank account and national id numbers keep their layout. Phones and accounts keep their country, and
+      cards and accounts get valid check digits.
+    * Street addresses get another number and name, and keep their last word, such as "Road".
     * Access keys keep their issuer's prefix. Passwords and tokens keep their length and kinds of character.
     * A known given name becomes another of its script and gender. Other parts of a name keep their script, their
       pattern of vowels and a gendered ending, and are replaced wherever the document repeats them.
@@ -96,10 +98,10 @@ def _mentions(texts: DataFrame) -> DataFrame:
     mentions = with_costly_column(texts, "found", found)
     mentions = mentions.select(*_DOCUMENT, "names", F.posexplode("found").alias("place", "mention"))
     mentions = with_costly_column(mentions, "kind", personal_data.mention_kind(mention, names))
-    digits = F.regexp_replace(mention, r"\D", "")
+    bare = F.regexp_replace(mention, r"\P{Alnum}", "")
     entity = (
-        F.when((kind == "phone") & ~mention.startswith("+"), F.concat(F.lit("1"), digits))
-        .when(kind.isin(*_NUMBERS), digits)
+        F.when((kind == "phone") & ~mention.startswith("+"), F.concat(F.lit("1"), bare))
+        .when(kind.isin(*_NUMBERS), bare)
         .when(kind.isin(*_CASELESS), F.lower(mention))
         .otherwise(mention)
     )
@@ -128,6 +130,8 @@ def _with_draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         F.when(kind == "email", r"^()(.*)(\.[^.]*)$")
         .when(kind == "phone", r"^([17]|\d\d)(.*)()$")
         .when(kind == "card", r"^(\d)(.*)()\d$")
+        .when(kind == "bank_account", r"^(..)\d\d(.*)()$")
+        .when(kind == "street_address", r"^()(.*)( \S+)$")
         .when(kind == "key", rf"^({personal_data.KEY_PREFIX})(.*)()$")
         .when(kind == "family_name", rf"^()(..+?)({'|'.join(personal_data.GENDERED_ENDINGS.split())}|)$")
         .otherwise(r"^()(.*)()$")
@@ -136,12 +140,14 @@ def _with_draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     inner = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), kind, entity), 256)
     seeded = with_costly_column(entities, "seed", F.sha2(F.concat(F.lit(key), inner), 256))
     hex_secret = (kind == "secret") & entity.rlike(r"^(?=.*[a-f])[0-9a-f]+$")
-    seeded = with_costly_column(seeded, "hex", (kind == "ipv6") | hex_secret)
+    seeded = with_costly_column(seeded, "hex", kind.isin(*_HEXADECIMAL) | hex_secret)
     body = _scrambled(F.concat(body, F.repeat(F.right(body, F.lit(1)), growth)), seed, F.col("hex"))
     drawn = with_costly_column(seeded, "drawn", F.concat(start, body, end))
     surrogate = (
         F.when(kind == "ipv4", _address_like(entity, seed, growth))
         .when(kind == "card", F.concat("drawn", _luhn_digit(F.col("drawn"))))
+        .when(kind == "bank_account", _checked_account(F.substring("drawn", 1, 2), F.substr("drawn", F.lit(3))))
+        .when(kind == "street_address", F.regexp_replace("drawn", "^0", "1"))
         .otherwise(F.col("drawn"))
     )
     return with_costly_column(drawn, "surrogate", surrogate).select(*_ENTITY, "surrogate")
@@ -191,6 +197,16 @@ def _luhn_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _checked_account(country: Column, account: Column) -> Column:
+    """The international number of a country's account, with its two check digits (ISO 13616)."""
+
+    def carry(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carry)
+    return F.concat(country, F.format_string("%02d", 98 - remainder), account)
+
+
 def _given_name_cycle(key: str) -> Column:
     """A map from each given name to the next of its script and gender, in an order that the key decides."""
     following = {}
@@ -203,9 +219,9 @@ def _given_name_cycle(key: str) -> Column:
 def _written_like_mention(key: str) -> Column:
     kind, mention, surrogate = F.col("kind"), F.col("mention"), F.col("surrogate")
     # The entity of a phone number has a country code even where the mention has none.
-    unwritten = F.length("entity") - F.regexp_count(mention, F.lit(r"\d"))
+    unwritten = F.length("entity") - F.regexp_count(mention, F.lit(r"\p{Alnum}"))
     digits = F.split(F.substr(surrogate, unwritten + 1), "")
-    laid_out = F.zip_with(F.split(mention, r"\d"), digits, lambda marks, digit: F.concat_ws("", marks, digit))
+    laid_out = F.zip_with(F.split(mention, r"\p{Alnum}"), digits, lambda marks, digit: F.concat_ws("", marks, digit))
     recased = F.zip_with(F.split(mention, ""), F.split(surrogate, ""), _in_case_of)
     return (
         F.when(kind == "given_name", _given_name_cycle(key)[mention])
