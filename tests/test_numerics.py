@@ -95,7 +95,7 @@ def test_weighted_median_is_the_median_of_the_repeated_values(values):
     assert resampling.weighted_median(distinct, counts[None, :]) == np.median(values)
 
 
-@pytest.mark.parametrize("weights", [[1, 2, 1, 4], [1000, 10, 5_000_000_000]])
+@pytest.mark.parametrize("weights", [[1, 2, 1, 4], [1000, 10, 5_000_000_000], [11, 1, 40, 3], [20, 30]])
 def test_resamples_have_the_wanted_size_and_follow_the_weights(weights):
     weights = np.array(weights)
     counts = np.vstack(

@@ -7,8 +7,8 @@ import numpy as np
 
 # Resamples are drawn in slices of about this many counts, which stay in the processor's cache.
 _COUNTS_PER_SLICE = 1 << 16
-# Up to this many rows per entry it is faster to draw rows one by one than to draw each entry's count.
-_ROWS_PER_ENTRY = 10
+# Drawing an entry's count costs as much as drawing this many single rows. Entries up to this weight are pooled.
+_POOLED_WEIGHT = 10
 
 
 def random_stream(*keys: int) -> np.random.Generator:
@@ -25,18 +25,22 @@ def merge_equal_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def draw_counts(rng: np.random.Generator, weights: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield matrices that hold, in turn, one resample with replacement for each of ``sizes``."""
-    entries, rows = len(weights), int(weights.sum())
-    entry_of_row = np.repeat(np.arange(entries), weights) if rows <= _ROWS_PER_ENTRY * entries else None
+    """Yield matrices that hold, in turn, one resample with replacement for each of ``sizes``.
+
+    One multinomial splits a resample between each heavy entry and the pool of all light ones, whose share is then drawn
+    row by row. That is exact for a table of any size, and its cost follows the entries rather than the rows.
+    """
+    entries, pooled = len(weights), weights <= _POOLED_WEIGHT
+    heavy, pool = np.flatnonzero(~pooled), np.repeat(np.flatnonzero(pooled), weights[pooled])
+    shares = np.append(pool.size, weights[heavy]) / weights.sum()
     step = max(1, _COUNTS_PER_SLICE // entries)
     for start in range(0, len(sizes), step):
-        part = sizes[start : start + step]
-        if entry_of_row is None:
-            yield rng.multinomial(part, weights / rows)
-        else:
-            drawn = entry_of_row[rng.integers(rows, size=part.sum())]
-            drawn += np.repeat(np.arange(len(part)) * entries, part)
-            yield np.bincount(drawn, minlength=len(part) * entries).reshape(-1, entries)
+        split = rng.multinomial(sizes[start : start + step], shares)
+        drawn = pool[rng.integers(pool.size, size=split[:, 0].sum())]
+        drawn += np.repeat(np.arange(len(split)) * entries, split[:, 0])
+        counts = np.bincount(drawn, minlength=len(split) * entries).reshape(-1, entries)
+        counts[:, heavy] = split[:, 1:]
+        yield counts
 
 
 def resampled_sums(
