@@ -4,7 +4,17 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support.tables import answer, correction, csv_line, file_lines, response, station, trip, write_tables
+from tests.support.tables import (
+    answer,
+    correction,
+    csv_line,
+    file_lines,
+    registration,
+    response,
+    station,
+    trip,
+    write_tables,
+)
 from tripstats.catalog import JOBS
 from tripstats.storage.table import StoredTable
 
@@ -173,3 +183,189 @@ def test_only_placed_one_way_routes_without_a_usable_answer_are_requested(run):
         ],
     }
     assert run("pending_route_requests", tables) == {("origins=3.000000,-4.500000&destinations=1.000000,2.000000", 2)}
+
+
+def test_days_count_every_row_and_months_pool_their_years(run):
+    starts = [datetime(2018, 11, 4, 0, 30)] * 2 + [datetime(2017, 11, 6), datetime(2018, 3, 31, 23, 59, 59)]
+    tables = {"trips": [trip(n, start, duration_text=None) for n, start in enumerate(starts)]}
+    assert run("daily_trip_counts", tables) == {
+        (date(2017, 11, 6), 2, "Monday", 1), (date(2018, 3, 31), 7, "Saturday", 1), (date(2018, 11, 4), 1, "Sunday", 2)
+    }
+    assert run("monthly_trip_counts", tables) == {(3, "March", 1), (11, "November", 3)}
+
+
+def test_a_holiday_removes_the_trips_that_start_on_it_in_its_own_year(run):
+    starts = [datetime(2018, 5, 1), datetime(2018, 4, 30, 23, 55), datetime(2017, 5, 1)]
+    tables = {
+        "trips": [trip(n, start) for n, start in enumerate(starts)],
+        "holiday_feeds": [{"feed_year": 2018, "body": '[{"mes":5,"dia":1},{"mes":4,"dia":31}]'}] * 2,
+    }
+    assert run("non_holiday_trips", tables) == {(n, 1, starts[n], starts[n].date()) for n in (1, 2)}
+
+
+def test_a_missing_age_conflicts_with_a_stated_one_but_not_with_itself(run):
+    ages = [(1, 30), (1, None), (2, None), (2, None), (3, 30), (3, 30), (4, 1), (4, 200), (4, 30), (4, 30)]
+    tables = {"registrations": [registration(n, user, age) for n, (user, age) in enumerate(ages)]}
+    assert run("conflicting_rider_ages", tables) == {(1, 2), (4, 3)}
+
+
+def test_sign_up_dates_are_read_whole_and_with_the_day_first(run):
+    texts = [(1, " 03/04/2018 "), (1, "2018-04-30"), (2, "2018-04-01 00:00:00")]
+    texts += [(3, "04/27/2018"), (3, None), (4, ""), (5, "2018-04-01 noon")]
+    tables = {"registrations": [registration(n, user, 30, signup_text=text) for n, (user, text) in enumerate(texts)]}
+    assert run("monthly_signups", tables) == {("2018-04", 3, 2), ("unknown", 4, 3)}
+
+
+def test_the_pyramid_counts_registrations_in_right_closed_bands(run):
+    people = [("F", 15), ("F", 16), ("F", 20), ("F", 21), ("M", 100), ("M", 101), ("m", 30), ("M ", 30), ("F", None)]
+    tables = {"registrations": [registration(n, 1, age, sex=sex) for n, (sex, age) in enumerate(people)]}
+    assert run("rider_age_pyramid", tables) == {("F", "(15,20]", 2), ("F", "(20,25]", 1), ("M", "(95,100]", -1)}
+
+
+def test_the_last_registration_counts_even_without_an_age(run):
+    registrations = [registration(9, 1, 50, 2017, "M"), registration(1, 1, 30), registration(2, 2, 26)]
+    registrations += [registration(3, 3, 30), registration(4, 3, None)]
+    trips = [trip(n, user_id=user) for n, user in enumerate([1, 1, 1, 3, 4, 4])]
+    tables = {"trips": trips, "registrations": registrations}
+    assert run("rider_table_upsert", tables) == {(1, 30, "F", 2018, 1), (2, 26, "F", 2018, 2), (3, None, "F", 2018, 4)}
+    assert run("usage_per_registered_rider", tables) == {("F", "(25,30]", 2, 1, 3, 1.5)}
+    assert run("unregistered_rider_audit", tables) == {(3, 1, 6, 2)}
+
+
+def test_tied_destinations_rank_by_id_and_shares_count_the_unranked(run):
+    dests = [station(5), station(5, id=None), station(4), station(3), station(2), station(1), station(6, id=None)]
+    tables = {"trips": [trip(n, dest=dest) for n, dest in enumerate(dests)], "station_fixes": [correction(station(5))]}
+    assert run("station_top_destinations", tables) == {(1, 1, 5, 2, 0.4), (1, 2, 2, 1, 0.2), (1, 3, 3, 1, 0.2)}
+
+
+def test_a_trip_counts_once_at_each_of_its_known_stations(run):
+    eve, opening = datetime(2018, 5, 16, 23, 59), datetime(2018, 5, 17)
+    trips = [trip(1, eve), trip(2, opening, dest=station(1)), trip(3, opening, dest=station(3, id=None))]
+    assert run("station_daily_usage", {"trips": trips}) == {
+        (1, eve.date(), 1, 0), (2, eve.date(), 1, 0), (1, opening.date(), 2, 1)
+    }
+
+
+def test_a_correction_covers_only_its_exact_spelling(run):
+    mole, padded = station(4, id=None, name="Mole"), station(4, id=None, name="Mole ")
+    trips = [trip(1, origin=mole, dest=padded), trip(2, origin=mole), trip(3)]
+    tables = {"trips": trips, "station_fixes": [correction(station(4, name="Mole"))]}
+    assert run("unidentified_station_names", tables) == {("origin", "Mole", 2, True), ("dest", "Mole ", 1, False)}
+
+
+def test_outliers_lie_beyond_the_fence_and_their_histogram_has_no_gaps(run):
+    # The quartiles are 1 and 2 minutes, which puts the fence at 3.5.
+    seconds = [60] * 6 + [120] * 4 + [210, 270, 810]
+    tables = {"trips": [*(trip(n, seconds=value) for n, value in enumerate(seconds)), trip(99, duration_text="lost")]}
+    start = datetime(2018, 3, 5, 8)
+    assert run("duration_outliers", tables) == {(11, 1, start, 4.5, 3.5), (12, 1, start, 13.5, 3.5)}
+    assert run("outlier_histogram", tables) == {(2, 4.5, 7.5, 1), (3, 7.5, 10.5, 0), (4, 10.5, 13.5, 1)}
+    assert run("weekday_duration_boxplot", tables) == {(2, 13, 1.0, 1.0, 2.0, 2.0, 3.5, 2)}
+
+
+def test_deciles_interpolate_between_two_trips_and_repeat_a_lone_one(run):
+    trips = [trip(1, seconds=0), trip(2, seconds=1200), trip(3, seconds=90, dest=station(1))]
+    found = {row[:4]: row[4] for row in run("route_duration_deciles", {"trips": trips})}
+    expected = {(1, 2, decile, 2): 2.0 * decile for decile in range(11)}
+    assert found == pytest.approx(expected | {(1, 1, decile, 1): 1.5 for decile in range(11)})
+
+
+def test_speeds_use_the_latest_usable_distance_in_their_own_direction(run):
+    a, b, c = station(1), station(2), station(3)
+    trips = [trip(1, seconds=900), trip(2, seconds=1800, dest=c), trip(3, seconds=0)]
+    trips += [trip(4, origin=b, dest=a), trip(5, dest=a)]
+    responses = [response(1, a, b, answer(1000), 2), response(2, a, b, answer(7)), response(3, a, b, "busy", 3)]
+    tables = {"trips": trips, "route_responses": [*responses, response(4, a, c, answer(6000))]}
+    assert run("trip_speeds", tables) == {
+        (1, 1, 1000, 15.0, 4.0), (2, 1, 6000, 30.0, 12.0), (3, 1, 1000, 0.0, None), (4, 1, None, 10.0, None)
+    }
+    assert list(run("rider_mean_speed", tables)) == [pytest.approx((1, 4, 2, 6.0, 7 / 0.75))]
+    tables["registrations"] = [registration(1, 1, 20)]
+    [(gender, band, *figures)] = run("speed_by_gender_and_age", tables)
+    assert (gender, band, figures) == ("F", "(15,20]", pytest.approx([2, 6.0, 7 / 0.75, 8.0]))
+
+
+def test_a_duration_on_an_edge_joins_the_bin_below(run):
+    trips = [trip(n, seconds=value) for n, value in enumerate([0, 30, 31, 79 * 60])]
+    counts = {0: 2, 1: 1, 79: 1}
+    assert run("duration_histogram", {"trips": trips}) == {(k, k - 0.5, k + 0.5, counts.get(k, 0)) for k in range(80)}
+
+
+def test_nan_and_unreadable_durations_are_missing_but_empty_text_is_not(run):
+    trips = [trip(1, gender=""), trip(2, duration_text="lost"), trip(3, duration_text=None, dest_lat=float("nan"))]
+    tables = {"trips": trips, "station_fixes": [correction(station(2))]}
+    assert sorted(run("missing_value_profile", tables), key=lambda row: row[-1])[:5] == [
+        ("duration_text", 2, -1.0, 1 / 3, 1),
+        ("minutes", 2, -1.0, 1 / 3, 2),
+        ("dest_lat", 1, 0.5, 2 / 3, 3),
+        ("user_id", 0, 1.0, 1.0, 4),
+        ("gender", 0, 1.0, 1.0, 5),
+    ]
+    assert run("missing_patterns_around_repair", tables) == {
+        ("before", "duration_text", 1, 2), ("before", "duration_text,dest_lat", 1, 2), ("after", "duration_text", 2, 1)
+    }
+
+
+def test_summaries_interpolate_numbers_and_order_levels_by_code_point(run):
+    trips = [trip(n, seconds=60 * n, gender=gender) for n, gender in [(1, "f"), (2, "M"), (3, ""), (10, "M")]]
+    tables = {"trips": [*trips, trip(11, duration_text=None, gender=None)]}
+    assert ("minutes", 4, 1, 1.0, 1.75, 2.5, 4.0, 4.75, 10.0) in run("trip_summary_numbers", tables)
+    assert run("trip_summary_levels", tables) == {
+        ("gender", 0, None, 1), ("gender", 1, "", 1), ("gender", 2, "M", 2), ("gender", 3, "f", 1),
+        ("weekday", 2, "Monday", 5),
+    }
+
+
+def test_the_preview_follows_the_ids_and_skips_nothing(run):
+    trips = [trip(n, duration_text=None) for n in (70, 3, 50, 8, 60, 1)]
+    assert run("trip_log_preview", {"trips": trips}) == {
+        (place, n, datetime(2018, 3, 5, 8), None) for place, n in enumerate((1, 3, 8, 50, 60), start=1)
+    }
+
+
+def test_age_breaks_are_truncated_deciles_and_the_youngest_get_no_band(run):
+    # The deciles of 20, 21 and 23, truncated and without repeats, are 20, 21, 22 and 23.
+    registrations = [registration(user, user, age) for user, age in enumerate([20, 21, 23, 101, None])]
+    tables = {"trips": [trip(user, user_id=user) for user in range(6)], "registrations": registrations}
+    assert run("trips_with_age_band", tables) == {
+        (0, 0, 20, None, None), (1, 1, 21, 1, "(20,21]"), (2, 2, 23, 3, "(22,23]")
+    }
+
+
+def test_a_backfill_tells_filled_from_corrected_and_unchanged_ends(run):
+    trips = [trip(1, dest=station(1)), trip(2, origin_id=None), trip(3, origin_address=None), trip(4, origin_id=7)]
+    tables = {"trips": trips, "station_fixes": [correction(station(1)), correction(station(9))]}
+    assert run("station_fix_backfill", tables) == {("Station 1", 5, 1, 2, 2), ("Station 9", 0, 0, 0, 0)}
+
+
+def test_cleaning_takes_the_first_clock_and_overwrites_a_corrected_station(run):
+    logged = trip(1, duration_text="2 days 00:75:30.9 or 00:01:00", origin=station(7, name="Station 1"))
+    tables = {"trips": [logged], "station_fixes": [correction(station(1))]}
+    assert run("clean_trips", tables) == {(*trip(1, duration_text="00:75:30").values(), date(2018, 3, 5), 75.5, 2)}
+
+
+def test_a_route_that_passes_alone_can_fail_among_others(run):
+    quick = [trip(n, seconds=900, dest=station(2 if n < 20 else 3)) for n in range(34)]
+    rows = sorted(run("route_slow_share_discoveries", {"trips": [*quick, trip(99, seconds=901, dest=station(4))]}))
+    assert rows == [
+        pytest.approx((1, 2, 20, 0, 0.8**20, 3 * 0.8**20, True)),
+        pytest.approx((1, 3, 14, 0, 0.8**14, 1.5 * 0.8**14, False)),
+        pytest.approx((1, 4, 1, 1, 1.0, 1.0, False)),
+    ]
+
+
+def test_each_sign_up_file_is_read_by_its_own_header(run):
+    lines = file_lines("s_2016_o3.csv", ['age,"user_id",note,signup', ' 31 ,7,"a, ""b""",03/04/2016', "1,2"])
+    lines += file_lines("s_2017.csv", ["user_id,sex,age", "8,f,30.5", "", "NA,NA,40"])
+    assert run("signup_files_ingest", {"signup_csv_lines": lines + lines}) == {
+        ("s_2016_o3.csv", 2, 2016, 7, None, 31, datetime(2016, 4, 3)),
+        ("s_2017.csv", 2, 2017, 8, "f", None, None),
+        ("s_2017.csv", 4, 2017, None, None, 40, None),
+    }
+
+
+def test_an_unreadable_value_becomes_null_and_a_broken_line_is_set_aside(run):
+    delivered = trip(0, origin_lat="1,5", dest_address='Gate "B", north')
+    lines = file_lines("a.csv", ["header", csv_line(delivered), csv_line(delivered) + ",extra", ""])
+    _, *values = (delivered | {"origin_lat": None}).values()
+    assert run("trip_csv_ingest", {"trip_csv_lines": lines + lines}) == {("a.csv", *values)}
