@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tripstats.llm import jobs
 from tripstats.llm.frames import restore, set_aside
 from tripstats.llm.mixing import cyclic_weights, mix_sources
-from tripstats.llm.packing import pack_pieces
 from tripstats.llm.quality import keep_good_documents
 from tripstats.llm.simhash import drop_near_duplicates
 from tripstats.llm.surrogates import replace_personal_data
@@ -44,7 +43,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place in a sequence. A row that was doubled is packed twice."""
-    return pack_pieces(jobs.checked_pieces(docs), jobs.SEQUENCE_LENGTH)
+    return jobs.packed_with_ids(jobs.checked_pieces(docs))
 
 
 STAGES = [

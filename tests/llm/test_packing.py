@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import assert_clashing_columns_kept, prose, sample_rows, with_clashing_columns
 from tests.support.compare import rows_of
 from tripstats.llm.jobs import TOKENIZER_NAME, packed_pieces
-from tripstats.llm.packing import assemble_sequences, least_slack_patterns, pack_pieces
+from tripstats.llm.packing import assemble_sequences, least_slack_patterns, pack_pieces, packs_whole
 from tripstats.llm.tokens import token_pieces
 
 PIECES = "doc_id long, start long, length long"
@@ -52,10 +52,10 @@ def test_each_window_is_as_full_as_any_subset_with_the_longest_piece(lengths):
     assert not left
 
 
-def test_sample_is_packed_whole_with_next_to_no_padding(spark, sample_dir):
-    docs = sample_rows(sample_dir, "documents")
+def assert_packed_with_next_to_no_padding(spark, data_dir):
+    docs = sample_rows(data_dir, "documents")
     ids = dict(zip((doc["doc_id"] for doc in docs), plain_ids([doc["text"] for doc in docs])))
-    result = packed_pieces(spark, sample_dir)
+    result = packed_pieces(spark, data_dir)
     assert {kind for _, kind in result.dtypes} == {"bigint"}
     rows, reached = rows_of(result), dict.fromkeys(ids, 0)
     for row in sorted(rows, key=lambda row: row["start"]):
@@ -68,6 +68,30 @@ def test_sample_is_packed_whole_with_next_to_no_padding(spark, sample_dir):
     assert max(lengths) <= 4096 and len(lengths) <= math.ceil(sum(lengths) / 4096) + 1
 
 
+def test_sample_is_packed_whole_with_next_to_no_padding(spark, sample_dir):
+    assert_packed_with_next_to_no_padding(spark, sample_dir)
+
+
+def test_copies_of_just_over_half_a_window_leave_next_to_no_padding(spark, documents, tmp_path):
+    text = " ".join(str(number) for number in range(100, 800))
+    assert len(plain_ids([text])[0]) == 2101
+    documents([*((n, text) for n in range(40)), (40, prose(1, 3000))]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_packed_with_next_to_no_padding(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("max_surplus, sequences, cut", [(1.0, 60, set()), (0.1, 52, {6}), (0.0, 50, {6, 9})])
+def test_only_the_loosest_windows_are_given_up(frame, max_surplus, sequences, cut):
+    pieces = [*((length, 100, length) for length in [10, 9, 6] * 20), (None, None, None), (0, 0, 0)]
+    table = with_clashing_columns(frame(pieces, PIECES))
+    rows = rows_of(pack_pieces(table, 10, max_surplus))
+    placed = [row for row in rows if row["sequence_id"] is not None]
+    lengths = sequence_lengths(placed)
+    assert (len(lengths), sum(lengths), max(lengths), len(rows) - len(placed)) == (sequences, 500, 10, 2)
+    assert {row["doc_id"] for row in placed if row["start"] > 100} == cut
+    assert packs_whole(table, 10, max_surplus) == (not cut)
+    assert_clashing_columns_kept(rows)
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_odd_texts_come_back_whole_from_their_sequences(documents, name):
     texts = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripstats.llm.digests import digests, fit_precedence
 from tripstats.llm.embedding_dedup import embedding_groups
 from tripstats.llm.mixing import cyclic_weights, plan_mix, word_count
-from tripstats.llm.packing import pack_pieces
+from tripstats.llm.packing import pack_pieces, packs_whole
 from tripstats.llm.passages import remove_repeated_passages
 from tripstats.llm.quality import QualityModel, fit_quality_model, score_quality
 from tripstats.llm.sharding import assign_shards, links_within_groups
@@ -27,6 +27,7 @@ SIMHASH = {"shingle_words": 3, "max_distance": 2}
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
+PACKING = {"capacity": SEQUENCE_LENGTH, "max_surplus": 0.01}
 URL_RULES = (
     ("com", "/", ALLOW),
     ("example.com", "/en/", BLOCK),
@@ -99,9 +100,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids.
+
+    The ids themselves are not stored or shuffled, unless pieces have to be cut and so need new checksums.
+    """
     pieces = checked_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    return pack_pieces(pieces.drop("token_ids"), SEQUENCE_LENGTH)
+    without_ids = materialize(pieces.drop("token_ids"))
+    if packs_whole(without_ids, **PACKING):
+        return pack_pieces(without_ids, **PACKING)
+    return packed_with_ids(pieces).drop("token_ids")
 
 
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +142,10 @@ def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     )
 
 
+def packed_with_ids(pieces: DataFrame) -> DataFrame:
+    """The pieces, with their ids and checksums, in at most 1% more sequences than their tokens need."""
+    return pack_pieces(pieces, **PACKING).withColumn("ids_crc32", F.crc32("token_ids"))
+
+
 def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))

@@ -2,9 +2,14 @@
 
 Pieces of equal length are interchangeable, so the plan is made from the histogram of lengths, which has at most
 ``capacity`` rows however large the corpus is. A piece's rank among those of its length then gives its place.
+
+Whole pieces can't always fill the windows: think of many copies of a text of just over half a window. The loosest
+windows can then be given up, and their pieces laid end to end and cut where a window ends.
 """
 
+import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -14,32 +19,41 @@ from pyspark.sql import functions as F
 from tripstats.llm.frames import numbered_by_hash, restore, set_aside
 from tripstats.storage.workspace import materialize
 
+_ID_BYTES = 4
 _PLAN_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
+# The counts by length that fill a window, and how many windows are filled that way.
+Pattern = tuple[dict[int, int], int]
+
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, max_surplus: float = math.inf) -> DataFrame:
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there, from 0 without gaps.
 
-    ``pieces`` has ``doc_id``, ``start`` and ``length``, as from ``token_pieces``. Pieces are not cut again, and
-    repeated ones each get a place. A piece with a null or non-positive length gets nulls; one beyond ``capacity`` is an
-    error. The pieces are staged and shuffled once, so drop the columns that you don't need first.
+    ``pieces`` has ``doc_id``, ``start`` and ``length``, as from ``token_pieces``. Repeated pieces each get a place. A
+    piece with a null or non-positive length gets nulls; one beyond ``capacity`` is an error. The pieces are staged and
+    shuffled once, so drop the columns that you don't need first.
+
+    The sequences outnumber the fewest that could hold all tokens by at most the share ``max_surplus``. To achieve that,
+    a piece may be cut into two rows, each with its own ``start``, ``length`` and, if that column is there,
+    ``token_ids``. By default none is cut.
     """
     length = F.greatest(F.col("length").cast("long"), F.lit(0))
     rows = materialize(set_aside(pieces, doc_id="doc_id", start="start", length=length))
-    bounded = F.least("length", F.lit(capacity + 1))
-    histogram = dict(rows.filter("length > 0").groupBy(bounded).count().collect())
-    if capacity + 1 in histogram:
-        raise ValueError(f"{histogram[capacity + 1]} pieces are longer than {capacity}")
-    plan = rows.sparkSession.createDataFrame(_plan(histogram, capacity)).withColumnRenamed("length", "planned")
+    patterns, loose = _tight_patterns(_histogram(rows, capacity), capacity, max_surplus)
+    plan = rows.sparkSession.createDataFrame(_plan([*patterns, (loose, 1)])).withColumnRenamed("length", "planned")
     ranked = numbered_by_hash(rows, ["length"], ["doc_id", "start"], "rank")
     in_pattern = F.expr("length = planned AND first_rank <= rank AND rank < end_rank")
     placed = ranked.join(F.broadcast(plan), in_pattern, "left")
-    return restore(
-        placed,
-        pieces,
-        sequence_id=F.expr("first_sequence + (rank - first_rank) DIV per_sequence"),
-        offset=F.expr("first_offset + (rank - first_rank) % per_sequence * length"),
-    )
+    # The loose pieces are planned as one overlong window, which runs on into the following sequences.
+    placed = placed.withColumn("place", F.expr("first_offset + (rank - first_rank) % per_sequence * length"))
+    sequence_id = F.expr(f"first_sequence + (rank - first_rank) DIV per_sequence + place DIV {capacity}")
+    packed = restore(placed, pieces, sequence_id=sequence_id, offset=F.col("place") % capacity)
+    return _cut_overhangs(packed, capacity) if loose else packed
+
+
+def packs_whole(pieces: DataFrame, capacity: int, max_surplus: float) -> bool:
+    """Whether ``pack_pieces`` leaves every piece uncut. Only ``length`` is read."""
+    return not _tight_patterns(_histogram(pieces, capacity), capacity, max_surplus)[1]
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -53,7 +67,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def least_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
+def least_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
     """Ways to fill a window, as counts by length, each with how often to repeat it; together they use every piece.
 
     A window takes the longest piece that is left, since long pieces are the hardest to place, and then the remaining
@@ -99,14 +113,58 @@ def _fullest(left: Mapping[int, int], lengths: list[int], room: int) -> dict[int
     return counts
 
 
-def _plan(histogram: Mapping[int, int], capacity: int) -> pa.Table:
+def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    bounded = F.least("length", F.lit(capacity + 1))
+    histogram = dict(pieces.filter("length > 0").groupBy(bounded).count().collect())
+    if capacity + 1 in histogram:
+        raise ValueError(f"{histogram[capacity + 1]} pieces are longer than {capacity}")
+    return histogram
+
+
+def _tokens(counts: Mapping[int, int]) -> int:
+    return sum(length * count for length, count in counts.items())
+
+
+def _tight_patterns(histogram: Mapping[int, int], capacity: int, max_surplus: float) -> tuple[list[Pattern], Counter]:
+    """The patterns to keep, and the pieces by length of the loosest ones, which are given up to save windows."""
+    if max_surplus < 0:
+        raise ValueError("max_surplus must not be negative")
+    patterns = sorted(least_slack_patterns(histogram, capacity), key=lambda pattern: -_tokens(pattern[0]))
+    allowed = (1 + max_surplus) * math.ceil(_tokens(histogram) / capacity)
+    windows, loose = sum(repeats for _, repeats in patterns), Counter()
+    while windows + math.ceil(_tokens(loose) / capacity) > allowed:
+        counts, repeats = patterns.pop()
+        windows -= repeats
+        loose.update({length: count * repeats for length, count in counts.items()})
+    return patterns, loose
+
+
+def _cut_overhangs(packed: DataFrame, capacity: int) -> DataFrame:
+    """Move the part of a piece that lies beyond its sequence's end to the start of the next one."""
+    changing = [name for name in ("start", "length", "sequence_id", "offset", "token_ids") if name in packed.columns]
+    room, skipped = capacity - F.col("offset"), F.col("skipped")
+    overhangs, moved = F.col("length") > room, skipped > 0
+    parts = F.when(overhangs, F.array(F.lit(0), room)).otherwise(F.array(F.lit(0)))
+    rows = set_aside(packed, **{name: name for name in changing}).withColumn("skipped", F.explode(parts))
+    length = F.when(overhangs & ~moved, room).otherwise(F.col("length") - skipped)
+    values = {
+        "start": F.col("start") + skipped,
+        "length": length,
+        "sequence_id": F.col("sequence_id") + moved.cast("int"),
+        "offset": (F.col("offset") + skipped) % capacity,
+        "token_ids": F.substring("token_ids", _ID_BYTES * skipped + 1, _ID_BYTES * length),
+    }
+    return restore(rows, packed, **{name: values[name].cast(packed.schema[name].dataType) for name in changing})
+
+
+def _plan(patterns: list[Pattern]) -> pa.Table:
     """For each length of each pattern, the ranks that go there.
 
     A pattern at least halves what is left of some length, and leaves less than ``capacity`` of it. So there are at most
     ``capacity * (log2(capacity) + 1)`` patterns, and in practice about one per length.
     """
-    rows, used, sequence = [], dict.fromkeys(histogram, 0), 0
-    for pattern, repeats in least_slack_patterns(histogram, capacity):
+    rows, used, sequence = [], Counter(), 0
+    for pattern, repeats in patterns:
         offset = 0
         for length, count in sorted(pattern.items(), reverse=True):
             rows.append((length, used[length], used[length] + repeats * count, count, sequence, offset))
