@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
+from tripstats.llm import embedding_dedup
 from tripstats.llm.embedding_dedup import MultiIndex, embedding_groups, nearest_cells
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -61,6 +62,29 @@ def test_a_crowd_with_billions_of_pairs_is_one_group(spark):
     assert groups.collect() == [(99_999, 0, 100_000)]
 
 
+def test_several_crowds_in_one_cell_are_counted_exactly_without_comparing_their_members(frame, monkeypatch):
+    rng = np.random.default_rng(3)
+    # The first two crowds lie just the linking angle apart, so some of their members link and others don't.
+    centres = np.array([[1, 0, 0, 0], [0.93, math.sqrt(1 - 0.93**2), 0, 0], [0, 0, 1, 0]])
+    crowds = np.repeat(centres, [150, 25, 70], axis=0) + 0.01 * rng.standard_normal((245, 4))
+    vectors = np.vstack([crowds, rng.standard_normal((15, 4))])
+    close = (unit(vectors) @ unit(vectors).T >= 0.93) & ~np.eye(len(vectors), dtype=bool)
+    groups = smallest_reachable(range(len(vectors)), list(zip(*np.nonzero(close))))
+    compare, left_over = embedding_dedup._compare, []
+
+    def count_and_compare(rows, *options):
+        left_over.append(rows.filter("zone = 'open'").count())
+        return compare(rows, *options)
+
+    one_cell = MultiIndex(np.zeros((1, 2)), np.zeros((1, 2)), 0.0)
+    monkeypatch.setattr(embedding_dedup, "_fit_index", lambda *_: one_cell)
+    monkeypatch.setattr(embedding_dedup, "_compare", count_and_compare)
+    rows = frame([(n, list(vector), 0) for n, vector in enumerate(vectors)], VECTORS)
+    found = sorted(map(tuple, embedding_groups(rows, tile_size=20).collect()))
+    assert found == [(n, close[n].sum(), group, n == group) for n, group in groups.items()]
+    assert left_over[0] <= 15
+
+
 def test_odd_vectors_get_defined_results(frame):
     cases = [
         ((1, [1.0, 0.0], 0), (4, 1, True)),

@@ -5,7 +5,8 @@ It visits further cells in order of distance, up to a margin that is calibrated
 exactly with the vectors that live there. Of two cells only the lower visits the higher, so a pair is counted once.
 
 A crowd of near copies would fill one cell with a quadratic number of pairs. Vectors within half the linking angle of
-the crowd's centre are all linked to each other, so those links are counted without being computed.
+the crowd's centre are all linked to each other, so those links are counted without being computed. A cell's large
+crowds are taken out in this way one after the other, and what is left of it is compared.
 """
 
 import math
@@ -34,6 +35,8 @@ _ROWS_AT_ONCE = 1024
 # A tile holds this many times more visitors than residents.
 _VISITORS_PER_RESIDENT = 8
 _CROWD_SAMPLE = 128
+# A cell is searched for another crowd only after a core of this size against the rest, so it shrinks with every pass.
+_LEAST_CORE_SHARE = 1 / 8
 # Bounds on angles keep this distance, in radians, from what rounding could change.
 _ANGLE_SAFETY = 1e-6
 _CELL = ["label", "length", "cell"]
@@ -227,22 +230,34 @@ def _search(visits: DataFrame, threshold: float, tile_size: int) -> DataFrame:
         roles = F.lit(name).alias("zone"), holds.alias("holds"), seeks.alias("seeks")
         return rows.select(*_CELL, "node", "copies", "embedding", *roles)
 
-    resident, everyone = F.col("resident"), F.lit(True)
-    crowded = materialize(visits.filter(resident).groupBy(*_CELL).count().filter(F.col("count") > tile_size))
-    if crowded.isEmpty():
-        return _compare(zone(visits, "open", resident, everyone), threshold, tile_size)
+    def in_cells(rows: DataFrame, cells: DataFrame, how: str) -> DataFrame:
+        return join_lookup(rows, cells, _CELL, how, spread_by=["node"])
 
+    resident, everyone = F.col("resident"), F.lit(True)
     # A crowd's core is a clique, and can only link to the rim around it.
-    crowds = _with_angle_to_crowd(join_lookup(visits, crowded, _CELL, "inner", spread_by=["node"]), threshold)
     core = F.col("angle") < math.acos(threshold) / 2 - _ANGLE_SAFETY
-    near = crowds.filter(F.col("angle") <= 1.5 * math.acos(threshold))
-    zones = [
-        zone(join_lookup(visits, crowded, _CELL, "left_anti", spread_by=["node"]), "open", resident, everyone),
-        zone(crowds.filter(~core), "open", resident, everyone),
-        zone(near.filter(resident | ~core), "rim to core", core, ~core),
-        zone(near.filter(resident != core), "core to rim", ~core, core),
-    ]
-    return _compare(reduce(DataFrame.union, zones), threshold, tile_size).union(_clique_links(crowds.filter(core)))
+    zones, cliques = [], []
+    crowded = materialize(visits.filter(resident).groupBy(*_CELL).count().filter(F.col("count") > tile_size))
+    while not crowded.isEmpty():
+        crowds = _with_angle_to_crowd(in_cells(visits, crowded, "inner"), threshold)
+        near = crowds.filter(F.col("angle") <= 1.5 * math.acos(threshold))
+        zones += [
+            zone(in_cells(visits, crowded, "left_anti"), "open", resident, everyone),
+            zone(near.filter(resident | ~core), f"rim to core {len(cliques)}", core, ~core),
+            zone(near.filter(resident != core), f"core to rim {len(cliques)}", ~core, core),
+        ]
+        cliques.append(_clique_links(crowds.filter(core)))
+        visits, crowded = crowds.filter(~core).drop("angle"), _still_crowded(crowds, core, tile_size)
+    zones.append(zone(visits, "open", resident, everyone))
+    return reduce(DataFrame.union, cliques, _compare(reduce(DataFrame.union, zones), threshold, tile_size))
+
+
+def _still_crowded(crowds: DataFrame, core: Column, tile_size: int) -> DataFrame:
+    """The cells worth searching for a further crowd, with the ``count`` of their residents outside the last core."""
+    cells = crowds.filter("resident").groupBy(*_CELL)
+    cells = cells.agg(F.count_if(core).alias("in_core"), F.count_if(~core).alias("count"))
+    paid_off = F.col("in_core") > F.greatest(F.lit(tile_size), F.col("count") * _LEAST_CORE_SHARE)
+    return materialize(cells.filter(paid_off & (F.col("count") > tile_size)).drop("in_core"))
 
 
 def _with_angle_to_crowd(visits: DataFrame, threshold: float) -> DataFrame:
