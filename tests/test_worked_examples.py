@@ -369,3 +369,39 @@ def test_an_unreadable_value_becomes_null_and_a_broken_line_is_set_aside(run):
     lines = file_lines("a.csv", ["header", csv_line(delivered), csv_line(delivered) + ",extra", ""])
     _, *values = (delivered | {"origin_lat": None}).values()
     assert run("trip_csv_ingest", {"trip_csv_lines": lines + lines}) == {("a.csv", *values)}
+
+
+MONDAY, LATE = datetime(2018, 3, 5, 8), datetime(2018, 2, 28, 23, 55)
+# Trip 2 repeats trip 1. Trip 3 arrives late and is the only slow one. Trip 4, by a registered rider, is incomplete.
+STREAMED = {
+    "trips": [trip(1), trip(2), trip(3, LATE, 1200), trip(4, user_id=2, duration_text=None, origin_id=None)],
+    "registrations": [registration(1, 2, 30)],
+    "route_responses": [response(1, station(1), station(2), answer(2000))],
+}
+STREAM_RESULTS = {
+    "stream_clean_trips": [
+        (1, LATE, LATE.date(), 1, 2, 20.0),
+        (1, MONDAY, MONDAY.date(), 1, 2, 10.0),
+        (2, MONDAY, MONDAY.date(), None, 2, None),
+    ],
+    "stream_daily_trip_counts": [(LATE.date(), 1), (MONDAY.date(), 3)],
+    "stream_missing_monitor": [("2018-02", "Station 1", 1, 0, 0, 1.0), ("2018-03", "Station 1", 3, 1, 1, 0.5)],
+    "stream_route_slow_share": [pytest.approx((1, 2, 3, 1, 1 / 3, 0.8**3 + 3 * 0.2 * 0.8**2))],
+    "stream_rider_speed": [pytest.approx((1, 3, 6.0, 9.0, 9.0))],
+    "stream_unregistered_riders": [(1, 3, LATE, MONDAY)],
+}
+
+
+@pytest.mark.parametrize("stream", STREAM_RESULTS)
+def test_a_stream_takes_in_repeated_late_and_incomplete_trips(run, stream):
+    assert sorted(run(stream, STREAMED)) == STREAM_RESULTS[stream]
+
+
+def test_only_one_way_pairs_of_known_stations_get_a_distance(run):
+    # A degree along a meridian is 6,371 km times pi over 180.
+    south, north = station(1, lat=10.0, lon=20.0), station(2, lat=11.0, lon=20.0)
+    ends = [(south, north), (south, north), (south, south), (south, station(3, lat=None))]
+    trips = [trip(n, origin=origin, dest=dest) for n, (origin, dest) in enumerate(ends)]
+    assert list(run("resolve_route_distances", {"trips": trips})) == [
+        pytest.approx((1, 10.0, 20.0, 2, 11.0, 20.0, 2, 111_194.93))
+    ]
