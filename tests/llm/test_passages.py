@@ -31,6 +31,30 @@ def assert_cut_exactly_where_due(originals, rows):
             assert np.convolve([run in source for run in runs(cut, 5)], np.ones(46), "valid").max() >= 41
 
 
+def changed(text, places, mark):
+    return " ".join(f"{mark}{place}" if place in places else word for place, word in enumerate(text.split()))
+
+
+def near_repeats_left(texts, rows):
+    """By brute force, the uncut words in 50-word passages that resemble an earlier one and share both ends with it."""
+    earlier, due, left = [], 0, []
+    for row in sorted(rows, key=lambda row: row["doc_id"]):
+        text = texts[row["doc_id"]]
+        shingles, words = runs(text, 5), set()
+        passages = [set(shingles[start : start + 46]) for start in range(len(shingles) - 45)]
+        for start, ours in enumerate(passages):
+            ends = {shingles[start], shingles[start + 45]}
+            if any(ends <= theirs and len(ours & theirs) / len(ours | theirs) >= 0.8 for theirs in earlier):
+                words.update(range(start, start + 50))
+        due += len(words)
+        for span in row["spans"]:
+            words -= set(range(*(len(text.encode()[: span[edge]].split()) for edge in ("start", "end"))))
+        left += [(row["doc_id"], word) for word in sorted(words)]
+        earlier += passages
+    assert due
+    return left
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 6), max_size=30), st.integers(1, 8))
 def test_compact_windows_hold_every_long_enough_run_once_under_its_least_hash(values, width):
@@ -96,5 +120,15 @@ def test_texts_shuffled_from_a_few_shared_sentences(documents):
     assert_cut_exactly_where_due(texts, rows_of(remove_repeated_passages(documents(list(texts.items())))))
 
 
+def test_close_passages_are_cut_from_a_copy_that_is_not_close_as_a_whole(documents):
+    rng, texts = random.Random(9), {}
+    for n, places in enumerate([range(15, 400, 30), *(rng.sample(range(400), 12) for _ in range(8))]):
+        texts[2 * n] = prose(400 + n, 400)
+        texts[2 * n + 1] = changed(texts[2 * n], places, "x")
+    rows = rows_of(remove_repeated_passages(documents(list(texts.items()))))
+    assert near_repeats_left(texts, rows) == []
+    assert_cut_exactly_where_due(texts, rows)
+
+
 def test_no_documents_give_no_rows(documents):
     assert remove_repeated_passages(documents([])).collect() == []

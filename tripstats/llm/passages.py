@@ -5,7 +5,7 @@
 2. Every window is matched with the first window in the corpus that has the same min-hash, and with no other, so a
    passage in a million documents costs a million matches.
 3. The matched windows of a pair of documents are joined as intervals. Where those of enough hash functions overlap,
-   the two passages are fetched and their Jaccard similarity is verified.
+   the two passages are fetched and their Jaccard similarity is verified: as a whole, or else passage by passage.
 4. The first holders of a passage's min-hashes can be documents that share only scraps of it. What is left of such
    passages is compared by exact fingerprints, so no exact repeat is missed.
 """
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripstats.llm.arrays import Words, mix, run_hashes, split_words, text_slices
+from tripstats.llm.arrays import Words, mix, ranges, run_hashes, split_words, text_slices
 from tripstats.llm.frames import join_per_document, limit_arrow_batches, restore, set_aside
 from tripstats.operators.joins import join_lookup
 from tripstats.storage.workspace import Scratch, materialize
@@ -45,6 +45,11 @@ class _Settings(NamedTuple):
         """The shingles in a shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def enough(self) -> int:
+        """The shingles that two shortest passages must share to reach the similarity."""
+        return math.ceil(2 * self.width * self.similarity / (1 + self.similarity) - 1e-9)
+
 
 def repeated_passages(
     docs: DataFrame,
@@ -269,23 +274,64 @@ def _similar_runs(
 ) -> Iterator[tuple[int, int, int, float]]:
     """The runs of the first text's words, within each candidate, that resemble a run in that candidate's original."""
     shingles = run_hashes(words.hashes, settings.shingle_words)
-    width, overhang = settings.width, settings.shingle_words - 1
+    overhang = settings.shingle_words - 1
     bounds = np.searchsorted(words.starts, words.text_starts)
-    # Two passages of equal length reach the similarity if they share this many shingles.
-    enough = math.ceil(2 * width * settings.similarity / (1 + settings.similarity) - 1e-9)
     for number, pair in enumerate(pairs, start=1):
         first, stop = np.searchsorted(starts, (pair["start"], pair["end"]))
         ours, theirs = shingles[first : stop - overhang], shingles[bounds[number] : bounds[number + 1] - overhang]
-        shared = _among(ours, theirs)
-        for low, high in _covered_by(_moving_sums(shared, width) >= enough, width):
-            low, high = low + np.flatnonzero(shared[low:high])[[0, -1]] + (0, 1)
-            similarity = _best_jaccard(ours[low:high], theirs)
-            if high - low >= width and similarity >= settings.similarity:
-                yield first + low, first + high + overhang, pair["source_id"], similarity
-            else:
-                exact = _among(run_hashes(ours[low:high], width), run_hashes(theirs, width))
-                for begin, end in _covered_by(exact, width):
-                    yield first + low + begin, first + low + end + overhang, pair["source_id"], 1.0
+        for low, high, similarity in _resembling(ours, theirs, settings):
+            yield first + low, first + high + overhang, pair["source_id"], similarity
+
+
+def _resembling(ours: np.ndarray, theirs: np.ndarray, settings: _Settings) -> Iterator[tuple[int, int, float]]:
+    """Our runs of shingles that resemble one of theirs: whole stretches, or else the shortest passages in those."""
+    shared = _among(ours, theirs)
+    for low, high in _stretches(shared, settings):
+        if (similarity := _best_jaccard(ours[low:high], theirs)) >= settings.similarity:
+            yield low, high, similarity
+        else:
+            places = low + np.flatnonzero(_moving_sums(shared[low:high], settings.width) >= settings.enough)
+            yield from _similar_passages(ours, theirs, places, settings)
+
+
+def _stretches(shared: np.ndarray, settings: _Settings) -> Iterator[tuple[int, int]]:
+    """What the passages with enough shared shingles cover, from one such shingle to another, if it is long enough."""
+    for low, high in _covered_by(_moving_sums(shared, settings.width) >= settings.enough, settings.width):
+        low, high = low + np.flatnonzero(shared[low:high])[[0, -1]] + (0, 1)
+        if high - low >= settings.width:
+            yield low, high
+
+
+def _similar_passages(
+    ours: np.ndarray, theirs: np.ndarray, places: np.ndarray, settings: _Settings
+) -> Iterator[tuple[int, int, float]]:
+    """Of the shortest passages at ``places`` that resemble one of theirs, enough to cover them all."""
+    width, order = settings.width, np.argsort(theirs, kind="stable")
+    ranked = theirs[order]
+    # A shingle counts in their passages that start from ``since`` up to its own place: those that don't have it before.
+    since = np.maximum(order - width + 1, 0)
+    since[1:] = np.where(ranked[1:] == ranked[:-1], np.maximum(since[1:], order[:-1] + 1), since[1:])
+    passages = np.arange(theirs.size - width + 1)
+    sizes = np.searchsorted(np.sort(since), passages, "right") - passages
+
+    def best_similarity(place: int) -> float:
+        own = np.unique(ours[place : place + width])
+        first = np.searchsorted(ranked, own)
+        hits = ranges(first, np.searchsorted(ranked, own, "right") - first)
+        begins, ends = np.sort(since[hits]), np.sort(order[hits])
+        near = passages[begins[0] : ends[-1] + 1]
+        both = np.searchsorted(begins, near, "right") - np.searchsorted(ends, near)
+        return (both / (own.size + sizes[near] - both)).max()
+
+    # The furthest passage that joins on to the last one is tried first. If it holds, those between add nothing.
+    waiting, untried, reached = places.tolist()[::-1], [], 0
+    while waiting or untried:
+        while waiting and (waiting[-1] <= reached or not untried):
+            untried.append(waiting.pop())
+        place = untried.pop()
+        if (similarity := best_similarity(place)) >= settings.similarity:
+            untried, reached = [], place + width
+            yield place, reached, similarity
 
 
 def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
