@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -130,5 +131,19 @@ def test_close_passages_are_cut_from_a_copy_that_is_not_close_as_a_whole(documen
     assert_cut_exactly_where_due(texts, rows)
 
 
+@pytest.mark.parametrize("tile_windows", [None, 1])
+def test_a_near_repeat_is_found_behind_a_first_holder_with_an_older_wording(documents, monkeypatch, tile_windows):
+    if tile_windows:
+        monkeypatch.setattr("tripstats.llm.passages._TILE_WINDOWS", tile_windows)
+    texts = {}
+    for n in range(0, 60, 3):
+        texts[n] = prose(500 + n, 80)
+        texts[n + 1] = changed(texts[n], (20, 58), f"b{n}x")
+        texts[n + 2] = changed(texts[n + 1], (40,), f"c{n}x")
+    rows = rows_of(remove_repeated_passages(documents(list(texts.items()))))
+    assert near_repeats_left(texts, rows) == []
+    assert_cut_exactly_where_due(texts, rows)
+
+
 def test_no_documents_give_no_rows(documents):
     assert remove_repeated_passages(documents([])).collect() == []

@@ -2,17 +2,20 @@
 
 1. For each of a few hash functions, a document's shingle hashes form a Cartesian tree. A node that is wide enough is a
    compact window: it stands for all the passages whose min-hash is that node's hash.
-2. Every window is matched with the first window in the corpus that has the same min-hash, and with no other, so a
-   passage in a million documents costs a million matches.
+2. Every window is matched with the first window in the corpus that has the same min-hash, so a passage in a million
+   documents costs a million matches.
 3. The matched windows of a pair of documents are joined as intervals. Where those of enough hash functions overlap,
    the two passages are fetched and their Jaccard similarity is verified: as a whole, or else passage by passage.
-4. The first holders of a passage's min-hashes can be documents that share only scraps of it. What is left of such
-   passages is compared by exact fingerprints, so no exact repeat is missed.
+4. The first holder of a min-hash can share only scraps of a passage, or an older wording. Each window that is left with
+   such a passage is compared with all the earlier holders of its min-hash, equal ones merged, in tiles of bounded size.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import lru_cache, reduce
+from itertools import accumulate
+from operator import and_, or_
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +32,9 @@ from tripstats.storage.workspace import Scratch, materialize
 _DOCUMENT = ["doc_id", "variant"]
 _SOURCE = ["source_id", "source_variant"]
 _WINDOWS = "signature long, doc_id long, variant int, start int, last_start int, end int"
-_FINDINGS = "doc_id long, variant int, start int, end int, source_id long, similarity double, fingerprint long"
+_FINDINGS = "doc_id long, variant int, start int, end int, source_id long, similarity double"
+# A tile has about this many windows and as many holders at most. It bounds a task's memory, not what is compared.
+_TILE_WINDOWS = 4096
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,8 +69,8 @@ def repeated_passages(
     One row per passage: ``doc_id``, ``variant`` (a hash of its text), ``start`` and ``end`` in UTF-8 bytes, and the
     ``source_id`` and shingle ``similarity`` of its match. Overlapping passages are merged and keep the longest's match.
 
-    An exact repeat is left in at most one of the documents that hold it. A near repeat is compared if ``min_shared``
-    of ``hashes`` min-hashes agree with its first holder: by default 97 times in 100 at the least length and similarity.
+    An exact repeat is left in at most one of the documents that hold it. A near repeat is compared with any earlier
+    passage that has ``min_shared`` of its ``hashes`` min-hashes: by default 97 times in 100 at the least similarity.
     Repeats within a document, or among rows that share an id, don't count. Rows with a null id or text take no part.
     """
     if not (1 <= shingle_words <= min_words and 1 <= min_shared <= hashes and 0 < similarity <= 1):
@@ -74,11 +79,15 @@ def repeated_passages(
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(*(value.alias(name) for name, value in _keyed_text().items())).dropna()
     with Scratch() as scratch, _shuffles_dropped_when_done(docs.sparkSession):
-        matches = _matched_windows(texts, settings)
+        windows = _shared_windows(texts, settings)
+        matches = windows.filter("doc_id > source_id").drop("signature")
         candidates, unsure = materialize(_candidates(matches, settings)), materialize(_unsure(matches, settings))
-        scratch.release(matches)
-        findings = materialize(_verified(texts, candidates, unsure, settings))
-        return scratch.keep(_merged(findings.filter("source_id IS NOT NULL").unionByName(_exact_repeats(findings))))
+        with Scratch() as step:
+            findings = step.keep(_verified(texts, candidates, unsure, settings))
+        excerpts = _open_excerpts(texts, windows, findings.filter("source_id IS NULL"))
+        scratch.release(windows, candidates, unsure)
+        further = _further_repeats(excerpts, settings)
+        return scratch.keep(_merged(findings.filter("source_id IS NOT NULL").unionByName(further)))
 
 
 def remove_repeated_passages(docs: DataFrame, **options: object) -> DataFrame:
@@ -126,7 +135,7 @@ def _keyed_text() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "variant": F.hash("text"), "text": F.col("text").cast("binary")}
 
 
-def _bytes_of(text: str, start: Column, end: Column) -> Column:
+def _bytes_of(text: str | Column, start: Column, end: Column) -> Column:
     return F.substring(text, start + 1, end - start)
 
 
@@ -159,8 +168,8 @@ def _windows_of(batch: pa.RecordBatch, settings: _Settings) -> Iterator[pa.Recor
             yield pa.record_batch(columns, ["signature", *_DOCUMENT, "start", "last_start", "end"])
 
 
-def _matched_windows(texts: DataFrame, settings: _Settings) -> DataFrame:
-    """The windows of the min-hashes that several documents have, but for the first of each, which is their source."""
+def _shared_windows(texts: DataFrame, settings: _Settings) -> DataFrame:
+    """The windows of the min-hashes that several documents have, each with the first of them as its source."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,9 +182,8 @@ def _matched_windows(texts: DataFrame, settings: _Settings) -> DataFrame:
         )
         holders = holders.filter(F.col("last_id") > F.col("first.doc_id")).select("signature", "first.*")
         holders = holders.toDF("signature", *_SOURCE, "source_start", "source_end")
-        matches = join_lookup(windows, materialize(holders), ["signature"], "inner", spread_by=["doc_id", "start"])
-        later = matches.filter("doc_id > source_id OR variant > source_variant OR start > source_start")
-        return scratch.keep(later.drop("signature"))
+        shared = join_lookup(windows, materialize(holders), ["signature"], "inner", spread_by=["doc_id", "start"])
+        return scratch.keep(shared)
 
 
 def _swept(windows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
@@ -204,11 +212,8 @@ def _candidates(matches: DataFrame, settings: _Settings) -> DataFrame:
 
 
 def _unsure(matches: DataFrame, settings: _Settings) -> DataFrame:
-    """Per document, the ``edges`` of the ranges in which passages start that later documents can't be matched with.
-
-    Those are the passages that hold too few of their min-hashes first.
-    """
-    needed = settings.hashes - settings.min_shared + 1
+    """Per document, the ``edges`` of the ranges in which passages start that have enough min-hashes of earlier ones."""
+    needed = settings.min_shared
     swept, _ = _swept(matches, _DOCUMENT)
     crossings = swept.filter((F.col("depth") >= needed) != (F.col("depth") - F.col("step") >= needed))
     return crossings.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("at")).alias("edges"))
@@ -222,7 +227,7 @@ def _with_islands(intervals: DataFrame, along: WindowSpec, start: str, end: str)
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, unsure: DataFrame, settings: _Settings) -> DataFrame:
-    """The verified passages, and a row with a ``fingerprint`` for each unsure passage that they don't cover."""
+    """The verified passages, and without a source, each range of starts of unsure passages that they don't cover."""
     wanted = candidates.groupBy(*_SOURCE).agg(F.min("source_start"), F.max("source_end")).toDF(*_DOCUMENT, "from", "to")
     excerpts = join_per_document(texts, wanted, _DOCUMENT, "inner")
     excerpts = excerpts.select(*_DOCUMENT, "from", _bytes_of("text", F.col("from"), F.col("to")).alias("excerpt"))
@@ -240,33 +245,29 @@ def _verified(texts: DataFrame, candidates: DataFrame, unsure: DataFrame, settin
 
 
 def _findings(batch: pa.RecordBatch, settings: _Settings) -> Iterator[pa.RecordBatch]:
-    verified, left_over = [], []
-    for row, doc in enumerate(batch.to_pylist()):
+    found = []
+    for doc in batch.to_pylist():
+        key = doc["doc_id"], doc["variant"]
         words = split_words([doc["text"], *(pair["original"] for pair in doc["pairs"])])
         count = np.searchsorted(words.owners, 1)
         starts, ends = words.starts[:count] - words.text_starts[0], words.ends[:count] - words.text_starts[0]
         covered = np.zeros(count, bool)
         for first, stop, source_id, similarity in _similar_runs(words, starts, doc["pairs"], settings):
             covered[first:stop] = True
-            verified.append((row, starts[first], ends[stop - 1], source_id, similarity))
+            found.append((*key, starts[first], ends[stop - 1], source_id, similarity))
         uncovered = np.flatnonzero(_moving_sums(covered, settings.min_words) < settings.min_words)
         unsure = uncovered[np.searchsorted(doc["edges"], starts[uncovered], "right") % 2 == 1]
-        if unsure.size:
-            prints = run_hashes(words.hashes[:count], settings.min_words)[unsure].view(np.int64)
-            left_over.append((np.full(unsure.size, row), starts[unsure], ends[unsure + settings.min_words - 1], prints))
+        for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1):
+            if run.size:
+                found.append((*key, starts[run[0]], starts[run[-1]], None, None))
+    yield from _finding_rows(found)
 
-    def rows(row: Sequence[int], *values: Sequence | None) -> pa.RecordBatch:
-        types = {"start": "int32", "end": "int32", "source_id": "int64", "similarity": "double", "fingerprint": "int64"}
-        columns = {name: batch[name].take(np.asarray(row)) for name in _DOCUMENT}
-        for (name, kind), value in zip(types.items(), values):
-            columns[name] = pa.nulls(len(row), kind) if value is None else pa.array(np.asarray(value)).cast(kind)
-        return pa.record_batch(columns)
 
-    if verified:
-        yield rows(*zip(*verified), None)
-    if left_over:
-        row, start, end, fingerprint = map(np.concatenate, zip(*left_over))
-        yield rows(row, start, end, None, None, fingerprint)
+def _finding_rows(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+    if found:
+        kinds = ("int64", "int32", "int32", "int32", "int64", "double")
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*found), kinds)]
+        yield pa.record_batch(columns, [*_DOCUMENT, "start", "end", "source_id", "similarity"])
 
 
 def _similar_runs(
@@ -361,11 +362,121 @@ def _best_jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
     return both / (len(first) + len(second) - both)
 
 
-def _exact_repeats(findings: DataFrame) -> DataFrame:
-    unsure = findings.filter("fingerprint IS NOT NULL").drop("source_id").withColumn("similarity", F.lit(1.0))
-    holders = unsure.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    holders = materialize(holders.filter("last_id > source_id").drop("last_id"))
-    return join_lookup(unsure, holders, ["fingerprint"], "inner", spread_by=["doc_id"]).filter("doc_id > source_id")
+def _open_excerpts(texts: DataFrame, windows: DataFrame, left_over: DataFrame) -> DataFrame:
+    """The ``open`` windows, in which a left-over passage starts, and their min-hashes' earlier holders, with text."""
+    marks = left_over.select(*_DOCUMENT, F.col("start").alias("last_start"), F.col("end").alias("open_until"))
+    rows = windows.select("signature", *_DOCUMENT, "start", "last_start", "end")
+    rows = rows.unionByName(marks, allowMissingColumns=True)
+    reached = F.max("open_until").over(Window.partitionBy(*_DOCUMENT).orderBy("last_start"))
+    rows = rows.withColumn("open", F.coalesce(reached >= F.col("start"), F.lit(False)))
+    with Scratch() as scratch:
+        rows = materialize(rows.filter("signature IS NOT NULL").drop("last_start", "open_until"))
+        asked = rows.groupBy("signature").agg(
+            F.min("doc_id").alias("first_id"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last_id")
+        )
+        asked = materialize(asked.filter("last_id > first_id"))
+        rows = join_lookup(rows, asked, ["signature"], "inner", spread_by=["doc_id", "start"])
+        rows = rows.withColumn("open", F.expr("open AND doc_id > first_id")).filter("open OR doc_id < last_id")
+        listed = rows.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
+        listed = listed.agg(F.collect_set(F.struct("signature", "start", "end", "open")).alias("windows"))
+
+        def cut(text: Column) -> Column:
+            return F.transform("windows", lambda at: at.withField("excerpt", _bytes_of(text, at["start"], at["end"])))
+
+        # As a lambda's variable, the text is copied out of its row once, and not for every window.
+        excerpts = F.inline(F.flatten(F.transform(F.array("text"), cut)))
+        return scratch.keep(join_per_document(texts, listed, _DOCUMENT, "inner").select(*_DOCUMENT, excerpts))
+
+
+def _further_repeats(excerpts: DataFrame, settings: _Settings) -> DataFrame:
+    """The passages of open windows that resemble any earlier holder's. Each window meets each holder in one tile."""
+    holders = materialize(excerpts.groupBy("signature", "excerpt").agg(F.min("doc_id").alias("doc_id")))
+    rows = excerpts.filter("open").unionByName(holders.withColumn("open", F.lit(False)), allowMissingColumns=True)
+    is_open = F.col("open")
+    crowded = rows.groupBy("signature").agg(
+        F.ceil(F.count_if(is_open) / _TILE_WINDOWS).alias("across"),
+        F.ceil(F.count_if(~is_open) / _TILE_WINDOWS).alias("down"),
+    )
+    rows = join_lookup(rows, materialize(crowded.filter("across * down > 1")), ["signature"], spread_by=["doc_id"])
+    for name, dealt in (("across", is_open), ("down", ~is_open)):
+        blocks = F.coalesce(name, F.lit(1))
+        own = F.array(F.pmod(F.xxhash64("doc_id", "start", "excerpt"), blocks))
+        rows = rows.withColumn(name, F.explode(F.when(dealt, own).otherwise(F.sequence(F.lit(0), blocks - 1))))
+    tile = ["signature", "across", "down"]
+    members = F.collect_list(F.struct(*_DOCUMENT, "start", "open", "excerpt")).alias("members")
+    tiles = rows.fillna(0, ["variant", "start"]).repartition(*tile).groupBy(*tile).agg(members).select("members")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _finding_rows([row for tile in batch["members"] for row in _tile_repeats(tile.values, settings)])
+
+    return tiles.mapInArrow(compare, _FINDINGS)
+
+
+def _tile_repeats(tile: pa.StructArray, settings: _Settings) -> Iterator[tuple]:
+    """Compare each open window with the earlier holders, oldest first, until none could add to what is found in it."""
+    ids, variants, offsets, is_open = (np.asarray(tile.field(name)) for name in (*_DOCUMENT, "start", "open"))
+    excerpts, width = tile.field("excerpt").to_pylist(), settings.width
+    words = split_words(excerpts)
+    shingles, overhang = run_hashes(words.hashes, settings.shingle_words), settings.shingle_words - 1
+    bounds = np.searchsorted(words.starts, words.text_starts)
+    firsts, stops = bounds[:-1], bounds[1:] - overhang
+
+    holders = np.array(sorted(np.flatnonzero(~is_open), key=lambda row: (ids[row], excerpts[row])), np.int64)
+    if not holders.size:
+        return
+    lengths = (stops - firsts)[holders]
+    held = shingles[ranges(firsts[holders], lengths)]
+    order = np.argsort(held, kind="stable")
+    held, held_by, holder_ids = held[order], np.repeat(np.arange(holders.size), lengths)[order], ids[holders]
+
+    @lru_cache(maxsize=2**14)
+    def holders_of(shingle: int) -> int:
+        bits, value = np.zeros(holders.size, bool), np.uint64(shingle)
+        bits[held_by[held.searchsorted(value) : held.searchsorted(value, "right")]] = True
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    # What all earlier holders together don't have, no single one has. That settles the windows around a common line.
+    asked = ranges(firsts[is_open], (stops - firsts)[is_open])
+    at = np.minimum(np.searchsorted(held, shingles[asked]), held.size - 1)
+    seen = np.zeros(shingles.size, bool)
+    seen[asked] = (held[at] == shingles[asked]) & (holder_ids[held_by[at]] < ids[words.owners[asked]])
+    likely = np.flatnonzero(_moving_sums(seen, width) >= settings.enough)
+    for row in np.unique(words.owners[likely[likely + width <= stops[words.owners[likely]]]]):
+        ours, known = shingles[firsts[row] : stops[row]], seen[firsts[row] : stops[row]]
+        possible = _moving_sums(known, width) >= settings.enough
+        places = [p for low, high in _stretches(known, settings) for p in range(low, high - width + 1) if possible[p]]
+        if not places:
+            continue
+        having = [holders_of(shingle) if flag else 0 for shingle, flag in zip(ours.tolist(), known.tolist())]
+        untried = _far_enough_apart(having, width) & (1 << int(np.searchsorted(holder_ids, ids[row]))) - 1
+        covered, shift = bytearray(ours.size), offsets[row] - words.text_starts[row]
+        for place in places:
+            if not untried or 0 not in covered[place : place + width]:
+                continue
+            close = _missing_few(untried, having[place : place + width], width - settings.enough)
+            while close and 0 in covered[place : place + width]:
+                oldest = close & -close
+                close, untried, holder = close ^ oldest, untried ^ oldest, holders[oldest.bit_length() - 1]
+                for low, high, similarity in _resembling(ours, shingles[firsts[holder] : stops[holder]], settings):
+                    covered[low:high] = [1] * (high - low)
+                    start, end = words.starts[firsts[row] + low], words.ends[firsts[row] + high + overhang - 1]
+                    yield ids[row], variants[row], start + shift, end + shift, ids[holder], similarity
+
+
+def _far_enough_apart(having: list[int], width: int) -> int:
+    """The holders, as bits, of two shingles that span ``width`` or more, given the holders of each shingle in turn."""
+    return reduce(or_, map(and_, accumulate(having, or_), having[width - 1 :]))
+
+
+def _missing_few(holders: int, having: list[int], most: int) -> int:
+    """Those of the ``holders``, as bits, that lack ``most`` of the shingles or fewer."""
+    within = [holders] * (most + 1)
+    for bits in having:
+        within = [same & bits | fewer for same, fewer in zip(within, [0, *within])]
+        if not within[-1]:
+            break
+    return within[-1]
 
 
 def _merged(passages: DataFrame) -> DataFrame:
