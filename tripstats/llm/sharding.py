@@ -2,11 +2,13 @@
 
 Linked documents start evenly spread. In each pass, a join tells every one of them which shard holds most of its
 neighbours. The wishes to move are summed by pair of shards and priority, and granted from the highest priority down
-while no shard overflows. Documents without links then level the shards. Only those sums are collected; their number
-depends on the number of shards, not of documents.
+while no shard overflows. A group that is then still split, because its leader's shard is full, moves as a whole to one
+with room. Documents without links level the shards. The sums are collected, whose number depends on the number of
+shards, not of documents, and so is one row for each group that is still split.
 """
 
 import heapq
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +37,18 @@ def links_within_groups(docs: DataFrame, group: list[str]) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int, size: ColumnOrName = "size", slack: float = 0.01, passes: int = 8
+    docs: DataFrame,
+    links: DataFrame,
+    shards: int,
+    size: ColumnOrName = "size",
+    slack: float = 0.01,
+    passes: int | None = None,
 ) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` there: from 0 without gaps, in a fixed shuffled order.
 
     ``links`` has two columns of document ids. No move fills a shard beyond ``1 + slack`` times the mean size, so a
-    group that is larger than a shard is split. Propagation ends when nothing moves, or after ``passes``; more passes
-    can only change how many links are cut. The rows are staged once, so pass only the columns that you need.
+    group that is larger than a shard is split. Propagation goes on until no shard admits a move, or swaps no longer
+    help, unless ``passes`` sets a limit. The rows are staged once, so pass only the columns that you need.
 
     A null or negative size counts as 0. Repeated rows share their shard and get a slot each. Rows with a null id have
     no links. Repeated links, loops and links to unknown ids are ignored.
@@ -57,11 +64,13 @@ def assign_shards(
         linked = rows.groupBy("node").agg(F.sum("size").alias("size")).join(edges.select("node").distinct(), "node")
         loads = np.zeros(shards, np.int64)
         placed = _levelled(materialize(linked).withColumn("shard", F.lit(None).cast("int")), loads)
-        for number in range(passes):
-            previous, (placed, moving) = placed, _propagate(placed, edges, loads, capacity, number)
+        record = -1
+        for number in itertools.islice(itertools.count(), passes):
+            previous, (placed, moving, record) = placed, _propagate(placed, edges, loads, capacity, number, record)
             scratch.release(previous)
             if not moving:
                 break
+        placed = _regathered(placed, edges, loads, capacity)
         rows = scratch.keep(join_lookup(rows, placed.select("node", "shard"), ["node"], spread_by=["node", "size"]))
     slotted = numbered_by_hash(_levelled(rows, loads), ["shard"], ["node", "size"], "slot")
     return restore(slotted, docs, shard="shard", slot="slot")
@@ -84,24 +93,93 @@ def _levelled(rows: DataFrame, loads: np.ndarray) -> DataFrame:
     return rows.withColumn("shard", F.coalesce("shard", "home")).drop("bucket", "home")
 
 
+def _regathered(placed: DataFrame, edges: DataFrame, loads: np.ndarray, capacity: float) -> DataFrame:
+    """Move each split group, largest first, to a shard with room for all of it. ``loads`` is kept up to date.
+
+    A group is a node with those whose smallest neighbour it is, if no link leaves them. So no such move cuts a link.
+    """
+    with Scratch() as scratch:
+        groups = edges.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("group"))
+        members = materialize(placed.join(groups, "node"))
+        parts = members.groupBy("group", "shard").agg(F.sum("size").alias("size")).groupBy("group")
+        split = parts.agg(F.sum("size").alias("total"), F.collect_list(F.struct("shard", "size")).alias("parts"))
+        split = materialize(split.filter((F.size("parts") > 1) & (F.col("total") <= capacity)))
+        if split.isEmpty():
+            return placed
+        others = members.select("node", F.col("group").alias("other"))
+        ends = join_lookup(edges, others, {"neighbour": "node"}, "inner", spread_by=["node"]).drop("neighbour")
+        leaving = ends.distinct().join(members, "node").filter(F.col("group") != F.col("other"))
+        split = split.join(leaving.select("group").distinct(), "group", "left_anti").orderBy(F.desc("total"), "group")
+        homes, settled = {}, -1
+        while settled < len(homes):
+            settled = len(homes)
+            for group, total, parts in split.toLocalIterator():
+                without = loads.copy()
+                without[[part.shard for part in parts]] -= [part.size for part in parts]
+                if group not in homes and without.min() + total <= capacity:
+                    homes[group] = without.argmin()
+                    loads[:] = without
+                    loads[homes[group]] += total
+        if not homes:
+            return placed
+        plan = pa.table({"group": list(homes), "home": np.array(list(homes.values()), np.int32)})
+        moved = join_lookup(members, placed.sparkSession.createDataFrame(plan), ["group"], spread_by=["node"])
+        return scratch.keep(moved.select("node", "size", F.coalesce("home", "shard").alias("shard")))
+
+
 def _propagate(
-    placed: DataFrame, edges: DataFrame, loads: np.ndarray, capacity: float, number: int
-) -> tuple[DataFrame, bool]:
-    """One pass: the new placement, and whether another pass could move anything. ``loads`` is kept up to date."""
+    placed: DataFrame, edges: DataFrame, loads: np.ndarray, capacity: float, number: int, record: int
+) -> tuple[DataFrame, bool, int]:
+    """One pass: the new placement, whether to go on, and the ``record`` of uncut links. ``loads`` is kept up to date.
+
+    Unless the last pass set a record, only one-way moves are made. Those always gain links, so the passes do end.
+    """
     with Scratch() as scratch:
         # Neighbours that move at once can swap places for ever. So at first nodes only follow smaller ids, which
-        # gathers a star in one pass, and later only a random half of them may move.
+        # gathers a star in one pass, and later a random half may move, or all that go one way if those are more.
         wishes = materialize(_wishes(placed, edges.filter("neighbour < node") if number == 0 else edges, loads.size))
         wishes = wishes.withColumn("active", (F.xxhash64("node", F.lit(number)) < 0) | F.lit(number == 0))
-        flows = wishes.filter("target IS NOT NULL").groupBy("shard", "target", "priority", "active")
-        flows = flows.agg(F.sum("size").alias("size")).toArrow()
-        _, possible = _quotas(flows, loads.copy(), capacity)
-        least, _ = _quotas(flows.filter(flows["active"]), loads, capacity)
+        flows = wishes.groupBy("shard", "target", "priority", "active")
+        flows = flows.agg(F.sum("size").alias("size"), F.count("*").alias("nodes"), F.sum("at_home").alias("at_home"))
+        flows = flows.toArrow()
+        uncut = int(flows["at_home"].to_numpy().sum()) if number else -1
+        flows = flows.drop_null()
+        receivers = _receivers(flows, loads, capacity)
+        choices = [(_towards(flows, receivers), F.col("target").isin(receivers) & ~F.col("shard").isin(receivers))]
+        if number == 0 or uncut > record:
+            choices.insert(0, (flows.filter(flows["active"]), F.col("active")))
+            if not any(_admitted(wanted, loads, capacity).num_rows for wanted, _ in choices):
+                choices = [(flows, F.lit(True))]
+        flows, active = max(choices, key=lambda choice: _admitted(choice[0], loads, capacity)["nodes"].to_numpy().sum())
+        least, moving = _quotas(flows, loads, capacity)
         quotas = placed.sparkSession.createDataFrame(pa.table({"target": np.arange(loads.size), "least": least}))
-        granted = F.col("active") & (F.col("priority") >= F.col("least"))
+        granted = active & (F.col("priority") >= F.col("least"))
         shard = F.when(granted, F.col("target")).otherwise(F.col("shard")).alias("shard")
         moved = wishes.join(F.broadcast(quotas), "target", "left").select("node", "size", shard)
-        return scratch.keep(moved), possible or number == 0
+        return scratch.keep(moved), moving or number == 0, max(record, uncut)
+
+
+def _receivers(flows: pa.Table, loads: np.ndarray, capacity: float) -> list[int]:
+    """Shards that admit moves from the other shards, the most wanted first. No such move undoes another's gain."""
+    target = flows["target"].to_numpy()
+    wanted = np.bincount(target, flows["nodes"].to_numpy(), loads.size)
+    receivers, senders = [], set()
+    for shard in np.argsort(-wanted, kind="stable").tolist():
+        if wanted[shard] and shard not in senders:
+            arriving = _admitted(_towards(flows.filter(target == shard), [*receivers, shard]), loads, capacity)
+            if arriving.num_rows:
+                receivers.append(shard)
+                senders.update(arriving["shard"].to_pylist())
+    return receivers
+
+
+def _towards(flows: pa.Table, receivers: list[int]) -> pa.Table:
+    return flows.filter(np.isin(flows["target"], receivers) & ~np.isin(flows["shard"], receivers))
+
+
+def _admitted(flows: pa.Table, loads: np.ndarray, capacity: float) -> pa.Table:
+    least, _ = _quotas(flows, loads.copy(), capacity)
+    return flows.filter(flows["priority"].to_numpy() >= least[flows["target"].to_numpy()])
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
@@ -118,7 +196,8 @@ def _wishes(placed: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
     rank = (F.least(gain, F.lit(_GAIN_CLASSES)) - 1) * _LEADER_CLASSES + _ticket("best.leader", _LEADER_CLASSES)
     rank = (rank + _ticket("node", 1024) / 1024) / (_GAIN_CLASSES * _LEADER_CLASSES)
     priority = F.floor(rank * max(_WISH_CELLS // shards**2, _GAIN_CLASSES)).alias("priority")
-    return best.select("node", "size", "shard", F.when(gain > 0, F.col("best.target")).alias("target"), priority)
+    target = F.when(gain > 0, F.col("best.target")).alias("target")
+    return best.select("node", "size", "shard", "at_home", target, priority)
 
 
 def _ticket(node: str, tickets: int) -> Column:
