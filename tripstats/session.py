@@ -4,7 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 RECOMMENDED_SETTINGS = {
+    # A Python worker needs many times the memory of the batch that it works on.
+    ARROW_BATCH_SETTING: str(4 * 2**20),
     # Streaming jobs keep a row of state per rider, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +25,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the recommended batch size, unless it has one of its own."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS[ARROW_BATCH_SETTING])
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tripstats").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
