@@ -1,11 +1,13 @@
 """Made-up texts, and the plain versions of what several operators share."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+TURNS = "conv_id long, turn long, role string, text string"
 # Names that operators use for columns of their own, and awkward ones.
 CLASHING = ("count", "node", "root", "block", "bucket", "draw", "rank", "kind", "names", "_salt", "_input_0", "a.b")
 
@@ -32,6 +34,10 @@ def assert_clashing_columns_kept(rows):
     assert rows and all(row[name] == "mine" for row in rows for name in CLASHING)
 
 
+def tokenizer_file(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def sample_rows(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

@@ -14,6 +14,9 @@ JOBS = (
     jobs.source_mix,
     jobs.balanced_shards,
     jobs.packed_pieces,
+    jobs.token_round_trips,
+    jobs.collapsed_texts,
+    jobs.conversation_prefixes,
 )
 
 if __name__ == "__main__":

@@ -39,13 +39,26 @@ def eight_byte_view(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """A binary column in lists of about ``SLICE_BYTES``, each with its first row's index. Null counts as empty."""
+def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each two successive offsets, without copying them."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), offsets.size - 1, buffers)
+
+
+def binary_parts(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column without nulls, and the offsets at which its rows start and the last one ends."""
+    rows = rows.cast(pa.large_binary())
+    offsets = np.frombuffer(rows.buffers()[1], np.int64)[rows.offset : rows.offset + len(rows) + 1]
+    return np.frombuffer(rows.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """A binary column in lists of about ``slice_bytes``, each with its first row's index. Null counts as empty."""
     first, held, size = 0, [], 0
     for text in texts.to_pylist():
         held.append(text or b"")
         size += len(held[-1]) + 256
-        if size >= SLICE_BYTES:
+        if size >= slice_bytes:
             yield first, held
             first, held, size = first + len(held), [], 0
     if held:

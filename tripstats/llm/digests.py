@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
 from tripstats.llm.arrays import SLICE_BYTES, eight_byte_view, mix, ranges, text_slices
-from tripstats.llm.frames import limit_arrow_batches
 
 WINDOW = 64
 ENTROPY_CLASSES = 1001
@@ -36,7 +35,6 @@ def fit_precedence(docs: DataFrame) -> np.ndarray:
     Digests can be compared only if they were made with the same ranks, so keep them with the digests. Windows of next
     to no entropy, such as rules and padding, come last however rare they are.
     """
-    limit_arrow_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = np.zeros(ENTROPY_CLASSES, np.int64)

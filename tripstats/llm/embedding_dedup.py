@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tripstats.llm.arrays import merge_sets
 from tripstats.llm.components import label_groups
 from tripstats.llm.forests import spanning_links
-from tripstats.llm.frames import limit_arrow_batches
 from tripstats.operators.columns import FINGERPRINT, with_fingerprint
 from tripstats.operators.joins import join_lookup
 from tripstats.storage.workspace import Scratch, materialize
@@ -73,7 +72,6 @@ def embedding_groups(
     """
     if not (0 < threshold <= 1 and 0 < target_recall <= 1):
         raise ValueError("threshold and target_recall must be above 0 and at most 1")
-    limit_arrow_batches(vectors.sparkSession)
     rows = vectors.select("vec_id", (F.col(within) if within else F.lit(0)).alias("label"), "embedding")
     with Scratch() as scratch:
         distinct = rows.filter(F.col("label").isNotNull() & _has_direction("embedding")).groupBy("label", "embedding")

@@ -2,22 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
 from tripstats.operators.ranking import numbered_in_blocks
 from tripstats.session import task_count
 
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 4 * 2**20
-
-
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have texts reach Python in batches that suit a small worker, unless the session has a setting of its own."""
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
-
 
 def set_aside(df: DataFrame, /, **working: ColumnOrName) -> DataFrame:
     """The working columns, beside the table's own under neutral names, so that no later step can clash with those."""
@@ -34,6 +25,19 @@ def restore(rows: DataFrame, original: DataFrame, /, **results: ColumnOrName) ->
     return rows.select(*kept, *pending.values())
 
 
+def without_spans(text: ColumnOrName, spans: Column) -> Column:
+    """A binary text as a string, less the bytes from ``start`` to ``end`` of these ascending, separate spans."""
+    starts = F.array_prepend(spans.getField("end"), 0)
+
+    def rest_of(whole: Column) -> Column:
+        ends = F.array_append(spans.getField("start"), F.length(whole))
+        kept = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+        return F.when(whole.isNotNull(), F.array_join(kept, ""))
+
+    # As a lambda's variable, the text is copied out of its row once, and not for every span.
+    return F.transform(F.array(text), rest_of)[0]
+
+
 def numbered_by_hash(df: DataFrame, by: Sequence[str], identity: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in a fixed shuffled order of their ``identity`` columns."""
     draw = F.xxhash64(F.lit(name), *identity)

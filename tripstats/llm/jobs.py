@@ -5,11 +5,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstats.llm.bpe import decode_texts, encode_texts
+from tripstats.llm.bpe_vocabulary import read_vocabulary
 from tripstats.llm.digests import digests, fit_precedence
 from tripstats.llm.embedding_dedup import embedding_groups
 from tripstats.llm.mixing import cyclic_weights, plan_mix, word_count
 from tripstats.llm.packing import pack_pieces, packs_whole
 from tripstats.llm.passages import remove_repeated_passages
+from tripstats.llm.periodic_runs import collapse_periodic_runs
+from tripstats.llm.prefix_trie import prefix_trie, with_ending_digests
 from tripstats.llm.quality import QualityModel, fit_quality_model, score_quality
 from tripstats.llm.sharding import assign_shards, links_within_groups
 from tripstats.llm.simhash import simhash_groups
@@ -18,6 +22,7 @@ from tripstats.llm.tables import read_corpus_table
 from tripstats.llm.tokens import token_pieces
 from tripstats.llm.url_filter import ALLOW, BLOCK, alias_links, judge_urls
 from tripstats.operators.columns import FINGERPRINT, with_fingerprint
+from tripstats.session import limit_arrow_batches
 from tripstats.storage.workspace import materialize
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -25,6 +30,7 @@ MIX = {"budget_share": 1.5, "max_repeats": 2}
 QUALITY_THRESHOLD = 0.3
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
 TOKENIZER_NAME = "word_bpe_49k.json"
+BYTE_TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
 PACKING = {"capacity": SEQUENCE_LENGTH, "max_surplus": 0.01}
@@ -45,7 +51,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sources, in order, weigh 3, 1, 2 and so on, and share 150% of all words. No document is taken more than twice.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = open_table(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("text_hash"))
     sized = materialize(sized)
     weights = cyclic_weights(sized, SOURCE_WEIGHTS)
@@ -56,31 +62,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict. The labels of a fifth of the ids are held out, to measure accuracy."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = open_table(spark, data_dir, "documents")
     scored = score_quality(docs, quality_model(docs, data_dir), threshold=QUALITY_THRESHOLD)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
     """Each vector's number of near duplicates with its label, its group, and whether it is the one to keep."""
-    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold, within="label")
+    return embedding_groups(open_table(spark, data_dir, "embeddings"), threshold, within="label")
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates for its personal data, and how many of which kinds were replaced."""
-    replaced = replace_personal_data(read_corpus_table(spark, data_dir, "documents"), surrogate_key(spark))
+    replaced = replace_personal_data(open_table(spark, data_dir, "documents"), surrogate_key(spark))
     return replaced.select("doc_id", "text", "n_replaced", "kinds")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
     """Each document's text without the long passages that an earlier document has too, and where those were."""
-    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=min_words)
+    cut = remove_repeated_passages(open_table(spark, data_dir, "documents"), min_words=min_words)
     return cut.select("doc_id", "text", F.size("spans").alias("n_spans"), "removed_bytes", "spans")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Each document's shard and slot. Shards hold nearly equal bytes, and equal texts together where they fit."""
-    docs = with_fingerprint(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), ["text"])
+    docs = with_fingerprint(open_table(spark, data_dir, "documents").select("doc_id", "text"), ["text"])
     size = (F.zeroifnull(F.octet_length("text")) + 1).cast("long").alias("size")
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     sized = materialize(docs.select("doc_id", size, checksum, *FINGERPRINT))
@@ -91,7 +97,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by that of a page that it is an alias of."""
-    pages = read_corpus_table(spark, data_dir, "pages")
+    pages = open_table(spark, data_dir, "pages")
     rules = spark.range(1, numPartitions=1).select(
         F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))
     )
@@ -104,7 +110,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
     The ids themselves are not stored or shuffled, unless pieces have to be cut and so need new checksums.
     """
-    pieces = checked_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = checked_pieces(open_table(spark, data_dir, "documents"), tokenizer_dir)
     without_ids = materialize(pieces.drop("token_ids"))
     if packs_whole(without_ids, **PACKING):
         return pack_pieces(without_ids, **PACKING)
@@ -113,19 +119,45 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's similarity digest, by which ``digests.likeness`` compares two of them without their texts."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = open_table(spark, data_dir, "documents")
     return docs.select("doc_id", digests(["text"], fit_precedence(docs))[0].alias("fingerprint"))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among the near duplicates that it reaches."""
-    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"), **SIMHASH)
+    groups = simhash_groups(open_table(spark, data_dir, "documents"), **SIMHASH)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct beginning of the conversations, how many share it, and how much text sharing it would save."""
+    return with_ending_digests(prefix_trie(open_table(spark, data_dir, "conversations")))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, with hashes of their ids and of the text that they decode to."""
+    vocabulary = read_vocabulary(_tokenizer_file(BYTE_TOKENIZER_NAME, tokenizer_dir))
+    encoded = encode_texts(open_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    return decode_texts(encoded.drop("text"), vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def collapsed_texts(spark: SparkSession, data_dir: str, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+    """Each document's text with one period left of every stretch that repeats itself, and where those were."""
+    collapsed = collapse_periodic_runs(open_table(spark, data_dir, "documents"), min_words, min_repeats)
+    return collapsed.select("doc_id", "text", "runs")
+
+
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A job's input. Unlike the operators, jobs also give the session an Arrow batch size if it has none."""
+    limit_arrow_batches(spark)
+    return read_corpus_table(spark, data_dir, name)
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """The classifier that learns from those of the documents whose labels are not held out."""
-    return fit_quality_model(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").filter(~_held_out()))
+    return fit_quality_model(docs, open_table(docs.sparkSession, data_dir, "labels").filter(~_held_out()))
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -135,8 +167,7 @@ def surrogate_key(spark: SparkSession) -> str:
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces with the CRC-32 of their ids. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_LENGTH)
+    pieces = token_pieces(docs, _tokenizer_file(TOKENIZER_NAME, tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_LENGTH)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "token_ids"
     )
@@ -147,5 +178,9 @@ def packed_with_ids(pieces: DataFrame) -> DataFrame:
     return pack_pieces(pieces, **PACKING).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))

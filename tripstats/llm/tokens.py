@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripstats.llm.arrays import ranges
-from tripstats.llm.frames import limit_arrow_batches
 
 # A worker remembers the ids of this many bytes of words. Beyond that it forgets the half that it met last.
 _MEMO_BYTES = 2**26
@@ -31,7 +30,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     """
     if capacity < 1:
         raise ValueError("capacity must be 1 or more")
-    limit_arrow_batches(docs.sparkSession)
     # Workers keep a broadcast value between tasks, so it also holds what they have built from it.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
