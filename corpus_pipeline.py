@@ -13,7 +13,6 @@ from tripstats.llm.mixing import cyclic_weights, mix_sources
 from tripstats.llm.quality import keep_good_documents
 from tripstats.llm.simhash import drop_near_duplicates
 from tripstats.llm.surrogates import replace_personal_data
-from tripstats.llm.tables import read_corpus_table
 from tripstats.storage.workspace import Scratch
 
 
@@ -60,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each stage's result is written to the shared folder and read back, so a lost executor repeats only its own tasks.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = jobs.open_table(spark, sf_dir, "documents")
     with Scratch() as results:
         for _, stage in STAGES:
             with Scratch() as scratch:
