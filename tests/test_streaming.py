@@ -9,6 +9,7 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import failing_writes
 from tests.support.tables import add_file, answer, registration, response, station, trip, write_tables
+from tests.support.work import shuffled_rows
 from tripstats.catalog import JOBS
 from tripstats.definitions import job_sql
 from tripstats.streaming import sinks
@@ -62,6 +63,24 @@ def test_a_wrong_input_folder_is_not_mistaken_for_a_quiet_stream(spark, tmp_path
         stream_daily_trip_counts(spark, str(tmp_path / "nowhere"))
 
 
+def test_a_small_batch_shuffles_only_its_own_keys_of_a_large_table(spark, frame, tmp_path, monkeypatch):
+    table = sinks.LiveTable(spark, str(tmp_path), ["user_id"])
+    table.update(spark.range(100_000).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("trips")), 0)
+    update, shuffled = table.update, []
+
+    def measure_and_update(rows, batch_id):
+        shuffled.append(shuffled_rows(rows))
+        update(rows, batch_id)
+
+    monkeypatch.setattr(table, "update", measure_and_update)
+    batch = frame([(7, 2), (99_999, 3), (-1, 4)], "user_id long, trips long")
+    for batch_id in (1, 1, 2):
+        table.accumulate(batch, batch_id, [F.sum("trips").alias("trips")])
+    assert 3 <= min(shuffled) and max(shuffled) <= 20
+    assert dict(table.read().filter("trips > 1").collect()) == {7: 5, 99_999: 7, -1: 8}
+    assert table.read().count() == 100_001
+
+
 def test_compaction_keeps_the_latest_rows_and_forgets_removed_keys(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "WRITES_BEFORE_COMPACTION", 3)
     table = sinks.LiveTable(spark, str(tmp_path), ["k"])

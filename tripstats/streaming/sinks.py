@@ -28,12 +28,15 @@ class LiveTable:
         marks = {"_batch": F.lit(batch_id).cast("long"), "_removed": F.lit(False) if removed is None else removed}
         self.changes.append(rows.withColumns(marks))
         if len(self.changes.live_writes()) >= WRITES_BEFORE_COMPACTION:
-            self.changes.replace(self._latest())
+            self.changes.replace(self._latest(self.changes.read()))
 
     def accumulate(self, rows: DataFrame, batch_id: int, combine: Sequence[Column]) -> None:
-        """Fold a batch's one row per key into the stored rows with these aggregates, unless that was done before."""
+        """Fold a batch's one row per key into the stored rows with these aggregates, unless that was done before.
+
+        The stored changes are cut down to the batch's keys in the scan, so the shuffle doesn't grow with the table.
+        """
         if self.changes.exists():
-            columns, earlier = rows.columns, near_keys(self._latest(), rows, self.keys)
+            columns, earlier = rows.columns, self._latest(near_keys(self.changes.read(), rows, self.keys))
             due = F.bool_or(F.col("_batch").isNull()) & (F.count_if(F.col("_batch") >= batch_id) == 0)
             both = rows.unionByName(earlier, allowMissingColumns=True).groupBy(*self.keys)
             rows = both.agg(due.alias("_due"), *combine).filter("_due").select(*columns)
@@ -41,10 +44,10 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._latest().drop("_batch", "_removed")
+        return self._latest(self.changes.read()).drop("_batch", "_removed")
 
-    def _latest(self) -> DataFrame:
-        return last_per_key(self.changes.read(), self.keys, ["_batch"]).filter(~F.col("_removed"))
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self.keys, ["_batch"]).filter(~F.col("_removed"))
 
 
 def process_available(
