@@ -1,25 +1,33 @@
-"""Loading CSV deliveries whose columns and types nobody has declared."""
+"""Loading CSV deliveries whose columns and types nobody has declared.
+
+Types, misfits and the figures of the stored columns each come from one plan over all layouts. Only the typed tables need
+a job each, since a write has one schema. Those run side by side, and each reads only its own layout's rows.
+"""
 
-import hashlib
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tripstats.operators.joins import join_lookup
 from tripstats.sources.csv_lines import PLACE, read_by_layout
-from tripstats.sources.inferred_types import as_inferred_type, choose_type, fit_counts
+from tripstats.sources.inferred_types import as_inferred_type, choose_type, fit_counts, is_misfit
 from tripstats.sources.raw_files import read_lines
 from tripstats.sources.tables import read_table
-from tripstats.storage.table import StoredTable, empty_table
+from tripstats.storage.inventory import column_figures
+from tripstats.storage.table import StoredTable, rebuild_table
 from tripstats.storage.workspace import Scratch, materialize, new_folder
 
 LINE_TABLES = ("trip_csv_lines", "signup_csv_lines")
-_MISFITS = "table_name string, file_name string, line_no bigint, column_name string, raw_value string"
-_COLUMNS = (
-    "table_name string, layout string, column_name string, inferred_type string, row_count bigint, filled bigint, "
-    "min_number double, max_number double, min_ts timestamp_ntz, max_ts timestamp_ntz"
+_COLUMN = ["table_name", "index"]
+_STORED_NAMES = pa.schema([("table_name", pa.string()), ("index", pa.int32()), ("stored_name", pa.string())])
+_DESCRIPTION = (
+    "layout", "column_name", "inferred_type", "row_count", "filled", "misfits",
+    "min_number", "max_number", "min_ts", "max_ts",
 )
 
 
@@ -29,6 +37,7 @@ def csv_inferred_ingest(
     store_dir: str | None = None,
     csv_dir: str | None = None,
     required_share: float = 0.99,
+    writes_at_once: int = 8,
 ) -> DataFrame:
     """Rebuild one typed table for each set of column names among the delivered files, and describe its columns.
 
@@ -40,44 +49,23 @@ def csv_inferred_ingest(
     One row per ``layout`` and ``column_name``, as read back: its type, counts, and range of numbers or times.
     """
     store_dir = store_dir or new_folder(spark, "store")
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        table = StoredTable(spark, f"{store_dir}/{name}")
-        table.replace(rows)
-        return table.read()
-
-    def stacked(parts: Sequence[DataFrame], schema: str) -> DataFrame:
-        return reduce(DataFrame.union, parts, empty_table(spark, T.StructType.fromDDL(schema)))
-
+    inferred_type = choose_type(F.col("fits"), required_share)
+    table_name = F.concat(F.lit("csv_"), "layout_id").alias("table_name")
     with Scratch():
         layouts, lines = read_by_layout(read_lines(spark, csv_dir) if csv_dir else _all_lines(spark, data_dir))
-        store("csv_quarantine", lines.broken)
-        rows = materialize(lines.accepted, partition_by="layout_id")
-        values = rows.select("layout_id", F.posexplode("values").alias("index", "value"))
-        counted = values.groupBy("layout_id", "index").agg(fit_counts(F.col("value"))).collect()
-        inferred = {(layout_id, index): choose_type(fits, required_share) for layout_id, index, fits in counted}
-
-        misfits, columns = [], []
-        for layout_id, names in layouts.collect():
-            table_name = f"csv_{hashlib.sha256(repr(names).encode()).hexdigest()[:12]}"
-            types = [inferred.get((layout_id, index), "empty") for index in range(len(names))]
-            own = rows.filter(F.col("layout_id") == layout_id)
-            typed = [as_inferred_type(F.col("values")[index], type_name) for index, type_name in enumerate(types)]
-            stored = store(table_name, own.select(*typed).toDF(*_storable(names)))
-            columns.append(_describe(stored, table_name, names, types))
-            cells = (
-                F.struct(F.lit(names[at]), F.when(typed[at].isNull(), F.col("values")[at])) for at in range(len(names))
-            )
-            misfits.append(own.select(F.lit(table_name), *PLACE, F.inline(F.array(*cells))))
-        misfits = store("csv_misfits", stacked(misfits, _MISFITS).dropna(subset="raw_value"))
-        described = stacked(columns, _COLUMNS).join(
-            misfits.groupBy("table_name", "column_name").count(), ["table_name", "column_name"], "left"
-        )
-        described = store("csv_layouts", described.withColumn("misfits", F.zeroifnull("count")).drop("count"))
-    return described.select(
-        "layout", "column_name", "inferred_type", "row_count", "filled", "misfits",
-        "min_number", "max_number", "min_ts", "max_ts",
-    )
+        rebuild_table(f"{store_dir}/csv_quarantine", lines.broken)
+        rows = materialize(lines.accepted.select(*PLACE, "values", table_name), partition_by="table_name")
+        cells = rows.select("table_name", *PLACE, F.posexplode("values").alias("index", "raw_value"))
+
+        fits = cells.groupBy(*_COLUMN).agg(fit_counts(F.col("raw_value")).alias("fits"))
+        named = F.array_join("names", ",").alias("layout"), F.posexplode("names").alias("index", "column_name")
+        columns = layouts.select(table_name, *named).join(fits, _COLUMN, "left").withColumn("inferred_type", inferred_type)
+        misfits = F.zeroifnull(F.expr("fits['string'] - fits[inferred_type]"))
+        columns = materialize(columns.withColumn("misfits", misfits).drop("fits"))
+
+        rebuild_table(f"{store_dir}/csv_misfits", _misfits(cells, columns))
+        tables = _typed_tables(rows, columns, store_dir, writes_at_once)
+        return rebuild_table(f"{store_dir}/csv_layouts", _described(columns, tables)).select(*_DESCRIPTION)
 
 
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +75,31 @@ def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ))
 
 
+def _misfits(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """The values that don't fit their column's type. Only the columns that are known to have some are parsed again."""
+    flawed = columns.filter("misfits > 0").select(*_COLUMN, "column_name", "inferred_type")
+    suspects = join_lookup(cells.dropna(subset="raw_value"), flawed, _COLUMN, "inner", spread_by=PLACE)
+    misfits = suspects.filter(is_misfit(F.col("raw_value"), F.col("inferred_type")))
+    return misfits.select("table_name", *PLACE, "column_name", "raw_value")
+
+
+def _typed_tables(rows: DataFrame, columns: DataFrame, store_dir: str, writes_at_once: int) -> dict[str, StoredTable]:
+    """Write each layout's rows with its own names and types. Only the tables' schemas come to the driver."""
+    spark = rows.sparkSession
+
+    @inheritable_thread_target(spark)
+    def write(layout: Row) -> tuple[str, StoredTable]:
+        typed = [as_inferred_type(F.col("values")[index], type_name) for index, _, type_name in layout.columns]
+        names = _storable([column.column_name for column in layout.columns])
+        table = StoredTable(spark, f"{store_dir}/{layout.table_name}")
+        table.replace(rows.filter(F.col("table_name") == layout.table_name).select(*typed).toDF(*names))
+        return layout.table_name, table
+
+    in_order = F.sort_array(F.collect_list(F.struct("index", "column_name", "inferred_type"))).alias("columns")
+    with ThreadPoolExecutor(writes_at_once) as pool:
+        return dict(pool.map(write, columns.groupBy("table_name").agg(in_order).collect()))
+
+
 def _storable(names: Sequence[str]) -> list[str]:
     """The names, with underscores after those that Spark couldn't tell from an earlier one, as it ignores case."""
     taken: dict[str, str] = {}
@@ -97,13 +110,13 @@ def _storable(names: Sequence[str]) -> list[str]:
     return list(taken.values())
 
 
-def _describe(stored: DataFrame, table_name: str, names: Sequence[str], types: Sequence[str]) -> DataFrame:
-    entries = []
-    for index, (name, type_name) in enumerate(zip(names, types)):
-        value = F.col(f"_{index}")
-        number = (value if type_name in ("bigint", "double") else F.lit(None)).cast("double")
-        time = (value if type_name in ("date", "timestamp") else F.lit(None)).cast("timestamp_ntz")
-        figures = [F.count("*"), F.count(value), F.min(number), F.max(number), F.min(time), F.max(time)]
-        entries.append(F.struct(*map(F.lit, (table_name, ",".join(names), name, type_name)), *figures))
-    neutral = stored.toDF(*(f"_{index}" for index in range(len(names))))
-    return neutral.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+def _described(columns: DataFrame, tables: dict[str, StoredTable]) -> DataFrame:
+    spark = columns.sparkSession
+    names = [
+        dict(zip(_STORED_NAMES.names, (table_name, *column)))
+        for table_name, table in tables.items()
+        for column in enumerate(table.schema.names)
+    ]
+    stored = columns.join(spark.createDataFrame(pa.Table.from_pylist(names, _STORED_NAMES)), _COLUMN)
+    described = stored.join(column_figures(spark, tables.values()), ["table_name", "stored_name"], "left")
+    return described.fillna(0, ["row_count", "filled"]).select("table_name", "stored_name", *_DESCRIPTION)

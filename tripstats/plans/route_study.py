@@ -11,7 +11,7 @@ from tripstats.plans.bootstraps import correlation_intervals, route_bootstraps,
 from tripstats.plans.inputs import Routes, route_table, route_trips, with_age
 from tripstats.plans.slow_trips import count_slow_trips, power_curves, slow_share_tests
 from tripstats.plans.stations import station_top_destinations
-from tripstats.storage.table import StoredTable
+from tripstats.storage.table import rebuild_table
 from tripstats.storage.workspace import Scratch, materialize, new_folder
 
 
@@ -34,9 +34,7 @@ def route_study_run(
     store_dir = store_dir or new_folder(spark, "study")
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        table = StoredTable(spark, f"{store_dir}/{name}")
-        table.replace(rows)
-        return table.read()
+        return rebuild_table(f"{store_dir}/{name}", rows)
 
     if routes is None:
         routes = materialize(station_top_destinations(spark, data_dir, places=1).select(*ROUTE))

@@ -1,6 +1,5 @@
 """Choosing the type of a text column from all of its values."""
 
-from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -24,14 +23,23 @@ def as_inferred_type(text: Column, type_name: str) -> Column:
     return text
 
 
+def is_misfit(text: Column, type_name: Column) -> Column:
+    """Whether the text is a value that doesn't fit the type which another column names."""
+    unreadable = (F.when(type_name == name, as_inferred_type(text, name).isNull()) for name in TRIED_TYPES)
+    return text.isNotNull() & F.coalesce(*unreadable, F.lit(False))
+
+
 def fit_counts(text: Column) -> Column:
-    """The aggregate that counts the values which fit each type, as a struct. Every value fits ``string``."""
-    return F.struct(*(F.count(as_inferred_type(text, name)).alias(name) for name in (*TRIED_TYPES, "string")))
+    """The aggregate that counts the values which fit each type, as a map. Every value fits ``string``."""
+    names = [*TRIED_TYPES, "string"]
+    return F.map_from_arrays(F.lit(names), F.array(*(F.count(as_inferred_type(text, name)) for name in names)))
 
 
-def choose_type(fits: Mapping[str, int], share: float = 1.0) -> str:
+def choose_type(fits: Column, share: float = 1.0) -> Column:
     """The narrowest type that fits at least this share of the values that ``fit_counts`` saw."""
     if not 0 < share <= 1:
         raise ValueError(f"the share of values that must fit lies above 0 and at most at 1, not at {share}")
-    needed = Fraction(str(share)) * fits["string"]
-    return next(name for name in (*TRIED_TYPES, "string") if fits[name] >= needed) if needed else "empty"
+    part, whole = Fraction(str(share)).limit_denominator(10**18).as_integer_ratio()
+    counts = {name: fits[name].cast("decimal(18,0)") for name in (*TRIED_TYPES, "string")}
+    fitting = (F.when(count * whole >= counts["string"] * part, name) for name, count in counts.items())
+    return F.when(counts["string"] > 0, F.coalesce(*fitting)).otherwise("empty")

@@ -32,6 +32,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with the schema's columns in its order, null in those that they lack."""
+    return empty_table(rows.sparkSession, schema).unionByName(rows, allowMissingColumns=True)
+
+
+def rebuild_table(path: str, rows: DataFrame) -> DataFrame:
+    """Make these rows the whole ``StoredTable`` at this path, and read them back."""
+    table = StoredTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
+
+
 class StoredTable:
     """A table under ``path``, optionally split into folders by the never-null string ``partition_by``.
 
@@ -77,14 +89,17 @@ class StoredTable:
         last_replace = max((i for i, name in enumerate(writes) if ".replace." in name), default=0)
         return writes[last_replace:]
 
+    def folders(self) -> list[str]:
+        """The folders that hold the table's files."""
+        return [folder for folders in self._folders_by_partition(self.live_writes()).values() for folder in folders]
+
     def superseded(self, idle: bool = False) -> list[str]:
         """The markers and folders that only earlier readers may still use, in the order in which to remove them.
 
         They are replaced writes and partitions, and writes that never finished. The newest of those could still be
         running, so they are listed only if the caller knows that the table is ``idle``.
         """
-        finished, obsolete = self._finished_writes(), []
-        needed = {folder for folders in self._folders_by_partition(self.live_writes()).values() for folder in folders}
+        finished, needed, obsolete = self._finished_writes(), set(self.folders()), []
         for write in list_names(self.spark, self.path, "[0-9]"):
             folders = self._folders_of(write).values()
             if write not in finished:
