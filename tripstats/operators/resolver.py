@@ -1,16 +1,16 @@
 """Calling a costly function, such as a rate-limited service, once per distinct key and never again."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstats.operators.merge import not_yet_stored
-from tripstats.storage.table import StoredTable
+from tripstats.storage.table import StoredTable, conformed
 from tripstats.storage.workspace import Scratch, materialize
 
 Resolver = Callable[[pd.DataFrame], Sequence[float]]
@@ -27,9 +27,21 @@ def resolve_once(
     must be safe to repeat. Answers are stored in instalments of about ``keys_per_write``, and a run that stops
     halfway keeps those that it finished. Keys with a null or NaN are never asked about.
     """
-    names = keys.columns
-    schema = T.StructType([*keys.schema, T.StructField(answer, T.DoubleType())])
-    table = StoredTable(keys.sparkSession, answers_dir, schema)
+    table = StoredTable(keys.sparkSession, answers_dir, _with_answer(keys.schema, answer))
+    resolve_into(table, keys, resolver, answer, keys_per_write)
+    return table.read()
+
+
+def resolve_into(
+    table: StoredTable,
+    keys: DataFrame,
+    resolver: Resolver,
+    answer: str,
+    keys_per_write: int = KEYS_PER_WRITE,
+    marks: Mapping[str, Column] | None = None,
+) -> None:
+    """Like ``resolve_once``, for a table that has other sources too. Its further columns get the ``marks``, or null."""
+    names, schema = keys.columns, _with_answer(keys.schema, answer)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -44,6 +56,10 @@ def resolve_once(
             pending = materialize(pending.repartition("instalment_no"), partition_by="instalment_no")
         for instalment in range(instalments):
             due = pending.filter(F.col("instalment_no") == instalment).select(*names)
-            table.append(due.repartition(tasks, *names).mapInPandas(ask, schema))
+            answers = due.repartition(tasks, *names).mapInPandas(ask, schema)
+            table.append(conformed(answers.withColumns(dict(marks or {})), table.schema))
     table.compact()
-    return table.read()
+
+
+def _with_answer(keys: T.StructType, answer: str) -> T.StructType:
+    return T.StructType([*keys, T.StructField(answer, T.DoubleType())])

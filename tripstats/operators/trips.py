@@ -113,9 +113,15 @@ def with_rider_age(trips: DataFrame, ages: DataFrame, measure_on: DataFrame | No
     return join_lookup(trips, ages, ["user_id"], "inner", spread_by=["trip_id"], measure_on=measure_on)
 
 
-def with_speed(trips: DataFrame, distances: DataFrame) -> DataFrame:
-    """Add the road ``metres`` between a trip's exact coordinates, its ``seconds`` and its ``kmh``; null if unknown."""
-    measured = join_lookup(trips, distances.select(*COORDINATES, "metres"), COORDINATES, spread_by=["trip_id"])
+def with_speed(
+    trips: DataFrame, distances: DataFrame, details: Sequence[str] = (), measure_on: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``metres`` between a trip's exact coordinates, its ``seconds`` and its ``kmh``; null if unknown.
+
+    ``details`` names further columns to take from the distances. ``measure_on`` is as for ``join_lookup``.
+    """
+    distances = distances.select(*COORDINATES, "metres", *details)
+    measured = join_lookup(trips, distances, COORDINATES, spread_by=["trip_id"], measure_on=measure_on)
     return with_seconds(measured).withColumn("kmh", speed_kmh("metres", in_minutes("seconds")))
 
 

@@ -155,13 +155,15 @@ def gender_speed_bootstrap(
     seed: int = 0,
     alternative: Alternative | str = Alternative.TWO_SIDED,
     confidence: float = 0.95,
+    distances_dir: str | None = None,
 ) -> DataFrame:
     """Put an interval around the mean speed of the genders M and F, a ratio for which no t interval exists.
 
     One rider's trips are alike, so whole riders are resampled; resampling trips would make the interval too narrow. One
     row per gender: its ``riders``, ``weighted_kmh``, and that figure's ``std_error`` and percentile interval.
     """
-    trips = measured_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
+    trips = measured_trips(spark, data_dir, distances_dir)
+    trips = trips.filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
     riders = trips.groupBy("gender", "user_id").agg(F.sum("metres").alias("metres"), F.sum("seconds").alias("seconds"))
 
     def mean_speed(weight: Column) -> Column:

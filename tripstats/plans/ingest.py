@@ -7,8 +7,8 @@ reads its table in the input folder, or the raw files below ``csv_dir`` or ``jso
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.operators.merge import insert_new, upsert_latest
-from tripstats.operators.trips import COORDINATES
+from tripstats.operators.merge import insert_new
+from tripstats.plans.distance_table import DistanceTable
 from tripstats.plans.inputs import delivered_lines
 from tripstats.sources.csv_lines import (
     PLACE,
@@ -20,11 +20,10 @@ from tripstats.sources.csv_lines import (
 )
 from tripstats.sources.holidays import holiday_dates, rejected_holidays
 from tripstats.sources.raw_files import read_yearly_documents
-from tripstats.sources.routes import RESPONSE_ORDER, read_answers, usable_answers
 from tripstats.sources.signups import read_signups, signup_time
 from tripstats.sources.tables import LOGGED_TRIP, read_table
 from tripstats.storage.table import StoredTable
-from tripstats.storage.workspace import materialize, store_path
+from tripstats.storage.workspace import store_path
 
 
 def trip_csv_ingest(
@@ -100,16 +99,11 @@ def route_distance_ingest(spark: SparkSession, data_dir: str, store_dir: str | N
 
     One row per directed pair of exact coordinates, with the ``metres``, ``response_id`` and ``fetched_at`` of its
     latest usable answer. Refusals and broken bodies are quarantined and never erase a distance. Batches may come in any
-    order and more than once.
+    order and more than once. Every job that needs distances takes this table as ``distances_dir``.
     """
-    answers = read_answers(read_table(spark, data_dir, "route_responses"))
-    unusable = F.col("problem").isNotNull()
-    # The bodies are parsed once for both tables, and only those bound for the quarantine are kept.
-    answers = materialize(answers.withColumn("body", F.when(unusable, F.col("body"))))
-    distances = StoredTable(spark, store_path(spark, store_dir, "route_distances"))
-    insert_new(StoredTable(spark, f"{distances.path}_quarantine"), answers.filter(unusable).distinct(), ["response_id"])
-    upsert_latest(distances, usable_answers(answers), COORDINATES, RESPONSE_ORDER)
-    return distances.read()
+    distances = DistanceTable(spark, store_path(spark, store_dir, "route_distances"))
+    distances.load(read_table(spark, data_dir, "route_responses"))
+    return distances.read_roads()
 
 
 def _store_lines(spark: SparkSession, lines: SortedLines, path: str) -> DataFrame:

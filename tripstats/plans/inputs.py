@@ -18,6 +18,7 @@ from tripstats.operators.trips import (
     with_rider_age,
     with_speed,
 )
+from tripstats.plans.distance_table import DistanceTable
 from tripstats.sources.holidays import holiday_dates
 from tripstats.sources.raw_files import read_lines
 from tripstats.sources.routes import latest_distances
@@ -74,14 +75,19 @@ def with_age(trips: DataFrame, data_dir: str, measure_on: DataFrame | None = Non
     return with_rider_age(trips, rider_ages(spark, data_dir), measure_on or logged_trips(spark, data_dir))
 
 
-def road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest known ``metres`` for each directed pair of exact coordinates."""
+def road_distances(spark: SparkSession, data_dir: str, distances_dir: str | None = None) -> DataFrame:
+    """The latest known ``metres`` for each directed pair of exact coordinates.
+
+    They are parsed from the input's responses, unless ``distances_dir`` names the table of ``route_distance_ingest``.
+    """
+    if distances_dir:
+        return DistanceTable.existing(spark, distances_dir).read_roads()
     return latest_distances(read_table(spark, data_dir, "route_responses"))
 
 
-def measured_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def measured_trips(spark: SparkSession, data_dir: str, distances_dir: str | None = None) -> DataFrame:
     """The repaired one-way trips with ``metres``, ``seconds`` and ``kmh``, each null if unknown."""
-    return with_speed(one_way(repaired_trips(spark, data_dir)), road_distances(spark, data_dir))
+    return with_speed(one_way(repaired_trips(spark, data_dir)), road_distances(spark, data_dir, distances_dir))
 
 
 def delivered_lines(spark: SparkSession, data_dir: str, table: str, csv_dir: str | None) -> DataFrame:

@@ -85,7 +85,9 @@ def route_power_curve(
     return power_curves(counts, slow_share, least_permille, alternative, confidence)
 
 
-def slow_trip_model(spark: SparkSession, data_dir: str, slow_minutes: float = SLOW_MINUTES) -> DataFrame:
+def slow_trip_model(
+    spark: SparkSession, data_dir: str, slow_minutes: float = SLOW_MINUTES, distances_dir: str | None = None
+) -> DataFrame:
     """Explain slow trips by distance and weekend, since a long route is slow without any detour.
 
     A logistic regression over the ``n`` one-way trips with a positive speed. One row per ``term`` (``intercept``,
@@ -95,7 +97,8 @@ def slow_trip_model(spark: SparkSession, data_dir: str, slow_minutes: float = SL
     trips = with_seconds(one_way(repaired_trips(spark, data_dir))).filter(F.col("seconds") > 0)
     slow = F.col("seconds") > slow_minutes * 60
     counts = trips.groupBy(*COORDINATES, is_weekend("start_ts").alias("weekend"), slow.alias("slow")).count()
-    measured = counts.join(road_distances(spark, data_dir).filter(F.col("metres") > 0), list(COORDINATES))
+    distances = road_distances(spark, data_dir, distances_dir).filter(F.col("metres") > 0)
+    measured = counts.join(distances, list(COORDINATES))
     return logistic_model(measured, F.col("slow"), {"km": F.col("metres") / 1000, "weekend": F.col("weekend")}, "count")
 
 

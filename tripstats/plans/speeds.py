@@ -1,4 +1,7 @@
-"""Road distances, the requests and calls that obtain them, and riding speeds."""
+"""Road distances, the requests and calls that obtain them, and riding speeds.
+
+A job parses the input's routing answers, unless ``distances_dir`` names the table that ``route_distance_ingest`` keeps.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +13,30 @@ from tripstats.numerics.geography import great_circle_metres
 from tripstats.operators.binning import with_bands
 from tripstats.operators.resolver import KEYS_PER_WRITE, Resolver, resolve_once
 from tripstats.operators.trips import AGE_BREAKS, COMPARED_GENDERS, COORDINATES, mean_speeds, one_way
-from tripstats.plans.inputs import measured_trips, repaired_trips, rider_ages
-from tripstats.sources.routes import read_answers, usable_answers
-from tripstats.sources.tables import read_table
+from tripstats.plans.inputs import measured_trips, repaired_trips, rider_ages, road_distances
 from tripstats.storage.table import StoredTable
 from tripstats.storage.workspace import materialize, store_path
 
 STATION_PAIR = ("origin_id", "origin_lat", "origin_lon", "dest_id", "dest_lat", "dest_lon")
 
 
-def trip_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_speeds(spark: SparkSession, data_dir: str, distances_dir: str | None = None) -> DataFrame:
     """Work out how fast each one-way trip was, taking it to have followed the routing service's road.
 
     One row per trip between differently named stations: the latest known ``metres`` for its exact coordinates, its
     ``minutes`` and its ``kmh``. What is unknown is null, as is the speed of a trip that took no time.
     """
     minutes = in_minutes("seconds").alias("minutes")
-    return measured_trips(spark, data_dir).select("trip_id", "user_id", "metres", minutes, "kmh")
+    return measured_trips(spark, data_dir, distances_dir).select("trip_id", "user_id", "metres", minutes, "kmh")
 
 
-def rider_mean_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def rider_mean_speed(spark: SparkSession, data_dir: str, distances_dir: str | None = None) -> DataFrame:
     """Work out how fast each rider rides, in the two ways that ``mean_speeds`` explains.
 
     One row per rider with one-way trips: their ``trip_count``, the ``usable_trips`` with a positive distance and
     duration, and over those ``harmonic_kmh`` and ``weighted_kmh``, or nulls if there are none.
     """
-    return rider_speeds(measured_trips(spark, data_dir))
+    return rider_speeds(measured_trips(spark, data_dir, distances_dir))
 
 
 def rider_speeds(measured: DataFrame) -> DataFrame:
@@ -43,13 +44,14 @@ def rider_speeds(measured: DataFrame) -> DataFrame:
     return measured.groupBy("user_id").agg(F.count("*").alias("trip_count"), *mean_speeds())
 
 
-def speed_by_gender_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_by_gender_and_age(spark: SparkSession, data_dir: str, distances_dir: str | None = None) -> DataFrame:
     """See how riding speed falls or rises with age for the genders M and F.
 
     One row per gender and five-year age band, over its ``n`` trips with a positive speed: the harmonic and the
     distance-weighted mean, and ``arithmetic_kmh`` to show how much a plain mean overstates.
     """
-    trips = measured_trips(spark, data_dir).filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
+    trips = measured_trips(spark, data_dir, distances_dir)
+    trips = trips.filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
     riders = trips.groupBy("user_id", "gender").agg(
         *mean_speeds(), F.sum("metres").alias("metres"), F.sum("kmh").alias("kmh")
     )
@@ -64,15 +66,16 @@ def speed_by_gender_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pending_route_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def pending_route_requests(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, distances_dir: str | None = None
+) -> DataFrame:
     """Spend the routing service's quota well: store as ``route_requests`` only what is still unknown.
 
     One row per ridden one-way route that has all its coordinates but no usable answer: the ``request_text`` to send,
     and the ``trip_count`` that waits for it, by which a client can set priorities.
     """
     routes = one_way(repaired_trips(spark, data_dir)).groupBy(*COORDINATES).count().dropna()
-    answered = usable_answers(read_answers(read_table(spark, data_dir, "route_responses")))
-    waiting = routes.join(answered.select(*COORDINATES).distinct(), list(COORDINATES), "left_anti")
+    waiting = routes.join(road_distances(spark, data_dir, distances_dir), list(COORDINATES), "left_anti")
     requests = waiting.groupBy(request_text(*COORDINATES).alias("request_text")).agg(F.sum("count").alias("trip_count"))
     table = StoredTable(spark, store_path(spark, store_dir, "route_requests"))
     table.replace(requests)

@@ -111,12 +111,18 @@ def stream_route_slow_share(
 
 
 def stream_rider_speed(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    distances_dir: str | None = None,
 ) -> DataFrame:
     """Maintain every rider's personal totals in the table ``live_rider_speeds``.
 
     One row per rider who has trips with a positive speed: their number, ``total_km``, and both means of
-    ``rider_mean_speed``. A trip is measured by the distances that are known when it arrives.
+    ``rider_mean_speed``. A trip is measured by the distances that are known when it arrives. A batch shuffles only
+    its own riders and routes. With the table of ``route_distance_ingest`` as ``distances_dir``, a call also parses no
+    routing answers.
     """
     trips = one_way(_repaired_stream(spark, data_dir, files_per_batch))
     trips = trips.select("trip_id", "user_id", *COORDINATES, "duration_text")
@@ -139,7 +145,9 @@ def stream_rider_speed(
             table.accumulate(materialize(riders), batch_id, combined)
 
     with Scratch():
-        distances = materialize(road_distances(spark, data_dir))
+        distances = road_distances(spark, data_dir, distances_dir)
+        if not distances_dir:
+            distances = materialize(distances)
         process_available(trips, add_batch, f"{path}/_checkpoint", "append")
     return table.read()
 
