@@ -87,6 +87,22 @@ def anova(samples):
     return table if samples else dict.fromkeys(table)
 
 
+def chi_square_tail(value, dof):
+    return _commons("special.Gamma").regularizedGammaQ(dof / 2, value / 2)
+
+
+def pearson_test(table):
+    """The test of independence for rows of two counts, from the expected count of every cell."""
+    columns = [sum(column) for column in zip(*table)]
+    expected = [[Fraction(sum(row) * column, sum(columns)) for column in columns] for row in table]
+    value = float(sum((seen - due) ** 2 / due for rows in zip(table, expected) for seen, due in zip(*rows)))
+    sizes = {"levels": len(table), "thin_levels": sum(min(row) < 5 for row in expected)}
+    if len(table) == 1:
+        return sizes | dict.fromkeys(("chi_square", "cramers_v", "p_value"))
+    p_value = max(chi_square_tail(value, len(table) - 1), 2.2e-16)
+    return sizes | {"chi_square": value, "cramers_v": math.sqrt(value / sum(columns)), "p_value": p_value}
+
+
 def range_tail(q, k, dof):
     """The studentized range's upper tail, by Gauss-Legendre integration of its definition."""
     nodes, weights = _legendre()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tripstats.plans import (
+    age_study,
     bootstraps,
     demographics,
     durations,
@@ -18,6 +19,7 @@ from tripstats.plans import (
     riders,
     route_study,
     slow_trips,
+    speed_study,
     speeds,
     station_names,
     stations,
@@ -29,6 +31,8 @@ _ALL = (
     report.full_report_run,
     refresh.report_refresh_run,
     route_study.route_study_run,
+    speed_study.speed_study_run,
+    age_study.age_study_run,
     imports.import_files,
     ingest.trip_csv_ingest,
     ingest.trip_csv_problems,
@@ -44,6 +48,7 @@ _ALL = (
     quality.trip_log_preview,
     quality.missing_value_profile,
     quality.missing_patterns_around_repair,
+    quality.missing_at_random_tests,
     quality.unidentified_station_names,
     quality.trip_summary_numbers,
     quality.trip_summary_times,

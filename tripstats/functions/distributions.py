@@ -22,6 +22,8 @@ _NORMAL_TAIL_DENOMINATOR = (
     0.0883883476483184, 1.75566716318264, 16.064177579207, 86.7807322029461,
     296.564248779674, 637.333633378831, 793.826512519948, 440.413735824752,
 )
+# With this many degrees of freedom in its denominator, F equals its limit to the precision of a double.
+_UNLIMITED_DOF = 1e20
 
 
 def normal_cdf(z: ColumnOrName) -> Column:
@@ -54,6 +56,11 @@ def f_tail(f: ColumnOrName, dof_between: ColumnOrName, dof_within: ColumnOrName)
     return call_vectorised(beta.cdf, odds, within / 2, between / 2)
 
 
+def chi_square_tail(chi_square: ColumnOrName, dof: ColumnOrName) -> Column:
+    """The probability that a chi-square variable exceeds this value. Divided by ``dof``, it is the limit of F."""
+    return f_tail(F.try_divide(chi_square, dof), dof, F.lit(_UNLIMITED_DOF))
+
+
 def beta_quantile(probability: float, a: ColumnOrName, b: ColumnOrName) -> Column:
     """The value that a beta variable stays below with this probability."""
     return 1 / (1 + F.exp(-call_vectorised(beta.quantile_log_odds, F.lit(probability), a, b)))

@@ -66,9 +66,13 @@ def age_band_anova(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS) -
     One row: the number of ``bands`` and their ``n`` timed trips, the sums of squared minutes and degrees of freedom
     between and within bands, ``f_stat`` and its ``p_value``.
     """
-    table = one_way_anova(band_moments(logged_trips(spark, data_dir), rider_ages(spark, data_dir), bands))
+    return band_anova(band_moments(logged_trips(spark, data_dir), rider_ages(spark, data_dir), bands))
+
+
+def band_anova(levels: DataFrame) -> DataFrame:
+    """The row of ``age_band_anova`` from those of ``band_moments``."""
     square_minutes = {name: F.col(name) / 60**2 for name in ("ss_between", "ss_within")}
-    return table.withColumns(square_minutes).withColumnRenamed("levels", "bands")
+    return one_way_anova(levels).withColumns(square_minutes).withColumnRenamed("levels", "bands")
 
 
 def age_band_tukey(spark: SparkSession, data_dir: str, bands: int = AGE_BANDS, confidence: float = 0.95) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.functions.dates import WEEKDAY_NAMES, epoch_seconds, weekday_name, year_month
-from tripstats.functions.durations import in_minutes
+from tripstats.functions.durations import has_clock, in_minutes
 from tripstats.operators import profile
-from tripstats.operators.columns import FINGERPRINT, with_fingerprint
+from tripstats.operators.columns import FINGERPRINT, is_missing, with_fingerprint
+from tripstats.operators.independence import independence_tests
 from tripstats.operators.keys import slice_rows
-from tripstats.operators.trips import repair_stations, trip_ends, with_derived_columns, with_seconds
+from tripstats.operators.trips import repair_stations, trip_date, trip_ends, with_derived_columns, with_seconds
 from tripstats.plans.inputs import logged_trips, repaired_trips
 from tripstats.sources.tables import LOGGED_COLUMNS, read_table
 
@@ -51,6 +52,21 @@ def missing_patterns_around_repair(spark: SparkSession, data_dir: str) -> DataFr
     return profile.count_patterns(patterns, LOGGED_COLUMNS, ["stage"]).withColumnRenamed("count", "trip_count")
 
 
+def missing_at_random_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find out whether dropping incomplete trips would skew the results: are values lost more often in some groups?
+
+    One row per logged column that is sometimes missing before repair, and ``factor``: gender, either station's name,
+    weekday and month. It has the ``missing`` trips, the factor's ``levels``, and Pearson's test as
+    ``independence_tests`` describes it. In a large log almost anything is significant, so judge by ``cramers_v``.
+    """
+    trips = logged_trips(spark, data_dir)
+    gaps = {name: is_missing(trips, name) for name in LOGGED_COLUMNS} | {"duration_text": ~has_clock("duration_text")}
+    factors = {name: name for name in ("gender", "origin_name", "dest_name")}
+    factors |= {"weekday": F.dayofweek(trip_date()), "trip_month": year_month("start_ts")}
+    tests = independence_tests(trips, gaps, factors).filter("outcome != factor")
+    return tests.withColumnsRenamed({"outcome": "column_name", "events": "missing"})
+
+
 def unidentified_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw up the work list for station corrections: the names that are logged without an id.
 
