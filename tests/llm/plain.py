@@ -23,6 +23,46 @@ def kept_words(words, runs):
     return [word for place, word in enumerate(words) if place not in dropped]
 
 
+def repeated_words(texts, width=46, overhang=4):
+    """The pairs of id and word number in passages that an earlier text has exactly, and with a similarity of 0.8.
+
+    Every passage is compared, as a set of shingles, with the earlier ones that could resemble it. It need not share
+    its ends with them. Its words count from its first shared shingle to its last.
+    """
+    exact, near, holders, shingles_of, seen = set(), set(), defaultdict(list), {}, set()
+    for key, text in sorted(texts.items()):
+        words = text.encode().split()
+        ours = [hash(tuple(words[place : place + overhang + 1])) for place in range(len(words) - overhang)]
+        shingles_of[key] = ours
+        for start in range(len(ours) - width + 1):
+            passage = ours[start : start + width]
+            if hash(tuple(passage)) in seen:
+                exact.update((key, start + place) for place in range(width + overhang))
+            elif sum(shingle in holders for shingle in set(passage)) >= 0.8 * len(set(passage)):
+                alike = _alike(passage, holders, shingles_of)
+                shared = [place for place, shingle in enumerate(passage) if shingle in alike]
+                near.update((key, start + place) for place in shared and range(shared[0], shared[-1] + overhang + 1))
+        if not seen.issuperset(passages := [hash(tuple(ours[at : at + width])) for at in range(len(ours) - width + 1)]):
+            seen.update(passages)
+            for place, shingle in enumerate(ours):
+                holders[shingle].append((key, place))
+    return exact, near | exact
+
+
+def _alike(passage, holders, shingles_of):
+    """The shingles of all earlier passages that resemble this one. Each has one of the rarest fifth of its shingles."""
+    ours, width, found = set(passage), len(passage), set()
+    rarest = sorted(ours, key=lambda shingle: len(holders.get(shingle, ())))[: len(ours) // 5 + 1]
+    places = (holder for shingle in rarest for holder in holders.get(shingle, ()))
+    for key, start in {(key, start) for key, at in places for start in range(max(at - width + 1, 0), at + 1)}:
+        theirs = shingles_of[key][start : start + width]
+        if len(theirs) == width and len(ours.intersection(theirs)) >= 0.8 * len(ours.union(theirs)):
+            found.update(theirs)
+            if all(shingle in found for shingle in ours if shingle in holders):
+                break
+    return found
+
+
 def plain_trie(conversations):
     """One row per distinct beginning of the conversations, which map each id to its pairs of role and text."""
     members, children = defaultdict(list), defaultdict(set)

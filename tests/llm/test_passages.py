@@ -6,9 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_clashing_columns_kept, prose, sample_rows, with_clashing_columns, with_word_changed
+from tests.llm.plain import repeated_words
 from tests.support.compare import rows_of
+from tripstats.llm import passages
+from tripstats.llm.compact_windows import compact_windows
 from tripstats.llm.jobs import deduplicated_passages
-from tripstats.llm.passages import compact_windows, remove_repeated_passages
+from tripstats.llm.passages import remove_repeated_passages
 
 
 def runs(text, length):
@@ -56,6 +59,19 @@ def near_repeats_left(texts, rows):
     return left
 
 
+def recall_of_near_repeats(texts, rows):
+    """The share that is cut of the words which only near repeats hold. Next to no other words may be cut."""
+    exact, near = repeated_words(texts)
+    cut = {
+        (row["doc_id"], word)
+        for row in rows
+        for span in row["spans"]
+        for word in range(*(len(texts[row["doc_id"]].encode()[: span[edge]].split()) for edge in ("start", "end")))
+    }
+    assert len(cut - near) <= len(cut) / 1000
+    return len(cut & near - exact) / len(near - exact)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 6), max_size=30), st.integers(1, 8))
 def test_compact_windows_hold_every_long_enough_run_once_under_its_least_hash(values, width):
@@ -72,6 +88,45 @@ def test_sample_keeps_each_long_passage_once(spark, sample_dir):
     rows = rows_of(deduplicated_passages(spark, sample_dir))
     assert sorted(row["doc_id"] for row in rows) == sorted(originals)
     assert_cut_exactly_where_due(originals, rows)
+    assert recall_of_near_repeats(originals, rows) >= 0.9
+
+
+def test_a_crowd_of_near_copies_is_searched_across_its_blocks(documents, monkeypatch):
+    monkeypatch.setattr("tripstats.llm.passages._TILE_WINDOWS", 70)
+    rng, texts = random.Random(10), {0: prose(600, 110)}
+    for key in range(1, 200):
+        words = texts[rng.choice([0, rng.randrange(key)])].split()
+        for _ in range(3):
+            place = rng.randrange(len(words))
+            words[place : place + rng.choice([0, 1, 1, 3])] = [f"new{key}"] * rng.randint(0, 1)
+        texts[key] = " ".join(words)
+    rows = rows_of(remove_repeated_passages(documents(list(texts.items()))))
+    assert_cut_exactly_where_due(texts, rows)
+    assert recall_of_near_repeats(texts, rows) >= 0.9
+
+
+def test_a_line_in_every_document_is_not_compared_across_blocks(documents, monkeypatch):
+    monkeypatch.setattr(passages, "_TILE_WINDOWS", 20)
+    line = prose(700, 38)
+    texts = [f"{prose(701 + n, 30)} in{n} {line} out{n} {prose(1701 + n, 30)}" for n in range(300)]
+    texts.append(f"last {line} {' '.join(texts[7].split()[70:82])} end")
+    compared, sizes = passages._compared, []
+
+    def count_and_compare(candidates, settings):
+        sizes.append(candidates.groupBy("signature").count().agg({"count": "max"}).first()[0])
+        return compared(candidates, settings)
+
+    monkeypatch.setattr(passages, "_compared", count_and_compare)
+    rows = sorted(remove_repeated_passages(documents(list(enumerate(texts)))).collect())
+    assert [row.text for row in rows] == [*texts[:-1], "last  end"]
+    assert sizes[0] <= 20 and sizes[1] is None
+
+
+def test_the_callers_session_is_left_as_it_was(spark, documents):
+    before = spark.conf.getAll
+    cut = remove_repeated_passages(documents([(1, "a b c"), (2, "x b c")]), min_words=2, shingle_words=1)
+    assert [row.text for row in sorted(cut.collect())] == ["a b c", "x "]
+    assert cut.sparkSession is spark and spark.conf.getAll == before
 
 
 def test_planted_passages_and_odd_rows(documents):

@@ -24,6 +24,24 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def group_starts(keys: np.ndarray) -> np.ndarray:
+    """For each place, where its stretch of equal keys starts."""
+    return np.maximum.accumulate(np.arange(keys.size) * (keys != np.roll(keys, 1)))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by a number, so that no group of equal ones is split. Groups must be bounded."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last_group := np.searchsorted(keys, keys[-1]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive hashes."""
     count = max(hashes.size - length + 1, 0)
@@ -47,6 +65,8 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 
 def binary_parts(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary column without nulls, and the offsets at which its rows start and the last one ends."""
+    if not len(rows):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
     rows = rows.cast(pa.large_binary())
     offsets = np.frombuffer(rows.buffers()[1], np.int64)[rows.offset : rows.offset + len(rows) + 1]
     return np.frombuffer(rows.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

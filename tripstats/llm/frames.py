@@ -1,8 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
@@ -10,6 +11,24 @@ from tripstats.operators.ranking import numbered_in_blocks
 from tripstats.session import task_count
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for these settings, which the caller's other queries therefore don't see."""
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
+def in_session(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be computed by another session of the same application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def set_aside(df: DataFrame, /, **working: ColumnOrName) -> DataFrame:
     """The working columns, beside the table's own under neutral names, so that no later step can clash with those."""
     neutral = [f"_input_{place}" for place in range(len(df.columns))]

@@ -1,62 +1,52 @@
-"""Removing passages that repeat across documents, exactly or nearly, with compact windows (Peng, Wang and Deng 2023).
+"""Removing passages that repeat across documents, exactly or nearly, with compact windows.
 
 1. For each of a few hash functions, a document's shingle hashes form a Cartesian tree. A node that is wide enough is a
-   compact window: it stands for all the passages whose min-hash is that node's hash.
-2. Every window is matched with the first window in the corpus that has the same min-hash, so a passage in a million
-   documents costs a million matches.
-3. The matched windows of a pair of documents are joined as intervals. Where those of enough hash functions overlap,
-   the two passages are fetched and their Jaccard similarity is verified: as a whole, or else passage by passage.
-4. The first holder of a min-hash can share only scraps of a passage, or an older wording. Each window that is left with
-   such a passage is compared with all the earlier holders of its min-hash, equal ones merged, in tiles of bounded size.
+   compact window: it stands for all the passages whose min-hash, or signature, is that node's hash. Only the windows
+   whose signature another document has go on.
+2. A document's windows are joined as intervals. Where those of enough hash functions overlap, they are candidates.
+3. A candidate whose context an earlier document has word for word is a repeat at once, so copies cost linear work.
+4. The other candidates of a signature meet in a tile, as short codes of their words. Each is verified against all the
+   earlier ones that have enough of its min-hashes.
+5. A signature with too many candidates for a tile is dealt into blocks. The blocks first exchange their distinct
+   shingles, which rules out in linear time the candidates that share only a common line.
+6. What still overflows a tile is a crowd of near copies. Its blocks are searched on their own and then in pairs, which
+   report only what is newly covered. That work is bounded per task, but grows with the square of the blocks.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import lru_cache, reduce
-from itertools import accumulate
-from operator import and_, or_
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstats.llm.arrays import Words, mix, ranges, run_hashes, split_words, text_slices
-from tripstats.llm.frames import join_per_document, restore, set_aside
+from tripstats.llm.arrays import binary_parts, binary_rows, ranges, split_words, text_slices, whole_groups
+from tripstats.llm.compact_windows import Settings, Windows, shingles_of, text_windows, word_codes
+from tripstats.llm.frames import in_session, join_per_document, restore, session_with, set_aside, without_spans
+from tripstats.llm.passage_matching import contexts_of, has_enough, widen_matches
+from tripstats.operators.columns import with_costly_column
 from tripstats.operators.joins import join_lookup
 from tripstats.storage.workspace import Scratch, materialize
 
 # The variant, a hash of the text, tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "variant"]
-_SOURCE = ["source_id", "source_variant"]
-_WINDOWS = "signature long, doc_id long, variant int, start int, last_start int, end int"
-_FINDINGS = "doc_id long, variant int, start int, end int, source_id long, similarity double"
-# A tile has about this many windows and as many holders at most. It bounds a task's memory, not what is compared.
+_WINDOWS = "doc_id long, variant int, signature long, wording long"
+# From each of the ``starts``, the shingles whose bits are set in ``matched`` repeat earlier text, that of the source.
+_FINDING = ["starts", "matched", "source_id"]
+# A candidate also has the codes of its context's ``words``, which a text's start may cut short by ``skipped`` shingles.
+_CANDIDATES = (
+    "doc_id long, variant int, starts array<long>, matched binary, source_id long, "
+    "signature long, skipped long, words binary"
+)
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()})
+# A block has about this many windows at most. It bounds a task's memory, not what is compared.
 _TILE_WINDOWS = 4096
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_AT_ONCE = 2048
+# With this, Spark drops a step's shuffle files once its stage is written, instead of at some later garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-class _Settings(NamedTuple):
-    min_words: int
-    shingle_words: int
-    similarity: float
-    hashes: int
-    min_shared: int
-
-    @property
-    def width(self) -> int:
-        """The shingles in a shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def enough(self) -> int:
-        """The shingles that two shortest passages must share to reach the similarity."""
-        return math.ceil(2 * self.width * self.similarity / (1 + self.similarity) - 1e-9)
-
-
-def repeated_passages(
+def with_repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
     shingle_words: int = 5,
@@ -64,424 +54,258 @@ def repeated_passages(
     hashes: int = 4,
     min_shared: int = 2,
 ) -> DataFrame:
-    """The passages of ``min_words`` or more that a document with a smaller id has too, exactly or nearly.
+    """Add the ``spans`` of ``min_words`` or more that a document with a smaller id has too, exactly or nearly.
 
-    One row per passage: ``doc_id``, ``variant`` (a hash of its text), ``start`` and ``end`` in UTF-8 bytes, and the
-    ``source_id`` and shingle ``similarity`` of its match. Overlapping passages are merged and keep the longest's match.
+    A span is made of overlapping passages of ``min_words`` that each reach the Jaccard ``similarity`` with an earlier
+    one, counting the shingles that keep their place to within a word. It has its ``start`` and ``end`` in UTF-8 bytes,
+    from the first shared word to the last, the ``source_id`` of its longest match, and its ``similarity`` as a whole,
+    or what each of its passages is known to reach if that is more.
 
     An exact repeat is left in at most one of the documents that hold it. A near repeat is compared with any earlier
-    passage that has ``min_shared`` of its ``hashes`` min-hashes: by default 97 times in 100 at the least similarity.
-    Repeats within a document, or among rows that share an id, don't count. Rows with a null id or text take no part.
+    passage that has ``min_shared`` of its ``hashes`` min-hashes: by default over 97 times in 100 at the least
+    similarity. Repeats within a document, or among rows that share an id, don't count. Rows with a null id, and null or
+    empty texts, have no spans. A text of any length is searched whole, with about 150 bytes of memory a word.
     """
     if not (1 <= shingle_words <= min_words and 1 <= min_shared <= hashes and 0 < similarity <= 1):
         raise ValueError("needed: 1 <= shingle_words <= min_words, 1 <= min_shared <= hashes and 0 < similarity <= 1")
-    settings = _Settings(min_words, shingle_words, similarity, hashes, min_shared)
-    texts = docs.select(*(value.alias(name) for name, value in _keyed_text().items())).dropna()
-    with Scratch() as scratch, _shuffles_dropped_when_done(docs.sparkSession):
-        windows = _shared_windows(texts, settings)
-        matches = windows.filter("doc_id > source_id").drop("signature")
-        candidates, unsure = materialize(_candidates(matches, settings)), materialize(_unsure(matches, settings))
-        with Scratch() as step:
-            findings = step.keep(_verified(texts, candidates, unsure, settings))
-        excerpts = _open_excerpts(texts, windows, findings.filter("source_id IS NULL"))
-        scratch.release(windows, candidates, unsure)
-        further = _further_repeats(excerpts, settings)
-        return scratch.keep(_merged(findings.filter("source_id IS NOT NULL").unionByName(further)))
+    settings = Settings(min_words, shingle_words, similarity, hashes, min_shared)
+    rows = set_aside(docs, doc_id=F.col("doc_id").cast("long"), variant=F.hash("text"), text=_bytes("text"))
+    texts = in_session(rows.select(*_DOCUMENT, "text").dropna(), session_with(docs.sparkSession, _PROMPT_CLEANUP))
+    findings = in_session(_findings(texts, settings), docs.sparkSession)
+
+    @F.arrow_udf("array<struct<start: int, end: int, source_id: long, similarity: double>>")
+    def locate(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_spans(part, found.slice(at, len(part)), settings) for at, part in text_slices(texts)])
+
+    places = findings.withColumn("start", F.explode("starts"))
+    rows = join_per_document(rows, _listed(places, "start", "matched", "source_id"), _DOCUMENT, "left")
+    spans = locate(F.when(F.col("listed").isNotNull(), F.col("text")), F.coalesce("listed", F.array()))
+    return restore(with_costly_column(rows, "spans", spans), docs, spans="spans")
 
 
 def remove_repeated_passages(docs: DataFrame, **options: object) -> DataFrame:
-    """Every row, with the ``repeated_passages`` cut out of its ``text``, listed in ``spans``, and ``removed_bytes``.
+    """Every row, with the ``spans`` of ``with_repeated_passages`` cut out of its ``text``, and ``removed_bytes``.
 
     The white space around a passage stays. A row without such passages keeps its text, even a null one.
     """
-    span = F.struct("start", "end", "source_id", "similarity")
-    listed = repeated_passages(docs, **options).groupBy(*_DOCUMENT)
-    listed = listed.agg(F.sort_array(F.collect_list(span)).alias("spans"), F.sum(F.expr("end - start")).alias("bytes"))
-    rows = join_per_document(set_aside(docs, **_keyed_text()), listed, _DOCUMENT, "left")
-    spans = F.coalesce("spans", F.array())
-    between = F.zip_with(
-        F.array_prepend(spans.getField("end"), 0),
-        F.array_append(spans.getField("start"), F.length("text")),
-        lambda start, end: _bytes_of("text", start, end).cast("string"),
-    )
-    text = F.when(F.col("text").isNotNull(), F.array_join(between, ""))
-    return restore(rows, docs, text=text, spans=spans, removed_bytes=F.zeroifnull("bytes"))
-
-
-def compact_windows(
-    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes of each range's Cartesian tree that span ``width`` or more, as arrays of left, centre and right.
-
-    Every run from ``left`` to before ``right`` that includes ``centre`` has its least hash there. Hashes are compared
-    by their upper 32 bits. All trees are built together, level by level.
-    """
-    # Ties go by a scrambled position, which keeps the tree of a repetitive text shallow and reveals the least's place.
-    scramble = 0x9E3779B1
-    keys = np.append(hashes, np.uint64(0)) & np.uint64(0xFFFFFFFF00000000)
-    keys |= np.arange(keys.size, dtype=np.uint32) * np.uint32(scramble)
-    nodes = [np.empty((3, 0), np.int64)]
-    while (wide := ends - starts >= width).any():
-        starts, ends = starts[wide], ends[wide]
-        least = np.minimum.reduceat(keys, np.column_stack([starts, ends]).ravel())[::2]
-        centres = (least.astype(np.uint32) * np.uint32(pow(scramble, -1, 2**32))).astype(np.int64)
-        nodes.append(np.stack([starts, centres, ends]))
-        starts, ends = np.column_stack([starts, centres + 1]).ravel(), np.column_stack([centres, ends]).ravel()
-    return tuple(np.hstack(nodes))
-
-
-def _keyed_text() -> dict[str, Column]:
-    return {"doc_id": F.col("doc_id").cast("long"), "variant": F.hash("text"), "text": F.col("text").cast("binary")}
-
-
-def _bytes_of(text: str | Column, start: Column, end: Column) -> Column:
-    return F.substring(text, start + 1, end - start)
-
-
-@contextmanager
-def _shuffles_dropped_when_done(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a step's shuffle files once its stage is written, instead of at some later garbage collection."""
-    previous = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
-
-
-def _windows_of(batch: pa.RecordBatch, settings: _Settings) -> Iterator[pa.RecordBatch]:
-    """Each compact window as the bytes at which its shortest passages start first and last, and end last."""
-    ids, variants, width = batch["doc_id"].to_numpy(), batch["variant"].to_numpy(), settings.width
-    for first_row, texts in text_slices(batch["text"]):
-        words = split_words(texts)
-        shingles = run_hashes(words.hashes, settings.shingle_words)
-        bounds = np.searchsorted(words.starts, words.text_starts)
-        for multiplier in mix(np.arange(1, settings.hashes + 1, dtype=np.uint64)) | np.uint64(1):
-            hashes = shingles * multiplier
-            left, centre, right = compact_windows(hashes, bounds[:-1], bounds[1:] - settings.shingle_words + 1, width)
-            first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-            owner = words.owners[centre]
-            offsets = (words.starts[first], words.starts[last], words.ends[last + settings.min_words - 1])
-            columns = [hashes[centre].view(np.int64), ids[first_row + owner], variants[first_row + owner]]
-            columns += [(offset - words.text_starts[owner]).astype(np.int32) for offset in offsets]
-            yield pa.record_batch(columns, ["signature", *_DOCUMENT, "start", "last_start", "end"])
-
-
-def _shared_windows(texts: DataFrame, settings: _Settings) -> DataFrame:
-    """The windows of the min-hashes that several documents have, each with the first of them as its source."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = with_repeated_passages(set_aside(docs, doc_id="doc_id", text="text"), **options)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return restore(rows, docs, text=without_spans(_bytes("text"), F.col("spans")), spans="spans", removed_bytes=removed)
+
+
+def _bytes(text: str) -> Column:
+    return F.col(text).cast("binary")
+
+
+def _listed(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*columns)).alias("listed"))
+
+
+def _per_slice(texts: DataFrame, step: Callable[..., Iterator[dict]], settings: Settings, schema: str) -> DataFrame:
+    """Run a step on cache-sized slices of the texts. It yields columns, among them the ``owners``, rows of its slice."""
+
+    def slice_by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _windows_of(batch, settings)
+            for first_row, part in text_slices(batch["text"]):
+                rows = batch.slice(first_row, len(part))
+                for columns in step(part, rows, settings):
+                    owners = columns.pop("owners")
+                    yield pa.record_batch({name: rows[name].take(owners) for name in _DOCUMENT} | columns)
 
+    return texts.mapInArrow(slice_by_slice, schema)
+
+
+def _findings(texts: DataFrame, settings: Settings) -> DataFrame:
     with Scratch() as scratch:
-        windows = materialize(texts.mapInArrow(cut, _WINDOWS))
-        holders = windows.groupBy("signature").agg(
-            F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first"), F.max("doc_id").alias("last_id")
-        )
-        holders = holders.filter(F.col("last_id") > F.col("first.doc_id")).select("signature", "first.*")
-        holders = holders.toDF("signature", *_SOURCE, "source_start", "source_end")
-        shared = join_lookup(windows, materialize(holders), ["signature"], "inner", spread_by=["doc_id", "start"])
-        return scratch.keep(shared)
+        with Scratch() as step:
+            shared = _listed(_shared_windows(texts, settings), "wording", "source_id")
+            candidates = _per_slice(join_per_document(texts, shared, _DOCUMENT, "inner"), _joined, settings, _CANDIDATES)
+            candidates = step.keep(candidates)
 
+        dealt = _in_blocks(candidates.filter("source_id IS NULL"))
+        crowds = _in_blocks(materialize(_sharing_enough(dealt.filter("blocks > 1"), settings)))
+        within = _compared(dealt.filter("blocks = 1").unionByName(crowds), settings)
+        within = materialize(within.withColumn("words", F.when(F.col("blocks") > 1, F.col("words"))))
 
-def _swept(windows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
-    """Both ends of each window in order, with the ``depth``: how many hash functions' windows overlap from there on."""
-    ends = F.expr("array(named_struct('at', start, 'step', 1), named_struct('at', last_start + 1, 'step', -1))")
-    along = Window.partitionBy(*by).orderBy("at", "step")
-    depth = F.sum("step").over(along.rowsBetween(Window.unboundedPreceding, 0))
-    return windows.select("*", F.inline(ends)).withColumn("depth", depth), along
+        paired = within.withColumn("other", F.explode(F.expr("array_remove(sequence(0, blocks - 1), block)")))
+        pair = F.xxhash64("signature", F.least("block", "other"), F.greatest("block", "other"))
+        across = _compared(paired.filter("blocks > 1").withColumns({"tile": pair, "blocks": F.lit(1)}), settings)
 
+        found = [rows.select(*_DOCUMENT, *_FINDING) for rows in (candidates, within, across)]
+        return scratch.keep(found[0].union(found[1]).union(found[2]).dropna(subset="source_id"))
 
-def _candidates(matches: DataFrame, settings: _Settings) -> DataFrame:
-    """The stretches of two documents' matched windows in which enough hash functions agree on some passage.
 
-    A stretch is unbroken in both documents, so a short passage never fetches a long source.
-    """
-    pair = [*_DOCUMENT, *_SOURCE]
-    in_source = Window.partitionBy(*pair).orderBy("source_start")
-    parts = _with_islands(matches.filter("doc_id > source_id"), in_source, "source_start", "source_end")
-    swept, along = _swept(parts.withColumnRenamed("island", "part"), [*pair, "part"])
-    stretches = _with_islands(swept, along, "at", "end").groupBy(*pair, "part", "island").agg(
-        F.max("depth").alias("depth"),
-        *(F.min(name).alias(name) for name in ("start", "source_start")),
-        *(F.max(name).alias(name) for name in ("end", "source_end")),
-    )
-    return stretches.filter(F.col("depth") >= settings.min_shared).drop("island", "depth")
-
-
-def _unsure(matches: DataFrame, settings: _Settings) -> DataFrame:
-    """Per document, the ``edges`` of the ranges in which passages start that have enough min-hashes of earlier ones."""
-    needed = settings.min_shared
-    swept, _ = _swept(matches, _DOCUMENT)
-    crossings = swept.filter((F.col("depth") >= needed) != (F.col("depth") - F.col("step") >= needed))
-    return crossings.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("at")).alias("edges"))
-
-
-def _with_islands(intervals: DataFrame, along: WindowSpec, start: str, end: str) -> DataFrame:
-    """Give intervals that overlap, directly or through others, the same ``island``."""
-    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    marked = intervals.withColumn("apart", F.coalesce(F.col(start) > reached, F.lit(True)))
-    return marked.withColumn("island", F.count_if("apart").over(along)).drop("apart")
-
-
-def _verified(texts: DataFrame, candidates: DataFrame, unsure: DataFrame, settings: _Settings) -> DataFrame:
-    """The verified passages, and without a source, each range of starts of unsure passages that they don't cover."""
-    wanted = candidates.groupBy(*_SOURCE).agg(F.min("source_start"), F.max("source_end")).toDF(*_DOCUMENT, "from", "to")
-    excerpts = join_per_document(texts, wanted, _DOCUMENT, "inner")
-    excerpts = excerpts.select(*_DOCUMENT, "from", _bytes_of("text", F.col("from"), F.col("to")).alias("excerpt"))
-    paired = join_lookup(candidates, materialize(excerpts), dict(zip(_SOURCE, _DOCUMENT)), spread_by=["doc_id"])
-    original = _bytes_of("excerpt", F.col("source_start") - F.col("from"), F.col("source_end") - F.col("from"))
-    paired = paired.select(*_DOCUMENT, F.struct("start", "end", "source_id", original.alias("original")).alias("pair"))
-    work = paired.unionByName(unsure, allowMissingColumns=True).repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
-    work = work.agg(F.collect_list("pair").alias("pairs"), F.flatten(F.collect_list("edges")).alias("edges"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _findings(batch, settings)
-
-    return join_per_document(texts, work, _DOCUMENT, "inner").mapInArrow(verify, _FINDINGS)
-
-
-def _findings(batch: pa.RecordBatch, settings: _Settings) -> Iterator[pa.RecordBatch]:
-    found = []
-    for doc in batch.to_pylist():
-        key = doc["doc_id"], doc["variant"]
-        words = split_words([doc["text"], *(pair["original"] for pair in doc["pairs"])])
-        count = np.searchsorted(words.owners, 1)
-        starts, ends = words.starts[:count] - words.text_starts[0], words.ends[:count] - words.text_starts[0]
-        covered = np.zeros(count, bool)
-        for first, stop, source_id, similarity in _similar_runs(words, starts, doc["pairs"], settings):
-            covered[first:stop] = True
-            found.append((*key, starts[first], ends[stop - 1], source_id, similarity))
-        uncovered = np.flatnonzero(_moving_sums(covered, settings.min_words) < settings.min_words)
-        unsure = uncovered[np.searchsorted(doc["edges"], starts[uncovered], "right") % 2 == 1]
-        for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1):
-            if run.size:
-                found.append((*key, starts[run[0]], starts[run[-1]], None, None))
-    yield from _finding_rows(found)
-
-
-def _finding_rows(found: list[tuple]) -> Iterator[pa.RecordBatch]:
-    if found:
-        kinds = ("int64", "int32", "int32", "int32", "int64", "double")
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*found), kinds)]
-        yield pa.record_batch(columns, [*_DOCUMENT, "start", "end", "source_id", "similarity"])
-
-
-def _similar_runs(
-    words: Words, starts: np.ndarray, pairs: list[dict], settings: _Settings
-) -> Iterator[tuple[int, int, int, float]]:
-    """The runs of the first text's words, within each candidate, that resemble a run in that candidate's original."""
-    shingles = run_hashes(words.hashes, settings.shingle_words)
-    overhang = settings.shingle_words - 1
-    bounds = np.searchsorted(words.starts, words.text_starts)
-    for number, pair in enumerate(pairs, start=1):
-        first, stop = np.searchsorted(starts, (pair["start"], pair["end"]))
-        ours, theirs = shingles[first : stop - overhang], shingles[bounds[number] : bounds[number + 1] - overhang]
-        for low, high, similarity in _resembling(ours, theirs, settings):
-            yield first + low, first + high + overhang, pair["source_id"], similarity
-
-
-def _resembling(ours: np.ndarray, theirs: np.ndarray, settings: _Settings) -> Iterator[tuple[int, int, float]]:
-    """Our runs of shingles that resemble one of theirs: whole stretches, or else the shortest passages in those."""
-    shared = _among(ours, theirs)
-    for low, high in _stretches(shared, settings):
-        if (similarity := _best_jaccard(ours[low:high], theirs)) >= settings.similarity:
-            yield low, high, similarity
-        else:
-            places = low + np.flatnonzero(_moving_sums(shared[low:high], settings.width) >= settings.enough)
-            yield from _similar_passages(ours, theirs, places, settings)
-
-
-def _stretches(shared: np.ndarray, settings: _Settings) -> Iterator[tuple[int, int]]:
-    """What the passages with enough shared shingles cover, from one such shingle to another, if it is long enough."""
-    for low, high in _covered_by(_moving_sums(shared, settings.width) >= settings.enough, settings.width):
-        low, high = low + np.flatnonzero(shared[low:high])[[0, -1]] + (0, 1)
-        if high - low >= settings.width:
-            yield low, high
-
-
-def _similar_passages(
-    ours: np.ndarray, theirs: np.ndarray, places: np.ndarray, settings: _Settings
-) -> Iterator[tuple[int, int, float]]:
-    """Of the shortest passages at ``places`` that resemble one of theirs, enough to cover them all."""
-    width, order = settings.width, np.argsort(theirs, kind="stable")
-    ranked = theirs[order]
-    # A shingle counts in their passages that start from ``since`` up to its own place: those that don't have it before.
-    since = np.maximum(order - width + 1, 0)
-    since[1:] = np.where(ranked[1:] == ranked[:-1], np.maximum(since[1:], order[:-1] + 1), since[1:])
-    passages = np.arange(theirs.size - width + 1)
-    sizes = np.searchsorted(np.sort(since), passages, "right") - passages
-
-    def best_similarity(place: int) -> float:
-        own = np.unique(ours[place : place + width])
-        first = np.searchsorted(ranked, own)
-        hits = ranges(first, np.searchsorted(ranked, own, "right") - first)
-        begins, ends = np.sort(since[hits]), np.sort(order[hits])
-        near = passages[begins[0] : ends[-1] + 1]
-        both = np.searchsorted(begins, near, "right") - np.searchsorted(ends, near)
-        return (both / (own.size + sizes[near] - both)).max()
-
-    # The furthest passage that joins on to the last one is tried first. If it holds, those between add nothing.
-    waiting, untried, reached = places.tolist()[::-1], [], 0
-    while waiting or untried:
-        while waiting and (waiting[-1] <= reached or not untried):
-            untried.append(waiting.pop())
-        place = untried.pop()
-        if (similarity := best_similarity(place)) >= settings.similarity:
-            untried, reached = [], place + width
-            yield place, reached, similarity
-
-
-def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    others = np.sort(others)
-    return others[np.minimum(np.searchsorted(others, values), others.size - 1)] == values
-
-
-def _moving_sums(flags: np.ndarray, width: int) -> np.ndarray:
-    sums = np.concatenate([[0], np.cumsum(flags)])
-    return sums[width:] - sums[:-width]
-
-
-def _covered_by(flags: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
-    """The maximal ranges that runs of ``width`` cover, when one starts at each flag."""
-    places = np.flatnonzero(flags)
-    for run in np.split(places, np.flatnonzero(np.diff(places) > width) + 1):
-        if run.size:
-            yield run[0], run[-1] + width
-
-
-def _best_jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
-    """The Jaccard similarity with the equally long run of ``theirs`` that has the most of our shingles."""
-    length = min(ours.size, theirs.size)
-    best = _moving_sums(_among(theirs, ours), length).argmax()
-    first, second = set(ours.tolist()), set(theirs[best : best + length].tolist())
-    both = len(first & second)
-    return both / (len(first) + len(second) - both)
-
-
-def _open_excerpts(texts: DataFrame, windows: DataFrame, left_over: DataFrame) -> DataFrame:
-    """The ``open`` windows, in which a left-over passage starts, and their min-hashes' earlier holders, with text."""
-    marks = left_over.select(*_DOCUMENT, F.col("start").alias("last_start"), F.col("end").alias("open_until"))
-    rows = windows.select("signature", *_DOCUMENT, "start", "last_start", "end")
-    rows = rows.unionByName(marks, allowMissingColumns=True)
-    reached = F.max("open_until").over(Window.partitionBy(*_DOCUMENT).orderBy("last_start"))
-    rows = rows.withColumn("open", F.coalesce(reached >= F.col("start"), F.lit(False)))
+def _shared_windows(texts: DataFrame, settings: Settings) -> DataFrame:
+    """The windows of the signatures that several documents have, each with the first holder of its wording."""
     with Scratch() as scratch:
-        rows = materialize(rows.filter("signature IS NOT NULL").drop("last_start", "open_until"))
-        asked = rows.groupBy("signature").agg(
-            F.min("doc_id").alias("first_id"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last_id")
+        windows = materialize(_per_slice(texts, _distinct_windows, settings, _WINDOWS))
+        signatures = windows.groupBy("signature").agg(
+            F.count("*").alias("weight"), (F.min("doc_id") < F.max("doc_id")).alias("shared")
         )
-        asked = materialize(asked.filter("last_id > first_id"))
-        rows = join_lookup(rows, asked, ["signature"], "inner", spread_by=["doc_id", "start"])
-        rows = rows.withColumn("open", F.expr("open AND doc_id > first_id")).filter("open OR doc_id < last_id")
-        listed = rows.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
-        listed = listed.agg(F.collect_set(F.struct("signature", "start", "end", "open")).alias("windows"))
-
-        def cut(text: Column) -> Column:
-            return F.transform("windows", lambda at: at.withField("excerpt", _bytes_of(text, at["start"], at["end"])))
-
-        # As a lambda's variable, the text is copied out of its row once, and not for every window.
-        excerpts = F.inline(F.flatten(F.transform(F.array("text"), cut)))
-        return scratch.keep(join_per_document(texts, listed, _DOCUMENT, "inner").select(*_DOCUMENT, excerpts))
-
-
-def _further_repeats(excerpts: DataFrame, settings: _Settings) -> DataFrame:
-    """The passages of open windows that resemble any earlier holder's. Each window meets each holder in one tile."""
-    holders = materialize(excerpts.groupBy("signature", "excerpt").agg(F.min("doc_id").alias("doc_id")))
-    rows = excerpts.filter("open").unionByName(holders.withColumn("open", F.lit(False)), allowMissingColumns=True)
-    is_open = F.col("open")
-    crowded = rows.groupBy("signature").agg(
-        F.ceil(F.count_if(is_open) / _TILE_WINDOWS).alias("across"),
-        F.ceil(F.count_if(~is_open) / _TILE_WINDOWS).alias("down"),
-    )
-    rows = join_lookup(rows, materialize(crowded.filter("across * down > 1")), ["signature"], spread_by=["doc_id"])
-    for name, dealt in (("across", is_open), ("down", ~is_open)):
-        blocks = F.coalesce(name, F.lit(1))
-        own = F.array(F.pmod(F.xxhash64("doc_id", "start", "excerpt"), blocks))
-        rows = rows.withColumn(name, F.explode(F.when(dealt, own).otherwise(F.sequence(F.lit(0), blocks - 1))))
-    tile = ["signature", "across", "down"]
-    members = F.collect_list(F.struct(*_DOCUMENT, "start", "open", "excerpt")).alias("members")
-    tiles = rows.fillna(0, ["variant", "start"]).repartition(*tile).groupBy(*tile).agg(members).select("members")
+        signatures = materialize(signatures.filter("shared").drop("shared"))
+        shared = join_lookup(windows, signatures, ["signature"], "left_semi", spread_by=["doc_id"], measure_on=signatures)
+        shared = scratch.keep(shared.drop("signature"))
+    wordings = materialize(shared.groupBy("wording").agg(F.count("*").alias("weight"), F.min("doc_id").alias("source_id")))
+    return join_lookup(shared, wordings.filter("weight > 1"), ["wording"], spread_by=["doc_id"], measure_on=wordings)
+
+
+def _distinct_windows(texts: list[bytes], _rows: pa.RecordBatch, settings: Settings) -> Iterator[dict]:
+    windows = text_windows(split_words(texts), settings)
+    windows = windows.take(np.sort(np.unique(windows.wordings + windows.owners, return_index=True)[1]))
+    yield {"owners": windows.owners, "signature": windows.signatures, "wording": windows.wordings}
+
+
+def _joined(texts: list[bytes], rows: pa.RecordBatch, settings: Settings) -> Iterator[dict]:
+    """Join each text's shared windows as intervals. Yields the verbatim repeats, and then the other candidates."""
+    words, doc_ids = split_words(texts), rows["doc_id"].to_numpy()
+    firsts = np.searchsorted(words.starts, words.text_starts)
+    windows, sources = _among_listed(text_windows(words, settings), rows["listed"], doc_ids)
+
+    depth = np.zeros(words.owners.size + 1, np.int64)
+    for function in range(settings.hashes):
+        own = windows.take(windows.functions == function)
+        depth += np.cumsum(np.bincount(own.starts, minlength=depth.size) - np.bincount(own.ends, minlength=depth.size)) > 0
+    agreed = np.append(0, np.cumsum(depth >= settings.min_shared))
+    is_candidate, verbatim = agreed[windows.ends] > agreed[windows.starts], sources < doc_ids[windows.owners]
+
+    starts, ends, sources = _merged(*(values[is_candidate & verbatim] for values in (windows.lows, windows.highs, sources)))
+    owners = words.owners[starts]
+    yield {
+        "owners": owners,
+        "starts": pa.ListArray.from_arrays(np.arange(starts.size + 1), starts - firsts[owners]),
+        "matched": pa.array([np.packbits(np.ones(size, bool)).tobytes() for size in ends - starts], pa.binary()),
+        "source_id": sources,
+        "signature": pa.nulls(starts.size, pa.int64()),
+        "skipped": pa.nulls(starts.size, pa.int64()),
+        "words": pa.nulls(starts.size, pa.binary()),
+    }
+
+    # Passages that agree under enough hash functions do so under one of the first few, so only those need to meet.
+    windows = windows.take(is_candidate & ~verbatim & (windows.functions <= settings.hashes - settings.min_shared))
+    windows = windows.take(np.argsort(windows.wordings + windows.owners, kind="stable"))
+    heads = np.unique(windows.wordings + windows.owners, return_index=True)[1]
+    origins, distinct = windows.centres - settings.width + 1, windows.take(heads)
+    sizes = distinct.highs - distinct.lows + settings.shingle_words - 1
+    yield {
+        "owners": distinct.owners,
+        "starts": pa.ListArray.from_arrays(np.append(heads, origins.size), origins - firsts[windows.owners]),
+        "matched": _packed(np.zeros((heads.size, 2 * settings.width - 1), bool)),
+        "source_id": pa.nulls(heads.size, pa.int64()),
+        "signature": distinct.signatures,
+        "skipped": distinct.lows - origins[heads],
+        "words": binary_rows(word_codes(words)[ranges(distinct.lows, sizes)], np.append(0, np.cumsum(sizes))),
+    }
+
+
+def _among_listed(windows: Windows, listed: pa.ListArray, doc_ids: np.ndarray) -> tuple[Windows, np.ndarray]:
+    """The windows whose wording is in their document's list, and its first holder, by default that document."""
+    entries, owners = listed.flatten(), np.repeat(np.arange(len(listed)), listed.value_lengths())
+    holders = entries.field("source_id").fill_null(pa.array(doc_ids[owners])).to_numpy()
+    keys, first = np.unique(entries.field("wording").to_numpy() + owners, return_index=True)
+    places = np.searchsorted(keys[:-1], windows.wordings + windows.owners)
+    found = keys[places] == windows.wordings + windows.owners
+    return windows.take(found), holders[first[places[found]]]
+
+
+def _in_blocks(candidates: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` that a candidate's signature needs, its own ``block``, and a hash of it, ``tile``."""
+    sizes = candidates.groupBy("signature").agg(F.ceil(F.count("*") / _TILE_WINDOWS).alias("blocks"))
+    dealt = join_lookup(candidates, sizes.filter("blocks > 1"), ["signature"], spread_by=["doc_id"]).fillna({"blocks": 1})
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "words"), "blocks"))
+    return dealt.withColumn("tile", F.xxhash64("signature", "block"))
+
+
+def _sharing_enough(crowds: DataFrame, settings: Settings) -> DataFrame:
+    """The candidates that have a passage with enough shingles of others of their signature, in whichever blocks.
+
+    Each block sends its distinct shingles to as many ranges of hashes, and gets back those that another block sent too.
+    """
+
+    def by_range(block: pa.Table) -> pa.Table:
+        contexts, parts = contexts_of(_as_batch(block), settings), np.arange(block["blocks"][0].as_py(), dtype=np.uint64)
+        shingles = np.unique(contexts.shingles[contexts.filled], return_counts=True)[0]
+        offsets = np.append(np.searchsorted(shingles, parts * np.uint64(2**64 // parts.size)), shingles.size)
+        sent = block.select(["signature", "tile"]).take(np.zeros_like(parts)).append_column("part", [parts.view("i8")])
+        return sent.append_column("shingles", binary_rows(shingles, offsets)).filter(np.diff(offsets) > 0)
+
+    def in_several(part: pa.Table) -> pa.Table:
+        data, offsets = binary_parts(part["shingles"].combine_chunks())
+        again = _recurring(data.view(np.uint64))
+        returned = binary_rows(data.view(np.uint64)[again], np.append(0, np.cumsum(again))[offsets // 8])
+        return pa.table({"tile": part["tile"], "shingles": returned})
+
+    def sifted(block: pa.Table, returned: pa.Table) -> pa.Table:
+        contexts, elsewhere = contexts_of(_as_batch(block), settings), binary_parts(returned["shingles"].combine_chunks())
+        known, own = contexts.filled.copy(), contexts.shingles[contexts.filled]
+        known[contexts.filled] = _recurring(np.append(own, elsewhere[0].view(np.uint64)))[: own.size]
+        return block.drop_columns(["blocks", "block", "tile"]).filter(has_enough(known, settings).any(axis=1))
+
+    sent = crowds.groupBy("tile").applyInArrow(by_range, "signature long, tile long, part long, shingles binary")
+    returned = sent.groupBy("signature", "part").applyInArrow(in_several, "tile long, shingles binary")
+    return crowds.groupBy("tile").cogroup(returned.groupBy("tile")).applyInArrow(sifted, _CANDIDATES)
+
+
+def _compared(candidates: DataFrame, settings: Settings) -> DataFrame:
+    """The candidates whose ``matched`` their ``tile`` widens, with its source, and all that have further blocks."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _finding_rows([row for tile in batch["members"] for row in _tile_repeats(tile.values, settings)])
-
-    return tiles.mapInArrow(compare, _FINDINGS)
-
-
-def _tile_repeats(tile: pa.StructArray, settings: _Settings) -> Iterator[tuple]:
-    """Compare each open window with the earlier holders, oldest first, until none could add to what is found in it."""
-    ids, variants, offsets, is_open = (np.asarray(tile.field(name)) for name in (*_DOCUMENT, "start", "open"))
-    excerpts, width = tile.field("excerpt").to_pylist(), settings.width
-    words = split_words(excerpts)
-    shingles, overhang = run_hashes(words.hashes, settings.shingle_words), settings.shingle_words - 1
-    bounds = np.searchsorted(words.starts, words.text_starts)
-    firsts, stops = bounds[:-1], bounds[1:] - overhang
-
-    holders = np.array(sorted(np.flatnonzero(~is_open), key=lambda row: (ids[row], excerpts[row])), np.int64)
-    if not holders.size:
-        return
-    lengths = (stops - firsts)[holders]
-    held = shingles[ranges(firsts[holders], lengths)]
-    order = np.argsort(held, kind="stable")
-    held, held_by, holder_ids = held[order], np.repeat(np.arange(holders.size), lengths)[order], ids[holders]
-
-    @lru_cache(maxsize=2**14)
-    def holders_of(shingle: int) -> int:
-        bits, value = np.zeros(holders.size, bool), np.uint64(shingle)
-        bits[held_by[held.searchsorted(value) : held.searchsorted(value, "right")]] = True
-        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
-
-    # What all earlier holders together don't have, no single one has. That settles the windows around a common line.
-    asked = ranges(firsts[is_open], (stops - firsts)[is_open])
-    at = np.minimum(np.searchsorted(held, shingles[asked]), held.size - 1)
-    seen = np.zeros(shingles.size, bool)
-    seen[asked] = (held[at] == shingles[asked]) & (holder_ids[held_by[at]] < ids[words.owners[asked]])
-    likely = np.flatnonzero(_moving_sums(seen, width) >= settings.enough)
-    for row in np.unique(words.owners[likely[likely + width <= stops[words.owners[likely]]]]):
-        ours, known = shingles[firsts[row] : stops[row]], seen[firsts[row] : stops[row]]
-        possible = _moving_sums(known, width) >= settings.enough
-        places = [p for low, high in _stretches(known, settings) for p in range(low, high - width + 1) if possible[p]]
-        if not places:
-            continue
-        having = [holders_of(shingle) if flag else 0 for shingle, flag in zip(ours.tolist(), known.tolist())]
-        untried = _far_enough_apart(having, width) & (1 << int(np.searchsorted(holder_ids, ids[row]))) - 1
-        covered, shift = bytearray(ours.size), offsets[row] - words.text_starts[row]
-        for place in places:
-            if not untried or 0 not in covered[place : place + width]:
-                continue
-            close = _missing_few(untried, having[place : place + width], width - settings.enough)
-            while close and 0 in covered[place : place + width]:
-                oldest = close & -close
-                close, untried, holder = close ^ oldest, untried ^ oldest, holders[oldest.bit_length() - 1]
-                for low, high, similarity in _resembling(ours, shingles[firsts[holder] : stops[holder]], settings):
-                    covered[low:high] = [1] * (high - low)
-                    start, end = words.starts[firsts[row] + low], words.ends[firsts[row] + high + overhang - 1]
-                    yield ids[row], variants[row], start + shift, end + shift, ids[holder], similarity
-
-
-def _far_enough_apart(having: list[int], width: int) -> int:
-    """The holders, as bits, of two shingles that span ``width`` or more, given the holders of each shingle in turn."""
-    return reduce(or_, map(and_, accumulate(having, or_), having[width - 1 :]))
-
-
-def _missing_few(holders: int, having: list[int], most: int) -> int:
-    """Those of the ``holders``, as bits, that lack ``most`` of the shingles or fewer."""
-    within = [holders] * (most + 1)
-    for bits in having:
-        within = [same & bits | fewer for same, fewer in zip(within, [0, *within])]
-        if not within[-1]:
-            break
-    return within[-1]
-
-
-def _merged(passages: DataFrame) -> DataFrame:
-    longest = F.min(F.struct(F.expr("start - end"), "source_id", "similarity")).alias("longest")
-    islands = _with_islands(passages, Window.partitionBy(*_DOCUMENT).orderBy("start"), "start", "end")
-    merged = islands.groupBy(*_DOCUMENT, "island").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), longest
-    )
-    return merged.select(*_DOCUMENT, "start", "end", "longest.source_id", "longest.similarity")
+        slices = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        return (_compare_tiles(tiles, settings) for tiles in whole_groups(slices, "tile"))
+
+    in_order = candidates.repartition("tile").sortWithinPartitions("tile", "doc_id", "words")
+    return in_order.mapInArrow(compare, candidates.schema.toNullable())
+
+
+def _compare_tiles(tiles: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
+    contexts, marks = contexts_of(tiles, settings), binary_parts(tiles["matched"])[0].reshape(len(tiles), -1)
+    matched = np.unpackbits(marks, axis=1, count=contexts.filled.shape[1]).view(bool)
+    sources = widen_matches(contexts, matched, settings)
+    changed = {"matched": _packed(matched), "source_id": pa.array(contexts.doc_ids[sources], mask=sources < 0)}
+    wanted = (sources >= 0) | (tiles["blocks"].to_numpy() > 1)
+    return pa.record_batch(dict(zip(tiles.schema.names, tiles.columns)) | changed).filter(wanted)
+
+
+def _spans(texts: list[bytes], listed: pa.ListArray, settings: Settings) -> pa.ListArray:
+    """Merge each text's findings, and give those that are long enough in bytes."""
+    words, findings = split_words(texts), listed.flatten()
+    firsts = np.searchsorted(words.starts, words.text_starts)
+    data, offsets = binary_parts(findings.field("matched"))
+    bits = np.flatnonzero(np.unpackbits(data))
+    edges = np.searchsorted(bits, 8 * offsets)
+    origins = np.repeat(firsts[:-1], listed.value_lengths()) + findings.field("start").to_numpy()
+    places = bits + np.repeat(origins - 8 * offsets[:-1], np.diff(edges))
+
+    extents = places[edges[:-1]], places[edges[1:] - 1] + settings.shingle_words
+    starts, ends, sources = _merged(*extents, findings.field("source_id").to_numpy())
+    starts, ends, sources = (values[ends - starts >= settings.min_words] for values in (starts, ends, sources))
+    totals = np.cumsum(np.bincount(places + 1, minlength=words.owners.size + 1) > 0)
+    shared, shingles = totals[ends] - totals[starts], ends - starts - settings.shingle_words + 1
+    similarity = np.maximum(shared / (2 * shingles - shared), settings.enough / (2 * settings.width - settings.enough))
+    in_text = np.stack([words.starts[starts], words.ends[ends - 1]]) - words.text_starts[words.owners[starts]]
+    spans = pa.StructArray.from_arrays([*in_text.astype(np.int32), sources, similarity], fields=list(_SPAN))
+    return pa.ListArray.from_arrays(np.searchsorted(starts, firsts), spans)
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unite the intervals that overlap. A union gets the source of its longest part."""
+    order = np.argsort(starts)
+    starts, ends, sources = starts[order], ends[order], sources[order]
+    reached = np.append(0, np.maximum.accumulate(ends))
+    opens = starts >= reached[:-1]
+    heads = np.flatnonzero(opens)
+    longest = np.lexsort((sources, starts - ends, np.cumsum(opens)))[heads]
+    return starts[heads], reached[np.append(heads, starts.size)[1:]], sources[longest]
+
+
+def _recurring(values: np.ndarray) -> np.ndarray:
+    _, numbers, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[numbers] > 1
+
+
+def _as_batch(rows: pa.Table) -> pa.RecordBatch:
+    return pa.concat_batches(rows.to_batches())
+
+
+def _packed(marks: np.ndarray) -> pa.BinaryArray:
+    packed = np.packbits(marks, axis=1)
+    return binary_rows(packed.ravel(), np.arange(len(packed) + 1) * packed.shape[1])
