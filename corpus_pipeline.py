@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, replace personal data, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last return
-the columns that they were given, whatever further ones there are. No documents give no rows.
+the columns that they were given, whatever further ones there are. No documents give no rows. Every stage works on whole
+texts, however long. The first drops null and empty ones; the others' docstrings say what they would do with them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,18 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows: that with the smallest id, null counting last."""
+    """Keep one row of each group of near duplicates or repeated rows: that with the smallest id, null counting last.
+
+    Null texts and those without words form one group.
+    """
     return drop_near_duplicates(docs, **jobs.SIMHASH)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. Every row stays, and ``n_chars`` follows a text that changes."""
+    """Put surrogates in place of personal data. Every row stays, and ``n_chars`` follows a text that changes.
+
+    Null and empty texts stay as they are.
+    """
     rows = set_aside(docs, doc_id="doc_id", text="text", n_chars="n_chars")
     replaced = replace_personal_data(rows, jobs.surrogate_key(spark))
     n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -35,13 +42,19 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out, keep or double each row, so that every source, null included, comes near its share of the words."""
+    """Leave out, keep or double each row, so that every source, null included, comes near its share of the words.
+
+    Null and empty texts have no words, and are drawn like any other row of their source.
+    """
     weights = cyclic_weights(docs, jobs.SOURCE_WEIGHTS)
     return mix_sources(docs, weights, identity=["doc_id", F.xxhash64("text")], **jobs.MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place in a sequence. A row that was doubled is packed twice."""
+    """One row per piece, with its token ids and its place in a sequence. A row that was doubled is packed twice.
+
+    A null or empty text is the end id alone, and a long one is cut into several pieces.
+    """
     return jobs.packed_with_ids(jobs.checked_pieces(docs))
 
 

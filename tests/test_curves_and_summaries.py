@@ -97,7 +97,7 @@ def test_a_correlation_needs_plausible_ages_and_variation(run):
     # About their means, the ages on route 2 are -10, 0 and 10, and the minutes -1, 1 and 0: 10 / sqrt(200 * 2).
     riders = [registration(rider, rider, age) for rider, age in enumerate([20, 30, 40, 101, None])]
     rides = [(0, 2, 1), (1, 2, 3), (2, 2, 2), (3, 2, 50), (4, 2, 50), (9, 2, 50), (0, 3, 5), (1, 3, 5), (0, 4, 5)]
-    trips = [trip(n, seconds=60 * minutes, dest=station(end), user_id=who) for n, (who, end, minutes) in enumerate(rides)]
+    trips = [trip(n, seconds=60 * time, dest=station(end), user_id=who) for n, (who, end, time) in enumerate(rides)]
     assert run("route_age_correlation", trips=[*trips, trip(99, duration_text=None)], registrations=riders) == [
         pytest.approx((1, 2, 3, 0.5)), (1, 3, 2, None), (1, 4, 1, None)
     ]

@@ -46,7 +46,8 @@ def test_a_hundred_layouts_are_described_by_plans_that_do_not_grow_with_them(spa
 
 def test_awkward_column_names_are_stored_and_read_back(spark, tmp_path):
     names = ["A", "a", "a_", "a.b", "`x`", "_metadata", "table_name", "value_0", "row count"]
-    lines = file_lines("1.csv", [",".join(names), ",".join(map(str, range(len(names))))]) + file_lines("2.csv", ["a", "7"])
+    lines = file_lines("1.csv", [",".join(names), ",".join(map(str, range(len(names))))])
+    lines += file_lines("2.csv", ["a", "7"])
     described = inferred_ingest.csv_inferred_ingest(spark, write_tables(tmp_path, trip_csv_lines=lines))
     expected = [*((name, 1, place) for place, name in enumerate(names)), ("a", 1, 7)]
     assert sorted(described.select("column_name", "filled", "max_number").collect()) == sorted(expected)

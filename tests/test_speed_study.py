@@ -97,7 +97,7 @@ def test_a_table_of_responses_alone_can_be_completed(spark, data, store, one_kil
     assert sorted(speeds.collect()) == list(SPEEDS.values())
 
 
-def test_every_job_gives_the_same_from_stored_distances_without_any_response(spark, tmp_path, folder_of, outcomes, store):
+def test_every_job_gives_the_same_from_the_stored_distances_alone(spark, tmp_path, folder_of, outcomes, store):
     route_distance_ingest(spark, folder_of("awkward"), store)
     data = write_tables(tmp_path / "in", **awkward_tables() | {"route_responses": []})
 

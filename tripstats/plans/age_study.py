@@ -36,10 +36,10 @@ def age_study_run(
     ``conflicting_riders``, the tests ``age_band_anova`` and ``age_band_tukey``, and the result, ``age_groups``. The log
     is read once. The files come from ``csv_dir``, or else from the input's table of lines.
 
-    Every trip is in one ``age_group``: a band, or ``unregistered``, ``no_age`` (null or implausible) or ``no_band`` (the
-    very youngest age). One row per group: its ``trip_count`` and ``riders``, of whom ``recovered_riders`` are known only
-    from the files and ``conflicting_riders`` have several ages, its ``mean_minutes``, the number of ``differing_bands``
-    by Tukey's test, and the ``f_stat`` and ``p_value`` of all bands together.
+    Every trip is in one ``age_group``: a band, or ``unregistered``, ``no_age`` (null or implausible) or ``no_band``
+    (the very youngest age). One row per group: its ``trip_count`` and ``riders``, of whom ``recovered_riders`` are
+    known only from the files and ``conflicting_riders`` have several ages, its ``mean_minutes``, the number of
+    ``differing_bands`` by Tukey's test, and the ``f_stat`` and ``p_value`` of all bands together.
     """
     store_dir = store_dir or new_folder(spark, "study")
 
@@ -54,7 +54,8 @@ def age_study_run(
 
         usage = with_seconds(logged_trips(spark, data_dir)).groupBy("user_id")
         usage = usage.agg(F.count("*").alias("trip_count"), moments("seconds").alias("moments"))
-        usage = materialize(usage.join(riders.select("user_id", "age", "recovered", "distinct_ages"), "user_id", "left"))
+        ages = riders.select("user_id", "age", "recovered", "distinct_ages")
+        usage = materialize(usage.join(ages, "user_id", "left"))
         store("unregistered_riders", usage.filter("distinct_ages IS NULL").select("user_id", "trip_count"))
 
         groups = materialize(_age_groups(usage, bands))
@@ -63,8 +64,8 @@ def age_study_run(
         pairs = store("age_band_tukey", band_comparisons(levels, confidence))
 
         differing = pairs.filter(F.col("p_adj") < 1 - confidence)
-        differing = differing.unpivot([], ["older_band", "younger_band"], "side", "age_group").groupBy("age_group").count()
-        summary = groups.join(differing, "age_group", "left").select(
+        differing = differing.unpivot([], ["older_band", "younger_band"], "side", "age_group")
+        summary = groups.join(differing.groupBy("age_group").count(), "age_group", "left").select(
             "age_group",
             "trip_count",
             *_RIDER_COUNTS,
@@ -75,7 +76,7 @@ def age_study_run(
 
 
 def merge_riders(registrations: DataFrame, signups: DataFrame) -> DataFrame:
-    """One row per rider: their last record, nulls included, their ``distinct_ages``, and whether they are ``recovered``.
+    """Each rider's last record, nulls included, their ``distinct_ages``, and whether they are ``recovered``.
 
     Records go by year. Within it the registrations come first, by id, and then the delivered rows, by file and line.
     The record's ``file_name`` is null for a registration, and its ``position`` is that id or line.

@@ -48,7 +48,7 @@ class DistanceTable:
             upsert_latest(self._table, usable, COORDINATES, RESPONSE_ORDER)
 
     def complete(self, trips: DataFrame, distance: Resolver, keys_per_write: int = KEYS_PER_WRITE) -> None:
-        """Ask ``distance``, as ``resolve_once`` describes, about those of the trips' distinct pairs that are lacking."""
+        """Ask ``distance``, as ``resolve_once`` describes, about the trips' distinct pairs that are lacking."""
         marks = {"source": F.lit(RESOLVED)}
         resolve_into(self._table, trips.select(*COORDINATES), distance, "resolved_metres", keys_per_write, marks)
 
@@ -58,5 +58,5 @@ class DistanceTable:
         return self._table.read().select(*COORDINATES, metres.alias("metres"), source.alias("source"))
 
     def read_roads(self) -> DataFrame:
-        """The pairs that the routing service has answered, with whole ``metres``, ``response_id`` and ``fetched_at``."""
+        """The routing service's pairs, with whole ``metres``, ``response_id`` and ``fetched_at``."""
         return self._table.read().dropna(subset="metres").drop("resolved_metres", "source")

@@ -1,7 +1,7 @@
 """Loading CSV deliveries whose columns and types nobody has declared.
 
-Types, misfits and the figures of the stored columns each come from one plan over all layouts. Only the typed tables need
-a job each, since a write has one schema. Those run side by side, and each reads only its own layout's rows.
+Types, misfits and the figures of the stored columns each come from one plan over all layouts. Only the typed tables
+need a job each, since a write has one schema. Those run side by side, and each reads only its own layout's rows.
 """
 
 from collections.abc import Sequence
@@ -59,7 +59,8 @@ def csv_inferred_ingest(
 
         fits = cells.groupBy(*_COLUMN).agg(fit_counts(F.col("raw_value")).alias("fits"))
         named = F.array_join("names", ",").alias("layout"), F.posexplode("names").alias("index", "column_name")
-        columns = layouts.select(table_name, *named).join(fits, _COLUMN, "left").withColumn("inferred_type", inferred_type)
+        columns = layouts.select(table_name, *named).join(fits, _COLUMN, "left")
+        columns = columns.withColumn("inferred_type", inferred_type)
         misfits = F.zeroifnull(F.expr("fits['string'] - fits[inferred_type]"))
         columns = materialize(columns.withColumn("misfits", misfits).drop("fits"))
 
