@@ -64,8 +64,8 @@ def test_sample_equals_brute_force(spark, sample_dir):
 
 def test_odd_rows_and_very_long_conversations(frame):
     long, deep = "x" * 2_000_000, [("user", str(n)) for n in range(150)]
-    rows = [(1, 5, "user", long), (1, None, None, None), (2, 0, "", ""), (2, 1, "user", long), (None, 0, "user", "lost")]
-    rows += [(3, 0, "user", "twice")] * 2 + turn_rows({4: deep, 5: deep[:-1]})
+    rows = [(1, 5, "user", long), (1, None, None, None), (2, 0, "", ""), (2, 1, "user", long)]
+    rows += [(None, 0, "user", "lost")] + [(3, 0, "user", "twice")] * 2 + turn_rows({4: deep, 5: deep[:-1]})
     listed = frame([(0,), (1,), (1,), (None,), (9,)], "conv_id long")
     trie = prefix_trie(with_clashing_columns(frame(rows, TURNS)).withColumn("depth", F.lit("mine")), listed)
     expected = dict.fromkeys((1, 2), [("", ""), ("user", long)]) | {3: [("user", "twice")] * 2, 4: deep, 5: deep[:-1]}

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tripstats.llm.arrays import binary_parts, binary_rows, ranges, text_slices
-from tripstats.llm.bpe_vocabulary import NEVER, Vocabulary, compatible, look_up, pair_key, reachable_tokens, sorted_table
+from tripstats.llm.bpe_vocabulary import (
+    NEVER,
+    Vocabulary,
+    compatible,
+    look_up,
+    pair_key,
+    reachable_tokens,
+    sorted_table,
+)
 from tripstats.llm.frames import restore, set_aside
 from tripstats.llm.word_memo import WordMemo
 
@@ -46,7 +54,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(Vocabulary(*shared.value["vocabulary"]))
-        return pa.concat_arrays([shared.value["encoder"].encode(part) for _, part in text_slices(texts, _BYTES_AT_ONCE)])
+        encoder = shared.value["encoder"]
+        return pa.concat_arrays([encoder.encode(part) for _, part in text_slices(texts, _BYTES_AT_ONCE)])
 
     rows = set_aside(docs, token_ids=encode(F.make_valid_utf8("text").cast("binary")))
     return restore(rows, docs, token_ids="token_ids", n_tokens=F.expr("octet_length(token_ids) DIV 4"))

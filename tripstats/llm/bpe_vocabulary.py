@@ -111,8 +111,8 @@ def _check_kind(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
         raise ValueError("the tokenizer is not a byte-level BPE with the standard split into words")
-    options = [(definition, "normalizer"), (splitter, "add_prefix_space")]
-    options += [(model, name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    options = [(definition, "normalizer"), (splitter, "add_prefix_space"), (model, "dropout")]
+    options += [(model, name) for name in ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
     options += [(token, name) for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
     if used := sorted({name for owner, name in options if owner.get(name)}):
         raise ValueError(f"the tokenizer uses options that are not supported: {', '.join(used)}")

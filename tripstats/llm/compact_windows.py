@@ -39,8 +39,8 @@ class Settings(NamedTuple):
 class Windows(NamedTuple):
     """The windows of several texts, as parallel arrays. Places count the shingles of all those texts together.
 
-    A window's shortest passages cover ``starts`` to ``ends``, and have their min-hash, its signature, at its centre. Its
-    context, from ``lows`` to ``highs``, holds every shortest passage through the centre. The wording hashes that.
+    A window's shortest passages cover ``starts`` to ``ends``, and have their min-hash, its signature, at its centre.
+    Its context, from ``lows`` to ``highs``, holds every shortest passage through the centre. The wording hashes that.
     """
 
     owners: np.ndarray

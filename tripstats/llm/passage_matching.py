@@ -19,7 +19,7 @@ _EVERYONE = ~np.uint64(0)
 
 
 class Contexts(NamedTuple):
-    """Rows in order of tile and document. A row has shingles from its column in ``lows`` to before that in ``highs``."""
+    """Rows in order of tile and document. A row is ``filled`` with shingles from ``lows`` to before ``highs``."""
 
     tiles: np.ndarray
     doc_ids: np.ndarray
@@ -91,8 +91,8 @@ def widen_matches(contexts: Contexts, matched: np.ndarray, settings: Settings) -
 
 def _numbered_cells(contexts: Contexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A number from 1 for each distinct tile, shingle and column; and by number, those one column before and after."""
-    filled = contexts.filled
-    keys = contexts.shingles + mix(contexts.tiles.view(np.uint64))[:, None] + np.arange(filled.shape[1], dtype=np.uint64)
+    filled, salts = contexts.filled, mix(contexts.tiles.view(np.uint64))
+    keys = contexts.shingles + salts[:, None] + np.arange(filled.shape[1], dtype=np.uint64)
     distinct, numbers = np.unique(keys[filled], return_inverse=True)
     cells, (before, after) = np.zeros(filled.shape, np.int32), np.zeros((2, distinct.size + 1), np.int32)
     cells[filled] = numbers + 1

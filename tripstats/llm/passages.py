@@ -102,7 +102,7 @@ def _listed(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _per_slice(texts: DataFrame, step: Callable[..., Iterator[dict]], settings: Settings, schema: str) -> DataFrame:
-    """Run a step on cache-sized slices of the texts. It yields columns, among them the ``owners``, rows of its slice."""
+    """Run a step on cache-sized slices of the texts. Its columns include ``owners``, the rows of its slice."""
 
     def slice_by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,8 +119,8 @@ def _findings(texts: DataFrame, settings: Settings) -> DataFrame:
     with Scratch() as scratch:
         with Scratch() as step:
             shared = _listed(_shared_windows(texts, settings), "wording", "source_id")
-            candidates = _per_slice(join_per_document(texts, shared, _DOCUMENT, "inner"), _joined, settings, _CANDIDATES)
-            candidates = step.keep(candidates)
+            sharing = join_per_document(texts, shared, _DOCUMENT, "inner")
+            candidates = step.keep(_per_slice(sharing, _joined, settings, _CANDIDATES))
 
         dealt = _in_blocks(candidates.filter("source_id IS NULL"))
         crowds = _in_blocks(materialize(_sharing_enough(dealt.filter("blocks > 1"), settings)))
@@ -139,13 +139,14 @@ def _shared_windows(texts: DataFrame, settings: Settings) -> DataFrame:
     """The windows of the signatures that several documents have, each with the first holder of its wording."""
     with Scratch() as scratch:
         windows = materialize(_per_slice(texts, _distinct_windows, settings, _WINDOWS))
-        signatures = windows.groupBy("signature").agg(
+        common = windows.groupBy("signature").agg(
             F.count("*").alias("weight"), (F.min("doc_id") < F.max("doc_id")).alias("shared")
         )
-        signatures = materialize(signatures.filter("shared").drop("shared"))
-        shared = join_lookup(windows, signatures, ["signature"], "left_semi", spread_by=["doc_id"], measure_on=signatures)
+        common = materialize(common.filter("shared").drop("shared"))
+        shared = join_lookup(windows, common, ["signature"], "left_semi", spread_by=["doc_id"], measure_on=common)
         shared = scratch.keep(shared.drop("signature"))
-    wordings = materialize(shared.groupBy("wording").agg(F.count("*").alias("weight"), F.min("doc_id").alias("source_id")))
+    wordings = shared.groupBy("wording").agg(F.count("*").alias("weight"), F.min("doc_id").alias("source_id"))
+    wordings = materialize(wordings)
     return join_lookup(shared, wordings.filter("weight > 1"), ["wording"], spread_by=["doc_id"], measure_on=wordings)
 
 
@@ -163,12 +164,14 @@ def _joined(texts: list[bytes], rows: pa.RecordBatch, settings: Settings) -> Ite
 
     depth = np.zeros(words.owners.size + 1, np.int64)
     for function in range(settings.hashes):
-        own = windows.take(windows.functions == function)
-        depth += np.cumsum(np.bincount(own.starts, minlength=depth.size) - np.bincount(own.ends, minlength=depth.size)) > 0
+        own = windows.functions == function
+        opened, closed = (np.bincount(edges[own], minlength=depth.size) for edges in (windows.starts, windows.ends))
+        depth += np.cumsum(opened - closed) > 0
     agreed = np.append(0, np.cumsum(depth >= settings.min_shared))
     is_candidate, verbatim = agreed[windows.ends] > agreed[windows.starts], sources < doc_ids[windows.owners]
 
-    starts, ends, sources = _merged(*(values[is_candidate & verbatim] for values in (windows.lows, windows.highs, sources)))
+    repeated = is_candidate & verbatim
+    starts, ends, sources = _merged(windows.lows[repeated], windows.highs[repeated], sources[repeated])
     owners = words.owners[starts]
     yield {
         "owners": owners,
@@ -208,10 +211,10 @@ def _among_listed(windows: Windows, listed: pa.ListArray, doc_ids: np.ndarray) -
 
 
 def _in_blocks(candidates: DataFrame) -> DataFrame:
-    """Add the number of ``blocks`` that a candidate's signature needs, its own ``block``, and a hash of it, ``tile``."""
+    """Add the number of ``blocks`` that a candidate's signature needs, its ``block``, and their hash, ``tile``."""
     sizes = candidates.groupBy("signature").agg(F.ceil(F.count("*") / _TILE_WINDOWS).alias("blocks"))
-    dealt = join_lookup(candidates, sizes.filter("blocks > 1"), ["signature"], spread_by=["doc_id"]).fillna({"blocks": 1})
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "words"), "blocks"))
+    dealt = join_lookup(candidates, sizes.filter("blocks > 1"), ["signature"], spread_by=["doc_id"])
+    dealt = dealt.fillna({"blocks": 1}).withColumn("block", F.pmod(F.xxhash64("doc_id", "words"), "blocks"))
     return dealt.withColumn("tile", F.xxhash64("signature", "block"))
 
 
@@ -222,7 +225,8 @@ def _sharing_enough(crowds: DataFrame, settings: Settings) -> DataFrame:
     """
 
     def by_range(block: pa.Table) -> pa.Table:
-        contexts, parts = contexts_of(_as_batch(block), settings), np.arange(block["blocks"][0].as_py(), dtype=np.uint64)
+        contexts = contexts_of(_as_batch(block), settings)
+        parts = np.arange(block["blocks"][0].as_py(), dtype=np.uint64)
         shingles = np.unique(contexts.shingles[contexts.filled], return_counts=True)[0]
         offsets = np.append(np.searchsorted(shingles, parts * np.uint64(2**64 // parts.size)), shingles.size)
         sent = block.select(["signature", "tile"]).take(np.zeros_like(parts)).append_column("part", [parts.view("i8")])
@@ -235,9 +239,10 @@ def _sharing_enough(crowds: DataFrame, settings: Settings) -> DataFrame:
         return pa.table({"tile": part["tile"], "shingles": returned})
 
     def sifted(block: pa.Table, returned: pa.Table) -> pa.Table:
-        contexts, elsewhere = contexts_of(_as_batch(block), settings), binary_parts(returned["shingles"].combine_chunks())
+        contexts = contexts_of(_as_batch(block), settings)
+        elsewhere = binary_parts(returned["shingles"].combine_chunks())[0].view(np.uint64)
         known, own = contexts.filled.copy(), contexts.shingles[contexts.filled]
-        known[contexts.filled] = _recurring(np.append(own, elsewhere[0].view(np.uint64)))[: own.size]
+        known[contexts.filled] = _recurring(np.append(own, elsewhere))[: own.size]
         return block.drop_columns(["blocks", "block", "tile"]).filter(has_enough(known, settings).any(axis=1))
 
     sent = crowds.groupBy("tile").applyInArrow(by_range, "signature long, tile long, part long, shingles binary")

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tripstats.llm.arrays import Words, mix, run_hashes, split_words, text_slices
 from tripstats.llm.frames import restore, set_aside, without_spans
@@ -24,7 +25,6 @@ from tripstats.operators.columns import with_costly_column
 _RUN = pa.struct([(name, pa.int64()) for name in ("start", "length", "period")])
 _SPAN = pa.struct([(name, pa.int32()) for name in ("start", "end")])
 _FOUND = pa.struct([("runs", pa.list_(_RUN)), ("spans", pa.list_(_SPAN))])
-_FOUND_COLUMNS = "runs array<struct<start: long, length: long, period: long>>, spans array<struct<start: int, end: int>>"
 
 Run = tuple[int, int, int]
 
@@ -43,7 +43,7 @@ def collapse_periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: in
     if min_words < 1 or min_repeats < 3:
         raise ValueError("min_words must be 1 or more, and min_repeats 3 or more")
 
-    @F.arrow_udf(_FOUND_COLUMNS)
+    @F.arrow_udf(from_arrow_type(_FOUND))
     def search(texts: pa.Array) -> pa.Array:
         found = [row for _, part in text_slices(texts) for row in _search(part, min_words, min_repeats)]
         return pa.array(found, _FOUND)

@@ -5,8 +5,8 @@ totals to its parent through a priority queue that spills.
 
 A system prompt can lie above most of the trie, so shards follow the number of members, not the depth. The nodes with
 fewer than ``fan_out`` members form tier 0, those with fewer than its square tier 1, and so on. A shard is a connected
-part of one tier, and so has fewer than ``fan_out`` branches. The totals of shard roots are summed by parent in Spark and
-enter the pass over the parent's tier. A trillion conversations make four tiers.
+part of one tier, and so has fewer than ``fan_out`` branches. The totals of shard roots are summed by parent in Spark
+and enter the pass over the parent's tier. A trillion conversations make four tiers.
 """
 
 import hashlib
@@ -37,8 +37,8 @@ class PrefixTrie(NamedTuple):
     """A node stands for a sequence of first turns. Its key is its smallest member's ``conv_id`` and its ``depth``.
 
     ``nodes`` also has the ``turn`` of that conversation that it ends with and that turn's ``size``, ``parent_conv_id``,
-    the numbers of its members (``n_convs``), children and the leaves at or below it, and ``saved_tokens``: the size that
-    its subtree saves by holding each turn once instead of once per member. ``endings`` has each conversation, as
+    the numbers of its members (``n_convs``), children and the leaves at or below it, and ``saved_tokens``: the size
+    that its subtree saves by holding each turn once instead of once per member. ``endings`` has each conversation, as
     ``member_id``, with the node at which it ends.
     """
 
@@ -55,12 +55,12 @@ def prefix_trie(
 ) -> PrefixTrie:
     """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), under a root of depth 0 that has no turn.
 
-    ``conversations`` may list further ids; those without turns end at the root. A turn's ``size`` defaults to its text's
+    ``conversations`` may list further ids; those without turns end at the root. A turn's ``size`` defaults to its
     code points, and must follow from role and text. ``fan_out`` and ``queue_capacity`` bound tasks, not the result.
 
-    A null role or text counts as empty, and a null ``turn`` comes first. Rows with the same ``turn`` all count, repeated
-    ones too, in the order of a hash of role and text. Rows without a ``conv_id`` are ignored. Without any conversation
-    there is no root. Texts of any length are reduced to 128-bit hashes in the scan, and never shuffled.
+    A null role or text counts as empty, and a null ``turn`` comes first. Rows with the same ``turn`` all count,
+    repeated ones too, in the order of a hash of role and text. Rows without a ``conv_id`` are ignored. Without any
+    conversation there is no root. Texts of any length are reduced to 128-bit hashes in the scan, and never shuffled.
     """
     if fan_out < 2 or queue_capacity < 1:
         raise ValueError("fan_out must be 2 or more, and queue_capacity 1 or more")

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 
 class WordMemo:
-    """Calls ``encode`` for the words that it doesn't know. Beyond ``max_bytes`` it forgets the half that it met last."""
+    """Calls ``encode`` for unknown words only. Beyond ``max_bytes`` it forgets the half that it met last."""
 
     def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray], max_bytes: int = 2**26) -> None:
         self._encode, self._max_bytes = encode, max_bytes
