@@ -1,3 +1,4 @@
+import base64
 import math
 import random
 from collections import Counter
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tripstats.llm import digests
+from tripstats.llm.arrays import mix
 
 TEXT, OTHER, LONG = prose(1, 3000), prose(2, 3000), prose(3, 100_000)
 
@@ -46,6 +48,48 @@ def test_a_digest_does_not_depend_on_the_texts_beside_it(precedence):
     assert all(chains) and chains == [digests._filter_chains([text], precedence)[0] for text in texts]
 
 
+def plain_filters(text, precedence):
+    """The set bits of each Bloom filter, window by window."""
+    data, beyond = text.encode().ljust(64, b"\xff"), [math.inf] * 63
+    ranks = [*beyond, *precedence[digests.entropy_classes(data)].tolist(), *beyond]
+    wins = Counter(min(range(start, start + 64), key=ranks.__getitem__) - 63 for start in range(len(ranks) - 63))
+    features = dict.fromkeys(data[place : place + 64] for place in sorted(wins) if wins[place] >= 16)
+    filters = [set() for _ in range(math.ceil(len(features) / 160))]
+    for number, feature in enumerate(features):
+        value = np.ones(1, np.uint64)
+        for block in np.frombuffer(feature, "<u8"):
+            value = mix(value + block)
+        filters[number // 160].update(int(value[0]) >> 11 * part & 2047 for part in range(5))
+    return filters
+
+
+def plain_likeness(first, second):
+    def shared(ours, theirs):
+        fill = len(theirs) / 2048
+        excess, variance = len(ours & theirs) - len(ours) * fill, len(ours) * fill * (1 - fill) * (1 - len(ours) / 2048)
+        return excess / (1 - len(ours | theirs) / 2048) if excess > max(4 * math.sqrt(variance), 2.5) else 0
+
+    def found(ours, chain):
+        each = [shared(ours, theirs) for theirs in chain]
+        return min(max(map(sum, zip(each, [0, *each]))), len(ours))
+
+    total = sum(found(ours, second) for ours in first) + sum(found(ours, first) for ours in second)
+    return total / sum(map(len, first + second))
+
+
+def test_digests_and_their_likeness_equal_plain_versions(frame, precedence):
+    others = [OTHER[:3000] + TEXT[5000:], TEXT[:300] * 3, TEXT[:40], "", OTHER]
+    made = frame([(TEXT, other) for other in others], "a string, b string")
+    made = made.select(digests.digests(["a", "b"], precedence).alias("made"))
+    rows = made.withColumn("likeness", digests.likeness(F.col("made")[0], F.col("made")[1])).collect()
+    ours = plain_filters(TEXT, precedence)
+    for row, other in zip(rows, others, strict=True):
+        theirs = plain_filters(other, precedence)
+        bits = np.unpackbits(np.frombuffer(base64.b64decode(row.made[1]), "u1"))
+        assert [set(np.flatnonzero(part)) for part in bits.reshape(-1, 2048)] == theirs
+        assert row.likeness == pytest.approx(plain_likeness(ours, theirs))
+
+
 def test_likeness_follows_the_shared_content(frame, precedence):
     half = len(TEXT) // 2
     cases = [

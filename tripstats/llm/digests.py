@@ -75,7 +75,9 @@ def digests(texts: Sequence[ColumnOrName], precedence: np.ndarray) -> Column:
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The share of two digests' bits, from 0 to 1, that the other has too beyond chance. Null if either is null.
 
-    Equal digests give 1, texts that share half of their content about 0.5, and unrelated ones 0.
+    Equal digests give 1, texts that share half of their content about 0.5, and unrelated ones 0. Content counts
+    only in whole windows, so texts under 128 bytes that share just one half give 0 too. Every filter meets every other,
+    so the time grows with the product of the lengths: two texts of 1 MB make about 15,000 pairs of filters.
     """
 
     @F.arrow_udf("double")

@@ -36,7 +36,7 @@ def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:
     """A text's 64-bit fingerprint: each bit is set if over half of its shingles' XXH64 hashes (seed 42) have it.
 
     A to Z are lower-cased, and repeated shingles count each time. A text with fewer words is one shingle. A null text,
-    or one without words, gives 0.
+    or one without words, gives 0. A text of any length counts whole, and is hashed in parts of bounded size.
     """
 
     @F.arrow_udf("long")
