@@ -1,9 +1,9 @@
-"""What counts as personal data in a text: Java regular expressions and short lists of names."""
+"""What counts as personal data in a text: Java regular expressions and short lists of words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names, by script and gender.
+# Common given names, by script and gender, and common family names.
 GIVEN_NAMES = {
     ("Latin", "female"): """
         Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane
@@ -19,14 +19,38 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
+_FAMILY_NAMES = """
+    Adams Ali Allen Anderson Baker Becker Bernard Brown Campbell Carter Chen Clark Davis Dubois Durand Evans Fernandez
+    Fernández Fischer Garcia García Gonzalez González Harris Hernandez Hernández Hoffmann Jackson Johnson Jones Khan Kim
+    Kumar Lee Lewis Li Liu Lopez López Martin Martinez Martínez Meyer Miller Mitchell Moore Moreau Müller Nelson Nguyen
+    Patel Perez Pérez Roberts Robinson Rodriguez Rodríguez Rossi Sanchez Sánchez Santos Sato Schmidt Schneider Silva
+    Singh Smith Suzuki Taylor Thompson Wagner Walker Wang Weber Williams Wilson Wright Yang Zhang"""
 
-# Forms of address that precede a name, and the endings by which family names show gender.
-TITLES = "Dr Dra Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra Srta Господин Госпожа"
-GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ová ska ski cka cki ος ης ας ου"
+# Forms of address that precede a name, by the gender that they tell.
+_TITLES = {
+    "female": "Dra Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta Госпожа",
+    "male": "Herr Monsieur Mr Señor Sir Sr Господин",
+    None: "Doctor Dr Prof Professor",
+}
+# The endings by which family names show gender, and the usual last letters of female given names.
+GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ová ska ski cka cki ος ης ας ου a o"
+_FEMALE_LETTERS = "aeаяαηή"
+# Words around a name that show it to be one, and words within one that belong to no one.
+_CUES_BEFORE = (
+    "dear", "hello", "hi", "name:", "name is", "signed by", "written by", "author:", "regards,", "sincerely,",
+)
+_CUES_AFTER = ("said", "says", "wrote", "told", "was born", "aged", "Jr", "Sr")
+_PARTICLES = "al bin da de del della den der di dos la le van von"
+# Capitalised words that open a sentence or number a part, and so are no part of a name.
+_NOT_NAMES = """
+    An And Appendix As At But By Chapter Dear Figure For From He Hello Her Hi His If In It My On Our Part Plan Section
+    She Table That The Their Then They This To Type Vitamin War We When With You"""
 
 # The prefixes by which issuers mark their access keys, and the names of settings whose values are secret.
-KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)"
-_SECRET_SETTING = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)"
+KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-proj-|sk-|sk_live_|xox[abp]-)"
+_SECRET_SETTING = r"(?i:password|passwd|pwd|secret|token|(?:api|access|private|secret)[_-]?key)"
+# Words that say that the long number after them is no card's.
+_NUMBER_LABELS = "barcode id invoice isbn order reference serial ticket tracking transaction"
 
 # The length of an international bank account number in each country, and the words that end a street's name.
 _ACCOUNT_LENGTHS = {
@@ -35,13 +59,17 @@ _ACCOUNT_LENGTHS = {
 }
 _STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St"
 
+
+def _any_of(words: str) -> str:
+    return f"(?:{'|'.join(words.split())})"
+
+
 _ACCOUNT = "|".join(rf"{country}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for country, length in _ACCOUNT_LENGTHS.items())
 # A shortened IPv6 address has to start as a global, private or link-local one does, since code has "::" too.
 _SHORT_IPV6 = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)(?::\p{XDigit}{1,4}+){0,5}:(?::\p{XDigit}{1,4}+){1,6}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}[\p{L}\p{M}]++)?"
-_TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}[\p{L}\p{M}]++)?"
 
 # The kinds that show in a mention's own form, in the order in which they are tried.
 FORMS = {
@@ -52,24 +80,67 @@ FORMS = {
     "bank_account": rf"(?=[A-Z]{{2}}\d)(?:{_ACCOUNT})",
     "card": r"(?=\d)(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:\)?[ -]?\(?\d){7,13}(?!\.\d)",
-    "street_address": rf"\d{{1,5}}+[A-Za-z]? (?:{_NAME} ){{1,3}}(?:{'|'.join(_STREET_TYPES.split())})",
-    "key": rf"{KEY_PREFIX}\p{{Alnum}}{{16,}}+",
+    "phone": (
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:\)?[ -]?\(?\d){7,13}(?!\.\d)"
+        r"|(?=[2-9])(?<!\d )[2-9]\d\d [2-9]\d\d \d{4}(?! \d)"
+    ),
+    "street_address": rf"\d{{1,5}}+[A-Za-z]? (?:{_CAPITALISED} ){{1,3}}{_any_of(_STREET_TYPES)}",
+    "key": rf"{KEY_PREFIX}(?=\p{{Alnum}}{{16}}|[\w-]{{0,64}}\d)[\w-]{{16,}}+",
 }
+# A plain word after a setting's name or "Bearer" is prose, unless it has a digit or is too long for a word.
+_UNLIKE_PROSE = r"(?=\S{0,64}\d|\S{24})"
 _SECRET_VALUE = (
-    rf"""(?<=[=:"'] ?)(?<={_SECRET_SETTING}["']? ?[=:] ?["']?)(?:(?<=[="'])|(?=\S{{0,64}}\d))"""
-    r"[\w+/~!@#$%^*.-]{5,}\p{Alnum}"
+    rf"""(?:(?<=[=:"'] ?)(?<={_SECRET_SETTING}["']? ?[=:] ?["']?)(?:(?<=[="'])|{_UNLIKE_PROSE})"""
+    rf"|(?<=[Bb]earer ){_UNLIKE_PROSE})[\w+/~!@#$%^*.-]{{5,}}\p{{Alnum}}"
+)
+
+_TITLE = rf"{_any_of(' '.join(_TITLES.values()))}\.? "
+_NO_OTHER_WORD = rf"(?!(?i:{_any_of(_NOT_NAMES)}){_WORD_END}|{_TITLE})"
+_NAME, _SHOUTED = rf"(?=\p{{Lu}}){_NO_OTHER_WORD}{_CAPITALISED}", rf"{_NO_OTHER_WORD}\p{{Lu}}{{3,}}+{_WORD_END}"
+_BETWEEN_NAMES = rf" (?:\p{{Lu}}\. ){{0,2}}(?:{_any_of(_PARTICLES)} ){{0,2}}"
+_FULL_NAME = rf"{_NAME}(?:{_BETWEEN_NAMES}{_NAME}){{1,2}}"
+_AFTER_TITLE = (
+    rf"(?:\p{{Lu}}\. ){{0,2}}(?:{_any_of(_PARTICLES)} ){{0,2}}"
+    rf"(?:{_FULL_NAME}|{_NAME}|{_SHOUTED}(?: {_SHOUTED}){{0,2}}|\p{{Lo}}[\p{{Lo}}\p{{M}}]{{1,11}}+{_WORD_END})"
+)
+_SIGNS_OF_A_NAME = (
+    rf"(?={_any_of(' '.join(ALL_GIVEN_NAMES))} )",
+    rf"(?=(?:{_NAME}{_BETWEEN_NAMES}){{1,2}}{_any_of(_FAMILY_NAMES)}{_WORD_END})",
+    rf"(?={_NAME} \p{{Lu}}\. )",
+    rf"(?<=\b(?i:{'|'.join(_CUES_BEFORE)})\s)",
+    rf"(?={_FULL_NAME},? (?:{'|'.join(_CUES_AFTER)}){_WORD_END})",
 )
 _PERSON = (
-    rf"(?=\p{{Lu}}){_WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {_NAME}))"
-    rf"({_NAME}(?: {_NAME}){{0,2}})"
+    rf"(?=\p{{Lu}}){_WORD_START}(?:(?:{_TITLE}){{1,3}}+{_AFTER_TITLE}"
+    rf"|(?={_CAPITALISED}{_BETWEEN_NAMES}\p{{Lu}})(?:{'|'.join(_SIGNS_OF_A_NAME)}){_FULL_NAME})"
 )
 
 
-def name_words(text: Column) -> Column:
-    """The distinct words of the names in a text. A name follows a title, or starts with a known given name."""
-    names = F.regexp_extract_all(text, F.lit(_PERSON), 1)
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, " ")))), asc=False)
+def people(text: Column) -> Column:
+    """The distinct names in a text, each with any titles before it.
+
+    A name follows a title. Or it has several capitalised words, and a known given or family name, a middle initial, or
+    a cue such as "Dear" or "said".
+    """
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
+
+
+def name_words(named: Column) -> Column:
+    """The distinct words of the names of these ``people``, each also in capitals and capitalised."""
+    words = F.flatten(F.transform(named, _words_of))
+    spellings = F.flatten(F.transform(words, lambda word: F.array(word, F.upper(word), F.initcap(word))))
+    return F.sort_array(F.array_distinct(spellings), asc=False)
+
+
+def capitalised_words(text: Column) -> Column:
+    """The distinct words of a text that could be somebody's name."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD_START + r"\p{Lu}[\p{L}\p{M}]++"), 0))
+
+
+def labelled_numbers(text: Column) -> Column:
+    """The numbers in a text that look like a card's, but follow a word such as "order"."""
+    label = rf"(?i:\b{_any_of(_NUMBER_LABELS)}(?: (?:id|no\.?|number))?)[ :=#]{{1,3}}"
+    return F.regexp_extract_all(text, F.lit(f"{label}({FORMS['card']})"), 1)
 
 
 def mention_pattern(names: Column) -> Column:
@@ -78,9 +149,30 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(f"{_WORD_START}(?:"), alternatives, F.lit(f"){_WORD_END}"))
 
 
-def mention_kind(mention: Column, names: Column) -> Column:
-    """One of the ``FORMS``, ``given_name``, ``family_name`` or ``secret``."""
-    kind = F.when(mention.isin(ALL_GIVEN_NAMES), "given_name").when(F.array_contains(names, mention), "family_name")
-    for name, form in FORMS.items():
-        kind = kind.when(mention.rlike(rf"\A(?:{form})\z"), name)
-    return kind.otherwise("secret")
+def kind_by_form(mention: Column) -> Column:
+    """For a mention that is no name: one of the ``FORMS``, or else ``secret``."""
+    kinds = (F.when(mention.rlike(rf"\A(?:{form})\z"), name) for name, form in FORMS.items())
+    return F.coalesce(*kinds, F.lit("secret"))
+
+
+def given_name_gender(word: Column, named: Column) -> Column:
+    """The gender of a word in the names of these ``people`` if it is a given name, and null for a family name.
+
+    A given name is a known one, or the first of several words. The list, a title or its ending tells the gender.
+    """
+    word = F.lower(word)
+    listed = (F.when(word.isin(names.lower().split()), gender) for (_, gender), names in GIVEN_NAMES.items())
+    opening = F.concat(word, F.lit(" "))
+    opened = F.filter(named, lambda name: F.lower(F.array_join(_words_of(name), " ")).startswith(opening))
+    titled = (
+        F.when(F.array_join(opened, " ").rlike(rf"{_WORD_START}{_any_of(_TITLES[gender])}\.? "), gender)
+        for gender in ("female", "male")
+    )
+    by_ending = F.when(word.rlike(f"[{_FEMALE_LETTERS}]$"), "female").otherwise("male")
+    return F.coalesce(*listed, *titled, F.when(F.size(opened) > 0, by_ending))
+
+
+def _words_of(name: Column) -> Column:
+    """Titles, initials and particles are left out."""
+    untitled = F.regexp_replace(name, f"^(?:{_TITLE})++", "")
+    return F.regexp_extract_all(untitled, F.lit(r"(?<!\S)[\p{Lu}\p{Lo}][^\s.]++"), 0)

@@ -1,12 +1,11 @@
 """Replacing personal data with keyed surrogates that look like it, in DataFrame operations only.
 
 Mentions are reduced to entities: an address without its case, a number without its punctuation. Each entity draws a
-surrogate from a keyed hash. A draw that equals any real entity of the corpus, or another's surrogate, is drawn again.
-The surrogate is then written in the format of each mention. So different entities stay different, and all mentions of
-one entity, in any document, still refer to the same one.
+surrogate from a keyed hash. A draw that equals any real entity of the corpus, another's surrogate, or a capitalised
+word in a text with names, is drawn again. The surrogate is then written in the format of each mention. So different
+entities stay different, and all mentions of one entity, in any document, still refer to the same one.
 """
 
-import hmac
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +15,25 @@ from tripstats.llm import personal_data
 from tripstats.llm.frames import join_per_document, restore, set_aside
 from tripstats.operators.columns import with_costly_column
 from tripstats.operators.joins import join_lookup
+from tripstats.operators.keys import first_per_key
 from tripstats.storage.workspace import Scratch, materialize
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_ENTITY = ["kind", "entity"]
+_ENTITY = ["kind", "gender", "entity"]
+_NAMES = ("given_name", "family_name")
 _NUMBERS = ("phone", "card", "national_id", "bank_account")
 _HEXADECIMAL = ("ipv6", "mac_address")
-_CASELESS = ("email", "family_name", *_HEXADECIMAL)
+_CASELESS = ("email", *_NAMES, *_HEXADECIMAL)
 # After this many failed draws a format counts as crowded, and the surrogate grows by a character.
 _DRAWS_PER_LENGTH = 6
+# A given name draws this often from the known ones. If real people have those, it gets an invented one.
+_DRAWS_OF_KNOWN_NAMES = 3
+# The last letter of an invented given name, by script and gender.
+_GIVEN_NAME_ENDINGS = {
+    ("Latin", "female"): "a", ("Latin", "male"): "o",
+    ("Cyrillic", "female"): "а", ("Cyrillic", "male"): "н",
+    ("Greek", "female"): "α", ("Greek", "male"): "ς",
+}
 
 
 def _letters(first: str, count: int) -> str:
@@ -53,73 +62,97 @@ _ALPHABETS = {
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row, with the personal data in its ``text`` replaced, their number as ``n_replaced``, and their ``kinds``.
 
-    * E-mail addresses keep their punctuation, scripts and top-level domain; IP and MAC addresses the width of each part.
+    * E-mail addresses keep their punctuation, scripts and top-level domain; IP and MAC addresses their parts' widths.
     * Phone, card, bank account and national id numbers keep their layout. Phones and accounts keep their country, and
-      cards and accounts get valid check digits.
+      cards and accounts get valid check digits. Any number as long as a card's counts as one, since it may be mistyped,
+      unless it fails its check and a word such as "order" labels it.
     * Street addresses get another number and name, and keep their last word, such as "Road".
     * Access keys keep their issuer's prefix. Passwords and tokens keep their length and kinds of character.
-    * A known given name becomes another of its script and gender. Other parts of a name keep their script, their
-      pattern of vowels and a gendered ending, and are replaced wherever the document repeats them.
+    * A given name becomes another of its script and gender, a known one while any is free. Family names, which include
+      a lone word after a title, keep their script, their pattern of vowels and a gendered ending. Both are replaced
+      wherever the document repeats them. Initials and particles stay.
 
     Whoever has the ``key`` can test guesses at the originals, and it shows in query plans, so protect both. Surrogates
     are the same in every run with that key, but for the few that collide with something else in the corpus.
 
     A null text stays null, and a text without personal data stays as it is. Null and repeated ids and repeated rows
-    need nothing special: equal texts get equal replacements.
+    need nothing special: equal texts get equal replacements. A text of any length is searched whole, in a time that
+    grows with its length times its distinct name words.
     """
     rows = set_aside(docs, doc_id="doc_id", text_hash=F.xxhash64("text"), text="text")
     with Scratch() as scratch:
         mentions = materialize(_mentions(rows.select(*_DOCUMENT, "text")))
-        surrogates = _surrogates(mentions.filter("kind != 'given_name'").select(*_ENTITY).distinct(), key)
-        replaced = join_lookup(mentions, surrogates, _ENTITY, spread_by=[*_DOCUMENT, "place"])
-        written = F.struct("place", "kind", _written_like_mention(key).alias("surrogate"))
+        surrogates = _surrogates(mentions.select(*_ENTITY).distinct(), key)
+        replaced = join_lookup(mentions.dropna(subset="place"), surrogates, _ENTITY, spread_by=[*_DOCUMENT, "place"])
+        written = F.struct("place", "kind", _written_like_mention().alias("surrogate"))
         changes = replaced.groupBy(*_DOCUMENT).agg(
             F.sort_array(F.collect_set(written)).alias("changes"),
-            F.sort_array(F.collect_set(F.when(F.col("is_name"), F.col("mention"))), asc=False).alias("names"),
+            F.sort_array(F.collect_set(F.when(F.col("kind").isin(*_NAMES), F.col("mention"))), False).alias("names"),
         )
         changes = scratch.keep(changes)
     rows = join_per_document(rows, changes, _DOCUMENT, "left")
     around = F.split("text", personal_data.mention_pattern(F.col("names")))
     rewritten = F.array_join(F.zip_with(around, "changes.surrogate", lambda gap, new: F.concat_ws("", gap, new)), "")
+    kinds = F.coalesce(F.array_compact("changes.kind"), F.array())
     return restore(
         rows,
         docs,
         text=F.when(F.col("changes").isNull(), F.col("text")).otherwise(rewritten),
-        n_replaced=F.zeroifnull(F.array_size("changes")).cast("long"),
-        kinds=F.coalesce(F.sort_array(F.array_distinct("changes.kind")), F.array()),
+        n_replaced=F.size(kinds).cast("long"),
+        kinds=F.sort_array(F.array_distinct(kinds)),
     )
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """One row per mention, with its ``place`` among those of its text, its ``kind`` and its ``entity``."""
-    names, mention, kind = F.col("names"), F.col("mention"), F.col("kind")
-    texts = with_costly_column(texts, "names", personal_data.name_words(F.col("text")))
-    found = F.regexp_extract_all("text", personal_data.mention_pattern(names), 0)
-    mentions = with_costly_column(texts, "found", found)
-    mentions = mentions.select(*_DOCUMENT, "names", F.posexplode("found").alias("place", "mention"))
-    mentions = with_costly_column(mentions, "kind", personal_data.mention_kind(mention, names))
-    bare = F.regexp_replace(mention, r"\P{Alnum}", "")
+    """One row per mention, with its ``place`` among those of its text, its ``kind``, ``gender`` and ``entity``.
+
+    What has no kind stays as it is, but is no one's surrogate: a labelled number, and without a place, the capitalised
+    words of a text with names.
+    """
+    text, named, names, mention, kind = map(F.col, ("text", "named", "names", "mention", "kind"))
+    texts = with_costly_column(texts, "named", personal_data.people(text))
+    texts = with_costly_column(texts, "names", personal_data.name_words(named))
+    texts = with_costly_column(texts, "found", F.regexp_extract_all(text, personal_data.mention_pattern(names), 0))
+    has_number = F.exists("found", lambda found: found.rlike(personal_data.FORMS["card"]))
+    texts = texts.filter(F.size("found") > 0)
+    texts = with_costly_column(texts, "labelled", F.when(has_number, personal_data.labelled_numbers(text)))
+    bystanders = F.when(F.size(names) > 0, personal_data.capitalised_words(text)).otherwise(F.array())
+    texts = with_costly_column(texts.withColumn("count", F.size("found")), "words", F.concat("found", bystanders))
+    each_word = F.posexplode("words").alias("place", "mention")
+    mentions = texts.select(*_DOCUMENT, named, names, "labelled", "count", each_word)
+
+    found, bare = F.col("place") < F.col("count"), F.regexp_replace(mention, r"\P{Alnum}", "")
+    is_name = found & F.array_contains(names, mention)
+    mentions = with_costly_column(mentions, "gender", F.when(is_name, personal_data.given_name_gender(mention, named)))
+    passes_check = bare.endswith(_luhn_digit(F.regexp_replace(bare, ".$", "")))
+    kind_of_mention = (
+        F.when(is_name, F.nvl2("gender", *map(F.lit, _NAMES)))
+        .when(F.array_contains("labelled", mention), F.when(passes_check, "card"))
+        .when(found, personal_data.kind_by_form(mention))
+    )
     entity = (
         F.when((kind == "phone") & ~mention.startswith("+"), F.concat(F.lit("1"), bare))
         .when(kind.isin(*_NUMBERS), bare)
-        .when(kind.isin(*_CASELESS), F.lower(mention))
+        .when(kind.isin(*_CASELESS) | kind.isNull(), F.lower(mention))
         .otherwise(mention)
     )
-    return mentions.withColumns({"entity": entity, "is_name": F.array_contains(names, mention)}).drop("names")
+    derived = {"place": F.when(found, F.col("place")), "gender": F.coalesce("gender", F.lit("")), "entity": entity}
+    mentions = with_costly_column(mentions, "kind", kind_of_mention).withColumns(derived)
+    return mentions.select(*_DOCUMENT, "place", "mention", *_ENTITY)
 
 
 def _surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` for each entity that no other entity of its kind is or gets. Of two rivals, the lesser wins."""
-    pending = entities = materialize(entities)
-    taken, settled, missing = entities.toDF("kind", "surrogate"), [], entities.count()
+    """A ``surrogate`` for each entity with a kind, which no other entity is or gets. Of two rivals, the lesser wins."""
+    entities = materialize(entities)
+    pending, taken, settled = entities.dropna(), entities.select(F.col("entity").alias("surrogate")), []
+    missing = pending.count()
+    sounds_given = F.col("surrogate").isin([name.lower() for name in personal_data.ALL_GIVEN_NAMES])
     while missing or not settled:
         if settled:
             pending = materialize(pending.join(settled[-1], _ENTITY, "left_anti"))
-        drawn = _with_draw(pending, key, attempt=len(settled))
-        drawn = drawn.filter(~F.col("surrogate").isin([name.lower() for name in personal_data.ALL_GIVEN_NAMES]))
-        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
-        settled.append(materialize(free.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))))
-        taken, missing = taken.union(settled[-1].select("kind", "surrogate")), missing - settled[-1].count()
+        drawn = _with_draw(pending, key, attempt=len(settled)).filter((F.col("kind") == "given_name") | ~sounds_given)
+        settled.append(materialize(first_per_key(drawn.join(taken, "surrogate", "left_anti"), ["surrogate"], _ENTITY)))
+        taken, missing = taken.union(settled[-1].select("surrogate")), missing - settled[-1].count()
     return reduce(DataFrame.union, settled)
 
 
@@ -133,6 +166,7 @@ def _with_draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         .when(kind == "bank_account", r"^(..)\d\d(.*)()$")
         .when(kind == "street_address", r"^()(.*)( \S+)$")
         .when(kind == "key", rf"^({personal_data.KEY_PREFIX})(.*)()$")
+        .when(kind == "given_name", r"^()(.+).()$")
         .when(kind == "family_name", rf"^()(..+?)({'|'.join(personal_data.GENDERED_ENDINGS.split())}|)$")
         .otherwise(r"^()(.*)()$")
     )
@@ -148,6 +182,7 @@ def _with_draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         .when(kind == "card", F.concat("drawn", _luhn_digit(F.col("drawn"))))
         .when(kind == "bank_account", _checked_account(F.substring("drawn", 1, 2), F.substr("drawn", F.lit(3))))
         .when(kind == "street_address", F.regexp_replace("drawn", "^0", "1"))
+        .when(kind == "given_name", _given_name(F.col("drawn"), seed, known=attempt < _DRAWS_OF_KNOWN_NAMES))
         .otherwise(F.col("drawn"))
     )
     return with_costly_column(drawn, "surrogate", surrogate).select(*_ENTITY, "surrogate")
@@ -207,16 +242,19 @@ def _checked_account(country: Column, account: Column) -> Column:
     return F.concat(country, F.format_string("%02d", 98 - remainder), account)
 
 
-def _given_name_cycle(key: str) -> Column:
-    """A map from each given name to the next of its script and gender, in an order that the key decides."""
-    following = {}
-    for names in personal_data.GIVEN_NAMES.values():
-        cycle = sorted(names.split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        following |= dict(zip(cycle, cycle[1:] + cycle[:1]))
-    return F.str_to_map(F.lit(",".join(f"{name}:{other}" for name, other in following.items())))
+def _given_name(stem: Column, seed: Column, known: bool) -> Column:
+    """A known name of the entity's script and gender, or else the stem with such a name's ending."""
+    entity, choices = F.col("entity"), []
+    for (script, gender), names in personal_data.GIVEN_NAMES.items():
+        names = names.lower().split()
+        drawn = F.split_part(F.lit(" ".join(names)), F.lit(" "), _draw(seed, F.lit(0), len(names)) + 1)
+        invented = F.concat(stem, F.lit(_GIVEN_NAME_ENDINGS[script, gender]))
+        fits = entity.rlike(rf"^\p{{Is{script}}}") & (F.col("gender") == gender)
+        choices.append(F.when(fits, drawn if known else invented))
+    return F.coalesce(*choices, F.concat(stem, F.right(entity, F.lit(1))))
 
 
-def _written_like_mention(key: str) -> Column:
+def _written_like_mention() -> Column:
     kind, mention, surrogate = F.col("kind"), F.col("mention"), F.col("surrogate")
     # The entity of a phone number has a country code even where the mention has none.
     unwritten = F.length("entity") - F.regexp_count(mention, F.lit(r"\p{Alnum}"))
@@ -224,7 +262,9 @@ def _written_like_mention(key: str) -> Column:
     laid_out = F.zip_with(F.split(mention, r"\p{Alnum}"), digits, lambda marks, digit: F.concat_ws("", marks, digit))
     recased = F.zip_with(F.split(mention, ""), F.split(surrogate, ""), _in_case_of)
     return (
-        F.when(kind == "given_name", _given_name_cycle(key)[mention])
+        F.when(kind.isNull(), mention)
+        .when(kind.isin(*_NAMES) & (mention == F.upper(mention)), F.upper(surrogate))
+        .when(kind == "given_name", F.initcap(surrogate))
         .when(kind.isin(*_NUMBERS), F.array_join(laid_out, ""))
         .when(kind.isin(*_CASELESS), F.array_join(recased, ""))
         .otherwise(surrogate)
