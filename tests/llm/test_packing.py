@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import assert_clashing_columns_kept, prose, sample_rows, with_clashing_columns
 from tests.support.compare import rows_of
 from tripstats.llm.jobs import TOKENIZER_NAME, packed_pieces
-from tripstats.llm.packing import assemble_sequences, least_slack_patterns, pack_pieces, packs_whole
+from tripstats.llm.packing import assemble_sequences, least_slack_patterns, pack_pieces
 from tripstats.llm.tokens import token_pieces
 
 PIECES = "doc_id long, start long, length long"
@@ -65,7 +65,7 @@ def assert_packed_with_next_to_no_padding(spark, data_dir):
         reached[row["doc_id"]] += row["length"]
     assert reached == {key: len(own) for key, own in ids.items()}
     lengths = sequence_lengths(rows)
-    assert max(lengths) <= 4096 and len(lengths) <= math.ceil(sum(lengths) / 4096) + 1
+    assert max(lengths) <= 4096 and len(lengths) == math.ceil(sum(lengths) / 4096)
 
 
 def test_sample_is_packed_whole_with_next_to_no_padding(spark, sample_dir):
@@ -79,7 +79,7 @@ def test_copies_of_just_over_half_a_window_leave_next_to_no_padding(spark, docum
     assert_packed_with_next_to_no_padding(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("max_surplus, sequences, cut", [(1.0, 60, set()), (0.1, 52, {6}), (0.0, 50, {6, 9})])
+@pytest.mark.parametrize("max_surplus, sequences, cut", [(1.0, 60, set()), (0.1, 55, {6}), (0.0, 50, {6})])
 def test_only_the_loosest_windows_are_given_up(frame, max_surplus, sequences, cut):
     pieces = [*((length, 100, length) for length in [10, 9, 6] * 20), (None, None, None), (0, 0, 0)]
     table = with_clashing_columns(frame(pieces, PIECES))
@@ -88,10 +88,24 @@ def test_only_the_loosest_windows_are_given_up(frame, max_surplus, sequences, cu
     lengths = sequence_lengths(placed)
     assert (len(lengths), sum(lengths), max(lengths), len(rows) - len(placed)) == (sequences, 500, 10, 2)
     assert {row["doc_id"] for row in placed if row["start"] > 100} == cut
-    assert packs_whole(table, 10, max_surplus) == (not cut)
+    assert all(row["length"] == row["doc_id"] for row in placed if row["offset"] == 0)
     assert_clashing_columns_kept(rows)
 
 
+@pytest.mark.parametrize("length, count", [(300, 10_000), (2100, 1000)])
+def test_every_window_starts_with_its_subset_sum_and_cut_pieces_fill_the_slack(spark, length, count):
+    pieces = spark.range(count).selectExpr("id AS doc_id", "0L AS start", f"{length}L AS length")
+    rows = pack_pieces(pieces, 4096, max_surplus=0).toArrow().to_pylist()
+    lengths = sequence_lengths(rows)
+    assert (len(lengths), max(lengths)) == (math.ceil(length * count / 4096), 4096)
+    assert all(row["length"] == length for row in rows if row["offset"] < 4096 // length * length)
+    reached = Counter()
+    for row in sorted(rows, key=lambda row: row["start"]):
+        assert row["start"] == reached[row["doc_id"]]
+        reached[row["doc_id"]] += row["length"]
+    assert reached == dict.fromkeys(range(count), length)
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_odd_texts_come_back_whole_from_their_sequences(documents, name):
     texts = [

@@ -1,8 +1,11 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import assert_clashing_columns_kept, prose, with_clashing_columns, with_word_changed
 from tests.support.compare import rows_of
+from tripstats.llm import jobs
 
 LABELS = "doc_id long, quality int"
 
@@ -35,6 +38,24 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, documents, f
     assert_clashing_columns_kept(results[3])
 
 
+def test_the_later_stages_take_null_and_empty_texts_too(spark, documents):
+    docs = documents([(1, None), (2, ""), (3, " \n"), (4, prose(4, 80))])
+    deduplicated, hidden, mixed, packed = (stage(spark, docs, "").collect() for _, stage in corpus_pipeline.STAGES[1:])
+    assert sorted(row.doc_id for row in deduplicated) == [1, 4]
+    assert sorted(hidden) == sorted(set(mixed)) == sorted(docs.collect())
+    assert {row.doc_id: row.token_ids for row in packed if row.length == 1} == dict.fromkeys((1, 2, 3), b"\2\0\0\0")
+
+
+@pytest.mark.parametrize(
+    "corpus_job",
+    [jobs.source_mix, jobs.quality_scores, jobs.surrogate_texts, jobs.packed_pieces, jobs.simhash_duplicates],
+)
+def test_each_stages_own_job_gives_no_rows_for_no_documents(spark, documents, frame, tmp_path, corpus_job):
+    documents([]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_job(spark, str(tmp_path)).select("doc_id").collect() == []
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, documents, frame, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     frame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")

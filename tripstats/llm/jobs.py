@@ -1,6 +1,7 @@
 """The corpus operators with their production parameters, as jobs that take a session and an input folder."""
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tripstats.llm.bpe_vocabulary import read_vocabulary
 from tripstats.llm.digests import digests, fit_precedence
 from tripstats.llm.embedding_dedup import embedding_groups
 from tripstats.llm.mixing import cyclic_weights, plan_mix, word_count
-from tripstats.llm.packing import pack_pieces, packs_whole
+from tripstats.llm.packing import pack_pieces, part_of_ids
 from tripstats.llm.passages import remove_repeated_passages
 from tripstats.llm.periodic_runs import collapse_periodic_runs
 from tripstats.llm.prefix_trie import prefix_trie, with_ending_digests
@@ -22,6 +23,7 @@ from tripstats.llm.tables import read_corpus_table
 from tripstats.llm.tokens import token_pieces
 from tripstats.llm.url_filter import ALLOW, BLOCK, alias_links, judge_urls
 from tripstats.operators.columns import FINGERPRINT, with_fingerprint
+from tripstats.operators.joins import join_lookup
 from tripstats.session import limit_arrow_batches
 from tripstats.storage.workspace import materialize
 
@@ -33,7 +35,7 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 BYTE_TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
-PACKING = {"capacity": SEQUENCE_LENGTH, "max_surplus": 0.01}
+PACKING = {"capacity": SEQUENCE_LENGTH, "max_surplus": 0.0}
 URL_RULES = (
     ("com", "/", ALLOW),
     ("example.com", "/en/", BLOCK),
@@ -108,13 +110,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids.
 
-    The ids themselves are not stored or shuffled, unless pieces have to be cut and so need new checksums.
+    The ids themselves are not stored or shuffled. Only the documents with a piece that had to be cut, and so needs new
+    checksums, are encoded a second time.
     """
-    pieces = checked_pieces(open_table(spark, data_dir, "documents"), tokenizer_dir)
-    without_ids = materialize(pieces.drop("token_ids"))
-    if packs_whole(without_ids, **PACKING):
-        return pack_pieces(without_ids, **PACKING)
-    return packed_with_ids(pieces).drop("token_ids")
+    docs = open_table(spark, data_dir, "documents").select("doc_id", "text")
+    piece = F.struct("doc_id", "start", "length", "ids_crc32").alias("piece")
+    without_ids = checked_pieces(docs, tokenizer_dir).drop("token_ids")
+    packed = materialize(pack_pieces(without_ids.select("*", piece), **PACKING))
+    whole, parts = packed.filter("length = piece.length"), packed.filter("length < piece.length")
+    cut_docs = join_lookup(docs, parts.select("doc_id").distinct(), ["doc_id"], "left_semi", null_safe=True)
+    ids = checked_pieces(cut_docs, tokenizer_dir).select(piece, "token_ids").distinct()
+    checksum = F.crc32(part_of_ids("token_ids", F.expr("start - piece.start"), F.col("length")))
+    parts = parts.join(ids.hint("merge"), "piece").withColumn("ids_crc32", checksum)
+    return whole.unionByName(parts.drop("token_ids")).drop("piece")
 
 
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +169,11 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates, or the public one for trials."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    """The session's key for surrogates, or with a warning the public one for trials."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    if key == TRIAL_SURROGATE_KEY:
+        warnings.warn(f"surrogates use a public key; set {SURROGATE_KEY_SETTING} before you publish them", stacklevel=2)
+    return key
 
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -174,7 +185,7 @@ def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 
 def packed_with_ids(pieces: DataFrame) -> DataFrame:
-    """The pieces, with their ids and checksums, in at most 1% more sequences than their tokens need."""
+    """The pieces, with their ids and checksums, in as few sequences as can hold their tokens."""
     return pack_pieces(pieces, **PACKING).withColumn("ids_crc32", F.crc32("token_ids"))
 
 

@@ -3,29 +3,45 @@
 Pieces of equal length are interchangeable, so the plan is made from the histogram of lengths, which has at most
 ``capacity`` rows however large the corpus is. A piece's rank among those of its length then gives its place.
 
-Whole pieces can't always fill the windows: think of many copies of a text of just over half a window. The loosest
-windows can then be given up, and their pieces laid end to end and cut where a window ends.
+Whole pieces can't always fill the windows: think of many copies of a text of just over half a window. So the loosest
+windows are given up, and their pieces are cut to fill the slack of the next loosest.
 """
 
 import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstats.functions import ColumnOrName
 from tripstats.llm.frames import numbered_by_hash, restore, set_aside
 from tripstats.storage.workspace import materialize
 
 _ID_BYTES = 4
-_PLAN_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 # The counts by length that fill a window, and how many windows are filled that way.
 Pattern = tuple[dict[int, int], int]
 
 
+class _Stretch(NamedTuple):
+    """Some tokens of the pieces of one length, laid end to end, and the equal slots of successive sequences they fill.
+
+    The token numbered ``origin`` would lie at ``slot_offset`` in ``first_sequence``.
+    """
+
+    planned: int
+    first_token: int
+    end_token: int
+    origin: int
+    slot_size: int
+    slot_offset: int
+    first_sequence: int
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, max_surplus: float = math.inf) -> DataFrame:
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there, from 0 without gaps.
 
@@ -33,27 +49,42 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_surplus: float = math.inf)
     piece with a null or non-positive length gets nulls; one beyond ``capacity`` is an error. The pieces are staged and
     shuffled once, so drop the columns that you don't need first.
 
-    The sequences outnumber the fewest that could hold all tokens by at most the share ``max_surplus``. To achieve that,
-    a piece may be cut into two rows, each with its own ``start``, ``length`` and, if that column is there,
-    ``token_ids``. By default none is cut.
+    Every sequence starts with the whole pieces of a subset sum. The sequences outnumber the fewest that could hold all
+    tokens by at most the share ``max_surplus``. To achieve that, a piece may be cut into several rows, each with its
+    own ``start``, ``length`` and, if that column is there, ``token_ids``. By default none is cut.
     """
-    length = F.greatest(F.col("length").cast("long"), F.lit(0))
-    rows = materialize(set_aside(pieces, doc_id="doc_id", start="start", length=length))
-    patterns, loose = _tight_patterns(_histogram(rows, capacity), capacity, max_surplus)
-    plan = rows.sparkSession.createDataFrame(_plan([*patterns, (loose, 1)])).withColumnRenamed("length", "planned")
-    ranked = numbered_by_hash(rows, ["length"], ["doc_id", "start"], "rank")
-    in_pattern = F.expr("length = planned AND first_rank <= rank AND rank < end_rank")
-    placed = ranked.join(F.broadcast(plan), in_pattern, "left")
-    # The loose pieces are planned as one overlong window, which runs on into the following sequences.
-    placed = placed.withColumn("place", F.expr("first_offset + (rank - first_rank) % per_sequence * length"))
-    sequence_id = F.expr(f"first_sequence + (rank - first_rank) DIV per_sequence + place DIV {capacity}")
-    packed = restore(placed, pieces, sequence_id=sequence_id, offset=F.col("place") % capacity)
-    return _cut_overhangs(packed, capacity) if loose else packed
+    if max_surplus < 0:
+        raise ValueError("max_surplus must not be negative")
+    # The ids are moved to their working column, not copied, so that they are staged only once.
+    ids = {name: name for name in pieces.columns if name == "token_ids"}
+    size = F.greatest(F.col("length").cast("long"), F.lit(0))
+    rows = set_aside(pieces, doc_id="doc_id", start="start", length="length", size=size, **ids)
+    rows = materialize(rows.drop(*(rows.columns[pieces.columns.index(name)] for name in ids)))
+    plan = list(_plan(*_kept_and_given_up(_histogram(rows, capacity), capacity, max_surplus), capacity))
+    plan = pa.table({name: pa.array([row[at] for row in plan], pa.int64()) for at, name in enumerate(_Stretch._fields)})
+
+    ranked = numbered_by_hash(rows, ["size"], ["doc_id", "start"], "rank").withColumn("token", F.expr("rank * size"))
+    overlaps = F.expr("size = planned AND first_token < token + size AND token < end_token")
+    placed = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), overlaps, "left").withColumns({
+        "low": F.expr("greatest(token, first_token) - origin"),
+        "high": F.expr("least(token + size, end_token) - origin"),
+    })
+    parts = placed.withColumn("slot", F.explode_outer(F.expr("sequence(low DIV slot_size, (high - 1) DIV slot_size)")))
+    low, high = F.expr("greatest(low, slot * slot_size)"), F.expr("least(high, (slot + 1) * slot_size)")
+    skipped, length = F.zeroifnull(low + F.expr("origin - token")), F.coalesce(high - low, "length")
+    cut = {"start": F.col("start") + skipped, "length": length, "token_ids": part_of_ids("token_ids", skipped, length)}
+    return restore(
+        parts,
+        pieces,
+        **{name: cut[name].cast(pieces.schema[name].dataType) for name in ("start", "length", *ids)},
+        sequence_id=F.expr("first_sequence + slot"),
+        offset=F.col("slot_offset") + low % F.col("slot_size"),
+    )
 
 
-def packs_whole(pieces: DataFrame, capacity: int, max_surplus: float) -> bool:
-    """Whether ``pack_pieces`` leaves every piece uncut. Only ``length`` is read."""
-    return not _tight_patterns(_histogram(pieces, capacity), capacity, max_surplus)[1]
+def part_of_ids(token_ids: ColumnOrName, skipped: Column, length: Column) -> Column:
+    """So many of a piece's ids, after the skipped ones."""
+    return F.substring(token_ids, _ID_BYTES * skipped + 1, _ID_BYTES * length)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -125,50 +156,44 @@ def _tokens(counts: Mapping[int, int]) -> int:
     return sum(length * count for length, count in counts.items())
 
 
-def _tight_patterns(histogram: Mapping[int, int], capacity: int, max_surplus: float) -> tuple[list[Pattern], Counter]:
-    """The patterns to keep, and the pieces by length of the loosest ones, which are given up to save windows."""
-    if max_surplus < 0:
-        raise ValueError("max_surplus must not be negative")
-    patterns = sorted(least_slack_patterns(histogram, capacity), key=lambda pattern: -_tokens(pattern[0]))
-    allowed = (1 + max_surplus) * math.ceil(_tokens(histogram) / capacity)
-    windows, loose = sum(repeats for _, repeats in patterns), Counter()
-    while windows + math.ceil(_tokens(loose) / capacity) > allowed:
-        counts, repeats = patterns.pop()
-        windows -= repeats
-        loose.update({length: count * repeats for length, count in counts.items()})
-    return patterns, loose
-
-
-def _cut_overhangs(packed: DataFrame, capacity: int) -> DataFrame:
-    """Move the part of a piece that lies beyond its sequence's end to the start of the next one."""
-    changing = [name for name in ("start", "length", "sequence_id", "offset", "token_ids") if name in packed.columns]
-    room, skipped = capacity - F.col("offset"), F.col("skipped")
-    overhangs, moved = F.col("length") > room, skipped > 0
-    parts = F.when(overhangs, F.array(F.lit(0), room)).otherwise(F.array(F.lit(0)))
-    rows = set_aside(packed, **{name: name for name in changing}).withColumn("skipped", F.explode(parts))
-    length = F.when(overhangs & ~moved, room).otherwise(F.col("length") - skipped)
-    values = {
-        "start": F.col("start") + skipped,
-        "length": length,
-        "sequence_id": F.col("sequence_id") + moved.cast("int"),
-        "offset": (F.col("offset") + skipped) % capacity,
-        "token_ids": F.substring("token_ids", _ID_BYTES * skipped + 1, _ID_BYTES * length),
-    }
-    return restore(rows, packed, **{name: values[name].cast(packed.schema[name].dataType) for name in changing})
-
-
-def _plan(patterns: list[Pattern]) -> pa.Table:
-    """For each length of each pattern, the ranks that go there.
+def _kept_and_given_up(
+    histogram: Mapping[int, int], capacity: int, max_surplus: float
+) -> tuple[list[Pattern], Counter]:
+    """The patterns to keep, loosest first, and the pieces by length of the still looser windows that are too many."""
+    patterns = sorted(least_slack_patterns(histogram, capacity), key=lambda pattern: _tokens(pattern[0]))
+    windows, fewest = sum(repeats for _, repeats in patterns), -(-_tokens(histogram) // capacity)
+    too_many = windows - int(min(windows, (1 + max_surplus) * max(fewest, 1)))
+    kept, given_up = [], Counter()
+    for counts, repeats in patterns:
+        if dropped := min(repeats, too_many):
+            given_up.update({length: count * dropped for length, count in counts.items()})
+            too_many -= dropped
+        if dropped < repeats:
+            kept.append((counts, repeats - dropped))
+    return kept, given_up
+
+
+def _plan(patterns: list[Pattern], given_up: Counter, capacity: int) -> Iterator[_Stretch]:
+    """The stretches for each length of each pattern, and for its slack while any given-up pieces are left.
 
     A pattern at least halves what is left of some length, and leaves less than ``capacity`` of it. So there are at most
     ``capacity * (log2(capacity) + 1)`` patterns, and in practice about one per length.
     """
-    rows, used, sequence = [], Counter(), 0
-    for pattern, repeats in patterns:
+    filling = [(length, length * count) for length, count in sorted(given_up.items())]
+    used, sequence = Counter(), 0
+    for counts, repeats in patterns:
         offset = 0
-        for length, count in sorted(pattern.items(), reverse=True):
-            rows.append((length, used[length], used[length] + repeats * count, count, sequence, offset))
-            used[length] += repeats * count
+        for length, count in sorted(counts.items(), reverse=True):
+            first, used[length] = used[length], used[length] + repeats * count * length
+            yield _Stretch(length, first, used[length], first, count * length, offset, sequence)
             offset += count * length
+        slack, filled = capacity - offset, 0
+        while filling and filled < repeats * slack:
+            length, tokens = filling.pop()
+            taken = min(tokens, repeats * slack - filled)
+            first, used[length] = used[length], used[length] + taken
+            yield _Stretch(length, first, used[length], first - filled, slack, offset, sequence)
+            filled += taken
+            if taken < tokens:
+                filling.append((length, tokens - taken))
         sequence += repeats
-    return pa.table({name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(_PLAN_COLUMNS)})

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripstats.llm.arrays import ranges
+from tripstats.llm.arrays import binary_rows, ranges
+from tripstats.llm.word_memo import WordMemo
 
-# A worker remembers the ids of this many bytes of words. Beyond that it forgets the half that it met last.
-_MEMO_BYTES = 2**26
 _CHARACTERS_AT_ONCE = 2**16
 # A tokenizer that gives this text the ids of its single words drops white space and never looks across it.
 _PROBE = " The cat's  hat,\tit is\n\n42 ... (été) \r\n of\x0bthe\x0cNew York. "
@@ -25,8 +24,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     One row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
     ``token_ids`` as little-endian unsigned 32-bit integers. A null text counts as empty and gives the end id alone.
-    Repeated rows are each cut. The file, of the ``tokenizers`` library, is read where the job is submitted and sent to
-    the executors.
+    Repeated rows are each cut. A text of any length is encoded whole, in one task, and nothing is truncated. The file,
+    of the ``tokenizers`` library, is read where the job is submitted and sent to the executors.
     """
     if capacity < 1:
         raise ValueError("capacity must be 1 or more")
@@ -55,7 +54,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = self._ids(pa.array([_PROBE])).flatten() == self._ids(pa.array(_PROBE.split())).flatten()
-        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self.memo = WordMemo(lambda words: self._ids(words.cast(pa.string())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids end."""
@@ -63,8 +62,7 @@ class _Encoder:
             ids = self._ids(texts)
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:]
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
+        ids = self.memo.ids_of(split.flatten())
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
 
     def _ids(self, texts: pa.Array) -> pa.ListArray:
@@ -75,18 +73,6 @@ class _Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
         return pa.concat_arrays(parts)
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        if self.words.nbytes + self.word_ids.nbytes > _MEMO_BYTES:
-            self.words, self.word_ids = self.words[: len(self.words) // 2], self.word_ids[: len(self.words) // 2]
-        asked = pc.index_in(self.words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, new])
-        self.word_ids = pa.concat_arrays([self.word_ids, self._ids(new)])
-        return self.word_ids.take(places)
-
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, end_id: int, capacity: int) -> pa.RecordBatch:
     doc_tokens = np.diff(ends, prepend=0).astype(np.int64) + 1
@@ -94,8 +80,6 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, end_id: int, c
     owners = np.repeat(np.arange(counts.size), counts)
     starts = ranges(np.zeros_like(counts), counts) * capacity
     lengths = np.minimum(doc_tokens[owners] - starts, capacity)
-    offsets = np.concatenate([[0], np.cumsum(4 * lengths)]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(ids, ends, end_id).astype("<u4", copy=False))]
-    token_ids = pa.Array.from_buffers(pa.binary(), lengths.size, buffers)
+    token_ids = binary_rows(np.insert(ids, ends, end_id).astype("<u4", copy=False), np.append(0, np.cumsum(lengths)))
     columns = [doc_ids.take(owners), starts, lengths, doc_tokens[owners], token_ids]
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "token_ids"])
