@@ -1,14 +1,16 @@
 """Shards of even size that keep linked documents together, by balanced label propagation (Ugander and Backstrom 2013).
 
-Linked documents start evenly spread. In each pass, a join tells every one of them which shard holds most of its
+Each linked document first takes the label of its smallest neighbour, and the documents of one label start in one shard,
+as a single weighted node, if any has room. In each pass, a join then tells every document which shard holds most of its
 neighbours. The wishes to move are summed by pair of shards and priority, and granted from the highest priority down
-while no shard overflows. A group that is then still split, because its leader's shard is full, moves as a whole to one
-with room. Documents without links level the shards. The sums are collected, whose number depends on the number of
-shards, not of documents, and so is one row for each group that is still split.
+while every shard stays within its quotas. Documents without links level the shards. Only sums are collected, whose
+number depends on the number of shards, not of documents or groups.
 """
 
 import heapq
 import itertools
+import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,14 @@ _GAIN_CLASSES = 4
 _LEADER_CLASSES = 8
 
 
+class _Quota(NamedTuple):
+    """The least and the greatest size of a shard, and the size of the unlinked documents, which fill up light ones."""
+
+    least: float
+    most: float
+    unlinked: int
+
+
 def links_within_groups(docs: DataFrame, group: list[str]) -> DataFrame:
     """Links from each document to the smallest ``doc_id`` of those that are equal in the ``group`` columns."""
     members = docs.select("doc_id", *group)
@@ -46,9 +56,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` there: from 0 without gaps, in a fixed shuffled order.
 
-    ``links`` has two columns of document ids. No move fills a shard beyond ``1 + slack`` times the mean size, so a
-    group that is larger than a shard is split. Propagation goes on until no shard admits a move, or swaps no longer
-    help, unless ``passes`` sets a limit. The rows are staged once, so pass only the columns that you need.
+    ``links`` has two columns of document ids. No move takes a shard further than the share ``slack`` from the mean
+    size, so a group that no shard has room for is split. Propagation goes on until no shard admits a move, or swaps
+    no longer help, unless ``passes`` sets a limit. The rows are staged once, so pass only the columns that you need.
 
     A null or negative size counts as 0. Repeated rows share their shard and get a slot each. Rows with a null id have
     no links. Repeated links, loops and links to unknown ids are ignored.
@@ -57,78 +67,62 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     rows = set_aside(docs, node="doc_id", size=F.greatest(as_column(size).cast("long"), F.lit(0)))
     with Scratch() as scratch:
-        capacity = (1 + slack) * (rows.agg(F.sum("size")).first()[0] or 0) / shards
+        total = rows.agg(F.sum("size")).first()[0] or 0
+        least, most = (1 - slack) * total / shards, (1 + slack) * total / shards
         links = links.toDF("node", "neighbour").filter("node != neighbour")
         both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
         edges = materialize(both_ways.distinct())
-        linked = rows.groupBy("node").agg(F.sum("size").alias("size")).join(edges.select("node").distinct(), "node")
         loads = np.zeros(shards, np.int64)
-        placed = _levelled(materialize(linked).withColumn("shard", F.lit(None).cast("int")), loads)
-        record = -1
+        placed = _placed_by_group(rows.groupBy("node").agg(F.sum("size").alias("size")), edges, loads, most)
+        quota, record = _Quota(least, most, total - loads.sum()), -1
         for number in itertools.islice(itertools.count(), passes):
-            previous, (placed, moving, record) = placed, _propagate(placed, edges, loads, capacity, number, record)
+            previous, (placed, moving, record) = placed, _propagate(placed, edges, loads, quota, number, record)
             scratch.release(previous)
             if not moving:
                 break
-        placed = _regathered(placed, edges, loads, capacity)
         rows = scratch.keep(join_lookup(rows, placed.select("node", "shard"), ["node"], spread_by=["node", "size"]))
-    slotted = numbered_by_hash(_levelled(rows, loads), ["shard"], ["node", "size"], "slot")
+    levelled = _levelled(rows, _bucket(loads, "node", "size"), loads)
+    slotted = numbered_by_hash(levelled, ["shard"], ["node", "size"], "slot")
     return restore(slotted, docs, shard="shard", slot="slot")
 
 
-def _levelled(rows: DataFrame, loads: np.ndarray) -> DataFrame:
-    """Place the rows that have no shard, and add them to ``loads``: hash buckets, largest first, go to the lightest."""
-    buckets = loads.size * _BUCKETS_PER_SHARD
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("node", "size"), F.lit(buckets)))
-    sizes = rows.filter("shard IS NULL").groupBy("bucket").agg(F.sum("size").alias("size")).collect()
-    homes = np.zeros(buckets, np.int32)
-    lightest = sorted((load, 0, shard) for shard, load in enumerate(loads))
-    for bucket, size in sorted(sizes, key=lambda row: (-row.size, row.bucket)):
-        _, count, shard = lightest[0]
-        homes[bucket] = shard
-        loads[shard] += size
-        heapq.heapreplace(lightest, (loads[shard], count + 1, shard))
-    plan = rows.sparkSession.createDataFrame(pa.table({"bucket": np.arange(buckets), "home": homes}))
-    rows = rows.join(F.broadcast(plan), "bucket")
-    return rows.withColumn("shard", F.coalesce("shard", "home")).drop("bucket", "home")
+def _placed_by_group(nodes: DataFrame, edges: DataFrame, loads: np.ndarray, most: float) -> DataFrame:
+    """Give each linked node its first shard: that of its whole group if one has room, and else one of its own."""
+    with Scratch() as scratch:
+        groups = edges.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("group"))
+        members = materialize(nodes.join(groups, "node")).withColumn("shard", F.lit(None).cast("int"))
+        # Light groups share buckets. A heavier one is its own, and those can't outnumber the shared buckets.
+        heavy = members.groupBy("group").agg((F.sum("size") > most / _BUCKETS_PER_SHARD).alias("heavy")).filter("heavy")
+        members = members.join(F.broadcast(materialize(heavy)), "group", "left")
+        bucket = F.when(F.col("heavy"), F.xxhash64("group")).otherwise(_bucket(loads, "group"))
+        whole = _levelled(members, bucket, loads, most)
+        return scratch.keep(_levelled(whole, _bucket(loads, "node", "size"), loads).select("node", "size", "shard"))
+
 
+def _bucket(loads: np.ndarray, *columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(loads.size * _BUCKETS_PER_SHARD))
 
-def _regathered(placed: DataFrame, edges: DataFrame, loads: np.ndarray, capacity: float) -> DataFrame:
-    """Move each split group, largest first, to a shard with room for all of it. ``loads`` is kept up to date.
 
-    A group is a node with those whose smallest neighbour it is, if no link leaves them. So no such move cuts a link.
+def _levelled(rows: DataFrame, bucket: Column, loads: np.ndarray, most: float = math.inf) -> DataFrame:
+    """Place the rows that have no shard, and add them to ``loads``: buckets, largest first, go to the lightest shard.
+
+    A bucket that would fill it beyond ``most`` stays unplaced.
     """
-    with Scratch() as scratch:
-        groups = edges.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("group"))
-        members = materialize(placed.join(groups, "node"))
-        parts = members.groupBy("group", "shard").agg(F.sum("size").alias("size")).groupBy("group")
-        split = parts.agg(F.sum("size").alias("total"), F.collect_list(F.struct("shard", "size")).alias("parts"))
-        split = materialize(split.filter((F.size("parts") > 1) & (F.col("total") <= capacity)))
-        if split.isEmpty():
-            return placed
-        others = members.select("node", F.col("group").alias("other"))
-        ends = join_lookup(edges, others, {"neighbour": "node"}, "inner", spread_by=["node"]).drop("neighbour")
-        leaving = ends.distinct().join(members, "node").filter(F.col("group") != F.col("other"))
-        split = split.join(leaving.select("group").distinct(), "group", "left_anti").orderBy(F.desc("total"), "group")
-        homes, settled = {}, -1
-        while settled < len(homes):
-            settled = len(homes)
-            for group, total, parts in split.toLocalIterator():
-                without = loads.copy()
-                without[[part.shard for part in parts]] -= [part.size for part in parts]
-                if group not in homes and without.min() + total <= capacity:
-                    homes[group] = without.argmin()
-                    loads[:] = without
-                    loads[homes[group]] += total
-        if not homes:
-            return placed
-        plan = pa.table({"group": list(homes), "home": np.array(list(homes.values()), np.int32)})
-        moved = join_lookup(members, placed.sparkSession.createDataFrame(plan), ["group"], spread_by=["node"])
-        return scratch.keep(moved.select("node", "size", F.coalesce("home", "shard").alias("shard")))
+    rows = rows.withColumn("bucket", bucket)
+    sizes = rows.filter("shard IS NULL").groupBy("bucket").agg(F.sum("size").alias("size")).collect()
+    homes, lightest = {}, sorted((load, 0, shard) for shard, load in enumerate(loads))
+    for number, size in sorted(sizes, key=lambda row: (-row.size, row.bucket)):
+        load, count, shard = lightest[0]
+        if load + size <= most:
+            homes[number], loads[shard] = shard, load + size
+            heapq.heapreplace(lightest, (loads[shard], count + 1, shard))
+    plan = pa.table({"bucket": pa.array(list(homes), pa.int64()), "home": pa.array(list(homes.values()), pa.int32())})
+    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), "bucket", "left")
+    return rows.withColumn("shard", F.coalesce("shard", "home")).drop("bucket", "home")
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, loads: np.ndarray, capacity: float, number: int, record: int
+    placed: DataFrame, edges: DataFrame, loads: np.ndarray, quota: _Quota, number: int, record: int
 ) -> tuple[DataFrame, bool, int]:
     """One pass: the new placement, whether to go on, and the ``record`` of uncut links. ``loads`` is kept up to date.
 
@@ -144,14 +138,14 @@ def _propagate(
         flows = flows.toArrow()
         uncut = int(flows["at_home"].to_numpy().sum()) if number else -1
         flows = flows.drop_null()
-        receivers = _receivers(flows, loads, capacity)
+        receivers = _receivers(flows, loads, quota)
         choices = [(_towards(flows, receivers), F.col("target").isin(receivers) & ~F.col("shard").isin(receivers))]
         if number == 0 or uncut > record:
             choices.insert(0, (flows.filter(flows["active"]), F.col("active")))
-            if not any(_admitted(wanted, loads, capacity).num_rows for wanted, _ in choices):
+            if not any(_admitted(wanted, loads, quota).num_rows for wanted, _ in choices):
                 choices = [(flows, F.lit(True))]
-        flows, active = max(choices, key=lambda choice: _admitted(choice[0], loads, capacity)["nodes"].to_numpy().sum())
-        least, moving = _quotas(flows, loads, capacity)
+        flows, active = max(choices, key=lambda choice: _admitted(choice[0], loads, quota)["nodes"].to_numpy().sum())
+        least, moving = _quotas(flows, loads, quota)
         quotas = placed.sparkSession.createDataFrame(pa.table({"target": np.arange(loads.size), "least": least}))
         granted = active & (F.col("priority") >= F.col("least"))
         shard = F.when(granted, F.col("target")).otherwise(F.col("shard")).alias("shard")
@@ -159,14 +153,14 @@ def _propagate(
         return scratch.keep(moved), moving or number == 0, max(record, uncut)
 
 
-def _receivers(flows: pa.Table, loads: np.ndarray, capacity: float) -> list[int]:
+def _receivers(flows: pa.Table, loads: np.ndarray, quota: _Quota) -> list[int]:
     """Shards that admit moves from the other shards, the most wanted first. No such move undoes another's gain."""
     target = flows["target"].to_numpy()
     wanted = np.bincount(target, flows["nodes"].to_numpy(), loads.size)
     receivers, senders = [], set()
     for shard in np.argsort(-wanted, kind="stable").tolist():
         if wanted[shard] and shard not in senders:
-            arriving = _admitted(_towards(flows.filter(target == shard), [*receivers, shard]), loads, capacity)
+            arriving = _admitted(_towards(flows.filter(target == shard), [*receivers, shard]), loads, quota)
             if arriving.num_rows:
                 receivers.append(shard)
                 senders.update(arriving["shard"].to_pylist())
@@ -177,8 +171,8 @@ def _towards(flows: pa.Table, receivers: list[int]) -> pa.Table:
     return flows.filter(np.isin(flows["target"], receivers) & ~np.isin(flows["shard"], receivers))
 
 
-def _admitted(flows: pa.Table, loads: np.ndarray, capacity: float) -> pa.Table:
-    least, _ = _quotas(flows, loads.copy(), capacity)
+def _admitted(flows: pa.Table, loads: np.ndarray, quota: _Quota) -> pa.Table:
+    least, _ = _quotas(flows, loads.copy(), quota)
     return flows.filter(flows["priority"].to_numpy() >= least[flows["target"].to_numpy()])
 
 
@@ -204,20 +198,25 @@ def _ticket(node: str, tickets: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(tickets), node), F.lit(tickets))
 
 
-def _quotas(flows: pa.Table, loads: np.ndarray, capacity: float) -> tuple[np.ndarray, bool]:
+def _quotas(flows: pa.Table, loads: np.ndarray, quota: _Quota) -> tuple[np.ndarray, bool]:
     """The least priority that each shard admits, and whether anything is admitted. The moves are applied to ``loads``.
 
-    All wishes are granted at first, so that opposite moves make room for each other. A shard that overflows then turns
-    away its lowest priority, until none overflows.
+    All wishes are granted at first, so that opposite moves make room for each other. The fullest shard then turns away
+    its lowest priority, until none overflows and the unlinked documents can still fill up the light ones.
     """
+
+    def shortfall() -> float:
+        return np.maximum(quota.least - loads, 0).sum()
+
+    allowed_shortfall = max(shortfall(), quota.unlinked)
     origin, target, priority, size = (flows[name].to_numpy() for name in ("shard", "target", "priority", "size"))
-    limits, least = np.maximum(loads, capacity), np.zeros(loads.size, np.int64)
+    limits, least = np.maximum(loads, quota.most), np.zeros(loads.size, np.int64)
     np.add.at(loads, target, size)
     np.subtract.at(loads, origin, size)
     order = np.lexsort((priority, target))
     admitted = np.split(order, np.searchsorted(target[order], np.arange(1, loads.size)))
-    while (loads > limits).any():
-        shard = (loads - limits).argmax()
+    while (loads > limits).any() or shortfall() > allowed_shortfall:
+        shard = np.where([wishes.size > 0 for wishes in admitted], loads - limits, -np.inf).argmax()
         least[shard] = priority[admitted[shard][0]] + 1
         refused, admitted[shard] = np.split(admitted[shard], [np.searchsorted(priority[admitted[shard]], least[shard])])
         loads[shard] -= size[refused].sum()
