@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import smallest_reachable, with_clashing_columns
+from tests.llm.corpus import sample_rows, smallest_reachable, with_clashing_columns
 from tripstats.llm import embedding_dedup
 from tripstats.llm.embedding_dedup import MultiIndex, embedding_groups, nearest_cells
+from tripstats.llm.jobs import embedding_duplicates
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -85,6 +86,21 @@ def test_several_crowds_in_one_cell_are_counted_exactly_without_comparing_their_
     assert left_over[0] <= 15
 
 
+def test_the_job_finds_the_links_of_brute_force_among_vectors_of_two_lengths(spark, frame, sample_dir, tmp_path):
+    # Each sample vector, and its first half as well, gets two made-up neighbours at about the linking angle.
+    rng, rows, due = np.random.default_rng(4), [], []
+    sample = sample_rows(sample_dir, "embeddings") * 3
+    originals, labels = np.array([row["embedding"] for row in sample]), np.array([row["label"] for row in sample])
+    for length in (originals.shape[1], originals.shape[1] // 2):
+        points = unit(unit(originals[:, :length]) + 0.27 * unit(rng.standard_normal((len(sample), length))))
+        due += list(((points @ points.T >= 0.93) & (labels[:, None] == labels)).sum(axis=1) - 1)
+        rows += [(n, list(point), int(label)) for n, (point, label) in enumerate(zip(points, labels), len(rows))]
+    frame(rows, VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = [row.n_links for row in sorted(embedding_duplicates(spark, str(tmp_path)).collect())]
+    assert all(links <= most for links, most in zip(found, due, strict=True))
+    assert sum(found) >= 0.95 * sum(due) > len(rows) / 2
+
+
 def test_odd_vectors_get_defined_results(frame):
     cases = [
         ((1, [1.0, 0.0], 0), (4, 1, True)),

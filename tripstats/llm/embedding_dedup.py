@@ -4,12 +4,16 @@ Each half of a unit vector has its own codebook, and a pair of codewords is a ce
 It visits further cells in order of distance, up to a margin that is calibrated for the target recall, and is compared
 exactly with the vectors that live there. Of two cells only the lower visits the higher, so a pair is counted once.
 
+Small cells need many visits, and every visit across machines is a copy of the vector. So the index has two levels. The
+shuffle goes by cells that fill half a task, and each task indexes its own vectors again, in small cells.
+
 A crowd of near copies would fill one cell with a quadratic number of pairs. Vectors within half the linking angle of
 the crowd's centre are all linked to each other, so those links are counted without being computed. A cell's large
 crowds are taken out in this way one after the other, and what is left of it is compared.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,21 +22,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstats.llm.arrays import merge_sets
+from tripstats.llm.arrays import merge_sets, mix
 from tripstats.llm.components import label_groups
 from tripstats.llm.forests import spanning_links
 from tripstats.operators.columns import FINGERPRINT, with_fingerprint
 from tripstats.operators.joins import join_lookup
 from tripstats.storage.workspace import Scratch, materialize
 
-_CELL_SIZE = 256
+# A tile's residents have at most this many components in all.
+_TILE_COMPONENTS = 2**21
+_SMALL_CELL = 256
 _FEWEST_CODEWORDS = 3
 _SAMPLE_PER_CODEWORD = 8
 _LLOYD_STEPS = 10
 _CALIBRATION_PAIRS = 4096
 _ROWS_AT_ONCE = 1024
 # A tile holds this many times more visitors than residents.
-_VISITORS_PER_RESIDENT = 8
+_VISITORS_PER_RESIDENT = 4
 _CROWD_SAMPLE = 128
 # A cell is searched for another crowd only after a core of this size against the rest, so it shrinks with every pass.
 _LEAST_CORE_SHARE = 1 / 8
@@ -49,26 +55,34 @@ class MultiIndex(NamedTuple):
     margin: float
 
 
+class _Wanted(NamedTuple):
+    """The least cosine of a link, and the share of the pairs with just that cosine that one index must find."""
+
+    threshold: float
+    recall: float
+
+
 def embedding_groups(
     vectors: DataFrame,
     threshold: float = 0.93,
     within: str | None = "label",
     target_recall: float = 0.98,
     sample_size: int = 16_384,
-    tile_size: int = 1024,
+    tile_size: int = 16_384,
 ) -> DataFrame:
     """One row per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors are linked if their cosine, in double precision, is at least ``threshold`` and they are equal in the column
     ``within``. No link is false. A pair right at the threshold is found with probability ``target_recall``, and closer
-    ones more surely. The index is fitted on at most ``sample_size`` distinct vectors, and holds all of them.
+    ones more surely. Each length of vector has its own index, which is fitted on at most ``sample_size`` distinct
+    vectors and holds all of them. Its codewords, an eighth as many at most, are broadcast.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite component, or has a null in
-    ``within``. Vectors of different lengths don't link; those of another than the commonest length share one cell.
-    Repeated rows link with each other. A row with a null id links others, but names no group and is never ``kept``.
+    ``within``. Vectors of different lengths don't link. Repeated rows link with each other. A row with a null id
+    links others, but names no group and is never ``kept``.
 
     Equal vectors are merged before the search. What has to be compared in a cell is cut into tiles of about
-    ``tile_size`` residents, which return counts and a spanning forest instead of pairs.
+    ``tile_size`` residents and at most 16 MB of them, which return counts and a spanning forest instead of pairs.
     """
     if not (0 < threshold <= 1 and 0 < target_recall <= 1):
         raise ValueError("threshold and target_recall must be above 0 and at most 1")
@@ -79,8 +93,11 @@ def embedding_groups(
         distinct = with_fingerprint(distinct, ["label", "embedding"]).withColumn("length", F.size("embedding"))
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        visits = _visits(nodes, _fit_index(nodes, threshold, target_recall, sample_size))
-        found = materialize(_search(visits, threshold, tile_size))
+        # A pair has to be found at both levels.
+        wanted = _Wanted(threshold, math.sqrt(target_recall))
+        residents = F.least(F.lit(tile_size), F.ceil(_TILE_COMPONENTS / F.col("length")))
+        visits = _visits(nodes, _fit_indexes(nodes, wanted, residents / 2, sample_size))
+        found = materialize(_search(visits, wanted, residents))
 
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.select("node", "copies", "first_id", *FINGERPRINT).join(degrees, "node", "left")
@@ -133,8 +150,8 @@ def _unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     points = column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme components finite.
-    points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
+    np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1], out=points)
+    return np.divide(points, np.linalg.norm(points, axis=1, keepdims=True), out=points)
 
 
 def _distances(points: np.ndarray, codewords: np.ndarray) -> np.ndarray:
@@ -158,18 +175,34 @@ def _codebook(points: np.ndarray, size: int) -> np.ndarray:
     return codewords
 
 
-def _fit_index(nodes: DataFrame, threshold: float, target_recall: float, sample_size: int) -> MultiIndex:
-    by_length = nodes.groupBy("length", "label").count().groupBy("length")
-    by_length = by_length.agg(F.sum("count").alias("vectors"), F.max("count").alias("largest_label"))
-    common = by_length.orderBy(F.desc("vectors"), "length").first()
-    if common is None:
-        return MultiIndex(np.zeros((1, 0)), np.zeros((1, 0)), 0.0)
-    sample = nodes.filter(F.col("length") == common.length).orderBy(*FINGERPRINT).limit(sample_size)
-    points = _without_near_copies(_unit_rows(sample.select("embedding").toArrow()["embedding"]), threshold)
-    size = min(math.ceil(math.sqrt(common.largest_label / _CELL_SIZE)), len(points) // _SAMPLE_PER_CODEWORD)
-    halves = (_codebook(half, max(size, _FEWEST_CODEWORDS)) for half in np.hsplit(points, [common.length // 2]))
-    index = MultiIndex(*halves, 0.0)
-    return index._replace(margin=_margin(index, points, threshold, target_recall))
+def _homes(index: MultiIndex, half_distances: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    return half_distances[0].argmin(axis=1) * len(index.right) + half_distances[1].argmin(axis=1)
+
+
+def _fit_indexes(nodes: DataFrame, wanted: _Wanted, cell_size: Column, sample_size: int) -> dict[int, tuple]:
+    """The fields of a ``MultiIndex`` for each length of vector. The indexes are fitted in parallel, one per task."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by(FINGERPRINT[1])[:sample_size]
+        size = min(sample["codewords"][0].as_py(), len(sample) // _SAMPLE_PER_CODEWORD)
+        index = _fit_index(_unit_rows(sample["embedding"]), max(size, _FEWEST_CODEWORDS), wanted)
+        codewords = np.hstack([index.left, index.right]).tobytes()
+        return pa.table({"length": sample["length"][:1], "codewords": [codewords], "margin": [index.margin]})
+
+    codewords = F.ceil(F.sqrt(F.max(F.col("count") / cell_size))).alias("codewords")
+    lengths = nodes.groupBy("length", "label").count().groupBy("length").agg(F.sum("count").alias("vectors"), codewords)
+    sample = join_lookup(nodes, lengths, ["length"], spread_by=["node"])
+    sample = sample.filter(F.pmod(FINGERPRINT[0], "vectors") < sample_size).groupBy("length")
+    return {
+        length: (*np.hsplit(np.frombuffer(values).reshape(-1, length), [length // 2]), margin)
+        for length, values, margin in sample.applyInArrow(fit, "length int, codewords binary, margin double").collect()
+    }
+
+
+def _fit_index(sample: np.ndarray, codewords: int, wanted: _Wanted) -> MultiIndex:
+    points = _without_near_copies(sample, wanted.threshold)
+    index = MultiIndex(*(_codebook(half, codewords) for half in np.hsplit(points, [points.shape[1] // 2])), 0.0)
+    return index._replace(margin=_margin(index, points, *wanted)) if len(index.left) > 1 else index
 
 
 def _without_near_copies(points: np.ndarray, threshold: float) -> np.ndarray:
@@ -192,36 +225,34 @@ def _margin(index: MultiIndex, sample: np.ndarray, threshold: float, target_reca
     turn -= (turn * points).sum(axis=1, keepdims=True) * points
     turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-12)
     pair = [_half_distances(index, end) for end in (points, threshold * points + math.sqrt(1 - threshold**2) * turn)]
-    homes = [left.argmin(axis=1) * len(index.right) + right.argmin(axis=1) for left, right in pair]
+    homes = [_homes(index, half_distances) for half_distances in pair]
     row, (i, j) = np.arange(len(points)), np.divmod(np.maximum(*homes), len(index.right))
     detours = [left[row, i] - left.min(axis=1) + right[row, j] - right.min(axis=1) for left, right in pair]
     return float(np.quantile(np.maximum(*detours), target_recall, method="higher")) + 1e-12
 
 
-def _visits(nodes: DataFrame, index: MultiIndex) -> DataFrame:
+def _visits(nodes: DataFrame, indexes: dict[int, tuple]) -> DataFrame:
     """Each vector once for its own cell, where it is a ``resident``, and once for each higher cell in its margin."""
-    shared = nodes.sparkSession.sparkContext.broadcast(tuple(index))
+    shared = nodes.sparkSession.sparkContext.broadcast(indexes)
 
     @F.arrow_udf("array<long>")
     def cells_to_visit(vectors: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.list_(pa.int64()))]
-        for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            points = _unit_rows(vectors.slice(start, _ROWS_AT_ONCE))
-            rows, cells = nearest_cells(MultiIndex(*shared.value), points)
-            upward = cells >= cells[np.searchsorted(rows, rows)]
-            offsets = np.searchsorted(rows[upward], np.arange(len(points) + 1)).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(offsets, cells[upward]))
-        return pa.concat_arrays(parts)
-
-    indexed = F.col("length") == index.left.shape[1] + index.right.shape[1]
+        lengths, parts = vectors.value_lengths().to_numpy(), []
+        for length in np.unique(lengths):
+            for block in _blocks(np.flatnonzero(lengths == length), _ROWS_AT_ONCE):
+                rows, cells = nearest_cells(MultiIndex(*shared.value[length]), _unit_rows(vectors.take(block)))
+                upward = cells >= cells[np.searchsorted(rows, rows)]
+                offsets = np.searchsorted(rows[upward], np.arange(block.size + 1))
+                parts.append(pa.ListArray.from_arrays(offsets, cells[upward]))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
+
     nodes = nodes.select("node", "copies", "label", "length", "embedding")
-    listed = nodes.filter(indexed).withColumn("cells", cells_to_visit("embedding"))
-    listed = listed.union(nodes.filter(~indexed).withColumn("cells", F.array(F.lit(0).cast("long"))))
+    listed = nodes.withColumn("cells", cells_to_visit("embedding"))
     visits = materialize(listed).select(*nodes.columns, F.posexplode("cells").alias("order", "cell"))
     return visits.withColumn("resident", F.col("order") == 0).drop("order")
 
 
-def _search(visits: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _search(visits: DataFrame, wanted: _Wanted, tile_size: Column) -> DataFrame:
     """Rows of a linked ``node``, a ``root`` that it reaches, and a share of its ``links``."""
 
     def zone(rows: DataFrame, name: str, holds: Column, seeks: Column) -> DataFrame:
@@ -231,7 +262,7 @@ def _search(visits: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     def in_cells(rows: DataFrame, cells: DataFrame, how: str) -> DataFrame:
         return join_lookup(rows, cells, _CELL, how, spread_by=["node"])
 
-    resident, everyone = F.col("resident"), F.lit(True)
+    resident, everyone, threshold = F.col("resident"), F.lit(True), wanted.threshold
     # A crowd's core is a clique, and can only link to the rim around it.
     core = F.col("angle") < math.acos(threshold) / 2 - _ANGLE_SAFETY
     zones, cliques = [], []
@@ -247,14 +278,14 @@ def _search(visits: DataFrame, threshold: float, tile_size: int) -> DataFrame:
         cliques.append(_clique_links(crowds.filter(core)))
         visits, crowded = crowds.filter(~core).drop("angle"), _still_crowded(crowds, core, tile_size)
     zones.append(zone(visits, "open", resident, everyone))
-    return reduce(DataFrame.union, cliques, _compare(reduce(DataFrame.union, zones), threshold, tile_size))
+    return reduce(DataFrame.union, cliques, _compare(reduce(DataFrame.union, zones), wanted, tile_size))
 
 
-def _still_crowded(crowds: DataFrame, core: Column, tile_size: int) -> DataFrame:
+def _still_crowded(crowds: DataFrame, core: Column, tile_size: Column) -> DataFrame:
     """The cells worth searching for a further crowd, with the ``count`` of their residents outside the last core."""
     cells = crowds.filter("resident").groupBy(*_CELL)
     cells = cells.agg(F.count_if(core).alias("in_core"), F.count_if(~core).alias("count"))
-    paid_off = F.col("in_core") > F.greatest(F.lit(tile_size), F.col("count") * _LEAST_CORE_SHARE)
+    paid_off = F.col("in_core") > F.greatest(tile_size, F.col("count") * _LEAST_CORE_SHARE)
     return materialize(cells.filter(paid_off & (F.col("count") > tile_size)).drop("in_core"))
 
 
@@ -292,7 +323,7 @@ def _clique_links(cores: DataFrame) -> DataFrame:
     return join_lookup(members, totals.dropna(subset="root"), _CELL, "inner").select("node", "root", links)
 
 
-def _compare(rows: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _compare(rows: DataFrame, wanted: _Wanted, tile_size: Column) -> DataFrame:
     """Compare each vector that ``seeks`` with each that ``holds`` in its zone of a cell.
 
     A large zone is a grid of tiles, in which a vector is ``held`` along one row and ``asks`` down one column.
@@ -311,22 +342,43 @@ def _compare(rows: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     held = holds & F.col("tile").between(row * width, row * width + width - 1)
     tiles = tiles.withColumns({"held": held, "asks": seeks & (F.col("tile") % width == column)})
     by_tile = tiles.drop("height", "width", "seeks").groupBy(*zone, "tile")
-    return by_tile.applyInArrow(lambda tile: _verify(tile, threshold), "node long, root long, links long")
+    return by_tile.applyInArrow(lambda tile: _verify(tile, wanted), "node long, root long, links long")
 
 
-def _verify(tile: pa.Table, threshold: float) -> pa.Table:
+def _verify(tile: pa.Table, wanted: _Wanted) -> pa.Table:
     """The tile's linked vectors, each with the rows that it links to there, and one vector of its group."""
     nodes, copies, holds = (tile[name].to_numpy() for name in ("node", "copies", "holds"))
-    held, asking = (np.flatnonzero(tile[name].to_numpy()) for name in ("held", "asks"))
     points = _unit_rows(tile["embedding"])
     roots, links = np.arange(nodes.size), np.zeros(nodes.size, np.int64)
-    for start in range(0, asking.size, _ROWS_AT_ONCE):
-        block = asking[start : start + _ROWS_AT_ONCE]
-        first, second = np.nonzero(points[block] @ points[held].T >= threshold)
-        first, second = block[first], held[second]
-        once = ~holds[first] | (nodes[first] < nodes[second])
+    # An order by content makes the tile's index, and which vector of a pair asks, the same in every run.
+    order = np.lexsort((nodes, mix(mix(points.view(np.uint64)).sum(axis=1))))
+    held, asking = (order[tile[name].to_numpy()[order]] for name in ("held", "asks"))
+    ranks = np.argsort(order)
+    for first, second in _close_pairs(points, asking, held, wanted):
+        once = ~holds[first] | (ranks[first] < ranks[second])
         first, second = first[once], second[once]
         np.add.at(links, first, copies[second])
         np.add.at(links, second, copies[first])
         merge_sets(roots, first, second)
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+
+
+def _close_pairs(
+    points: np.ndarray, asking: np.ndarray, held: np.ndarray, wanted: _Wanted
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked pairs of an asking and a held row, found through an index of small cells over the held ones."""
+    if not (asking.size and held.size):
+        return
+    index = _fit_index(points[held[:_ROWS_AT_ONCE]], math.ceil(math.sqrt(held.size / _SMALL_CELL)), wanted)
+    homes = _homes(index, _half_distances(index, points[held]))
+    residents = {cell: held[homes == cell] for cell in np.unique(homes)}
+    for part in _blocks(asking, 16 * _ROWS_AT_ONCE):
+        rows, cells = nearest_cells(index, points[part])
+        for cell, members in residents.items():
+            for visitors in _blocks(part[rows[cells == cell]], _TILE_COMPONENTS // members.size + 1):
+                first, second = np.nonzero(points[visitors] @ points[members].T >= wanted.threshold)
+                yield visitors[first], members[second]
+
+
+def _blocks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
