@@ -57,6 +57,12 @@ def test_votes_equal_those_of_a_full_sort(model):
         assert score == pytest.approx(np.average(labels, weights=cosines**4), abs=1e-8)
 
 
+def test_examples_that_tie_with_the_last_neighbour_all_vote():
+    examples = np.array([[1.0, 0.0], [0.5, 0.75**0.5], [0.5, -(0.75**0.5)], [0.1, 0.99**0.5]])
+    model = quality.QualityModel(np.empty(0), np.empty(0), examples, np.array([0.0, 1.0, 0.0, 1.0]))
+    assert quality._vote(examples[:1], model, 2) == pytest.approx([0.5**4 / (1 + 2 * 0.5**4)])
+
+
 def test_odd_rows_get_defined_scores(documents, model):
     good = prose(100, 80)
     rows = [

@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstats.llm.arrays import mix, run_hashes, split_words, text_slices
+from tripstats.llm.arrays import binary_parts, mix, run_hashes, split_words, text_slices
 from tripstats.llm.frames import restore, set_aside
 from tripstats.operators.columns import with_costly_column
-from tripstats.storage.workspace import Scratch, materialize
 
 _WORD_TERMS, _SHAPE_TERMS, _PAIR_TERMS, _REPEAT_TERMS = 256, 480, 256, 32
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _PAIR_TERMS + _REPEAT_TERMS
@@ -38,9 +37,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    That bounds what is collected (4 kB an example) and what is broadcast (8 bytes an example and dimension).
-    ``labels`` has ``doc_id`` and a label from 0 to 1. Other labels, null ids and texts without words are ignored, and
-    several labels of one document are averaged.
+    That bounds what the one fitting task reads (4 kB an example), and the model that is collected and broadcast (8
+    bytes an example and dimension). ``labels`` has ``doc_id`` and a label from 0 to 1. Other labels, null ids and texts
+    without words are ignored, and several labels of one document are averaged.
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).filter(F.col("label").between(0, 1))
     known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -52,14 +51,22 @@ def fit_quality_model(
         rows = (row.tobytes() for _, part in text_slices(texts) for row in _term_frequencies(part))
         return pa.array(rows, pa.binary())
 
-    with Scratch():
-        chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(*order).limit(max_examples)), "doc_id")
-        chosen = materialize(chosen.select("doc_id", "label", frequencies(F.col("text").cast("binary")).alias("terms")))
-        sample = chosen.orderBy(*order, "terms").limit(max_examples).toArrow()
-    rows = [np.frombuffer(terms.as_buffer(), np.float32) for terms in sample["terms"]]
-    worded = np.flatnonzero([row.any() for row in rows])
-    terms = np.array([rows[place] for place in worded], np.float32).reshape(-1, _TERMS)
-    return _fit(terms, sample["label"].to_numpy()[worded], dimensions)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, labels = [np.empty((0, _TERMS), np.float32)], [np.empty(0)]
+        for batch in batches:
+            terms = binary_parts(batch["terms"])[0].view(np.float32).reshape(-1, _TERMS)
+            blocks.append(terms[terms.any(axis=1)])
+            labels.append(batch["label"].to_numpy()[terms.any(axis=1)])
+        for part in _fit(blocks, np.concatenate(labels), dimensions):
+            yield pa.record_batch({"shape": [part.shape], "values": [part.tobytes()]})
+
+    chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(*order).limit(max_examples)), "doc_id")
+    chosen = chosen.select("doc_id", "label", frequencies(F.col("text").cast("binary")).alias("terms"))
+    sample = chosen.orderBy(*order, "terms").limit(max_examples).coalesce(1)
+    parts = sample.mapInArrow(fit, "shape array<long>, values binary").collect()
+    if not parts:
+        return _fit([np.empty((0, _TERMS))], np.empty(0), dimensions)
+    return QualityModel(*(np.frombuffer(values).reshape(shape) for shape, values in parts))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, threshold: float = 0.3) -> DataFrame:
@@ -124,11 +131,10 @@ def _term_frequencies(texts: list[bytes]) -> np.ndarray:
     return np.sqrt(np.hstack(counts) / np.maximum(word_counts, 1)).astype(np.float32)
 
 
-def _fit(terms: np.ndarray, labels: np.ndarray, dimensions: int) -> QualityModel:
-    count = max(len(terms), 1)
-    idf = 1 + np.log((1 + count) / (1 + np.count_nonzero(terms, axis=0)))
-    mean = terms.sum(axis=0, dtype=np.float64) / count
-    blocks = np.array_split(terms, count // _TERMS + 1)
+def _fit(blocks: list[np.ndarray], labels: np.ndarray, dimensions: int) -> QualityModel:
+    count = max(labels.size, 1)
+    idf = 1 + np.log((1 + count) / (1 + sum(np.count_nonzero(block, axis=0) for block in blocks)))
+    mean = sum(block.sum(axis=0, dtype=np.float64) for block in blocks) / count
     scatter = sum(weighted.T @ weighted for weighted in ((block - mean) * idf for block in blocks))
     variances, axes = np.linalg.eigh(scatter)
     projection = idf[:, None] * axes[:, variances > 1e-9][:, -dimensions:]
