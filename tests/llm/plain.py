@@ -54,7 +54,7 @@ def _alike(passage, holders, shingles_of):
     ours, width, found = set(passage), len(passage), set()
     rarest = sorted(ours, key=lambda shingle: len(holders.get(shingle, ())))[: len(ours) // 5 + 1]
     places = (holder for shingle in rarest for holder in holders.get(shingle, ()))
-    for key, start in {(key, start) for key, at in places for start in range(max(at - width + 1, 0), at + 1)}:
+    for key, start in ((key, start) for key, at in places for start in range(max(at - width + 1, 0), at + 1)):
         theirs = shingles_of[key][start : start + width]
         if len(theirs) == width and len(ours.intersection(theirs)) >= 0.8 * len(ours.union(theirs)):
             found.update(theirs)

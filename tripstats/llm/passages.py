@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.llm.arrays import binary_parts, binary_rows, ranges, split_words, text_slices, whole_groups
-from tripstats.llm.compact_windows import Settings, Windows, shingles_of, text_windows, word_codes
+from tripstats.llm.compact_windows import Settings, Windows, text_windows, word_codes
 from tripstats.llm.frames import in_session, join_per_document, restore, session_with, set_aside, without_spans
 from tripstats.llm.passage_matching import contexts_of, has_enough, widen_matches
 from tripstats.operators.columns import with_costly_column
