@@ -29,7 +29,7 @@ def read_csv(
     texts = {name.strip(" "): field_value(f"_{index}") for index, name in enumerate(fields.columns)}
     fields = fields.toDF(*(f"_{index}" for index in range(len(fields.columns))))
     if schema is None:
-        types = map(choose_type, fields.agg(*map(fit_counts, texts.values())).first())
+        types = fields.agg(*(choose_type(fit_counts(text)) for text in texts.values())).first()
         return fields.select(*(as_inferred_type(texts[name], kind).alias(name) for name, kind in zip(texts, types)))
     if missing := [name for name in schema.names if name not in texts]:
         raise ValueError(f"the header in {path} lacks {', '.join(missing)}")
