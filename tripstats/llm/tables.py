@@ -12,5 +12,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     * ``labels``: doc_id, quality (0 or 1), for some of the documents
     * ``embeddings``: vec_id, embedding, label
     * ``pages``: page_id, url, html
+    * ``conversations``: conv_id, turn, role, text
     """
     return spark.read.parquet(table_path(data_dir, name))
