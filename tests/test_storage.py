@@ -59,6 +59,45 @@ def test_an_upsert_writes_only_its_winners_and_compacts_now_and_then(spark, tmp_
     assert upsert(0, 1, 7) == [1001]
 
 
+def test_small_upserts_are_merged_without_the_large_table_until_they_outgrow_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripstats.storage.table.WRITES_BEFORE_COMPACTION", 3)
+    table = StoredTable(spark, str(tmp_path))
+
+    def upsert(first, stop, turn):
+        upsert_latest(table, spark.range(first, stop).withColumn("turn", F.lit(turn)), ["id"], ["turn"])
+        return [spark.read.parquet(f"{tmp_path}/{write}").count() for write in table.live_writes()]
+
+    assert upsert(0, 50_000, 1) == [50_000]
+    assert [upsert(0, 3, 2), upsert(1, 4, 3), upsert(3, 5, 4)] == [[50_000, 3], [50_000, 4], [50_000, 5]]
+    turns = StoredTable(spark, table.path).read().groupBy("turn").count()
+    assert dict(turns.collect()) == {1: 49_995, 2: 1, 3: 2, 4: 2}
+    obsolete = {Path(path).name.partition(".")[0] for path in table.superseded()}
+    assert obsolete == {"000002", "000003", "000002-000004", "000005"}
+    assert upsert(40_000, 120_000, 5) == [120_000]
+
+
+def test_a_merge_that_stops_or_finishes_neither_loses_nor_doubles_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for rows in (spark.range(10, 50_000), spark.range(2), spark.range(1, 3)):
+        table.append(rows)
+    with stop_while_writing(table.path):
+        table.merge_latest_writes()
+    assert ids(table.appended_since(1)) == ids(table.read().filter("id < 10")) == [0, 1, 1, 2]
+    table.merge_latest_writes()
+    table.append(spark.range(5, 6))
+    assert (len(table.live_writes()), ids(table.read().filter("id < 10"))) == (3, [0, 1, 1, 2, 5])
+    assert (table.appended_since(2), ids(table.appended_since(4))) == (None, [5])
+
+
+def test_a_merge_does_not_bring_back_replaced_partitions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), partition_by=F.expr("string(id % 2)"))
+    table.replace(spark.range(50_000))
+    table.replace_partitions(spark.range(1, 2))
+    table.append(spark.range(3, 4))
+    StoredTable(spark, table.path).merge_latest_writes()
+    assert ids(table.read().filter("id % 2 = 1")) == [1, 3]
+
+
 def test_inserts_compact_only_the_fragmented_partitions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tripstats.storage.table.WRITES_BEFORE_COMPACTION", 3)
     table = StoredTable(spark, str(tmp_path), partition_by=F.expr("string(id % 2)"))

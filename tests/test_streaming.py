@@ -89,3 +89,15 @@ def test_compaction_keeps_the_latest_rows_and_forgets_removed_keys(spark, frame,
         table.update(frame(batches[batch_id], "k string, v int"), batch_id, removed=F.col("v") < 0)
     assert sorted(table.read().collect()) == [("a", 2), ("c", 0)]
     assert table.changes.read().count() == 3
+
+
+def test_compaction_leaves_a_large_table_alone_and_remembers_removals(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "WRITES_BEFORE_COMPACTION", 3)
+    table = sinks.LiveTable(spark, str(tmp_path), ["id"])
+    table.update(spark.range(100_000).withColumn("v", F.lit(0)), 0)
+    (large,) = table.changes.live_writes()
+    for batch_id, batch in enumerate([[(1, 1), (2, -1), (3, -1)], [(1, 2)], [(3, 3)]], 1):
+        table.update(frame(batch, "id long, v int"), batch_id, removed=F.col("v") < 0)
+    oldest, merged = table.changes.live_writes()
+    assert oldest == large and spark.read.parquet(f"{tmp_path}/{merged}").count() == 3
+    assert dict(table.read().filter("id < 5").collect()) == {0: 0, 1: 2, 3: 3, 4: 0}

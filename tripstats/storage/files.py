@@ -21,6 +21,12 @@ def remove_folder(spark: SparkSession, location: str) -> None:
     system.delete(path, True)
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def change_stamp(spark: SparkSession, location: str) -> tuple[int, int, int]:
     """File count, bytes and modification time of a file or folder, to notice that it has changed."""
     system, path = _locate(spark, location)

@@ -8,12 +8,14 @@ exists in ``_finished``::
     riders/000002.append.b41d77c3/part-*.parquet
     riders/_finished/000001.replace.5f0c9a1e
 
+A write named like ``000002-000021.append.9e03d2aa`` is number 21, and takes the place of those from number 2 on.
+
 Nothing is ever deleted, so a running reader keeps its files; ``superseded`` tells a clean-up job what may go. A table
 has one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstats.operators.keys import last_per_key
-from tripstats.storage.files import create_marker, list_names
+from tripstats.storage.files import create_marker, list_names, stored_bytes
 
-# A partition is rewritten in one piece when it consists of this many writes.
+# A table or partition is compacted when it consists of this many writes.
 WRITES_BEFORE_COMPACTION = 20
+# Writes under this size cost a reader about the same, so they count as equally large.
+_LEAST_WRITE_BYTES = 8192
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -71,23 +75,44 @@ class StoredTable:
         self._write(rows, "upsert", f"{'+'.join(keys)}.{'+'.join(order)}")
 
     def compact(self) -> None:
-        """Rewrite the partitions that many writes have fragmented. The rows stay the same."""
+        """Rewrite the partitions that many writes have fragmented, or without any, ``merge_latest_writes``."""
         parts = self._folders_by_partition(self.live_writes())
         fragmented = {name for name, folders in parts.items() if len(folders) >= WRITES_BEFORE_COMPACTION}
         if fragmented and self.partition_by is None:
-            self.replace(self.read())
+            self.merge_latest_writes()
         elif fragmented:
             self.replace_partitions(self.read(fragmented))
 
+    def merge_latest_writes(self, shrink: Callable[[DataFrame, bool], DataFrame] = lambda rows, _: rows) -> None:
+        """Make one write of the latest ones, back to the oldest that is no larger than all after it together.
+
+        A large write is left alone until as much has been written after it. So a row is rewritten a logarithmic number
+        of times, and small batches never pay for the whole table. ``shrink`` may drop rows that no reader needs. It
+        gets the merged rows, and whether they are the whole table.
+        """
+        writes = self.live_writes()
+        sizes = [max(stored_bytes(self.spark, f"{self.path}/{write}"), _LEAST_WRITE_BYTES) for write in writes]
+        merged = next((writes[i:] for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), [])
+        # A patch hides rows of earlier writes, which would show again without it.
+        if merged == writes or any(".patch." in write for write in merged):
+            self.replace(shrink(self.read(), True))
+        elif merged:
+            rule = _upsert_rule(merged)
+            rows = shrink(_upserted(self._read(merged), rule), False)
+            self._write(rows, "upsert" if rule else "append", rule, since=_first_number(merged[0]))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which these rows fall, and leave the others untouched."""
         self._write(rows, "patch")
 
     def live_writes(self) -> list[str]:
         """The finished writes that make up the table, oldest first."""
-        writes = self._finished_writes()
-        last_replace = max((i for i, name in enumerate(writes) if ".replace." in name), default=0)
-        return writes[last_replace:]
+        live: list[str] = []
+        for write in self._finished_writes():
+            while live and _write_number(live[-1]) >= _first_number(write):
+                live.pop()
+            live.append(write)
+        return live
 
     def folders(self) -> list[str]:
         """The folders that hold the table's files."""
@@ -126,15 +151,13 @@ class StoredTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, from all partitions or the named ones. Later writes don't change the result."""
         writes = self.live_writes()
-        rows = self._read(writes, partitions)
-        if upserts := [name for name in writes if ".upsert." in name]:
-            return last_per_key(rows, *(columns.split("+") for columns in _write_label(upserts[-1]).split(".")))
-        return rows
+        return _upserted(self._read(writes, partitions), _upsert_rule(writes))
 
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows that were added after this version; None if the table has also changed in another way."""
         writes = [name for name in self._finished_writes() if _write_number(name) > version]
-        return self._read(writes) if all(".append." in name for name in writes) else None
+        only_added = all(".append." in name and _first_number(name) == _write_number(name) for name in writes)
+        return self._read(writes) if only_added else None
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The names of the partitions in which these rows fall; None if the table isn't partitioned."""
@@ -167,10 +190,11 @@ class StoredTable:
                 folders[partition] = [folder] if ".patch." in write else [*folders.get(partition, []), folder]
         return folders
 
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str = "", since: int | None = None) -> None:
         earlier = self._finished_writes()
         number = max(map(_write_number, earlier), default=0) + 1
-        name = f"{number:06d}.{kind}.{uuid.uuid4().hex[:8]}.{label}".rstrip(".")
+        numbers = f"{since:06d}-{number:06d}" if since else f"{number:06d}"
+        name = f"{numbers}.{kind}.{uuid.uuid4().hex[:8]}.{label}".rstrip(".")
         if self.partition_by is None:
             rows.write.parquet(f"{self.path}/{name}")
         else:
@@ -182,7 +206,22 @@ class StoredTable:
 
 
 def _write_number(name: str) -> int:
-    return int(name.partition(".")[0])
+    return int(name.partition(".")[0].rpartition("-")[2])
+
+
+def _first_number(name: str) -> int:
+    """The number from which on a write takes the place of earlier ones; its own if it only adds to them."""
+    numbers, kind = name.split(".")[:2]
+    return 0 if kind == "replace" else int(numbers.partition("-")[0])
+
+
+def _upsert_rule(writes: Sequence[str]) -> str:
+    """The keys and order that the last upsert among these writes has as its label, or the empty string."""
+    return next((_write_label(name) for name in reversed(writes) if ".upsert." in name), "")
+
+
+def _upserted(rows: DataFrame, rule: str) -> DataFrame:
+    return last_per_key(rows, *(columns.split("+") for columns in rule.split("."))) if rule else rows
 
 
 def _write_label(name: str) -> str:

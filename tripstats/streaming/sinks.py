@@ -14,8 +14,8 @@ from tripstats.storage.table import WRITES_BEFORE_COMPACTION, StoredTable
 class LiveTable:
     """A stored table of the latest row per key, fed by the changed rows of a streaming aggregation.
 
-    A micro-batch appends only its changes, tagged with its number, so its cost doesn't grow with the table. Spark
-    replays a batch with the same number and the same rows, which therefore changes nothing.
+    A micro-batch appends only its changes, tagged with its number, and those are merged with the older rows only once
+    they are as large. Spark replays a batch with the same number and the same rows, which therefore changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType | None = None):
@@ -28,7 +28,7 @@ class LiveTable:
         marks = {"_batch": F.lit(batch_id).cast("long"), "_removed": F.lit(False) if removed is None else removed}
         self.changes.append(rows.withColumns(marks))
         if len(self.changes.live_writes()) >= WRITES_BEFORE_COMPACTION:
-            self.changes.replace(self._latest(self.changes.read()))
+            self.changes.merge_latest_writes(self._still_needed)
 
     def accumulate(self, rows: DataFrame, batch_id: int, combine: Sequence[Column]) -> None:
         """Fold a batch's one row per key into the stored rows with these aggregates, unless that was done before.
@@ -46,6 +46,10 @@ class LiveTable:
         """The current rows."""
         return self._latest(self.changes.read()).drop("_batch", "_removed")
 
+    def _still_needed(self, changes: DataFrame, whole_table: bool) -> DataFrame:
+        """A removal has to stay for as long as an older write may hold its key."""
+        return self._latest(changes) if whole_table else last_per_key(changes, self.keys, ["_batch"])
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self.keys, ["_batch"]).filter(~F.col("_removed"))
 
