@@ -1,20 +1,26 @@
 """The garbled texts here are made up for the test."""
 
+import base64
 import hashlib
 import json
 import random
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import assert_clashing_columns_kept, prose, sample_rows, tokenizer_file, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 from tripstats.llm.bpe import decode_texts, encode_texts
-from tripstats.llm.bpe_vocabulary import NEVER, compatible, read_vocabulary
+from tripstats.llm.bpe_vocabulary import NEVER, compatible, read_rank_file, read_vocabulary
 from tripstats.llm.jobs import BYTE_TOKENIZER_NAME, TOKENIZER_NAME, token_round_trips
 
+# How a byte-level BPE splits a text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -101,6 +107,37 @@ def test_any_ids_decode_as_in_the_library(frame, vocabulary, library):
     assert [row.text for row in decoded] == [row.expected for row in decoded]
 
 
+def test_a_rank_file_encodes_as_in_its_own_library(documents, sample_dir):
+    path, added = tokenizer_file("byte_bpe_multi_50k.tiktoken"), {"<|end|>": 50_256}
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(text): int(token) for text, token in lines}
+    library = tiktoken.Encoding("multi", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    texts = [doc["text"] for doc in sample_rows(sample_dir, "documents")] + ["", "Привет, 世界! <|end|>مرحبا  🙂"]
+    vocabulary = read_rank_file(path, added)
+    rows = decode_texts(encode_texts(documents(list(enumerate(texts))), vocabulary), vocabulary).collect()
+    assert {row.doc_id: (row.token_ids, row.text) for row in rows} == {
+        doc_id: (packed(library.encode(text, allowed_special="all")), text) for doc_id, text in enumerate(texts)
+    }
+
+
+def test_a_rank_file_gives_the_merges_that_it_was_trained_with(vocabulary):
+    assert np.array_equal(read_rank_file(tokenizer_file("byte_bpe_50k.tiktoken")).merges, vocabulary.merges)
+
+
+def test_a_rank_file_with_a_token_that_no_merge_makes_is_refused(tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc", b"ab"]
+    (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(it), n) for n, it in enumerate(tokens)))
+    with pytest.raises(ValueError, match="token 256"):
+        read_rank_file(str(tmp_path / "ranks"))
+
+
+def test_an_untrusted_text_cannot_spell_an_added_token(documents, vocabulary):
+    library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER_NAME))
+    library.encode_special_tokens = True
+    (row,) = assert_encoded_like(library, documents([(1, "a<|endoftext|> b")]), vocabulary.for_untrusted_text())
+    assert library.token_to_id("<|endoftext|>") not in np.frombuffer(row["token_ids"], "<u4")
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="not a byte-level BPE"):
         read_vocabulary(tokenizer_file(TOKENIZER_NAME))

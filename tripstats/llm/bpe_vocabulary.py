@@ -1,6 +1,9 @@
 """A byte-level BPE tokenizer's file as arrays, and the test of which tokens may stand next to each other."""
 
+import base64
 import json
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,6 +25,10 @@ class Vocabulary(NamedTuple):
     # Two rows: the ascending ``pair_key`` of each merge, and its rank.
     merges: np.ndarray
 
+    def for_untrusted_text(self) -> "Vocabulary":
+        """This vocabulary, but a text that spells an added token gets ordinary ids and so can't forge a boundary."""
+        return self._replace(added={})
+
 
 def read_vocabulary(tokenizer_file: str) -> Vocabulary:
     """Read a file of the ``tokenizers`` library. Its truncation and padding are ignored.
@@ -30,8 +37,35 @@ def read_vocabulary(tokenizer_file: str) -> Vocabulary:
     """
     definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
     _check_kind(definition)
-    ids, alphabet = definition["model"]["vocab"], _byte_alphabet()
-    added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
+    rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in definition["model"]["merges"])
+    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    return _assembled(definition["model"]["vocab"], rules, added)
+
+
+def read_rank_file(rank_file: str, added: Mapping[str, int] | None = None) -> Vocabulary:
+    """Read a file of the ``tiktoken`` library, whose lines hold a token in base 64 and its id.
+
+    It lists no merges, so each token's is found by merging its bytes into the tokens before it. Nor does it list the
+    ``added`` tokens, or how texts are split: it must have been trained on words as a byte-level BPE splits them.
+    """
+    alphabet, lines = _byte_alphabet(), filter(None, map(bytes.split, Path(rank_file).read_bytes().splitlines()))
+    ids = {"".join(alphabet[byte] for byte in base64.b64decode(text)): int(token) for text, token in lines}
+    rules = (_last_merge(text, ids) for text in sorted(ids, key=ids.get) if len(text) > 1)
+    return _assembled(ids, rules, added or {})
+
+
+def _last_merge(text: str, ids: Mapping[str, int]) -> list[str]:
+    parts = list(text)
+    while len(parts) > 2:
+        token, place = min((ids.get(left + right, NEVER), at) for at, (left, right) in enumerate(pairwise(parts)))
+        if token > ids[text]:
+            raise ValueError(f"token {ids[text]} isn't made of two earlier ones")
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts
+
+
+def _assembled(ids: Mapping[str, int], rules: Iterable[Sequence[str]], added_ids: Mapping[str, int]) -> Vocabulary:
+    alphabet, added = _byte_alphabet(), {text.encode(): token for text, token in added_ids.items()}
     if not ids.keys() >= set(alphabet):
         raise ValueError("the vocabulary lacks some single bytes")
     to_bytes = {ord(character): byte for byte, character in enumerate(alphabet)}
@@ -41,8 +75,7 @@ def read_vocabulary(tokenizer_file: str) -> Vocabulary:
 
     ranks, lefts, rights = np.full((3, size), -1)
     known = set(alphabet)
-    for rank, rule in enumerate(definition["model"]["merges"]):
-        left, right = rule.split(" ") if isinstance(rule, str) else rule
+    for rank, (left, right) in enumerate(rules):
         if left not in known or right not in known or left + right in known:
             raise ValueError(f"merge {rank} doesn't make a new token from earlier ones")
         known.add(left + right)
