@@ -11,7 +11,7 @@ from tests.llm.corpus import TURNS, sample_rows, with_clashing_columns
 from tests.llm.plain import plain_trie
 from tests.support.compare import assert_same_rows, rows_of
 from tripstats.llm.jobs import conversation_prefixes
-from tripstats.llm.prefix_trie import prefix_trie, with_ending_digests
+from tripstats.llm.prefix_trie import prefix_trie, with_ending_digests, with_last_turns
 from tripstats.llm.spilling_queue import SpillingQueue
 
 
@@ -78,5 +78,22 @@ def test_tied_turns_go_alike_in_every_conversation_and_sizes_are_the_callers(fra
     assert [node.n_convs for node in nodes] == [2, 2, 2] and nodes[0].saved_tokens == 5
 
 
+def test_the_nodes_with_their_turns_give_every_conversation_back(frame):
+    rng = random.Random(2)
+    said = [("user", "a"), ("bot", "a"), (None, "é🙂"), ("user", None)]
+    rows = [(conv_id, rng.choice([None, 1, 1, 2]), *rng.choice(said)) for conv_id in rng.choices(range(60), k=200)]
+    turns = frame([*rows, (None, 0, "user", "lost")], TURNS)
+    trie = prefix_trie(turns)
+    nodes = {(node.conv_id, node.depth): node for node in with_last_turns(trie.nodes, turns).collect()}
+
+    def path_to(conv_id, depth):
+        node = nodes[conv_id, depth]
+        return (*path_to(node.parent_conv_id, depth - 1), (node.role, node.text)) if depth else ()
+
+    rebuilt = [(end.member_id, *turn) for end in trie.endings.collect() for turn in path_to(end.conv_id, end.depth)]
+    assert sorted(rebuilt) == sorted((conv_id, role or "", text or "") for conv_id, _, role, text in rows)
+    assert len({path_to(*node) for node in nodes}) == trie.nodes.count() < len(rows)
+
+
 def test_no_conversations_give_no_nodes(frame):
     assert nodes_of(prefix_trie(frame([], TURNS))) == []

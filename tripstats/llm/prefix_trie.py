@@ -91,6 +91,19 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, NODE, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """The nodes of the trie of ``turns``, with the ``role`` and ``text`` that each ends with; null for the root.
+
+    With the trie's endings, these rows hold every conversation, and each shared turn only once. A node takes its turn
+    from its smallest member, so the join is one to one however many members it has.
+    """
+    said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *said).dropna(subset="conv_id")
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", *FINGERPRINT)).cast("long")
+    rows = with_fingerprint(rows, ["role", "text"]).select("conv_id", depth.alias("depth"), "role", "text")
+    return nodes.join(rows.hint("merge"), NODE, "left")
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None, size: ColumnOrName) -> DataFrame:
     """One row for each conversation and depth, with a fingerprint of its turns so far."""
     member = F.col("conv_id").cast("long").alias("member_id")
