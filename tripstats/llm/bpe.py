@@ -37,6 +37,8 @@ _UNSEEN, _LETTER, _NUMBER, _MARK, _BLANK = range(5)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # A proposal starts afresh after this many bytes, so one huge word doesn't set the number of vector steps.
 _PROPOSAL_BYTES = 256
+# Failing words up to this size are merged together. That is quadratic in the size, so longer ones go through a heap.
+_SHORT_WORD_BYTES = 128
 _BYTES_AT_ONCE = 2**22
 
 
@@ -90,6 +92,7 @@ class _Encoder:
         self.added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         made = zip(vocabulary.ranks.tolist(), vocabulary.lefts.tolist(), vocabulary.rights.tolist())
         self.rules = {(left, right): (rank, token) for token, (rank, left, right) in enumerate(made) if rank >= 0}
+        self.made_by_rank = np.argsort(vocabulary.ranks)[np.count_nonzero(vocabulary.ranks < 0) :]
 
         children, token_at = {}, {}
         for token in reachable_tokens(vocabulary):
@@ -150,16 +153,19 @@ class _Encoder:
         token_from = self._longest_matches(data, offsets)
         places = np.flatnonzero(token_from >= 0)
         tokens, owners = token_from[places], np.searchsorted(offsets, places, "right") - 1
-        proposed = pa.ListArray.from_arrays(np.searchsorted(places, offsets), tokens.astype(np.uint32))
-
         pairs = np.flatnonzero(owners[1:] == owners[:-1])
         verdicts = compatible(self.vocabulary, tokens[pairs], tokens[pairs + 1], np.full(pairs.size, NEVER))
-        is_added = pc.is_in(words, pa.array(list(self.vocabulary.added), pa.binary()))
-        failed = np.union1d(owners[pairs[~verdicts]], np.flatnonzero(is_added))
-        exact = pa.array([list(self._merged(word)) for word in words.take(failed).to_pylist()], proposed.type)
-        choice = np.arange(len(words))
-        choice[failed] = len(words) + np.arange(failed.size)
-        return pa.concat_arrays([proposed, exact]).take(choice)
+        failed, lengths = np.unique(owners[pairs[~verdicts]]), np.diff(offsets)
+
+        short, long = failed[lengths[failed] <= _SHORT_WORD_BYTES], failed[lengths[failed] > _SHORT_WORD_BYTES]
+        places = ranges(offsets[short], lengths[short])
+        token_from[places] = self._merged_together(data[places], lengths[short])
+        is_added = pc.is_in(words, pa.array(list(self.vocabulary.added), pa.binary())).to_numpy(zero_copy_only=False)
+        for word in np.union1d(long, np.flatnonzero(is_added)):
+            ids = list(self._merged(words[word].as_py()))
+            token_from[offsets[word] : offsets[word + 1]] = ids + [-1] * (lengths[word] - len(ids))
+        places = np.flatnonzero(token_from >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(places, offsets), token_from[places].astype(np.uint32))
 
     def _longest_matches(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The proposed token that starts at each byte, or -1. All words walk down the trie together."""
@@ -177,6 +183,29 @@ class _Encoder:
             starts, ends = matched[matched < ends], ends[matched < ends]
         return token_from
 
+    def _merged_together(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The exact token that starts at each byte of these words, or -1. In each step, every word makes one merge."""
+        token_from, places, no_rule = self.vocabulary.byte_ids[data], np.arange(data.size), self.made_by_rank.size
+
+        def rank_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return np.minimum(look_up(self.vocabulary.merges, pair_key(token_from[left], token_from[right])), no_rule)
+
+        ranks = rank_of(places, np.roll(places, -1))
+        ranks[np.cumsum(lengths) - 1] = no_rule
+        while lengths.size:
+            starts = np.cumsum(lengths) - lengths
+            earliest, at = np.divmod(np.minimum.reduceat(pair_key(ranks, np.arange(ranks.size)), starts), 2**32)
+            merging = earliest < no_rule
+            stays = np.repeat(merging, lengths)
+            earliest, at, starts, lengths = (values[merging] for values in (earliest, at, starts, lengths))
+            token_from[places[at]], token_from[places[at + 1]] = self.made_by_rank[earliest], -1
+            ranks[at], stays[at + 1] = no_rule, False
+            preceded, followed = at[at > starts], at[at + 2 < starts + lengths]
+            ranks[preceded - 1] = rank_of(places[preceded - 1], places[preceded])
+            ranks[followed] = rank_of(places[followed], places[followed + 2])
+            places, ranks, lengths = places[stays], ranks[stays], lengths - 1
+        return token_from
+
     def _merged(self, word: bytes) -> Iterator[int]:
         """A word's tokens by the definition: apply the earliest rule at its leftmost place, until none applies."""
         if word in self.vocabulary.added:
