@@ -8,6 +8,7 @@ import pytest
 from tests.support.tables import csv_line, file_lines, registration, station, trip, write_tables
 from tests.support.textbook import grouped, quantile
 from tripstats.catalog import JOBS
+from tripstats.operators.density import continuous_density
 
 
 @pytest.fixture
@@ -55,6 +56,19 @@ def test_curves_of_awkward_samples(run, seconds):
     assert_sums_of_kernels(run("duration_density_by_gender", trips=trips), minutes)
 
 
+def test_curves_of_values_that_all_differ(frame):
+    rng = np.random.default_rng(0)
+    speeds = {"F": rng.lognormal(2, 0.5, 3000).tolist(), "M": [5.0] * 9 + [1.0, 60.0], "N": [7.0] * 2}
+    far = (1e5 + rng.standard_normal(50)).tolist()
+    rows = [(gender, kmh) for gender, values in (speeds | {None: far}).items() for kmh in values]
+    rides = frame([*rows, ("F", None), ("F", np.nan), ("M", np.inf), ("X", -np.inf)], "gender string, kmh double")
+    curves = continuous_density(rides, "kmh", ["gender"])
+    assert_sums_of_kernels(sorted(curves.fillna("unknown").collect()), speeds | {"unknown": far})
+    overall = continuous_density(rides.filter("gender = 'F'"), "kmh").selectExpr("'F'", "*")
+    assert_sums_of_kernels(sorted(overall.collect()), {"F": speeds["F"]})
+    assert continuous_density(rides.limit(0), "kmh").isEmpty()
+
+
 def test_bars_are_right_closed_keep_their_gaps_and_have_area_one(run):
     # 90 and 270 seconds are the edges of the bin around three minutes, and the first bin holds its lower edge too.
     trips = [*timed_trips(F=[90, 270, 271, 720], M=[600], N=[600]), trip(99, duration_text=None)]

@@ -3,12 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.numerics.smoothing import BANDWIDTH_FACTOR, NORMAL_IQR
-from tripstats.operators.quantiles import weighted_quantiles, with_group_stats
+from tripstats.operators.joins import attach_summary
+from tripstats.operators.quantiles import exact_quantiles, weighted_quantiles, with_group_stats
 from tripstats.session import task_count
+from tripstats.storage.workspace import materialize
 
 CURVE_POINTS = 512
 # Beyond this many bandwidths a kernel is under 1e-31 of its peak, and is not evaluated.
@@ -20,14 +22,39 @@ def kernel_density(frequencies: DataFrame, value: str, by: Sequence[str] = (), p
 
     The ``bandwidth`` follows Silverman's rule of thumb. Each row of the frequency table adds its kernel to the grid
     points near it, so the work depends on the distinct values and not on the number of rows behind them. Groups with
-    a single value have no curve.
+    a single value have no curve. One task finds a group's bandwidth, so its distinct values must be bounded, as the
+    readings of a clock are; otherwise use ``continuous_density``.
     """
     rows = _with_bandwidth(frequencies.select(*by, F.col(value).cast("double").alias("_value"), "weight"), by)
-    centre, least, bandwidth, step = map(F.col, ("_value", "_least", "bandwidth", "_step"))
-    rows = rows.withColumn("_step", (F.col("_greatest") - least) / (points - 1)).filter(step > 0)
     # The windows leave each group in one task, and the kernels are most of the work.
-    rows = rows.repartition(task_count(rows.sparkSession), "_value")
+    return _summed_kernels(rows.repartition(task_count(rows.sparkSession), "_value"), by, points)
+
+
+def continuous_density(df: DataFrame, value: str, by: Sequence[str] = (), points: int = CURVE_POINTS) -> DataFrame:
+    """The curves of ``kernel_density`` from plain rows whose values may all differ, such as speeds.
+
+    They are just as exact, but no task holds a large group: its quartiles come from a bucket search, and every task
+    adds up its own values' kernels before the shuffle. Null, NaN and infinite values are left out.
+    """
+    values = df.select(*by, F.col(value).cast("double").alias("_value")).filter(F.abs("_value") < math.inf)
+    frequencies = materialize(values.groupBy(*by, "_value").agg(F.count("*").alias("weight")))
+    quartiles = exact_quantiles(frequencies, "_value", by=by).select(*by, F.col("quantiles").alias("_quartiles"))
+    rows = attach_summary(frequencies, materialize(quartiles), by, spread_by=["_value"])
+    # The median lies within a deviation of the mean, so squares about it lose no precision to a large offset.
+    offset, weight, n = F.col("_value") - F.col("_quartiles")[1], F.col("weight"), F.sum("weight")
+    squares = F.sum(weight * offset**2) - F.sum(weight * offset) ** 2 / n
+    groups = rows.groupBy(*by).agg(
+        n.alias("_n"),
+        F.min("_value").alias("_least"),
+        F.max("_value").alias("_greatest"),
+        _bandwidth(n, squares, F.first(F.col("_quartiles")[2] - F.col("_quartiles")[0])).alias("bandwidth"),
+    )
+    return _summed_kernels(attach_summary(frequencies, materialize(groups), by, spread_by=["_value"]), by, points)
+
 
+def _summed_kernels(rows: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    centre, least, bandwidth, step = map(F.col, ("_value", "_least", "bandwidth", "_step"))
+    rows = rows.withColumn("_step", (F.col("_greatest") - least) / (points - 1)).filter(step > 0)
     first = F.greatest(F.floor(F.try_divide(centre - least - KERNEL_REACH * bandwidth, step)), F.lit(0))
     last = F.least(F.ceil(F.try_divide(centre - least + KERNEL_REACH * bandwidth, step)), F.lit(points - 1))
     # The least value reaches every point of its group, so that points far from all values appear too.
@@ -57,6 +84,9 @@ def _with_bandwidth(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         _quartiles=weighted_quantiles("_value"),
     )
     rows = with_group_stats(rows, by, _squares=F.sum(weight * (value - F.col("_total") / n) ** 2))
-    deviation, iqr = F.sqrt(F.try_divide("_squares", n - 1)), quartiles[2] - quartiles[0]
-    spread = F.least(deviation, F.when(iqr > 0, iqr / NORMAL_IQR))
-    return rows.withColumn("bandwidth", BANDWIDTH_FACTOR * spread * n**-0.2)
+    return rows.withColumn("bandwidth", _bandwidth(n, F.col("_squares"), quartiles[2] - quartiles[0]))
+
+
+def _bandwidth(n: Column, squares: Column, iqr: Column) -> Column:
+    spread = F.least(F.sqrt(F.try_divide(squares, n - 1)), F.when(iqr > 0, iqr / NORMAL_IQR))
+    return BANDWIDTH_FACTOR * spread * n**-0.2
