@@ -79,3 +79,15 @@ def test_odd_rows_and_very_long_texts(documents):
 
 def test_no_documents_give_no_rows(documents):
     assert collapse_periodic_runs(documents([])).select("runs", "spans").collect() == []
+
+
+def test_runs_nested_several_levels_deep_equal_brute_force(documents):
+    rng, texts = random.Random(0), []
+    for _ in range(300):
+        words = rng.choices("ab", k=rng.randint(1, 4))
+        while len(words) < 150:
+            repeated = words * rng.randint(1, 4) + words[: rng.randint(0, len(words))]
+            words = repeated + rng.choices("abc", k=rng.randint(0, 2))
+        texts.append(words)
+    rows = collapse_periodic_runs(documents(list(enumerate(map(" ".join, texts))))).orderBy("doc_id").collect()
+    assert [row.runs for row in rows] == [plain_runs(words) for words in texts]
