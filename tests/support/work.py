@@ -3,15 +3,28 @@
 
 def shuffled_rows(df):
     """Run the DataFrame, and count the rows that all of its shuffles write."""
+    return sum(_metric(step, "shuffleRecordsWritten") for step in _executed_steps(df))
+
+
+def scanned_rows(df):
+    """Run the DataFrame, and count the rows that it decodes from files, before any filter of its own."""
+    return sum(_metric(step, "numOutputRows") for step in _executed_steps(df) if step.metrics().contains("numFiles"))
+
+
+def _executed_steps(df):
     df.collect()
-    return _shuffled_below(df._jdf.queryExecution().executedPlan())
+    return _steps_from(df._jdf.queryExecution().executedPlan())
 
 
-def _shuffled_below(node):
+def _steps_from(node):
     if node.nodeName() == "AdaptiveSparkPlan":
-        return _shuffled_below(node.executedPlan())
+        return _steps_from(node.executedPlan())
     if node.nodeName().endswith("QueryStage"):
-        return _shuffled_below(node.plan())
-    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-    below = sum(_shuffled_below(children.apply(place)) for place in range(children.size()))
-    return below + (written.get().value() if written.isDefined() else 0)
+        return _steps_from(node.plan())
+    children = node.children()
+    return [node, *(step for place in range(children.size()) for step in _steps_from(children.apply(place)))]
+
+
+def _metric(step, name):
+    metric = step.metrics().get(name)
+    return metric.get().value() if metric.isDefined() else 0

@@ -9,9 +9,10 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import failing_writes
 from tests.support.tables import add_file, answer, registration, response, station, trip, write_tables
-from tests.support.work import shuffled_rows
+from tests.support.work import scanned_rows, shuffled_rows
 from tripstats.catalog import JOBS
 from tripstats.definitions import job_sql
+from tripstats.storage.table import SORTED_PAGE_ROWS
 from tripstats.streaming import sinks
 from tripstats.streaming.jobs import stream_daily_trip_counts
 
@@ -81,6 +82,23 @@ def test_a_small_batch_shuffles_only_its_own_keys_of_a_large_table(spark, frame,
     assert table.read().count() == 100_001
 
 
+def test_a_small_batch_reads_only_its_own_pages_of_a_large_table(spark, frame, tmp_path, monkeypatch):
+    table, files, riders = sinks.LiveTable(spark, str(tmp_path), ["user_id"]), 2, range(0, 1_000_000, 50_000)
+    unordered = (F.col("id") * 7919 % 1_000_000).alias("user_id")
+    table.update(spark.range(1_000_000, numPartitions=files).select(unordered, F.lit(1).cast("long").alias("trips")), 0)
+    update, scanned = table.update, []
+
+    def measure_and_update(rows, batch_id):
+        scanned.append(scanned_rows(rows))
+        update(rows, batch_id)
+
+    monkeypatch.setattr(table, "update", measure_and_update)
+    batch = frame([(rider, 2) for rider in riders], "user_id long, trips long")
+    table.accumulate(batch, 1, [F.sum("trips").alias("trips")])
+    assert len(riders) <= sum(scanned) <= len(riders) * files * SORTED_PAGE_ROWS
+    assert dict(table.read().filter("trips > 1").collect()) == dict.fromkeys(riders, 3)
+
+
 def test_compaction_keeps_the_latest_rows_and_forgets_removed_keys(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "WRITES_BEFORE_COMPACTION", 3)
     table = sinks.LiveTable(spark, str(tmp_path), ["k"])

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstats.session import task_count
 from tripstats.storage.workspace import materialize
@@ -17,6 +18,8 @@ MIN_BYTES_PER_ROW = 10
 LOAD_SLOTS = 65_536
 # A batch's Bloom filter has at most this many 64-bit words. Ten million keys let 1 in 18 other rows through.
 BLOOM_WORDS = 2**20
+# Up to this many keys are named in a scan's filter. More would touch most pages of a file anyway.
+SOUGHT_KEYS = 256
 
 
 def join_lookup(
@@ -135,6 +138,28 @@ def near_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
+def seek_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``near_keys``, but of files that are sorted by the first key, a small batch reads only its own pages.
+
+    That key's values, if they are whole numbers or text and at most ``SOUGHT_KEYS``, become a filter of the scan.
+    """
+    key, key_type = F.col(keys[0]), table.schema[keys[0]].dataType
+    if isinstance(key_type, (T.IntegralType, T.StringType)):
+        values = [row[0] for row in batch.select(key.try_cast(key_type)).distinct().take(SOUGHT_KEYS + 1)]
+        # Text that isn't valid UTF-8 arrives with replacement characters, and would no longer match itself.
+        if len(values) <= SOUGHT_KEYS and not any("\ufffd" in str(value) for value in values):
+            # Parquet holds an IN list against a page only by the list's range, but equalities one by one.
+            table = table.filter(_any_of([key.eqNullSafe(F.lit(value).cast(key_type)) for value in values]))
+    return near_keys(table, batch, keys)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Their disjunction as a balanced tree, since a long chain can overflow the optimiser's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def not_among(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch, one per never-null key, whose key a much larger history doesn't hold.
 

@@ -29,6 +29,8 @@ from tripstats.storage.files import create_marker, list_names, stored_bytes
 WRITES_BEFORE_COMPACTION = 20
 # Writes under this size cost a reader about the same, so they count as equally large.
 _LEAST_WRITE_BYTES = 8192
+# A reader skips Parquet pages by their ranges of values, so in a sorted file a key costs about this many rows.
+SORTED_PAGE_ROWS = 2000
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -51,16 +53,23 @@ def rebuild_table(path: str, rows: DataFrame) -> DataFrame:
 class StoredTable:
     """A table under ``path``, optionally split into folders by the never-null string ``partition_by``.
 
-    Readers need only the path. With a ``schema`` the table reads as empty before its first write.
+    Readers need only the path. With a ``schema`` the table reads as empty before its first write. With ``sort_by``
+    each file is written in that column's order, so that a filter on it reads only the pages that can match.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partition_by: Column | None = None,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these rows the whole table. The label can say what they were computed from."""
@@ -195,15 +204,21 @@ class StoredTable:
         number = max(map(_write_number, earlier), default=0) + 1
         numbers = f"{since:06d}-{number:06d}" if since else f"{number:06d}"
         name = f"{numbers}.{kind}.{uuid.uuid4().hex[:8]}.{label}".rstrip(".")
-        if self.partition_by is None:
-            rows.write.parquet(f"{self.path}/{name}")
-        else:
-            rows.withColumn("part", self.partition_by).write.partitionBy("part").parquet(f"{self.path}/{name}")
+        self._write_files(rows, f"{self.path}/{name}")
         if self._finished_writes() != earlier:
             raise RuntimeError(f"another job wrote to {self.path} in the meantime; run this one again")
         create_marker(self.spark, f"{self.path}/_finished/{name}")
         self.schema = rows.schema
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        parts, options = [], {}
+        if self.partition_by is not None:
+            rows, parts = rows.withColumn("part", self.partition_by), ["part"]
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*parts, self.sort_by)
+            options["parquet.page.row.count.limit"] = SORTED_PAGE_ROWS
+        rows.write.options(**options).parquet(folder, partitionBy=parts or None)
+
 
 def _write_number(name: str) -> int:
     return int(name.partition(".")[0].rpartition("-")[2])

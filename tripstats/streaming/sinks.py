@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstats.operators.joins import near_keys
+from tripstats.operators.joins import seek_keys
 from tripstats.operators.keys import last_per_key
 from tripstats.storage.table import WRITES_BEFORE_COMPACTION, StoredTable
 
@@ -21,7 +21,7 @@ class LiveTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType | None = None):
         bookkeeping = [T.StructField("_batch", T.LongType()), T.StructField("_removed", T.BooleanType())]
         self.keys = keys
-        self.changes = StoredTable(spark, path, schema and T.StructType([*schema, *bookkeeping]))
+        self.changes = StoredTable(spark, path, schema and T.StructType([*schema, *bookkeeping]), sort_by=keys[0])
 
     def update(self, rows: DataFrame, batch_id: int, removed: Column | None = None) -> None:
         """Put these rows in the place of their keys' earlier ones; where ``removed`` is true, remove the key."""
@@ -34,9 +34,10 @@ class LiveTable:
         """Fold a batch's one row per key into the stored rows with these aggregates, unless that was done before.
 
         The stored changes are cut down to the batch's keys in the scan, so the shuffle doesn't grow with the table.
+        Files are sorted by key, so a small batch also reads only one page of each file for each of its keys.
         """
         if self.changes.exists():
-            columns, earlier = rows.columns, self._latest(near_keys(self.changes.read(), rows, self.keys))
+            columns, earlier = rows.columns, self._latest(seek_keys(self.changes.read(), rows, self.keys))
             due = F.bool_or(F.col("_batch").isNull()) & (F.count_if(F.col("_batch") >= batch_id) == 0)
             both = rows.unionByName(earlier, allowMissingColumns=True).groupBy(*self.keys)
             rows = both.agg(due.alias("_due"), *combine).filter("_due").select(*columns)
