@@ -17,6 +17,8 @@ NULL_MARKERS = ("", "NA")
 # A CSV field is quoted with inner quotes doubled, or holds neither quote nor comma. The quantifiers are possessive so
 # that a long field takes linear time and no stack.
 _CSV_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_OPEN_FIELDS = f'(?:(?:{_CSV_FIELD}),)*+"{_QUOTED_TEXT}'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 _EXPONENT_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -41,6 +43,21 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def opens_csv_value(line: ColumnOrName) -> Column:
+    """Whether the line can start a record and end inside a quoted value."""
+    return as_column(line).rlike(rf"\A{_OPEN_FIELDS}\z")
+
+
+def continues_csv_value(line: ColumnOrName) -> Column:
+    """Whether the line can start inside a quoted value and end inside the same or another one."""
+    return as_column(line).rlike(rf'\A{_QUOTED_TEXT}(?:",{_OPEN_FIELDS})?\z')
+
+
+def closes_csv_value(line: ColumnOrName) -> Column:
+    """Whether the line can start inside a quoted value and end the record."""
+    return as_column(line).rlike(rf'\A{_QUOTED_TEXT}"(?:,(?:{_CSV_FIELD}))*+\z')
+
+
 def field_value(field: ColumnOrName) -> Column:
     """A field trimmed of spaces, or null if that leaves a null marker."""
     trimmed = F.trim(field)

@@ -11,7 +11,7 @@ from tripstats.operators.ranking import numbered
 from tripstats.plans.history import REQUIRED_COLUMNS
 from tripstats.sources.csv_lines import PLACE, read_by_position
 from tripstats.sources.holidays import NO_YEAR
-from tripstats.sources.raw_files import read_csv, read_lines, read_yearly_documents
+from tripstats.sources.raw_files import read_csv, read_lines, read_records, read_yearly_documents
 from tripstats.sources.signups import SIGNUP_HEADERS, read_signups
 from tripstats.sources.tables import LOGGED_TRIP, SCHEMAS, read_table, table_path
 from tripstats.storage.files import list_names
@@ -23,7 +23,11 @@ IDS_PER_FILE = 10**11
 
 
 def import_files(
-    spark: SparkSession, raw_dir: str, store_dir: str | None = None, signup_headers: Mapping[str, str] = SIGNUP_HEADERS
+    spark: SparkSession,
+    raw_dir: str,
+    store_dir: str | None = None,
+    signup_headers: Mapping[str, str] = SIGNUP_HEADERS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Turn folders of raw files into a new input folder at ``store_dir``, and count each table's rows.
 
@@ -31,13 +35,15 @@ def import_files(
     header) and ``holidays`` (JSON arrays), both with a year in each file name, and ``route_responses`` (JSON lines).
     An absent folder gives an empty table. All lines are kept in ``trip_csv_lines`` and ``signup_csv_lines``, also
     those that are too broken to become a trip or a registration. Those lines, and the files without a year, are listed
-    with the reason in ``quarantine.parquet``.
+    with the reason in ``quarantine.parquet``. With ``multiline``, the quoted values of trips and sign-ups may hold line
+    breaks, and each such record is kept as one line.
     """
     data_dir = store_dir or new_folder(spark, "input")
     present = list_names(spark, raw_dir)
+    read_delivery = read_records if multiline else read_lines
     readers = {
-        "trip_csv_lines": ("trips", read_lines),
-        "signup_csv_lines": ("signups", read_lines),
+        "trip_csv_lines": ("trips", read_delivery),
+        "signup_csv_lines": ("signups", read_delivery),
         "holiday_feeds": ("holidays", read_yearly_documents),
         "station_fixes": (
             "station_fixes", lambda _, path: read_csv(spark, path, SCHEMAS["station_fixes"], by_position=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripstats.operators.joins import join_lookup
 from tripstats.sources.csv_lines import PLACE, read_by_layout
+from tripstats.sources.csv_records import as_records
 from tripstats.sources.inferred_types import as_inferred_type, choose_type, fit_counts, is_misfit
 from tripstats.sources.raw_files import read_lines
 from tripstats.sources.tables import read_table
@@ -38,13 +39,14 @@ def csv_inferred_ingest(
     csv_dir: str | None = None,
     required_share: float = 0.99,
     writes_at_once: int = 8,
+    multiline: bool = False,
 ) -> DataFrame:
     """Rebuild one typed table for each set of column names among the delivered files, and describe its columns.
 
     A column gets the narrowest type that fits ``required_share`` of all its values. The others are stored as null and
     listed in ``csv_misfits``. Broken lines, and files without a usable header, go to ``csv_quarantine``.
     ``csv_layouts`` names each layout's table. Files come from ``csv_dir``, or else from both tables of lines, named
-    ``<table>/<file>``.
+    ``<table>/<file>``. With ``multiline``, quoted values may hold line breaks.
 
     One row per ``layout`` and ``column_name``, as read back: its type, counts, and range of numbers or times.
     """
@@ -52,7 +54,8 @@ def csv_inferred_ingest(
     inferred_type = choose_type(F.col("fits"), required_share)
     table_name = F.concat(F.lit("csv_"), "layout_id").alias("table_name")
     with Scratch():
-        layouts, lines = read_by_layout(read_lines(spark, csv_dir) if csv_dir else _all_lines(spark, data_dir))
+        delivered = read_lines(spark, csv_dir) if csv_dir else _all_lines(spark, data_dir)
+        layouts, lines = read_by_layout(as_records(delivered) if multiline else delivered)
         rebuild_table(f"{store_dir}/csv_quarantine", lines.broken)
         rows = materialize(lines.accepted.select(*PLACE, "values", table_name), partition_by="table_name")
         cells = rows.select("table_name", *PLACE, F.posexplode("values").alias("index", "raw_value"))

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from tripstats.functions.text import field_value, typed_value, year_in_name
 from tripstats.operators.joins import join_lookup
+from tripstats.sources.csv_records import as_records
 from tripstats.sources.inferred_types import as_inferred_type, choose_type, fit_counts
 from tripstats.storage.files import qualified_uri
 from tripstats.storage.workspace import materialize
@@ -59,6 +60,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_lines``, for CSV files whose quoted values may hold line breaks. Such a record is one row."""
+    return as_records(read_lines(spark, folder))
+
+
 def read_yearly_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each file below a folder: its ``file_name``, the ``feed_year`` in that or null, and its text as ``body``."""
     documents = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
