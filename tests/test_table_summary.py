@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tripstats.operators.summary import summarise_table
+from tripstats.operators.summary import describe_columns, summarise_table
 
 SCHEMA = "a double, b date, c string, d boolean, e int, f array<int>"
 NAMES = ["km.h", "`day`", "_0", "value", "Value", "_0"]
@@ -40,3 +40,16 @@ def test_an_empty_table_keeps_its_columns_and_absent_kinds_have_no_part(frame):
 def test_an_unknown_category_is_refused(frame):
     with pytest.raises(ValueError, match="no column gender"):
         summarise_table(frame([], "a long"), categories=["gender"])
+
+
+def test_every_column_gets_one_row_with_the_figures_of_its_kind(frame):
+    rows = [(1, "b", True, " x", [1]), (2, "a", False, "", None), (6, None, False, None, None)]
+    table = frame(rows, "n int, c string, b boolean, t string, l array<int>").toDF("2", "a.b", "2", "missing", "1")
+    described = describe_columns(table, ["a.b"]).orderBy("column_no").collect()
+    assert [[value for value in row if value is not None] for row in described] == [
+        [1, "2", "int", 0, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0],
+        [2, "a.b", "string", 1, 2, "a", 1],
+        [3, "2", "boolean", 0, 2, "false", 2],
+        [4, "missing", "string", 1, 1, 1, 0, 2],
+        [5, "1", "array<int>", 2],
+    ]

@@ -54,6 +54,7 @@ _ALL = (
     quality.trip_summary_times,
     quality.trip_summary_texts,
     quality.trip_summary_levels,
+    quality.column_summary,
     quality.approx_trip_quartiles,
     quality.trip_consistency_audit,
     usage.daily_trip_counts,
@@ -84,6 +85,7 @@ _ALL = (
     speeds.trip_speeds,
     speeds.rider_mean_speed,
     speeds.speed_by_gender_and_age,
+    speeds.speed_density_by_gender,
     speeds.pending_route_requests,
     speeds.resolve_route_distances,
     slow_trips.route_slow_share_test,

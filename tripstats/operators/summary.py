@@ -1,6 +1,7 @@
 """The summary of a table that nobody has described, such as a freshly loaded one: each column by its own type."""
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,15 @@ from tripstats.operators.profile import (
     summarise_texts,
     summarise_times,
 )
+from tripstats.storage.table import conformed
+
+_FIGURES = (
+    "column_name string, missing bigint, "
+    "min_value double, q1 double, median double, mean double, q3 double, max_value double, "
+    "min_ts timestamp_ntz, q1_ts timestamp_ntz, median_ts timestamp_ntz, "
+    "mean_ts timestamp_ntz, q3_ts timestamp_ntz, max_ts timestamp_ntz, "
+    "empty bigint, padded bigint, min_length int, max_length int, levels bigint, top_level string, top_count bigint"
+)
 
 
 class TableSummary(NamedTuple):
@@ -33,8 +43,7 @@ def summarise_table(df: DataFrame, categories: Collection[str] = ()) -> TableSum
     under ``missing``, which covers all. Names may hold any character, and may repeat. Times with a zone are given in
     that of the session. Each part scans only its own columns, once.
     """
-    if unknown := sorted(set(categories) - set(df.columns)):
-        raise ValueError(f"the table has no column {', '.join(unknown)}")
+    _check_categories(df, categories)
     fields = list(enumerate(df.schema.fields))
     levels = [place for place, field in fields if field.name in categories or field.dataType == T.BooleanType()]
 
@@ -50,6 +59,43 @@ def summarise_table(df: DataFrame, categories: Collection[str] = ()) -> TableSum
     )
 
 
+def describe_columns(df: DataFrame, categories: Collection[str] = ()) -> DataFrame:
+    """``summarise_table`` as one row for each ``column_no``, from 1, with the same fields for every table.
+
+    Figures of another kind than the column's are null. Levels other than null, if there are any, are reduced to their
+    number and the ``top_level`` with its ``top_count``; of equally common ones, the first in code point order.
+    """
+    _check_categories(df, categories)
+    places = [str(place) for place in range(1, len(df.columns) + 1)]
+    summary = summarise_table(df.toDF(*places), [at for at, name in zip(places, df.columns) if name in categories])
+    parts = [summary.missing, summary.numbers, summary.times, summary.texts]
+    if summary.levels is not None:
+        parts.append(_top_levels(summary.levels))
+    figures = T.StructType.fromDDL(_FIGURES)
+    rows = (conformed(part, figures).select(*figures.names) for part in parts if part is not None)
+    place = F.col("column_name").cast("int").alias("column_no")
+    merged = reduce(DataFrame.union, rows).groupBy(place).agg(*(F.max(name).alias(name) for name in figures.names[1:]))
+    return merged.select(
+        "column_no",
+        F.element_at(F.lit(df.columns), F.col("column_no")).alias("column_name"),
+        F.element_at(F.lit([kind for _, kind in df.dtypes]), F.col("column_no")).alias("data_type"),
+        *figures.names[1:],
+    )
+
+
+def _check_categories(df: DataFrame, categories: Collection[str]) -> None:
+    if unknown := sorted(set(categories) - set(df.columns)):
+        raise ValueError(f"the table has no column {', '.join(unknown)}")
+
+
+def _top_levels(levels: DataFrame) -> DataFrame:
+    return levels.dropna(subset="level_name").groupBy("column_name").agg(
+        F.count("*").alias("levels"),
+        F.min_by("level_name", F.struct(-F.col("count"), "level_no")).alias("top_level"),
+        F.max("count").alias("top_count"),
+    )
+
+
 def _at_places(
     df: DataFrame, places: Sequence[int], summarise: Callable[[DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame | None:

@@ -1,5 +1,8 @@
 """What the trip log holds, what it lacks, and where it contradicts itself."""
 
+from collections.abc import Collection, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +12,10 @@ from tripstats.operators import profile
 from tripstats.operators.columns import FINGERPRINT, is_missing, with_fingerprint
 from tripstats.operators.independence import independence_tests
 from tripstats.operators.keys import slice_rows
+from tripstats.operators.summary import describe_columns
 from tripstats.operators.trips import repair_stations, trip_date, trip_ends, with_derived_columns, with_seconds
 from tripstats.plans.inputs import logged_trips, repaired_trips
-from tripstats.sources.tables import LOGGED_COLUMNS, read_table
+from tripstats.sources.tables import LOGGED_COLUMNS, read_table, table_path
 
 NUMBER_COLUMNS = ("user_id", "origin_id", "origin_lon", "origin_lat", "dest_id", "dest_lon", "dest_lat", "minutes")
 TIME_COLUMNS = ("start_ts", "end_ts", "trip_date")
@@ -127,6 +131,25 @@ def trip_summary_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.withColumnRenamed("count", "trip_count")
 
 
+def column_summary(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str] = ("registrations", "route_responses"),
+    categories: Collection[str] = ("sex",),
+) -> DataFrame:
+    """Get to know any Parquet tables of the input folder, by default the two large ones that trips are joined to.
+
+    One row per ``table_name`` and column: its type and ``missing`` values, and by that type the exact range, quartiles
+    and mean, or the lengths of texts. Booleans, and the ``categories`` that a table has, get their commonest level.
+    """
+
+    def described(name: str) -> DataFrame:
+        rows = spark.read.parquet(table_path(data_dir, name))
+        return describe_columns(rows, set(categories) & set(rows.columns)).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, map(described, tables))
+
+
 def approx_trip_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0002) -> DataFrame:
     """Sketch the quartiles of rider id, start, end and minutes, when the exact summaries would take too long.
 

@@ -11,6 +11,7 @@ from tripstats.functions.durations import in_minutes
 from tripstats.functions.routing import request_text
 from tripstats.numerics.geography import great_circle_metres
 from tripstats.operators.binning import with_bands
+from tripstats.operators.density import continuous_density
 from tripstats.operators.resolver import KEYS_PER_WRITE, Resolver, resolve_once
 from tripstats.operators.trips import AGE_BREAKS, COMPARED_GENDERS, COORDINATES, mean_speeds, one_way
 from tripstats.plans.inputs import measured_trips, repaired_trips, rider_ages, road_distances
@@ -66,6 +67,17 @@ def speed_by_gender_and_age(spark: SparkSession, data_dir: str, distances_dir: s
     )
 
 
+def speed_density_by_gender(spark: SparkSession, data_dir: str, distances_dir: str | None = None) -> DataFrame:
+    """Show how the speeds of the genders M and F are spread, since a mean hides the slow trips that made a detour.
+
+    Each gender gets 512 points ``x`` from its least to its greatest positive speed in km/h, with the exact Gaussian
+    kernel ``density`` of all such trips and the ``bandwidth`` used. A gender whose speeds are all equal has no curve.
+    """
+    trips = measured_trips(spark, data_dir, distances_dir)
+    trips = trips.filter(F.col("gender").isin(*COMPARED_GENDERS) & (F.col("kmh") > 0))
+    return continuous_density(trips, "kmh", ["gender"])
+
+
 def pending_route_requests(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, distances_dir: str | None = None
 ) -> DataFrame:
