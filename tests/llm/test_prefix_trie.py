@@ -55,6 +55,20 @@ def test_a_bushy_trie_with_a_hot_opening_equals_brute_force(frame, limits):
     assert {row.member_id: row.depth for row in trie.endings.collect()} == {c: len(t) for c, t in conversations.items()}
 
 
+@pytest.mark.parametrize("band_turns", [1, 5])
+def test_chains_and_forks_across_many_bands_equal_brute_force(frame, band_turns):
+    rng, said = random.Random(3), [("user", "a"), ("bot", "bb")]
+    conversations = {500: rng.choices(said, k=40)}
+    for conv_id in rng.sample(range(1, 1000, 2), 60):
+        forked = rng.choice(list(conversations.values()))
+        conversations[conv_id] = forked[: rng.randint(0, 45)] + rng.choices(said, k=rng.choice([0, 0, 1, 5, 12]))
+    repeated = [(2000, None, "user", "again")] * 15
+    listed = frame([(conv_id,) for conv_id in (*conversations, 0)], "conv_id long")
+    turns = frame(turn_rows(conversations) + repeated, TURNS).repartition(3)
+    trie = prefix_trie(turns, listed, fan_out=9, queue_capacity=3, band_turns=band_turns)
+    assert_same_rows(nodes_of(trie), plain_trie(conversations | {0: [], 2000: [("user", "again")] * 15}))
+
+
 def test_sample_equals_brute_force(spark, sample_dir):
     conversations = {}
     for row in sorted(sample_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
@@ -84,7 +98,7 @@ def test_the_nodes_with_their_turns_give_every_conversation_back(frame):
     rows = [(conv_id, rng.choice([None, 1, 1, 2]), *rng.choice(said)) for conv_id in rng.choices(range(60), k=200)]
     turns = frame([*rows, (None, 0, "user", "lost")], TURNS)
     trie = prefix_trie(turns)
-    nodes = {(node.conv_id, node.depth): node for node in with_last_turns(trie.nodes, turns).collect()}
+    nodes = {(node.conv_id, node.depth): node for node in with_last_turns(trie.nodes, turns, band_turns=2).collect()}
 
     def path_to(conv_id, depth):
         node = nodes[conv_id, depth]

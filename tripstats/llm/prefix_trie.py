@@ -7,6 +7,9 @@ A system prompt can lie above most of the trie, so shards follow the number of m
 fewer than ``fan_out`` members form tier 0, those with fewer than its square tier 1, and so on. A shard is a connected
 part of one tier, and so has fewer than ``fan_out`` branches. The totals of shard roots are summed by parent in Spark
 and enter the pass over the parent's tier. A trillion conversations make four tiers.
+
+One id can also hold a third of all turns, as when a logger lost its session ids. So windows and shards end with each
+band of depths. The bands of a tier are totalled side by side, and one pass across their roots adds the deeper ones.
 """
 
 import hashlib
@@ -17,16 +20,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstats.functions import ColumnOrName, as_column
 from tripstats.llm.spilling_queue import SpillingQueue
 from tripstats.operators.columns import FINGERPRINT, with_fingerprint
 from tripstats.operators.joins import join_lookup
+from tripstats.operators.ranking import numbered
 from tripstats.storage.workspace import Scratch, materialize
 
 NODE = ["conv_id", "depth"]
+BAND_TURNS = 2**14
+_BAND = ["member_id", "band"]
 _TOTALS = ["n_children", "n_leaves", "saved_tokens"]
 # The ids of a node's endings are sorted and written out in ranges of this many bits.
 _ID_RANGE_BITS = 16
@@ -52,29 +58,39 @@ def prefix_trie(
     size: ColumnOrName | None = None,
     fan_out: int = 1024,
     queue_capacity: int = 2**18,
+    band_turns: int = BAND_TURNS,
 ) -> PrefixTrie:
     """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), under a root of depth 0 that has no turn.
 
     ``conversations`` may list further ids; those without turns end at the root. A turn's ``size`` defaults to its
-    code points, and must follow from role and text. ``fan_out`` and ``queue_capacity`` bound tasks, not the result.
+    code points, and must follow from role and text. The last three parameters bound tasks, not the result.
 
     A null role or text counts as empty, and a null ``turn`` comes first. Rows with the same ``turn`` all count,
     repeated ones too, in the order of a hash of role and text. Rows without a ``conv_id`` are ignored. Without any
     conversation there is no root. Texts of any length are reduced to 128-bit hashes in the scan, and never shuffled.
     """
-    if fan_out < 2 or queue_capacity < 1:
-        raise ValueError("fan_out must be 2 or more, and queue_capacity 1 or more")
+    if fan_out < 2 or queue_capacity < 1 or band_turns < 1:
+        raise ValueError("fan_out must be 2 or more, and queue_capacity and band_turns 1 or more")
+    size = F.zeroifnull(F.length("text") if size is None else as_column(size)).cast("long").alias("size")
     with Scratch() as scratch:
-        paths = materialize(_paths(turns, conversations, F.length("text") if size is None else as_column(size)))
-        steps = scratch.keep(_nodes_and_ends(paths, fan_out))
-        scratch.release(paths)
+        with Scratch() as paths:
+            rows = _in_bands(_hashed(turns, size).drop("role", "text"), band_turns)
+            steps = paths.keep(_nodes_and_ends(_paths(rows, conversations, band_turns), fan_out))
+        steps = scratch.keep(steps)
+        none, saved = F.lit(0).cast("long"), (F.col("n_convs") - 1) * F.col("size")
         nodes = steps.filter("member_id = conv_id").drop("member_id", "ends")
-        top_tier = nodes.agg(F.zeroifnull(F.max("tier"))).first()[0]
+        nodes = nodes.withColumns(dict(zip(_TOTALS, (none, none, saved))))
         tiers = []
-        for tier in range(top_tier + 1):
-            received = _with_received(nodes.filter(F.col("tier") == tier), tiers, tier)
-            tiers.append(scratch.keep(_passed_forward(received, queue_capacity)))
-    finished = reduce(DataFrame.unionByName, tiers).select(*NODE, "parent_conv_id", "n_convs", *_TOTALS, "turn", "size")
+        for tier, banded in sorted(nodes.groupBy("tier").agg(F.bool_or("band_root")).collect()):
+            part = nodes.filter(F.col("tier") == tier)
+            if tiers:
+                roots = reduce(DataFrame.unionByName, tiers).filter(F.col("parent_tier") == tier)
+                part = _with_received(part, roots, _TOTALS)
+            if banded:
+                part = _with_deeper_bands(part, steps.filter(F.col("tier") == tier), queue_capacity)
+            tiers.append(scratch.keep(_passed_forward(part, ["shard", "band"], queue_capacity)))
+    finished = reduce(DataFrame.unionByName, tiers or [nodes])
+    finished = finished.select(*NODE, "parent_conv_id", "n_convs", *_TOTALS, "turn", "size")
     return PrefixTrie(finished, steps.filter("ends").select(*NODE, "member_id"))
 
 
@@ -91,68 +107,124 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, NODE, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+def with_last_turns(nodes: DataFrame, turns: DataFrame, band_turns: int = BAND_TURNS) -> DataFrame:
     """The nodes of the trie of ``turns``, with the ``role`` and ``text`` that each ends with; null for the root.
 
     With the trie's endings, these rows hold every conversation, and each shared turn only once. A node takes its turn
     from its smallest member, so the join is one to one however many members it has.
     """
-    said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", *said).dropna(subset="conv_id")
-    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", *FINGERPRINT)).cast("long")
-    rows = with_fingerprint(rows, ["role", "text"]).select("conv_id", depth.alias("depth"), "role", "text")
+    depth = F.col("band") * band_turns + F.row_number().over(Window.partitionBy(*_BAND).orderBy("turn", *FINGERPRINT))
+    rows = _in_bands(_hashed(turns), band_turns).select("member_id", depth, "role", "text").toDF(*NODE, "role", "text")
     return nodes.join(rows.hint("merge"), NODE, "left")
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, size: ColumnOrName) -> DataFrame:
-    """One row for each conversation and depth, with a fingerprint of its turns so far."""
-    member = F.col("conv_id").cast("long").alias("member_id")
+def _hashed(turns: DataFrame, *carried: Column) -> DataFrame:
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    rows = turns.select(member, "turn", F.zeroifnull(size).cast("long").alias("size"), *said).dropna(subset="member_id")
-    rows = with_fingerprint(rows, ["role", "text"]).drop("role", "text")
+    rows = turns.select(F.col("conv_id").cast("long").alias("member_id"), "turn", *carried, *said)
+    return with_fingerprint(rows.dropna(subset="member_id"), ["role", "text"])
+
+
+def _in_bands(rows: DataFrame, band_turns: int) -> DataFrame:
+    """Add each turn's ``band``, from 0, and whether its conversation ``goes_on`` in another."""
+    only_band = {"band": F.lit(0).cast("long"), "goes_on": F.lit(False)}
+    long = materialize(rows.groupBy("member_id").count().filter(F.col("count") > band_turns))
+    if long.isEmpty():
+        return rows.withColumns(only_band)
+    rows = join_lookup(rows, long, ["member_id"], spread_by=["turn", *FINGERPRINT])
+    # The serial lets even equal rows fall into different ranges of the sort.
+    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    placed = numbered(rows.dropna(subset="count"), ["member_id"], ["turn", *FINGERPRINT, "serial"], "place")
+    band = F.expr(f"place DIV {band_turns:d}")
+    placed = placed.withColumns({"band": band, "goes_on": (band + 1) * band_turns < F.col("count")}).drop("place")
+    return rows.filter(F.isnull("count")).withColumns(only_band).unionByName(placed).drop("count", "serial")
+
+
+def _paths(rows: DataFrame, conversations: DataFrame | None, band_turns: int) -> DataFrame:
+    """One step for each conversation and depth, with a fingerprint of its turns so far.
+
+    The first band starts with the root. Each other one starts with an ``echo`` of the last step of the band before.
+    """
     if conversations is not None:
-        rows = rows.unionByName(conversations.select(member).dropna().distinct(), allowMissingColumns=True)
-    so_far = Window.partitionBy("member_id").orderBy("turn", *FINGERPRINT).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumns({"depth": F.count("size").over(so_far), "opens": F.row_number().over(so_far) == 1})
-    is_turn = F.col("size").isNotNull()
+        listed = conversations.select(F.col("conv_id").cast("long").alias("member_id")).dropna().distinct()
+        rows = rows.unionByName(listed, allowMissingColumns=True).fillna({"band": 0, "goes_on": False})
+    so_far = Window.partitionBy(*_BAND).orderBy("turn", *FINGERPRINT).rowsBetween(Window.unboundedPreceding, 0)
+    above, is_turn = F.col("band") * band_turns, F.col("size").isNotNull()
+    rows = rows.withColumns({"depth": above + F.count("size").over(so_far), "opens": F.row_number().over(so_far) == 1})
     # Hashing each turn with its depth makes the running XOR depend on the order of the turns.
     rows = rows.withColumns(
         {name: F.bit_xor(F.when(is_turn, F.xxhash64(name, "depth"))).over(so_far) for name in FINGERPRINT}
     )
-    counted = ["depth", "size", *FINGERPRINT]
-    root = F.struct(F.lit(None).alias("turn"), *(F.lit(0).alias(name) for name in counted))
-    steps = F.array(F.when(F.col("opens"), root), F.when(is_turn, F.struct("turn", *counted)))
-    return rows.select("member_id", F.inline(F.array_compact(steps)))
+    zeros = [F.lit(0).alias(name) for name in ("size", *FINGERPRINT)]
+    top = F.struct(F.lit(None).alias("turn"), above.alias("depth"), *zeros, (above > 0).alias("echo"))
+    own = F.struct("turn", "depth", "size", *FINGERPRINT, F.lit(False).alias("echo"))
+    steps = F.array_compact(F.array(F.when(F.col("opens"), top), F.when(is_turn, own)))
+    return _with_earlier_bands(materialize(rows.select(*_BAND, "goes_on", F.inline(steps))), band_turns)
+
+
+def _with_earlier_bands(paths: DataFrame, band_turns: int) -> DataFrame:
+    """Extend fingerprints that start with their band back to the conversation's first turn."""
+    band_ends = paths.filter(F.col("goes_on") & (F.col("depth") == (F.col("band") + 1) * band_turns))
+    if band_ends.isEmpty():
+        return paths
+    so_far = Window.partitionBy("member_id").orderBy("band")
+    earlier = F.struct(*(F.bit_xor(name).over(so_far).alias(name) for name in FINGERPRINT))
+    carried = band_ends.select("member_id", F.col("band") + 1, earlier).toDF(*_BAND, "earlier")
+    whole = {name: F.col(name).bitwiseXOR(F.zeroifnull(f"earlier.{name}")) for name in FINGERPRINT}
+    return join_lookup(paths, carried, _BAND, spread_by=["depth"]).withColumns(whole).drop("earlier")
 
 
 def _nodes_and_ends(paths: DataFrame, fan_out: int) -> DataFrame:
-    """The steps at which a conversation is its node's smallest member or ``ends``, with the node's tier and shard."""
-    shared = paths.groupBy(*FINGERPRINT).agg(F.min("member_id").alias("conv_id"), F.count("*").alias("n_convs"))
-    steps = join_lookup(paths, shared.filter("n_convs > 1"), FINGERPRINT, spread_by=["member_id"]).drop(*FINGERPRINT)
+    """The steps at which a conversation is its node's smallest member, ``ends`` or passes a ``band_root``.
+
+    A node whose parent is in its own tier ``posts`` its totals there, unless it is a band root and so in another shard.
+    """
+    members = F.min("member_id").alias("conv_id"), F.count("*").alias("n_convs")
+    shared = paths.filter("NOT echo").groupBy(*FINGERPRINT).agg(*members).filter("n_convs > 1")
+    steps = join_lookup(paths, shared, FINGERPRINT, spread_by=["member_id"]).drop(*FINGERPRINT)
     steps = steps.withColumn("conv_id", F.coalesce("conv_id", "member_id")).fillna({"n_convs": 1})
     steps = steps.withColumn("tier", F.floor(F.log(float(fan_out), "n_convs")))
-    downwards = Window.partitionBy("member_id").orderBy("depth")
+    downwards = Window.partitionBy(*_BAND).orderBy("depth")
+    parent_tier, opens_band = F.lag("tier").over(downwards), F.lag("echo", default=False).over(downwards)
     placed = {
         "parent_conv_id": F.lag("conv_id").over(downwards),
-        "parent_tier": F.lag("tier").over(downwards),
-        "ends": F.lead("depth").over(downwards).isNull(),
-        "shard": F.min("conv_id").over(Window.partitionBy("member_id", "tier")),
+        "parent_tier": parent_tier,
+        "posts": parent_tier.eqNullSafe(F.col("tier")) & ~opens_band,
+        "band_root": parent_tier.eqNullSafe(F.col("tier")) & opens_band,
+        "ends": F.lead("depth").over(downwards).isNull() & ~F.col("goes_on"),
+        "shard": F.min("conv_id").over(Window.partitionBy(*_BAND, "tier")),
     }
-    return steps.withColumns(placed).filter("member_id = conv_id OR ends")
+    steps = steps.withColumns(placed).filter("NOT echo AND (member_id = conv_id OR ends OR band_root)")
+    return steps.drop("echo", "goes_on")
+
 
+def _with_received(nodes: DataFrame, roots: DataFrame, totals: list[str]) -> DataFrame:
+    """Add these totals of shard roots to their parents', where each root is one child."""
+    parents = roots.withColumn("n_children", F.lit(1)).groupBy("parent_conv_id", F.col("depth") - 1)
+    sums = parents.agg(F.struct(*(F.sum(name).alias(name) for name in totals))).toDF(*NODE, "received")
+    added = {name: F.col(name) + F.zeroifnull(f"received.{name}") for name in totals}
+    return nodes.join(sums, NODE, "left").withColumns(added).drop("received")
 
-def _with_received(nodes: DataFrame, lower_tiers: list[DataFrame], tier: int) -> DataFrame:
-    """Start each node's totals with those of the shard roots that are its children."""
-    if not lower_tiers:
-        return nodes.withColumns(dict.fromkeys(_TOTALS, F.lit(0).cast("long")))
-    roots = reduce(DataFrame.unionByName, lower_tiers).filter(F.col("parent_tier") == tier)
-    sums = roots.groupBy("parent_conv_id", F.col("depth") - 1).agg(F.count("*"), *map(F.sum, _TOTALS[1:]))
-    return nodes.join(sums.toDF(*NODE, *_TOTALS), NODE, "left").fillna(0, _TOTALS)
 
+def _with_deeper_bands(nodes: DataFrame, steps: DataFrame, queue_capacity: int) -> DataFrame:
+    """Give the nodes at the bottom of a tier's bands the totals of all that hangs from them in that tier.
 
-def _passed_forward(nodes: DataFrame, queue_capacity: int) -> DataFrame:
-    """Complete the totals of one tier's nodes."""
-    read = [*NODE, "parent_conv_id", "tier", "parent_tier", "n_convs", "size", *_TOTALS]
+    The band roots, with the totals of their own bands, form a small forest in which each band is one level.
+    """
+    nodes = materialize(_with_received(nodes, nodes.filter("band_root"), _TOTALS[:1]))
+    roots = _passed_forward(nodes.filter("band > 0"), ["shard", "band"], queue_capacity).filter("band_root")
+    roots = roots.select("conv_id", "band", F.struct("parent_conv_id", "depth").alias("in_trie"), *_TOTALS)
+    downwards = Window.partitionBy("member_id").orderBy("band")
+    above, topmost = F.lag("conv_id").over(downwards), F.first("conv_id").over(downwards)
+    links = {"parent_conv_id": above, "posts": above.isNotNull(), "shard": topmost}
+    linked = steps.filter("band_root").withColumns(links).filter("member_id = conv_id")
+    forest = linked.select("conv_id", "band", *links).join(roots.hint("merge"), ["conv_id", "band"])
+    forest = _passed_forward(forest.withColumnRenamed("band", "depth"), ["shard"], queue_capacity)
+    return _with_received(nodes, forest.select("in_trie.*", *_TOTALS), _TOTALS[1:])
+
+
+def _passed_forward(nodes: DataFrame, shard: list[str], queue_capacity: int) -> DataFrame:
+    """Complete the totals within each shard."""
+    read = [*NODE, "parent_conv_id", "posts", *_TOTALS]
 
     def total_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with SpillingQueue(queue_capacity) as queue:
@@ -160,17 +232,17 @@ def _passed_forward(nodes: DataFrame, queue_capacity: int) -> DataFrame:
                 totals = np.array(list(_totals(_rows(batch.select(read)), queue)), np.int64).reshape(-1, len(_TOTALS))
                 yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | dict(zip(_TOTALS, totals.T)))
 
-    upwards = nodes.repartition("shard").sortWithinPartitions(F.desc("depth"), "conv_id")
+    upwards = nodes.repartition(*shard).sortWithinPartitions(F.desc("depth"), "conv_id")
     return upwards.mapInArrow(total_up, nodes.schema.toNullable())
 
 
 def _totals(nodes: Iterator[tuple], queue: SpillingQueue) -> Iterator[tuple[int, int, int]]:
     """A message's priority is its addressee's place in the order, so a node's own are first when its turn comes."""
-    for conv_id, depth, parent_conv_id, tier, parent_tier, members, size, children, leaves, saved in nodes:
+    for conv_id, depth, parent_conv_id, posts, children, leaves, saved in nodes:
         for _, _, leaves_below, saved_below in queue.pop_through((-depth, conv_id)):
             children, leaves, saved = children + 1, leaves + leaves_below, saved + saved_below
-        leaves, saved = max(leaves, 1), saved + (members - 1) * size
-        if parent_tier == tier:
+        leaves = leaves if children else 1
+        if posts:
             queue.push((1 - depth, parent_conv_id, leaves, saved))
         yield children, leaves, saved
 
