@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashing_columns_kept, prose, sample_rows, with_clashing_columns
 from tests.llm.plain import kept_words, plain_runs
@@ -77,6 +78,22 @@ def test_odd_rows_and_very_long_texts(documents):
     assert_clashing_columns_kept(rows)
 
 
+def test_runs_of_characters_equal_brute_force(documents):
+    rng = random.Random(2)
+    texts = [nested_repeats(rng).replace(" ", "") for _ in range(100)]
+    texts = [text.translate(dict(zip(b"ab", rng.sample("x é哈🙂\0", 2)))) for text in texts] + ["", prose(1, 200)]
+    rows = collapse_periodic_runs(documents(list(enumerate(texts))), by_characters=True).orderBy("doc_id").collect()
+    assert [row.runs for row in rows] == [plain_runs(list(text)) for text in texts]
+    assert [row.text for row in rows] == ["".join(kept_words(list(text), row.runs)) for text, row in zip(texts, rows)]
+
+
+def test_null_texts_and_invalid_bytes_among_characters(frame):
+    texts = frame([(1, None), (2, b"\x80\xff" + b"=" * 30 + b"\xe5"), (3, b"\xff" * 24)], "doc_id long, text binary")
+    collapsed = collapse_periodic_runs(texts.withColumn("text", F.col("text").cast("string")), by_characters=True)
+    kept = collapsed.select("doc_id", F.col("text").cast("binary")).collect()
+    assert dict(kept) == {1: None, 2: b"\x80\xff=\xe5", 3: b"\xff"}
+
+
 def test_no_documents_give_no_rows(documents):
     assert collapse_periodic_runs(documents([])).select("runs", "spans").collect() == []
 

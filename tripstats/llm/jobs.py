@@ -151,9 +151,11 @@ def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
-def collapsed_texts(spark: SparkSession, data_dir: str, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+def collapsed_texts(
+    spark: SparkSession, data_dir: str, min_words: int = 24, min_repeats: int = 3, by_characters: bool = False
+) -> DataFrame:
     """Each document's text with one period left of every stretch that repeats itself, and where those were."""
-    collapsed = collapse_periodic_runs(open_table(spark, data_dir, "documents"), min_words, min_repeats)
+    collapsed = collapse_periodic_runs(open_table(spark, data_dir, "documents"), min_words, min_repeats, by_characters)
     return collapsed.select("doc_id", "text", "runs")
 
 

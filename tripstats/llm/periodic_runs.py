@@ -25,11 +25,15 @@ from tripstats.operators.columns import with_costly_column
 _RUN = pa.struct([(name, pa.int64()) for name in ("start", "length", "period")])
 _SPAN = pa.struct([(name, pa.int32()) for name in ("start", "end")])
 _FOUND = pa.struct([("runs", pa.list_(_RUN)), ("spans", pa.list_(_SPAN))])
+# The first code points that take 1, 2, 3 and 4 bytes in UTF-8.
+_FIRST_POINTS_BY_SIZE = (0, 0x80, 0x800, 0x10000)
 
 Run = tuple[int, int, int]
 
 
-def collapse_periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+def collapse_periodic_runs(
+    docs: DataFrame, min_words: int = 24, min_repeats: int = 3, by_characters: bool = False
+) -> DataFrame:
     """Every row with its ``runs``, and its ``text`` without the words that any run has after its first period.
 
     A run is a stretch of words that equal those ``period`` words on, with no smaller period, that no neighbouring word
@@ -37,6 +41,9 @@ def collapse_periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: in
     listed by ``start``, a word number from 0, then by period. ``spans`` has the UTF-8 bytes that were cut, which
     include the white space before each dropped word.
 
+    ``by_characters`` treats every code point as a word, white space too, and every byte that is no valid UTF-8. That
+    finds the loops of scripts without spaces, such as Chinese, and those within a word, such as a rule of dashes.
+
     A null text stays null. It has no runs, like an empty one. Only ``text`` is read, so null ids and repeated rows need
     nothing special. There is no shuffle. A text of any length is searched whole, with about 100 bytes of memory a word.
     """
@@ -45,15 +52,17 @@ def collapse_periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: in
 
     @F.arrow_udf(from_arrow_type(_FOUND))
     def search(texts: pa.Array) -> pa.Array:
-        found = [row for _, part in text_slices(texts) for row in _search(part, min_words, min_repeats)]
+        found = [row for _, part in text_slices(texts) for row in _search(part, min_words, min_repeats, by_characters)]
         return pa.array(found, _FOUND)
 
     rows = with_costly_column(set_aside(docs, text=F.col("text").cast("binary")), "found", search("text"))
     return restore(rows, docs, text=without_spans("text", F.col("found.spans")), runs="found.runs", spans="found.spans")
 
 
-def _search(texts: list[bytes], min_words: int, min_repeats: int) -> Iterator[tuple[list[Run], list[tuple[int, int]]]]:
-    words = split_words(texts)
+def _search(
+    texts: list[bytes], min_words: int, min_repeats: int, by_characters: bool
+) -> Iterator[tuple[list[Run], list[tuple[int, int]]]]:
+    words = _split_characters(texts) if by_characters else split_words(texts)
     bounds = np.searchsorted(words.starts, words.text_starts).tolist()
     overlap = min(max(min_words, min_repeats * period) - period for period in range(1, min_words + 1))
     seeds = defaultdict(list)
@@ -64,13 +73,24 @@ def _search(texts: list[bytes], min_words: int, min_repeats: int) -> Iterator[tu
         if owner not in seeds:
             yield [], []
             continue
-        # Seeds come from hashes, but they are extended over the words themselves.
-        spelled = pa.array(text.split()).dictionary_encode().indices.to_numpy()
+        # Seeds come from hashes, but they are extended over the words themselves. No two characters share a hash.
+        own = slice(bounds[owner], bounds[owner + 1])
+        spelled = words.hashes[own] if by_characters else pa.array(text.split()).dictionary_encode().indices.to_numpy()
         runs = [run for run in _extended(spelled, seeds[owner]) if run[1] >= max(min_words, min_repeats * run[2])]
-        word_ends = words.ends[bounds[owner] : bounds[owner + 1]] - words.text_starts[owner]
+        word_ends = words.ends[own] - words.text_starts[owner]
         yield sorted(runs, key=lambda run: (run[0], run[2])), _repeated_bytes(runs, word_ends)
 
 
+def _split_characters(texts: list[bytes]) -> Words:
+    decoded = [text.decode(errors="surrogateescape") for text in texts]
+    points = np.frombuffer("".join(decoded).encode("utf-32-le", "surrogatepass"), "<u4")
+    # An invalid byte was decoded to a code point from U+DC80 to U+DCFF.
+    sizes = np.where(points >> 8 == 0xDC, 1, np.searchsorted(_FIRST_POINTS_BY_SIZE, points, "right"))
+    data, text_starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    owners, ends = np.repeat(np.arange(len(texts)), list(map(len, decoded))), np.cumsum(sizes)
+    return Words(data, text_starts, owners, ends - sizes, ends, mix(points.astype(np.uint64)))
+
+
 def _seeds(words: Words, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each band of periods, the ascending places of the sequences that recur at such a lag, and those lags."""
     owners, settled = words.owners, 0
