@@ -74,7 +74,7 @@ def prefix_trie(
     size = F.zeroifnull(F.length("text") if size is None else as_column(size)).cast("long").alias("size")
     with Scratch() as scratch:
         with Scratch() as paths:
-            rows = _in_bands(_hashed(turns, size).drop("role", "text"), band_turns)
+            rows = _in_bands(materialize(_hashed(turns, size).drop("role", "text")), band_turns)
             steps = paths.keep(_nodes_and_ends(_paths(rows, conversations, band_turns), fan_out))
         steps = scratch.keep(steps)
         none, saved = F.lit(0).cast("long"), (F.col("n_convs") - 1) * F.col("size")
