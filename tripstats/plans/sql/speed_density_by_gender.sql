@@ -12,7 +12,8 @@ genders AS (
 grid AS (SELECT *, unnest(range(1, 513))::INTEGER AS point_no FROM genders),
 points AS (SELECT *, low + (high - low) * (point_no - 1) / 511 AS x FROM grid)
 SELECT
-    gender, point_no, x, bandwidth, avg(exp(-(((x - kmh) / bandwidth) ** 2) / 2)) / bandwidth / sqrt(2 * pi()) AS density
+    gender, point_no, x, bandwidth,
+    avg(exp(-(((x - kmh) / bandwidth) ** 2) / 2)) / bandwidth / sqrt(2 * pi()) AS density
 FROM points
 JOIN speeds USING (gender)
 GROUP BY gender, point_no, x, bandwidth
