@@ -28,21 +28,20 @@ def as_records(lines: DataFrame, max_lines: int = MAX_RECORD_LINES, block_lines:
     Records are found from the places of the lines with quotes, of which a task sorts ``block_lines`` at most. Only the
     texts of the records that span lines are grouped. Without any such record, the lines are returned as they are.
     """
-    with Scratch() as scratch:
-        spans = _spans(materialize(_marks(lines, block_lines))).filter(F.col("last") - F.col("first") < max_lines)
-        members = scratch.keep(spans.withColumn("line_no", F.explode(F.sequence("first", "last"))))
     lines = lines.select(*PLACE, "line_text")
-    if members.isEmpty():
-        return lines
-
+    length = F.col("last") - F.col("first") + 1
     with Scratch() as scratch:
-        parts = join_lookup(lines, members, PLACE, "inner", spread_by=PLACE, measure_on=members)
-        parts = parts.fillna({"line_text": ""}).groupBy("file_name", "first", "last")
-        texts = parts.agg(F.sort_array(F.collect_set(F.struct("line_no", "line_text")))["line_text"].alias("texts"))
-        records = scratch.keep(texts.filter(F.size("texts") == F.col("last") - F.col("first") + 1))
-    joined = records.select("file_name", F.explode(F.sequence("first", "last")).alias("line_no"))
-    single = join_lookup(lines, joined, PLACE, "left_anti", spread_by=PLACE, measure_on=members)
-    return single.union(records.select("file_name", "first", F.array_join("texts", "\n")))
+        spans = _spans(materialize(_marks(lines, block_lines))).filter(length <= max_lines)
+        members = materialize(spans.withColumn("line_no", F.explode(F.sequence("first", "last"))))
+        if members.isEmpty():
+            return lines
+        placed = scratch.keep(join_lookup(lines, members, PLACE, spread_by=PLACE, measure_on=members))
+
+    parts = F.sort_array(F.collect_set(F.struct("line_no", "line_text"))).alias("parts")
+    records = placed.dropna(subset="first").groupBy("file_name", "first", "last").agg(parts)
+    joined = F.struct(F.col("first").alias("line_no"), F.array_join("parts.line_text", "\n", "").alias("line_text"))
+    rows = F.when(F.size("parts") == length, F.array(joined)).otherwise(F.col("parts"))
+    return placed.filter(F.isnull("first")).select(*lines.columns).union(records.select("file_name", F.inline(rows)))
 
 
 def _marks(lines: DataFrame, block_lines: int) -> DataFrame:
@@ -51,8 +50,7 @@ def _marks(lines: DataFrame, block_lines: int) -> DataFrame:
     block = F.expr(f"line_no DIV {block_lines:d}").alias("block")
     # A header may start with a byte-order mark.
     opens = opens_csv_value(F.ltrim("line_text", F.lit("\ufeff"))).alias("opens")
-    marks = marks.select(*PLACE, block, opens, closes_csv_value("line_text").alias("closes"))
-    return marks.repartition(*_BLOCK).distinct()
+    return marks.select(*PLACE, block, opens, closes_csv_value("line_text").alias("closes")).distinct()
 
 
 def _spans(marks: DataFrame) -> DataFrame:
