@@ -17,7 +17,7 @@ from tripstats.operators.joins import join_lookup
 from tripstats.sources.csv_lines import PLACE, read_by_layout
 from tripstats.sources.csv_records import as_records
 from tripstats.sources.inferred_types import as_inferred_type, choose_type, fit_counts, is_misfit
-from tripstats.sources.raw_files import read_lines
+from tripstats.sources.raw_files import read_lines, read_records
 from tripstats.sources.tables import read_table
 from tripstats.storage.inventory import column_figures
 from tripstats.storage.table import StoredTable, rebuild_table
@@ -54,8 +54,7 @@ def csv_inferred_ingest(
     inferred_type = choose_type(F.col("fits"), required_share)
     table_name = F.concat(F.lit("csv_"), "layout_id").alias("table_name")
     with Scratch():
-        delivered = read_lines(spark, csv_dir) if csv_dir else _all_lines(spark, data_dir)
-        layouts, lines = read_by_layout(as_records(delivered) if multiline else delivered)
+        layouts, lines = read_by_layout(_delivered(spark, data_dir, csv_dir, multiline))
         rebuild_table(f"{store_dir}/csv_quarantine", lines.broken)
         rows = materialize(lines.accepted.select(*PLACE, "values", table_name), partition_by="table_name")
         cells = rows.select("table_name", *PLACE, F.posexplode("values").alias("index", "raw_value"))
@@ -72,6 +71,13 @@ def csv_inferred_ingest(
         return rebuild_table(f"{store_dir}/csv_layouts", _described(columns, tables)).select(*_DESCRIPTION)
 
 
+def _delivered(spark: SparkSession, data_dir: str, csv_dir: str | None, multiline: bool) -> DataFrame:
+    if csv_dir:
+        return read_records(spark, csv_dir) if multiline else read_lines(spark, csv_dir)
+    lines = _all_lines(spark, data_dir)
+    return as_records(lines) if multiline else lines
+
+
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (
         read_table(spark, data_dir, name).withColumn("file_name", F.concat(F.lit(f"{name}/"), "file_name"))

@@ -52,7 +52,7 @@ def read_by_position(lines: DataFrame, schema: T.StructType, required: Sequence[
         return rows.withColumns({name: value for name, value in values.items() if name not in required})
 
     fits = reduce(and_, (F.col(name).isNotNull() for name in required), _has_fields(F.lit(len(schema))))
-    accepted = parse(_distinct(_data_lines(lines))).filter(fits).select(*PLACE, *schema.names)
+    accepted = parse(_distinct_data_lines(lines)).filter(fits).select(*PLACE, *schema.names)
     return SortedLines(accepted, _distinct(parse(_data_lines(lines)).filter(~fits)))
 
 
@@ -68,7 +68,7 @@ def read_by_header(lines: DataFrame, columns: Mapping[str, str]) -> SortedLines:
     )
     fits = _has_fields(F.col("width"))
     values = [field_value(F.get("fields", name)).alias(name) for name in columns]
-    accepted = _split(_with_header(_distinct(_data_lines(lines)), headers)).filter(fits).select(*PLACE, *values)
+    accepted = _split(_with_header(_distinct_data_lines(lines), headers)).filter(fits).select(*PLACE, *values)
     return SortedLines(accepted, _distinct(_split(_with_header(_data_lines(lines), headers)).filter(~fits)))
 
 
@@ -89,7 +89,7 @@ def read_by_layout(lines: DataFrame) -> tuple[DataFrame, SortedLines]:
 
     fits = _has_fields(F.array_size("order"))
     values = F.transform("order", lambda index: field_value(F.col("fields")[index])).alias("values")
-    accepted = split(_distinct(_data_lines(lines))).filter(fits).select(*PLACE, values, "layout_id")
+    accepted = split(_distinct_data_lines(lines)).filter(fits).select(*PLACE, values, "layout_id")
     broken = split(lines.filter(~is_blank("line_text"))).filter(F.col("order").isNull() | (_is_data() & ~fits))
     return headers.select("layout_id", "names").distinct(), SortedLines(accepted, _distinct(broken))
 
@@ -131,7 +131,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     headers = _headers(lines)
     widths = headers.select("file_name", F.size("names").alias("width"))
-    rows = _split(_with_header(_distinct(_data_lines(lines)), widths)).filter(_has_fields(F.col("width")))
+    rows = _split(_with_header(_distinct_data_lines(lines), widths)).filter(_has_fields(F.col("width")))
     values = rows.select("file_name", F.posexplode("fields").alias("index", "field"))
     values = values.withColumn("value", field_value("field")).filter(F.col("value").isNotNull())
     seen = (
@@ -176,6 +176,20 @@ def _distinct(lines: DataFrame) -> DataFrame:
     return lines.select(*PLACE, "line_text").distinct()
 
 
+def _distinct_data_lines(lines: DataFrame) -> DataFrame:
+    """Each data line once. The texts are shuffled only if some place occurs twice."""
+    data_lines = _data_lines(lines).select(*PLACE, "line_text")
+    return _distinct(data_lines) if lines.isStreaming or _has_repeats(lines) else data_lines
+
+
+def _has_repeats(lines: DataFrame) -> bool:
+    """Whether lines share a place. Each sets one bit in a word for 64 places, so a repeat leaves a bit too few."""
+    bit = F.expr("shiftleft(1L, int(line_no & 63))")
+    words = lines.groupBy("file_name", F.shiftright("line_no", 6))
+    counts = words.agg(F.count("*").alias("lines"), F.zeroifnull(F.bit_count(F.bit_or(bit))).alias("places"))
+    return not counts.filter("lines > places").isEmpty()
+
+
 def _split(lines: DataFrame) -> DataFrame:
     return with_costly_column(lines, "fields", csv_fields("line_text"))
 

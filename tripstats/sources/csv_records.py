@@ -5,10 +5,13 @@ quoted value. But a line alone shows whether it could open such a value, close o
 could both open and close one, such as a lone quote, take turns, counted from the last line that leaves no doubt.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripstats.functions.text import closes_csv_value, continues_csv_value, opens_csv_value
+from tripstats.numerics.quoted_lines import join_batches
 from tripstats.operators.joins import join_lookup
 from tripstats.sources.csv_lines import PLACE
 from tripstats.storage.workspace import Scratch, materialize
@@ -44,13 +47,33 @@ def as_records(lines: DataFrame, max_lines: int = MAX_RECORD_LINES, block_lines:
     return placed.filter(F.isnull("first")).select(*lines.columns).union(records.select("file_name", F.inline(rows)))
 
 
+def join_within_splits(scan: DataFrame) -> DataFrame:
+    """Join the records that a task can recognise from the lines at hand, without a shuffle.
+
+    ``scan`` holds ``file_name``, ``split``, ``serial`` and ``line_text``, still in the order of reading. A record keeps
+    its first line's serial and counts its ``lines``. A line whose record depends on another split or batch is left
+    ``pending``. The pending lines alone are enough for ``as_records`` to find the remaining records.
+    """
+    scan = scan.select("file_name", "split", "serial", "line_text", _is_mark().alias("mark"))
+    scan = scan.withColumns({name: F.col("mark") & test for name, test in _quote_tests().items()})
+    schema = "file_name string, split long, serial long, line_text string, lines int, pending boolean"
+    return scan.mapInArrow(partial(join_batches, max_lines=MAX_RECORD_LINES), schema)
+
+
+def _is_mark() -> Column:
+    """Whether a line can't lie inside a value."""
+    return F.col("line_text").contains('"') & ~continues_csv_value("line_text")
+
+
+def _quote_tests() -> dict[str, Column]:
+    # A header may start with a byte-order mark.
+    return {"opens": opens_csv_value(F.ltrim("line_text", F.lit("\ufeff"))), "closes": closes_csv_value("line_text")}
+
+
 def _marks(lines: DataFrame, block_lines: int) -> DataFrame:
     """The places of the lines that can't lie inside a value, and whether each ``opens`` or ``closes`` one."""
-    marks = lines.filter(F.col("line_text").contains('"') & ~continues_csv_value("line_text"))
-    block = F.expr(f"line_no DIV {block_lines:d}").alias("block")
-    # A header may start with a byte-order mark.
-    opens = opens_csv_value(F.ltrim("line_text", F.lit("\ufeff"))).alias("opens")
-    return marks.select(*PLACE, block, opens, closes_csv_value("line_text").alias("closes")).distinct()
+    block = F.expr(f"line_no DIV {block_lines:d}")
+    return lines.filter(_is_mark()).withColumns({"block": block, **_quote_tests()}).drop("line_text").distinct()
 
 
 def _spans(marks: DataFrame) -> DataFrame:

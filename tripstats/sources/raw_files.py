@@ -6,11 +6,14 @@ from pyspark.sql import types as T
 
 from tripstats.functions.text import field_value, typed_value, year_in_name
 from tripstats.operators.joins import join_lookup
-from tripstats.sources.csv_records import as_records
+from tripstats.sources.csv_records import as_records, join_within_splits
 from tripstats.sources.inferred_types import as_inferred_type, choose_type, fit_counts
 from tripstats.storage.files import qualified_uri
 from tripstats.storage.workspace import materialize
 
+# Whole lines gain nothing from Parquet's column encodings, so their stages take a stronger codec.
+TEXT_CODEC = "zstd"
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, by_position: bool = False
@@ -45,24 +48,19 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in splits by many tasks. Lines are counted within each split, and only the splits' sizes are
     then added up along the file.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    lines = materialize(text.select(
-        _file_name(spark, folder),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    ))
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line - F.col("last_serial")).alias("shift"))
-    return join_lookup(lines, shifts, ["file_name", "split"], "inner", spread_by=["serial"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    return _with_line_no(materialize(_scan_lines(spark, folder), compression=TEXT_CODEC), F.lit(1))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_lines``, for CSV files whose quoted values may hold line breaks. Such a record is one row."""
-    return as_records(read_lines(spark, folder))
+    """Like ``read_lines``, for CSV files whose quoted values may hold line breaks. Such a record is one row.
+
+    The rows are those of ``as_records`` over all lines. But the task that reads a record also joins it, so that only
+    the lines near the ends of its splits and batches are shuffled.
+    """
+    stage = materialize(join_within_splits(_scan_lines(spark, folder)), compression=TEXT_CODEC)
+    rows = _with_line_no(stage, F.col("lines"))
+    remaining = as_records(materialize(rows.filter("pending"), compression=TEXT_CODEC))
+    return rows.filter("NOT pending").select(*remaining.columns).union(remaining)
 
 
 def read_yearly_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +70,26 @@ def read_yearly_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select(name, year_in_name(name).alias("feed_year"), F.col("value").alias("body"))
 
 
+def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines as they are read, with a ``serial`` that rises by one within each ``split`` of a file."""
+    return spark.read.text(folder, recursiveFileLookup=True).select(
+        _file_name(spark, folder),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _with_line_no(stage: DataFrame, lines: Column) -> DataFrame:
+    """Turn ``split`` and ``serial`` into ``line_no``, for rows that each stand for so many ``lines``."""
+    splits = stage.groupBy("file_name", "split").agg(F.sum(lines).alias("lines"), F.min("serial").alias("first_serial"))
+    first_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines") + 1
+    shifts = splits.select("file_name", "split", (first_line - F.col("first_serial")).alias("shift"))
+    rows = join_lookup(stage, shifts, ["file_name", "split"], "inner", spread_by=["serial"])
+    rows = rows.withColumn("serial", F.col("serial") + F.col("shift"))
+    return rows.withColumnRenamed("serial", "line_no").drop("split", "shift")
+
+
 def _file_name(spark: SparkSession, folder: str) -> Column:
     # Paths are percent-encoded, and in them a plus sign stands for itself.
     below = F.substr("_metadata.file_path", F.lit(len(qualified_uri(spark, folder)) + 2))

@@ -42,16 +42,17 @@ def store_path(spark: SparkSession, store_dir: str | None, table: str) -> str:
     return f"{store_dir or new_folder(spark, 'store')}/{table}"
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back, as a stage. A stage is returned as it is.
 
     Later steps then share one evaluation, lose nothing with an executor, and are planned from the rows' real size. With
-    ``partition_by``, a step that filters on that column reads only its own files.
+    ``partition_by``, a step that filters on that column reads only its own files. ``compression`` names a Parquet
+    codec to use in place of the session's.
     """
     if df in _stages and partition_by is None:
         return df
     path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path, partitionBy=partition_by, compression=compression)
     stage = df.sparkSession.read.schema(df.schema).parquet(path)
     _stages.add(stage)
     if scratch := _open_scratch.get():
